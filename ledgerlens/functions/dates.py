@@ -4,7 +4,9 @@ from datetime import date
 
 
 def month_start(moment: str) -> str:
-    return f"trunc(CAST({moment} AS DATE), 'MONTH')"
+    # Spark sees that this is null only for a null moment. With trunc it would compute the month anew
+    # for every null check that it infers from a join.
+    return f"date_sub(date({moment}), day(date({moment})) - 1)"
 
 
 def months_apart(earlier: str, later: str) -> str:

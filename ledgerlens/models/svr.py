@@ -19,6 +19,8 @@ from ledgerlens.models.training import Block, FitTask, LinearFit, Moments, Train
 
 # How much of its width the smoothing keeps each time it is narrowed.
 _NARROWING = 0.05
+# Relative differences below this are rounding error.
+_NOISE = 1e-13
 # Row 0 is the hinge for revenue above the prediction, row 1 that for revenue below.
 _SIDES = np.array([[1.0], [-1.0]])
 
@@ -102,21 +104,23 @@ class LinearSvr:
             weights, width = trail[-1]
             sums = yield _Probe(task.held_out, task.features, center, self.epsilon, tuple(trail))
             objective = weights @ (penalised * weights) / 2 + self.c * sums.loss
-            if objective + self.c * sums.previous_excess > to_beat * (1 + 1e-13):
+            if objective + self.c * sums.previous_excess > to_beat * (1 + _NOISE):
                 trail[-1] = _Point((weights + trail[-2].weights) / 2, trail[-2].width)
                 continue
 
             excess = self.c * sums.excess
             gradient = penalised * weights + self.c * sums.gradient
             step = -np.linalg.solve(stiffness + self.c * sums.curvature, gradient)
-            gain = -gradient @ step
-            if gain + excess <= self.tolerance * objective:
+            settled = -gradient @ step <= max(excess, _NOISE * objective)
+            # One absurd revenue inflates the objective, so the width is held against the predictions too.
+            scale = _deviation(cities, features, weights[:-1]) + self.epsilon + _NOISE * deviation
+            sharp = 2 * excess <= self.tolerance * objective and width <= math.sqrt(self.tolerance) * scale
+            if settled and sharp:
                 level = sums.turns_above == cities.count
                 shift = (sums.room_above - sums.room_below) / 2 if level else 0.0
                 intercept = float(center[-1] + weights[-1] + shift - center[:-1] @ weights[:-1])
                 return LinearFit(task.held_out, task.features, weights[:-1], intercept, float(objective))
-            narrow = excess > max(gain, self.tolerance * objective / 4)
-            trail.append(_Point(weights + step, width * _NARROWING if narrow else width))
+            trail.append(_Point(weights + step, width * _NARROWING if settled else width))
             to_beat = objective + excess
         raise ArithmeticError(f"the support vector fit did not converge in {self.max_passes} passes")
 
@@ -127,12 +131,17 @@ def _first_point(cities: Moments, task: FitTask, deviation: float) -> _Point:
         return _Point(np.zeros(len(task.features) + 1), deviation)
     earlier = list(task.start.features)
     dropped = np.where(np.isin(earlier, task.features), 0.0, task.start.coefficients)
-    variance = dropped @ cities.scatter[np.ix_(earlier, earlier)] @ dropped / cities.count
     intercept = task.start.intercept + cities.mean[earlier] @ task.start.coefficients - cities.mean[-1]
-    width = math.sqrt(max(variance, (1e-4 * deviation) ** 2))
+    width = max(_deviation(cities, earlier, dropped), 1e-4 * deviation)
     return _Point(np.append(task.starting_coefficients(), intercept), width)
 
 
+def _deviation(cities: Moments, features: list[int], coefficients: np.ndarray) -> float:
+    """The standard deviation of a weighted sum of features."""
+    squares = coefficients @ cities.scatter[np.ix_(features, features)] @ coefficients
+    return math.sqrt(max(squares, 0.0) / cities.count)
+
+
 def _measure_all(probes: dict[int, _Probe], block: Block) -> dict[int, _Sums]:
     return {index: _measure(probe, block) for index, probe in probes.items()}
 

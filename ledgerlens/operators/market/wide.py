@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerlens.functions.expressions import constant, exprs
 from ledgerlens.sources.storage import checkpoint
@@ -36,15 +35,14 @@ class WideTable:
         """A column per name and the rows in key order, for export.
 
         Spark holds names that differ only in case to be one column, so later ones get a suffix such as
-        ' (2)'. Each column's metadata keeps its exact ``name``.
+        ' (2)' and keep their exact ``name`` in the column's metadata.
         """
         labels = _column_labels(key, self.names)
-        values = self.rows.orderBy(key).selectExpr(key, *(f"vector[{slot}]" for slot in range(len(labels))))
-        fields = [StructField(key, StringType())] + [
-            StructField(label, DoubleType(), metadata={"name": name})
-            for label, name in zip(labels, self.names)
-        ]
-        return values.toDF(key, *labels).to(StructType(fields))
+        values = self.rows.orderBy(key).selectExpr(key, *(f"vector[{i}] AS _{i}" for i in range(len(labels))))
+        for slot, (label, name) in enumerate(zip(labels, self.names)):
+            if label != name:
+                values = values.withMetadata(f"_{slot}", {"name": name})
+        return values.toDF(key, *labels)
 
 
 def distinct_names(rows: DataFrame, name: str) -> list[str]:
@@ -59,13 +57,11 @@ def distinct_names(rows: DataFrame, name: str) -> list[str]:
 def widen(long: DataFrame, name: str, value: str, names: Sequence[str], key: str = "city") -> WideTable:
     """Pivot a table that has at most one row per key and name. Absent values become null."""
     slot = F.array_position(constant(names, "array<string>"), F.col(name)).cast("int")
-    reported = (
-        long.withColumn("slot", slot)
-        .groupBy(key)
-        .agg(*exprs(f"map_from_entries(collect_list(struct(slot, {value}))) AS by_slot"))
-    )
-    vector = f"transform(sequence(1, {len(names)}), slot -> by_slot[slot]) AS vector"
-    return WideTable(names, reported.selectExpr(key, vector))
+    cells = f"collect_list(named_struct('slot', slot, 'value', {value})) AS cells"
+    reported = long.withColumn("slot", slot).groupBy(key).agg(*exprs(cells))
+    absent = f"array_except(sequence(1, {len(names)}), cells.slot)"
+    blanks = f"transform({absent}, slot -> named_struct('slot', slot, 'value', double(NULL)))"
+    return WideTable(names, reported.selectExpr(key, f"sort_array(concat(cells, {blanks})).value AS vector"))
 
 
 def _column_labels(key: str, names: Sequence[str]) -> list[str]:

@@ -8,7 +8,7 @@ from ledgerlens.functions.money import tax_class
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.feeds import SALE_FIELDS
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import checkpoint, materialize
 
 _SALE_TIMES = ("min(sale_ts) AS first_sale_ts", "max(sale_ts) AS last_sale_ts")
 # Sales that agree in these should cost about the same.
@@ -94,7 +94,8 @@ def _median_prices(priced: DataFrame) -> DataFrame:
     It first finds the band of 100 that holds the median, then the price within that band. A price has
     eight digits and four places, so neither window can exceed a million rows, whatever the data.
     """
-    counts = priced.groupBy(*_PRICE_PEERS, "price").count().selectExpr("*", "price div 100 AS band")
+    counts = checkpoint(priced.groupBy(*_PRICE_PEERS, "price").count())
+    counts = counts.selectExpr("*", "price div 100 AS band")
     middle_bands = (
         counts.groupBy(*_PRICE_PEERS, "band")
         .agg(*exprs("sum(count) AS in_band"))

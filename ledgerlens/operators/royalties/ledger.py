@@ -17,6 +17,9 @@ from ledgerlens.operators.royalties.accrual import sheet_join
 ACCOUNT = ("region", "rights_holder", "title")
 LEDGER_KEY = (*ACCOUNT, "ledger_month")
 LEDGER_AMOUNTS = ("recoupable", "royalty", "net_change", "cum_balance", "positive_balance", "payment_owed")
+# Windows name the title first: a sort is fastest when its leading column tells most rows apart.
+BY_ACCOUNT = ("title", "rights_holder", "region")
+ACCOUNT_SO_FAR = so_far(BY_ACCOUNT, "ledger_month")
 
 
 def royalty_entries(accrual: DataFrame, *keep: str) -> DataFrame:
@@ -52,7 +55,7 @@ def with_balances(monthly: DataFrame, opening: str = "0") -> DataFrame:
 
     Deficits carry forward. A cost or refund after a payment makes the next payment negative.
     """
-    balance = f"{opening} + sum(net_change) {so_far(ACCOUNT, 'ledger_month')} AS cum_balance"
+    balance = f"{opening} + sum(net_change) {ACCOUNT_SO_FAR} AS cum_balance"
     return monthly.selectExpr("*", balance).selectExpr(
         "*",
         "greatest(cum_balance, 0) AS positive_balance",
@@ -112,5 +115,5 @@ def revised_months(stored: DataFrame, additions: DataFrame) -> DataFrame:
         .groupBy(*LEDGER_KEY)
         .agg(*exprs(*totals("recoupable", "royalty", "net_change"), "bool_or(added) AS added"))
     )
-    revised = f"bool_or(added) {so_far(ACCOUNT, 'ledger_month')} AS revised"
+    revised = f"bool_or(added) {ACCOUNT_SO_FAR} AS revised"
     return with_balances(monthly.selectExpr("*", revised)).where("revised").drop("added", "revised")

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import midnight
-from ledgerlens.functions.expressions import all_present, exprs, literal, so_far, sums, totals
+from ledgerlens.functions.expressions import all_present, exprs, literal, sums, totals
 from ledgerlens.functions.money import payment
 from ledgerlens.operators.royalties.accrual import Lookups, regime_tax_rate, value_sales, with_fx, with_terms
-from ledgerlens.operators.royalties.ledger import ACCOUNT, LEDGER_KEY, cost_entries, royalty_entries
+from ledgerlens.operators.royalties.ledger import ACCOUNT_SO_FAR, LEDGER_KEY, cost_entries, royalty_entries
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
 
@@ -34,10 +34,9 @@ def restate_ledger(accrual: DataFrame, costs: DataFrame, close: date) -> DataFra
             )
         )
     )
-    changes = {version: f"recoupable + {version}_royalty" for version in ("stated", "restated")}
-    history = so_far(ACCOUNT, "ledger_month")
-    balances = (f"sum({change}) {history} AS {version}_balance" for version, change in changes.items())
-    payments = (f"{payment(f'{version}_balance', change)} AS {version}_payment" for version, change in changes.items())
+    changes = {side: f"recoupable + {side}_royalty" for side in ("stated", "restated")}
+    balances = (f"sum({change}) {ACCOUNT_SO_FAR} AS {side}_balance" for side, change in changes.items())
+    payments = (f"{payment(f'{side}_balance', change)} AS {side}_payment" for side, change in changes.items())
     return (
         monthly.selectExpr("*", *balances)
         .selectExpr(*LEDGER_KEY, "is_new", "stated_royalty", "restated_royalty", *payments)

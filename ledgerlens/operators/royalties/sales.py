@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import midnight, month_start
 from ledgerlens.functions.expressions import literal, recode
+from ledgerlens.operators.sizing import fan_out
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.feeds import SALE_FIELDS, Feed
 
@@ -33,6 +34,11 @@ def clean_sales(conformed: DataFrame, policy: RoyaltyPolicy = STANDARD_POLICY) -
     return drop_zero(recent, "royalty_price").selectExpr("*", f"{month_start('sale_ts')} AS sale_month")
 
 
+def spread_sales(sales: DataFrame) -> DataFrame:
+    """Let all cores share the matching and valuing of even a small delivery."""
+    return fan_out(sales, "sale_month", "vendor_id")
+
+
 def _sale_field(feed: Feed, name: str) -> str:
     if name in feed.constants:
         return literal(feed.constants[name])

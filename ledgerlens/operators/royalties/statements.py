@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import months_apart
 from ledgerlens.functions.expressions import exprs, in_order, so_far, sums, totals
 from ledgerlens.functions.money import payment, recoupable_cost
-from ledgerlens.operators.royalties.ledger import ACCOUNT, LEDGER_AMOUNTS, LEDGER_KEY
+from ledgerlens.operators.royalties.ledger import (
+    ACCOUNT,
+    ACCOUNT_SO_FAR,
+    BY_ACCOUNT,
+    LEDGER_AMOUNTS,
+    LEDGER_KEY,
+)
 from ledgerlens.sources.storage import materialize
 
 _BALANCES = ("cum_balance", "positive_balance")
@@ -33,7 +39,7 @@ def fill_calendar(ledger: DataFrame, step: str = "month") -> DataFrame:
     last_step, date_of_step = _CALENDAR_STEPS[step]
     ledger = materialize(ledger)
     ledger_end = ledger.agg(F.max("ledger_month")).scalar()
-    before_next = F.expr(f"date_sub(lead(ledger_month) {in_order(ACCOUNT, 'ledger_month')}, 1)")
+    before_next = F.expr(f"date_sub(lead(ledger_month) {in_order(BY_ACCOUNT, 'ledger_month')}, 1)")
     amounts = (name if name in _BALANCES else f"IF(step = 0, {name}, 0) AS {name}" for name in LEDGER_AMOUNTS)
     return (
         ledger.withColumn("last_day", F.coalesce(before_next, ledger_end))
@@ -85,10 +91,10 @@ def recoupment_status(ledger: DataFrame) -> DataFrame:
 
 def payment_clawbacks(ledger: DataFrame) -> DataFrame:
     """Negative payments, with the sum overpaid and the month in which the account regained its peak."""
-    peak = f"max(positive_balance) {so_far(ACCOUNT, 'ledger_month')} AS peak_balance"
+    peak = f"max(positive_balance) {ACCOUNT_SO_FAR} AS peak_balance"
     # A row with a negative payment lies below its peak, so the nearest month at a peak is a later one.
     at_peak = "IF(positive_balance = peak_balance, ledger_month, NULL)"
-    recovered = f"min({at_peak}) {so_far(ACCOUNT, 'ledger_month DESC')} AS recovered_month"
+    recovered = f"min({at_peak}) {so_far(BY_ACCOUNT, 'ledger_month DESC')} AS recovered_month"
     return (
         ledger.selectExpr("*", peak)
         .selectExpr("*", "peak_balance - positive_balance AS overpaid", recovered)

@@ -41,14 +41,11 @@ class Sheet:
 
     def cells(self, rows: DataFrame, *keep: str) -> DataFrame:
         """This sheet's rows that fill any of the table's columns, with one cell per column."""
-        wanted = {
-            column.name: f"c.leftmost AND c.header = {literal(column.header)}"
-            for column in self.schema.delivered
-        }
-        wanted |= {name: f"c.col_no = {position}" for name, position in self.positions.items()}
-        picks = (f"get(filter(cells, c -> {test}), 0) AS {name}" for name, test in wanted.items())
-        filled = f"exists(cells, c -> {' OR '.join(wanted.values())})"
-        below_headers = rows.where(f"{self.selector} AND row_no > 1 AND {filled}")
+        wanted = {column.name: f"cells.label, {literal(column.header)}" for column in self.schema.delivered}
+        wanted |= {name: f"cells.col_no, {position}" for name, position in self.positions.items()}
+        picks = (f"get(cells, int(array_position({search})) - 1) AS {name}" for name, search in wanted.items())
+        filled = " OR ".join(f"array_contains({search})" for search in wanted.values())
+        below_headers = rows.where(f"{self.selector} AND row_no > 1 AND ({filled})")
         return below_headers.selectExpr("file_id", "row_no", *keep, *picks)
 
     def typed(self, cells: DataFrame) -> DataFrame:
@@ -200,7 +197,7 @@ def cell_values(rows: DataFrame, sheet: str | int | None = None) -> DataFrame:
     if sheet is not None:
         rows = rows.where(f"{'sheet_name' if isinstance(sheet, str) else 'sheet_no'} = {literal(sheet)}")
     cells = rows.where("row_no > 1").selectExpr("file_id", "sheet_name", "row_no", "inline(cells)")
-    return cells.drop("leftmost")
+    return cells.drop("label")
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:

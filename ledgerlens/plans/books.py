@@ -8,7 +8,6 @@ from ledgerlens.operators.royalties.accrual import Lookups, accrue
 from ledgerlens.operators.royalties.contracts import contract_periods
 from ledgerlens.operators.royalties.ledger import ledger_entries, recoupment_ledger
 from ledgerlens.operators.royalties.sales import clean_sales, union_feeds
-from ledgerlens.operators.sizing import fan_out
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources import schemas
 from ledgerlens.sources.feeds import FEEDS
@@ -75,7 +74,7 @@ class Books:
     @cached_property
     def accrual(self) -> DataFrame:
         self.tables.open(*self._feed_tables, *LOOKUP_TABLES)
-        return accrue(fan_out(self.sales, "sale_month"), self.lookups, self.policy)
+        return accrue(self.sales, self.lookups, self.policy)
 
     @cached_property
     def entries(self) -> DataFrame:

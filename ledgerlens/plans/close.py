@@ -76,6 +76,11 @@ def clean_sales(
     return Outputs(spark, out_dir).write("clean_sales", sales, partition_by=["sale_month"])
 
 
+def contract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract once, with the months in which sales are matched to it and its own tax rates."""
+    return Books(spark, data_dir).periods
+
+
 def contract_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one row per contract and month in force."""
     months = contracts.contract_months(Books(spark, data_dir).periods)
@@ -90,12 +95,19 @@ def royalty_accrual(
     return Outputs(spark, out_dir).write("royalty_accrual", detail)
 
 
+def ledger_entries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RoyaltyPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Write every single royalty and cost that the ledger adds up."""
+    return Outputs(spark, out_dir).write("ledger_entries", Books(spark, data_dir, policy).entries)
+
+
 def recoupment_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Write each account's monthly balance and USD payment, and the entries behind them."""
     outputs = Outputs(spark, out_dir)
-    entries = outputs.write("ledger_entries", Books(spark, data_dir, policy).entries)
+    entries = ledger_entries(spark, data_dir, outputs.folder, policy)
     return outputs.write("recoupment_ledger", ledger.recoupment_ledger(entries))
 
 

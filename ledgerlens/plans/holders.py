@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators.royalties import statements
 from ledgerlens.operators.royalties.accrual import accrue_at_contract_rates
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
-from ledgerlens.operators.sizing import fan_out
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.outputs import Outputs
@@ -64,6 +63,5 @@ def contract_tax_accrual(
 ) -> DataFrame:
     """Monthly royalties per account if sales were taxed at each contract's own rates."""
     books = Books(spark, data_dir, policy)
-    sales = fan_out(books.sales, "sale_month")
-    accrual = accrue_at_contract_rates(sales, books.regions, books.periods, books.fx_rates, policy)
+    accrual = accrue_at_contract_rates(books.sales, books.regions, books.periods, books.fx_rates, policy)
     return accrual_totals(accrual, ACCOUNT_MONTH, ["net_revenue", "tax", "after_tax", "fee", "royalty"])

@@ -35,6 +35,16 @@ class Market:
     def measures(self) -> DataFrame:
         return materialize(stores.store_measures(self.blocks))
 
+    @cached_property
+    def measure_names(self) -> list[str]:
+        return distinct_names(self.measures, "measure")
+
+    @cached_property
+    def correlations(self) -> DataFrame:
+        self.tables.open(CITY_STATISTICS, STORE_MEASURES)
+        moments = correlation.pair_moments(cities.current_values(self.statistics), self.measures)
+        return correlation.cross_correlation(moments, self.measure_names)
+
     @property
     def revenues(self) -> DataFrame:
         return stores.store_revenues(self.measures, self.layout.revenue_measure)
@@ -67,16 +77,22 @@ def correlation_report(
 ) -> DataFrame:
     """Correlate every city statistic with every store measure; write the matrix and the list by strength."""
     market = Market(spark, data_dir, layout)
-    market.tables.open(CITY_STATISTICS, STORE_MEASURES)
-    names = distinct_names(market.measures, "measure")
-    moments = correlation.pair_moments(cities.current_values(market.statistics), market.measures)
-    ranked = correlation.rank_correlations(correlation.cross_correlation(moments, names))
+    ranked = correlation.rank_correlations(market.correlations)
     written = Outputs(spark, out_dir, report_format).write_all(
-        ranked_correlations=ranked, correlation_matrix=correlation.correlation_matrix(ranked, names)
+        ranked_correlations=ranked,
+        correlation_matrix=correlation.correlation_matrix(ranked, market.measure_names),
     )
     return written["ranked_correlations"]
 
 
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, layout: StoreLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """The correlations as a table with a row per statistic and a column per store measure."""
+    market = Market(spark, data_dir, layout)
+    return correlation.correlation_matrix(market.correlations, market.measure_names)
+
+
 def city_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every city's current value of every statistic. Also written with a column per statistic."""
     table = Market(spark, data_dir).cities
@@ -98,6 +114,11 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_profile(cities.city_table(Market(spark, data_dir).statistics))
 
 
+def excluded_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics that no model can use because they miss a city or never vary."""
+    return features.excluded_features(feature_profile(spark, data_dir))
+
+
 def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete statistics, each scaled around its mean by its range."""
     market = Market(spark, data_dir)

@@ -107,8 +107,8 @@ def lasso_svr_feature_count_selection(
 ) -> DataFrame:
     """Choose how many statistics the lasso and the linear support vector model keep, and write them.
 
-    The support vector model is refitted once per statistic. Reaching each objective to four digits
-    halves the passes, and moves the scores far less than the two halves differ.
+    The support vector model is refitted once per statistic. Each objective is reached to four digits
+    rather than eight, which halves the passes over the cities.
     """
     estimators = {"lasso": Lasso(), "linear_svr": LinearSvr(tolerance=1e-4)}
     selection = studies.feature_count_selection(Market(spark, data_dir, layout).training, estimators)

@@ -9,7 +9,6 @@ from ledgerlens.functions.expressions import literal, one_of, sums
 from ledgerlens.operators.royalties import ledger, revisions
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
 from ledgerlens.operators.sheets import Delivery, Imported
-from ledgerlens.operators.sizing import fan_out
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
@@ -136,7 +135,7 @@ def fx_revision_impact(
         spark, lambda: _rate_updates(spark, data_dir, workbook_dir), lambda: (books.sales, books.lookups)
     )
     merged = revisions.upsert_rates(books.fx_rates, updates.rows)
-    return revisions.revaluation(fan_out(sales, "sale_month"), lookups, merged, policy)
+    return revisions.revaluation(sales, lookups, merged, policy)
 
 
 def _rate_updates(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> Imported:

@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.schemas import MissingColumnError, TableSchema, require_columns
+from ledgerlens.sources.schemas import TableSchema, require_columns
 from ledgerlens.sources.storage import listed_files
 
 WRITE_OPTIONS = {
@@ -48,10 +48,9 @@ def read_csv_table(spark: SparkSession, folder: str, schema: TableSchema) -> Dat
 def _files_by_header(spark: SparkSession, folder: str, schema: TableSchema) -> dict[tuple, list[str]]:
     """The folder's files under their headers: one entry per file, as in Spark's own file listing."""
     lines = spark.read.text(folder)
-    any_header = "|".join(re.escape(field.header) for field in schema.delivered)
     header_lines = (
         lines.where("_metadata.file_block_start = 0")
-        .where(F.col("value").rlike(any_header))
+        .where(F.col("value").contains(schema.delivered[0].header))
         .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
         .groupBy("file_path")
         .agg(F.min_by("value", "line"))
@@ -59,15 +58,16 @@ def _files_by_header(spark: SparkSession, folder: str, schema: TableSchema) -> d
     line_of = {urlsplit(file).path: line for file, line in header_lines.collect()}
     layouts = defaultdict(list)
     for file in listed_files(lines):
-        line = line_of.get(urlsplit(file).path)
-        if line is None:
-            raise MissingColumnError(f"{file} has no header line")
-        layouts[tuple(next(csv.reader([line])))].append(unquote(file))
+        # As a path to read, a name must be decoded, and must not be taken for a pattern.
+        path = re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file))
+        line = line_of.get(urlsplit(file).path) or "".join(spark.read.text(path).first() or ())
+        headers = tuple(next(csv.reader([line])))
+        require_columns(file, headers, (field.header for field in schema.delivered))
+        layouts[headers].append(path)
     return layouts
 
 
 def _scan(spark: SparkSession, files: list[str], headers: tuple[str, ...], schema: TableSchema) -> DataFrame:
-    require_columns(files[0], headers, (field.header for field in schema.delivered))
     fields = {field.header: field for field in schema.fields if field.header}
     # Of equal headers the leftmost counts. Columns that are not wanted are never parsed.
     declared = [
@@ -76,8 +76,7 @@ def _scan(spark: SparkSession, files: list[str], headers: tuple[str, ...], schem
         else f"_unused_{position} STRING"
         for position, header in enumerate(headers)
     ]
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
-    rows = spark.read.schema(", ".join(declared)).options(**READ_OPTIONS).csv(paths)
+    rows = spark.read.schema(", ".join(declared)).options(**READ_OPTIONS).csv(files)
     return rows.selectExpr(
         *(
             field.name if header in headers else f"CAST(NULL AS {field.data_type}) AS {field.name}"

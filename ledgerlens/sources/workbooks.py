@@ -18,8 +18,8 @@ _CELL = pa.struct(
         ("header", pa.string()),
         ("text_value", pa.string()),
         ("number_value", pa.float64()),
-        # False where a column further left has the same header.
-        ("leftmost", pa.bool_()),
+        # The header again, but null where a column further left has the same one.
+        ("label", pa.string()),
     ]
 )
 _SHEET_ROW = pa.struct(
@@ -86,15 +86,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _under_headers(file_id: int, content: bytes) -> Iterator[tuple]:
-    headers, leftmost = {}, set()
+    headers, labels = {}, {}
     for sheet_no, sheet_name, row_no, values in xlsx.read_rows(content):
         if row_no == 1:
             headers = {column: value for column, value in values.items() if isinstance(value, str)}
-            leftmost = set({headers[column]: column for column in sorted(headers, reverse=True)}.values())
+            leftmost = {headers[column]: column for column in sorted(headers, reverse=True)}
+            labels = {column: header for header, column in leftmost.items()}
         cells = []
         for column, value in values.items():
             text, number = (value, None) if isinstance(value, str) else (None, value)
-            cells.append((column, headers.get(column), text, number, column in leftmost))
+            cells.append((column, headers.get(column), text, number, labels.get(column)))
         yield file_id, sheet_no, sheet_name, row_no, cells, None
 
 

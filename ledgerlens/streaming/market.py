@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators.market import correlation
 from ledgerlens.operators.market.cities import ENTRY_KEY, current_values
 from ledgerlens.operators.market.correlation import MOMENT_COLUMNS, PAIR
-from ledgerlens.operators.market.wide import distinct_names
 from ledgerlens.plans.market import Market
 from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
 from ledgerlens.sources.batch_tables import UpsertTable
@@ -48,7 +47,7 @@ def stream_correlations(
     market, outputs = Market(spark, data_dir, layout), Outputs(spark, out_dir)
     entries = market.tables.stream(CITY_STATISTICS, files_per_batch)
     current = current_values(entries).selectExpr("*", f"int(pmod(xxhash64(city), {_CITY_SHARDS})) AS shard")
-    measures, names = market.measures, distinct_names(market.measures, "measure")
+    measures, names = market.measures, market.measure_names
     values = UpsertTable(spark, outputs.path("correlated_values"), current.schema, ENTRY_KEY)
     moments = UpsertTable(spark, outputs.path("correlation_moments"), _SHARD_COLUMNS, [*PAIR, "shard"])
     results = UpsertTable(spark, outputs.path("correlations"), _RESULT_COLUMNS, PAIR)

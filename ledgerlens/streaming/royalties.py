@@ -13,7 +13,6 @@ from ledgerlens.operators.royalties.accrual import AMOUNTS, accrue
 from ledgerlens.operators.royalties.ledger import ACCOUNT, LEDGER_AMOUNTS, LEDGER_KEY
 from ledgerlens.operators.royalties.reports import accrual_totals
 from ledgerlens.operators.royalties.sales import clean_sales
-from ledgerlens.operators.sizing import fan_out
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.batch_tables import UpsertTable
@@ -38,7 +37,7 @@ def stream_accrual_totals(
     lookups = books.lookups
 
     def add(sales: DataFrame, batch: int) -> None:
-        additions = accrual_totals(accrue(fan_out(sales, "sale_month"), lookups, policy), key, AMOUNTS)
+        additions = accrual_totals(accrue(sales, lookups, policy), key, AMOUNTS)
         table.merge(batch, checkpoint(additions), *sums("accrual_rows", *AMOUNTS))
 
     catch_up(outputs, accrual_totals=each_batch(_arriving_sales(books, files_per_batch), add))
@@ -60,7 +59,7 @@ def stream_recoupment_ledger(
     lookups = books.lookups
 
     def post(arrivals: DataFrame, batch: int) -> None:
-        sales = fan_out(arrivals.where("cost IS NULL").drop("cost"), "sale_month")
+        sales = arrivals.where("cost IS NULL").drop("cost")
         costs = arrivals.where("cost IS NOT NULL").select("cost.*")
         entries = ledger.ledger_entries(accrue(sales, lookups, policy), costs)
         additions = checkpoint(ledger.monthly_ledger(entries))

@@ -102,7 +102,8 @@ def stream_resent_sales(
     resends. The memory of past sales is as large as the sales, so it is a table rather than stream state.
     """
     outputs = Outputs(spark, out_dir)
-    sale = ["feed", *SALE_FIELDS]
+    # The time comes first because it tells most sales apart, which makes sorting by this key fast.
+    sale = list(dict.fromkeys(["sale_ts", "feed", *SALE_FIELDS]))
     columns = f"{SALE_COLUMNS}, received_at TIMESTAMP_NTZ, copies BIGINT"
     kept = UpsertTable(spark, outputs.path("kept_sales"), columns, sale)
     resent = AppendTable(spark, outputs.path("resent_sales"), columns)

@@ -21,7 +21,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     """The same column names, types and rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(_rows(actual), _rows(expected))
+    exact = [name for name, kind in _columns(actual) if not kind.startswith("double")]
+    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    # Columns that are equal throughout need no second look, unless they help to show a difference.
+    shown = actual.column_names
+    if all(actual[name].equals(expected[name]) for name in exact):
+        shown = [name for name in shown if name not in exact]
+    _assert_pairwise_close(_rows(actual.select(shown)), _rows(expected.select(shown)), 1e-9)
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list, tolerance: float = 1e-9) -> None:
@@ -29,6 +35,10 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list, toler
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
         for rows in (actual, expected)
     )
+    _assert_pairwise_close(actual, expected, tolerance)
+
+
+def _assert_pairwise_close(actual: list[tuple], expected: list[tuple], tolerance: float) -> None:
     for got, wanted in zip(actual, expected):
         assert got == wanted or _close(got, wanted, tolerance), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
