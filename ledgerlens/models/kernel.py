@@ -8,8 +8,8 @@ fit, and with no more cities than landmarks the kernel is exact.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from ledgerlens.operators.market.features import TrainingTable
 
 # The kernel is close to linear in the features, so there must be well more landmarks than those.
 _LANDMARKS_PER_FEATURE = 3
@@ -26,13 +26,15 @@ class GaussianFeatures:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, width: int, gamma: float | None = None, landmarks: int | None = None
+        cls, table: TrainingTable, gamma: float | None = None, landmarks: int | None = None
     ) -> "GaussianFeatures":
         """Pick landmarks by a hash of the city's name. ``gamma`` defaults to 1 over the feature count."""
-        count = landmarks or max(_MIN_LANDMARKS, _LANDMARKS_PER_FEATURE * width)
-        chosen = rows.orderBy(F.xxhash64("city"), "city").select("features").take(count)
-        points = np.array([row.features for row in chosen])
-        gamma = gamma or 1 / width
+        count = landmarks or max(_MIN_LANDMARKS, _LANDMARKS_PER_FEATURE * len(table.scales))
+        lots = table.rows.selectExpr("features", "xxhash64(city) / pow(2, 64) + 0.5 AS lot")
+        # Only the lowest lots can win, and leaving out the rest spares every task sending its own best.
+        hopeful = lots.where(f"lot * {table.size} <= {4 * count + _MIN_LANDMARKS}")
+        points = np.array([row.features for row in hopeful.orderBy("lot").take(count)])
+        gamma = gamma or 1 / len(table.scales)
         strengths, directions = np.linalg.eigh(_kernel(points, points, gamma))
         # Repeated landmarks leave directions that hold only rounding error.
         real = strengths > 1e-12 * strengths[-1]

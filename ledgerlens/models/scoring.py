@@ -46,7 +46,7 @@ def kernel_predictions(
     spark, columns = table.rows.sparkSession, "city STRING, revenue DOUBLE, predicted DOUBLE"
     if not (table.size and table.scales):
         return spark.createDataFrame([], f"{columns}, r2 DOUBLE")
-    gaussian = GaussianFeatures.fit(table.rows, len(table.scales), gamma, landmarks)
+    gaussian = GaussianFeatures.fit(table, gamma, landmarks)
     with training_data(table).mapped(gaussian, gaussian.width).cached() as data:
         (fit,) = fit_folds(svr, data)
         r2 = data.r2(fit)

@@ -132,7 +132,7 @@ def compare_models(table: TrainingTable, n_features: int = KEPT_FEATURES) -> Dat
 
     def kernel_model(data: TrainingData) -> list[tuple]:
         width = len(data.features)
-        gaussian = GaussianFeatures.fit(table.rows, width)
+        gaussian = GaussianFeatures.fit(table)
         with data.mapped(gaussian, gaussian.width).cached() as mapped:
             return [scored("rbf_svr", "full", mapped, fit, width) for fit in fit_folds(svr, mapped, folds)]
 

@@ -63,10 +63,9 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     partitions = shuffle_partitions(facts.sparkSession)
     fraction = min(1.0, _SAMPLE_BYTES / max(scanned_bytes(facts), 1))
     sample = facts.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
-    # The rollup's grand total has a null key and sorts first.
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(partitions + 1)
-    shares = {key: math.ceil(partitions * count / counts[0]["count"]) for key, count in counts[1:]}
-    return {key: share for key, share in shares.items() if share > 1}
+    counts = sample.groupBy("key").count()
+    share = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
+    return dict(counts.select("key", share.alias("share")).where("share > 1").collect())
 
 
 def _salted(

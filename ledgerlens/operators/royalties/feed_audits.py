@@ -10,6 +10,9 @@ from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.feeds import SALE_FIELDS
 from ledgerlens.sources.storage import checkpoint, materialize
 
+# Rows that agree in these report the same sale. The time leads because it tells most sales apart.
+SALE_KEY = tuple(dict.fromkeys(["sale_ts", "sale_month", "feed", *SALE_FIELDS]))
+
 _SALE_TIMES = ("min(sale_ts) AS first_sale_ts", "max(sale_ts) AS last_sale_ts")
 # Sales that agree in these should cost about the same.
 _PRICE_PEERS = ("feed", "currency", "product_type", "flavor", "sale_year")
@@ -50,6 +53,21 @@ def repeated_sales(conformed: DataFrame) -> DataFrame:
     return alike.where("n_copies > 1")
 
 
+def split_resends(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports in each sale's earliest delivery, and those in later ones.
+
+    All three tables have the sale's key, ``received_at`` and a number of ``copies``.
+    """
+    deliveries = reports.groupBy(*SALE_KEY, "received_at").agg(*exprs(*sums("copies")))
+    earliest = ("min(received_at) AS received_at", "min_by(copies, received_at) AS copies")
+    firsts = checkpoint(deliveries.groupBy(*SALE_KEY).agg(*exprs(*earliest, "count(*) > 1 AS resent")))
+    resent = materialize(firsts.where("resent").selectExpr(*SALE_KEY, "received_at AS first_at"))
+    later = lookup_join(
+        reports, resent, SALE_KEY, where="received_at > first_at", nulls_match=True, spread_by=["received_at"]
+    )
+    return firsts.drop("resent"), later.drop("first_at")
+
+
 def report_file_overlap(conformed: DataFrame) -> DataFrame:
     """Per month, the sales in a feed's 'historic' file, in its 'current' file, and in both.
 

@@ -1,8 +1,10 @@
-"""Validating delivered workbooks and turning their sheets into typed tables."""
+"""Validating delivered workbooks and turning their sheets into typed tables.
+
+Unpacked pieces carry their file's headers, so validating and typing them needs no shuffle.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,19 +13,21 @@ from ledgerlens.functions.cells import as_typed_amount, as_typed_month, cell_as
 from ledgerlens.functions.expressions import array_of, exprs, labels_met, literal, one_of
 from ledgerlens.functions.money import recoupable_cost
 from ledgerlens.operators.joins import lookup_join
+from ledgerlens.operators.ordering import number_rows
 from ledgerlens.operators.royalties.sales import union_feeds
 from ledgerlens.operators.sizing import fan_out
 from ledgerlens.sources import schemas
 from ledgerlens.sources.feeds import FEEDS
-from ledgerlens.sources.schemas import MissingColumnError, TableSchema
-from ledgerlens.sources.storage import materialize
-from ledgerlens.sources.workbooks import sheet_rows
+from ledgerlens.sources.schemas import TableSchema
+from ledgerlens.sources.storage import checkpoint, materialize
+from ledgerlens.sources.workbooks import unpack_workbooks
 
 
 @dataclass(frozen=True, eq=False)
 class Sheet:
-    """Where in a workbook a table is, and how its cells are read."""
+    """Where in which kind of workbook a table is, and how its cells are read."""
 
+    file_kind: str
     schema: TableSchema
     # The tab's name; None for the first tab, whatever it is called.
     name: str | None = None
@@ -33,60 +37,69 @@ class Sheet:
     readers: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def selector(self) -> str:
-        return f"sheet_name = {literal(self.name)}" if self.name else "sheet_no = 1"
-
-    def absent_from(self, headers: str) -> str:
-        return f"array_except({array_of(column.header for column in self.schema.delivered)}, {headers})"
-
-    def cells(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """This sheet's rows that fill any of the table's columns, with one cell per column."""
-        wanted = {column.name: f"cells.label, {literal(column.header)}" for column in self.schema.delivered}
-        wanted |= {name: f"cells.col_no, {position}" for name, position in self.positions.items()}
-        picks = (f"get(cells, int(array_position({search})) - 1) AS {name}" for name, search in wanted.items())
-        filled = " OR ".join(f"array_contains({search})" for search in wanted.values())
-        below_headers = rows.where(f"{self.selector} AND row_no > 1 AND ({filled})")
-        return below_headers.selectExpr("file_id", "row_no", *keep, *picks)
-
-    def typed(self, cells: DataFrame) -> DataFrame:
-        """The result of :meth:`cells` in the table's column types."""
+    def tab(self) -> str:
+        """The sheet's index in a file's ``tabs``."""
+        return f"int(array_position(tabs.name, {literal(self.name)})) - 1" if self.name else "0"
+
+    @property
+    def absent_headers(self) -> str:
+        """The required headers that a file lacks, or null if it lacks the whole sheet."""
+        required = array_of(column.header for column in self.schema.delivered)
+        return f"array_except({required}, get(tabs, {self.tab}).headers)"
+
+    def cells(self, pieces: DataFrame, *keep: str) -> DataFrame:
+        """The rows that fill any of the table's columns, with one cell per column.
+
+        Of equal headers the leftmost counts.
+        """
+        numbers = {
+            column.name: f"int(array_position(tabs[tab].headers, {literal(column.header)}))"
+            for column in self.schema.delivered
+        } | {name: str(position) for name, position in self.positions.items()}
+        picks = (f"cells[wanted[{index}]] AS {name}" for index, name in enumerate(numbers))
+        return (
+            pieces.where(f"file_kind = {literal(self.file_kind)} AND tab = {self.tab}")
+            .selectExpr("*", f"array({', '.join(numbers.values())}) AS wanted")
+            .selectExpr("*", "inline(chunk)")
+            .where("arrays_overlap(map_keys(cells), wanted)")
+            .selectExpr("file_id", "row_no", *keep, *picks)
+        )
+
+    def typed(self, pieces: DataFrame, *keep: str) -> DataFrame:
+        """The rows of :meth:`cells` in the table's column types."""
         values = {column.name: cell_as(column.name, column.data_type) for column in self.schema.fields}
         names = [*(column.name for column in self.schema.delivered), *self.positions]
         converted = (f"{self.readers.get(name, values[name])} AS {name}" for name in names)
-        return cells.selectExpr(f"* EXCEPT ({', '.join(names)})", *converted)
+        return self.cells(pieces, *keep).selectExpr(f"* EXCEPT ({', '.join(names)})", *converted)
 
 
 _COST_AMOUNTS = ("encoding_usd", "media_usd")
 
-SALES_SHEETS = {feed: Sheet(feed.schema) for feed in FEEDS}
+SALES_SHEETS = {feed: Sheet(feed.name, feed.schema) for feed in FEEDS}
 CURRENCY_SHEET = Sheet(
+    "lookup",
     schemas.FX_RATES,
     "Currency",
     readers={"currency": "currency.text_value", "rate_month": as_typed_month("rate_month")},
 )
 RECOUPABLE_SHEET = Sheet(
+    "lookup",
     schemas.RECOUPABLE_COSTS,
     "Recoupable",
     readers={amount: as_typed_amount(amount, schemas.COST) for amount in _COST_AMOUNTS},
 )
-LOOKUP_SHEETS = (
-    Sheet(schemas.TITLE_CONTRACTS, "Titles"),
-    Sheet(schemas.COUNTRY_REGIONS, "Regions"),
-    CURRENCY_SHEET,
-    RECOUPABLE_SHEET,
-    Sheet(schemas.TAX_REGIMES, "Regime"),
-)
-MARKET_SHEETS = (
-    Sheet(schemas.CITY_STATISTICS, "Cities", positions={"stat_value": 4}),
-    Sheet(schemas.STORE_MEASURES, "Stores", positions={"measure_value": 3}),
+# What routine deliveries must hold.
+DELIVERED_SHEETS = (*SALES_SHEETS.values(), CURRENCY_SHEET, RECOUPABLE_SHEET)
+# What books kept wholly in Excel must hold.
+ALL_SHEETS = (
+    *DELIVERED_SHEETS,
+    Sheet("lookup", schemas.TITLE_CONTRACTS, "Titles"),
+    Sheet("lookup", schemas.COUNTRY_REGIONS, "Regions"),
+    Sheet("lookup", schemas.TAX_REGIMES, "Regime"),
+    Sheet("market", schemas.CITY_STATISTICS, "Cities", positions={"stat_value": 4}),
+    Sheet("market", schemas.STORE_MEASURES, "Stores", positions={"measure_value": 3}),
 )
 
-# The sheets that a delivered file must have, by its kind.
-REQUIRED_SHEETS = {
-    **{feed.name: [sheet] for feed, sheet in SALES_SHEETS.items()},
-    "lookup": [CURRENCY_SHEET, RECOUPABLE_SHEET],
-}
-
 
 class Imported(NamedTuple):
     rows: DataFrame
@@ -95,18 +108,16 @@ class Imported(NamedTuple):
 
 
 class Delivery:
-    """Delivered workbooks, unpacked once however many results are taken from them.
+    """Delivered workbooks, unpacked and validated once however many results are taken from them.
 
-    Only files that pass validation are imported. A resent file is imported again.
+    A file must have all ``sheets`` of its kind, or nothing is imported from it. A resent file counts again.
     """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS):
         self.files = files
-        self.rows = materialize(sheet_rows(fan_out(files, "file_id")))
-
-    @cached_property
-    def checks(self) -> DataFrame:
-        return materialize(check_files(self.files, self.rows))
+        self._pieces = checkpoint(_with_status(unpack_workbooks(fan_out(files, "file_id")), sheets))
+        self._accepted = self._pieces.where("status = 'ok'")
+        self._verdicts = self._pieces.where("tab IS NULL")
 
     def validation(self) -> DataFrame:
         """Each file's status, and ``copy_of``, the first file with the same bytes."""
@@ -114,35 +125,47 @@ class Delivery:
         originals = digests.groupBy("digest").agg(*exprs("min(file_id) AS original"))
         return (
             lookup_join(digests, originals, ["digest"], spread_by=["file_id"])
-            .join(self.checks, "file_id")
+            .join(self._verdicts, "file_id")
             .selectExpr("file_id", "status", "missing_headers", "nullif(original, file_id) AS copy_of")
         )
 
+    def failures(self) -> DataFrame:
+        """The files that failed validation, and why."""
+        failed = self._verdicts.where("status != 'ok'")
+        return failed.select("file_id", "file_name", "status", "missing_headers", "error")
+
     def quarantine(self) -> DataFrame:
-        """The files that failed validation, whole, with the reason."""
-        failed = self.checks.where("status != 'ok'").drop("file_kind", "received_at")
-        return self.files.join(failed, "file_id")
+        """The failures with their bytes."""
+        return self.files.join(self.failures().drop("file_name"), "file_id")
+
+    def cell_values(self, tab: str | int | None = None) -> DataFrame:
+        """Every value below row 1 of any readable file: of all tabs, or the one with this name or index."""
+        pieces = self._pieces.selectExpr("*", "tabs[tab].name AS sheet_name", "tabs[tab].headers AS headers")
+        if tab is not None:
+            pieces = pieces.where(f"{'sheet_name' if isinstance(tab, str) else 'tab'} = {literal(tab)}")
+        cells = pieces.selectExpr("*", "inline(chunk)").selectExpr("*", "explode(cells) AS (col_no, cell)")
+        return cells.selectExpr(
+            "file_id", "sheet_name", "row_no", "col_no", "get(headers, col_no - 1) AS header", "cell.*"
+        )
 
     def sales(self) -> DataFrame:
         """The sales of all feeds in the shared schema, each with its ``file_id`` and ``row_no``."""
-        feeds = {
-            feed: sheet.typed(sheet.cells(self._accepted(feed.name))) for feed, sheet in SALES_SHEETS.items()
-        }
+        feeds = {feed: sheet.typed(self._accepted) for feed, sheet in SALES_SHEETS.items()}
         conformed = union_feeds(feeds, keep=["file_id", "row_no"])
         return conformed.selectExpr("file_id", "row_no", "* EXCEPT (file_id, row_no)")
 
     def costs(self) -> Imported:
         """Cost rows with their total, and the amount texts that could not be read as numbers."""
-        cells = RECOUPABLE_SHEET.cells(self._accepted("lookup"))
-        costs = RECOUPABLE_SHEET.typed(cells).selectExpr("*", f"{recoupable_cost()} AS recoupable")
-        amounts = cells.selectExpr("file_id", "row_no", f"explode(array({', '.join(_COST_AMOUNTS)})) AS cell")
-        texts = amounts.where("cell.text_value IS NOT NULL")
-        unread = texts.where(f"{as_typed_amount('cell', schemas.COST)} IS NULL")
-        return Imported(costs, unread.select("file_id", "row_no", "cell.header", "cell.text_value"))
+        costs = RECOUPABLE_SHEET.typed(self._accepted).selectExpr("*", f"{recoupable_cost()} AS recoupable")
+        unread = (
+            RECOUPABLE_SHEET.cells(self._accepted)
+            .unpivot(["file_id", "row_no"], list(_COST_AMOUNTS), "amount", "cell")
+            .where(f"cell.text_value IS NOT NULL AND {as_typed_amount('cell', schemas.COST)} IS NULL")
+        )
+        return Imported(costs, unread.select("file_id", "row_no", "amount", "cell.text_value"))
 
     def rate_updates(self) -> Imported:
         """Revised exchange rates with the time they were received, and the rows that are no valid rate."""
-        cells = CURRENCY_SHEET.cells(self._accepted("lookup"), "received_at", "to_json(cells) AS as_typed")
         faults = labels_met(
             {
                 "currency": "currency IS NULL",
@@ -150,72 +173,36 @@ class Delivery:
                 "rate": "(exchange_rate > 0) IS NOT TRUE",
             }
         )
-        updates = CURRENCY_SHEET.typed(cells).selectExpr("*", f"array_join({faults}, '|') AS invalid")
+        updates = CURRENCY_SHEET.typed(self._accepted, "received_at", "to_json(cells) AS as_typed")
+        updates = updates.selectExpr("*", f"array_join({faults}, '|') AS invalid")
         valid = updates.where("invalid = ''").drop("as_typed", "invalid")
         return Imported(valid, updates.where("invalid != ''"))
 
-    def _accepted(self, kind: str) -> DataFrame:
-        passed = self.checks.where(f"status = 'ok' AND file_kind = {literal(kind)}")
-        files = passed.select("file_id", "received_at")
-        return lookup_join(self.rows, files, ["file_id"], spread_by=["row_no"])
-
-
-def check_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each file's ``status``, with its ``missing_headers`` or the ``error`` that made it unreadable."""
-    selectors = sorted({sheet.selector for required in REQUIRED_SHEETS.values() for sheet in required})
-    headers = {selector: f"headers_{index}" for index, selector in enumerate(selectors)}
-    found = (f"first(cells.header) FILTER (WHERE {selector}) AS {name}" for selector, name in headers.items())
-    first_rows = rows.where("row_no = 1 OR error IS NOT NULL")
-    contents = first_rows.groupBy("file_id").agg(*exprs("max(error) AS error", *found))
+    def table(self, sheet: Sheet) -> DataFrame:
+        """A sheet as its input table, with the columns that say where each row came from."""
+        rows = sheet.typed(
+            self._accepted,
+            "received_at",
+            "file_name AS source_file",
+            "substring_index(file_name, '.xlsx', 1) AS report_file",
+        )
+        if "row_ord" in sheet.schema.required:
+            rows = number_rows(rows, "row_ord", "source_file", "file_id", "row_no").rows
+        return rows.select(*sheet.schema.required)
 
-    # An absent sheet has null for headers, which makes the whole list null.
-    def absent(required: Sequence[Sheet]) -> str:
-        return f"concat({', '.join(sheet.absent_from(headers[sheet.selector]) for sheet in required)})"
 
-    by_kind = " ".join(f"WHEN {literal(kind)} THEN {absent(tabs)}" for kind, tabs in REQUIRED_SHEETS.items())
-    status = f"""CASE WHEN NOT {one_of("file_kind", list(REQUIRED_SHEETS))} THEN 'unknown_kind'
+def _with_status(pieces: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    required: dict[str, list[str]] = {}
+    for sheet in sheets:
+        required.setdefault(sheet.file_kind, []).append(sheet.absent_headers)
+    by_kind = " ".join(f"WHEN {literal(kind)} THEN concat({', '.join(of)})" for kind, of in required.items())
+    status = f"""CASE WHEN NOT {one_of("file_kind", list(required))} THEN 'unknown_kind'
                       WHEN error IS NOT NULL THEN 'unreadable'
                       WHEN absent IS NULL THEN 'missing_sheet'
                       WHEN size(absent) > 0 THEN 'missing_header'
                       ELSE 'ok' END"""
-    return (
-        files.join(contents, "file_id", "left")
-        .selectExpr("*", f"sort_array(array_distinct(CASE file_kind {by_kind} END)) AS absent")
-        .selectExpr(
-            "file_id",
-            "file_kind",
-            "received_at",
-            f"{status} AS status",
-            "nullif(array_join(absent, '|'), '') AS missing_headers",
-            "error",
-        )
-    )
-
-
-def cell_values(rows: DataFrame, sheet: str | int | None = None) -> DataFrame:
-    """Every value below row 1 under its header: of all tabs, or of the one with this name or number."""
-    if sheet is not None:
-        rows = rows.where(f"{'sheet_name' if isinstance(sheet, str) else 'sheet_no'} = {literal(sheet)}")
-    cells = rows.where("row_no > 1").selectExpr("file_id", "sheet_name", "row_no", "inline(cells)")
-    return cells.drop("label")
-
-
-def unreadable_files(rows: DataFrame) -> DataFrame:
-    return rows.where("error IS NOT NULL").select("file_id", "error")
-
-
-def sheet_table(rows: DataFrame, files: DataFrame, sheet: Sheet) -> DataFrame:
-    """One sheet of all ``files`` as a typed table. Any file without the sheet or a header is an error."""
-    headers = rows.where(f"{sheet.selector} AND row_no = 1").selectExpr("file_id", "cells.header")
-    faulty = (
-        files.join(headers, "file_id", "left")
-        .selectExpr("file_name", f"{sheet.absent_from('header')} AS absent")
-        .where("absent IS NULL OR size(absent) > 0")
-        .first()
+    return pieces.selectExpr("*", f"CASE file_kind {by_kind} END AS absent").selectExpr(
+        "* EXCEPT (absent)",
+        f"{status} AS status",
+        "nullif(array_join(sort_array(array_distinct(absent)), '|'), '') AS missing_headers",
     )
-    if faulty:
-        lacking = f"the headers {', '.join(faulty.absent)}" if faulty.absent else "a readable sheet"
-        raise MissingColumnError(f"{faulty.file_name} lacks {lacking} for {sheet.schema.name}")
-    origins = files.select("file_id", "file_name", "received_at")
-    own_rows = lookup_join(rows, origins, ["file_id"], spread_by=["row_no"])
-    return sheet.typed(sheet.cells(own_rows, "file_name", "received_at"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources.storage import listed_files
+
 MEGABYTE = 1 << 20
 
 
@@ -29,8 +31,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fan_out(rows: DataFrame, *by: str) -> DataFrame:
     """Spread a small input over all cores ahead of work that is costly per row.
 
-    Spark cuts files no finer than 4 MB, which leaves cores idle on a day's delivery. Larger inputs come
-    in enough splits already and tiny ones are not worth a shuffle; both are returned as they are.
+    Spark cuts files no finer than 4 MB, which leaves cores idle on a day's delivery. Larger inputs, or
+    more files, give enough splits already, and a tiny input is not worth a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if MEGABYTE < scanned_bytes(rows) < cores * 4 * MEGABYTE else rows
+    if MEGABYTE < scanned_bytes(rows) < cores * 4 * MEGABYTE and len(listed_files(rows)) < cores:
+        return rows.repartition(cores, *by)
+    return rows

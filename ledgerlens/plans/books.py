@@ -18,22 +18,18 @@ LOOKUP_TABLES = (schemas.COUNTRY_REGIONS, schemas.TITLE_CONTRACTS, schemas.TAX_R
 
 
 class Books:
-    """Lazy DataFrames over one folder of tables. A table is opened only if something needs it.
-
-    With ``conformed``, those sales take the place of the folder's feeds, which then need not exist.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        policy: RoyaltyPolicy = STANDARD_POLICY,
-        conformed: DataFrame | None = None,
-    ):
+    """Lazy DataFrames over one folder of tables. A table is opened only if something needs it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY):
         self.tables = Tables(spark, data_dir)
         self.policy = policy
-        self._given_sales = conformed
-        self._feed_tables = FEED_TABLES if conformed is None else ()
+        self._feed_tables = FEED_TABLES
+
+    def with_sales(self, conformed: DataFrame) -> "Books":
+        """Books in which these sales take the place of the folder's feeds, which then need not exist."""
+        books = Books(self.tables.spark, self.tables.folder, self.policy)
+        books.tables, books.conformed, books._feed_tables = self.tables, conformed, ()
+        return books
 
     @property
     def catalogue(self) -> DataFrame:
@@ -62,8 +58,6 @@ class Books:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        if self._given_sales is not None:
-            return self._given_sales
         self.tables.open(*FEED_TABLES)
         return union_feeds({feed: self.tables.read(feed.schema) for feed in FEEDS})
 

@@ -37,8 +37,9 @@ def royalty_run(
     """
     workings = Outputs(spark, out_dir)
     published = Outputs(spark, workings.folder, report_format)
-    books = Books(spark, data_dir, policy, conformed_sales(spark, data_dir, workings.folder, reuse_staged))
+    books = Books(spark, data_dir, policy)
     books.tables.open(*LOOKUP_TABLES, RECOUPABLE_COSTS)
+    books = books.with_sales(conformed_sales(spark, data_dir, workings.folder, reuse_staged))
 
     accrual = workings.write_all(
         royalty_accrual=books.accrual.select(*ACCRUAL_DETAIL),

@@ -8,13 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.functions.expressions import literal
-from ledgerlens.operators import sheets
-from ledgerlens.operators.ordering import number_rows
 from ledgerlens.operators.royalties.accrual import AMOUNTS
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals, control_totals
 from ledgerlens.operators.royalties.sales import union_feeds
-from ledgerlens.operators.sheets import Delivery
+from ledgerlens.operators.sheets import ALL_SHEETS, Delivery
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
@@ -22,6 +19,7 @@ from ledgerlens.sources.batch_tables import AppendTable
 from ledgerlens.sources.csv_files import read_csv_table
 from ledgerlens.sources.feeds import FEEDS, SALE_COLUMNS
 from ledgerlens.sources.outputs import Outputs
+from ledgerlens.sources.schemas import MissingColumnError
 from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.workbooks import read_workbook_folder, workbook_files
 
@@ -38,9 +36,10 @@ def workbook_cells(
 
     Files that cannot be read are listed in ``unreadable_files`` and do not stop the job.
     """
-    rows = Delivery(workbook_files(spark, data_dir, workbook_dir)).rows
-    Outputs(spark, out_dir).write("unreadable_files", sheets.unreadable_files(rows))
-    return sheets.cell_values(rows, 1 if first_sheet else sheet)
+    delivery = Delivery(workbook_files(spark, data_dir, workbook_dir))
+    unreadable = delivery.failures().where("error IS NOT NULL").select("file_id", "file_name", "error")
+    Outputs(spark, out_dir).write("unreadable_files", unreadable)
+    return delivery.cell_values(0 if first_sheet else sheet)
 
 
 def workbook_validation(
@@ -95,7 +94,7 @@ def workbook_accrual_run(
     Files that fail validation go to ``quarantined_files``.
     """
     delivery = Delivery(workbook_files(spark, data_dir, workbook_dir).where("file_kind != 'lookup'"))
-    books = Books(spark, data_dir, policy, conformed=materialize(delivery.sales()))
+    books = Books(spark, data_dir, policy).with_sales(materialize(delivery.sales()))
     written = Outputs(spark, out_dir).write_all(
         workbook_accrual=accrual_totals(books.accrual, ACCOUNT_MONTH, ["units", *AMOUNTS]),
         quarantined_files=delivery.quarantine(),
@@ -110,22 +109,11 @@ def convert_workbooks(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     Regions, Currency, Recoupable and Regime) and 'market' (tabs Cities and Stores). A missing tab or
     header is an error. Returns the number of rows in each table written.
     """
-    layouts = {feed.name: [sheet] for feed, sheet in sheets.SALES_SHEETS.items()}
-    layouts |= {"lookup": sheets.LOOKUP_SHEETS, "market": sheets.MARKET_SHEETS}
-    delivery = Delivery(read_workbook_folder(spark, data_dir))
-    files = materialize(delivery.files.drop("file_bytes"))
-    if stray := files.where(~files.file_kind.isin(*layouts)).first():
-        raise ValueError(f"{stray.file_name} lies in none of the folders {', '.join(layouts)}")
-
-    origins = ("file_name AS source_file", "substring_index(file_name, '.xlsx', 1) AS report_file")
-    tables = {}
-    for kind, tabs in layouts.items():
-        for sheet in tabs:
-            rows = sheets.sheet_table(delivery.rows, files.where(f"file_kind = {literal(kind)}"), sheet)
-            if "row_ord" in sheet.schema.required:
-                rows = number_rows(rows, "row_ord", "file_name", "file_id", "row_no").rows
-            rows = rows.selectExpr("*", *origins)
-            tables[f"{sheet.schema.name}.parquet"] = rows.select(*sheet.schema.required)
+    delivery = Delivery(read_workbook_folder(spark, data_dir), ALL_SHEETS)
+    if failed := delivery.failures().first():
+        details = failed.missing_headers or failed.error or ""
+        raise MissingColumnError(f"{failed.file_name} cannot be converted: {failed.status} {details}")
+    tables = {f"{sheet.schema.name}.parquet": delivery.table(sheet) for sheet in ALL_SHEETS}
     written = Outputs(spark, out_dir).write_all(**tables)
     return control_totals(written, dict.fromkeys(written)).selectExpr("report AS table_name", "row_count")
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import midnight
-from ledgerlens.functions.expressions import literal, one_of, sums
+from ledgerlens.functions.expressions import literal, sums
+from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger, revisions
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
 from ledgerlens.operators.sheets import Delivery, Imported
@@ -19,6 +20,11 @@ from ledgerlens.sources.workbooks import workbook_files
 # The first day after the last closed year.
 PERIOD_START = date(2016, 1, 1)
 
+_MERGED_COLUMNS = (
+    "region STRING, rights_holder STRING, title STRING, sale_month DATE, accrual_rows BIGINT, units BIGINT, "
+    f"net_revenue {MONEY}, royalty {MONEY}, first_batch INT, last_batch INT"
+)
+
 
 def incremental_accrual_merge(
     spark: SparkSession,
@@ -32,24 +38,21 @@ def incremental_accrual_merge(
     A year is applied once and for all, so set ``through_year`` to the last one that is complete. Years
     applied by an earlier run are skipped. All others are accrued in one pass and then merged in order.
     """
-    books = Books(spark, data_dir, policy)
-    amounts = ["units", "net_revenue", "royalty"]
-    batch = "year(received_at) AS batch"
-    additions = accrual_totals(books.accrual.selectExpr("*", batch), ["batch", *ACCOUNT_MONTH], amounts)
-    additions = additions.selectExpr("*", "batch AS first_batch", "batch AS last_batch")
-    path = Outputs(spark, out_dir).path("accrual_by_account")
-    table = UpsertTable(spark, path, additions.drop("batch").schema, ACCOUNT_MONTH)
-
-    pending = f"batch <= {through_year or date.max.year} AND NOT {one_of('batch', table.batches())}"
+    books, path = Books(spark, data_dir, policy), Outputs(spark, out_dir).path("accrual_by_account")
+    table = UpsertTable(spark, path, _MERGED_COLUMNS, ACCOUNT_MONTH, cluster_by="sale_month")
+    pending = _received_outside(table.batches(), through_year)
+    batch, amounts = "year(received_at) AS batch", ["units", "net_revenue", "royalty"]
+    accrual = books.accrual.where(pending).selectExpr("*", batch)
+    additions = accrual_totals(accrual, ["batch", *ACCOUNT_MONTH], amounts)
     years, staged = concurrently(
         spark,
-        books.conformed.selectExpr(batch).where(pending).distinct().collect,
-        lambda: Outputs(spark).write("additions", additions.where(pending), partition_by=["batch"]),
+        books.conformed.where(pending).selectExpr(batch).distinct().collect,
+        lambda: Outputs(spark).write("additions", additions, partition_by=["batch"]),
     )
     span = ("min(first_batch) AS first_batch", "max(last_batch) AS last_batch")
     for (year,) in sorted(years):
-        rows = staged.where(f"batch = {year}").drop("batch")
-        table.merge(year, rows, *sums("accrual_rows", *amounts), *span)
+        rows = staged.where(f"batch = {year}").selectExpr("*", "batch AS first_batch", "batch AS last_batch")
+        table.merge(year, rows.drop("batch"), *sums("accrual_rows", *amounts), *span)
     return table.read()
 
 
@@ -60,9 +63,9 @@ def close_period(
     policy: RoyaltyPolicy = STANDARD_POLICY,
     cut: date = PERIOD_START,
 ) -> DataFrame:
-    """Write ``balances_at_cut``: each account's balance from all sales and costs dated before ``cut``."""
+    """Write ``balances_before_<cut>``: each account's balance from all earlier sales and costs."""
     entries = _entries(Books(spark, data_dir, policy), "<", cut)
-    return Outputs(spark, out_dir).write("balances_at_cut", ledger.closing_balances(entries))
+    return Outputs(spark, out_dir).write(f"balances_before_{cut}", ledger.closing_balances(entries))
 
 
 def continue_period(
@@ -72,12 +75,12 @@ def continue_period(
     policy: RoyaltyPolicy = STANDARD_POLICY,
     cut: date = PERIOD_START,
 ) -> DataFrame:
-    """Continue the ledger from ``balances_at_cut`` without any earlier sale or cost.
+    """Continue the ledger from the balances stored for ``cut``, without any earlier sale or cost.
 
     Writes the new period's ledger, and ``closing_balances`` for all accounts, idle ones too.
     """
     outputs = Outputs(spark, out_dir)
-    opening = spark.read.parquet(outputs.path("balances_at_cut"))
+    opening = spark.read.parquet(outputs.path(f"balances_before_{cut}"))
     entries = _entries(Books(spark, data_dir, policy), ">=", cut)
     continued = outputs.write("continued_ledger", ledger.continue_ledger(entries, opening))
     outputs.write("closing_balances", ledger.closing_balances(continued, opening))
@@ -138,6 +141,16 @@ def fx_revision_impact(
     return revisions.revaluation(sales, lookups, merged, policy)
 
 
+def _received_outside(applied_years: list[int], through_year: int | None) -> str:
+    """A filter in ranges of ``received_at``, so that scans can skip the files of applied years."""
+
+    def before(year: int) -> str:
+        return f"received_at < {midnight(date(year, 1, 1))}" if year <= date.max.year else "true"
+
+    outside = [f"({before(year)} OR NOT {before(year + 1)})" for year in applied_years]
+    return " AND ".join([before((through_year or date.max.year) + 1), *outside])
+
+
 def _rate_updates(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> Imported:
     files = workbook_files(spark, data_dir, workbook_dir)
     return Delivery(files.where("file_kind = 'lookup'")).rate_updates()

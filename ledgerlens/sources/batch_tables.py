@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlens.functions.expressions import exprs, in_order
+from ledgerlens.functions.expressions import exprs, in_order, one_of
 from ledgerlens.sources.outputs import DONE_MARKER, MARK_DONE
 from ledgerlens.sources.storage import matching_paths
 
@@ -70,6 +70,9 @@ class UpsertTable(AppendTable):
 
     A batch stores only the rows it changes, and readers take each key's newest row. After
     ``compact_every`` batches the whole table is written anew, which bounds the versions of any key.
+
+    ``cluster_by`` names a key column of which a batch touches few values, such as a month. Looking up
+    a batch's keys then skips the files that hold none of those values.
     """
 
     def __init__(
@@ -78,19 +81,20 @@ class UpsertTable(AppendTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
+        cluster_by: str | None = None,
         compact_every: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.cluster_by = cluster_by
         self.compact_every = compact_every
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
+        """The current rows; with ``matching``, which has key columns, only those that agree with its rows."""
         live = self._live(self._commits())
         rows = self._scan(live)
         if matching is not None and live:
-            same = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in matching.columns)
-            rows = rows.alias("stored").join(matching.alias("wanted"), exprs(same), "left_semi")
+            rows = self._matching(rows, matching)
         return self._newest(rows) if len(live) > 1 else rows.drop("version")
 
     def write(self, batch: int, rows: DataFrame) -> None:
@@ -103,6 +107,8 @@ class UpsertTable(AppendTable):
         if compact:
             changes = rows.selectExpr(*self.schema.names, f"{version} AS version")
             rows = self._newest(self._scan(live).unionByName(changes))
+            if self.cluster_by:
+                rows = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
         self._commit(_Commit(version, batch, whole=compact or not commits), rows)
 
     def merge(self, batch: int, rows: DataFrame, *combine: str) -> None:
@@ -110,6 +116,14 @@ class UpsertTable(AppendTable):
         stored = self.read(matching=rows.select(*self.keys))
         self.write(batch, stored.unionByName(rows).groupBy(*self.keys).agg(*exprs(*combine)))
 
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        if (column := self.cluster_by) in wanted.columns:
+            values = [value for (value,) in wanted.select(column).distinct().collect()]
+            listed = one_of(column, [value for value in values if value is not None])
+            rows = rows.where(f"{listed} OR {column} IS NULL" if None in values else listed)
+        same = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in wanted.columns)
+        return rows.alias("stored").join(wanted.alias("wanted"), exprs(same), "left_semi")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         ranked = rows.selectExpr("*", f"row_number() {in_order(self.keys, 'version DESC')} AS age")
         return ranked.where("age = 1").drop("version", "age")

@@ -30,7 +30,8 @@ class Tables:
 
     def stream(self, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, in which every new file is a new delivery."""
-        reader = self.spark.readStream.schema(self.read(schema).schema)
+        # By default Spark skips a file dated a week before the newest one, such as a restored delivery.
+        reader = self.spark.readStream.schema(self.read(schema).schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Given as a pattern, the path may be a single file as well as a folder.

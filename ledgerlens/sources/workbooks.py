@@ -1,4 +1,4 @@
-"""Excel workbooks as a table of sheet rows. A workbook cannot be split, so this scales by their number."""
+"""Excel workbooks as tables. A workbook cannot be split, so reading scales by their number."""
 
 from collections.abc import Iterator
 from itertools import islice
@@ -6,33 +6,19 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerlens.sources import xlsx
 from ledgerlens.sources.schemas import WORKBOOK_FILES
 from ledgerlens.sources.storage import listed_files, ship_package
 from ledgerlens.sources.tables import Tables
 
-_CELL = pa.struct(
-    [
-        ("col_no", pa.int32()),
-        ("header", pa.string()),
-        ("text_value", pa.string()),
-        ("number_value", pa.float64()),
-        # The header again, but null where a column further left has the same one.
-        ("label", pa.string()),
-    ]
-)
-_SHEET_ROW = pa.struct(
-    [
-        ("file_id", pa.int64()),
-        ("sheet_no", pa.int32()),
-        ("sheet_name", pa.string()),
-        ("row_no", pa.int32()),
-        ("cells", pa.list_(_CELL)),
-        ("error", pa.string()),
-    ]
-)
-_BATCH_ROWS = 10_000
+_TAB = pa.struct({"name": pa.string(), "headers": pa.list_(pa.string())})
+_CELL = pa.struct({"text_value": pa.string(), "number_value": pa.float64()})
+_ROW = pa.struct({"row_no": pa.int32(), "cells": pa.map_(pa.int32(), _CELL)})
+_ABOUT_FILE = pa.struct({"error": pa.string(), "tabs": pa.list_(_TAB)})
+_CHUNK = pa.struct({"tab": pa.int32(), "chunk": pa.list_(_ROW)})
+_CHUNK_ROWS = 256
 
 
 def workbook_files(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
@@ -67,37 +53,41 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sheet_rows(files: DataFrame) -> DataFrame:
-    """One row per sheet row with its ``cells``; a file that cannot be read whole gives one ``error`` row."""
+def unpack_workbooks(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` with the content, cut into pieces of a bounded number of rows.
+
+    Every piece has its file's ``tabs``, each with its name and its headers by column, so it can be
+    validated and read on its own. ``tab`` is the index of the piece's own tab, and ``chunk`` its rows with
+    their cells by column number. Each file also gives one piece with neither. For a file that cannot be
+    read whole, that is the only piece, and it holds the ``error``.
+    """
     ship_package(files.sparkSession)
-    return files.select("file_id", "file_bytes").mapInArrow(_unpack, from_arrow_schema(pa.schema(_SHEET_ROW)))
+    content = from_arrow_schema(pa.schema([*_ABOUT_FILE, *_CHUNK]))
+    return files.mapInArrow(_unpack, StructType([*files.drop("file_bytes").schema, *content]))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
-            rows, unpacked = _under_headers(file_id, content.as_py()), []
+        files = batch.drop_columns("file_bytes")
+        names = [field.name for field in (*files.schema, *_ABOUT_FILE, *_CHUNK)]
+        for index, content in enumerate(batch["file_bytes"]):
             try:
-                while chunk := list(islice(rows, _BATCH_ROWS)):
-                    unpacked.append(_record_batch(chunk))
-            except xlsx.DAMAGE as error:
-                unpacked = [_record_batch([(file_id, None, None, None, None, repr(error))])]
-            yield from unpacked
-
-
-def _under_headers(file_id: int, content: bytes) -> Iterator[tuple]:
-    headers, labels = {}, {}
-    for sheet_no, sheet_name, row_no, values in xlsx.read_rows(content):
-        if row_no == 1:
-            headers = {column: value for column, value in values.items() if isinstance(value, str)}
-            leftmost = {headers[column]: column for column in sorted(headers, reverse=True)}
-            labels = {column: header for header, column in leftmost.items()}
-        cells = []
-        for column, value in values.items():
-            text, number = (value, None) if isinstance(value, str) else (None, value)
-            cells.append((column, headers.get(column), text, number, labels.get(column)))
-        yield file_id, sheet_no, sheet_name, row_no, cells, None
-
-
-def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, _SHEET_ROW))
+                error, (tabs, chunks) = None, _read(content.as_py())
+            except xlsx.DAMAGE as damage:
+                error, tabs, chunks = repr(damage), [], []
+            file = [*files.slice(index, 1).columns, *pa.array([(error, tabs)], _ABOUT_FILE).flatten()]
+            for chunk in [pa.array([(None, None)], _CHUNK), *chunks]:
+                yield pa.record_batch([*file, *chunk.flatten()], names=names)
+
+
+def _read(content: bytes) -> tuple[list[tuple], list[pa.StructArray]]:
+    tabs, chunks = [], []
+    for tab, (name, headers, rows) in enumerate(xlsx.read_sheets(content)):
+        tabs.append((name, headers))
+        while chunk := [(row_no, _cells(values)) for row_no, values in islice(rows, _CHUNK_ROWS)]:
+            chunks.append(pa.array([(tab, chunk)], _CHUNK))
+    return tabs, chunks
+
+
+def _cells(values: dict[int, str | float]) -> list[tuple]:
+    return [(at, (value, None) if isinstance(value, str) else (None, value)) for at, value in values.items()]

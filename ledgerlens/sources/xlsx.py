@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
 from functools import cache
+from itertools import chain
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element, ParseError
 
@@ -17,16 +18,18 @@ from ledgerlens.functions.cells import SERIAL_EPOCH
 # What reading a damaged, encrypted or foreign file can raise.
 DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
+# A row's number and its values by column number, both counted from 1.
+Row = tuple[int, dict[int, str | float]]
+
 _MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-def read_rows(content: bytes) -> Iterator[tuple[int, str, int, dict[int, str | float]]]:
-    """Tab number, tab name, row number and the values by column number, all counted from 1.
-
-    Rows without a value are skipped, except that every sheet starts with its row 1.
-    """
+def read_sheets(content: bytes) -> Iterator[tuple[str, list[str | None], Iterator[Row]]]:
+    """Each tab in tab order: its name, the texts of row 1 by column, and the rows below that have a value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if {part.compress_type for part in archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
+            raise zipfile.BadZipFile("not compressed as a workbook is")
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): _part_name(link) for link in links}
         shared = [
@@ -35,31 +38,33 @@ def read_rows(content: bytes) -> Iterator[tuple[int, str, int, dict[int, str | f
             if link.attrib["Type"].endswith("/sharedStrings")
             for item in _elements(archive, _part_name(link), "si")
         ]
-        sheets = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
-        for sheet_no, sheet in enumerate(sheets, 1):
+        for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
             attributes = {_local(name): value for name, value in sheet.items()}
-            for row_no, values in _sheet_rows(archive, parts[attributes["id"]], shared):
-                yield sheet_no, attributes["name"], row_no, values
+            yield attributes["name"], *_split_headers(_rows(archive, parts[attributes["id"]], shared))
+
+
+def _split_headers(rows: Iterator[Row]) -> tuple[list[str | None], Iterator[Row]]:
+    row_no, values = next(rows, (1, {}))
+    if row_no > 1:
+        return [], chain([(row_no, values)], rows)
+    by_column = map(values.get, range(1, max(values, default=0) + 1))
+    return [value if isinstance(value, str) else None for value in by_column], rows
 
 
-def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict]]:
+def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[Row]:
     row_no = 0
     for row in _elements(archive, part, "row"):
         previous, row_no = row_no, int(row.get("r", row_no + 1))
-        if not 0 < row_no <= _MAX_ROWS:
-            raise ValueError(f"row {row_no} lies outside the sheet")
-        if previous == 0 and row_no > 1:
-            yield 1, {}
+        if not previous < row_no <= _MAX_ROWS:
+            raise ValueError(f"row {row_no} cannot follow row {previous}")
         values, col_no = {}, 0
         for cell in row:
             address = cell.get("r")
             col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
             if (value := _value(cell, shared)) not in (None, ""):
                 values[col_no] = value
-        if values or row_no == 1:
+        if values:
             yield row_no, values
-    if row_no == 0:
-        yield 1, {}
 
 
 def _value(cell: Element, shared: list[str]) -> str | float | None:

@@ -10,7 +10,7 @@ from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
 from ledgerlens.sources.batch_tables import UpsertTable
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import CITY_STATISTICS
-from ledgerlens.sources.storage import checkpoint
+from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.tables import Tables
 from ledgerlens.streaming.runner import catch_up, each_batch, upserting
 
@@ -48,12 +48,12 @@ def stream_correlations(
     entries = market.tables.stream(CITY_STATISTICS, files_per_batch)
     current = current_values(entries).selectExpr("*", f"int(pmod(xxhash64(city), {_CITY_SHARDS})) AS shard")
     measures, names = market.measures, market.measure_names
-    values = UpsertTable(spark, outputs.path("correlated_values"), current.schema, ENTRY_KEY)
+    values = UpsertTable(spark, outputs.path("city_values"), current.schema, ENTRY_KEY, cluster_by="shard")
     moments = UpsertTable(spark, outputs.path("correlation_moments"), _SHARD_COLUMNS, [*PAIR, "shard"])
     results = UpsertTable(spark, outputs.path("correlations"), _RESULT_COLUMNS, PAIR)
 
     def update(changed: DataFrame, batch: int) -> None:
-        changed = checkpoint(changed)
+        changed = materialize(changed)
         values.write(batch, changed)
         shards = values.read(matching=changed.select("statistic", "shard").distinct())
         moments.write(batch, correlation.pair_moments(shards, measures, "shard"))

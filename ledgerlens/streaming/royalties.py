@@ -18,7 +18,7 @@ from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.batch_tables import UpsertTable
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import RECOUPABLE_COSTS
-from ledgerlens.sources.storage import checkpoint
+from ledgerlens.sources.storage import materialize
 from ledgerlens.streaming.runner import catch_up, conformed_stream, each_batch
 
 
@@ -33,12 +33,12 @@ def stream_accrual_totals(
     books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
     key = ["region", "rights_holder", "sale_month"]
     columns = f"region STRING, rights_holder STRING, sale_month DATE, accrual_rows BIGINT, {_money(AMOUNTS)}"
-    table = UpsertTable(spark, outputs.path("accrual_totals"), columns, key)
+    table = UpsertTable(spark, outputs.path("accrual_totals"), columns, key, cluster_by="sale_month")
     lookups = books.lookups
 
     def add(sales: DataFrame, batch: int) -> None:
         additions = accrual_totals(accrue(sales, lookups, policy), key, AMOUNTS)
-        table.merge(batch, checkpoint(additions), *sums("accrual_rows", *AMOUNTS))
+        table.merge(batch, materialize(additions), *sums("accrual_rows", *AMOUNTS))
 
     catch_up(outputs, accrual_totals=each_batch(_arriving_sales(books, files_per_batch), add))
     return table.read()
@@ -62,7 +62,7 @@ def stream_recoupment_ledger(
         sales = arrivals.where("cost IS NULL").drop("cost")
         costs = arrivals.where("cost IS NOT NULL").select("cost.*")
         entries = ledger.ledger_entries(accrue(sales, lookups, policy), costs)
-        additions = checkpoint(ledger.monthly_ledger(entries))
+        additions = materialize(ledger.monthly_ledger(entries))
         stored = table.read(matching=additions.select(*ACCOUNT).distinct())
         table.write(batch, ledger.revised_months(stored, additions))
 

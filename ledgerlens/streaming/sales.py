@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import month_start
 from ledgerlens.functions.expressions import exprs, literal, sums
+from ledgerlens.operators.royalties.feed_audits import SALE_KEY, split_resends
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.batch_tables import AppendTable, UpsertTable
-from ledgerlens.sources.feeds import FEEDS, SALE_COLUMNS, SALE_FIELDS
+from ledgerlens.sources.feeds import FEEDS, SALE_COLUMNS
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import TITLE_CONTRACTS
 from ledgerlens.sources.storage import checkpoint
@@ -102,28 +103,24 @@ def stream_resent_sales(
     resends. The memory of past sales is as large as the sales, so it is a table rather than stream state.
     """
     outputs = Outputs(spark, out_dir)
-    # The time comes first because it tells most sales apart, which makes sorting by this key fast.
-    sale = list(dict.fromkeys(["sale_ts", "feed", *SALE_FIELDS]))
-    columns = f"{SALE_COLUMNS}, received_at TIMESTAMP_NTZ, copies BIGINT"
-    kept = UpsertTable(spark, outputs.path("kept_sales"), columns, sale)
+    columns = f"{SALE_COLUMNS}, sale_month DATE, received_at TIMESTAMP_NTZ, copies BIGINT"
+    kept = UpsertTable(spark, outputs.path("kept_sales"), columns, SALE_KEY, cluster_by="sale_month")
     resent = AppendTable(spark, outputs.path("resent_sales"), columns)
 
     def separate(rows: DataFrame, batch: int) -> None:
-        known = kept.read(matching=rows.select(*sale).distinct())
-        reports = rows.selectExpr("*", "1L AS copies").unionByName(known)
-        deliveries = reports.groupBy(*sale, "received_at").agg(*exprs(*sums("copies")))
-        first = f"received_at = min(received_at) OVER (PARTITION BY {', '.join(sale)}) AS is_first"
-        deliveries = checkpoint(deliveries.selectExpr("*", first))
+        arrived = rows.selectExpr("*", f"{month_start('sale_ts')} AS sale_month", "1L AS copies")
+        known = kept.read(matching=arrived.select(*SALE_KEY).distinct())
+        first_reports, resends = split_resends(arrived.unionByName(known))
         # Resends are stored first: until the kept rows change, a replay finds the same ones.
-        resent.write(batch, deliveries.where("NOT is_first"))
-        kept.write(batch, deliveries.where("is_first"))
+        resent.write(batch, resends)
+        kept.write(batch, first_reports)
 
     stream = conformed_stream(Tables(spark, data_dir), files_per_batch)
     catch_up(outputs, resent_sales=each_batch(stream, separate))
     return (
         kept.read()
-        .selectExpr("feed", "sale_ts", "copies AS n_kept", "0L AS n_resent")
-        .union(resent.read().selectExpr("feed", "sale_ts", "0L", "copies"))
-        .groupBy("feed", *exprs(f"{month_start('sale_ts')} AS sale_month"))
+        .selectExpr("feed", "sale_month", "copies AS n_kept", "0L AS n_resent")
+        .union(resent.read().selectExpr("feed", "sale_month", "0L", "copies"))
+        .groupBy("feed", "sale_month")
         .agg(*exprs(*sums("n_kept", "n_resent")))
     )

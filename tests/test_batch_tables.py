@@ -36,8 +36,9 @@ def test_unfinished_write_is_invisible_and_can_be_repeated(spark, rows, tmp_path
     assert_same_rows(table.read(), [("a", 3)])
 
 
-def test_merges_add_up_across_compactions(spark, rows, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"], compact_every=2)
+@pytest.mark.parametrize("cluster_by", [None, "key"])
+def test_merges_add_up_across_compactions(spark, rows, tmp_path, cluster_by):
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"], cluster_by, compact_every=2)
     for batch in (0, 1, 1, 2, 3):
         table.merge(batch, rows((None, 1), (f"only {batch}", 5)), "sum(amount) AS amount")
     assert_same_rows(table.read(), [(None, 4), *((f"only {batch}", 5) for batch in range(4))])

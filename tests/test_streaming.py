@@ -1,5 +1,6 @@
 """Streams must reach the batch result whatever the order of deliveries, and whenever they are stopped."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -29,7 +30,10 @@ def deliver(source: str, target: Path, part: int, parts: int = 1) -> str:
         folder.mkdir(parents=True, exist_ok=True)
         if name in ARRIVING and parts > 1:
             table = table.take(random.Random(0).sample(range(len(table)), len(table))[part::parts])
-        pq.write_table(table, folder / f"{part if name in ARRIVING else 'all'}.parquet")
+        file = folder / f"{part if name in ARRIVING else 'all'}.parquet"
+        pq.write_table(table, file)
+        # Later deliveries bear older file dates, as files restored from an archive do.
+        os.utime(file, (0, file.stat().st_mtime - part * 30 * 86_400))
     return str(target)
 
 
