@@ -1,6 +1,5 @@
 """Joins of a large table with a lookup that stay balanced when one key holds much of the table."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame

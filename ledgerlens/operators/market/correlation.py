@@ -8,6 +8,7 @@ variance that rounding may have left just above zero.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -128,27 +129,33 @@ class _PairMatrices:
 
     @classmethod
     def of(cls, values: np.ndarray) -> "_PairMatrices":
-        width = values.shape[1]
-        matrices = cls(*np.empty((6, width, width)))
-        present = ~np.isnan(values)
-        # Statistics that miss the same cities are handled together, and most miss none.
+        shape = (values.shape[1],) * 2
+        matrices = cls(*np.zeros((4, *shape)), np.full(shape, np.inf), np.full(shape, -np.inf))
+        by_statistic = np.ascontiguousarray(values.T)
+        present = ~np.isnan(by_statistic)
+        # Statistics that miss the same cities are handled as one block, and most miss none.
         alike: dict[bytes, list[int]] = {}
-        for column in range(width):
-            alike.setdefault(present[:, column].tobytes(), []).append(column)
-        for columns in alike.values():
-            cities = present[:, columns[0]]
-            shared, known = values[cities], present[cities]
-            count = known.sum(axis=0)
-            mean = shared.sum(axis=0, where=known) / np.maximum(count, 1)
-            centred = np.where(known, shared - mean, 0.0)
-            matrices.count[:, columns] = count[:, None]
-            matrices.mean[:, columns] = mean[:, None]
-            matrices.squares[:, columns] = (centred * centred).sum(axis=0)[:, None]
-            matrices.products[:, columns] = centred.T @ centred[:, columns]
-            matrices.low[:, columns] = shared.min(axis=0, where=known, initial=np.inf)[:, None]
-            matrices.high[:, columns] = shared.max(axis=0, where=known, initial=-np.inf)[:, None]
+        for statistic, cities in enumerate(present):
+            alike.setdefault(cities.tobytes(), []).append(statistic)
+        for left, right in combinations_with_replacement(alike.values(), 2):
+            shared = present[left[0]] & present[right[0]]
+            if shared.any():
+                block, mirror = np.ix_(left, right), np.ix_(right, left)
+                centred_left = matrices._describe(block, by_statistic[left][:, shared])
+                centred_right = matrices._describe(mirror, by_statistic[right][:, shared])
+                matrices.products[block] = centred_left @ centred_right.T
+                matrices.products[mirror] = matrices.products[block].T
         return matrices
 
+    def _describe(self, block: tuple, values: np.ndarray) -> np.ndarray:
+        """Fill a block from a row of values per statistic, and return those rows centred."""
+        centred = values - (mean := values.mean(axis=1, keepdims=True))
+        self.count[block], self.mean[block] = values.shape[1], mean
+        self.squares[block] = (centred**2).sum(axis=1, keepdims=True)
+        self.low[block] = values.min(axis=1, keepdims=True)
+        self.high[block] = values.max(axis=1, keepdims=True)
+        return centred
+
     def __add__(self, other: "_PairMatrices") -> "_PairMatrices":
         count = self.count + other.count
         shift = other.mean - self.mean

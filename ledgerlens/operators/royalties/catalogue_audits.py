@@ -5,17 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import months_apart
-from ledgerlens.functions.expressions import all_present, exprs, in_order, so_far, sums, totals
+from ledgerlens.functions.expressions import all_present, exprs, so_far, sums, totals
 from ledgerlens.functions.names import loose_vendor_id
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.royalties.accrual import with_region
-from ledgerlens.operators.royalties.contracts import contract_bounds, contract_periods
+from ledgerlens.operators.royalties.contracts import RIGHT, contract_bounds, contract_periods, coverage
 from ledgerlens.operators.royalties.ledger import ACCOUNT, cost_entries
 from ledgerlens.sources.storage import materialize
 
-# Rights are held per film and region.
-_RIGHT = ["vendor_id", "region"]
 _N_MONTHS = f"{months_apart('first_month', 'last_month')} + 1"
 
 
@@ -49,14 +47,14 @@ def sales_outside_contract(sales: DataFrame, regions: DataFrame, periods: DataFr
     """Sales of licensed films in a region or month that no contract covers, and why not."""
     sold = (
         with_region(sales, regions.distinct())
-        .groupBy(*_RIGHT, "sale_month")
+        .groupBy(*RIGHT, "sale_month")
         .agg(*exprs("count(*) AS n_sales", *sums("units")))
     )
     # Covered stretches do not overlap, so a right has no more of them than the calendar has months.
     covered = (
-        _coverage(contracts=periods)
+        coverage(contracts=periods)
         .where("contracts > 0")
-        .groupBy(*_RIGHT)
+        .groupBy(*RIGHT)
         .agg(*exprs("collect_list(struct(first_month, last_month)) AS stretches"))
     )
     reason = """
@@ -66,8 +64,8 @@ def sales_outside_contract(sales: DataFrame, regions: DataFrame, periods: DataFr
              WHEN NOT exists(stretches, s -> s.first_month <= sale_month AND sale_month <= s.last_month)
              THEN 'in_gap' END"""
     outside = (
-        sold.join(covered, _RIGHT, "left")
-        .selectExpr(*_RIGHT, "sale_month", f"{reason} AS reason", "n_sales", "units")
+        sold.join(covered, list(RIGHT), "left")
+        .selectExpr(*RIGHT, "sale_month", f"{reason} AS reason", "n_sales", "units")
         .where("reason IS NOT NULL")
     )
     return outside.join(periods.select("vendor_id").distinct(), "vendor_id")
@@ -75,12 +73,12 @@ def sales_outside_contract(sales: DataFrame, regions: DataFrame, periods: DataFr
 
 def contract_overlaps(periods: DataFrame) -> DataFrame:
     """Longest runs of months in which two or more contracts hold the same film and region."""
-    shared = _coverage(contracts=periods).selectExpr(
-        "*", f"count_if(contracts < 2) {so_far(_RIGHT, 'first_month')} AS run"
+    shared = coverage(contracts=periods).selectExpr(
+        "*", f"count_if(contracts < 2) {so_far(RIGHT, 'first_month')} AS run"
     )
     runs = (
         shared.where("contracts >= 2")
-        .groupBy(*_RIGHT, "run")
+        .groupBy(*RIGHT, "run")
         .agg(
             *exprs(
                 "min(first_month) AS first_month",
@@ -88,12 +86,12 @@ def contract_overlaps(periods: DataFrame) -> DataFrame:
                 "max(contracts) AS max_contracts",
             )
         )
-        .selectExpr(*_RIGHT, "first_month", "last_month", f"{_N_MONTHS} AS n_months", "max_contracts")
+        .selectExpr(*RIGHT, "first_month", "last_month", f"{_N_MONTHS} AS n_months", "max_contracts")
     )
-    claims = periods.selectExpr(*_RIGHT, "rights_holder", "first_month AS held_from", "last_month AS held_to")
+    claims = periods.selectExpr(*RIGHT, "rights_holder", "first_month AS held_from", "last_month AS held_to")
     during = "held_from <= last_month AND held_to >= first_month"
     return (
-        lookup_join(claims, runs, _RIGHT, where=during, spread_by=["rights_holder", "held_from"])
+        lookup_join(claims, runs, RIGHT, where=during, spread_by=["rights_holder", "held_from"])
         .groupBy(*runs.columns)
         .agg(*exprs("count(DISTINCT rights_holder) AS n_holders"))
     )
@@ -105,10 +103,10 @@ def contract_gaps(catalogue: DataFrame) -> DataFrame:
     ``bridged_months`` are those that still accrue, because the licence was renewed on equal terms.
     """
     licences = contract_bounds(catalogue).where("first_month IS NOT NULL")
-    stretches = _coverage(licences=licences, contracts=contract_periods(catalogue))
+    stretches = coverage(licences=licences, contracts=contract_periods(catalogue))
     # Contracts start and end only where licences do, so a lapse is one stretch: all bridged or not at all.
     return stretches.where("licences = 0 AND last_month IS NOT NULL").selectExpr(
-        *_RIGHT,
+        *RIGHT,
         "first_month",
         "last_month",
         f"{_N_MONTHS} AS n_months",
@@ -154,27 +152,3 @@ def _unlisted(rows: DataFrame, listing: DataFrame, spread_by: str) -> DataFrame:
     """Rows whose vendor ID is in no row of ``listing``. A missing ID counts as an ID."""
     listed = listing.select("vendor_id").distinct()
     return lookup_join(rows, listed, ["vendor_id"], "left_anti", nulls_match=True, spread_by=[spread_by])
-
-
-def _coverage(**periods: DataFrame) -> DataFrame:
-    """Cut each right's calendar wherever a period starts or ends, and count the periods over each stretch.
-
-    There is one count per named table of periods. The stretch after the last end has no ``last_month``.
-    Periods are neither expanded to months nor compared in pairs.
-    """
-    turns = "stack(2, first_month, 1, add_months(last_month, 1), -1) AS (first_month, change)"
-    changes = reduce(
-        DataFrame.union,
-        (table.selectExpr(*_RIGHT, f"'{name}' AS counted", turns) for name, table in periods.items()),
-    )
-    net = (f"sum(IF(counted = '{name}', change, 0)) AS {name}" for name in periods)
-    return (
-        changes.groupBy(*_RIGHT, "first_month")
-        .agg(*exprs(*net))
-        .selectExpr(
-            *_RIGHT,
-            "first_month",
-            f"add_months(lead(first_month) {in_order(_RIGHT, 'first_month')}, -1) AS last_month",
-            *(f"sum({name}) {so_far(_RIGHT, 'first_month')} AS {name}" for name in periods),
-        )
-    )

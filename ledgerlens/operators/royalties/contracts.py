@@ -1,12 +1,16 @@
 """Contracts and the months in which they hold."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import month_start, months_apart
-from ledgerlens.functions.expressions import all_present, exprs
+from ledgerlens.functions.expressions import all_present, exprs, in_order, so_far
 
+# Rights are held per film and region.
+RIGHT = ("vendor_id", "region")
 # Catalogue rows that agree in all of these are one contract.
-CONTRACT = ("vendor_id", "region", "rights_holder", "title", "regime", "commission")
+CONTRACT = (*RIGHT, "rights_holder", "title", "regime", "commission")
 
 
 def contract_bounds(catalogue: DataFrame) -> DataFrame:
@@ -40,4 +44,29 @@ def contract_periods(catalogue: DataFrame) -> DataFrame:
 def contract_months(periods: DataFrame) -> DataFrame:
     """One row per contract and month in force."""
     ages = f"explode(sequence(0, {months_apart('first_month', 'last_month')})) AS age"
-    return periods.selectExpr("*", ages).selectExpr(*CONTRACT, "add_months(first_month, age) AS contract_month")
+    months = periods.selectExpr("*", ages)
+    return months.selectExpr(*CONTRACT, "add_months(first_month, age) AS contract_month")
+
+
+def coverage(**periods: DataFrame) -> DataFrame:
+    """Cut each right's calendar where a period starts or ends, and count the periods over each stretch.
+
+    There is one count per named table of periods. The stretch after the last end has no ``last_month``.
+    Periods are neither expanded to months nor compared in pairs.
+    """
+    turns = "stack(2, first_month, 1, add_months(last_month, 1), -1) AS (first_month, change)"
+    changes = reduce(
+        DataFrame.union,
+        (table.selectExpr(*RIGHT, f"'{name}' AS counted", turns) for name, table in periods.items()),
+    )
+    net = (f"sum(IF(counted = '{name}', change, 0)) AS {name}" for name in periods)
+    return (
+        changes.groupBy(*RIGHT, "first_month")
+        .agg(*exprs(*net))
+        .selectExpr(
+            *RIGHT,
+            "first_month",
+            f"add_months(lead(first_month) {in_order(RIGHT, 'first_month')}, -1) AS last_month",
+            *(f"sum({name}) {so_far(RIGHT, 'first_month')} AS {name}" for name in periods),
+        )
+    )

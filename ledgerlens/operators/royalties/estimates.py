@@ -26,8 +26,9 @@ def film_sketches(sales: DataFrame) -> DataFrame:
 
 def active_films(sketches: DataFrame, first_day: date) -> DataFrame:
     """Distinct films per country by month, by year and since ``first_day``, from monthly sketches alone."""
-    periods = f"""stack(3, 'month', sale_month, 'year', trunc(sale_month, 'YEAR'), 'all', {literal(first_day)})
-                  AS (grain, period_start)"""
+    periods = f"""stack(3, 'month', sale_month,
+                           'year', trunc(sale_month, 'YEAR'),
+                           'all', {literal(first_day)}) AS (grain, period_start)"""
     return (
         sketches.selectExpr("*", periods)
         .groupBy("country_code", "grain", "period_start")
@@ -39,11 +40,12 @@ def revenue_quantiles(accrual: DataFrame) -> DataFrame:
     """Quantiles of net revenue per sale, by region, provider and year."""
     shares = ", ".join(map(str, _QUANTILES.values()))
     quantiles = f"percentile_approx(net_revenue, array({shares}), {_QUANTILE_ACCURACY}) AS quantiles"
+    named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(_QUANTILES))
     return (
         accrual.where("net_revenue IS NOT NULL")
         .groupBy("region", "provider", *exprs("year(sale_month) AS sale_year"))
         .agg(*exprs("count(*) AS accrual_rows", quantiles))
-        .selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(_QUANTILES)))
+        .selectExpr("* EXCEPT (quantiles)", *named)
     )
 
 
@@ -65,7 +67,8 @@ def heavy_films(sales: DataFrame, places: int = 20) -> DataFrame:
             )
         )
     )
-    candidates = sketched.selectExpr("*", "sum(shard_sales) OVER (PARTITION BY feed) AS feed_sales").selectExpr(
+    with_totals = sketched.selectExpr("*", "sum(shard_sales) OVER (PARTITION BY feed) AS feed_sales")
+    candidates = with_totals.selectExpr(
         "feed", "inline(IF(size(leaders) > 0, leaders, filler)) AS (vendor_id, approx_sales)", "feed_sales"
     )
     place = f"row_number() {in_order(['feed'], 'approx_sales DESC, vendor_id')} AS place"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import month_start, months_apart
-from ledgerlens.functions.expressions import all_present, exprs, so_far, sums
+from ledgerlens.functions.expressions import all_present, exprs, one_of, so_far, sums
 from ledgerlens.functions.money import tax_class
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
@@ -73,13 +73,15 @@ def report_file_overlap(conformed: DataFrame) -> DataFrame:
 
     Copies are paired off by counting them, so three against two share two and no pairs are formed.
     """
+    files = ("historic", "current")
     copies = (
-        conformed.where("report_file IN ('historic', 'current')")
+        conformed.where(one_of("report_file", files))
         .groupBy(*SALE_FIELDS)
-        .agg(*exprs(*(f"count_if(report_file = '{file}') AS {file}_rows" for file in ("historic", "current"))))
+        .agg(*exprs(*(f"count_if(report_file = '{file}') AS {file}_rows" for file in files)))
     )
+    shared = "sum(least(historic_rows, current_rows)) AS shared_rows"
     monthly = copies.groupBy(*exprs(f"{month_start('sale_ts')} AS sale_month")).agg(
-        *exprs(*sums("historic_rows", "current_rows"), "sum(least(historic_rows, current_rows)) AS shared_rows")
+        *exprs(*sums("historic_rows", "current_rows"), shared)
     )
     return monthly.selectExpr(
         "*", "historic_rows - shared_rows AS only_historic", "current_rows - shared_rows AS only_current"

@@ -90,7 +90,8 @@ def with_payouts(ledger: DataFrame, fx_rates: DataFrame, currencies: Sequence[st
 
 def closing_balances(entries: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Each account's ``closing_balance`` after entries or ledger rows; idle accounts keep their opening."""
-    changes = entries.selectExpr(*ACCOUNT, "coalesce(recoupable, 0) + coalesce(royalty, 0) AS closing_balance")
+    change = "coalesce(recoupable, 0) + coalesce(royalty, 0)"
+    changes = entries.selectExpr(*ACCOUNT, f"{change} AS closing_balance")
     if opening is not None:
         changes = changes.unionByName(opening)
     return changes.groupBy(*ACCOUNT).agg(*exprs(*totals("closing_balance")))

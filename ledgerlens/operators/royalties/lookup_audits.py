@@ -66,14 +66,15 @@ def audit_sheets(sheets: Mapping[TableSchema, DataFrame]) -> SheetAudit:
     names = rows.sparkSession.sql(
         f"SELECT * FROM VALUES {', '.join(literal(schema.name) for schema in sheets)} AS names(sheet)"
     )
-    summary = keys.unionByName(names, allowMissingColumns=True).groupBy("sheet").agg(*exprs(*totals(*_COUNTS)))
+    by_sheet = keys.unionByName(names, allowMissingColumns=True).groupBy("sheet")
+    summary = by_sheet.agg(*exprs(*totals(*_COUNTS)))
 
-    repeated = keys.where("n_repeated_keys = 1").select("sheet", "key", "n_repeated_keys", "n_conflicting_keys")
+    repeated = keys.where("n_repeated_keys = 1").select("sheet", "key", "n_rows", "n_conflicting_keys")
     faults = labels_met(
         {
             "null_key": "key IS NULL",
             "null_value": "null_value",
-            "repeated_key": "n_repeated_keys = 1",
+            "repeated_key": "n_rows > 1",
             "conflicting_key": "n_conflicting_keys = 1",
             "invalid": "invalid",
         }

@@ -18,8 +18,9 @@ from ledgerlens.operators.royalties.accrual import (
     with_region,
     with_tax_rates,
 )
+from ledgerlens.operators.royalties.feed_audits import split_resends
 from ledgerlens.operators.royalties.ledger import cost_entries, royalty_entries, with_payout_rates
-from ledgerlens.operators.royalties.reports import IN_SUMMARY
+from ledgerlens.operators.royalties.reports import IN_SUMMARY, accrual_totals
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
@@ -55,7 +56,8 @@ def reconcile_sales(
     summary = outcomes.groupBy("feed", "sale_month", "outcome").agg(*exprs(*sums("n_sales", "accrual_rows")))
     key = ["feed", *_MATCH_KEY]
     lost_groups = outcomes.where(one_of("outcome", _LOST_AT_LOOKUP)).select(*key, "outcome")
-    lost = lookup_join(clean_sales(conformed, policy), lost_groups, key, nulls_match=True, spread_by=["sale_ts"])
+    sales = clean_sales(conformed, policy)
+    lost = lookup_join(sales, lost_groups, key, nulls_match=True, spread_by=["sale_ts"])
     return SalesReconciliation(summary, lost)
 
 
@@ -112,6 +114,15 @@ def multiplied_royalties(
     )
 
 
+def resent_royalties(
+    sales: DataFrame, lookups: Lookups, policy: RoyaltyPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Per feed, holder and month, what was accrued on sales that an earlier delivery had already brought."""
+    _, resends = split_resends(sales.selectExpr("*", "1L AS copies"))
+    key = ["feed", "rights_holder", "sale_month"]
+    return accrual_totals(accrue(resends, lookups, policy), key, ["net_revenue", "royalty"])
+
+
 def fx_coverage_gaps(sales: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Currency months with sales but without exactly one positive rate, valued at the last earlier rate."""
     monthly = sales.groupBy("currency", "sale_month").agg(
@@ -144,8 +155,10 @@ def unconverted_payments(ledger: DataFrame, fx_rates: DataFrame, currencies: Seq
         .selectExpr("*", "ledger_month AS rate_month", f"explode({array_of(currencies)}) AS currency")
     )
     rated = sheet_join(owed, _rate_counts(fx_rates), ["currency", "rate_month"], "left")
-    return _with_problem(rated, usable="rate != 0").selectExpr(
-        "rights_holder", "ledger_month", "currency AS payout_currency", "problem", "n_accounts", "payment_owed"
+    return (
+        _with_problem(rated, usable="rate != 0")
+        .select("rights_holder", "ledger_month", "currency", "problem", "n_accounts", "payment_owed")
+        .withColumnRenamed("currency", "payout_currency")
     )
 
 

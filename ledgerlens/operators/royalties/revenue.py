@@ -1,11 +1,13 @@
 """Revenue analysis for tax filings and management."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import months_apart
 from ledgerlens.functions.expressions import exprs, in_order, so_far, sums, totals
 from ledgerlens.functions.money import ratio, tax_class
 from ledgerlens.operators.joins import lookup_join
+from ledgerlens.operators.royalties.contracts import RIGHT, coverage
 from ledgerlens.operators.royalties.reports import accrual_totals, title_month_totals
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
@@ -13,10 +15,11 @@ from ledgerlens.sources.storage import materialize
 
 def annual_tax_report(accrual: DataFrame, policy: RoyaltyPolicy = STANDARD_POLICY) -> DataFrame:
     """Taxed revenue and how it was split, per year, regime and tax class."""
+    amounts = sums("net_revenue", "tax", "fee", "royalty")
     yearly = (
         accrual.where("tax IS NOT NULL")
         .groupBy("tax_year", "regime", *exprs(f"{tax_class(policy)} AS tax_class"))
-        .agg(*exprs("count(DISTINCT rights_holder) AS n_holders", *sums("net_revenue", "tax", "fee", "royalty")))
+        .agg(*exprs("count(DISTINCT rights_holder) AS n_holders", *amounts))
     )
     return yearly.selectExpr("*", f"{ratio('tax', 'net_revenue')} AS effective_rate")
 
@@ -30,9 +33,8 @@ def revenue_rollup(accrual: DataFrame) -> DataFrame:
         accrual.selectExpr("*", "year(sale_month) AS sale_year"), [*levels, "title"], amounts
     )
     depth = " - ".join([str(len(levels)), *(f"grouping({level})" for level in levels)])
-    rolled = per_title.rollup(*levels).agg(
-        *exprs(f"{depth} AS depth", *sums("accrual_rows"), "count(DISTINCT title) AS n_titles", *sums(*amounts))
-    )
+    counts = (*sums("accrual_rows"), "count(DISTINCT title) AS n_titles")
+    rolled = per_title.rollup(*levels).agg(*exprs(f"{depth} AS depth", *counts, *sums(*amounts)))
     return rolled.selectExpr("depth", "* EXCEPT (depth)")
 
 
@@ -47,7 +49,7 @@ def top_titles(accrual: DataFrame, places: int = 10) -> DataFrame:
     place = f"row_number() {in_order(chart, 'net_revenue DESC, title')} AS place"
     leaders = revenue.selectExpr(*chart, place, "title", "net_revenue").where(f"place <= {places}")
 
-    month_before = revenue.selectExpr("region", "add_months(sale_month, 1) AS sale_month", "title", "net_revenue")
+    month_before = revenue.withColumn("sale_month", F.add_months("sale_month", 1))
     own = month_before.withColumnRenamed("net_revenue", "earlier_revenue")
     leaders = materialize(leaders.join(own, [*chart, "title"], "left"))
     rivals = month_before.withColumnsRenamed({"title": "rival", "net_revenue": "rival_revenue"})
@@ -78,3 +80,35 @@ def title_revenue_curve(accrual: DataFrame) -> DataFrame:
         "net_revenue",
         f"sum(net_revenue) {since_launch} AS cum_net_revenue",
     ).selectExpr("*", f"{ratio('cum_net_revenue', 'cohort_titles')} AS revenue_per_title")
+
+
+def expiring_rights(accrual: DataFrame, periods: DataFrame, notice_months: int = 12) -> DataFrame:
+    """Rights held in the latest month of sales that lapse within ``notice_months`` of it.
+
+    A right does not lapse where another contract takes over at once. ``trailing_revenue`` is its net
+    revenue in the twelve months up to that latest one: what a failure to renew would cost per year.
+    """
+    monthly = materialize(accrual.groupBy(*RIGHT, "sale_month").agg(*exprs(*sums("net_revenue"))))
+    latest = monthly.agg(F.max("sale_month")).scalar()
+    trailing = (
+        monthly.where(F.col("sale_month") > F.add_months(latest, -12))
+        .groupBy(*RIGHT)
+        .agg(*exprs(*sums("net_revenue")))
+    )
+    lapses = (
+        coverage(contracts=periods)
+        .withColumn("as_of", latest)
+        .where("last_month IS NULL OR last_month >= as_of")
+        .groupBy(*RIGHT, "as_of")
+        .agg(
+            *exprs(
+                "bool_or(contracts > 0 AND first_month <= as_of) AS held",
+                "add_months(min(IF(contracts = 0, first_month, NULL)), -1) AS held_until",
+            )
+        )
+        .selectExpr("*", f"{months_apart('as_of', 'held_until')} AS months_left")
+        .where(f"held AND months_left <= {notice_months}")
+    )
+    return lapses.join(trailing, list(RIGHT), "left").selectExpr(
+        *RIGHT, "held_until", "months_left", "coalesce(net_revenue, 0) AS trailing_revenue"
+    )

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import months_apart
 from ledgerlens.functions.expressions import exprs, in_order, so_far, sums, totals
 from ledgerlens.functions.money import payment, recoupable_cost
-from ledgerlens.operators.royalties.ledger import (
-    ACCOUNT,
-    ACCOUNT_SO_FAR,
-    BY_ACCOUNT,
-    LEDGER_AMOUNTS,
-    LEDGER_KEY,
-)
+from ledgerlens.operators.royalties.ledger import ACCOUNT, ACCOUNT_SO_FAR, BY_ACCOUNT, LEDGER_AMOUNTS
 from ledgerlens.sources.storage import materialize
 
 _BALANCES = ("cum_balance", "positive_balance")
@@ -66,6 +60,22 @@ def holder_statements(ledger: DataFrame) -> DataFrame:
     )
 
 
+def remittances(ledger: DataFrame) -> DataFrame:
+    """What to transfer to each holder per month, given that money once paid is not asked back.
+
+    A negative month is withheld from later transfers instead; ``overpaid`` is what is still to withhold.
+    """
+    monthly = ledger.groupBy("rights_holder", "ledger_month").agg(*exprs(*sums("payment_owed")))
+    paid_before = f"lag(paid_to_date, 1, 0) {in_order(['rights_holder'], 'ledger_month')}"
+    return (
+        monthly.selectExpr("*", f"sum(payment_owed) {_HOLDER_SO_FAR} AS owed_to_date")
+        .selectExpr("*", f"greatest(max(owed_to_date) {_HOLDER_SO_FAR}, 0) AS paid_to_date")
+        .selectExpr(
+            "*", f"paid_to_date - {paid_before} AS remittance", "paid_to_date - owed_to_date AS overpaid"
+        )
+    )
+
+
 def recoupment_status(ledger: DataFrame) -> DataFrame:
     """Whether each account has earned back its costs, and in which month it last left a deficit."""
     accounts = ledger.groupBy(*ACCOUNT).agg(
@@ -99,9 +109,7 @@ def payment_clawbacks(ledger: DataFrame) -> DataFrame:
         ledger.selectExpr("*", peak)
         .selectExpr("*", "peak_balance - positive_balance AS overpaid", recovered)
         .where("payment_owed < 0")
-        .select(
-            *LEDGER_KEY, "recoupable", "royalty", "payment_owed", "peak_balance", "overpaid", "recovered_month"
-        )
+        .drop("net_change", *_BALANCES)
     )
 
 

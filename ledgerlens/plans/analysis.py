@@ -34,6 +34,14 @@ def title_revenue_curve(
     return revenue.title_revenue_curve(Books(spark, data_dir, policy).accrual)
 
 
+def expiring_rights(
+    spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY, notice_months: int = 12
+) -> DataFrame:
+    """Film rights that lapse soon after the latest sales, with the yearly revenue that depends on them."""
+    books = Books(spark, data_dir, policy)
+    return revenue.expiring_rights(books.accrual, books.periods, notice_months)
+
+
 def approx_active_films(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:

@@ -107,6 +107,14 @@ def multiplied_royalties(
     return reconciliation.multiplied_royalties(books.sales, books.lookups, policy)
 
 
+def resent_royalties(
+    spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """The royalty that each holder is credited twice because partners sent sales again."""
+    books = Books(spark, data_dir, policy)
+    return reconciliation.resent_royalties(books.sales, books.lookups, policy)
+
+
 def fx_coverage_gaps(
     spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:

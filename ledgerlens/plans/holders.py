@@ -24,6 +24,13 @@ def holder_statements(
     return outputs.write("holder_statements", statements.holder_statements(lines), **layout)
 
 
+def holder_remittances(
+    spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """The monthly transfer to each holder, with negative payments withheld from later ones."""
+    return statements.remittances(Books(spark, data_dir, policy).ledger)
+
+
 def ledger_calendar(
     spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY, step: str = "month"
 ) -> DataFrame:

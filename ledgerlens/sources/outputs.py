@@ -53,7 +53,7 @@ class Outputs:
         return dict(zip(outputs, concurrently(self.spark, *writes)))
 
     def stage(self, name: str, load: Callable[[], DataFrame], reuse: bool = False) -> DataFrame:
-        """Keep a Parquet copy of ``load()``. With ``reuse``, a finished copy is taken instead, however old."""
+        """Keep a Parquet copy of ``load()``. With ``reuse``, an earlier copy is taken, however old."""
         if reuse and matching_paths(self.spark, f"{self.path(name)}/{DONE_MARKER}"):
             return self.spark.read.parquet(self.path(name))
         return Outputs(self.spark, self.folder).write(name, load())

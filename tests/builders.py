@@ -71,6 +71,10 @@ def cost(day: str | None, encoding, media, **changes) -> dict:
     return _FILM | {"cost_date": day, "encoding_usd": encoding, "media_usd": media} | changes
 
 
+def fx_rate(currency: str | None, day: str | None, rate) -> dict:
+    return {"currency": currency, "rate_month": day, "exchange_rate": rate}
+
+
 _FILM = {"vendor_id": "V1", "region": "Brazil", "title": "Film A", "rights_holder": "Holder X"}
 
 # Under these lookups, a sale of Film A for 4 BRL earns its holder 0.72 USD. April 2016 has no MXN rate.
@@ -82,7 +86,7 @@ LOOKUPS = {
         for year in (2015, 2016)
     ],
     "fx_rates": [
-        {"currency": currency, "rate_month": str(month(number, year)), "exchange_rate": rate}
+        fx_rate(currency, str(month(number, year)), rate)
         for year in (2015, 2016)
         for number in range(1, 13)
         for currency, rate in {"USD": "1", "BRL": "0.25", "MXN": "0.05"}.items()

@@ -22,7 +22,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     exact = [name for name, kind in _columns(actual) if not kind.startswith("double")]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     # Columns that are equal throughout need no second look, unless they help to show a difference.
     shown = actual.column_names
     if all(actual[name].equals(expected[name]) for name in exact):

@@ -4,7 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from ledgerlens.plans import analysis, audits
-from tests.builders import LOOKUPS, contract, cost, month, sale, write_tables
+from tests.builders import LOOKUPS, contract, cost, fx_rate, month, sale, write_tables
 from tests.comparison import assert_same_rows
 
 
@@ -25,7 +25,8 @@ def test_every_outcome_of_a_sale(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", **lookups, apple_feed=[*outcomes.values()] * 2)
     summary = audits.sales_reconciliation(spark, tables, str(tmp_path))
     accrued = {"accrued_once": 2, "accrued_many": 4}
-    assert_same_rows(summary.drop("feed", "sale_month"), [(name, 2, accrued.get(name, 0)) for name in outcomes])
+    expected = [(outcome, 2, accrued.get(outcome, 0)) for outcome in outcomes]
+    assert_same_rows(summary.drop("feed", "sale_month"), expected)
     lost = spark.read.parquet(str(tmp_path / "quarantined_sales")).select("outcome")
     assert_same_rows(lost, [("no_region",), ("no_contract",), ("no_tax_rate",), ("no_fx_rate",)] * 2)
 
@@ -60,12 +61,13 @@ def test_outliers_are_strictly_beyond_ten_times_the_lower_median(spark, tmp_path
 
 
 def test_faulty_lookup_rows_are_written_with_each_of_their_faults(spark, tmp_path):
-    rates = [("BRL", "2016-01-01", 1), ("BRL", "2016-01-01", None), (None, "2016-01-15", 1), ("X", "2016-01-01", 1)]
-    fx_rates = [dict(zip(("currency", "rate_month", "exchange_rate"), rate)) for rate in rates]
+    fx_rates = [fx_rate(code, "2016-01-01", rate) for code, rate in [("BRL", 1), ("BRL", None), ("USD", 1)]]
+    fx_rates.append(fx_rate(None, "2016-01-15", 1))
     summary = audits.lookup_validation(spark, write_tables(tmp_path / "in", fx_rates=fx_rates), str(tmp_path))
     assert_same_rows(summary.where("n_rows > 0"), [("fx_rates", 4, 1, 1, 1, 1, 1)])
     faults = spark.read.parquet(str(tmp_path / "lookup_faults")).groupBy("fault").count()
-    assert dict(faults.collect()) == dict(repeated_key=2, conflicting_key=2, null_value=1, null_key=1, invalid=1)
+    expected = {"repeated_key": 2, "conflicting_key": 2, "null_value": 1, "null_key": 1, "invalid": 1}
+    assert dict(faults.collect()) == expected
 
 
 def test_title_is_not_linked_to_an_id_of_the_same_spelling(spark, tmp_path):

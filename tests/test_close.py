@@ -14,56 +14,9 @@ from ledgerlens.operators.royalties.ledger import LEDGER_AMOUNTS
 from ledgerlens.plans import close, holders
 from ledgerlens.policy import RoyaltyPolicy
 from ledgerlens.sources.schemas import MissingColumnError
-from tests.builders import LOOKUPS, contract, cost, month, sale, write_tables
+from tests.builders import month, write_tables
 from tests.comparison import assert_same_rows
-
-RENTAL = {"customer_price": 8, "royalty_price": 2, "product_type_identifier": "D"}
-EXAMPLE = LOOKUPS | {
-    "title_contracts": [
-        contract("2016-01-15", "2016-05-10"),
-        contract("2016-01-01", "2016-02-01", vendor_id="V2", title="Film B", rights_holder="Holder Y"),
-    ],
-    "recoupable_costs": [
-        cost("2016-01-20", -80, -20),
-        cost("2016-02-01", 0, 0),
-        cost("2016-03-03", 0, -50),
-        cost("2016-05-01", -30, None),
-    ],
-    "apple_feed": [
-        sale("2016-01-05", units=100),
-        sale("2016-05-20", units=50),
-        sale("2016-01-07", vendor_identifier="V2", royalty_price=0),
-        sale("2016-01-08", vendor_identifier="V9"),
-        sale("2016-01-09", vendor_identifier="V9", royalty_price=None),
-        sale("2012-12-31 23:59:59"),
-        sale("2016-01-10", country_code="ZZ"),
-    ],
-    "cable_feed": [
-        sale("2016-02-10", units=200, provider="NET NOW", **RENTAL),
-        sale("2016-02-11", units=10, provider="OTHER", **RENTAL),
-    ],
-    "google_feed": [
-        {
-            "vendor_upc": "V1",
-            "resolution": "HD",
-            "retail_price_usd": 80,
-            "final_partner_earnings_usd": 50,
-            "purchase_location": "YouTube",
-            "transaction_type": "GIFT",
-            "transaction_date": "2016-04-02",
-            "country": "BR",
-            "received_at": "2016-04-09",
-        }
-    ],
-}
-CONTROL_TOTALS = [
-    ("accrual_summary", 4, 172),
-    ("royalty_balance", 4, 36),
-    ("recoupable_report", 3, -150),
-    ("title_running_totals", 4, 305),
-    ("sales_without_metadata", 2, None),
-    ("titles_without_sales", 1, None),
-]
+from tests.example import CONTROL_TOTALS, EXAMPLE
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +69,7 @@ def test_ledger_carries_deficits_and_claws_back(written):
 def test_balance_omits_a_month_without_payout_rate(written):
     assert_same_rows(
         written("royalty_balance", "ledger_month", "payment_brl", "payment_mxn"),
-        [(month(1), 0.0, 0.0), (month(2), 144.0, 720.0), (month(3), -144.0, -720.0), (month(5), 144.0, 720.0)],
+        [(month(1), 0, 0), (month(2), 144, 720), (month(3), -144, -720), (month(5), 144, 720)],
     )
 
 
@@ -174,14 +127,17 @@ def test_missing_column_is_an_error(spark, tmp_path, table, column):
 
 
 def test_policy_sets_tax_classes_and_payout_currencies(spark, example_dir):
-    policy = RoyaltyPolicy(domestic_providers=("OTHER", "it's"), offshore_providers=(), payout_currencies=("BRL",))
+    policy = RoyaltyPolicy(
+        domestic_providers=("OTHER", "it's"), offshore_providers=(), payout_currencies=("BRL",)
+    )
     balance = close.royalty_balance(spark, example_dir, policy=policy)
     assert balance.columns[-2:] == ["brl_rate", "payment_brl"]
     assert [row.royalty for row in balance.orderBy("ledger_month").collect()] == [0, Decimal("3.2"), 0, 0, 0]
 
 
 def test_daily_calendar_carries_balances_but_no_flows(spark, example_dir):
-    days = {row.ledger_month: row for row in holders.ledger_calendar(spark, example_dir, step="day").collect()}
+    calendar = holders.ledger_calendar(spark, example_dir, step="day")
+    days = {row.ledger_month: row for row in calendar.collect()}
     assert len(days) == (month(5) - month(1)).days + 1
     assert (days[date(2016, 2, 29)].cum_balance, days[date(2016, 2, 29)].is_filled) == (36, True)
     assert sum(day.payment_owed for day in days.values()) == 58
@@ -207,7 +163,9 @@ def _decimals(digits: int, places: int):
 )
 @hypothesis.example([(Decimal("0.0001"), 1, Decimal("0.0049999999"), Decimal("0.5"))])
 @hypothesis.example([(Decimal("0.0001"), -1, Decimal("0.005"), Decimal("0.5"))])
-@hypothesis.example([(Decimal("99999999.9999"), 2**31 - 1, Decimal("99999999.9999999999"), Decimal("9.999999"))])
+@hypothesis.example(
+    [(Decimal("99999999.9999"), 2**31 - 1, Decimal("99999999.9999999999"), Decimal("9.999999"))]
+)
 def test_each_amount_is_rounded_once_over_the_whole_range_of_the_types(spark, sales):
     def rounded(amount: Decimal) -> Decimal:
         return amount.quantize(Decimal("0.000001"), ROUND_HALF_UP)

@@ -20,8 +20,8 @@ NOTES = TableSchema(
         Field("remark", "STRING", "remark", required=False),
     ),
 )
-TEXTS = [None, "", " ", " 007 ", '"', '""', 'a "b", c', "\\", '\\"', "#first", "null", "\\N", "é😀", "\t", "\0"]
-TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "x" * 100_000, "\nVendor/Code,Price (USD)\n", "\ufeffmark"]
+TEXTS = [None, "", " ", " 007 ", '"', '""', 'a "b", c', "\\", '\\"', "#first", "null", "\\N", "é😀"]
+TEXTS += ["\t", "\0", "a\nb", "a\r\nb", "a\rb", "\n", "x" * 100_000, "\nVendor/Code,Price (USD)\n", "\ufeffmark"]
 
 
 def test_written_values_are_read_back_unchanged(spark, tmp_path):

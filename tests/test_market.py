@@ -9,6 +9,7 @@ from ledgerlens.plans import market
 from ledgerlens.policy import StoreLayout
 from tests.builders import city_sheet, store_sheet, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.conftest import CLUSTER_SETTINGS
 
 STATISTICS = city_sheet(
     [
@@ -69,7 +70,8 @@ def test_too_many_statistics_are_an_error_not_a_cut(spark, settings, tmp_path):
 def test_blocks_follow_position_within_each_file(as_on_a_cluster, spark, tmp_path):
     first = [("A", "x", 1), ("B", "y", 2), (None, "x", 3), (None, "x", 4), ("C", "y", 5), ("C", "x", 6)]
     first += [("D", "y", "inf"), ("D", "x", 8), ("D", "x", "nan"), ("E", "x", 10)]
-    second = [("D", None, 11), ("D", "z", 12), ("D", "y", None), ("F", None, 14), ("F", "z", 15), ("F", "y", 16)]
+    second = [("D", None, 11), ("D", "z", 12), ("D", "y", None)]
+    second += [("F", None, 14), ("F", "z", 15), ("F", "y", 16)]
     interleaved = [row for a, b in zip(first, second) for row in ((*a, "one"), (*b, "two"))]
     rows = store_sheet([*interleaved, *((*row, "one") for row in first[6:])])
     tables = write_tables(tmp_path, store_measures=rows[::-1])
@@ -98,16 +100,19 @@ def test_revisions_of_a_cell_with_most_of_the_entries(as_on_a_cluster, spark, tm
     assert_matches_sql(market.statistic_revisions(spark, tables), definition("statistic_revisions"), tables)
 
 
-def test_collinearity_is_accurate_far_from_zero_and_over_shared_cities_only(as_on_a_cluster, spark, tmp_path):
-    base = np.random.default_rng(4).integers(0, 100, (40, 2)).astype(float)
-    columns = {"far": 1e9 + base[:, 0], "near": base.sum(axis=1), "gappy": base[:, 1], "steady": [0.1] * 40}
-    values = pd.DataFrame(columns)
-    values.loc[:9, "gappy"], values.loc[0, "steady"] = np.nan, 1e15
-    tables = write_tables(tmp_path, city_statistics=city_sheet((*key, v) for key, v in values.stack().items()))
-    found = {row[:2]: row.r for row in market.feature_collinearity(spark, tables).collect()}
+def test_collinearity_is_accurate_far_from_zero_and_ignores_unshared_cities(spark, settings, tmp_path):
+    base = np.random.default_rng(4).integers(0, 100, (40, 3)).astype(float)
+    values = pd.DataFrame({"far": 1e9 + base[:, 0], "gappy": base[:, 1], "spiked": base.sum(axis=1) / 7})
+    values["steady"] = 0.1
+    values.loc[:9, "gappy"], values.loc[0, ["spiked", "steady"]] = np.nan, 1e15
+    entries = city_sheet((*key, value) for key, value in values.stack().items())
     exact = values.assign(far=base[:, 0]).corr()
-    assert found.pop(("gappy", "steady")) is None
-    assert found == pytest.approx({pair: exact.loc[pair] for pair in found}, abs=1e-8)
+    for layout in ({}, CLUSTER_SETTINGS):
+        with settings(layout):
+            pairs = market.feature_collinearity(spark, write_tables(tmp_path, city_statistics=entries))
+            found = {row[:2]: row.r for row in pairs.collect()}
+        assert found.pop(("gappy", "steady")) is None
+        assert found == pytest.approx({pair: exact.loc[pair] for pair in found}, abs=1e-8)
 
 
 def test_store_city_is_matched_to_its_likely_spelling(spark, tmp_path):

@@ -16,6 +16,7 @@ from ledgerlens.models.svr import LinearSvr
 from ledgerlens.operators.market.features import Scale, TrainingTable
 from ledgerlens.plans import modelling
 from ledgerlens.plans.market import Market
+from ledgerlens.policy import StoreLayout
 from ledgerlens.session import concurrently
 from tests import brute_force
 from tests.builders import city_sheet, store_sheet, write_tables
@@ -71,9 +72,9 @@ def table_of(spark):
     def build(features, revenue) -> TrainingTable:
         features = np.asarray(features, dtype=float)
         rows = [(f"{i:05}", x.tolist(), float(y), i + 1) for i, (x, y) in enumerate(zip(features, revenue))]
-        frame = spark.createDataFrame(rows, "city STRING, features ARRAY<DOUBLE>, revenue DOUBLE, line BIGINT")
+        columns = "city STRING, features ARRAY<DOUBLE>, revenue DOUBLE, line BIGINT"
         scales = [Scale(f"s{j:02}", 0.0, 1.0) for j in range(features.shape[1])]
-        return TrainingTable(scales, frame.coalesce(3), len(rows))
+        return TrainingTable(scales, spark.createDataFrame(rows, columns).coalesce(3), len(rows))
 
     return build
 
@@ -231,11 +232,12 @@ def test_count_selection_finds_the_planted_statistics(spark, tmp_path):
     tables = write_tables(
         tmp_path / "tables",
         city_statistics=city_sheet((i, f"s{j}", value) for (i, j), value in np.ndenumerate(values)),
-        store_measures=store_sheet((i, m, y) for i, y in enumerate(revenue) for m in ("Faturamento", "b", "c")),
+        store_measures=store_sheet((city, "Turnover", value) for city, value in enumerate(revenue)),
     )
-    scores = modelling.lasso_svr_feature_count_selection(spark, tables, str(tmp_path))
+    layout = StoreLayout(block_size=1, revenue_measure="Turnover")
+    scores = modelling.lasso_svr_feature_count_selection(spark, tables, str(tmp_path), layout)
     selected = spark.read.parquet(str(tmp_path / "selected_statistics")).collect()
-    assert sorted(row.model for row in scores.where("chosen AND mean_r2 > 0.9").collect()) == ["lasso", "linear_svr"]
+    assert_same_rows(scores.where("chosen AND mean_r2 > 0.9").select("model"), [("lasso",), ("linear_svr",)])
     assert {(model, name) for model in ("lasso", "linear_svr") for name in ("s1", "s6")} <= set(selected)
     assert sum(row.model == "lasso" for row in selected) == 2
 
@@ -246,7 +248,7 @@ def test_penalty_search_matches_brute_force(cities):
         scores = {}
         for power in range(-2, 2):
             solve = partial(MODELS[model][1], alpha=10.0**power)
-            scores[power] = [cities.path_scores(solve, cities.folds == fold, width)[0] for fold in range(1, 6)]
+            scores[power] = [cities.path_scores(solve, cities.folds == k, width)[0] for k in range(1, 6)]
         best = max((np.mean(folds), power) for power, folds in scores.items())[1]
         expected += [(model, p, 5, np.mean(folds), min(folds), p == best) for p, folds in scores.items()]
     assert_same_rows(studies.penalty_search(cities.table), expected, tolerance=1e-6)
@@ -259,7 +261,8 @@ def test_residuals_come_from_the_other_folds(as_on_a_cluster, many):
         coefficients, intercept = brute_force.ridge(many.features[~own], many.revenue[~own])
         predicted[own] = many.features[own] @ coefficients + intercept
     residuals = many.revenue - predicted
-    expected = zip(many.names, many.folds, many.revenue, predicted, residuals, residuals.argsort().argsort() + 1)
+    ranks = residuals.argsort().argsort() + 1
+    expected = zip(many.names, many.folds, many.revenue, predicted, residuals, ranks)
     assert_same_rows(scoring.held_out_residuals(many.table, Ridge()), list(expected))
 
 
@@ -288,7 +291,8 @@ def test_prospects_are_scored_from_the_saved_model(spark, many, larger_sample_di
     values = run_sql(definition("city_feature_table"), larger_sample_dir).to_pylist()
     lone = city_sheet(row.values() for row in values if row["city"] == ranked.index[0])
     tables = write_tables(tmp_path / "lone", city_statistics=lone)
-    assert_same_rows(modelling.prospect_city_scores(spark, tables, str(tmp_path), reuse_model=True), expected[:1])
+    rescored = modelling.prospect_city_scores(spark, tables, str(tmp_path), reuse_model=True)
+    assert_same_rows(rescored, expected[:1])
 
 
 def test_no_cities_give_no_rows(spark, empty_dir):

@@ -118,9 +118,8 @@ def test_late_cost_rewrites_only_its_own_and_later_months(spark, tmp_path):
 
 def test_absurd_entry_leaves_no_trace_once_revised(spark, tmp_path):
     stores = store_sheet((city, name, i) for i, city in enumerate("ABCD") for name in ("Lojas", None, None))
-    entries = city_sheet([("A", "s", 1e150), ("B", "s", 2), ("C", "s", 4), ("D", "s", 9)])
-    revisions = [row | {"row_ord": 100 + row["row_ord"]} for row in city_sheet([("A", "s", 0), ("D", "s", "nan")])]
-    for part, rows in enumerate([entries, revisions]):
+    entries = city_sheet((city, "s", value) for city, value in zip("ABCDAD", [1e150, 2, 4, 9, 0, "nan"]))
+    for part, rows in enumerate([entries[:4], entries[4:]]):
         source = write_tables(tmp_path / str(part), store_measures=stores, city_statistics=rows)
         result = stream_correlations(spark, deliver(source, tmp_path / "tables", part), str(tmp_path / "out"))
     assert_same_rows(result, [("Lojas", "s", 3, 1.0)], tolerance=1e-14)

@@ -46,7 +46,8 @@ def test_period_cannot_start_inside_a_month(spark, sample_dir):
 
 def test_late_sale_changes_a_later_payment(spark, tmp_path):
     sales = [sale("2015-02-01", units=100, received_at="2016-01-01"), sale("2015-03-01", units=200)]
-    tables = write_tables(tmp_path, **LOOKUPS, apple_feed=sales, recoupable_costs=[cost("2015-01-01", -100, 0)])
+    costs = [cost("2015-01-01", -100, 0)]
+    tables = write_tables(tmp_path, **LOOKUPS, apple_feed=sales, recoupable_costs=costs)
     assert_same_rows(
         updates.late_sales_restatement(spark, tables).drop("region", "rights_holder", "title"),
         [(month(2, 2015), True, 0, 72, 0, 0, 0), (month(3, 2015), False, 144, 144, 44, 116, 72)],

@@ -14,13 +14,14 @@ from ledgerlens.definitions import definition
 from ledgerlens.plans import close, imports, market, updates
 from ledgerlens.sources import schemas
 from ledgerlens.sources.schemas import MissingColumnError
-from tests.builders import ALL_TABLES, LOOKUPS, RawCell, as_sheet, month, sale, write_tables, xlsx
+from tests.builders import ALL_TABLES, LOOKUPS, RawCell, as_sheet, fx_rate, month, sale, write_tables, xlsx
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.test_close import CONTROL_TOTALS, EXAMPLE
+from tests.example import CONTROL_TOTALS, EXAMPLE
 
 (APPLE_HEADERS,) = as_sheet(schemas.APPLE_FEED, [])
 (RATE_HEADERS,) = as_sheet(schemas.FX_RATES, [])
 (COST_HEADERS,) = as_sheet(schemas.RECOUPABLE_COSTS, [])
+FEED_KINDS = ("apple", "cable", "google")
 ERROR = RawCell('t="e"><v>#N/A</v>')
 
 
@@ -81,7 +82,7 @@ def test_sample_cells_match_a_second_reader(spark, larger_sample_dir):
 def test_every_kind_of_cell(spark, tmp_path):
     runs = RawCell('t="inlineStr"><is><r><t>Ti</t></r><r><t>tle</t></r><rPh><t>hint</t></rPh></is>')
     values = [" é&<\n😀 ", RawCell('t="b"><v>1</v>'), RawCell("><f>1/2</f><v>0.5</v>"), ERROR, "", runs]
-    values += [RawCell('s="1">'), RawCell('t="str"><f>A1</f><v>a_x000D_b</v>'), RawCell('t="d"><v>1900-01-01</v>')]
+    values += map(RawCell, ['s="1">', 't="str"><f>A1</f><v>a_x000D_b</v>', 't="d"><v>1900-01-01</v>'])
     book = xlsx({"Z": [["a", 7, runs], [], values, [*[None] * 27, 0]], "A": [[], ["no header"]]})
     assert_same_rows(
         imports.workbook_cells(spark, delivered(tmp_path, ("other", book))).drop("file_id"),
@@ -170,7 +171,7 @@ def test_restart_loads_only_new_files(spark, tmp_path):
 
 def test_accrual_from_workbooks_equals_accrual_from_the_feeds(spark, sample_dir, tmp_path):
     files = {}
-    for kind in ("apple", "cable", "google"):
+    for kind in FEED_KINDS:
         table = pq.read_table(f"{sample_dir}/{kind}_feed.parquet").to_pylist()
         rows = [{name: None if v is None else str(v) for name, v in row.items()} for row in table]
         for part, order in enumerate((1, -1)):
@@ -212,7 +213,7 @@ def test_latest_valid_rate_wins_and_a_second_merge_changes_no_rate(spark, tmp_pa
         ("lookup", lookup_book([["EUR", 42384, 1.2], ["MXN", "2016-01", 0.07]]), "2016-02-01"),
     ]
     stored = [("BRL", "0.25"), ("BRL", "0.26"), ("MXN", None), ("USD", "1"), (None, "2")]
-    fx_rates = [{"currency": code, "rate_month": "2016-01-01", "exchange_rate": rate} for code, rate in stored]
+    fx_rates = [fx_rate(currency, "2016-01-01", rate) for currency, rate in stored]
     expected = [
         ("BRL", month(1), Decimal("0.2"), Decimal("0.26"), 1, "updated"),
         ("EUR", date(2016, 1, 15), Decimal("1.2"), None, 3, "inserted"),
@@ -250,11 +251,12 @@ def test_books_kept_wholly_in_excel_can_be_closed_and_studied(spark, tmp_path):
 
     tabs = {"Titles": "title_contracts", "Regions": "country_regions", "Currency": "fx_rates"}
     tabs |= {"Recoupable": "recoupable_costs", "Regime": "tax_regimes"}
-    cities = [["City", "City Statistic", "Year", "any"], *([c, "pop", 2016, v] for c, v in zip("ABA", (9, 2, 1)))]
+    cities = [["City", "City Statistic", "Year", "any"]]
+    cities += [[city, "pop", 2016, value] for city, value in zip("ABA", (9, 2, 1))]
     stores = [["City", "Business Measure"], *([c, m, v] for c, v in zip("AB", (5, 7)) for m in "xyz")]
     folder = drop(
         tmp_path,
-        **{f"{kind}_current": xlsx({"Report": sheet(f"{kind}_feed")}) for kind in ("apple", "cable", "google")},
+        **{f"{kind}_current": xlsx({"Report": sheet(f"{kind}_feed")}) for kind in FEED_KINDS},
         lookup_terms=xlsx({tab: sheet(table) for tab, table in tabs.items()}),
         market_study=xlsx({"Stores": stores, "Cities": cities}),
     )
