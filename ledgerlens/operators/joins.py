@@ -1,8 +1,11 @@
 """Joins of a large table with a lookup that stay balanced when one key holds much of the table."""
 
-from collections.abc import Sequence
+import math
+import random
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import constant, one_of
@@ -14,8 +17,9 @@ from ledgerlens.operators.sizing import (
     shuffle_partitions,
 )
 
-# About this much of the input is looked at to find hot keys. The sample only routes rows; all are joined.
-_SAMPLE_BYTES = 64 * MEGABYTE
+# Hot keys are found in a sample of about this size. It only decides how rows are routed; all are joined.
+_SAMPLE_BYTES = 2 * MEGABYTE
+_PROBED_SPLITS = 256
 
 
 def lookup_join(
@@ -57,14 +61,27 @@ def lookup_join(
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overfill a shuffle partition, with the number it would fill.
 
-    There cannot be more such keys than partitions, which bounds what is collected.
+    Only a fixed number of input splits is read, so the cost does not grow with the table. DataFrames
+    cannot run on chosen splits, hence the RDD. A task reports fewer keys than there are partitions.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
-    fraction = min(1.0, _SAMPLE_BYTES / max(scanned_bytes(facts), 1))
-    sample = facts.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
-    counts = sample.groupBy("key").count()
-    share = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
-    return dict(counts.select("key", share.alias("share")).where("share > 1").collect())
+    spark = facts.sparkSession
+    partitions = shuffle_partitions(spark)
+    probed_bytes = min(scanned_bytes(facts), _PROBED_SPLITS * 128 * MEGABYTE)
+    sample = facts.selectExpr(_key_hash(keys)).sample(min(1.0, _SAMPLE_BYTES / max(probed_bytes, 1)), 0).rdd
+    splits = range(sample.getNumPartitions())
+    probed = random.Random(0).sample(splits, min(len(splits), _PROBED_SPLITS))
+
+    def frequent(rows: Iterable[Row]) -> Iterator[tuple[int, dict[int, int]]]:
+        counts = Counter(key for (key,) in rows)
+        seen = counts.total()
+        yield seen, {key: count for key, count in counts.items() if count * partitions > seen}
+
+    total, candidates = 0, Counter()
+    for seen, counts in spark.sparkContext.runJob(sample, frequent, probed):
+        total += seen
+        candidates.update(counts)
+    shares = {key: math.ceil(partitions * count / total) for key, count in candidates.most_common(partitions)}
+    return {key: share for key, share in shares.items() if share > 1}
 
 
 def _salted(
@@ -76,8 +93,9 @@ def _salted(
         constant(list(shares), "array<bigint>"), constant([2 * n for n in shares.values()], "array<bigint>")
     )
     salts = F.when(F.expr(one_of(key, list(shares))), salts_of[F.expr(key)]).otherwise(1)
+    turn = F.expr(f"bigint(spark_partition_id()) + hash({', '.join(spread_by) or 0})")
     return (
-        facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salts)),
+        facts.withColumn("_salt", F.pmod(turn, salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

@@ -37,7 +37,10 @@ def active_films(sketches: DataFrame, first_day: date) -> DataFrame:
 
 
 def revenue_quantiles(accrual: DataFrame) -> DataFrame:
-    """Quantiles of net revenue per sale, by region, provider and year."""
+    """Quantiles of net revenue per sale, by region, provider and year.
+
+    Each is an amount that occurs. The sketch holds doubles, so one above a billion may lose its last digits.
+    """
     shares = ", ".join(map(str, _QUANTILES.values()))
     quantiles = f"percentile_approx(net_revenue, array({shares}), {_QUANTILE_ACCURACY}) AS quantiles"
     named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(_QUANTILES))

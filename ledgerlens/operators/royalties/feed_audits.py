@@ -58,14 +58,20 @@ def split_resends(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     All three tables have the sale's key, ``received_at`` and a number of ``copies``.
     """
-    deliveries = reports.groupBy(*SALE_KEY, "received_at").agg(*exprs(*sums("copies")))
-    earliest = ("min(received_at) AS received_at", "min_by(copies, received_at) AS copies")
-    firsts = checkpoint(deliveries.groupBy(*SALE_KEY).agg(*exprs(*earliest, "count(*) > 1 AS resent")))
-    resent = materialize(firsts.where("resent").selectExpr(*SALE_KEY, "received_at AS first_at"))
-    later = lookup_join(
-        reports, resent, SALE_KEY, where="received_at > first_at", nulls_match=True, spread_by=["received_at"]
+    first = ("min(received_at) AS first_at", "max(received_at) > min(received_at) AS resent")
+    sales = checkpoint(reports.groupBy(*SALE_KEY).agg(*exprs(*first, *sums("copies"))))
+    # Only the few sales with several deliveries need a count per delivery.
+    resent = materialize(sales.where("resent").select(*SALE_KEY, "first_at"))
+    deliveries = materialize(
+        lookup_join(reports, resent, SALE_KEY, nulls_match=True, spread_by=["received_at"])
+        .groupBy(*SALE_KEY, "received_at", "first_at")
+        .agg(*exprs(*sums("copies")))
+    )
+    sent_once = sales.where("NOT resent").drop("resent").withColumnRenamed("first_at", "received_at")
+    return (
+        sent_once.union(deliveries.where("received_at = first_at").drop("first_at")),
+        deliveries.where("received_at > first_at").drop("first_at"),
     )
-    return firsts.drop("resent"), later.drop("first_at")
 
 
 def report_file_overlap(conformed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerlens.operators.royalties.accrual import (
 )
 from ledgerlens.operators.royalties.feed_audits import split_resends
 from ledgerlens.operators.royalties.ledger import cost_entries, royalty_entries, with_payout_rates
-from ledgerlens.operators.royalties.reports import IN_SUMMARY, accrual_totals
+from ledgerlens.operators.royalties.reports import IN_SUMMARY
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
@@ -119,8 +119,9 @@ def resent_royalties(
 ) -> DataFrame:
     """Per feed, holder and month, what was accrued on sales that an earlier delivery had already brought."""
     _, resends = split_resends(sales.selectExpr("*", "1L AS copies"))
-    key = ["feed", "rights_holder", "sale_month"]
-    return accrual_totals(accrue(resends, lookups, policy), key, ["net_revenue", "royalty"])
+    amounts = (f"sum(copies * {amount}) AS {amount}" for amount in ("net_revenue", "royalty"))
+    monthly = accrue(resends, lookups, policy).groupBy("feed", "rights_holder", "sale_month")
+    return monthly.agg(*exprs("sum(copies) AS accrual_rows", *amounts))
 
 
 def fx_coverage_gaps(sales: DataFrame, fx_rates: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ NOTES = TableSchema(
     ),
 )
 TEXTS = [None, "", " ", " 007 ", '"', '""', 'a "b", c', "\\", '\\"', "#first", "null", "\\N", "é😀"]
-TEXTS += ["\t", "\0", "a\nb", "a\r\nb", "a\rb", "\n", "x" * 100_000, "\nVendor/Code,Price (USD)\n", "\ufeffmark"]
+TEXTS += ["\t", "\0", "a\nb", "a\r\nb", "a\rb", "\n", "x" * 100_000, "\nVendor/Code,x\n", "\ufeffmark"]
 
 
 def test_written_values_are_read_back_unchanged(spark, tmp_path):
