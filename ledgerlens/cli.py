@@ -18,7 +18,7 @@ _COMMON = ("spark", "data_dir", "out_dir")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job. One that stores nothing by itself has its result written under its own name."""
     options = _parser().parse_args(arguments)
-    job, spark = JOBS[options.job], build_session(options.master)
+    job, spark = JOBS[options.job], build_session(options.master, dict(options.conf))
     settings = {setting.name: _value(setting, options) for setting in _settings(job)}
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, options.input, options.output, **settings)
@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of input tables")
         command.add_argument("--output", required=True, help="folder to write to")
         command.add_argument("--master", help="Spark master URL, if not set by spark-submit")
+        command.add_argument("--conf", action="append", default=[], type=_pair, help="Spark KEY=VALUE")
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print part of the result")
         for setting in _settings(job):
             if dataclasses.is_dataclass(setting.default):
@@ -46,6 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _pair(setting: str) -> tuple[str, str]:
+    key, value = setting.split("=", 1)
+    return key, value
+
+
 def _settings(job: Callable) -> list[inspect.Parameter]:
     return [setting for name, setting in inspect.signature(job).parameters.items() if name not in _COMMON]
 

@@ -4,7 +4,7 @@ A city's loss is two hinges, one for each side of the free zone around the predi
 max(t, 0) is smoothed to (t + sqrt(t^2 + width^2)) / 2, Newton steps minimise the smoothed objective,
 and the width shrinks until it no longer matters. Curvature comes from an estimate of each hinge's
 slope at the optimum (Chan, Golub and Mulet, 1999), which keeps full steps safe at small widths: a fit
-typically takes a dozen passes, whatever the number of cities.
+typically takes about fifteen passes, for few cities as for many.
 """
 
 import math

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.market import cities, correlation, features, stores
+from ledgerlens.operators.market.collinearity import collinearity
 from ledgerlens.operators.market.features import Scale, TrainingTable
 from ledgerlens.operators.market.wide import WideTable, distinct_names
 from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
@@ -132,7 +133,7 @@ def training_table(spark: SparkSession, data_dir: str, layout: StoreLayout = STA
 
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two city statistics, to expose near copies before models are fitted."""
-    return correlation.collinearity(cities.city_table(Market(spark, data_dir).statistics))
+    return collinearity(cities.city_table(Market(spark, data_dir).statistics))
 
 
 def city_alignment_audit(

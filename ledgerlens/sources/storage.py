@@ -1,6 +1,7 @@
 """Shared storage for intermediate results, under the folder that ``spark.checkpoint.dir`` names.
 
-What is kept here outlives any executor, so a job that loses one resumes from it.
+What is kept here outlives any executor, so a job that loses one resumes from it. It is removed
+when the application ends.
 """
 
 import io
@@ -21,7 +22,12 @@ _SETUP = threading.Lock()
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # Spark would leave the folder that this call has just made behind when the application ends.
+    made = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    file_system, path = _locate(rows.sparkSession.sparkContext, made)
+    file_system.deleteOnExit(path)
+    return saved
 
 
 def materialize(rows: DataFrame) -> DataFrame:

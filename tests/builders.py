@@ -17,6 +17,13 @@ from ledgerlens.sources import schemas
 
 ALL_TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.TableSchema)}
 
+# Under these, no input counts as small: nothing is broadcast or merged, and there are many Arrow batches.
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+}
+
 _NEVER_NULL = ("received_at", "report_file", "row_ord", "source_file")
 _TYPES = {
     "STRING": (pa.string(), str),

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.session import build_session
-from tests.builders import ALL_TABLES, roughened, write_tables
+from tests.builders import ALL_TABLES, CLUSTER_SETTINGS, roughened, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny plans once each, which repays no optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Clocks here change at midnight, which exposes any conversion of the zone-less times.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -45,18 +48,10 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Nothing counts as small: no broadcasts, no merging of partitions, and many Arrow batches."""
     with settings(CLUSTER_SETTINGS):
         yield
 
 
-CLUSTER_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
-}
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -7,9 +7,8 @@ import pytest
 from ledgerlens.definitions import definition
 from ledgerlens.plans import market
 from ledgerlens.policy import StoreLayout
-from tests.builders import city_sheet, store_sheet, write_tables
+from tests.builders import CLUSTER_SETTINGS, city_sheet, store_sheet, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.conftest import CLUSTER_SETTINGS
 
 STATISTICS = city_sheet(
     [
