@@ -15,17 +15,23 @@ def fit_folds(
 
 
 def elimination_paths(
-    estimator: Estimator, data: TrainingData, n_features: int, folds: Iterable[int] = (ALL_CITIES,)
+    estimator: Estimator,
+    data: TrainingData,
+    n_features: int,
+    folds: Iterable[int] = (ALL_CITIES,),
+    drop_share: float = 0.0,
 ) -> list[Sequence[LinearFit]]:
     """For each fold, the fits from all features down to ``n_features``, dropping the weakest each time.
 
-    Every fold eliminates on its own fitted cities, so held-out scores know nothing of the choice.
+    A step drops ``drop_share`` of the remaining features, and at least one. Every fold eliminates on its
+    own fitted cities, so held-out scores know nothing of the choice.
     """
     if n_features < 1:
         raise ValueError(f"n_features must be at least 1, not {n_features}")
-    steps = [fit_folds(estimator, data, folds)]
-    for _ in range(len(data.features) - n_features):
-        tasks = [FitTask(fit.held_out, _without_weakest(fit), start=fit) for fit in steps[-1]]
+    steps, remaining = [fit_folds(estimator, data, folds)], len(data.features)
+    while remaining > n_features:
+        remaining = max(n_features, remaining - max(1, int(drop_share * remaining)))
+        tasks = [FitTask(fit.held_out, _strongest(fit, remaining), start=fit) for fit in steps[-1]]
         steps.append(estimator.fit(data, tasks))
     return list(zip(*steps))
 
@@ -35,8 +41,11 @@ def rankings(path: Sequence[LinearFit]) -> dict[int, int]:
     return {feature: len(path) - step for step, fit in enumerate(path) for feature in fit.features}
 
 
-def _without_weakest(fit: LinearFit) -> tuple[int, ...]:
-    """Drop the smallest coefficient. Of those equal up to rounding error, as for copies, the first goes."""
-    sizes = np.abs(fit.coefficients)
-    weakest = int(np.argmax(sizes <= sizes.min() * (1 + 1e-9)))
-    return fit.features[:weakest] + fit.features[weakest + 1 :]
+def _strongest(fit: LinearFit, count: int) -> tuple[int, ...]:
+    """Keep the largest coefficients. Of those equal up to rounding error, as for copies, the first goes."""
+    features, sizes = list(fit.features), np.abs(fit.coefficients)
+    while len(features) > count:
+        weakest = int(np.argmax(sizes <= sizes.min() * (1 + 1e-9)))
+        del features[weakest]
+        sizes = np.delete(sizes, weakest)
+    return tuple(features)

@@ -68,7 +68,9 @@ def feature_elimination(
     return _result(table, rows, columns)
 
 
-def feature_count_selection(table: TrainingTable, estimators: Mapping[str, Estimator]) -> CountSelection:
+def feature_count_selection(
+    table: TrainingTable, estimators: Mapping[str, Estimator], drop_share: float = 0.0
+) -> CountSelection:
     """Choose each model's feature count by eliminating on one half of the cities and scoring the other.
 
     The best mean of the two scores wins, and on a tie the fewer features.
@@ -78,12 +80,12 @@ def feature_count_selection(table: TrainingTable, estimators: Mapping[str, Estim
         with training_data(table, folds=2).cached() as data:
             for model, estimator in estimators.items():
                 # The path on all cities shares the passes of the two halves.
-                whole, *halves = elimination_paths(estimator, data, 1, folds=[ALL_CITIES, 1, 2])
+                whole, *halves = elimination_paths(estimator, data, 1, [ALL_CITIES, 1, 2], drop_share)
                 by_count = {len(fits[0].features): [data.r2(fit) for fit in fits] for fits in zip(*halves)}
                 means = {count: fmean(pair) for count, pair in by_count.items() if None not in pair}
                 chosen = min(((-round(mean, 9), count) for count, mean in means.items()), default=(0, 0))[1]
                 scores += [(model, n, *pair, means.get(n), n == chosen) for n, pair in by_count.items()]
-                kept = whole[-chosen].features if chosen else ()
+                kept = next((fit.features for fit in whole if len(fit.features) == chosen), ())
                 statistics += [(model, table.scales[feature].statistic) for feature in kept]
     columns = (
         "model STRING, n_features INT, r2_first DOUBLE, r2_second DOUBLE, mean_r2 DOUBLE, chosen BOOLEAN"

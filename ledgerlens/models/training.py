@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from ledgerlens.sources.storage import ship_package
+from ledgerlens.session import ship_package
 
 # The fold number under which all cities are both fitted and scored.
 ALL_CITIES = 0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.operators.market.correlation import MOMENT_COLUMNS, PEARSON, merge_moments
 from ledgerlens.operators.market.wide import WideTable
-from ledgerlens.sources.storage import ship_package
+from ledgerlens.session import ship_package
 
 
 def collinearity(cities: WideTable, near_copy: float = 0.9) -> DataFrame:

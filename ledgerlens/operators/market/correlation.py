@@ -90,4 +90,4 @@ def rank_correlations(pairs: DataFrame) -> DataFrame:
 
 def correlation_matrix(pairs: DataFrame, measure_names: Sequence[str]) -> DataFrame:
     """A row per statistic and a column per measure."""
-    return widen(pairs, "measure", "r", measure_names, key="statistic").to_columns("statistic")
+    return widen(pairs, "measure", "r", measure_names, key="statistic").to_columns()

@@ -1,7 +1,7 @@
-"""A table with a row per city and a value per name, where the names come from the data."""
+"""A table with a row per key and a value per name, where the names come from the data."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +12,33 @@ from ledgerlens.sources.storage import checkpoint
 
 @dataclass(frozen=True)
 class WideTable:
-    """``rows`` has ``city`` and ``vector``, an array of doubles in the order of ``names``.
+    """``rows`` has the column ``key`` and ``vector``, an array of doubles in the order of ``names``.
 
     One array rather than a column per name keeps plans narrow, and puts no limits on what a name is.
     """
 
     names: Sequence[str]
     rows: DataFrame
+    key: str = "city"
 
     def checkpointed(self) -> "WideTable":
-        return WideTable(self.names, checkpoint(self.rows))
+        return replace(self, rows=checkpoint(self.rows))
 
     def name_of(self, slot: str) -> Column:
         return constant(self.names, "array<string>")[F.col(slot)]
 
     def to_long(self, name: str, value: str) -> DataFrame:
-        """One row per city and name, null values included."""
-        cells = self.rows.selectExpr("city", f"posexplode(vector) AS (slot, {value})")
-        return cells.select("city", self.name_of("slot").alias(name), value)
+        """One row per key and name, null values included."""
+        cells = self.rows.selectExpr(self.key, f"posexplode(vector) AS (slot, {value})")
+        return cells.select(self.key, self.name_of("slot").alias(name), value)
 
-    def to_columns(self, key: str = "city") -> DataFrame:
+    def to_columns(self) -> DataFrame:
         """A column per name and the rows in key order, for export.
 
         Spark holds names that differ only in case to be one column, so later ones get a suffix such as
         ' (2)' and keep their exact ``name`` in the column's metadata.
         """
-        labels = _column_labels(key, self.names)
+        key, labels = self.key, _column_labels(self.key, self.names)
         values = self.rows.orderBy(key).selectExpr(key, *(f"vector[{i}] AS _{i}" for i in range(len(labels))))
         for slot, (label, name) in enumerate(zip(labels, self.names)):
             if label != name:
@@ -61,7 +62,8 @@ def widen(long: DataFrame, name: str, value: str, names: Sequence[str], key: str
     reported = long.withColumn("slot", slot).groupBy(key).agg(*exprs(cells))
     absent = f"array_except(sequence(1, {len(names)}), cells.slot)"
     blanks = f"transform({absent}, slot -> named_struct('slot', slot, 'value', double(NULL)))"
-    return WideTable(names, reported.selectExpr(key, f"sort_array(concat(cells, {blanks})).value AS vector"))
+    vector = f"sort_array(concat(cells, {blanks})).value AS vector"
+    return WideTable(names, reported.selectExpr(key, vector), key)
 
 
 def _column_labels(key: str, names: Sequence[str]) -> list[str]:

@@ -62,13 +62,13 @@ def workbook_sales_import(
     outputs = Outputs(spark, out_dir)
     table = AppendTable(spark, outputs.path("imported_sales"), f"file_id BIGINT, row_no INT, {SALE_COLUMNS}")
     files = workbook_files(spark, data_dir, workbook_dir).where("file_kind != 'lookup'")
-    if earlier_runs := len(table.batches()):
+    if earlier_runs := table.batches():
         files = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
     delivery = Delivery(files)
     concurrently(
         spark,
         partial(outputs.write, "quarantined_files", delivery.quarantine()),
-        lambda: table.write(earlier_runs, delivery.sales()),
+        lambda: table.write(max(earlier_runs, default=0) + 1, delivery.sales()),
     )
     return table.read()
 

@@ -1,10 +1,15 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""Setting up a session, and running independent Spark actions side by side."""
 
+import threading
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; jobs run in any session.
@@ -24,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHIPPING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
@@ -36,3 +43,21 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, whether or not it is installed on the executors."""
+    with _SHIPPING:
+        target = Path(SparkFiles.getRootDirectory(), "ledgerlens-sources.zip")
+        if not target.exists():
+            with zipfile.ZipFile(target, "w") as archive:
+                _add_sources(archive, resources.files("ledgerlens"), "ledgerlens")
+            spark.sparkContext.addPyFile(str(target))
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())

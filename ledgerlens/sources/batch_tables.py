@@ -44,13 +44,16 @@ class AppendTable:
         return self._scan(self._commits()).drop("version")
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        applied = self.batches()
-        if batch not in applied:
-            self._commit(_Commit(len(applied), batch, whole=not applied), rows)
+        """Apply a batch, unless it has been applied before."""
+        earlier = self._commits()
+        if all(commit.batch != batch for commit in earlier):
+            version = earlier[-1].version + 1 if earlier else 0
+            commit, rows = self._prepare(_Commit(version, batch, whole=not earlier), rows, earlier)
+            writer = rows.select(*self.schema.names).write.options(**MARK_DONE)
+            writer.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
 
-    def _commit(self, commit: _Commit, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.names).write.options(**MARK_DONE)
-        writer.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
+    def _prepare(self, commit: _Commit, rows: DataFrame, earlier: list[_Commit]) -> tuple[_Commit, DataFrame]:
+        return commit, rows
 
     def _commits(self) -> list[_Commit]:
         markers = matching_paths(self.spark, f"{self.path}/version=*/batch=*/whole=*/{DONE_MARKER}")
@@ -66,7 +69,7 @@ class AppendTable:
 
 
 class UpsertTable(AppendTable):
-    """A table with one row per key, nulls being keys too.
+    """A table in which a written row replaces the stored one with its key. Nulls are keys too.
 
     A batch stores only the rows it changes, and readers take each key's newest row. After
     ``compact_every`` batches the whole table is written anew, which bounds the versions of any key.
@@ -97,25 +100,21 @@ class UpsertTable(AppendTable):
             rows = self._matching(rows, matching)
         return self._newest(rows) if len(live) > 1 else rows.drop("version")
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Insert the rows, each replacing any stored row with its key."""
-        commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
-            return
-        version, live = len(commits), self._live(commits)
-        compact = len(live) >= self.compact_every
-        if compact:
-            changes = rows.selectExpr(*self.schema.names, f"{version} AS version")
-            rows = self._newest(self._scan(live).unionByName(changes))
-            if self.cluster_by:
-                rows = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
-        self._commit(_Commit(version, batch, whole=compact or not commits), rows)
-
     def merge(self, batch: int, rows: DataFrame, *combine: str) -> None:
         """Insert new keys, and combine each other row with the stored one by the given aggregates."""
         stored = self.read(matching=rows.select(*self.keys))
         self.write(batch, stored.unionByName(rows).groupBy(*self.keys).agg(*exprs(*combine)))
 
+    def _prepare(self, commit: _Commit, rows: DataFrame, earlier: list[_Commit]) -> tuple[_Commit, DataFrame]:
+        live = self._live(earlier)
+        if len(live) < self.compact_every:
+            return commit, rows
+        changes = rows.selectExpr(*self.schema.names, f"{commit.version} AS version")
+        current = self._newest(self._scan(live).unionByName(changes))
+        if self.cluster_by:
+            current = current.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+        return commit._replace(whole=True), current
+
     def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         if (column := self.cluster_by) in wanted.columns:
             values = [value for (value,) in wanted.select(column).distinct().collect()]

@@ -4,14 +4,10 @@ What is kept here outlives any executor, so a job that loses one resumes from it
 when the application ends.
 """
 
-import io
 import tempfile
 import threading
 import uuid
-import zipfile
 from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +50,6 @@ def listed_files(scan: DataFrame) -> list[str]:
     return strings.join("\n", scan._jdf.inputFiles()).splitlines()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, whether or not it is installed on the executors."""
-    folder = _scratch_folder(spark.sparkContext, _shared_folder(spark))
-    with _SETUP:
-        _ship_once(spark.sparkContext, folder)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP:
@@ -82,28 +71,6 @@ def _scratch_folder(context: SparkContext, shared_folder: str) -> str:
     return path.toString()
 
 
-@cache
-def _ship_once(context: SparkContext, folder: str) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, resources.files("ledgerlens"), "ledgerlens")
-    file_system, path = _locate(context, f"{folder}/ledgerlens-{uuid.uuid4().hex}.zip")
-    target = file_system.create(path)
-    try:
-        target.write(content.getvalue())
-    finally:
-        target.close()
-    context.addPyFile(file_system.makeQualified(path).toString())
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
-
-
 def _locate(context: SparkContext, location: str):
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

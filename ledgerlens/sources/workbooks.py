@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlens.session import ship_package
 from ledgerlens.sources import xlsx
 from ledgerlens.sources.schemas import WORKBOOK_FILES
-from ledgerlens.sources.storage import listed_files, ship_package
+from ledgerlens.sources.storage import listed_files
 from ledgerlens.sources.tables import Tables
 
 _TAB = pa.struct({"name": pa.string(), "headers": pa.list_(pa.string())})

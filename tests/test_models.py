@@ -225,6 +225,11 @@ def test_feature_count_is_chosen_on_held_out_halves(many, model):
     assert_same_rows(selection.statistics, [(model, many.table.statistics[column]) for column in kept])
 
 
+def test_coarse_elimination_scores_few_counts(many):
+    scores = studies.feature_count_selection(many.table, {"ridge": Ridge()}, drop_share=0.5).scores
+    assert sorted(row.n_features for row in scores.collect()) == [1, 2, 3, 6, 12, 24, 47, 94]
+
+
 def test_count_selection_finds_the_planted_statistics(spark, tmp_path):
     chance = np.random.default_rng(2)
     values = chance.uniform(size=(400, 8))
