@@ -10,9 +10,6 @@ from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.feeds import SALE_FIELDS
 from ledgerlens.sources.storage import checkpoint, materialize
 
-# Rows that agree in these report the same sale. The time leads because it tells most sales apart.
-SALE_KEY = tuple(dict.fromkeys(["sale_ts", "sale_month", "feed", *SALE_FIELDS]))
-
 _SALE_TIMES = ("min(sale_ts) AS first_sale_ts", "max(sale_ts) AS last_sale_ts")
 # Sales that agree in these should cost about the same.
 _PRICE_PEERS = ("feed", "currency", "product_type", "flavor", "sale_year")
@@ -53,27 +50,6 @@ def repeated_sales(conformed: DataFrame) -> DataFrame:
     return alike.where("n_copies > 1")
 
 
-def split_resends(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The reports in each sale's earliest delivery, and those in later ones.
-
-    All three tables have the sale's key, ``received_at`` and a number of ``copies``.
-    """
-    first = ("min(received_at) AS first_at", "max(received_at) > min(received_at) AS resent")
-    sales = checkpoint(reports.groupBy(*SALE_KEY).agg(*exprs(*first, *sums("copies"))))
-    # Only the few sales with several deliveries need a count per delivery.
-    resent = materialize(sales.where("resent").select(*SALE_KEY, "first_at"))
-    deliveries = materialize(
-        lookup_join(reports, resent, SALE_KEY, nulls_match=True, spread_by=["received_at"])
-        .groupBy(*SALE_KEY, "received_at", "first_at")
-        .agg(*exprs(*sums("copies")))
-    )
-    sent_once = sales.where("NOT resent").drop("resent").withColumnRenamed("first_at", "received_at")
-    return (
-        sent_once.union(deliveries.where("received_at = first_at").drop("first_at")),
-        deliveries.where("received_at > first_at").drop("first_at"),
-    )
-
-
 def report_file_overlap(conformed: DataFrame) -> DataFrame:
     """Per month, the sales in a feed's 'historic' file, in its 'current' file, and in both.
 

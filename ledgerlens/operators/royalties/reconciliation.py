@@ -18,9 +18,9 @@ from ledgerlens.operators.royalties.accrual import (
     with_region,
     with_tax_rates,
 )
-from ledgerlens.operators.royalties.feed_audits import split_resends
 from ledgerlens.operators.royalties.ledger import cost_entries, royalty_entries, with_payout_rates
 from ledgerlens.operators.royalties.reports import IN_SUMMARY
+from ledgerlens.operators.royalties.resends import resends
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
@@ -118,9 +118,9 @@ def resent_royalties(
     sales: DataFrame, lookups: Lookups, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Per feed, holder and month, what was accrued on sales that an earlier delivery had already brought."""
-    _, resends = split_resends(sales.selectExpr("*", "1L AS copies"))
+    sent_again = resends(sales.selectExpr("*", "1L AS copies"))
     amounts = (f"sum(copies * {amount}) AS {amount}" for amount in ("net_revenue", "royalty"))
-    monthly = accrue(resends, lookups, policy).groupBy("feed", "rights_holder", "sale_month")
+    monthly = accrue(sent_again, lookups, policy).groupBy("feed", "rights_holder", "sale_month")
     return monthly.agg(*exprs("sum(copies) AS accrual_rows", *amounts))
 
 

@@ -108,35 +108,31 @@ class Imported(NamedTuple):
 
 
 class Delivery:
-    """Delivered workbooks, unpacked and validated once however many results are taken from them.
+    """Delivered workbooks, read and validated once however many results are taken from them.
 
     A file must have all ``sheets`` of its kind, or nothing is imported from it. A resent file counts again.
     """
 
     def __init__(self, files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS):
-        self.files = files
-        self._pieces = checkpoint(_with_status(unpack_workbooks(fan_out(files, "file_id")), sheets))
+        self._pieces = checkpoint(_validated(unpack_workbooks(fan_out(files, "file_id")), sheets))
         self._accepted = self._pieces.where("status = 'ok'")
-        self._verdicts = self._pieces.where("tab IS NULL")
+        self._files = self._pieces.where("tab IS NULL").drop("tabs", "tab", "chunk")
 
     def validation(self) -> DataFrame:
         """Each file's status, and ``copy_of``, the first file with the same bytes."""
-        digests = materialize(self.files.selectExpr("file_id", "unhex(sha2(file_bytes, 256)) AS digest"))
-        originals = digests.groupBy("digest").agg(*exprs("min(file_id) AS original"))
-        return (
-            lookup_join(digests, originals, ["digest"], spread_by=["file_id"])
-            .join(self._verdicts, "file_id")
-            .selectExpr("file_id", "status", "missing_headers", "nullif(original, file_id) AS copy_of")
+        files = materialize(self._files.select("file_id", "status", "missing_headers", "digest"))
+        originals = files.groupBy("digest").agg(*exprs("min(file_id) AS original"))
+        return lookup_join(files, originals, ["digest"], spread_by=["file_id"]).selectExpr(
+            "file_id", "status", "missing_headers", "nullif(original, file_id) AS copy_of"
         )
 
-    def failures(self) -> DataFrame:
-        """The files that failed validation, and why."""
-        failed = self._verdicts.where("status != 'ok'")
-        return failed.select("file_id", "file_name", "status", "missing_headers", "error")
+    def kinds(self) -> set[str]:
+        """The kinds of which a file passed validation."""
+        return {kind for (kind,) in self._accepted.select("file_kind").distinct().collect()}
 
     def quarantine(self) -> DataFrame:
-        """The failures with their bytes."""
-        return self.files.join(self.failures().drop("file_name"), "file_id")
+        """The files that failed validation, whole, with the reason."""
+        return self._files.where("status != 'ok'").drop("digest")
 
     def cell_values(self, tab: str | int | None = None) -> DataFrame:
         """Every value below row 1 of any readable file: of all tabs, or the one with this name or index."""
@@ -191,7 +187,8 @@ class Delivery:
         return rows.select(*sheet.schema.required)
 
 
-def _with_status(pieces: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+def _validated(pieces: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """Add each file's status and digest, and keep the bytes of failed files only."""
     required: dict[str, list[str]] = {}
     for sheet in sheets:
         required.setdefault(sheet.file_kind, []).append(sheet.absent_headers)
@@ -202,7 +199,9 @@ def _with_status(pieces: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
                       WHEN size(absent) > 0 THEN 'missing_header'
                       ELSE 'ok' END"""
     return pieces.selectExpr("*", f"CASE file_kind {by_kind} END AS absent").selectExpr(
-        "* EXCEPT (absent)",
+        "* EXCEPT (absent, file_bytes)",
+        "unhex(sha2(file_bytes, 256)) AS digest",
         f"{status} AS status",
+        "IF(status = 'ok', NULL, file_bytes) AS file_bytes",
         "nullif(array_join(sort_array(array_distinct(absent)), '|'), '') AS missing_headers",
     )

@@ -37,7 +37,7 @@ def workbook_cells(
     Files that cannot be read are listed in ``unreadable_files`` and do not stop the job.
     """
     delivery = Delivery(workbook_files(spark, data_dir, workbook_dir))
-    unreadable = delivery.failures().where("error IS NOT NULL").select("file_id", "file_name", "error")
+    unreadable = delivery.quarantine().where("error IS NOT NULL").select("file_id", "file_name", "error")
     Outputs(spark, out_dir).write("unreadable_files", unreadable)
     return delivery.cell_values(0 if first_sheet else sheet)
 
@@ -107,13 +107,17 @@ def convert_workbooks(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
     ``data_dir`` has xlsx files in any of the subfolders 'apple', 'cable', 'google', 'lookup' (tabs Titles,
     Regions, Currency, Recoupable and Regime) and 'market' (tabs Cities and Stores). A missing tab or
-    header is an error. Returns the number of rows in each table written.
+    header is an error. Tables for which there is no workbook are left as they are. Returns the number of
+    rows in each table written.
     """
     delivery = Delivery(read_workbook_folder(spark, data_dir), ALL_SHEETS)
-    if failed := delivery.failures().first():
+    if failed := delivery.quarantine().drop("file_bytes").first():
         details = failed.missing_headers or failed.error or ""
         raise MissingColumnError(f"{failed.file_name} cannot be converted: {failed.status} {details}")
-    tables = {f"{sheet.schema.name}.parquet": delivery.table(sheet) for sheet in ALL_SHEETS}
+    if not (kinds := delivery.kinds()):
+        raise FileNotFoundError(f"{data_dir} holds no xlsx files")
+    sheets = (sheet for sheet in ALL_SHEETS if sheet.file_kind in kinds)
+    tables = {f"{sheet.schema.name}.parquet": delivery.table(sheet) for sheet in sheets}
     written = Outputs(spark, out_dir).write_all(**tables)
     return control_totals(written, dict.fromkeys(written)).selectExpr("report AS table_name", "row_count")
 

@@ -18,7 +18,7 @@ _TAB = pa.struct({"name": pa.string(), "headers": pa.list_(pa.string())})
 _CELL = pa.struct({"text_value": pa.string(), "number_value": pa.float64()})
 _ROW = pa.struct({"row_no": pa.int32(), "cells": pa.map_(pa.int32(), _CELL)})
 _ABOUT_FILE = pa.struct({"error": pa.string(), "tabs": pa.list_(_TAB)})
-_CHUNK = pa.struct({"tab": pa.int32(), "chunk": pa.list_(_ROW)})
+_PIECE = pa.struct({"tab": pa.int32(), "chunk": pa.list_(_ROW), "file_bytes": pa.binary()})
 _CHUNK_ROWS = 256
 
 
@@ -55,39 +55,40 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_workbooks(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` with the content, cut into pieces of a bounded number of rows.
+    """Cut the content of each file into pieces of a bounded number of rows.
 
     Every piece has its file's ``tabs``, each with its name and its headers by column, so it can be
     validated and read on its own. ``tab`` is the index of the piece's own tab, and ``chunk`` its rows with
-    their cells by column number. Each file also gives one piece with neither. For a file that cannot be
-    read whole, that is the only piece, and it holds the ``error``.
+    their cells by column number. Each file also gives one piece with neither, which alone keeps the
+    ``file_bytes``. For a file that cannot be read whole, that is the only piece, and it holds the ``error``.
     """
     ship_package(files.sparkSession)
-    content = from_arrow_schema(pa.schema([*_ABOUT_FILE, *_CHUNK]))
+    content = from_arrow_schema(pa.schema([*_ABOUT_FILE, *_PIECE]))
     return files.mapInArrow(_unpack, StructType([*files.drop("file_bytes").schema, *content]))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = batch.drop_columns("file_bytes")
-        names = [field.name for field in (*files.schema, *_ABOUT_FILE, *_CHUNK)]
-        for index, content in enumerate(batch["file_bytes"]):
+        names = [field.name for field in (*files.schema, *_ABOUT_FILE, *_PIECE)]
+        for index in range(len(batch)):
+            content = batch["file_bytes"][index].as_py()
             try:
-                error, (tabs, chunks) = None, _read(content.as_py())
+                error, (tabs, pieces) = None, _read(content)
             except xlsx.DAMAGE as damage:
-                error, tabs, chunks = repr(damage), [], []
+                error, tabs, pieces = repr(damage), [], []
             file = [*files.slice(index, 1).columns, *pa.array([(error, tabs)], _ABOUT_FILE).flatten()]
-            for chunk in [pa.array([(None, None)], _CHUNK), *chunks]:
-                yield pa.record_batch([*file, *chunk.flatten()], names=names)
+            for piece in [pa.array([(None, None, content)], _PIECE), *pieces]:
+                yield pa.record_batch([*file, *piece.flatten()], names=names)
 
 
 def _read(content: bytes) -> tuple[list[tuple], list[pa.StructArray]]:
-    tabs, chunks = [], []
+    tabs, pieces = [], []
     for tab, (name, headers, rows) in enumerate(xlsx.read_sheets(content)):
         tabs.append((name, headers))
         while chunk := [(row_no, _cells(values)) for row_no, values in islice(rows, _CHUNK_ROWS)]:
-            chunks.append(pa.array([(tab, chunk)], _CHUNK))
-    return tabs, chunks
+            pieces.append(pa.array([(tab, chunk, None)], _PIECE))
+    return tabs, pieces
 
 
 def _cells(values: dict[int, str | float]) -> list[tuple]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import month_start
 from ledgerlens.functions.expressions import exprs, literal, sums
-from ledgerlens.operators.royalties.feed_audits import SALE_KEY, split_resends
+from ledgerlens.operators.royalties.resends import SALE_KEY, split_resends
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.batch_tables import AppendTable, UpsertTable
@@ -98,9 +98,9 @@ def stream_resent_sales(
 ) -> DataFrame:
     """Store first reports in ``kept_sales`` and later copies in ``resent_sales``; count both per month.
 
-    Equal rows in a sale's earliest delivery are all kept, as they can be separate sales. Both tables hold
-    a row with its number of ``copies``. If an earlier delivery turns up later, the rows kept so far become
-    resends. The memory of past sales is as large as the sales, so it is a table rather than stream state.
+    Both tables hold equal rows once, with their number of ``copies``. If an earlier delivery turns up
+    later, the rows kept so far become resends. The memory of past sales is as large as the sales, so it
+    is a table rather than stream state.
     """
     outputs = Outputs(spark, out_dir)
     columns = f"{SALE_COLUMNS}, sale_month DATE, received_at TIMESTAMP_NTZ, copies BIGINT"

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import joins
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.joins import hot_keys, lookup_join
 from ledgerlens.operators.ordering import number_rows
+from ledgerlens.operators.sizing import fan_out
 from ledgerlens.plans.books import Books
 from tests.comparison import assert_same_rows
 
@@ -55,6 +57,25 @@ def test_lookup_side_cannot_be_preserved(facts, lookup):
         lookup_join(facts, lookup, ["key"], "full")
 
 
+def test_hot_key_is_found_without_reading_every_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_PROBED_SPLITS", 4)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(4000, numPartitions=40).mapInArrow(counted, "id BIGINT")
+    assert list(hot_keys(rows.selectExpr("IF(id % 3 = 0, 0, id) AS key"), ["key"]).values()) == [3]
+    assert rows_read.value == 400
+
+
+@pytest.mark.parametrize(("size", "spread"), [(10, False), (200_000, True), (10**12, False)])
+def test_only_inputs_between_tiny_and_large_are_fanned_out(spark, size, spread):
+    assert ("Exchange" in plan_of(fan_out(spark.range(size, numPartitions=1), "id"))) == spread
+
+
 def test_rows_are_numbered_in_order_across_partitions(as_on_a_cluster, facts):
     rows, size = number_rows(facts, "line", F.desc("key"), "id")
     expected = sorted(facts.collect(), key=lambda row: (row.key is None, -(row.key or 0), row.id))

@@ -266,6 +266,13 @@ def test_books_kept_wholly_in_excel_can_be_closed_and_studied(spark, tmp_path):
     assert_same_rows(market.correlation_matrix(spark, tables), [("pop", 1.0, 1.0, 1.0)])
 
 
+def test_conversion_leaves_other_tables_alone(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", **LOOKUPS)
+    written = imports.convert_workbooks(spark, drop(tmp_path, apple_new=xlsx({"A": [APPLE_HEADERS]})), tables)
+    assert_same_rows(written, [("apple_feed.parquet", 0)])
+    assert pq.read_table(f"{tables}/fx_rates.parquet").num_rows == len(LOOKUPS["fx_rates"])
+
+
 def test_conversion_fails_on_a_missing_header(spark, tmp_path):
     folder = drop(tmp_path, apple_current=xlsx({"Report": [APPLE_HEADERS[1:]]}))
     with pytest.raises(MissingColumnError, match="current.xlsx.*Vendor Identifier"):
