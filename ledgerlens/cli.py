@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -18,6 +19,8 @@ _COMMON = ("spark", "data_dir", "out_dir")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job. One that stores nothing by itself has its result written under its own name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ledgerlens").setLevel(logging.INFO)
     job, spark = JOBS[options.job], build_session(options.master, dict(options.conf))
     settings = {setting.name: _value(setting, options) for setting in _settings(job)}
     if "out_dir" in inspect.signature(job).parameters:

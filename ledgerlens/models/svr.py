@@ -4,11 +4,11 @@ A city's loss is two hinges, one for each side of the free zone around the predi
 max(t, 0) is smoothed to (t + sqrt(t^2 + width^2)) / 2, Newton steps minimise the smoothed objective,
 and the width shrinks until it no longer matters. Curvature comes from an estimate of each hinge's
 slope at the optimum (Chan, Golub and Mulet, 1999), which keeps full steps safe at small widths: a fit
-typically takes about fifteen passes, for few cities as for many.
+typically takes fifteen to twenty passes, for few cities as for many.
 """
 
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -38,7 +38,7 @@ class _Probe(NamedTuple):
     features: tuple[int, ...]
     center: np.ndarray
     epsilon: float
-    trail: tuple[_Point, ...]
+    trail: Sequence[_Point]
 
 
 class _Sums(NamedTuple):
@@ -73,81 +73,87 @@ class LinearSvr:
 
     def fit(self, data: TrainingData, tasks: Sequence[FitTask]) -> list[LinearFit]:
         """Advance all fits in step, so that each pass over the cities serves every unfinished one."""
-        descents = [self._descend(data.fitted(task.held_out), task) for task in tasks]
-        answers: dict[int, _Sums | None] = dict.fromkeys(range(len(tasks)))
-        fits = {}
-        while True:
-            probes = {}
-            for index, sums in answers.items():
-                try:
-                    probes[index] = descents[index].send(sums)
-                except StopIteration as finished:
-                    fits[index] = finished.value
-            if not probes:
-                return [fits[index] for index in range(len(tasks))]
-            answers = data.summarize(partial(_measure_all, probes), _merge_all)
-
-    def _descend(self, cities: Moments, task: FitTask) -> Generator[_Probe, _Sums, LinearFit]:
-        """One fit. It yields each point to be measured, and is sent the sums over all cities there."""
-        features = list(task.features)
-        if cities.high[-1] - cities.low[-1] <= 2 * self.epsilon:
-            middle = float(cities.high[-1] + cities.low[-1]) / 2
-            return LinearFit(task.held_out, task.features, np.zeros(len(features)), middle, 0.0)
-
-        center = cities.mean[[*features, -1]]
-        deviation = math.sqrt(cities.scatter[-1, -1] / cities.count)
-        penalised = np.append(np.ones(len(features)), 0.0)
-        # The intercept gets a trace of curvature, as it has none where a range of it is equally good.
-        stiffness = np.diag(np.append(np.ones(len(features)), 1e-9 * self.c / deviation))
-        trail, to_beat = [_first_point(cities, task, deviation)], math.inf
+        descents = [_Descent(self, data.fitted(task.held_out), task) for task in tasks]
         for _ in range(self.max_passes):
-            weights, width = trail[-1]
-            sums = yield _Probe(task.held_out, task.features, center, self.epsilon, tuple(trail))
-            objective = weights @ (penalised * weights) / 2 + self.c * sums.loss
-            if objective + self.c * sums.previous_excess > to_beat * (1 + _NOISE):
-                trail[-1] = _Point((weights + trail[-2].weights) / 2, trail[-2].width)
-                continue
-
-            excess = self.c * sums.excess
-            gradient = penalised * weights + self.c * sums.gradient
-            step = -np.linalg.solve(stiffness + self.c * sums.curvature, gradient)
-            settled = -gradient @ step <= max(excess, _NOISE * objective)
-            # One absurd revenue inflates the objective, so the width is held against the predictions too.
-            scale = _deviation(cities, features, weights[:-1]) + self.epsilon + _NOISE * deviation
-            sharp = 2 * excess <= self.tolerance * objective and width <= math.sqrt(self.tolerance) * scale
-            if settled and sharp:
-                level = sums.turns_above == cities.count
-                shift = (sums.room_above - sums.room_below) / 2 if level else 0.0
-                intercept = float(center[-1] + weights[-1] + shift - center[:-1] @ weights[:-1])
-                return LinearFit(task.held_out, task.features, weights[:-1], intercept, float(objective))
-            trail.append(_Point(weights + step, width * _NARROWING if settled else width))
-            to_beat = objective + excess
+            unfinished = [descent for descent in descents if descent.result is None]
+            if not unfinished:
+                return [descent.result for descent in descents]
+            measure = partial(_measure_all, [descent.probe() for descent in unfinished])
+            for descent, sums in zip(unfinished, data.summarize(measure, _merge_all)):
+                descent.advance(sums)
         raise ArithmeticError(f"the support vector fit did not converge in {self.max_passes} passes")
 
 
-def _first_point(cities: Moments, task: FitTask, deviation: float) -> _Point:
-    """Where to start, smoothed about as widely as predictions can be expected to move."""
-    if task.start is None:
-        return _Point(np.zeros(len(task.features) + 1), deviation)
-    earlier = list(task.start.features)
-    dropped = np.where(np.isin(earlier, task.features), 0.0, task.start.coefficients)
-    intercept = task.start.intercept + cities.mean[earlier] @ task.start.coefficients - cities.mean[-1]
-    width = max(_deviation(cities, earlier, dropped), 1e-4 * deviation)
-    return _Point(np.append(task.starting_coefficients(), intercept), width)
-
-
-def _deviation(cities: Moments, features: list[int], coefficients: np.ndarray) -> float:
-    """The standard deviation of a weighted sum of features."""
-    squares = coefficients @ cities.scatter[np.ix_(features, features)] @ coefficients
-    return math.sqrt(max(squares, 0.0) / cities.count)
-
-
-def _measure_all(probes: dict[int, _Probe], block: Block) -> dict[int, _Sums]:
-    return {index: _measure(probe, block) for index, probe in probes.items()}
-
-
-def _merge_all(left: dict[int, _Sums], right: dict[int, _Sums]) -> dict[int, _Sums]:
-    return {index: sums.merge(right[index]) for index, sums in left.items()}
+class _Descent:
+    """One fit in progress: it names the point to measure next, and moves on given the sums there."""
+
+    def __init__(self, model: LinearSvr, cities: Moments, task: FitTask):
+        self.model, self.cities, self.task = model, cities, task
+        self.center = cities.mean[[*task.features, -1]]
+        self.revenue_deviation = cities.deviation([-1], np.ones(1))
+        self.trail = [self._first_point()]
+        # The smoothed objective at the last point accepted.
+        self.to_beat = math.inf
+        self.result: LinearFit | None = None
+        if cities.high[-1] - cities.low[-1] <= 2 * model.epsilon:
+            self._finish(np.zeros(len(task.features)), (cities.high[-1] + cities.low[-1]) / 2, objective=0.0)
+
+    def probe(self) -> _Probe:
+        return _Probe(self.task.held_out, self.task.features, self.center, self.model.epsilon, self.trail)
+
+    def advance(self, sums: _Sums) -> None:
+        """Halve the last step if it overshot; otherwise finish, or take a Newton step."""
+        (weights, width), c = self.trail[-1], self.model.c
+        coefficients = weights[:-1]
+        objective, excess = coefficients @ coefficients / 2 + c * sums.loss, c * sums.excess
+        if objective + c * sums.previous_excess > self.to_beat * (1 + _NOISE):
+            previous = self.trail[-2]
+            self.trail[-1] = _Point((weights + previous.weights) / 2, previous.width)
+            return
+
+        gradient = np.append(coefficients, 0.0) + c * sums.gradient
+        # The intercept gets a trace of curvature, as it has none where a range of it is equally good.
+        stiffness = np.append(np.ones(len(coefficients)), 1e-9 * c / self.revenue_deviation)
+        step = -np.linalg.solve(np.diag(stiffness) + c * sums.curvature, gradient)
+        settled = -gradient @ step <= max(excess, _NOISE * objective)
+        if settled and self._sharp_enough(objective, excess):
+            intercept = self.center[-1] + weights[-1] - self.center[:-1] @ coefficients
+            # With as many turns above as below, every intercept between the nearest two is as good.
+            if sums.turns_above == self.cities.count:
+                intercept += (sums.room_above - sums.room_below) / 2
+            self._finish(coefficients, intercept, objective)
+        else:
+            self.trail.append(_Point(weights + step, width * _NARROWING if settled else width))
+            self.to_beat = objective + excess
+
+    def _sharp_enough(self, objective: float, excess: float) -> bool:
+        """One absurd revenue inflates the objective, so the width is held against the predictions too."""
+        (weights, width), tolerance = self.trail[-1], self.model.tolerance
+        scale = self.cities.deviation(self.task.features, weights[:-1]) + self.model.epsilon
+        narrow = width <= math.sqrt(tolerance) * (scale + _NOISE * self.revenue_deviation)
+        return narrow and 2 * excess <= tolerance * objective
+
+    def _first_point(self) -> _Point:
+        """Where to start, smoothed about as widely as predictions can be expected to move."""
+        start, coefficients = self.task.start, self.task.starting_coefficients()
+        if start is None:
+            return _Point(np.append(coefficients, 0.0), self.revenue_deviation)
+        mean_prediction = start.intercept + self.cities.mean[list(start.features)] @ start.coefficients
+        dropped = np.where(np.isin(start.features, self.task.features), 0.0, start.coefficients)
+        width = max(self.cities.deviation(start.features, dropped), 1e-4 * self.revenue_deviation)
+        return _Point(np.append(coefficients, mean_prediction - self.center[-1]), width)
+
+    def _finish(self, coefficients: np.ndarray, intercept: float, objective: float) -> None:
+        held_out, features, _ = self.task
+        self.result = LinearFit(held_out, features, coefficients, float(intercept), float(objective))
+
+
+def _measure_all(probes: Sequence[_Probe], block: Block) -> list[_Sums]:
+    return [_measure(probe, block) for probe in probes]
+
+
+def _merge_all(left: list[_Sums], right: list[_Sums]) -> list[_Sums]:
+    return list(map(_Sums.merge, left, right))
 
 
 def _measure(probe: _Probe, block: Block) -> _Sums:

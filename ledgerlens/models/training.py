@@ -88,6 +88,10 @@ class Moments:
             np.maximum(self.high, other.high),
         )
 
+    def deviation(self, columns: Sequence[int], weights: np.ndarray) -> float:
+        """The standard deviation of a weighted sum of columns."""
+        return math.sqrt(max(weights @ self.scatter[np.ix_(columns, columns)] @ weights, 0.0) / self.count)
+
     def squared_error(self, features: Sequence[int], coefficients: np.ndarray, intercept: float) -> float:
         """The summed squared errors of a linear prediction over these cities."""
         error = np.zeros(len(self.mean))

@@ -1,5 +1,6 @@
 """Joins of a large table with a lookup that stay balanced when one key holds much of the table."""
 
+import logging
 import math
 import random
 from collections import Counter
@@ -17,6 +18,8 @@ from ledgerlens.operators.sizing import (
     shuffle_partitions,
 )
 
+_log = logging.getLogger(__name__)
+
 # Hot keys are found in a sample of about this size. It only decides how rows are routed; all are joined.
 _SAMPLE_BYTES = 2 * MEGABYTE
 _PROBED_SPLITS = 256
@@ -49,6 +52,7 @@ def lookup_join(
     if estimated_bytes(lookup) <= broadcast_limit:
         lookup = F.broadcast(lookup)
     elif shares := hot_keys(facts, keys):
+        _log.info("Salting %d hot values of %s", len(shares), ", ".join(keys))
         facts, lookup = _salted(facts, lookup, keys, shares, spread_by)
         keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_{key}" for key in keys}

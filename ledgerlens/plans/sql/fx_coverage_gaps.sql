@@ -12,6 +12,7 @@ gaps AS (
 valued AS (
     SELECT g.*, max(rate_month) AS fallback_date,
            first(exchange_rate ORDER BY rate_month DESC, exchange_rate DESC) AS fallback_rate
-    FROM gaps g LEFT JOIN fx_rates x ON x.currency = g.currency AND rate_month < sale_month AND exchange_rate > 0
+    FROM gaps g
+    LEFT JOIN fx_rates x ON x.currency = g.currency AND rate_month < sale_month AND exchange_rate > 0
     WHERE problem IS NOT NULL GROUP BY ALL)
 SELECT *, local_revenue::DOUBLE * fallback_rate::DOUBLE AS estimated_usd FROM valued

@@ -1,6 +1,7 @@
 -- uses: store_blocks
 WITH checked AS (
-    SELECT *, row_number() OVER (PARTITION BY city, is_full ORDER BY first_row_ord) AS turn FROM store_blocks),
+    SELECT *, row_number() OVER (PARTITION BY city, is_full ORDER BY first_row_ord) AS turn
+    FROM store_blocks),
 faults AS (
     SELECT first_row_ord,
            unnest(if(is_full, [if(city IS NULL, 'no_city', NULL),

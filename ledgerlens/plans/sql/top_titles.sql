@@ -5,5 +5,6 @@ WITH charts AS (
           FROM royalty_accrual GROUP BY ALL))
 SELECT c.region, c.sale_month, c.place::INT AS place, c.title, c.net_revenue, p.place AS previous_place
 FROM charts c
-LEFT JOIN charts p ON p.region = c.region AND p.title = c.title AND p.sale_month + INTERVAL 1 MONTH = c.sale_month
+LEFT JOIN charts p
+    ON p.region = c.region AND p.title = c.title AND p.sale_month + INTERVAL 1 MONTH = c.sale_month
 WHERE c.place <= 10

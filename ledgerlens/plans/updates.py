@@ -8,6 +8,7 @@ from ledgerlens.functions.dates import midnight
 from ledgerlens.functions.expressions import literal, sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger, revisions
+from ledgerlens.operators.royalties.ledger import BY_ACCOUNT
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
 from ledgerlens.operators.sheets import Delivery, Imported
 from ledgerlens.plans.books import Books
@@ -39,7 +40,7 @@ def incremental_accrual_merge(
     applied by an earlier run are skipped. All others are accrued in one pass and then merged in order.
     """
     books, path = Books(spark, data_dir, policy), Outputs(spark, out_dir).path("accrual_by_account")
-    table = UpsertTable(spark, path, _MERGED_COLUMNS, ACCOUNT_MONTH, cluster_by="sale_month")
+    table = UpsertTable(spark, path, _MERGED_COLUMNS, [*BY_ACCOUNT, "sale_month"], cluster_by="sale_month")
     pending = _received_outside(table.batches(), through_year)
     batch, amounts = "year(received_at) AS batch", ["units", "net_revenue", "royalty"]
     accrual = books.accrual.where(pending).selectExpr("*", batch)

@@ -1,5 +1,6 @@
 """The business rules that a user may want to change."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +19,11 @@ class RoyaltyPolicy:
     # Currencies in which the balance report repeats each USD payment.
     payout_currencies: tuple[str, ...] = ("BRL", "MXN")
 
+    def __post_init__(self):
+        codes = self.payout_currencies
+        if len(set(codes)) < len(codes) or not all(re.fullmatch("[A-Z]{3}", code) for code in codes):
+            raise ValueError(f"payout_currencies must be distinct codes such as 'BRL', not {codes!r}")
+
 
 @dataclass(frozen=True)
 class StoreLayout:

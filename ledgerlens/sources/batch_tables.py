@@ -5,6 +5,7 @@ done. The folders are thus also the record of which batches are applied: a job s
 stored all of a batch or none of it, and a batch offered again is ignored. One job writes a table at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from ledgerlens.functions.expressions import exprs, in_order, one_of
 from ledgerlens.sources.outputs import DONE_MARKER, MARK_DONE
 from ledgerlens.sources.storage import matching_paths
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     version: int
@@ -46,11 +49,14 @@ class AppendTable:
     def write(self, batch: int, rows: DataFrame) -> None:
         """Apply a batch, unless it has been applied before."""
         earlier = self._commits()
-        if all(commit.batch != batch for commit in earlier):
-            version = earlier[-1].version + 1 if earlier else 0
-            commit, rows = self._prepare(_Commit(version, batch, whole=not earlier), rows, earlier)
-            writer = rows.select(*self.schema.names).write.options(**MARK_DONE)
-            writer.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
+        if any(commit.batch == batch for commit in earlier):
+            _log.info("Batch %d is already in %s", batch, self.path)
+            return
+        version = earlier[-1].version + 1 if earlier else 0
+        commit, rows = self._prepare(_Commit(version, batch, whole=not earlier), rows, earlier)
+        writer = rows.select(*self.schema.names).write.options(**MARK_DONE)
+        writer.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
+        _log.info("Applied batch %d to %s", batch, self.path)
 
     def _prepare(self, commit: _Commit, rows: DataFrame, earlier: list[_Commit]) -> tuple[_Commit, DataFrame]:
         return commit, rows
@@ -95,27 +101,29 @@ class UpsertTable(AppendTable):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, which has key columns, only those that agree with its rows."""
         live = self._live(self._commits())
-        rows = self._scan(live)
-        if matching is not None and live:
-            rows = self._matching(rows, matching)
-        return self._newest(rows) if len(live) > 1 else rows.drop("version")
+        versions = self._versions(live, matching)
+        return self._newest(versions) if len(live) > 1 else versions.drop("version")
 
     def merge(self, batch: int, rows: DataFrame, *combine: str) -> None:
-        """Insert new keys, and combine each other row with the stored one by the given aggregates."""
-        stored = self.read(matching=rows.select(*self.keys))
-        self.write(batch, stored.unionByName(rows).groupBy(*self.keys).agg(*exprs(*combine)))
+        """Write one row per key, combined with the stored row, if any, by the given aggregates."""
+        stored = self._versions(self._live(self._commits()), rows.select(*self.keys))
+        # Ranking the new row with the stored ones lets both steps share one shuffle.
+        pairs = self._newest(stored.unionByName(rows, allowMissingColumns=True), count=2)
+        self.write(batch, pairs.groupBy(*self.keys).agg(*exprs(*combine)))
 
     def _prepare(self, commit: _Commit, rows: DataFrame, earlier: list[_Commit]) -> tuple[_Commit, DataFrame]:
         live = self._live(earlier)
         if len(live) < self.compact_every:
             return commit, rows
-        changes = rows.selectExpr(*self.schema.names, f"{commit.version} AS version")
-        current = self._newest(self._scan(live).unionByName(changes))
+        current = self._newest(self._scan(live).unionByName(rows, allowMissingColumns=True))
         if self.cluster_by:
             current = current.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
         return commit._replace(whole=True), current
 
-    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    def _versions(self, live: list[_Commit], wanted: DataFrame | None) -> DataFrame:
+        rows = self._scan(live)
+        if wanted is None or not live:
+            return rows
         if (column := self.cluster_by) in wanted.columns:
             values = [value for (value,) in wanted.select(column).distinct().collect()]
             listed = one_of(column, [value for value in values if value is not None])
@@ -123,9 +131,10 @@ class UpsertTable(AppendTable):
         same = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in wanted.columns)
         return rows.alias("stored").join(wanted.alias("wanted"), exprs(same), "left_semi")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        ranked = rows.selectExpr("*", f"row_number() {in_order(self.keys, 'version DESC')} AS age")
-        return ranked.where("age = 1").drop("version", "age")
+    def _newest(self, rows: DataFrame, count: int = 1) -> DataFrame:
+        """Each key's newest rows. One without a version is not stored yet, and so the newest of all."""
+        age = f"row_number() {in_order(self.keys, 'version DESC NULLS FIRST')} AS age"
+        return rows.selectExpr("*", age).where(f"age <= {count}").drop("version", "age")
 
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:

@@ -1,5 +1,6 @@
 """The folder that a job writes its reports and staged tables to."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -9,6 +10,8 @@ from ledgerlens.session import concurrently
 from ledgerlens.sources import csv_files
 from ledgerlens.sources.storage import matching_paths, scratch_path
 
+_log = logging.getLogger(__name__)
+
 # Spark leaves this file once all tasks of a write have committed, if the option below is on.
 DONE_MARKER = "_SUCCESS"
 MARK_DONE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -44,6 +47,7 @@ class Outputs:
             arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
         writer = arranged.write.options(partitionOverwriteMode="static", **MARK_DONE, **write_options)
         writer.save(self.path(name), self.file_format, "overwrite", list(partition_by) or None)
+        _log.info("Wrote %s", self.path(name))
         written = self.spark.read.load(self.path(name), self.file_format, rows.schema, **read_options)
         return written.select(*rows.columns) if partition_by else written
 
@@ -55,5 +59,6 @@ class Outputs:
     def stage(self, name: str, load: Callable[[], DataFrame], reuse: bool = False) -> DataFrame:
         """Keep a Parquet copy of ``load()``. With ``reuse``, an earlier copy is taken, however old."""
         if reuse and matching_paths(self.spark, f"{self.path(name)}/{DONE_MARKER}"):
+            _log.info("Reusing %s", self.path(name))
             return self.spark.read.parquet(self.path(name))
         return Outputs(self.spark, self.folder).write(name, load())

@@ -10,7 +10,7 @@ from ledgerlens.functions.expressions import sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger
 from ledgerlens.operators.royalties.accrual import AMOUNTS, accrue
-from ledgerlens.operators.royalties.ledger import ACCOUNT, LEDGER_AMOUNTS, LEDGER_KEY
+from ledgerlens.operators.royalties.ledger import BY_ACCOUNT, LEDGER_AMOUNTS
 from ledgerlens.operators.royalties.reports import accrual_totals
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.plans.books import Books
@@ -55,7 +55,7 @@ def stream_recoupment_ledger(
     books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
     key_columns = "region STRING, rights_holder STRING, title STRING, ledger_month DATE"
     columns = f"{key_columns}, {_money(LEDGER_AMOUNTS)}"
-    table = UpsertTable(spark, outputs.path("current_ledger"), columns, LEDGER_KEY)
+    table = UpsertTable(spark, outputs.path("current_ledger"), columns, [*BY_ACCOUNT, "ledger_month"])
     lookups = books.lookups
 
     def post(arrivals: DataFrame, batch: int) -> None:
@@ -63,7 +63,7 @@ def stream_recoupment_ledger(
         costs = arrivals.where("cost IS NOT NULL").select("cost.*")
         entries = ledger.ledger_entries(accrue(sales, lookups, policy), costs)
         additions = materialize(ledger.monthly_ledger(entries))
-        stored = table.read(matching=additions.select(*ACCOUNT).distinct())
+        stored = table.read(matching=additions.select(*BY_ACCOUNT).distinct())
         table.write(batch, ledger.revised_months(stored, additions))
 
     # Sales and costs share one stream, so that a batch of both is applied as one.

@@ -62,6 +62,11 @@ def larger_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir, tmp_path_factory) -> str:
     """The sample with nulls, repeated rows and values moved between rows, all made up for the tests."""

@@ -135,6 +135,12 @@ def test_policy_sets_tax_classes_and_payout_currencies(spark, example_dir):
     assert [row.royalty for row in balance.orderBy("ledger_month").collect()] == [0, Decimal("3.2"), 0, 0, 0]
 
 
+@pytest.mark.parametrize("currencies", ["BRL", ("brl",), ("BRL", "BRL")])
+def test_malformed_payout_currencies_are_refused(currencies):
+    with pytest.raises(ValueError, match="payout_currencies"):
+        RoyaltyPolicy(payout_currencies=currencies)
+
+
 def test_daily_calendar_carries_balances_but_no_flows(spark, example_dir):
     calendar = holders.ledger_calendar(spark, example_dir, step="day")
     days = {row.ledger_month: row for row in calendar.collect()}

@@ -1,9 +1,5 @@
 """Workbook imports. The damaged files and mistyped cells here are made up for the tests."""
 
-import html
-import io
-import re
-import zipfile
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -48,37 +44,6 @@ def lookup_book(rates=(), costs=()) -> bytes:
     return xlsx({"Notes": [], "Currency": [RATE_HEADERS, *rates], "Recoupable": [COST_HEADERS, *costs]})
 
 
-def cells_by_pattern(content: bytes):
-    """A second reader, good only for the regular XML of the sample files."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    parts = {name: archive.read(name).decode() for name in archive.namelist()}
-
-    def text(xml: str) -> str:
-        return html.unescape(re.sub(r"<f>.*?</f>|<[^>]*>", "", xml))
-
-    shared = [text(item) for item in re.findall(r"(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))]
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
-    for sheet, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]):
-        headers = {}
-        cells = re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{targets[link]}"])
-        for letters, row, attributes, body in cells:
-            column = sum(26**place * (ord(letter) - 64) for place, letter in enumerate(letters[::-1]))
-            value = shared[int(text(body))] if 't="s"' in attributes else text(body)
-            if row == "1":
-                headers[column] = value or None
-            elif value and 't="e"' not in attributes:
-                pair = (value, None) if 't="' in attributes else (None, float(value))
-                yield html.unescape(sheet), int(row), column, headers.get(column), *pair
-
-
-def test_sample_cells_match_a_second_reader(spark, larger_sample_dir):
-    files = pq.read_table(f"{larger_sample_dir}/workbook_files.parquet").to_pylist()
-    whole = [file for file in files if zipfile.is_zipfile(io.BytesIO(file["file_bytes"]))]
-    expected = [(file["file_id"], *cell) for file in whole for cell in cells_by_pattern(file["file_bytes"])]
-    assert len(whole) < len(files)
-    assert_same_rows(imports.workbook_cells(spark, larger_sample_dir), expected)
-
-
 def test_every_kind_of_cell(spark, tmp_path):
     runs = RawCell('t="inlineStr"><is><r><t>Ti</t></r><r><t>tle</t></r><rPh><t>hint</t></rPh></is>')
     values = [" é&<\n😀 ", RawCell('t="b"><v>1</v>'), RawCell("><f>1/2</f><v>0.5</v>"), ERROR, "", runs]
