@@ -1,11 +1,11 @@
 """Keeping closed books current: new deliveries, a new period, late sales and revised exchange rates."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import midnight
-from ledgerlens.functions.expressions import literal, sums
+from ledgerlens.functions.expressions import exprs, literal, sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger, revisions
 from ledgerlens.operators.royalties.ledger import BY_ACCOUNT
@@ -21,6 +21,7 @@ from ledgerlens.sources.workbooks import workbook_files
 # The first day after the last closed year.
 PERIOD_START = date(2016, 1, 1)
 
+_BATCH_NUMBER = "%Y%m%d%H%M%S%f"
 _MERGED_COLUMNS = (
     "region STRING, rights_holder STRING, title STRING, sale_month DATE, accrual_rows BIGINT, units BIGINT, "
     f"net_revenue {MONEY}, royalty {MONEY}, first_batch INT, last_batch INT"
@@ -28,32 +29,30 @@ _MERGED_COLUMNS = (
 
 
 def incremental_accrual_merge(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    policy: RoyaltyPolicy = STANDARD_POLICY,
-    through_year: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """Merge each year's deliveries, late sales included, into stored totals per account and month.
+    """Merge new deliveries, late sales included, into stored totals per account and month.
 
-    A year is applied once and for all, so set ``through_year`` to the last one that is complete. Years
-    applied by an earlier run are skipped. All others are accrued in one pass and then merged in order.
+    The new deliveries of each year form a batch, recorded under the time of its last one. A later run
+    skips what is recorded, and continues a year that was not over. All batches are accrued in one pass
+    and then merged in order.
     """
     books, path = Books(spark, data_dir, policy), Outputs(spark, out_dir).path("accrual_by_account")
     table = UpsertTable(spark, path, _MERGED_COLUMNS, [*BY_ACCOUNT, "sale_month"], cluster_by="sale_month")
-    pending = _received_outside(table.batches(), through_year)
-    batch, amounts = "year(received_at) AS batch", ["units", "net_revenue", "royalty"]
-    accrual = books.accrual.where(pending).selectExpr("*", batch)
-    additions = accrual_totals(accrual, ["batch", *ACCOUNT_MONTH], amounts)
-    years, staged = concurrently(
+    pending = " AND ".join(["true", *map(_received_outside, table.batches())])
+    year, amounts = "year(received_at) AS year", ["units", "net_revenue", "royalty"]
+    accrual = books.accrual.where(pending).selectExpr("*", year)
+    additions = accrual_totals(accrual, ["year", *ACCOUNT_MONTH], amounts)
+    batches, staged = concurrently(
         spark,
-        books.conformed.where(pending).selectExpr(batch).distinct().collect,
-        lambda: Outputs(spark).write("additions", additions, partition_by=["batch"]),
+        books.conformed.where(pending).groupBy(*exprs(year)).agg(*exprs("max(received_at)")).collect,
+        lambda: Outputs(spark).write("additions", additions, partition_by=["year"]),
     )
     span = ("min(first_batch) AS first_batch", "max(last_batch) AS last_batch")
-    for (year,) in sorted(years):
-        rows = staged.where(f"batch = {year}").selectExpr("*", "batch AS first_batch", "batch AS last_batch")
-        table.merge(year, rows.drop("batch"), *sums("accrual_rows", *amounts), *span)
+    for _, last_delivery in sorted(batches):
+        rows = staged.where(f"year = {last_delivery.year}")
+        rows = rows.selectExpr("* EXCEPT (year)", "year AS first_batch", "year AS last_batch")
+        table.merge(int(last_delivery.strftime(_BATCH_NUMBER)), rows, *sums("accrual_rows", *amounts), *span)
     return table.read()
 
 
@@ -142,14 +141,10 @@ def fx_revision_impact(
     return revisions.revaluation(sales, lookups, merged, policy)
 
 
-def _received_outside(applied_years: list[int], through_year: int | None) -> str:
-    """A filter in ranges of ``received_at``, so that scans can skip the files of applied years."""
-
-    def before(year: int) -> str:
-        return f"received_at < {midnight(date(year, 1, 1))}" if year <= date.max.year else "true"
-
-    outside = [f"({before(year)} OR NOT {before(year + 1)})" for year in applied_years]
-    return " AND ".join([before((through_year or date.max.year) + 1), *outside])
+def _received_outside(batch: int) -> str:
+    """A filter for the deliveries that a batch did not cover. Being a range, it lets scans skip files."""
+    last = datetime.strptime(f"{batch:020}", _BATCH_NUMBER)
+    return f"(received_at < {midnight(date(last.year, 1, 1))} OR received_at > TIMESTAMP_NTZ '{last}')"
 
 
 def _rate_updates(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> Imported:

@@ -23,11 +23,11 @@ def stream_sales_ingest(
     policy: RoyaltyPolicy = STANDARD_POLICY,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving sales to ``clean_sales``, each once, and return its totals per feed and month."""
+    """Append arriving clean sales to ``ingested_sales``, each once; return totals per feed and month."""
     outputs = Outputs(spark, out_dir)
-    path = outputs.path("clean_sales")
+    path = outputs.path("ingested_sales")
     sales = clean_sales(conformed_stream(Tables(spark, data_dir), files_per_batch), policy)
-    catch_up(outputs, clean_sales=by_month(sales, path))
+    catch_up(outputs, ingested_sales=by_month(sales, path))
     months = spark.read.schema(sales.schema).parquet(path).groupBy("feed", "sale_month")
     return months.agg(*exprs("count(*) AS n_sales", *sums("units"), "max(received_at) AS last_received_at"))
 

@@ -76,7 +76,8 @@ def test_each_unknown_vendor_is_alerted_once(spark, interrupted):
 
 def test_ingested_table_holds_exactly_the_clean_sales(spark, interrupted, rough_dir):
     _, out_dir = interrupted["stream_sales_ingest"].result()
-    assert_matches_sql(spark.read.parquet(str(out_dir / "clean_sales")), definition("clean_sales"), rough_dir)
+    ingested = spark.read.parquet(str(out_dir / "ingested_sales"))
+    assert_matches_sql(ingested, definition("clean_sales"), rough_dir)
 
 
 def test_late_sales_are_set_aside_once(spark, interrupted, rough_dir):

@@ -12,20 +12,28 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 def test_merge_resumes_after_a_crash_and_applies_no_year_twice(spark, sample_dir, tmp_path, monkeypatch):
     merge, merged_years = UpsertTable.merge, []
 
-    def crash_after_2015(table, year, *rest):
-        merge(table, year, *rest)
-        merged_years.append(year)
-        if year == 2015:
+    def crash_after_2015(table, batch, *rest):
+        merge(table, batch, *rest)
+        merged_years.append(int(str(batch)[:4]))
+        if merged_years[-1] == 2015:
             raise OSError("stopped")
 
     monkeypatch.setattr(UpsertTable, "merge", crash_after_2015)
-    early = updates.incremental_accrual_merge(spark, sample_dir, str(tmp_path), through_year=2013)
-    assert {row.last_batch for row in early.collect()} == {2013}
     with pytest.raises(OSError, match="stopped"):
         updates.incremental_accrual_merge(spark, sample_dir, str(tmp_path))
-    resumed = updates.incremental_accrual_merge(spark, sample_dir, str(tmp_path))
-    assert merged_years == list(range(2012, 2018))
-    assert_matches_sql(resumed, definition("incremental_accrual_merge"), sample_dir)
+    for _ in range(2):
+        resumed = updates.incremental_accrual_merge(spark, sample_dir, str(tmp_path))
+        assert merged_years == list(range(2012, 2018))
+        assert_matches_sql(resumed, definition("incremental_accrual_merge"), sample_dir)
+
+
+def test_merge_continues_a_year_that_was_not_over(spark, tmp_path):
+    deliveries = ["2015-03-01", "2015-03-01 00:00:00.000001", "2016-01-01"]
+    sales = [sale("2015-02-01", units=100, received_at=moment) for moment in deliveries]
+    for count in (1, 3):
+        tables = write_tables(tmp_path / str(count), **LOOKUPS, apple_feed=sales[:count])
+        merged = updates.incremental_accrual_merge(spark, tables, str(tmp_path))
+    assert_same_rows(merged.select("royalty", "first_batch", "last_batch"), [(3 * 72, 2015, 2016)])
 
 
 def test_new_period_needs_only_the_stored_balances(spark, tmp_path):
