@@ -5,24 +5,23 @@ import re
 import uuid
 from collections import defaultdict
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.schemas import TableSchema, require_columns
+from ledgerlens.functions.expressions import literal
+from ledgerlens.sources.schemas import Field, TableSchema, require_columns
 from ledgerlens.sources.storage import listed_files
 
-WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
+_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+WRITE_OPTIONS = _DIALECT | {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
+READ_OPTIONS = _DIALECT | {
     "multiLine": "true",
     "mode": "FAILFAST",
     # By default quoted empty text is read as null too. With a marker that no file holds, only empty
@@ -31,6 +30,16 @@ READ_OPTIONS = {
 }
 
 
+class _Layout(NamedTuple):
+    headers: tuple[str, ...]
+    # Left to guess it, Spark would also rewrite the line breaks inside values.
+    line_end: str
+
+    @classmethod
+    def of(cls, header_line: str) -> "_Layout":
+        return cls(tuple(next(csv.reader([header_line]))), "\r\n" if header_line.endswith("\r") else "\n")
+
+
 def read_csv_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
     """Read a folder of CSV deliveries by header name into the declared columns and types.
 
@@ -38,16 +47,16 @@ def read_csv_table(spark: SparkSession, folder: str, schema: TableSchema) -> Dat
     grouped by their header line, and each group is scanned in its own column order. A missing required
     header, or a value that does not fit its type, is an error.
     """
-    layouts = _files_by_header(spark, folder, schema)
+    layouts = _files_by_layout(spark, folder, schema)
     if not layouts:
         raise FileNotFoundError(f"{folder} holds no CSV files")
-    scans = (_scan(spark, files, headers, schema) for headers, files in layouts.items())
+    scans = (_scan(spark, files, layout, schema) for layout, files in layouts.items())
     return reduce(DataFrame.unionByName, scans)
 
 
-def _files_by_header(spark: SparkSession, folder: str, schema: TableSchema) -> dict[tuple, list[str]]:
-    """The folder's files under their headers: one entry per file, as in Spark's own file listing."""
-    lines = spark.read.text(folder)
+def _files_by_layout(spark: SparkSession, folder: str, schema: TableSchema) -> dict[_Layout, list[str]]:
+    """The folder's files under their layouts: one entry per file, as in Spark's own file listing."""
+    lines = spark.read.text(folder, lineSep="\n")
     header_lines = (
         lines.where("_metadata.file_block_start = 0")
         .where(F.col("value").contains(schema.delivered[0].header))
@@ -60,26 +69,33 @@ def _files_by_header(spark: SparkSession, folder: str, schema: TableSchema) -> d
     for file in listed_files(lines):
         # As a path to read, a name must be decoded, and must not be taken for a pattern.
         path = re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file))
-        line = line_of.get(urlsplit(file).path) or "".join(spark.read.text(path).first() or ())
-        headers = tuple(next(csv.reader([line])))
-        require_columns(file, headers, (field.header for field in schema.delivered))
-        layouts[headers].append(path)
+        # A file without a likely header line is about to fail, and its first line says how.
+        layout = _Layout.of(line_of.get(urlsplit(file).path) or "".join(spark.read.text(path).first() or ()))
+        require_columns(file, layout.headers, (field.header for field in schema.delivered))
+        layouts[layout].append(path)
     return layouts
 
 
-def _scan(spark: SparkSession, files: list[str], headers: tuple[str, ...], schema: TableSchema) -> DataFrame:
-    fields = {field.header: field for field in schema.fields if field.header}
-    # Of equal headers the leftmost counts. Columns that are not wanted are never parsed.
-    declared = [
-        f"{fields[header].name} {fields[header].data_type}"
-        if header in fields and header not in headers[:position]
-        else f"_unused_{position} STRING"
-        for position, header in enumerate(headers)
-    ]
-    rows = spark.read.schema(", ".join(declared)).options(**READ_OPTIONS).csv(files)
-    return rows.selectExpr(
-        *(
-            field.name if header in headers else f"CAST(NULL AS {field.data_type}) AS {field.name}"
-            for header, field in fields.items()
-        )
-    )
+def _scan(spark: SparkSession, files: list[str], layout: _Layout, schema: TableSchema) -> DataFrame:
+    declared = [f"_unused_{position} STRING" for position in range(len(layout.headers))]
+    values = []
+    for field in (field for field in schema.fields if field.header):
+        if field.header in layout.headers:
+            read_as, value = _reading(field)
+            # Of equal headers the leftmost counts.
+            declared[layout.headers.index(field.header)] = f"{field.name} {read_as}"
+        else:
+            value = f"CAST(NULL AS {field.data_type})"
+        values.append(f"{value} AS {field.name}")
+    reader = spark.read.schema(", ".join(declared)).options(**READ_OPTIONS)
+    return reader.csv(files, lineSep=layout.line_end).selectExpr(*values)
+
+
+def _reading(field: Field) -> tuple[str, str]:
+    """The type to read a column as, and the expression that then gives its value."""
+    if not field.data_type.startswith("DECIMAL"):
+        return field.data_type, field.name
+    # Spark's own parser drops commas, and would take a price of '1,5' for 15.
+    refusal = f"raise_error({literal(f'Not a valid {field.header}: ')} || {field.name})"
+    number = f"coalesce(try_cast({field.name} AS {field.data_type}), {refusal})"
+    return "STRING", f"IF({field.name} IS NULL, NULL, {number})"

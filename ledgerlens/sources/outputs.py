@@ -43,13 +43,16 @@ class Outputs:
         """
         write_options, read_options = _FORMATS[self.file_format]
         arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        if self.file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
+            # A lone null would be an empty line, which CSV readers and writers skip.
+            arranged = arranged.selectExpr("*", "string(NULL) AS _")
         if sort_by:
             arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
         writer = arranged.write.options(partitionOverwriteMode="static", **MARK_DONE, **write_options)
         writer.save(self.path(name), self.file_format, "overwrite", list(partition_by) or None)
         _log.info("Wrote %s", self.path(name))
-        written = self.spark.read.load(self.path(name), self.file_format, rows.schema, **read_options)
-        return written.select(*rows.columns) if partition_by else written
+        written = self.spark.read.load(self.path(name), self.file_format, arranged.schema, **read_options)
+        return written if arranged is rows else written.select(*rows.columns)
 
     def write_all(self, **outputs: DataFrame) -> dict[str, DataFrame]:
         """Write independent outputs side by side."""

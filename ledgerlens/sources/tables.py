@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import concurrently
@@ -30,8 +31,14 @@ class Tables:
 
     def stream(self, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, in which every new file is a new delivery."""
+        try:
+            self.read(schema)
+        except AnalysisException as error:
+            # A folder that awaits its first delivery has no columns to check yet.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         # By default Spark skips a file dated a week before the newest one, such as a restored delivery.
-        reader = self.spark.readStream.schema(self.read(schema).schema).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema.ddl).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Given as a pattern, the path may be a single file as well as a folder.

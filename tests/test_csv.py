@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from ledgerlens.sources.csv_files import read_csv_table
 from ledgerlens.sources.outputs import Outputs
@@ -32,10 +33,17 @@ def test_written_values_are_read_back_unchanged(spark, tmp_path):
     assert_same_rows(read_csv_table(spark, str(tmp_path / "notes"), NOTES), rows)
 
 
+def test_report_of_one_column_keeps_its_nulls(spark, tmp_path):
+    rows = [(text,) for text in TEXTS]
+    report = Outputs(spark, str(tmp_path), "csv").write("ids", spark.createDataFrame(rows, "code STRING"))
+    assert_same_rows(report, rows)
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "plain.csv": 'Vendor/Code,Price (USD),"Date, local",remark\n01,1.5,2016-01-01 10:00:00,""\n',
         "copy [2] é%20.csv": '\ufeff"Date, local",extra,Price (USD),Vendor/Code\r\n2016-01-02,x,2,02\r\n',
+        "windows.csv": 'remark,Price (USD),"Date, local",Vendor/Code\r\n"a\r\nb\nc",,,04\r\n',
         "twice.csv": 'Price (USD),Vendor/Code,Vendor/Code,"Date, local"\n,03,ignored,\n',
     }
     for name, text in files.items():
@@ -46,6 +54,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
             ("01", Decimal("1.5"), datetime(2016, 1, 1, 10), ""),
             ("02", 2, datetime(2016, 1, 2), None),
             ("03", None, None, None),
+            ("04", None, None, "a\r\nb\nc"),
         ],
     )
 
@@ -61,7 +70,11 @@ def test_missing_header_in_any_file_is_an_error(spark, tmp_path, text, missing):
         read_csv_table(spark, str(tmp_path), NOTES)
 
 
-def test_value_of_the_wrong_type_is_an_error_not_a_null(spark, tmp_path):
-    (tmp_path / "typo.csv").write_text('Vendor/Code,Price (USD),"Date, local"\n01,one,\n')
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [("01,one,", "valid Price.*one"), ('01,"1,5",', "valid Price.*1,5"), ("01,1,soon", "MALFORMED")],
+)
+def test_value_of_the_wrong_type_is_an_error_not_a_guess(spark, tmp_path, line, complaint):
+    (tmp_path / "typo.csv").write_text(f'Vendor/Code,Price (USD),"Date, local"\n{line}\n')
+    with pytest.raises((Py4JJavaError, PySparkException), match=complaint):
         read_csv_table(spark, str(tmp_path), NOTES).collect()

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerlens.definitions import definition
 from ledgerlens.jobs import JOBS
 from ledgerlens.sources.batch_tables import UpsertTable
-from ledgerlens.streaming.market import stream_correlations
+from ledgerlens.streaming.market import stream_city_statistics, stream_correlations
 from ledgerlens.streaming.royalties import stream_recoupment_ledger
 from ledgerlens.streaming.sales import stream_resent_sales
 from tests.builders import ALL_TABLES, LOOKUPS, city_sheet, cost, month, sale, store_sheet, write_tables
@@ -86,6 +86,14 @@ def test_late_sales_are_set_aside_once(spark, interrupted, rough_dir):
     assert spark.read.parquet(str(out_dir / "late_sales")).count() == late > 0
 
 
+def test_stream_may_start_before_the_first_delivery(spark, sample_dir, tmp_path):
+    tables, out_dir = tmp_path / "in box", str(tmp_path / "run=1 é")
+    (tables / "city_statistics.parquet").mkdir(parents=True)
+    assert stream_city_statistics(spark, str(tables), out_dir).isEmpty()
+    current = stream_city_statistics(spark, deliver(sample_dir, tables, 0), out_dir)
+    assert_matches_sql(current, definition("stream_city_statistics"), sample_dir)
+
+
 def test_earlier_delivery_turns_kept_rows_into_resends_despite_a_crash(spark, tmp_path, monkeypatch):
     def arrive(part: int, *deliveries: str):
         rows = [sale("2016-01-05", units=None, received_at=day) for day in deliveries]
