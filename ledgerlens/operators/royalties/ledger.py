@@ -113,6 +113,8 @@ def revised_months(stored: DataFrame, additions: DataFrame) -> DataFrame:
     monthly = (
         stored.selectExpr(*flows, "false AS added")
         .union(additions.selectExpr(*flows, "true AS added"))
+        # Both sides are monthly already, so one shuffle can serve the sum and the windows.
+        .repartition(*BY_ACCOUNT)
         .groupBy(*LEDGER_KEY)
         .agg(*exprs(*totals("recoupable", "royalty", "net_change"), "bool_or(added) AS added"))
     )

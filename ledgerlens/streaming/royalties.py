@@ -4,12 +4,14 @@ Each micro-batch goes through the batch operators, so that its joins are sized a
 a full run, and is summed before it meets the stored table.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.expressions import sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger
-from ledgerlens.operators.royalties.accrual import AMOUNTS, accrue
+from ledgerlens.operators.royalties.accrual import AMOUNTS, Lookups, accrue
 from ledgerlens.operators.royalties.ledger import BY_ACCOUNT, LEDGER_AMOUNTS
 from ledgerlens.operators.royalties.reports import accrual_totals
 from ledgerlens.operators.royalties.sales import clean_sales
@@ -34,7 +36,7 @@ def stream_accrual_totals(
     key = ["region", "rights_holder", "sale_month"]
     columns = f"region STRING, rights_holder STRING, sale_month DATE, accrual_rows BIGINT, {_money(AMOUNTS)}"
     table = UpsertTable(spark, outputs.path("accrual_totals"), columns, key, cluster_by="sale_month")
-    lookups = books.lookups
+    lookups = _standing_lookups(books)
 
     def add(sales: DataFrame, batch: int) -> None:
         additions = accrual_totals(accrue(sales, lookups, policy), key, AMOUNTS)
@@ -56,7 +58,7 @@ def stream_recoupment_ledger(
     key_columns = "region STRING, rights_holder STRING, title STRING, ledger_month DATE"
     columns = f"{key_columns}, {_money(LEDGER_AMOUNTS)}"
     table = UpsertTable(spark, outputs.path("current_ledger"), columns, [*BY_ACCOUNT, "ledger_month"])
-    lookups = books.lookups
+    lookups = _standing_lookups(books)
 
     def post(arrivals: DataFrame, batch: int) -> None:
         sales = arrivals.where("cost IS NULL").drop("cost")
@@ -73,6 +75,11 @@ def stream_recoupment_ledger(
     return table.read()
 
 
+def _standing_lookups(books: Books) -> Lookups:
+    """The lookups with the catalogue merged into contracts once, instead of in every batch."""
+    return replace(books.lookups, periods=materialize(books.periods))
+
+
 def _arriving_sales(books: Books, files_per_batch: int | None) -> DataFrame:
     """Clean sales without the columns that valuing ignores: Spark cannot prune them from inside a batch."""
     sales = clean_sales(conformed_stream(books.tables, files_per_batch), books.policy)
