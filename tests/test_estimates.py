@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 
@@ -64,6 +65,14 @@ def test_quantiles_are_values_of_the_group_at_the_right_rank(spark, larger_sampl
             assert (values < estimate).mean() - 0.005 <= share <= (values <= estimate).mean() + 0.005
 
 
+def test_quantiles_keep_every_digit_of_huge_amounts(spark):
+    huge, small = Decimal("123456789012345678.123457"), Decimal("0.000001")
+    rows = [("Brazil", None, date(2016, 1, 1), amount) for amount in (-huge, small, huge)]
+    columns = "region STRING, provider STRING, sale_month DATE, net_revenue DECIMAL(38,6)"
+    found = estimates.revenue_quantiles(spark.createDataFrame(rows, columns))
+    assert found.collect() == [("Brazil", None, 2016, 3, -huge, small, huge, huge)]
+
+
 def test_heavy_films_on_rough_sales(spark, rough_dir):
     sales = run_sql(definition("clean_sales"), rough_dir).to_pandas().dropna(subset="vendor_id")
     found = analysis.approx_heavy_films(spark, rough_dir).collect()
