@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.operators.joins import lookup_join
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import Workspace, materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node that is not a root."""
-    edges = materialize(
-        links.where(f"{left} != {right}")
-        .selectExpr(f"greatest({left}, {right}) AS child", f"least({left}, {right}) AS parent")
-        .distinct()
-    )
-    while not _are_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
-    return edges.selectExpr("child AS node", "parent AS root")
+    with Workspace(links.sparkSession) as work:
+        edges = work.store(
+            links.where(f"{left} != {right}")
+            .selectExpr(f"greatest({left}, {right}) AS child", f"least({left}, {right}) AS parent")
+            .distinct()
+        )
+        while not _are_stars(edges):
+            edges = work.store(_large_star(work.store(_small_star(edges))))
+        return materialize(edges.selectExpr("child AS node", "parent AS root"))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

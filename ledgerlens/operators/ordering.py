@@ -1,5 +1,6 @@
 """Numbering all rows of a table without gathering them in one task."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,15 @@ class Numbered(NamedTuple):
     size: int
 
 
-def number_rows(rows: DataFrame, name: str, *order: str | Column) -> Numbered:
+def number_rows(
+    rows: DataFrame, name: str, *order: str | Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> Numbered:
     """Add the column ``name``, counting from 1 in an ``order`` that has no ties.
 
     A range sort cuts the table into ordered slices, which number their own rows. The slices are
-    checkpointed, as a second sort might cut elsewhere, and one count per slice gives each its offset.
+    stored, as a second sort might cut elsewhere, and one count per slice gives each its offset.
     """
-    sliced = checkpoint(
+    sliced = store(
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _seen"
         )

@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from functools import cache
+from typing import Self
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns, and joins see the true size."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession))
+
+
+class Workspace:
+    """A folder for the intermediate tables of one operation, made on entering and removed on leaving.
+
+    Whatever the operation returns must be stored elsewhere first, as by :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = scratch_path(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, path = _locate(self.spark.sparkContext, self._folder)
+        file_system.delete(path, True)
+
+    def path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and cut their lineage."""
+        return _write_and_read(rows, self.path())
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -50,6 +75,11 @@ def listed_files(scan: DataFrame) -> list[str]:
     return strings.join("\n", scan._jdf.inputFiles()).splitlines()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP:
