@@ -2,7 +2,7 @@
 
 One logistic regression sees what a page says, the other only where it comes from and how it is laid out. In
 each exchange both judge all unlabelled documents, and each is fitted again with the labels that the other is
-confident of. Both are calibrated on labels that neither was fitted on, and their evidence is added.
+confident of. Both are calibrated on labels that neither was fitted on, and these also weigh their evidence.
 """
 
 from collections.abc import Sequence
@@ -84,7 +84,7 @@ def quality_scores(
             size = (done + 1) * pseudo_labels_per_exchange
             taught = bounded_sample(guesses, "doc_id, view", size).toArrow()
             models = {view: _fit(known[view], _taught_to(view, taught)) for view in VIEWS}
-        score = partial(_score, models, _base_log_odds(known["content"].labels))
+        score = partial(_score, models, _combination(models, known))
         schema = "doc_id long, content_score double, metadata_score double, score double"
         return materialize(map_batches(features, score, schema).withColumn("kept", F.col("score") >= threshold))
 
@@ -119,30 +119,45 @@ def _taught_to(view: str, guesses: pa.Table) -> Examples:
 
 
 def _pseudo_labels(models: dict[str, ViewModel], least_log_odds: float, batches: Batches) -> Columns:
-    """Each view's confident verdicts, with the features of the other view."""
+    """Each view's confident verdicts with the other view's features, unless that is sure of the opposite."""
     for batch in batches:
+        verdicts = {view: models[view].log_odds(_matrix(batch[view], view)) for view in VIEWS}
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
-            log_odds = models[teacher].log_odds(_matrix(batch[teacher], teacher))
-            sure = np.abs(log_odds) >= least_log_odds
+            log_odds, objection = verdicts[teacher], -np.sign(verdicts[teacher]) * verdicts[pupil]
+            sure = (np.abs(log_odds) >= least_log_odds) & (objection < least_log_odds)
             chosen = batch.filter(sure)
             yield chosen["doc_id"], [pupil] * len(chosen), chosen[pupil], (log_odds[sure] > 0).astype(np.int32)
 
 
-def _score(models: dict[str, ViewModel], base_log_odds: float, batches: Batches) -> Columns:
+def _score(models: dict[str, ViewModel], combination: ViewModel, batches: Batches) -> Columns:
     for batch in batches:
         views = [models[view].log_odds(_matrix(batch[view], view)) for view in VIEWS]
         has_text = batch["has_text"].to_numpy(zero_copy_only=False)
-        # Both views include the base rate, which must count once.
-        yield batch["doc_id"], *(_sigmoid(odds) * has_text for odds in (*views, sum(views) - base_log_odds))
+        combined = combination.log_odds(np.column_stack(views))
+        yield batch["doc_id"], *(_sigmoid(log_odds) * has_text for log_odds in (*views, combined))
+
+
+def _combination(models: dict[str, ViewModel], known: dict[str, Examples]) -> ViewModel:
+    """How to weigh the views' log-odds. Independent views would add up, less the base rate that both hold."""
+    labels = known[VIEWS[0]].labels
+    held, targets = _calibration_targets(labels)
+    log_odds = np.column_stack([models[view].log_odds(known[view].features[held]) for view in VIEWS])
+    independent = np.array([1, 1, -np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))])
+    return ViewModel(_logistic_regression(log_odds, targets, independent, penalty=1.0))
+
+
+def _calibration_targets(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which labels are set aside, and their values drawn in from 0 and 1 as in Platt's method."""
+    held = np.arange(len(labels)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
+    good, bad = labels[held].sum(), (1 - labels[held]).sum()
+    return held, np.where(labels[held] == 1, (good + 1) / (good + 2), 1 / (bad + 2))
 
 
 def _fit(known: Examples, *taught: Examples) -> ViewModel:
-    """Fit on most labels and all pseudo-labels; calibrate on the other labels by Platt's method."""
-    held = np.arange(len(known.labels)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
+    """Fit on most labels and all pseudo-labels, and calibrate on the other labels."""
+    held, targets = _calibration_targets(known.labels)
     features, labels = map(np.concatenate, zip((known.features[~held], known.labels[~held]), *taught))
     raw = ViewModel(_logistic_regression(features, labels, np.zeros(features.shape[1] + 1), penalty=0.1))
-    good, bad = known.labels[held].sum(), (1 - known.labels[held]).sum()
-    targets = np.where(known.labels[held] == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     log_odds = raw.log_odds(known.features[held])[:, None]
     slope, shift = _logistic_regression(log_odds, targets, np.array([1.0, 0.0]), penalty=1.0)
     return ViewModel(slope * raw.weights + np.append(np.zeros(features.shape[1]), shift))
@@ -170,9 +185,5 @@ def _logistic_regression(
         weights = weights - step
 
 
-def _base_log_odds(labels: np.ndarray) -> float:
-    return np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
-
-
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

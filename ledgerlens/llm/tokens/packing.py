@@ -22,9 +22,9 @@ from ledgerlens.llm.tokens.bins import best_fit_decreasing, fewest_bins_bound
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.sources.storage import Workspace, materialize
 
-_IDENTITY = ("doc_id", "piece", "length", "_row")
+_IDENTITY = ("doc_id", "piece", "length", "row_id")
 _PLACEMENTS = (
-    "doc_id long, piece int, length long, _row long,"
+    "doc_id long, piece int, length long, row_id long,"
     " partition long, bin long, offset long, n_sequences long, lower_bound long"
 )
 
@@ -43,8 +43,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 1 << 16,
     order of their ids. Repeated rows and null ids each get a place of their own. A length that is null,
     below 1 or above the capacity is an error. Partitions with a gap exchange up to ``exchanges`` times.
     """
-    numbered = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id())
-    stored = materialize(numbered)
+    identity = "bigint(doc_id)", "int(piece)", "bigint(length)", "monotonically_increasing_id()"
+    numbered = pieces.drop("sequence_id", "offset").selectExpr(*identity, "struct(*)")
+    stored = materialize(numbered.toDF(*_IDENTITY, "given"))
     size, fitting = stored.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity})").first()
     if fitting < size:
         raise ValueError(f"{size - fitting} pieces have no length between 1 and {capacity}")
@@ -60,8 +61,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 1 << 16,
             repacked = map_groups(placed.join(pairs, "partition"), ["pair"], repack, _PLACEMENTS)
             placed = work.store(repacked.unionByName(placed.join(pairs, "partition", "left_anti")))
         placed = materialize(placed.drop("doc_id", "piece", "length"))
-    places = placed.selectExpr("_row", "shiftleft(partition, 32) + bin AS sequence_id", "offset")
-    return Packing(stored.join(places, "_row").drop("_row"), _certificates(placed))
+    places = placed.selectExpr("row_id", "shiftleft(partition, 32) + bin AS sequence_id", "offset")
+    return Packing(stored.join(places, "row_id").select("given.*"), _certificates(placed))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
