@@ -2,7 +2,7 @@
 
 One logistic regression sees what a page says, the other only where it comes from and how it is laid out. In
 each exchange both judge all unlabelled documents, and each is fitted again with the labels that the other is
-confident of. Both are calibrated on labels that neither was fitted on, and these also weigh their evidence.
+confident of. Both are calibrated on cross-validated verdicts, which also tell how to weigh their evidence.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common.batches import Batches, Columns, from_lists, map_batches, slices, string_bytes
 from ledgerlens.llm.common.documents import DOC_ID, TEXT
 from ledgerlens.llm.common.groups import bounded_sample, workspace
+from ledgerlens.llm.filters.logistic import calibrate, fit_logistic, log_odds, sigmoid
 from ledgerlens.llm.filters.text_features import content_and_layout
 from ledgerlens.sources.storage import materialize
 
@@ -26,16 +27,14 @@ VIEWS = ("content", "metadata")
 _CATEGORY_BUCKETS = 64
 # Each layout figure, a logarithm, also enters as steps at these values, which lets a linear model bend.
 _LAYOUT_STEPS = np.array([1, 1.5, 1.8, 2, 2.2, 2.5, 3, 4, 5, 6, 7, 8, 9])
-_CALIBRATION_SHARE = 4
+_FOLDS = 3
 
 
 class ViewModel(NamedTuple):
-    """The weights of one view's calibrated log-odds, the last being the intercept."""
+    """The weights of a view's calibrated log-odds, and those log-odds for each label when it was held out."""
 
     weights: np.ndarray
-
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights[:-1] + self.weights[-1]
+    held_out: np.ndarray
 
 
 class Examples(NamedTuple):
@@ -84,7 +83,7 @@ def quality_scores(
             size = (done + 1) * pseudo_labels_per_exchange
             taught = bounded_sample(guesses, "doc_id, view", size).toArrow()
             models = {view: _fit(known[view], _taught_to(view, taught)) for view in VIEWS}
-        score = partial(_score, models, _combination(models, known))
+        score = partial(_score, models, _combination(models, known["content"].labels))
         schema = "doc_id long, content_score double, metadata_score double, score double"
         return materialize(map_batches(features, score, schema).withColumn("kept", F.col("score") >= threshold))
 
@@ -121,69 +120,36 @@ def _taught_to(view: str, guesses: pa.Table) -> Examples:
 def _pseudo_labels(models: dict[str, ViewModel], least_log_odds: float, batches: Batches) -> Columns:
     """Each view's confident verdicts with the other view's features, unless that is sure of the opposite."""
     for batch in batches:
-        verdicts = {view: models[view].log_odds(_matrix(batch[view], view)) for view in VIEWS}
+        verdicts = {view: log_odds(models[view].weights, _matrix(batch[view], view)) for view in VIEWS}
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
-            log_odds, objection = verdicts[teacher], -np.sign(verdicts[teacher]) * verdicts[pupil]
-            sure = (np.abs(log_odds) >= least_log_odds) & (objection < least_log_odds)
+            verdict, objection = verdicts[teacher], -np.sign(verdicts[teacher]) * verdicts[pupil]
+            sure = (np.abs(verdict) >= least_log_odds) & (objection < least_log_odds)
             chosen = batch.filter(sure)
-            yield chosen["doc_id"], [pupil] * len(chosen), chosen[pupil], (log_odds[sure] > 0).astype(np.int32)
+            yield chosen["doc_id"], [pupil] * len(chosen), chosen[pupil], (verdict[sure] > 0).astype(np.int32)
 
 
-def _score(models: dict[str, ViewModel], combination: ViewModel, batches: Batches) -> Columns:
+def _score(models: dict[str, ViewModel], combination: np.ndarray, batches: Batches) -> Columns:
     for batch in batches:
-        views = [models[view].log_odds(_matrix(batch[view], view)) for view in VIEWS]
+        views = [log_odds(models[view].weights, _matrix(batch[view], view)) for view in VIEWS]
         has_text = batch["has_text"].to_numpy(zero_copy_only=False)
-        combined = combination.log_odds(np.column_stack(views))
-        yield batch["doc_id"], *(_sigmoid(log_odds) * has_text for log_odds in (*views, combined))
-
-
-def _combination(models: dict[str, ViewModel], known: dict[str, Examples]) -> ViewModel:
-    """How to weigh the views' log-odds. Independent views would add up, less the base rate that both hold."""
-    labels = known[VIEWS[0]].labels
-    held, targets = _calibration_targets(labels)
-    log_odds = np.column_stack([models[view].log_odds(known[view].features[held]) for view in VIEWS])
-    independent = np.array([1, 1, -np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))])
-    return ViewModel(_logistic_regression(log_odds, targets, independent, penalty=1.0))
-
-
-def _calibration_targets(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which labels are set aside, and their values drawn in from 0 and 1 as in Platt's method."""
-    held = np.arange(len(labels)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
-    good, bad = labels[held].sum(), (1 - labels[held]).sum()
-    return held, np.where(labels[held] == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+        combined = log_odds(combination, np.column_stack(views))
+        yield batch["doc_id"], *(sigmoid(verdicts) * has_text for verdicts in (*views, combined))
 
 
 def _fit(known: Examples, *taught: Examples) -> ViewModel:
-    """Fit on most labels and all pseudo-labels, and calibrate on the other labels."""
-    held, targets = _calibration_targets(known.labels)
-    features, labels = map(np.concatenate, zip((known.features[~held], known.labels[~held]), *taught))
-    raw = ViewModel(_logistic_regression(features, labels, np.zeros(features.shape[1] + 1), penalty=0.1))
-    log_odds = raw.log_odds(known.features[held])[:, None]
-    slope, shift = _logistic_regression(log_odds, targets, np.array([1.0, 0.0]), penalty=1.0)
-    return ViewModel(slope * raw.weights + np.append(np.zeros(features.shape[1]), shift))
-
-
-def _logistic_regression(
-    features: np.ndarray, targets: np.ndarray, expected: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Weights and intercept by damped Newton steps, under a penalty on their distance from ``expected``."""
-    design, weights = np.column_stack([features, np.ones(len(features))]), expected
-
-    def loss(weights: np.ndarray) -> float:
-        log_odds, distance = design @ weights, weights - expected
-        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds) + penalty * distance @ distance / 2
-
-    while True:
-        chances = _sigmoid(design @ weights)
-        gradient = design.T @ (chances - targets) + penalty * (weights - expected)
-        scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
-        if gradient @ step < 1e-6:
-            return weights
-        while loss(weights - step) > loss(weights) - gradient @ step / 4:
-            step /= 2
-        weights = weights - step
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+    """The mean of fits that each leave out one fold of the labels, calibrated on the folds left out."""
+    folds, raw, fits = np.arange(len(known.labels)) % _FOLDS, np.zeros(len(known.labels)), []
+    for held in (folds == fold for fold in range(_FOLDS)):
+        features, labels = map(np.concatenate, zip((known.features[~held], known.labels[~held]), *taught))
+        fits.append(fit_logistic(features, labels, np.zeros(features.shape[1] + 1), penalty=0.1))
+        raw[held] = log_odds(fits[-1], known.features[held])
+    slope, shift = calibrate(raw[:, None], known.labels, np.array([1.0, 0.0]))
+    weights = slope * np.mean(fits, axis=0)
+    weights[-1] += shift
+    return ViewModel(weights, slope * raw + shift)
+
+
+def _combination(models: dict[str, ViewModel], labels: np.ndarray) -> np.ndarray:
+    """Weights for the views' log-odds. Independent views would add up, less the base rate that both hold."""
+    independent = np.array([1, 1, -np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))])
+    return calibrate(np.column_stack([models[view].held_out for view in VIEWS]), labels, independent)

@@ -62,7 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 1 << 16,
             placed = work.store(repacked.unionByName(placed.join(pairs, "partition", "left_anti")))
         placed = materialize(placed.drop("doc_id", "piece", "length"))
     places = placed.selectExpr("row_id", "shiftleft(partition, 32) + bin AS sequence_id", "offset")
-    return Packing(stored.join(places, "row_id").select("given.*"), _certificates(placed))
+    packed = stored.join(places, "row_id").select("given.*", "sequence_id", "offset")
+    return Packing(packed, _certificates(placed))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
