@@ -1,19 +1,32 @@
-"""A Gaussian kernel as explicit features, so that a linear solver can fit a kernel model.
+"""Support vector regression on a Gaussian kernel, with the kernel's approximation checked.
 
-The exact kernel has an entry for every two cities. The Nyström method (Williams and Seeger, 2001)
-compares each city with a fixed number of landmark cities instead. All cities still take part in the
-fit, and with no more cities than landmarks the kernel is exact.
+The exact kernel has an entry for every two cities. The Nyström method (Williams and Seeger, 2001) compares each
+city with some landmark cities instead, which gives explicit features for the linear solver. All cities still
+take part in the fit. One more pass then measures what those features miss of the exact kernel's predictions,
+and the landmarks are doubled until that is negligible.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
+from ledgerlens.models.selection import fit_folds
+from ledgerlens.models.svr import LinearSvr
+from ledgerlens.models.training import ALL_CITIES, Block, Moments, TrainingData
 from ledgerlens.operators.market.features import TrainingTable
 
 # The kernel is close to linear in the features, so there must be well more landmarks than those.
 _LANDMARKS_PER_FEATURE = 3
 _MIN_LANDMARKS = 128
+# The solver holds matrices of landmarks squared.
+MAX_LANDMARKS = 4096
+# The cities at which an approximation is held against the exact kernel.
+_PROBES = 256
+# What it may miss there: this much plus a share of the predictions' deviation, and at most so much of R2.
+_ALLOWED_GAP, _ALLOWED_SHARE, _ALLOWED_R2 = 0.005, 0.025, 0.01
 
 
 @dataclass(frozen=True)
@@ -25,29 +38,106 @@ class GaussianFeatures:
     projection: np.ndarray
 
     @classmethod
-    def fit(
-        cls, table: TrainingTable, gamma: float | None = None, landmarks: int | None = None
-    ) -> "GaussianFeatures":
-        """Pick landmarks by a hash of the city's name. ``gamma`` defaults to 1 over the feature count."""
-        count = landmarks or max(_MIN_LANDMARKS, _LANDMARKS_PER_FEATURE * len(table.scales))
-        lots = table.rows.selectExpr("features", "xxhash64(city) / pow(2, 64) + 0.5 AS lot")
-        # Only the lowest lots can win, and leaving out the rest spares every task sending its own best.
-        hopeful = lots.where(f"lot * {table.size} <= {4 * count + _MIN_LANDMARKS}")
-        points = np.array([row.features for row in hopeful.orderBy("lot").take(count)])
-        gamma = gamma or 1 / len(table.scales)
-        strengths, directions = np.linalg.eigh(_kernel(points, points, gamma))
+    def of(cls, landmarks: np.ndarray, gamma: float) -> "GaussianFeatures":
+        strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
         # Repeated landmarks leave directions that hold only rounding error.
         real = strengths > 1e-12 * strengths[-1]
-        return cls(points, gamma, directions[:, real] / np.sqrt(strengths[real]))
-
-    @property
-    def width(self) -> int:
-        return self.projection.shape[1]
+        return cls(landmarks, gamma, directions[:, real] / np.sqrt(strengths[real]))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         return _kernel(features, self.landmarks, self.gamma) @ self.projection
 
 
+class KernelFit(NamedTuple):
+    """A weight per landmark, fitted without the fold ``held_out``, and the fit's score."""
+
+    held_out: int
+    landmarks: np.ndarray
+    gamma: float
+    weights: np.ndarray
+    intercept: float
+    r2: float | None
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        return _kernel(features, self.landmarks, self.gamma) @ self.weights + self.intercept
+
+
+def fit_kernel_svr(
+    table: TrainingTable,
+    data: TrainingData,
+    svr: LinearSvr,
+    folds: Iterable[int] = (ALL_CITIES,),
+    gamma: float | None = None,
+    landmarks: int | None = None,
+) -> dict[int, KernelFit]:
+    """A fit for each fold to hold out, starting from so many ``landmarks``. ``gamma`` defaults to 1 / features.
+
+    If even ``MAX_LANDMARKS`` miss too much, that is an error rather than a poor answer.
+    """
+    gamma, pending, accepted = gamma or 1 / len(data.features), list(folds), {}
+    count = landmarks or max(_MIN_LANDMARKS, _LANDMARKS_PER_FEATURE * len(data.features))
+    probes = _drawn(table, _PROBES, "probes")
+    while True:
+        gaussian = GaussianFeatures.of(_drawn(table, count, "landmarks"), gamma)
+        fits = _fit(gaussian, data, svr, pending)
+        # With every city a landmark, the kernel is exact.
+        gaps = _gaps(gaussian, fits, probes, data, svr) if count < table.size else np.zeros(len(fits))
+        for fit, gap in zip(fits, gaps):
+            if gap <= _allowed_gap(fit, probes, data.scored(fit.held_out)):
+                accepted[fit.held_out] = fit
+                pending.remove(fit.held_out)
+        if not pending:
+            return dict(sorted(accepted.items()))
+        if count >= MAX_LANDMARKS:
+            raise ArithmeticError(f"{count} landmarks miss the exact kernel's predictions by {max(gaps):.3g}")
+        count = min(2 * count, MAX_LANDMARKS)
+
+
+def _drawn(table: TrainingTable, count: int, purpose: str) -> np.ndarray:
+    """The features of so many cities, picked by a hash of their names."""
+    lots = table.rows.selectExpr("features", f"xxhash64('{purpose}', city) / pow(2, 64) + 0.5 AS lot")
+    # Only the lowest lots can win, and leaving out the rest spares every task sending its own best.
+    hopeful = lots.where(f"lot * {table.size} <= {4 * count + _MIN_LANDMARKS}")
+    return np.array([row.features for row in hopeful.orderBy("lot").take(count)])
+
+
+def _fit(gaussian: GaussianFeatures, data: TrainingData, svr: LinearSvr, folds: list[int]) -> list[KernelFit]:
+    kernel, projection = (gaussian.landmarks, gaussian.gamma), gaussian.projection
+    with data.mapped(gaussian, projection.shape[1]).cached() as mapped:
+        return [
+            KernelFit(fit.held_out, *kernel, projection @ fit.coefficients, fit.intercept, mapped.r2(fit))
+            for fit in fit_folds(svr, mapped, folds)
+        ]
+
+
+def _gaps(
+    gaussian: GaussianFeatures, fits: Sequence[KernelFit], probes: np.ndarray, data: TrainingData, svr: LinearSvr
+) -> np.ndarray:
+    """For each fit, the deviation of what the approximation misses at the probes.
+
+    A prediction is the sum of all cities' pulls, each weighted by the kernel. That sum is taken with the exact
+    kernel and with the approximate one. A refit would change the pulls so as to lessen the difference.
+    """
+    points = np.vstack([probes, gaussian.landmarks])
+    exact, at_landmarks = np.split(data.summarize(partial(_pulls, fits, points, svr), np.add), [len(probes)])
+    return (exact - gaussian(probes) @ (gaussian.projection.T @ at_landmarks)).std(axis=0)
+
+
+def _pulls(fits: Sequence[KernelFit], points: np.ndarray, svr: LinearSvr, block: Block) -> np.ndarray:
+    errors = np.array([(block.revenue - fit.predict(block.features)) * (block.folds != fit.held_out) for fit in fits])
+    pulls = svr.c * np.sign(errors) * (np.abs(errors) > svr.epsilon)
+    return _kernel(points, block.features, fits[0].gamma) @ pulls.T
+
+
+def _allowed_gap(fit: KernelFit, probes: np.ndarray, scored: Moments) -> float:
+    allowed = _ALLOWED_GAP + _ALLOWED_SHARE * fit.predict(probes).std()
+    if fit.r2 is None:
+        return allowed
+    # At worst a gap adds in full to the errors. Far below zero, R2 is held to a share of itself.
+    unexplained, leeway = 1 - fit.r2, _ALLOWED_R2 * max(1, -fit.r2)
+    return min(allowed, scored.deviation([-1], np.ones(1)) * ((unexplained + leeway) ** 0.5 - unexplained**0.5))
+
+
 def _kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
     distances = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
     return np.exp(-gamma * distances)

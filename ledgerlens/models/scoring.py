@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import constant
-from ledgerlens.models.kernel import GaussianFeatures
+from ledgerlens.models.kernel import fit_kernel_svr
 from ledgerlens.models.selection import fit_folds
 from ledgerlens.models.studies import training_data
 from ledgerlens.models.svr import LinearSvr
@@ -46,17 +46,16 @@ def kernel_predictions(
     spark, columns = table.rows.sparkSession, "city STRING, revenue DOUBLE, predicted DOUBLE"
     if not (table.size and table.scales):
         return spark.createDataFrame([], f"{columns}, r2 DOUBLE")
-    gaussian = GaussianFeatures.fit(table, gamma, landmarks)
-    with training_data(table).mapped(gaussian, gaussian.width).cached() as data:
-        (fit,) = fit_folds(svr, data)
-        r2 = data.r2(fit)
+    with training_data(table).cached() as data:
+        (fit,) = fit_kernel_svr(table, data, svr, gamma=gamma, landmarks=landmarks).values()
+    shared = spark.sparkContext.broadcast(fit)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            predicted = gaussian(as_matrix(batch["features"])) @ fit.coefficients + fit.intercept
+            predicted = shared.value.predict(as_matrix(batch["features"]))
             yield batch.select(["city", "revenue"]).append_column("predicted", pa.array(predicted))
 
-    return table.rows.mapInArrow(score, columns).withColumn("r2", F.lit(r2).cast("double"))
+    return table.rows.mapInArrow(score, columns).withColumn("r2", F.lit(fit.r2).cast("double"))
 
 
 def portable_model(table: TrainingTable, estimator: Estimator) -> DataFrame:

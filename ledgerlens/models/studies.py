@@ -9,11 +9,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgerlens.models.kernel import GaussianFeatures
+from ledgerlens.models.kernel import fit_kernel_svr
 from ledgerlens.models.least_squares import Lasso, Ridge
 from ledgerlens.models.selection import elimination_paths, fit_folds, rankings
 from ledgerlens.models.svr import LinearSvr
-from ledgerlens.models.training import ALL_CITIES, Estimator, LinearFit, TrainingData
+from ledgerlens.models.training import ALL_CITIES, Estimator, TrainingData
 from ledgerlens.operators.market.features import FOLDS, TrainingTable
 from ledgerlens.session import concurrently
 
@@ -68,9 +68,7 @@ def feature_elimination(
     return _result(table, rows, columns)
 
 
-def feature_count_selection(
-    table: TrainingTable, estimators: Mapping[str, Estimator], drop_share: float = 0.0
-) -> CountSelection:
+def feature_count_selection(table: TrainingTable, estimators: Mapping[str, Estimator]) -> CountSelection:
     """Choose each model's feature count by eliminating on one half of the cities and scoring the other.
 
     The best mean of the two scores wins, and on a tie the fewer features.
@@ -80,7 +78,7 @@ def feature_count_selection(
         with training_data(table, folds=2).cached() as data:
             for model, estimator in estimators.items():
                 # The path on all cities shares the passes of the two halves.
-                whole, *halves = elimination_paths(estimator, data, 1, [ALL_CITIES, 1, 2], drop_share)
+                whole, *halves = elimination_paths(estimator, data, 1, [ALL_CITIES, 1, 2])
                 by_count = {len(fits[0].features): [data.r2(fit) for fit in fits] for fits in zip(*halves)}
                 means = {count: fmean(pair) for count, pair in by_count.items() if None not in pair}
                 chosen = min(((-round(mean, 9), count) for count, mean in means.items()), default=(0, 0))[1]
@@ -119,24 +117,21 @@ def compare_models(table: TrainingTable, n_features: int = KEPT_FEATURES) -> Dat
     The kernel model has no coefficient per statistic, and so no elimination.
     """
     folds = range(ALL_CITIES, FOLDS + 1)
-    svr = LinearSvr(tolerance=1e-6)
-
-    def scored(model: str, stage: str, data: TrainingData, fit: LinearFit, width: int) -> tuple:
-        return model, stage, fit.held_out, data.scored(fit.held_out).count, width, data.r2(fit)
+    svr = LinearSvr()
 
     def linear_models(data: TrainingData) -> list[tuple]:
         return [
-            scored(model, stage, data, fit, len(fit.features))
+            (model, stage, fit.held_out, data.scored(fit.held_out).count, len(fit.features), data.r2(fit))
             for model, estimator in {"ridge": Ridge(), "lasso": Lasso(), "linear_svr": svr}.items()
             for path in elimination_paths(estimator, data, n_features, folds)
             for stage, fit in {"full": path[0], "eliminated": path[-1]}.items()
         ]
 
     def kernel_model(data: TrainingData) -> list[tuple]:
-        width = len(data.features)
-        gaussian = GaussianFeatures.fit(table)
-        with data.mapped(gaussian, gaussian.width).cached() as mapped:
-            return [scored("rbf_svr", "full", mapped, fit, width) for fit in fit_folds(svr, mapped, folds)]
+        return [
+            ("rbf_svr", "full", fold, data.scored(fold).count, len(data.features), fit.r2)
+            for fold, fit in fit_kernel_svr(table, data, svr, folds).items()
+        ]
 
     linear, kernel = [], []
     if table.size >= FOLDS and table.scales:

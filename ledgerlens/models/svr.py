@@ -3,8 +3,9 @@
 A city's loss is two hinges, one for each side of the free zone around the prediction. Each hinge
 max(t, 0) is smoothed to (t + sqrt(t^2 + width^2)) / 2, Newton steps minimise the smoothed objective,
 and the width shrinks until it no longer matters. Curvature comes from an estimate of each hinge's
-slope at the optimum (Chan, Golub and Mulet, 1999), which keeps full steps safe at small widths: a fit
-typically takes fifteen to twenty passes, for few cities as for many.
+slope at the optimum (Chan, Golub and Mulet, 1999), which keeps full steps safe at small widths. A step
+that narrows the width also follows the optimum's drift, so a fit takes about fifteen passes, for few cities
+as for many, and a refit about half as many.
 """
 
 import math
@@ -19,6 +20,8 @@ from ledgerlens.models.training import Block, FitTask, LinearFit, Moments, Train
 
 # How much of its width the smoothing keeps each time it is narrowed.
 _NARROWING = 0.05
+# Fits share a pass while their curvature matrices together have no more entries than this.
+_MATRIX_ENTRIES = 1 << 23
 # Relative differences below this are rounding error.
 _NOISE = 1e-13
 # Row 0 is the hinge for revenue above the prediction, row 1 that for revenue below.
@@ -43,10 +46,11 @@ class _Probe(NamedTuple):
 
 class _Sums(NamedTuple):
     loss: float
-    # What smoothing adds to the loss, at this point's width and at that of the point before.
+    # What smoothing adds to the loss.
     excess: float
-    previous_excess: float
     gradient: np.ndarray
+    # How the gradient changes with the width.
+    drift: np.ndarray
     curvature: np.ndarray
     # Of the intercept changes at which a hinge turns: how many are positive, and the nearest either way.
     turns_above: int
@@ -74,6 +78,11 @@ class LinearSvr:
     def fit(self, data: TrainingData, tasks: Sequence[FitTask]) -> list[LinearFit]:
         """Advance all fits in step, so that each pass over the cities serves every unfinished one."""
         descents = [_Descent(self, data.fitted(task.held_out), task) for task in tasks]
+        together = max(1, _MATRIX_ENTRIES // (len(data.features) + 1) ** 2)
+        groups = (descents[first : first + together] for first in range(0, len(descents), together))
+        return [fit for group in groups for fit in self._descend(data, group)]
+
+    def _descend(self, data: TrainingData, descents: Sequence["_Descent"]) -> list[LinearFit]:
         for _ in range(self.max_passes):
             unfinished = [descent for descent in descents if descent.result is None]
             if not unfinished:
@@ -94,6 +103,8 @@ class _Descent:
         self.trail = [self._first_point()]
         # The smoothed objective at the last point accepted.
         self.to_beat = math.inf
+        # As measured at the first point, where the smoothing is about as wide as at the start of a refit.
+        self.curvature = np.eye(len(task.features) + 1)
         self.result: LinearFit | None = None
         if cities.high[-1] - cities.low[-1] <= 2 * model.epsilon:
             self._finish(np.zeros(len(task.features)), (cities.high[-1] + cities.low[-1]) / 2, objective=0.0)
@@ -106,15 +117,18 @@ class _Descent:
         (weights, width), c = self.trail[-1], self.model.c
         coefficients = weights[:-1]
         objective, excess = coefficients @ coefficients / 2 + c * sums.loss, c * sums.excess
-        if objective + c * sums.previous_excess > self.to_beat * (1 + _NOISE):
+        if objective + excess > self.to_beat * (1 + _NOISE):
             previous = self.trail[-2]
-            self.trail[-1] = _Point((weights + previous.weights) / 2, previous.width)
+            self.trail[-1] = _Point((weights + previous.weights) / 2, (width + previous.width) / 2)
             return
 
         gradient = np.append(coefficients, 0.0) + c * sums.gradient
         # The intercept gets a trace of curvature, as it has none where a range of it is equally good.
         stiffness = np.append(np.ones(len(coefficients)), 1e-9 * c / self.revenue_deviation)
-        step = -np.linalg.solve(np.diag(stiffness) + c * sums.curvature, gradient)
+        curvature = np.diag(stiffness) + c * sums.curvature
+        if len(self.trail) == 1:
+            self.curvature = curvature
+        step, drift = -np.linalg.solve(curvature, np.column_stack([gradient, c * sums.drift])).T
         settled = -gradient @ step <= max(excess, _NOISE * objective)
         if settled and self._sharp_enough(objective, excess):
             intercept = self.center[-1] + weights[-1] - self.center[:-1] @ coefficients
@@ -123,7 +137,8 @@ class _Descent:
                 intercept += (sums.room_above - sums.room_below) / 2
             self._finish(coefficients, intercept, objective)
         else:
-            self.trail.append(_Point(weights + step, width * _NARROWING if settled else width))
+            narrower = width * _NARROWING if settled else width
+            self.trail.append(_Point(weights + step + drift * (narrower - width), narrower))
             self.to_beat = objective + excess
 
     def _sharp_enough(self, objective: float, excess: float) -> bool:
@@ -134,18 +149,25 @@ class _Descent:
         return narrow and 2 * excess <= tolerance * objective
 
     def _first_point(self) -> _Point:
-        """Where to start, smoothed about as widely as predictions can be expected to move."""
+        """Where to start, smoothed about as widely as predictions can be expected to move.
+
+        After an elimination, the last fit's curvature tells how the other features make up for the dropped.
+        """
         start, coefficients = self.task.start, self.task.starting_coefficients()
         if start is None:
             return _Point(np.append(coefficients, 0.0), self.revenue_deviation)
         mean_prediction = start.intercept + self.cities.mean[list(start.features)] @ start.coefficients
-        dropped = np.where(np.isin(start.features, self.task.features), 0.0, start.coefficients)
-        width = max(self.cities.deviation(start.features, dropped), 1e-4 * self.revenue_deviation)
-        return _Point(np.append(coefficients, mean_prediction - self.center[-1]), width)
+        weights = np.append(start.coefficients, mean_prediction - self.center[-1])
+        kept = np.append(np.isin(start.features, self.task.features), True)
+        change = np.where(kept, 0.0, -weights)
+        change[kept] = np.linalg.solve(start.curvature[np.ix_(kept, kept)], -start.curvature[kept] @ change)
+        width = max(self.cities.deviation(start.features, change[:-1]), 1e-4 * self.revenue_deviation)
+        return _Point((weights + change)[kept], width)
 
     def _finish(self, coefficients: np.ndarray, intercept: float, objective: float) -> None:
         held_out, features, _ = self.task
-        self.result = LinearFit(held_out, features, coefficients, float(intercept), float(objective))
+        figures = float(intercept), float(objective), self.curvature
+        self.result = LinearFit(held_out, features, coefficients, *figures)
 
 
 def _measure_all(probes: Sequence[_Probe], block: Block) -> list[_Sums]:
@@ -163,20 +185,16 @@ def _measure(probe: _Probe, block: Block) -> _Sums:
     weights, widths = zip(*probe.trail)
     errors = block.revenue[fitted] - probe.center[-1] - np.array(weights) @ design.T
     hinges = _SIDES * errors[:, None, :] - probe.epsilon
-    hinge = hinges[-1]
-
-    def excess(width: float) -> float:
-        return (width**2 / (np.sqrt(hinge**2 + width**2) + np.abs(hinge))).sum() / 2
-
-    length = np.sqrt(hinge**2 + widths[-1] ** 2)
-    bend = (1 - _slope_estimates(hinges, widths) * hinge / length) / length
+    hinge, width, slopes = hinges[-1], widths[-1], _slope_estimates(hinges, widths)
+    length = np.sqrt(hinge**2 + width**2)
+    bend = (1 - slopes * hinge / length) / length
     bent = design * np.sqrt(np.maximum(bend, 0.0).sum(axis=0) / 2)[:, None]
     turns = _SIDES * hinge
     return _Sums(
         loss=np.maximum(hinge, 0.0).sum(),
-        excess=excess(widths[-1]),
-        previous_excess=excess(widths[-2:][0]),
+        excess=(width**2 / (length + np.abs(hinge))).sum() / 2,
         gradient=-(_SIDES * hinge / length).sum(axis=0) @ design / 2,
+        drift=(_SIDES * slopes * width / length**2).sum(axis=0) @ design / 2,
         curvature=bent.T @ bent,
         turns_above=int((turns > 0).sum()),
         room_above=turns.min(where=turns > 0, initial=np.inf),
@@ -187,11 +205,12 @@ def _measure(probe: _Probe, block: Block) -> _Sums:
 def _slope_estimates(hinges: np.ndarray, widths: Sequence[float]) -> np.ndarray:
     """Each hinge's expected slope at the optimum, from -1 for flat to 1 for steep.
 
-    They are replayed from the points visited, so tasks keep no state that a lost executor would take along.
+    They are replayed from the last few points, so tasks keep no state that a lost executor would take along.
     """
     slopes = hinges[0] / np.sqrt(hinges[0] ** 2 + widths[0] ** 2)
-    for hinge, following, width in zip(hinges, hinges[1:], widths):
+    for hinge, following, width, narrower in zip(hinges, hinges[1:], widths, widths[1:]):
         length = np.sqrt(hinge**2 + width**2)
-        proposed = (hinge + (1 - slopes * hinge / length) * (following - hinge)) / length
+        stretch = (hinge * (following - hinge) + width * (narrower - width)) / length
+        proposed = (following - slopes * stretch) / length
         slopes = np.clip(proposed, 0.01 * slopes - 0.99, 0.01 * slopes + 0.99)
     return slopes

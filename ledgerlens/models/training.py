@@ -34,6 +34,8 @@ class LinearFit:
     coefficients: np.ndarray
     intercept: float
     objective: float
+    # Of the objective in the coefficients and the intercept, where a solver keeps it for a refit.
+    curvature: np.ndarray | None = None
 
 
 class FitTask(NamedTuple):

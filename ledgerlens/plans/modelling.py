@@ -65,7 +65,10 @@ def rbf_svr_model(
     gamma: float | None = None,
     landmarks: int | None = None,
 ) -> DataFrame:
-    """Each training city's revenue as predicted by support vector regression on a Gaussian kernel."""
+    """Each training city's revenue as predicted by support vector regression on a Gaussian kernel.
+
+    The kernel is approximated from ``landmarks`` cities, and from more where that is not close enough.
+    """
     training = Market(spark, data_dir, layout).training
     return scoring.kernel_predictions(training, LinearSvr(c, epsilon), gamma, landmarks)
 
@@ -103,21 +106,11 @@ def ridge_feature_count_selection(
 
 
 def lasso_svr_feature_count_selection(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    layout: StoreLayout = STANDARD_LAYOUT,
-    drop_share: float = 0.0,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: StoreLayout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Choose how many statistics the lasso and the linear support vector model keep, and write them.
-
-    The support vector model is refitted once per statistic. Each objective is reached to four digits
-    rather than eight, which halves the passes over the cities. For a very large study, a ``drop_share``
-    of 0.2 drops a fifth of the statistics per step, and scores only those counts.
-    """
-    estimators = {"lasso": Lasso(), "linear_svr": LinearSvr(tolerance=1e-4)}
-    training = Market(spark, data_dir, layout).training
-    selection = studies.feature_count_selection(training, estimators, drop_share)
+    """Choose how many statistics the lasso and the linear support vector model keep, and write them."""
+    estimators = {"lasso": Lasso(), "linear_svr": LinearSvr()}
+    selection = studies.feature_count_selection(Market(spark, data_dir, layout).training, estimators)
     Outputs(spark, out_dir).write("selected_statistics", selection.statistics)
     return selection.scores
 

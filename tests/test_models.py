@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 
 from ledgerlens.definitions import definition
 from ledgerlens.jobs import JOBS
+from ledgerlens.models import kernel as kernel_models
 from ledgerlens.models import scoring, studies
 from ledgerlens.models.least_squares import Lasso, Ridge
 from ledgerlens.models.svr import LinearSvr
@@ -20,7 +21,7 @@ from ledgerlens.policy import StoreLayout
 from ledgerlens.session import concurrently
 from tests import brute_force
 from tests.builders import city_sheet, store_sheet, write_tables
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 MODELS = {
     "ridge": (Ridge(), brute_force.ridge),
@@ -179,6 +180,20 @@ def test_kernel_model_learns_a_curve_from_far_more_cities_than_landmarks(table_o
     assert fitted(table, LinearSvr())[1].r2 < 0.05
 
 
+def test_landmarks_are_added_until_an_interaction_is_fitted_like_the_exact_model(table_of, monkeypatch):
+    features = np.random.default_rng(4).choice([-0.5, 0.5], (1500, 30))
+    revenue = 100 + 40 * features[:, 0] * features[:, 1]
+    table, kernel = table_of(features, revenue), brute_force.gaussian_kernel(features)
+    weights, intercept = brute_force.kernel_svr(kernel, revenue)
+    exact, rows = kernel @ weights + intercept, sorted(scoring.kernel_predictions(table, LinearSvr()).collect())
+    assert np.sqrt(np.mean(([row.predicted for row in rows] - exact) ** 2)) <= 0.01 + 0.05 * exact.std()
+    assert rows[0].r2 == pytest.approx(brute_force.r2(revenue, exact), abs=0.02)
+
+    monkeypatch.setattr(kernel_models, "MAX_LANDMARKS", 128)
+    with pytest.raises(ArithmeticError, match="128 landmarks"):
+        studies.compare_models(table)
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_elimination_drops_the_weakest_feature_each_time(cities, model):
     estimator, solve = MODELS[model]
@@ -211,8 +226,8 @@ def test_model_comparison_matches_brute_force_in_every_fold(cities):
     assert_same_rows(studies.compare_models(cities.table), expected, tolerance=1e-3)
 
 
-@pytest.mark.parametrize("model", ["ridge", "lasso"])
-def test_feature_count_is_chosen_on_held_out_halves(many, model):
+@pytest.mark.parametrize(("model", "tolerance"), [("ridge", 1e-7), ("lasso", 1e-7), ("linear_svr", 1e-5)])
+def test_feature_count_is_chosen_on_held_out_halves(many, model, tolerance):
     estimator, solve = MODELS[model]
     selection = studies.feature_count_selection(many.table, {model: estimator})
     first_half = np.arange(len(many.revenue)) < (len(many.revenue) + 1) // 2
@@ -220,16 +235,11 @@ def test_feature_count_is_chosen_on_held_out_halves(many, model):
     means = np.mean([first, second], axis=0)
     chosen = int(means.round(9).argmax()) + 1
     expected = [(model, n, *scores, n == chosen) for n, scores in enumerate(zip(first, second, means), 1)]
-    assert_same_rows(selection.scores, expected, tolerance=1e-7)
+    assert_same_rows(selection.scores, expected, tolerance)
     *_, (kept, _, _) = brute_force.eliminate(solve, many.features, many.revenue, down_to=chosen)
     assert_same_rows(selection.statistics, [(model, many.table.statistics[column]) for column in kept])
 
 
-def test_coarse_elimination_scores_few_counts(many):
-    scores = studies.feature_count_selection(many.table, {"ridge": Ridge()}, drop_share=0.5).scores
-    assert sorted(row.n_features for row in scores.collect()) == [1, 2, 3, 6, 12, 24, 47, 94]
-
-
 def test_count_selection_finds_the_planted_statistics(spark, tmp_path):
     chance = np.random.default_rng(2)
     values = chance.uniform(size=(400, 8))
@@ -300,6 +310,49 @@ def test_prospects_are_scored_from_the_saved_model(spark, many, larger_sample_di
     assert_same_rows(rescored, expected[:1])
 
 
+def test_each_job_runs_its_own_study_and_writes_its_side_outputs(spark, few, sample_dir, tmp_path):
+    fit, ranks, table = "statistic coefficient intercept n_cities", "statistic selected ranking coefficient", few.table
+    jobs = {
+        "ridge_model": (f"{fit} r2", partial(studies.coefficients, table, Ridge())),
+        "lasso_model": (f"{fit} objective r2", partial(studies.coefficients, table, Lasso())),
+        "linear_svr_model": (f"{fit} objective r2", partial(studies.coefficients, table, LinearSvr())),
+        "rbf_svr_model": ("city revenue predicted r2", partial(scoring.kernel_predictions, table, LinearSvr())),
+        "ridge_feature_elimination": (f"{ranks} r2", partial(studies.feature_elimination, table, Ridge())),
+        "lasso_feature_elimination": (
+            f"{ranks} objective r2",
+            partial(studies.feature_elimination, table, Lasso()),
+        ),
+        "svr_feature_elimination": (
+            f"{ranks} n_selected objective r2",
+            partial(studies.feature_elimination, table, LinearSvr()),
+        ),
+        "ridge_feature_count_selection": (
+            "n_features r2_first r2_second mean_r2 chosen",
+            lambda: studies.feature_count_selection(table, {"ridge": Ridge()}).scores,
+        ),
+        "compare_models": ("model stage fold n_scored n_features r2", partial(studies.compare_models, table)),
+        "penalty_search": ("model alpha_power n_folds mean_r2 worst_r2 best", partial(studies.penalty_search, table)),
+        "held_out_residuals": (
+            "city fold revenue predicted residual shortfall_rank",
+            partial(scoring.held_out_residuals, table, Ridge()),
+        ),
+    }
+
+    def run(name: str):
+        writes = name in ("compare_models", "ridge_feature_count_selection")
+        result, (columns, study) = JOBS[name](spark, sample_dir, *[str(tmp_path)] * writes), jobs[name]
+        assert result.columns == columns.split() and not result.isEmpty()
+        assert_same_rows(result, study().select(*result.columns), tolerance=1e-4)
+        return result
+
+    results = dict(zip(jobs, concurrently(spark, *(partial(run, name) for name in jobs))))
+    excluded = spark.read.parquet(str(tmp_path / "excluded_statistics"))
+    assert not excluded.isEmpty()
+    assert_matches_sql(excluded, definition("excluded_features"), sample_dir)
+    chosen = results["ridge_feature_count_selection"].where("chosen").first().n_features
+    assert spark.read.parquet(str(tmp_path / "selected_statistics")).count() == chosen
+
+
 def test_no_cities_give_no_rows(spark, empty_dir):
     jobs = [partial(job, spark, empty_dir) for job in JOBS.values() if job.__module__ == modelling.__name__]
     assert all(result.isEmpty() for result in concurrently(spark, *jobs))
