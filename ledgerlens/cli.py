@@ -67,7 +67,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
         return
     command.add_argument(
         flag,
-        type=date.fromisoformat if kind is date else kind,
+        type=date.fromisoformat if kind is date else getattr(kind, "parse", kind),
         nargs="*" if isinstance(default, tuple) else None,
         default=default,
         help="default: %(default)s",

@@ -17,3 +17,8 @@ def months_apart(earlier: str, later: str) -> str:
 def midnight(day: date) -> str:
     """The start of a day as a literal, so that comparing a timestamp with it needs no cast."""
     return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
+
+
+def epoch_seconds(moment: str) -> str:
+    """Whole seconds since the start of 1970, on a clock that is never changed."""
+    return f"(((unix_date(date({moment})) * 24L + hour({moment})) * 60 + minute({moment})) * 60 + second({moment}))"

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def loose_vendor_id(vendor_id: str) -> str:
-    """A vendor ID without outer spaces and leading zeros, its ASCII letters in upper case."""
-    return f"trim(LEADING '0' FROM translate(trim({vendor_id}), '{ascii_lowercase}', '{ascii_uppercase}'))"
+def loose_code(code: str) -> str:
+    """A vendor ID or other code without outer spaces and leading zeros, its ASCII letters in upper case."""
+    return f"trim(LEADING '0' FROM translate(trim({code}), '{ascii_lowercase}', '{ascii_uppercase}'))"
 
 
 @F.pandas_udf(StringType())

@@ -14,6 +14,7 @@ from ledgerlens.operators.sizing import (
     MEGABYTE,
     broadcast_threshold,
     estimated_bytes,
+    needs_shuffle,
     scanned_bytes,
     shuffle_partitions,
 )
@@ -43,6 +44,9 @@ def lookup_join(
     its share of the facts would fill; only the lookup rows of those keys are repeated. The salt comes
     from a row's input partition and its ``spread_by`` columns, so a retried task routes every row as before.
 
+    Spark moves no filter past the salt, so filter the facts first. Facts that come out of a shuffle are not
+    searched for hot keys, which would run that shuffle twice; where grouping leaves such keys, store it first.
+
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -51,7 +55,7 @@ def lookup_join(
         broadcast_limit = broadcast_threshold(facts.sparkSession)
     if estimated_bytes(lookup) <= broadcast_limit:
         lookup = F.broadcast(lookup)
-    elif shares := hot_keys(facts, keys):
+    elif not needs_shuffle(facts) and (shares := hot_keys(facts, keys)):
         _log.info("Salting %d hot values of %s", len(shares), ", ".join(keys))
         facts, lookup = _salted(facts, lookup, keys, shares, spread_by)
         keys = [*keys, "_salt"]

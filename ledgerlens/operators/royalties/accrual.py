@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from ledgerlens.functions.expressions import one_of
 from ledgerlens.functions.money import by_tax_class, share, usd_amount
 from ledgerlens.operators.joins import lookup_join
-from ledgerlens.operators.royalties.sales import spread_sales
 from ledgerlens.operators.sizing import MEGABYTE
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 
@@ -65,13 +64,13 @@ def accrue_at_contract_rates(
     policy: RoyaltyPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Like :func:`accrue`, but taxed at each contract's own rates, so that no tax regime is needed."""
-    matched = with_fx(with_contract(with_region(spread_sales(sales), regions), periods), fx_rates)
+    matched = with_fx(with_contract(with_region(sales, regions), periods), fx_rates)
     return value_sales(matched, contract_tax_rate(policy))
 
 
 def with_terms(sales: DataFrame, lookups: Lookups) -> DataFrame:
     """Add region, contract and tax rates: all that valuing a sale needs but the exchange rate."""
-    placed = with_region(spread_sales(sales), lookups.regions)
+    placed = with_region(sales, lookups.regions)
     return with_tax_rates(with_contract(placed, lookups.periods), lookups.regimes)
 
 

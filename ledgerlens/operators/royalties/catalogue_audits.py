@@ -6,25 +6,42 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import months_apart
 from ledgerlens.functions.expressions import all_present, exprs, so_far, sums, totals
-from ledgerlens.functions.names import loose_vendor_id
+from ledgerlens.functions.names import loose_code
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.royalties.accrual import with_region
 from ledgerlens.operators.royalties.contracts import RIGHT, contract_bounds, contract_periods, coverage
 from ledgerlens.operators.royalties.ledger import ACCOUNT, cost_entries
+from ledgerlens.operators.sizing import shuffle_partitions
 from ledgerlens.sources.storage import materialize
 
+_SALES_PER_PORTION = 10_000
 _N_MONTHS = f"{months_apart('first_month', 'last_month')} + 1"
 
 
-def sales_without_metadata(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The vendor ID of each sale that the catalogue does not list."""
-    return _unlisted(sales, catalogue, spread_by="sale_ts").select("vendor_id")
+def films_sold(sales: DataFrame) -> DataFrame:
+    """Each ``vendor_id`` with its ``n_sales``: all that the two checks below need of the sales."""
+    return sales.groupBy("vendor_id").agg(*exprs("count(*) AS n_sales"))
 
 
-def titles_without_sales(catalogue: DataFrame, sales: DataFrame) -> DataFrame:
-    """The vendor ID of each catalogue row whose film has no sale."""
-    return _unlisted(catalogue, sales, spread_by="start_date").select("vendor_id")
+def sales_without_metadata(sold: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The vendor ID of each sale that the catalogue does not list, from :func:`films_sold`.
+
+    An ID is repeated in portions, so that many tasks share an unlisted hit.
+    """
+    listed = catalogue.selectExpr("vendor_id AS listed_id").distinct()
+    return (
+        sold.join(listed, exprs("vendor_id <=> listed_id"), "left_anti")
+        .selectExpr("vendor_id", f"explode(sequence(n_sales, 1, -{_SALES_PER_PORTION})) AS remaining")
+        .repartition(shuffle_partitions(sold.sparkSession), "vendor_id", "remaining")
+        .selectExpr(f"explode(array_repeat(vendor_id, int(least(remaining, {_SALES_PER_PORTION})))) AS vendor_id")
+    )
+
+
+def titles_without_sales(catalogue: DataFrame, sold: DataFrame) -> DataFrame:
+    """The vendor ID of each catalogue row that is not among :func:`films_sold`. A missing ID counts as one."""
+    unsold = lookup_join(catalogue, sold, ["vendor_id"], "left_anti", nulls_match=True, spread_by=["start_date"])
+    return unsold.select("vendor_id")
 
 
 def missing_vendor_ids(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -33,12 +50,12 @@ def missing_vendor_ids(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
         *exprs("count(*) AS n_sales", "min(sale_ts) AS first_sale_ts", "max(sale_ts) AS last_sale_ts")
     )
     listed = catalogue.selectExpr("vendor_id AS listed_id").distinct()
-    suggestions = listed.groupBy(*exprs(f"{loose_vendor_id('listed_id')} AS loose_id")).agg(
+    suggestions = listed.groupBy(*exprs(f"{loose_code('listed_id')} AS loose_id")).agg(
         *exprs("min(listed_id) AS likely_vendor_id")
     )
     return (
         sold.join(listed, exprs("vendor_id <=> listed_id"), "left_anti")
-        .join(suggestions, exprs(f"{loose_vendor_id('vendor_id')} = loose_id"), "left")
+        .join(suggestions, exprs(f"{loose_code('vendor_id')} = loose_id"), "left")
         .drop("loose_id")
     )
 
@@ -73,6 +90,7 @@ def sales_outside_contract(sales: DataFrame, regions: DataFrame, periods: DataFr
 
 def contract_overlaps(periods: DataFrame) -> DataFrame:
     """Longest runs of months in which two or more contracts hold the same film and region."""
+    periods = materialize(periods)
     shared = coverage(contracts=periods).selectExpr(
         "*", f"count_if(contracts < 2) {so_far(RIGHT, 'first_month')} AS run"
     )
@@ -121,7 +139,7 @@ def costs_without_contract(costs: DataFrame, periods: DataFrame) -> DataFrame:
     orphans = orphans.where("fed IS NULL")
     for flag, keys in {"title_known": ["title"], "holder_known": ["title", "rights_holder"]}.items():
         known = periods.selectExpr(*keys, f"true AS {flag}").distinct()
-        orphans = lookup_join(orphans, known, keys, "left", spread_by=ACCOUNT)
+        orphans = orphans.join(known, keys, "left")
     reason = """CASE WHEN holder_known THEN 'other_region'
                      WHEN title_known THEN 'other_holder'
                      ELSE 'unknown_title' END"""
@@ -139,16 +157,10 @@ def title_identity_groups(*tables: DataFrame) -> DataFrame:
     roots = connected_components(id_links, "vendor_id", "node")
 
     ids = links.selectExpr("vendor_id AS node").distinct()
-    members = titles.unionByName(ids, allowMissingColumns=True)
+    members = materialize(titles.unionByName(ids, allowMissingColumns=True))
     members = lookup_join(members, roots, ["node"], "left", spread_by=["title"])
     members = materialize(members.selectExpr("title", "coalesce(root, node) AS group_vendor_id"))
     sizes = members.groupBy("group_vendor_id").agg(
         *exprs("count_if(title IS NULL) AS n_vendor_ids", "count(title) AS n_titles")
     )
     return lookup_join(members.where("title IS NOT NULL"), sizes, ["group_vendor_id"], spread_by=["title"])
-
-
-def _unlisted(rows: DataFrame, listing: DataFrame, spread_by: str) -> DataFrame:
-    """Rows whose vendor ID is in no row of ``listing``. A missing ID counts as an ID."""
-    listed = listing.select("vendor_id").distinct()
-    return lookup_join(rows, listed, ["vendor_id"], "left_anti", nulls_match=True, spread_by=[spread_by])

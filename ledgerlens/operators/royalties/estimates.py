@@ -1,22 +1,16 @@
-"""Approximate answers from mergeable sketches, whose size does not grow with the number of sales."""
+"""Answers from mergeable summaries, which are far smaller than the sales."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import all_present, exprs, in_order, literal, sums
-from ledgerlens.operators.joins import lookup_join
-from ledgerlens.sources.storage import checkpoint, materialize
+from ledgerlens.operators.quantiles import exact_quantiles
 
 # 2^14 registers give a standard error of 0.8%.
 _FILM_SKETCH_BITS = 14
 _QUANTILE_GROUP = ("region", "provider", "sale_year")
-_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most 1 / 2000 of the group.
-_QUANTILE_ACCURACY = 2000
-# The quantile sketch holds doubles, which keep all six places of an amount below this.
-_EXACT_AS_DOUBLE = 10**9
+_PERCENTS = {"p10": 10, "p50": 50, "p90": 90, "p99": 99}
 # A frequent-items sketch of this size is off by at most 3.5 / 4096 of the rows it has seen.
 _TRACKED_IDS = 3000
 _ID_SHARDS = 32
@@ -43,28 +37,13 @@ def active_films(sketches: DataFrame, first_day: date) -> DataFrame:
 
 
 def revenue_quantiles(accrual: DataFrame) -> DataFrame:
-    """Quantiles of net revenue per sale, by region, provider and year. Each is an amount that occurs."""
-    sales = accrual.where("net_revenue IS NOT NULL").selectExpr("*", "year(sale_month) AS sale_year")
-    shares = ", ".join(map(str, _QUANTILES.values()))
-    sketch = f"percentile_approx(net_revenue, array({shares}), {_QUANTILE_ACCURACY}) AS quantiles"
-    named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(_QUANTILES))
-    groups = sales.groupBy(*_QUANTILE_GROUP).agg(*exprs("count(*) AS accrual_rows", sketch))
-    estimates = checkpoint(groups.selectExpr("* EXCEPT (quantiles)", *named))
-    if estimates.where(" OR ".join(f"abs({name}) >= {_EXACT_AS_DOUBLE}" for name in _QUANTILES)).isEmpty():
-        return estimates
-    return _restore_digits(estimates, sales)
-
+    """Quantiles of net revenue per sale, by region, provider and year. Each is an amount that occurs.
 
-def _restore_digits(estimates: DataFrame, sales: DataFrame) -> DataFrame:
-    """Replace each estimate that the sketch has rounded to a double with an amount that rounds the same."""
-    huge = sales.where(f"abs(net_revenue) >= {_EXACT_AS_DOUBLE}")
-    by_double = huge.groupBy(*_QUANTILE_GROUP, *exprs("double(net_revenue) AS rounded"))
-    amounts = materialize(by_double.agg(*exprs("min(net_revenue) AS amount")))
-    for name in _QUANTILES:
-        keyed = estimates.selectExpr("*", f"double({name}) AS rounded")
-        matched = lookup_join(keyed, amounts, [*_QUANTILE_GROUP, "rounded"], "left", nulls_match=True)
-        estimates = matched.withColumn(name, F.coalesce("amount", name)).drop("rounded", "amount")
-    return estimates
+    Sales have few distinct amounts, so counting those is as cheap as a sketch, which would round them.
+    """
+    sales = accrual.where("net_revenue IS NOT NULL").selectExpr("*", "year(sale_month) AS sale_year")
+    quantiles = exact_quantiles(sales, _QUANTILE_GROUP, "net_revenue", _PERCENTS)
+    return quantiles.withColumnRenamed("n_rows", "accrual_rows")
 
 
 def heavy_films(sales: DataFrame, places: int = 20) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import month_start, months_apart
-from ledgerlens.functions.expressions import all_present, exprs, one_of, so_far, sums
+from ledgerlens.functions.expressions import all_present, exprs, one_of, sums
 from ledgerlens.functions.money import tax_class
 from ledgerlens.operators.joins import lookup_join
+from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.feeds import SALE_FIELDS
-from ledgerlens.sources.storage import checkpoint, materialize
+from ledgerlens.sources.storage import materialize
 
 _SALE_TIMES = ("min(sale_ts) AS first_sale_ts", "max(sale_ts) AS last_sale_ts")
 # Sales that agree in these should cost about the same.
@@ -76,7 +77,8 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
         "*", "year(sale_ts) AS sale_year", "abs(royalty_price) AS price"
     )
     far = f"price > {factor} * median_price OR {factor} * price < median_price"
-    medians = materialize(_median_prices(priced))
+    medians = exact_quantiles(priced, _PRICE_PEERS, "price", {"median_price": 50})
+    medians = materialize(medians.withColumnRenamed("n_rows", "n_peers"))
     return lookup_join(priced, medians, _PRICE_PEERS, where=far, spread_by=["sale_ts"]).select(
         "feed",
         "vendor_id",
@@ -88,29 +90,3 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
         "median_price",
         "n_peers",
     )
-
-
-def _median_prices(priced: DataFrame) -> DataFrame:
-    """The exact lower median of each peer group, from a count per distinct price.
-
-    It first finds the band of 100 that holds the median, then the price within that band. A price has
-    eight digits and four places, so neither window can exceed a million rows, whatever the data.
-    """
-    counts = checkpoint(priced.groupBy(*_PRICE_PEERS, "price").count())
-    counts = counts.selectExpr("*", "price div 100 AS band")
-    middle_bands = (
-        counts.groupBy(*_PRICE_PEERS, "band")
-        .agg(*exprs("sum(count) AS in_band"))
-        .selectExpr(
-            "*",
-            f"sum(in_band) {so_far(_PRICE_PEERS, 'band')} - in_band AS below",
-            f"sum(in_band) OVER (PARTITION BY {', '.join(_PRICE_PEERS)}) AS n_peers",
-        )
-        .where("2 * below < n_peers AND 2 * (below + in_band) >= n_peers")
-    )
-    return (
-        counts.join(middle_bands, [*_PRICE_PEERS, "band"])
-        .selectExpr("*", f"below + sum(count) {so_far(_PRICE_PEERS, 'price')} AS place")
-        .where("2 * (place - count) < n_peers AND 2 * place >= n_peers")
-        .selectExpr(*_PRICE_PEERS, "price AS median_price", "n_peers")
-    )

@@ -118,7 +118,7 @@ def resent_royalties(
     sales: DataFrame, lookups: Lookups, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Per feed, holder and month, what was accrued on sales that an earlier delivery had already brought."""
-    sent_again = resends(sales.selectExpr("*", "1L AS copies"))
+    sent_again = materialize(resends(sales.selectExpr("*", "1L AS copies")))
     amounts = (f"sum(copies * {amount}) AS {amount}" for amount in ("net_revenue", "royalty"))
     monthly = accrue(sent_again, lookups, policy).groupBy("feed", "rights_holder", "sale_month")
     return monthly.agg(*exprs("sum(copies) AS accrual_rows", *amounts))

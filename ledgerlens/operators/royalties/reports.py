@@ -74,4 +74,4 @@ def control_totals(reports: Mapping[str, DataFrame], columns: Mapping[str, str |
             f"{literal(name)} AS report", "count(*) AS row_count", f"{total} AS control_total"
         )
 
-    return reduce(DataFrame.union, map(describe, reports))
+    return reduce(DataFrame.union, map(describe, columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerlens.functions.expressions import exprs, sums
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.sources.feeds import SALE_FIELDS
-from ledgerlens.sources.storage import checkpoint, materialize
+from ledgerlens.sources.storage import Workspace, materialize
 
 # Rows that agree in these report the same sale. The time leads because it tells most sales apart.
 SALE_KEY = ("sale_ts", "sale_month", "feed", *(field for field in SALE_FIELDS if field != "sale_ts"))
@@ -18,13 +18,14 @@ SALE_KEY = ("sale_ts", "sale_month", "feed", *(field for field in SALE_FIELDS if
 
 def resends(reports: DataFrame) -> DataFrame:
     """The reports that came after their sale's earliest delivery."""
-    return _deliveries_of_resent(reports, _sales(reports)).where("is_resend").drop("is_resend")
+    resent = materialize(_sales(reports).where("resent"))
+    return _deliveries_of(reports, resent).where("is_resend").drop("is_resend")
 
 
-def split_resends(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_resends(reports: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The first reports, and the resends."""
-    sales = checkpoint(_sales(reports))
-    deliveries = materialize(_deliveries_of_resent(reports, sales))
+    sales = work.store(_sales(reports))
+    deliveries = work.store(_deliveries_of(reports, work.store(sales.where("resent"))))
     sent_once = sales.where("NOT resent").selectExpr(*SALE_KEY, "first_at AS received_at", "copies")
     first_of_many = deliveries.where("NOT is_resend").drop("is_resend")
     return sent_once.unionByName(first_of_many), deliveries.where("is_resend").drop("is_resend")
@@ -35,9 +36,9 @@ def _sales(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*SALE_KEY).agg(*exprs(*times, *sums("copies")))
 
 
-def _deliveries_of_resent(reports: DataFrame, sales: DataFrame) -> DataFrame:
+def _deliveries_of(reports: DataFrame, resent: DataFrame) -> DataFrame:
     """Copies per delivery, which only the few sales with several deliveries need."""
-    resent = materialize(sales.where("resent").select(*SALE_KEY, "first_at"))
+    resent = resent.select(*SALE_KEY, "first_at")
     return (
         lookup_join(reports, resent, SALE_KEY, nulls_match=True, spread_by=["received_at"])
         .groupBy(*SALE_KEY, "received_at", *exprs("received_at > first_at AS is_resend"))

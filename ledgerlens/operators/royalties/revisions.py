@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import midnight
-from ledgerlens.functions.expressions import all_present, exprs, literal, sums, totals
+from ledgerlens.functions.expressions import all_present, exprs, sums, totals
 from ledgerlens.functions.money import payment
 from ledgerlens.operators.royalties.accrual import Lookups, regime_tax_rate, value_sales, with_fx, with_terms
 from ledgerlens.operators.royalties.ledger import ACCOUNT_SO_FAR, LEDGER_KEY, cost_entries, royalty_entries
@@ -16,22 +16,28 @@ _RATE_KEY = ["currency", "rate_month"]
 
 
 def restate_ledger(accrual: DataFrame, costs: DataFrame, close: date) -> DataFrame:
-    """Ledger rows before ``close`` that change once sales received from that day on are counted.
+    """Ledger rows that change once sales received from ``close`` on are counted.
+
+    ``accrual`` and ``costs`` are those dated before the close.
+    """
+    entries = royalty_entries(accrual, f"received_at >= {midnight(close)} AS added").unionByName(
+        cost_entries(costs).selectExpr("*", "false AS added"), allowMissingColumns=True
+    )
+    compared = compare_ledgers(entries, "bool_and(added) AS is_new")
+    return compared.where("is_new OR stated_royalty != restated_royalty OR adjustment != 0")
+
+
+def compare_ledgers(entries: DataFrame, *figures: str) -> DataFrame:
+    """Per account and month: ``figures``, and royalty and payment without and with the ``added`` entries.
 
     The stated and the restated ledger are carried side by side through one aggregation and one window.
     """
-    entries = royalty_entries(accrual, f"received_at >= {midnight(close)} AS late")
-    monthly = (
-        entries.unionByName(cost_entries(costs).selectExpr("*", "false AS late"), allowMissingColumns=True)
-        .where(f"ledger_month < {literal(close)}")
-        .groupBy(*LEDGER_KEY)
-        .agg(
-            *exprs(
-                *totals("recoupable"),
-                "bool_and(late) AS is_new",
-                "coalesce(sum(IF(late, NULL, royalty)), 0) AS stated_royalty",
-                "coalesce(sum(royalty), 0) AS restated_royalty",
-            )
+    monthly = entries.groupBy(*LEDGER_KEY).agg(
+        *exprs(
+            *figures,
+            *totals("recoupable"),
+            "coalesce(sum(IF(added, NULL, royalty)), 0) AS stated_royalty",
+            "coalesce(sum(royalty), 0) AS restated_royalty",
         )
     )
     changes = {side: f"recoupable + {side}_royalty" for side in ("stated", "restated")}
@@ -39,9 +45,8 @@ def restate_ledger(accrual: DataFrame, costs: DataFrame, close: date) -> DataFra
     payments = (f"{payment(f'{side}_balance', change)} AS {side}_payment" for side, change in changes.items())
     return (
         monthly.selectExpr("*", *balances)
-        .selectExpr(*LEDGER_KEY, "is_new", "stated_royalty", "restated_royalty", *payments)
+        .selectExpr("* EXCEPT (recoupable, stated_balance, restated_balance)", *payments)
         .selectExpr("*", "restated_payment - stated_payment AS adjustment")
-        .where("is_new OR stated_royalty != restated_royalty OR adjustment != 0")
     )
 
 

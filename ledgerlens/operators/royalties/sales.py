@@ -1,15 +1,16 @@
 """From partner feeds to the one sales table that everything else reads."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import midnight, month_start
 from ledgerlens.functions.expressions import literal, recode
-from ledgerlens.operators.sizing import fan_out
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
-from ledgerlens.sources.feeds import SALE_FIELDS, Feed
+from ledgerlens.session import concurrently
+from ledgerlens.sources.csv_files import read_csv_table
+from ledgerlens.sources.feeds import SALE_FIELDS, Feed, FeedLocation, feed_named
 
 
 def conform_feed(rows: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -18,9 +19,16 @@ def conform_feed(rows: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataF
     return rows.selectExpr(f"{literal(feed.name)} AS feed", *fields, *keep)
 
 
-def union_feeds(feeds: Mapping[Feed, DataFrame], keep: Sequence[str] = ("received_at",)) -> DataFrame:
+def union_feeds(feeds: Iterable[tuple[Feed, DataFrame]], keep: Sequence[str] = ("received_at",)) -> DataFrame:
     """All rows of all feeds, conformed. Equal rows stay, since they can be separate sales."""
-    return reduce(DataFrame.unionByName, (conform_feed(rows, feed, keep) for feed, rows in feeds.items()))
+    return reduce(DataFrame.unionByName, (conform_feed(rows, feed, keep) for feed, rows in feeds))
+
+
+def read_csv_feeds(spark: SparkSession, deliveries: Sequence[FeedLocation], *keep: str) -> DataFrame:
+    """The conformed sales of CSV deliveries, read by their original headers."""
+    feeds = [feed_named(layout) for layout, _ in deliveries]
+    reads = (partial(read_csv_table, spark, folder, feed.schema) for feed, (_, folder) in zip(feeds, deliveries))
+    return union_feeds(zip(feeds, concurrently(spark, *reads)), keep)
 
 
 def drop_zero(rows: DataFrame, amount: str) -> DataFrame:
@@ -34,11 +42,6 @@ def clean_sales(conformed: DataFrame, policy: RoyaltyPolicy = STANDARD_POLICY) -
     return drop_zero(recent, "royalty_price").selectExpr("*", f"{month_start('sale_ts')} AS sale_month")
 
 
-def spread_sales(sales: DataFrame) -> DataFrame:
-    """Let all cores share the matching and valuing of even a small delivery."""
-    return fan_out(sales, "sale_month", "vendor_id")
-
-
 def _sale_field(feed: Feed, name: str) -> str:
     if name in feed.constants:
         return literal(feed.constants[name])

@@ -3,7 +3,7 @@
 Unpacked pieces carry their file's headers, so validating and typing them needs no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -13,13 +13,11 @@ from ledgerlens.functions.cells import as_typed_amount, as_typed_month, cell_as
 from ledgerlens.functions.expressions import array_of, exprs, labels_met, literal, one_of
 from ledgerlens.functions.money import recoupable_cost
 from ledgerlens.operators.joins import lookup_join
-from ledgerlens.operators.ordering import number_rows
 from ledgerlens.operators.royalties.sales import union_feeds
-from ledgerlens.operators.sizing import fan_out
 from ledgerlens.sources import schemas
 from ledgerlens.sources.feeds import FEEDS
 from ledgerlens.sources.schemas import TableSchema
-from ledgerlens.sources.storage import checkpoint, materialize
+from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.workbooks import unpack_workbooks
 
 
@@ -65,12 +63,19 @@ class Sheet:
             .selectExpr("file_id", "row_no", *keep, *picks)
         )
 
+    @property
+    def values(self) -> dict[str, str]:
+        """For each column that the sheet gives, its value in terms of the cell of the same name."""
+        return {
+            column.name: self.readers.get(column.name, cell_as(column.name, column.data_type))
+            for column in self.schema.fields
+            if column in self.schema.delivered or column.name in self.positions
+        }
+
     def typed(self, pieces: DataFrame, *keep: str) -> DataFrame:
         """The rows of :meth:`cells` in the table's column types."""
-        values = {column.name: cell_as(column.name, column.data_type) for column in self.schema.fields}
-        names = [*(column.name for column in self.schema.delivered), *self.positions]
-        converted = (f"{self.readers.get(name, values[name])} AS {name}" for name in names)
-        return self.cells(pieces, *keep).selectExpr(f"* EXCEPT ({', '.join(names)})", *converted)
+        converted = (f"{value} AS {name}" for name, value in self.values.items())
+        return self.cells(pieces, *keep).selectExpr(f"* EXCEPT ({', '.join(self.values)})", *converted)
 
 
 _COST_AMOUNTS = ("encoding_usd", "media_usd")
@@ -90,15 +95,6 @@ RECOUPABLE_SHEET = Sheet(
 )
 # What routine deliveries must hold.
 DELIVERED_SHEETS = (*SALES_SHEETS.values(), CURRENCY_SHEET, RECOUPABLE_SHEET)
-# What books kept wholly in Excel must hold.
-ALL_SHEETS = (
-    *DELIVERED_SHEETS,
-    Sheet("lookup", schemas.TITLE_CONTRACTS, "Titles"),
-    Sheet("lookup", schemas.COUNTRY_REGIONS, "Regions"),
-    Sheet("lookup", schemas.TAX_REGIMES, "Regime"),
-    Sheet("market", schemas.CITY_STATISTICS, "Cities", positions={"stat_value": 4}),
-    Sheet("market", schemas.STORE_MEASURES, "Stores", positions={"measure_value": 3}),
-)
 
 
 class Imported(NamedTuple):
@@ -110,12 +106,16 @@ class Imported(NamedTuple):
 class Delivery:
     """Delivered workbooks, read and validated once however many results are taken from them.
 
-    A file must have all ``sheets`` of its kind, or nothing is imported from it. A resent file counts again.
+    A file must have all ``required`` sheets of its kind, or nothing is imported from it. A resent file counts
+    again. Only the cells of the ``wanted`` sheets are stored; None stands for all tabs.
     """
 
-    def __init__(self, files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS):
-        self._pieces = checkpoint(_validated(unpack_workbooks(fan_out(files, "file_id")), sheets))
-        self._accepted = self._pieces.where("status = 'ok'")
+    def __init__(
+        self, files: DataFrame, wanted: Iterable[Sheet] | None, required: Sequence[Sheet] = DELIVERED_SHEETS
+    ):
+        tabs = None if wanted is None else {(sheet.file_kind, sheet.name) for sheet in wanted}
+        self._pieces = materialize(_validated(unpack_workbooks(files, tabs), required))
+        self.accepted = self._pieces.where("status = 'ok'")
         self._files = self._pieces.where("tab IS NULL").drop("tabs", "tab", "chunk")
 
     def validation(self) -> DataFrame:
@@ -126,10 +126,6 @@ class Delivery:
             "file_id", "status", "missing_headers", "nullif(original, file_id) AS copy_of"
         )
 
-    def kinds(self) -> set[str]:
-        """The kinds of which a file passed validation."""
-        return {kind for (kind,) in self._accepted.select("file_kind").distinct().collect()}
-
     def quarantine(self) -> DataFrame:
         """The files that failed validation, whole, with the reason."""
         return self._files.where("status != 'ok'").drop("digest")
@@ -146,15 +142,15 @@ class Delivery:
 
     def sales(self) -> DataFrame:
         """The sales of all feeds in the shared schema, each with its ``file_id`` and ``row_no``."""
-        feeds = {feed: sheet.typed(self._accepted) for feed, sheet in SALES_SHEETS.items()}
+        feeds = ((feed, sheet.typed(self.accepted)) for feed, sheet in SALES_SHEETS.items())
         conformed = union_feeds(feeds, keep=["file_id", "row_no"])
         return conformed.selectExpr("file_id", "row_no", "* EXCEPT (file_id, row_no)")
 
     def costs(self) -> Imported:
         """Cost rows with their total, and the amount texts that could not be read as numbers."""
-        costs = RECOUPABLE_SHEET.typed(self._accepted).selectExpr("*", f"{recoupable_cost()} AS recoupable")
+        costs = RECOUPABLE_SHEET.typed(self.accepted).selectExpr("*", f"{recoupable_cost()} AS recoupable")
         unread = (
-            RECOUPABLE_SHEET.cells(self._accepted)
+            RECOUPABLE_SHEET.cells(self.accepted)
             .unpivot(["file_id", "row_no"], list(_COST_AMOUNTS), "amount", "cell")
             .where(f"cell.text_value IS NOT NULL AND {as_typed_amount('cell', schemas.COST)} IS NULL")
         )
@@ -169,23 +165,11 @@ class Delivery:
                 "rate": "(exchange_rate > 0) IS NOT TRUE",
             }
         )
-        updates = CURRENCY_SHEET.typed(self._accepted, "received_at", "to_json(cells) AS as_typed")
+        updates = CURRENCY_SHEET.typed(self.accepted, "received_at", "to_json(cells) AS as_typed")
         updates = updates.selectExpr("*", f"array_join({faults}, '|') AS invalid")
         valid = updates.where("invalid = ''").drop("as_typed", "invalid")
         return Imported(valid, updates.where("invalid != ''"))
 
-    def table(self, sheet: Sheet) -> DataFrame:
-        """A sheet as its input table, with the columns that say where each row came from."""
-        rows = sheet.typed(
-            self._accepted,
-            "received_at",
-            "file_name AS source_file",
-            "substring_index(file_name, '.xlsx', 1) AS report_file",
-        )
-        if "row_ord" in sheet.schema.required:
-            rows = number_rows(rows, "row_ord", "source_file", "file_id", "row_no").rows
-        return rows.select(*sheet.schema.required)
-
 
 def _validated(pieces: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     """Add each file's status and digest, and keep the bytes of failed files only."""

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.storage import listed_files
-
 MEGABYTE = 1 << 20
 
 
@@ -28,13 +26,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def fan_out(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread a small input over all cores ahead of work that is costly per row.
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether any one partition of the rows takes all of the input. Broadcast lookups do not count."""
+
+    def shuffles(step) -> bool:
+        name, inputs = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan":
+            return shuffles(step.initialPlan())
+        if name.endswith("Exchange"):
+            return name == "Exchange"
+        return any(shuffles(inputs.apply(index)) for index in range(inputs.size()))
 
-    Spark cuts files no finer than 4 MB, which leaves cores idle on a day's delivery. Larger inputs, or
-    more files, give enough splits already, and a tiny input is not worth a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if MEGABYTE < scanned_bytes(rows) < cores * 4 * MEGABYTE and len(listed_files(rows)) < cores:
-        return rows.repartition(cores, *by)
-    return rows
+    return shuffles(rows._jdf.queryExecution().executedPlan())

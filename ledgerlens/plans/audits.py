@@ -16,17 +16,19 @@ def provider_inventory(
     spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """The providers in each feed before cleaning, showing which have no tax class."""
-    return feed_audits.provider_inventory(Books(spark, data_dir).conformed, policy)
+    return feed_audits.provider_inventory(Books(spark, data_dir, policy).conformed, policy)
 
 
-def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_delivery_profile(
+    spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY
+) -> DataFrame:
     """Each delivery's size and its incomplete, free, refunded and late rows."""
-    return feed_audits.delivery_profile(Books(spark, data_dir).conformed)
+    return feed_audits.delivery_profile(Books(spark, data_dir, policy).conformed)
 
 
-def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_sales(spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY) -> DataFrame:
     """Sales that a feed reports more than once, all of which the close pays for."""
-    return feed_audits.repeated_sales(Books(spark, data_dir).conformed)
+    return feed_audits.repeated_sales(Books(spark, data_dir, policy).conformed)
 
 
 def report_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

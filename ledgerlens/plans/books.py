@@ -10,10 +10,9 @@ from ledgerlens.operators.royalties.ledger import ledger_entries, recoupment_led
 from ledgerlens.operators.royalties.sales import clean_sales, union_feeds
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources import schemas
-from ledgerlens.sources.feeds import FEEDS
+from ledgerlens.sources.feeds import feed_named
 from ledgerlens.sources.tables import Tables
 
-FEED_TABLES = tuple(feed.schema for feed in FEEDS)
 LOOKUP_TABLES = (schemas.COUNTRY_REGIONS, schemas.TITLE_CONTRACTS, schemas.TAX_REGIMES, schemas.FX_RATES)
 
 
@@ -23,14 +22,19 @@ class Books:
     def __init__(self, spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY):
         self.tables = Tables(spark, data_dir)
         self.policy = policy
-        self._feed_tables = FEED_TABLES
+        self.feeds = [feed_named(name) for name in policy.feeds]
+        self._feed_tables = {feed.schema for feed in self.feeds}
 
     def with_sales(self, conformed: DataFrame) -> "Books":
         """Books in which these sales take the place of the folder's feeds, which then need not exist."""
         books = Books(self.tables.spark, self.tables.folder, self.policy)
-        books.tables, books.conformed, books._feed_tables = self.tables, conformed, ()
+        books.tables, books.conformed, books._feed_tables = self.tables, conformed, set()
         return books
 
+    def where(self, condition: str) -> "Books":
+        """Books of only some sales. A filter given here reaches the scans; one on the accrual may not."""
+        return self.with_sales(self.conformed.where(condition))
+
     @property
     def catalogue(self) -> DataFrame:
         return self.tables.read(schemas.TITLE_CONTRACTS)
@@ -58,8 +62,12 @@ class Books:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        self.tables.open(*FEED_TABLES)
-        return union_feeds({feed: self.tables.read(feed.schema) for feed in FEEDS})
+        return self.feed_rows("received_at")
+
+    def feed_rows(self, *keep: str) -> DataFrame:
+        """All rows of the feeds in the shared schema, with these further columns."""
+        self.tables.open(*self._feed_tables)
+        return union_feeds(((feed, self.tables.read(feed.schema)) for feed in self.feeds), keep)
 
     @cached_property
     def sales(self) -> DataFrame:

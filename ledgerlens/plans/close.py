@@ -1,14 +1,20 @@
 """The royalty close, as a whole and step by step. A rerun into the same folder replaces what was written."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.royalties import catalogue_audits, contracts, feed_audits, ledger, reports
 from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL
-from ledgerlens.operators.sizing import fan_out
+from ledgerlens.operators.royalties.sales import read_csv_feeds
 from ledgerlens.plans.books import LOOKUP_TABLES, Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
+from ledgerlens.session import concurrently
+from ledgerlens.sources.feeds import FeedLocation
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import RECOUPABLE_COSTS
+from ledgerlens.sources.storage import materialize
 
 # The reports of a close, and the column that each one's control total adds up.
 CONTROL_COLUMNS = {
@@ -35,38 +41,39 @@ def royalty_run(
     seen, contract months, accrual detail, ledger entries and USD ledger are kept as Parquet for
     inspection. Later steps read what earlier ones wrote, so no sale is matched or valued twice.
     """
-    workings = Outputs(spark, out_dir)
-    published = Outputs(spark, workings.folder, report_format)
     books = Books(spark, data_dir, policy)
-    books.tables.open(*LOOKUP_TABLES, RECOUPABLE_COSTS)
-    books = books.with_sales(conformed_sales(spark, data_dir, workings.folder, reuse_staged))
-
-    accrual = workings.write_all(
-        royalty_accrual=books.accrual.select(*ACCRUAL_DETAIL),
-        contract_months=contracts.contract_months(books.periods),
-        provider_inventory=feed_audits.provider_inventory(books.conformed, policy),
-    )["royalty_accrual"]
-    entries = ledger.ledger_entries(accrual, books.costs)
-    posted = workings.write_all(recoupment_ledger=ledger.recoupment_ledger(entries), ledger_entries=entries)
-    balance = ledger.with_payouts(posted["recoupment_ledger"], books.fx_rates, policy.payout_currencies)
-    written = published.write_all(
-        accrual_summary=reports.accrual_summary(accrual),
-        royalty_balance=balance,
-        recoupable_report=reports.recoupable_report(books.costs),
-        title_running_totals=reports.title_running_totals(accrual),
-        sales_without_metadata=catalogue_audits.sales_without_metadata(books.sales, books.catalogue),
-        titles_without_sales=catalogue_audits.titles_without_sales(books.catalogue, books.sales),
-    )
-    return workings.write("control_totals", reports.control_totals(written, CONTROL_COLUMNS))
+    return _close(books, lambda: books.conformed, Outputs(spark, out_dir, report_format), reuse_staged)
+
+
+def csv_royalty_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: Sequence[FeedLocation] = (),
+    policy: RoyaltyPolicy = STANDARD_POLICY,
+    reuse_staged: bool = False,
+    report_format: str = "parquet",
+) -> DataFrame:
+    """Run the whole close on CSV deliveries, with the lookups in ``data_dir``.
+
+    Each of the ``deliveries`` is a layout and a folder, on the command line LAYOUT=FOLDER; one listed twice
+    counts twice. By default they are the subfolders of ``data_dir`` that are named after the feeds.
+    """
+    deliveries = deliveries or [FeedLocation(feed, f"{data_dir}/{feed}") for feed in policy.feeds]
+    load = partial(read_csv_feeds, spark, deliveries)
+    return _close(Books(spark, data_dir, policy), load, Outputs(spark, out_dir, report_format), reuse_staged)
 
 
 def conformed_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse_staged: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reuse_staged: bool = False,
+    policy: RoyaltyPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Stage all feeds in one schema. With ``reuse_staged``, an earlier copy is taken and no feed is read."""
-    return Outputs(spark, out_dir).stage(
-        "conformed_sales", lambda: fan_out(Books(spark, data_dir).conformed, "received_at"), reuse_staged
-    )
+    books = Books(spark, data_dir, policy)
+    return Outputs(spark, out_dir).stage("conformed_sales", lambda: books.conformed, reuse_staged)
 
 
 def clean_sales(
@@ -148,7 +155,7 @@ def sales_without_metadata(
 ) -> DataFrame:
     """Write the vendor ID of every sale that the catalogue does not list."""
     books = Books(spark, data_dir, policy)
-    unlisted = catalogue_audits.sales_without_metadata(books.sales, books.catalogue)
+    unlisted = catalogue_audits.sales_without_metadata(catalogue_audits.films_sold(books.sales), books.catalogue)
     return Outputs(spark, out_dir).write("sales_without_metadata", unlisted)
 
 
@@ -157,5 +164,50 @@ def titles_without_sales(
 ) -> DataFrame:
     """Write the vendor ID of every catalogue row that never sold."""
     books = Books(spark, data_dir, policy)
-    unsold = catalogue_audits.titles_without_sales(books.catalogue, books.sales)
+    unsold = catalogue_audits.titles_without_sales(books.catalogue, catalogue_audits.films_sold(books.sales))
     return Outputs(spark, out_dir).write("titles_without_sales", unsold)
+
+
+def _close(books: Books, load: Callable[[], DataFrame], published: Outputs, reuse_staged: bool) -> DataFrame:
+    """Stage the sales, then write the reports. Steps that do not wait for one another run side by side."""
+    spark, policy = published.spark, books.policy
+    workings, written = Outputs(spark, published.folder), {}
+    books.tables.open(*LOOKUP_TABLES, RECOUPABLE_COSTS)
+    staged, periods = concurrently(
+        spark, partial(workings.stage, "conformed_sales", load, reuse_staged), partial(materialize, books.periods)
+    )
+    books = books.with_sales(staged)
+    books.periods = periods
+
+    def publish(**outputs: DataFrame) -> None:
+        written.update(published.write_all(**outputs))
+
+    def check_sales() -> None:
+        sold = materialize(catalogue_audits.films_sold(books.sales))
+        publish(
+            sales_without_metadata=catalogue_audits.sales_without_metadata(sold, books.catalogue),
+            titles_without_sales=catalogue_audits.titles_without_sales(books.catalogue, sold),
+            recoupable_report=reports.recoupable_report(books.costs),
+        )
+        workings.write_all(
+            contract_months=contracts.contract_months(periods),
+            provider_inventory=feed_audits.provider_inventory(staged, policy),
+        )
+
+    def recoup(accrual: DataFrame) -> None:
+        entries = ledger.ledger_entries(accrual, books.costs)
+        posted = workings.write_all(recoupment_ledger=ledger.recoupment_ledger(entries), ledger_entries=entries)
+        balance = ledger.with_payouts(posted["recoupment_ledger"], books.fx_rates, policy.payout_currencies)
+        publish(royalty_balance=balance)
+
+    def account_for_sales() -> None:
+        accrual = workings.write("royalty_accrual", books.accrual.select(*ACCRUAL_DETAIL))
+        concurrently(
+            spark,
+            lambda: recoup(accrual),
+            lambda: publish(accrual_summary=reports.accrual_summary(accrual)),
+            lambda: publish(title_running_totals=reports.title_running_totals(accrual)),
+        )
+
+    concurrently(spark, account_for_sales, check_sales)
+    return workings.write("control_totals", reports.control_totals(written, CONTROL_COLUMNS))

@@ -8,20 +8,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.expressions import one_of
+from ledgerlens.operators.conversion import BOOK_SHEETS, Conversion
 from ledgerlens.operators.royalties.accrual import AMOUNTS
-from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals, control_totals
-from ledgerlens.operators.royalties.sales import union_feeds
-from ledgerlens.operators.sheets import ALL_SHEETS, Delivery
+from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
+from ledgerlens.operators.royalties.sales import read_csv_feeds
+from ledgerlens.operators.sheets import RECOUPABLE_SHEET, SALES_SHEETS, Delivery, Sheet
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
 from ledgerlens.sources.batch_tables import AppendTable
-from ledgerlens.sources.csv_files import read_csv_table
-from ledgerlens.sources.feeds import FEEDS, SALE_COLUMNS
+from ledgerlens.sources.feeds import SALE_COLUMNS, FeedLocation
 from ledgerlens.sources.outputs import Outputs
-from ledgerlens.sources.schemas import MissingColumnError
+from ledgerlens.sources.schemas import BOOK_FILES
 from ledgerlens.sources.storage import materialize
-from ledgerlens.sources.workbooks import read_workbook_folder, workbook_files
+from ledgerlens.sources.workbooks import workbook_files
 
 
 def workbook_cells(
@@ -36,7 +37,7 @@ def workbook_cells(
 
     Files that cannot be read are listed in ``unreadable_files`` and do not stop the job.
     """
-    delivery = Delivery(workbook_files(spark, data_dir, workbook_dir))
+    delivery = Delivery(workbook_files(spark, data_dir, workbook_dir), wanted=None)
     unreadable = delivery.quarantine().where("error IS NOT NULL").select("file_id", "file_name", "error")
     Outputs(spark, out_dir).write("unreadable_files", unreadable)
     return delivery.cell_values(0 if first_sheet else sheet)
@@ -46,7 +47,7 @@ def workbook_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workbook_dir: str | None = None
 ) -> DataFrame:
     """Check each workbook's sheets and headers and find resends. Failed files go to ``quarantined_files``."""
-    delivery = Delivery(workbook_files(spark, data_dir, workbook_dir))
+    delivery = Delivery(workbook_files(spark, data_dir, workbook_dir), wanted=())
     Outputs(spark, out_dir).write("quarantined_files", delivery.quarantine())
     return delivery.validation()
 
@@ -64,7 +65,7 @@ def workbook_sales_import(
     files = workbook_files(spark, data_dir, workbook_dir).where("file_kind != 'lookup'")
     if earlier_runs := table.batches():
         files = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-    delivery = Delivery(files)
+    delivery = Delivery(files, SALES_SHEETS.values())
     concurrently(
         spark,
         partial(outputs.write, "quarantined_files", delivery.quarantine()),
@@ -77,7 +78,8 @@ def workbook_cost_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workbook_dir: str | None = None
 ) -> DataFrame:
     """Write the costs of all valid lookup workbooks, and to ``unread_amounts`` texts that are no amount."""
-    costs = Delivery(workbook_files(spark, data_dir, workbook_dir).where("file_kind = 'lookup'")).costs()
+    files = workbook_files(spark, data_dir, workbook_dir).where("file_kind = 'lookup'")
+    costs = Delivery(files, [RECOUPABLE_SHEET]).costs()
     written = Outputs(spark, out_dir).write_all(imported_costs=costs.rows, unread_amounts=costs.rejects)
     return written["imported_costs"]
 
@@ -93,8 +95,10 @@ def workbook_accrual_run(
 
     Files that fail validation go to ``quarantined_files``.
     """
-    delivery = Delivery(workbook_files(spark, data_dir, workbook_dir).where("file_kind != 'lookup'"))
+    files = workbook_files(spark, data_dir, workbook_dir).where("file_kind != 'lookup'")
+    delivery = Delivery(files, SALES_SHEETS.values())
     books = Books(spark, data_dir, policy).with_sales(materialize(delivery.sales()))
+    books = books.where(one_of("feed", policy.feeds))
     written = Outputs(spark, out_dir).write_all(
         workbook_accrual=accrual_totals(books.accrual, ACCOUNT_MONTH, ["units", *AMOUNTS]),
         quarantined_files=delivery.quarantine(),
@@ -102,27 +106,32 @@ def workbook_accrual_run(
     return written["workbook_accrual"]
 
 
-def convert_workbooks(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Turn books kept wholly in Excel into a folder of tables that every other job can read.
+def convert_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, workbook_dir: str | None = None
+) -> DataFrame:
+    """Turn books kept wholly in Excel into a folder of the ten tables that the other jobs read.
 
-    ``data_dir`` has xlsx files in any of the subfolders 'apple', 'cable', 'google', 'lookup' (tabs Titles,
-    Regions, Currency, Recoupable and Regime) and 'market' (tabs Cities and Stores). A missing tab or
-    header is an error. Tables for which there is no workbook are left as they are. Returns the number of
-    rows in each table written.
+    The files, in ``book_files`` or ``workbook_dir``, are of the kinds 'apple', 'cable', 'google', 'lookup'
+    (tabs Titles, Regions, Currency, Recoupable and Regime) and 'market' (tabs Cities and Stores). All ten
+    tables are replaced, even by empty ones. Files that fail validation go to ``quarantined_files``, and values
+    that fit no column type to ``unread_cells``. Returns control totals per table, file and column.
     """
-    delivery = Delivery(read_workbook_folder(spark, data_dir), ALL_SHEETS)
-    if failed := delivery.quarantine().drop("file_bytes").first():
-        details = failed.missing_headers or failed.error or ""
-        raise MissingColumnError(f"{failed.file_name} cannot be converted: {failed.status} {details}")
-    if not (kinds := delivery.kinds()):
-        raise FileNotFoundError(f"{data_dir} holds no xlsx files")
-    sheets = (sheet for sheet in ALL_SHEETS if sheet.file_kind in kinds)
-    tables = {f"{sheet.schema.name}.parquet": delivery.table(sheet) for sheet in sheets}
-    written = Outputs(spark, out_dir).write_all(**tables)
-    return control_totals(written, dict.fromkeys(written)).selectExpr("report AS table_name", "row_count")
-
-
-def csv_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conformed sales with their remarks, from CSV files in the subfolders 'apple', 'cable' and 'google'."""
-    reads = (partial(read_csv_table, spark, f"{data_dir}/{feed.name}", feed.schema) for feed in FEEDS)
-    return union_feeds(dict(zip(FEEDS, concurrently(spark, *reads))), keep=["remark"])
+    conversion = Conversion(workbook_files(spark, data_dir, workbook_dir, BOOK_FILES))
+    outputs = Outputs(spark, out_dir)
+
+    def write_table(sheet: Sheet) -> None:
+        outputs.write(f"{sheet.schema.name}.parquet", conversion.table(sheet))
+
+    def write_reports() -> DataFrame:
+        return outputs.write_all(
+            conversion_totals=conversion.control_totals(),
+            unread_cells=conversion.unread_cells(),
+            quarantined_files=conversion.delivery.quarantine(),
+        )["conversion_totals"]
+
+    return concurrently(spark, write_reports, *(partial(write_table, sheet) for sheet in BOOK_SHEETS))[0]
+
+
+def csv_feed_import(spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY) -> DataFrame:
+    """Conformed sales with their remarks, from CSV files in subfolders that are named after the feeds."""
+    return read_csv_feeds(spark, [FeedLocation(feed, f"{data_dir}/{feed}") for feed in policy.feeds], "remark")

@@ -1,27 +1,33 @@
 """Keeping closed books current: new deliveries, a new period, late sales and revised exchange rates."""
 
-from datetime import date, datetime
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import midnight
-from ledgerlens.functions.expressions import exprs, literal, sums
+from ledgerlens.functions.expressions import literal, one_of, sums
 from ledgerlens.functions.money import MONEY
-from ledgerlens.operators.royalties import ledger, revisions
+from ledgerlens.operators.royalties import ledger, recovery, revisions
+from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL, sheet_join
+from ledgerlens.operators.royalties.deliveries import DELIVERY_FILE, delivery_files, new_delivery_files
 from ledgerlens.operators.royalties.ledger import BY_ACCOUNT
+from ledgerlens.operators.royalties.reconciliation import reconcile_sales
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
-from ledgerlens.operators.sheets import Delivery, Imported
+from ledgerlens.operators.sheets import CURRENCY_SHEET, Delivery, Imported
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
-from ledgerlens.sources.batch_tables import UpsertTable
+from ledgerlens.sources.batch_tables import AppendTable, UpsertTable, part_by_month
 from ledgerlens.sources.outputs import Outputs
+from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.workbooks import workbook_files
 
 # The first day after the last closed year.
 PERIOD_START = date(2016, 1, 1)
 
-_BATCH_NUMBER = "%Y%m%d%H%M%S%f"
+# A batch is numbered as its year times this, plus the number of the run.
+_RUNS = 10**6
+_DELIVERY_COLUMNS = "feed STRING, received_at TIMESTAMP_NTZ, file_name STRING, n_rows BIGINT, merged_as BIGINT"
 _MERGED_COLUMNS = (
     "region STRING, rights_holder STRING, title STRING, sale_month DATE, accrual_rows BIGINT, units BIGINT, "
     f"net_revenue {MONEY}, royalty {MONEY}, first_batch INT, last_batch INT"
@@ -33,26 +39,37 @@ def incremental_accrual_merge(
 ) -> DataFrame:
     """Merge new deliveries, late sales included, into stored totals per account and month.
 
-    The new deliveries of each year form a batch, recorded under the time of its last one. A later run
-    skips what is recorded, and continues a year that was not over. All batches are accrued in one pass
-    and then merged in order.
+    The new deliveries of each year form a batch. Their files are recorded in ``deliveries`` beforehand, and
+    count as applied once that batch is merged; so they may turn up in any order, and a run may stop anywhere.
+    Of applied files only ``received_at`` is read again. All batches are accrued in one pass.
     """
-    books, path = Books(spark, data_dir, policy), Outputs(spark, out_dir).path("accrual_by_account")
-    table = UpsertTable(spark, path, _MERGED_COLUMNS, [*BY_ACCOUNT, "sale_month"], cluster_by="sale_month")
-    pending = " AND ".join(["true", *map(_received_outside, table.batches())])
-    year, amounts = "year(received_at) AS year", ["units", "net_revenue", "royalty"]
-    accrual = books.accrual.where(pending).selectExpr("*", year)
+    books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
+    key, amounts = [*BY_ACCOUNT, "sale_month"], ["units", "net_revenue", "royalty"]
+    table = UpsertTable(spark, outputs.path("accrual_by_account"), _MERGED_COLUMNS, key, part_by_month(key[-1]))
+    record = AppendTable(spark, outputs.path("deliveries"), _DELIVERY_COLUMNS)
+
+    rows = books.feed_rows("received_at", "_metadata.file_name")
+    applied = record.read().where(one_of("merged_as", table.batches()))
+    pending = materialize(new_delivery_files(delivery_files(rows), applied))
+    years, earliest, unclear = pending.selectExpr(
+        "collect_set(year(received_at))", "min(received_at)", "min(IF(unclear, file_name, NULL))"
+    ).first()
+    if unclear:
+        raise ValueError(f"{unclear} changes a delivery that is merged already; start afresh in a new folder")
+    if not years:
+        return table.read()
+
+    run = len(record.batches())
+    record.write(run, pending.selectExpr("*", f"year(received_at) * {_RUNS}L + {run} AS merged_as"))
+    sales = sheet_join(rows.where(f"received_at >= TIMESTAMP_NTZ '{earliest}'"), pending, DELIVERY_FILE, "left_semi")
+    accrual = books.with_sales(sales).accrual.selectExpr("*", "year(received_at) AS year")
     additions = accrual_totals(accrual, ["year", *ACCOUNT_MONTH], amounts)
-    batches, staged = concurrently(
-        spark,
-        books.conformed.where(pending).groupBy(*exprs(year)).agg(*exprs("max(received_at)")).collect,
-        lambda: Outputs(spark).write("additions", additions, partition_by=["year"]),
-    )
+    staged = Outputs(spark).write("additions", additions, partition_by=["year"])
     span = ("min(first_batch) AS first_batch", "max(last_batch) AS last_batch")
-    for _, last_delivery in sorted(batches):
-        rows = staged.where(f"year = {last_delivery.year}")
-        rows = rows.selectExpr("* EXCEPT (year)", "year AS first_batch", "year AS last_batch")
-        table.merge(int(last_delivery.strftime(_BATCH_NUMBER)), rows, *sums("accrual_rows", *amounts), *span)
+    for year in sorted(years):
+        batch = staged.where(f"year = {year}")
+        batch = batch.selectExpr("* EXCEPT (year)", "year AS first_batch", "year AS last_batch")
+        table.merge(year * _RUNS + run, batch, *sums("accrual_rows", *amounts), *span)
     return table.read()
 
 
@@ -64,7 +81,7 @@ def close_period(
     cut: date = PERIOD_START,
 ) -> DataFrame:
     """Write ``balances_before_<cut>``: each account's balance from all earlier sales and costs."""
-    entries = _entries(Books(spark, data_dir, policy), "<", cut)
+    entries = ledger.ledger_entries(*_dated(Books(spark, data_dir, policy), None, cut))
     return Outputs(spark, out_dir).write(f"balances_before_{cut}", ledger.closing_balances(entries))
 
 
@@ -74,16 +91,22 @@ def continue_period(
     out_dir: str,
     policy: RoyaltyPolicy = STANDARD_POLICY,
     cut: date = PERIOD_START,
+    until: date | None = None,
 ) -> DataFrame:
     """Continue the ledger from the balances stored for ``cut``, without any earlier sale or cost.
 
-    Writes the new period's ledger, and ``closing_balances`` for all accounts, idle ones too.
+    Writes the new period as ``ledger_from_<cut>``, and closing balances for all accounts, idle ones too. With
+    ``until``, the period ends before that day and the next can start from them. Otherwise it takes all later
+    entries, and they are called ``closing_balances``.
     """
+    if until and until <= cut:
+        raise ValueError(f"a period that starts on {cut} cannot end before {until}")
     outputs = Outputs(spark, out_dir)
     opening = spark.read.parquet(outputs.path(f"balances_before_{cut}"))
-    entries = _entries(Books(spark, data_dir, policy), ">=", cut)
-    continued = outputs.write("continued_ledger", ledger.continue_ledger(entries, opening))
-    outputs.write("closing_balances", ledger.closing_balances(continued, opening))
+    entries = ledger.ledger_entries(*_dated(Books(spark, data_dir, policy), cut, until))
+    continued = outputs.write(f"ledger_from_{cut}", ledger.continue_ledger(entries, opening))
+    closing = f"balances_before_{until}" if until else "closing_balances"
+    outputs.write(closing, ledger.closing_balances(continued, opening))
     return continued
 
 
@@ -108,9 +131,30 @@ def late_sales_restatement(
     close: date = PERIOD_START,
 ) -> DataFrame:
     """Write the adjustments that sales delivered from ``close`` on make to payments stated before it."""
-    books = Books(spark, data_dir, policy)
-    adjustments = revisions.restate_ledger(books.accrual, books.costs, close)
-    return Outputs(spark, out_dir).write("adjustments", adjustments)
+    # A month counts as stated from its first day on.
+    first_open_month = (close.replace(day=1) + timedelta(days=31 if close.day > 1 else 0)).replace(day=1)
+    accrual, costs = _dated(Books(spark, data_dir, policy), None, first_open_month)
+    return Outputs(spark, out_dir).write("adjustments", revisions.restate_ledger(accrual, costs, close))
+
+
+def lost_sales_recovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RoyaltyPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Retry sales lost to misspelt codes, and write how those that now accrue change each account's payments.
+
+    A vendor ID, country or currency is repaired if just one listed code differs from it only in padding, case
+    or leading zeros. ``recovered_sales`` has the new accrual rows with both spellings, and
+    ``quarantined_sales`` the sales that stay lost. A sale that accrues as delivered is never touched.
+    """
+    books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
+    lost = materialize(reconcile_sales(books.conformed, books.lookups, policy).lost.drop("outcome", "sale_month"))
+    known = {"country_code": books.regions, "currency": books.fx_rates, "vendor_id": books.catalogue}
+    retried = books.with_sales(materialize(recovery.repair_codes(lost, **known)))
+    recovered = outputs.write_all(
+        recovered_sales=retried.accrual.select(*ACCRUAL_DETAIL, *(f"original_{name}" for name in known)),
+        quarantined_sales=reconcile_sales(retried.conformed, books.lookups, policy).lost,
+    )["recovered_sales"]
+    return outputs.write("adjustments", recovery.recovery_adjustments(books.accrual, recovered, books.costs))
 
 
 def fx_rate_upsert(
@@ -141,20 +185,18 @@ def fx_revision_impact(
     return revisions.revaluation(sales, lookups, merged, policy)
 
 
-def _received_outside(batch: int) -> str:
-    """A filter for the deliveries that a batch did not cover. Being a range, it lets scans skip files."""
-    last = datetime.strptime(f"{batch:020}", _BATCH_NUMBER)
-    return f"(received_at < {midnight(date(last.year, 1, 1))} OR received_at > TIMESTAMP_NTZ '{last}')"
-
-
 def _rate_updates(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> Imported:
     files = workbook_files(spark, data_dir, workbook_dir)
-    return Delivery(files.where("file_kind = 'lookup'")).rate_updates()
-
-
-def _entries(books: Books, comparison: str, cut: date) -> DataFrame:
-    """Ledger entries on one side of the cut. The filters are on stored columns, so they reach the scans."""
-    if cut.day != 1:
-        raise ValueError(f"a period must start on the first day of a month, not on {cut}")
-    accrual = books.accrual.where(f"sale_ts {comparison} {midnight(cut)}")
-    return ledger.ledger_entries(accrual, books.costs.where(f"cost_date {comparison} {literal(cut)}"))
+    return Delivery(files.where("file_kind = 'lookup'"), [CURRENCY_SHEET]).rate_updates()
+
+
+def _dated(books: Books, start: date | None, until: date | None) -> tuple[DataFrame, DataFrame]:
+    """The accrual and the costs of a period. The filters are on stored columns, so they reach the scans."""
+    costs = books.costs
+    for comparison, day in {">=": start, "<": until}.items():
+        if day and day.day != 1:
+            raise ValueError(f"a period must start on the first day of a month, not on {day}")
+        if day:
+            books = books.where(f"sale_ts {comparison} {midnight(day)}")
+            costs = costs.where(f"cost_date {comparison} {literal(day)}")
+    return books.accrual, costs

@@ -18,8 +18,12 @@ class RoyaltyPolicy:
     now_tax_providers: tuple[str, ...] = ("NET NOW",)
     # Currencies in which the balance report repeats each USD payment.
     payout_currencies: tuple[str, ...] = ("BRL", "MXN")
+    # The sales feeds to read. One that is left out need not exist.
+    feeds: tuple[str, ...] = ("apple", "cable", "google")
 
     def __post_init__(self):
+        if not self.feeds:
+            raise ValueError("feeds must name at least one feed")
         codes = self.payout_currencies
         if len(set(codes)) < len(codes) or not all(re.fullmatch("[A-Z]{3}", code) for code in codes):
             raise ValueError(f"payout_currencies must be distinct codes such as 'BRL', not {codes!r}")

@@ -7,10 +7,11 @@ stored all of a batch or none of it, and a batch offered again is ignored. One j
 
 import logging
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.expressions import exprs, in_order, one_of
@@ -20,15 +21,26 @@ from ledgerlens.sources.storage import matching_paths
 _log = logging.getLogger(__name__)
 
 
+def part_by_month(month: str) -> str:
+    return f"coalesce(year({month}) * 100 + month({month}), 0)"
+
+
+def part_by_hash(keys: Sequence[str], parts: int) -> str:
+    return f"pmod(xxhash64({', '.join(keys)}), {parts})"
+
+
 class _Commit(NamedTuple):
     version: int
     batch: int
-    # Whether the folder holds the whole table, so that readers need nothing older.
-    whole: bool
 
-    @property
-    def folder(self) -> str:
-        return f"version={self.version}/batch={self.batch}/whole={self.whole:d}"
+
+class _Layer(NamedTuple):
+    """What one batch wrote of one part. If it is ``whole``, readers need nothing older of that part."""
+
+    version: int
+    batch: int
+    whole: int
+    part: int
 
 
 class AppendTable:
@@ -52,36 +64,39 @@ class AppendTable:
         if any(commit.batch == batch for commit in earlier):
             _log.info("Batch %d is already in %s", batch, self.path)
             return
-        version = earlier[-1].version + 1 if earlier else 0
-        commit, rows = self._prepare(_Commit(version, batch, whole=not earlier), rows, earlier)
-        writer = rows.select(*self.schema.names).write.options(**MARK_DONE)
-        writer.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
+        commit = _Commit(earlier[-1].version + 1 if earlier else 0, batch)
+        self._writer(rows).options(**MARK_DONE).mode("overwrite").parquet(self._folder(commit))
         _log.info("Applied batch %d to %s", batch, self.path)
 
-    def _prepare(self, commit: _Commit, rows: DataFrame, earlier: list[_Commit]) -> tuple[_Commit, DataFrame]:
-        return commit, rows
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.schema.names).write
 
     def _commits(self) -> list[_Commit]:
-        markers = matching_paths(self.spark, f"{self.path}/version=*/batch=*/whole=*/{DONE_MARKER}")
-        numbers = (map(int, re.findall(r"=(-?\d+)/", marker)[-3:]) for marker in markers)
-        return sorted(_Commit(version, batch, bool(whole)) for version, batch, whole in numbers)
+        return sorted(_Commit(*numbers) for numbers in self._listed(f"version=*/batch=*/{DONE_MARKER}"))
+
+    def _listed(self, pattern: str) -> list[list[int]]:
+        """The numbers in the folder names of each path that matches."""
+        paths = matching_paths(self.spark, f"{self.path}/{pattern}")
+        return [[int(number) for number in re.findall(r"=(-?\d+)", path)[-pattern.count("=") :]] for path in paths]
+
+    def _folder(self, names: _Commit | _Layer) -> str:
+        return "/".join([self.path, *(f"{name}={value}" for name, value in names._asdict().items())])
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Commit | _Layer]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long")
         reader = self.spark.read.schema(schema)
-        if commits:
+        if folders:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits)).select(*schema.names)
+        return reader.parquet(*map(self._folder, folders)).select(*schema.names)
 
 
 class UpsertTable(AppendTable):
     """A table in which a written row replaces the stored one with its key. Nulls are keys too.
 
-    A batch stores only the rows it changes, and readers take each key's newest row. After
-    ``compact_every`` batches the whole table is written anew, which bounds the versions of any key.
-
-    ``cluster_by`` names a key column of which a batch touches few values, such as a month. Looking up
-    a batch's keys then skips the files that hold none of those values.
+    ``part`` is a whole number computed from key columns, such as a month or a hash, and each part has files
+    of its own. A batch reads only the parts that it touches and stores only the rows that it changes; readers
+    take each key's newest row. A part that ``compact_every`` batches have changed is written anew with the
+    next one. The cost of a batch thus follows the parts that it touches, not the size of the table.
     """
 
     def __init__(
@@ -90,44 +105,59 @@ class UpsertTable(AppendTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        cluster_by: str | None = None,
+        part: str = "0",
         compact_every: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.cluster_by = cluster_by
+        self.part = part
         self.compact_every = compact_every
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, which has key columns, only those that agree with its rows."""
-        live = self._live(self._commits())
-        versions = self._versions(live, matching)
-        return self._newest(versions) if len(live) > 1 else versions.drop("version")
+        """The current rows; with ``matching``, only those that agree with one of its rows.
+
+        ``matching`` has key columns, among them those that the part is computed from.
+        """
+        layers = self._layers(None if matching is None else self.parts_of(matching))
+        versions = self._versions(layers, matching)
+        is_flat = len({layer.part for layer in layers}) == len(layers)
+        return versions.drop("version") if is_flat else self._newest(versions)
 
     def merge(self, batch: int, rows: DataFrame, *combine: str) -> None:
         """Write one row per key, combined with the stored row, if any, by the given aggregates."""
-        stored = self._versions(self._live(self._commits()), rows.select(*self.keys))
+        stored = self._versions(self._layers(self.parts_of(rows)), rows.select(*self.keys))
         # Ranking the new row with the stored ones lets both steps share one shuffle.
         pairs = self._newest(stored.unionByName(rows, allowMissingColumns=True), count=2)
         self.write(batch, pairs.groupBy(*self.keys).agg(*exprs(*combine)))
 
-    def _prepare(self, commit: _Commit, rows: DataFrame, earlier: list[_Commit]) -> tuple[_Commit, DataFrame]:
-        live = self._live(earlier)
-        if len(live) < self.compact_every:
-            return commit, rows
-        current = self._newest(self._scan(live).unionByName(rows, allowMissingColumns=True))
-        if self.cluster_by:
-            current = current.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
-        return commit._replace(whole=True), current
-
-    def _versions(self, live: list[_Commit], wanted: DataFrame | None) -> DataFrame:
-        rows = self._scan(live)
-        if wanted is None or not live:
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        if self.part.isdigit():
+            return {int(self.part)}
+        return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        depths = Counter(layer.part for layer in self._layers())
+        due = {part for part, depth in depths.items() if depth >= self.compact_every}
+        if due := due and due & self.parts_of(rows):
+            rows = self._newest(self._scan(self._layers(due)).unionByName(rows, allowMissingColumns=True))
+        whole = f"int({one_of(self.part, sorted(due))}) AS whole"
+        laid_out = rows.selectExpr(*self.schema.names, whole, f"{self.part} AS part")
+        if not self.part.isdigit():
+            laid_out = laid_out.hint("rebalance", "part")
+        return laid_out.write.partitionBy("whole", "part").option("partitionOverwriteMode", "static")
+
+    def _layers(self, parts: Collection[int] | None = None) -> list[_Layer]:
+        """What must be read for the current rows of some parts, or of all."""
+        commits = set(self._commits())
+        listed = (_Layer(*numbers) for numbers in self._listed("version=*/batch=*/whole=*/part=*"))
+        layers = sorted(one for one in listed if one[:2] in commits and (parts is None or one.part in parts))
+        bases = {layer.part: layer.version for layer in layers if layer.whole}
+        return [layer for layer in layers if layer.version >= bases.get(layer.part, 0)]
+
+    def _versions(self, layers: list[_Layer], wanted: DataFrame | None) -> DataFrame:
+        rows = self._scan(layers)
+        if wanted is None or not layers:
             return rows
-        if (column := self.cluster_by) in wanted.columns:
-            values = [value for (value,) in wanted.select(column).distinct().collect()]
-            listed = one_of(column, [value for value in values if value is not None])
-            rows = rows.where(f"{listed} OR {column} IS NULL" if None in values else listed)
         same = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in wanted.columns)
         return rows.alias("stored").join(wanted.alias("wanted"), exprs(same), "left_semi")
 
@@ -135,8 +165,3 @@ class UpsertTable(AppendTable):
         """Each key's newest rows. One without a version is not stored yet, and so the newest of all."""
         age = f"row_number() {in_order(self.keys, 'version DESC NULLS FIRST')} AS age"
         return rows.selectExpr("*", age).where(f"age <= {count}").drop("version", "age")
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        start = max((commit.version for commit in commits if commit.whole), default=0)
-        return [commit for commit in commits if commit.version >= start]

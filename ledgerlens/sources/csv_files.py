@@ -1,19 +1,22 @@
 """CSV that loses nothing: an empty field is null, ``""`` is empty text, and quotes hold anything."""
 
 import csv
+import io
 import re
 import uuid
-from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import literal
+from ledgerlens.session import ship_package
 from ledgerlens.sources.schemas import Field, TableSchema, require_columns
-from ledgerlens.sources.storage import listed_files
+from ledgerlens.sources.storage import file_listing, materialize, task_file_system
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 WRITE_OPTIONS = _DIALECT | {
@@ -47,33 +50,37 @@ def read_csv_table(spark: SparkSession, folder: str, schema: TableSchema) -> Dat
     grouped by their header line, and each group is scanned in its own column order. A missing required
     header, or a value that does not fit its type, is an error.
     """
-    layouts = _files_by_layout(spark, folder, schema)
+    ship_package(spark)
+    listing = file_listing(spark.read.text(str(folder)))
+    files = materialize(listing.mapInArrow(_first_lines, "path STRING, line STRING"))
+    layouts = files.groupBy("line").agg(F.min("path")).collect()
     if not layouts:
         raise FileNotFoundError(f"{folder} holds no CSV files")
-    scans = (_scan(spark, files, layout, schema) for layout, files in layouts.items())
+    scans = []
+    for line, example in layouts:
+        layout = _Layout.of(line)
+        require_columns(example, layout.headers, (field.header for field in schema.delivered))
+        paths = [str(folder)] if len(layouts) == 1 else _paths(files.where(F.col("line") == line))
+        scans.append(_scan(spark, paths, layout, schema))
     return reduce(DataFrame.unionByName, scans)
 
 
-def _files_by_layout(spark: SparkSession, folder: str, schema: TableSchema) -> dict[_Layout, list[str]]:
-    """The folder's files under their layouts: one entry per file, as in Spark's own file listing."""
-    lines = spark.read.text(folder, lineSep="\n")
-    header_lines = (
-        lines.where("_metadata.file_block_start = 0")
-        .where(F.col("value").contains(schema.delivered[0].header))
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line"))
-    )
-    line_of = {urlsplit(file).path: line for file, line in header_lines.collect()}
-    layouts = defaultdict(list)
-    for file in listed_files(lines):
-        # As a path to read, a name must be decoded, and must not be taken for a pattern.
-        path = re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file))
-        # A file without a likely header line is about to fail, and its first line says how.
-        layout = _Layout.of(line_of.get(urlsplit(file).path) or "".join(spark.read.text(path).first() or ()))
-        require_columns(file, layout.headers, (field.header for field in schema.delivered))
-        layouts[layout].append(path)
-    return layouts
+def _first_lines(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's path and first line. Spark's own readers would go on to the end of a split."""
+
+    def first_line(location: str) -> str:
+        file_system, path = task_file_system(location)
+        with io.BufferedReader(file_system.open_input_stream(path)) as file:
+            return file.readline().decode("utf-8-sig", "replace").removesuffix("\n")
+
+    for batch in listing:
+        paths = [unquote(uri) for uri in batch["uri"].to_pylist()]
+        yield pa.record_batch({"path": paths, "line": [first_line(path) for path in paths]})
+
+
+def _paths(files: DataFrame) -> list[str]:
+    """Spark must be told by name which files of a folder to scan. A name must not be taken for a pattern."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for (path,) in files.select("path").collect()]
 
 
 def _scan(spark: SparkSession, files: list[str], layout: _Layout, schema: TableSchema) -> DataFrame:

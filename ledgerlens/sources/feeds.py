@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from ledgerlens.sources.schemas import APPLE_FEED, CABLE_FEED, GOOGLE_FEED, PRICE, TableSchema
 
@@ -64,3 +65,22 @@ GOOGLE = Feed(
 )
 
 FEEDS = (APPLE, CABLE, GOOGLE)
+
+
+def feed_named(name: str) -> Feed:
+    known = {feed.name: feed for feed in FEEDS}
+    if name not in known:
+        raise ValueError(f"a feed must be one of {', '.join(known)}, not {name!r}")
+    return known[name]
+
+
+class FeedLocation(NamedTuple):
+    """Where files in the layout of the named feed are delivered."""
+
+    layout: str
+    folder: str
+
+    @classmethod
+    def parse(cls, text: str) -> "FeedLocation":
+        """From 'layout=folder'."""
+        return cls(*text.split("=", 1))

@@ -65,3 +65,7 @@ class Outputs:
             _log.info("Reusing %s", self.path(name))
             return self.spark.read.parquet(self.path(name))
         return Outputs(self.spark, self.folder).write(name, load())
+
+    def fixed_setting(self, name: str, value: int) -> int:
+        """A number that the layout of this folder depends on: ``value`` on the first run, and the same since."""
+        return self.stage(name, lambda: self.spark.range(value, value + 1, numPartitions=1), reuse=True).first()[0]

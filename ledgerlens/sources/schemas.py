@@ -139,6 +139,7 @@ CITY_STATISTICS = TableSchema(
         Field("source_file", "STRING", required=False),
         Field("city", "STRING", "City"),
         Field("statistic", "STRING", "City Statistic"),
+        Field("survey_year", "INT", required=False),
         Field("stat_value", "DOUBLE"),
     ),
 )
@@ -162,3 +163,5 @@ WORKBOOK_FILES = TableSchema(
         Field("file_bytes", "BINARY"),
     ),
 )
+# The workbooks of a firm that keeps all its books in Excel.
+BOOK_FILES = TableSchema("book_files", WORKBOOK_FILES.fields)

@@ -4,12 +4,15 @@ What is kept here outlives any executor, so a job that loses one resumes from it
 when the application ends.
 """
 
+import re
 import tempfile
 import threading
 import uuid
 from functools import cache
 from typing import Self
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,10 +72,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The URIs behind a scan. Unlike ``inputFiles`` it crosses to the JVM once, not once per file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
+def file_listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a scan, empty ones too. The names do not pass through Python."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a Python task reaches a location as Hadoop writes it: unescaped."""
+    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", location, re.DOTALL).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(use_mmap=True), path
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host or ''}{quote(path)}")
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Excel workbooks as tables. A workbook cannot be split, so reading scales by their number."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.session import ship_package
 from ledgerlens.sources import xlsx
-from ledgerlens.sources.schemas import WORKBOOK_FILES
-from ledgerlens.sources.storage import listed_files
+from ledgerlens.sources.schemas import WORKBOOK_FILES, TableSchema
+from ledgerlens.sources.storage import file_listing
 from ledgerlens.sources.tables import Tables
 
 _TAB = pa.struct({"name": pa.string(), "headers": pa.list_(pa.string())})
@@ -21,12 +22,18 @@ _ABOUT_FILE = pa.struct({"error": pa.string(), "tabs": pa.list_(_TAB)})
 _PIECE = pa.struct({"tab": pa.int32(), "chunk": pa.list_(_ROW), "file_bytes": pa.binary()})
 _CHUNK_ROWS = 256
 
+# A kind of file, and the name of one of its tabs or None for the first.
+Tab = tuple[str, str | None]
 
-def workbook_files(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
+
+def workbook_files(
+    spark: SparkSession, data_dir: str, workbook_dir: str | None = None, table: TableSchema = WORKBOOK_FILES
+) -> DataFrame:
     """Delivered workbooks, one per row: those in ``workbook_dir`` if given, else the table of them."""
     if workbook_dir:
         return read_workbook_folder(spark, workbook_dir)
-    return Tables(spark, data_dir).read(WORKBOOK_FILES)
+    # A row group may hold thousands of files, and parsing one costs far more than moving it.
+    return Tables(spark, data_dir).read(table).repartition(spark.sparkContext.defaultParallelism, "file_id")
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +49,8 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
         "content AS file_bytes",
     )
     # Spark lists empty files but does not scan them. They are failed deliveries and must be reported.
-    listing = spark.createDataFrame(listed_files(scan), "string")
-    empty = listing.selectExpr("parse_url(value, 'PATH') AS location").join(files, "location", "left_anti")
+    listing = file_listing(scan).selectExpr("parse_url(uri, 'PATH') AS location")
+    empty = listing.join(files, "location", "left_anti")
     path = "url_decode(replace(location, '+', '%2B'))"
     return files.union(empty.selectExpr("location", "localtimestamp()", "X''")).selectExpr(
         "xxhash64(location) AS file_id",
@@ -54,8 +61,8 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_workbooks(files: DataFrame) -> DataFrame:
-    """Cut the content of each file into pieces of a bounded number of rows.
+def unpack_workbooks(files: DataFrame, wanted: Collection[Tab] | None = None) -> DataFrame:
+    """Cut the ``wanted`` tabs of each file, or all, into pieces of a bounded number of rows.
 
     Every piece has its file's ``tabs``, each with its name and its headers by column, so it can be
     validated and read on its own. ``tab`` is the index of the piece's own tab, and ``chunk`` its rows with
@@ -64,17 +71,17 @@ def unpack_workbooks(files: DataFrame) -> DataFrame:
     """
     ship_package(files.sparkSession)
     content = from_arrow_schema(pa.schema([*_ABOUT_FILE, *_PIECE]))
-    return files.mapInArrow(_unpack, StructType([*files.drop("file_bytes").schema, *content]))
+    return files.mapInArrow(partial(_unpack, wanted), StructType([*files.drop("file_bytes").schema, *content]))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(wanted: Collection[Tab] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = batch.drop_columns("file_bytes")
         names = [field.name for field in (*files.schema, *_ABOUT_FILE, *_PIECE)]
         for index in range(len(batch)):
             content = batch["file_bytes"][index].as_py()
             try:
-                error, (tabs, pieces) = None, _read(content)
+                error, (tabs, pieces) = None, _read(content, batch["file_kind"][index].as_py(), wanted)
             except xlsx.DAMAGE as damage:
                 error, tabs, pieces = repr(damage), [], []
             file = [*files.slice(index, 1).columns, *pa.array([(error, tabs)], _ABOUT_FILE).flatten()]
@@ -82,12 +89,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([*file, *piece.flatten()], names=names)
 
 
-def _read(content: bytes) -> tuple[list[tuple], list[pa.StructArray]]:
+def _read(content: bytes, kind: str, wanted: Collection[Tab] | None) -> tuple[list, list[pa.StructArray]]:
     tabs, pieces = [], []
     for tab, (name, headers, rows) in enumerate(xlsx.read_sheets(content)):
         tabs.append((name, headers))
-        while chunk := [(row_no, _cells(values)) for row_no, values in islice(rows, _CHUNK_ROWS)]:
-            pieces.append(pa.array([(tab, chunk, None)], _PIECE))
+        is_wanted = wanted is None or (kind, name) in wanted or (tab == 0 and (kind, None) in wanted)
+        # Other tabs are read all the same, since damage anywhere fails the file.
+        while chunk := list(islice(rows, _CHUNK_ROWS)):
+            if is_wanted:
+                cells = [(row_no, _cells(values)) for row_no, values in chunk]
+                pieces.append(pa.array([(tab, cells, None)], _PIECE))
     return tabs, pieces
 
 

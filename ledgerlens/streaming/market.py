@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.expressions import one_of
 from ledgerlens.operators.market import correlation
 from ledgerlens.operators.market.cities import ENTRY_KEY, current_values
 from ledgerlens.operators.market.correlation import MOMENT_COLUMNS, PAIR
 from ledgerlens.plans.market import Market
 from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
-from ledgerlens.sources.batch_tables import UpsertTable
+from ledgerlens.sources.batch_tables import UpsertTable, part_by_hash
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import CITY_STATISTICS
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import Workspace, materialize
 from ledgerlens.sources.tables import Tables
 from ledgerlens.streaming.runner import catch_up, each_batch, upserting
 
-# Cities are hashed into this many shards. It is part of the stored format and must not change.
-_CITY_SHARDS = 64
 _SHARD_COLUMNS = f"measure STRING, statistic STRING, shard INT, {MOMENT_COLUMNS}"
 _RESULT_COLUMNS = "measure STRING, statistic STRING, n_cities BIGINT, r DOUBLE"
 
@@ -37,26 +36,29 @@ def stream_correlations(
     out_dir: str | None = None,
     layout: StoreLayout = STANDARD_LAYOUT,
     files_per_batch: int | None = None,
+    city_shards: int = 32,
 ) -> DataFrame:
     """Keep the correlation of every statistic with every store measure current.
 
     Moments are stored per statistic and shard of cities. A batch recomputes the shards it touches from
     their current values and merges them with the rest. Subtracting a revised value from running sums
-    would be cheaper, but one absurd entry would leave its rounding error in them for good.
+    would be cheaper, but one absurd entry would leave its rounding error in them for good. The first run
+    fixes the number of ``city_shards``; choose well more of them than a batch has cities.
     """
     market, outputs = Market(spark, data_dir, layout), Outputs(spark, out_dir)
-    entries = market.tables.stream(CITY_STATISTICS, files_per_batch)
-    current = current_values(entries).selectExpr("*", f"int(pmod(xxhash64(city), {_CITY_SHARDS})) AS shard")
-    measures, names = market.measures, market.measure_names
-    values = UpsertTable(spark, outputs.path("city_values"), current.schema, ENTRY_KEY, cluster_by="shard")
+    shard = f"int({part_by_hash(['city'], outputs.fixed_setting('city_shards', city_shards))}) AS shard"
+    current = current_values(market.tables.stream(CITY_STATISTICS, files_per_batch)).selectExpr("*", shard)
+    measures, names = materialize(market.measures.selectExpr("*", shard).orderBy("shard")), market.measure_names
+    values = UpsertTable(spark, outputs.path("city_values"), current.schema, ENTRY_KEY, part="shard")
     moments = UpsertTable(spark, outputs.path("correlation_moments"), _SHARD_COLUMNS, [*PAIR, "shard"])
     results = UpsertTable(spark, outputs.path("correlations"), _RESULT_COLUMNS, PAIR)
 
-    def update(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
+    def update(changed: DataFrame, batch: int, work: Workspace) -> None:
+        changed = work.store(changed.repartition("shard"))
         values.write(batch, changed)
         shards = values.read(matching=changed.select("statistic", "shard").distinct())
-        moments.write(batch, correlation.pair_moments(shards, measures, "shard"))
+        stores = measures.where(one_of("shard", sorted(values.parts_of(changed)))).drop("shard")
+        moments.write(batch, correlation.pair_moments(shards, stores, "shard"))
         parts = moments.read(matching=changed.select("statistic").distinct())
         results.write(batch, correlation.cross_correlation(correlation.merge_moments(parts, PAIR), names))
 

@@ -17,10 +17,10 @@ from ledgerlens.operators.royalties.reports import accrual_totals
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
-from ledgerlens.sources.batch_tables import UpsertTable
+from ledgerlens.sources.batch_tables import UpsertTable, part_by_hash, part_by_month
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import RECOUPABLE_COSTS
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import Workspace, materialize
 from ledgerlens.streaming.runner import catch_up, conformed_stream, each_batch
 
 
@@ -35,12 +35,12 @@ def stream_accrual_totals(
     books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
     key = ["region", "rights_holder", "sale_month"]
     columns = f"region STRING, rights_holder STRING, sale_month DATE, accrual_rows BIGINT, {_money(AMOUNTS)}"
-    table = UpsertTable(spark, outputs.path("accrual_totals"), columns, key, cluster_by="sale_month")
+    table = UpsertTable(spark, outputs.path("accrual_totals"), columns, key, part_by_month("sale_month"))
     lookups = _standing_lookups(books)
 
-    def add(sales: DataFrame, batch: int) -> None:
+    def add(sales: DataFrame, batch: int, work: Workspace) -> None:
         additions = accrual_totals(accrue(sales, lookups, policy), key, AMOUNTS)
-        table.merge(batch, materialize(additions), *sums("accrual_rows", *AMOUNTS))
+        table.merge(batch, work.store(additions), *sums("accrual_rows", *AMOUNTS))
 
     catch_up(outputs, accrual_totals=each_batch(_arriving_sales(books, files_per_batch), add))
     return table.read()
@@ -52,19 +52,25 @@ def stream_recoupment_ledger(
     out_dir: str | None = None,
     policy: RoyaltyPolicy = STANDARD_POLICY,
     files_per_batch: int | None = None,
+    account_buckets: int = 32,
 ) -> DataFrame:
-    """Keep the ledger current as sales and costs arrive. A late entry revises its account's later months."""
+    """Keep the ledger current as sales and costs arrive. A late entry revises its account's later months.
+
+    Accounts are stored in ``account_buckets``, of which a batch reads those that it touches. The first run
+    fixes their number; choose it so that a bucket stays within a gigabyte or so.
+    """
     books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
     key_columns = "region STRING, rights_holder STRING, title STRING, ledger_month DATE"
     columns = f"{key_columns}, {_money(LEDGER_AMOUNTS)}"
-    table = UpsertTable(spark, outputs.path("current_ledger"), columns, [*BY_ACCOUNT, "ledger_month"])
+    bucket = part_by_hash(BY_ACCOUNT, outputs.fixed_setting("account_buckets", account_buckets))
+    table = UpsertTable(spark, outputs.path("current_ledger"), columns, [*BY_ACCOUNT, "ledger_month"], bucket)
     lookups = _standing_lookups(books)
 
-    def post(arrivals: DataFrame, batch: int) -> None:
+    def post(arrivals: DataFrame, batch: int, work: Workspace) -> None:
         sales = arrivals.where("cost IS NULL").drop("cost")
         costs = arrivals.where("cost IS NOT NULL").select("cost.*")
         entries = ledger.ledger_entries(accrue(sales, lookups, policy), costs)
-        additions = materialize(ledger.monthly_ledger(entries))
+        additions = work.store(ledger.monthly_ledger(entries))
         stored = table.read(matching=additions.select(*BY_ACCOUNT).distinct())
         table.write(batch, ledger.revised_months(stored, additions))
 
@@ -82,7 +88,7 @@ def _standing_lookups(books: Books) -> Lookups:
 
 def _arriving_sales(books: Books, files_per_batch: int | None) -> DataFrame:
     """Clean sales without the columns that valuing ignores: Spark cannot prune them from inside a batch."""
-    sales = clean_sales(conformed_stream(books.tables, files_per_batch), books.policy)
+    sales = clean_sales(conformed_stream(books, files_per_batch), books.policy)
     return sales.drop("feed", "sale_ts", "product_type", "flavor", "received_at")
 
 

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlens.operators.royalties.sales import union_feeds
+from ledgerlens.plans.books import Books
 from ledgerlens.sources.batch_tables import UpsertTable
-from ledgerlens.sources.feeds import FEEDS
 from ledgerlens.sources.outputs import Outputs
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.storage import Workspace
 
 
-def conformed_stream(tables: Tables, files_per_batch: int | None) -> DataFrame:
+def conformed_stream(books: Books, files_per_batch: int | None) -> DataFrame:
     """All feeds as one stream in the shared sales schema."""
-    tables.open(*(feed.schema for feed in FEEDS))
-    return union_feeds({feed: tables.stream(feed.schema, files_per_batch) for feed in FEEDS})
+    return union_feeds((feed, books.tables.stream(feed.schema, files_per_batch)) for feed in books.feeds)
 
 
 def by_month(sales: DataFrame, path: str) -> DataStreamWriter:
@@ -24,15 +23,20 @@ def by_month(sales: DataFrame, path: str) -> DataStreamWriter:
     return writer.format("parquet").partitionBy("sale_month").option("path", path)
 
 
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each micro-batch and its number to ``apply``. After a stop it may get the same one again."""
-    return stream.writeStream.outputMode("update").foreachBatch(apply)
+def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int, Workspace], None]) -> DataStreamWriter:
+    """Hand each micro-batch, its number and a workspace to ``apply``. After a stop it may get one again."""
+
+    def in_workspace(rows: DataFrame, batch: int) -> None:
+        with Workspace(rows.sparkSession) as work:
+            apply(rows, batch, work)
+
+    return stream.writeStream.outputMode("update").foreachBatch(in_workspace)
 
 
 def upserting(aggregate: DataFrame, table: UpsertTable) -> DataStreamWriter:
     """Copy the rows of a streaming aggregate into a table whenever they change."""
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def store(changed: DataFrame, batch: int, work: Workspace) -> None:
         if batch in table.batches():
             # A replayed batch is already stored, but Spark saves the aggregate's state only when it runs.
             changed.write.format("noop").mode("append").save()

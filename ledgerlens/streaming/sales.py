@@ -6,13 +6,12 @@ from ledgerlens.functions.dates import month_start
 from ledgerlens.functions.expressions import exprs, literal, sums
 from ledgerlens.operators.royalties.resends import SALE_KEY, split_resends
 from ledgerlens.operators.royalties.sales import clean_sales
+from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
-from ledgerlens.sources.batch_tables import AppendTable, UpsertTable
+from ledgerlens.sources.batch_tables import AppendTable, UpsertTable, part_by_month
 from ledgerlens.sources.feeds import FEEDS, SALE_COLUMNS
 from ledgerlens.sources.outputs import Outputs
-from ledgerlens.sources.schemas import TITLE_CONTRACTS
-from ledgerlens.sources.storage import checkpoint
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.storage import Workspace
 from ledgerlens.streaming.runner import by_month, catch_up, conformed_stream, each_batch, upserting
 
 
@@ -26,7 +25,7 @@ def stream_sales_ingest(
     """Append arriving clean sales to ``ingested_sales``, each once; return totals per feed and month."""
     outputs = Outputs(spark, out_dir)
     path = outputs.path("ingested_sales")
-    sales = clean_sales(conformed_stream(Tables(spark, data_dir), files_per_batch), policy)
+    sales = clean_sales(conformed_stream(Books(spark, data_dir, policy), files_per_batch), policy)
     catch_up(outputs, ingested_sales=by_month(sales, path))
     months = spark.read.schema(sales.schema).parquet(path).groupBy("feed", "sale_month")
     return months.agg(*exprs("count(*) AS n_sales", *sums("units"), "max(received_at) AS last_received_at"))
@@ -45,7 +44,7 @@ def stream_daily_sales(
     A sale is late by its own delivery time, never by the order of reading, so a replay changes nothing.
     """
     outputs = Outputs(spark, out_dir)
-    sales = clean_sales(conformed_stream(Tables(spark, data_dir), files_per_batch), policy)
+    sales = clean_sales(conformed_stream(Books(spark, data_dir, policy), files_per_batch), policy)
     late = f"datediff(date(received_at), date(sale_ts)) > {days_open}"
     days = sales.groupBy(*exprs("date(sale_ts) AS sale_date"), "provider").agg(
         *exprs(
@@ -68,8 +67,8 @@ def stream_unknown_vendors(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count the sales of vendor IDs that the catalogue lacks, and add each ID to ``vendor_alerts`` once."""
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    sales = clean_sales(conformed_stream(tables, files_per_batch), policy).where("vendor_id IS NOT NULL")
+    books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
+    sales = clean_sales(conformed_stream(books, files_per_batch), policy).where("vendor_id IS NOT NULL")
     feeds_seen = " + ".join(f"max(int(feed = {literal(feed.name)}))" for feed in FEEDS)
     # Counting comes before the catalogue is consulted, so that a hit film reaches that join as one row.
     vendors = sales.groupBy("vendor_id").agg(
@@ -80,12 +79,12 @@ def stream_unknown_vendors(
             "max(received_at) AS last_received_at",
         )
     )
-    listed = tables.read(TITLE_CONTRACTS).select("vendor_id").distinct()
+    listed = books.catalogue.select("vendor_id").distinct()
     counts = UpsertTable(spark, outputs.path("unknown_vendors"), vendors.schema, ["vendor_id"])
     alerts = AppendTable(spark, outputs.path("vendor_alerts"), vendors.schema)
 
-    def store(changed: DataFrame, batch: int) -> None:
-        unknown = checkpoint(changed).join(listed, "vendor_id", "left_anti")
+    def store(changed: DataFrame, batch: int, work: Workspace) -> None:
+        unknown = work.store(changed).join(listed, "vendor_id", "left_anti")
         alerts.write(batch, unknown.join(alerts.read(), "vendor_id", "left_anti"))
         counts.write(batch, unknown)
 
@@ -94,7 +93,11 @@ def stream_unknown_vendors(
 
 
 def stream_resent_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: RoyaltyPolicy = STANDARD_POLICY,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Store first reports in ``kept_sales`` and later copies in ``resent_sales``; count both per month.
 
@@ -104,23 +107,24 @@ def stream_resent_sales(
     """
     outputs = Outputs(spark, out_dir)
     columns = f"{SALE_COLUMNS}, sale_month DATE, received_at TIMESTAMP_NTZ, copies BIGINT"
-    kept = UpsertTable(spark, outputs.path("kept_sales"), columns, SALE_KEY, cluster_by="sale_month")
+    kept = UpsertTable(spark, outputs.path("kept_sales"), columns, SALE_KEY, part_by_month("sale_month"))
     resent = AppendTable(spark, outputs.path("resent_sales"), columns)
-
-    def separate(rows: DataFrame, batch: int) -> None:
-        arrived = rows.selectExpr("*", f"{month_start('sale_ts')} AS sale_month", "1L AS copies")
-        known = kept.read(matching=arrived.select(*SALE_KEY).distinct())
-        first_reports, resends = split_resends(arrived.unionByName(known))
-        # Resends are stored first: until the kept rows change, a replay finds the same ones.
+    month, figures = ["feed", "sale_month"], sums("n_kept", "n_resent")
+    count_columns = "feed STRING, sale_month DATE, n_kept BIGINT, n_resent BIGINT"
+    counts = UpsertTable(spark, outputs.path("monthly_counts"), count_columns, month)
+
+    def separate(rows: DataFrame, batch: int, work: Workspace) -> None:
+        arrived = work.store(rows.selectExpr("*", f"{month_start('sale_ts')} AS sale_month", "1L AS copies"))
+        known = work.store(kept.read(matching=arrived.select(*SALE_KEY).distinct()))
+        first_reports, resends = split_resends(arrived.unionByName(known), work)
+        changes = arrived.selectExpr(*month, "copies AS n_kept", "0L AS n_resent").union(
+            resends.selectExpr(*month, "-copies", "copies")
+        )
+        # The kept rows are stored last: until they change, a replay finds the same resends.
         resent.write(batch, resends)
+        counts.merge(batch, changes.groupBy(*month).agg(*exprs(*figures)), *figures)
         kept.write(batch, first_reports)
 
-    stream = conformed_stream(Tables(spark, data_dir), files_per_batch)
+    stream = conformed_stream(Books(spark, data_dir, policy), files_per_batch)
     catch_up(outputs, resent_sales=each_batch(stream, separate))
-    return (
-        kept.read()
-        .selectExpr("feed", "sale_month", "copies AS n_kept", "0L AS n_resent")
-        .union(resent.read().selectExpr("feed", "sale_month", "0L", "copies"))
-        .groupBy("feed", "sale_month")
-        .agg(*exprs(*sums("n_kept", "n_resent")))
-    )
+    return counts.read()

@@ -1,6 +1,7 @@
 """Small inputs for tests. Every name and figure in them is made up."""
 
 import io
+import os
 import random
 import re
 import zipfile
@@ -24,6 +25,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
 }
 
+_ARRIVING = ("apple_feed", "cable_feed", "google_feed", "recoupable_costs", "city_statistics")
 _NEVER_NULL = ("received_at", "report_file", "row_ord", "source_file")
 _TYPES = {
     "STRING": (pa.string(), str),
@@ -51,6 +53,21 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(source: str, target: Path, part: int, parts: int = 1) -> str:
+    """Add one random share of each arriving table as a new file. All other tables are copied whole."""
+    for name in ALL_TABLES:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        folder = target / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        if name in _ARRIVING and parts > 1:
+            table = table.take(random.Random(0).sample(range(len(table)), len(table))[part::parts])
+        file = folder / f"{part if name in _ARRIVING else 'all'}.parquet"
+        pq.write_table(table, file)
+        # Later deliveries bear older file dates, as files restored from an archive do.
+        os.utime(file, (0, file.stat().st_mtime - part * 30 * 86_400))
+    return str(target)
+
+
 def sale(day: str | None, **changes) -> dict:
     """A row of the Apple or the cable feed."""
     return {

@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, changed_settings
 from tests.builders import ALL_TABLES, CLUSTER_SETTINGS, roughened, write_tables
 
 
@@ -31,19 +31,7 @@ def spark():
 @pytest.fixture(scope="session")
 def settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
@@ -73,7 +61,7 @@ def rough_dir(sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("rough")
     for name in ALL_TABLES:
         table = pq.read_table(f"{sample_dir}/{name}.parquet")
-        pq.write_table(table if name == "workbook_files" else roughened(table), folder / f"{name}.parquet")
+        pq.write_table(table if name.endswith("_files") else roughened(table), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -30,17 +30,26 @@ def test_unfinished_write_is_invisible_and_can_be_repeated(spark, rows, tmp_path
     table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"])
     table.write(0, rows(("a", 1)))
     table.write(1, rows(("a", 2), ("b", 2)))
-    next(Path(tmp_path).glob("version=1/*/*/_SUCCESS")).unlink()
+    next(Path(tmp_path).glob("version=1/*/_SUCCESS")).unlink()
     assert_same_rows(table.read(), [("a", 1)])
     table.write(1, rows(("a", 3)))
     assert_same_rows(table.read(), [("a", 3)])
 
 
-@pytest.mark.parametrize("cluster_by", [None, "key"])
-def test_merges_add_up_across_compactions(spark, rows, tmp_path, cluster_by):
-    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"], cluster_by, compact_every=2)
+@pytest.mark.parametrize("part", ["0", "int(key IS NULL)"])
+def test_merges_add_up_across_compactions(spark, rows, tmp_path, part):
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"], part, compact_every=2)
     for batch in (0, 1, 1, 2, 3):
         table.merge(batch, rows((None, 1), (f"only {batch}", 5)), "sum(amount) AS amount")
     assert_same_rows(table.read(), [(None, 4), *((f"only {batch}", 5) for batch in range(4))])
     assert_same_rows(table.read(matching=rows((None, 0), ("absent", 0)).select("key")), [(None, 4)])
     assert not any("version=0" in file or "version=1" in file for file in table.read().inputFiles())
+
+
+def test_only_parts_that_change_often_are_written_anew(spark, rows, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"], "length(key)", compact_every=2)
+    table.write(0, rows(("a", 0), ("b", 0), ("idle", 0)))
+    for batch in (1, 2):
+        table.write(batch, rows(("a", batch)))
+    assert_same_rows(table.read(), [("a", 2), ("b", 0), ("idle", 0)])
+    assert sorted(file.split("/")[-5] for file in table.read().inputFiles()) == ["version=0", "version=2"]

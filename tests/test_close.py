@@ -1,7 +1,9 @@
 """The royalty close on an example small enough to work out by hand."""
 
+import csv
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from functools import partial
 from pathlib import Path
 
 import hypothesis
@@ -13,8 +15,9 @@ from ledgerlens.operators.royalties.accrual import AMOUNTS, value_sales
 from ledgerlens.operators.royalties.ledger import LEDGER_AMOUNTS
 from ledgerlens.plans import close, holders
 from ledgerlens.policy import RoyaltyPolicy
+from ledgerlens.sources.feeds import FeedLocation
 from ledgerlens.sources.schemas import MissingColumnError
-from tests.builders import month, write_tables
+from tests.builders import ALL_TABLES, month, write_tables
 from tests.comparison import assert_same_rows
 from tests.example import CONTROL_TOTALS, EXAMPLE
 
@@ -106,6 +109,34 @@ def test_restart_from_staged_feeds_needs_no_feed_and_adds_nothing(spark, closed_
     assert_same_rows(again, CONTROL_TOTALS)
 
 
+def test_feed_left_off_the_list_need_not_exist(spark, tmp_path):
+    tables = write_tables(tmp_path, **EXAMPLE | {"cable_feed": []})
+    expected = close.royalty_run(spark, tables).collect()
+    (tmp_path / "cable_feed.parquet").unlink()
+    assert ("accrual_summary", 2, 108) in expected
+    assert_same_rows(close.royalty_run(spark, tables, policy=RoyaltyPolicy(feeds=("google", "apple"))), expected)
+
+
+def test_csv_deliveries_close_like_the_tables(spark, tmp_path):
+    def as_csv(layout: str) -> FeedLocation:
+        """A file per sale, every other one with its columns in reverse."""
+        (folder := tmp_path / f"from {layout}").mkdir()
+        for number, row in enumerate(EXAMPLE[f"{layout}_feed"]):
+            fields = ALL_TABLES[f"{layout}_feed"].delivered[:: (-1) ** number]
+            with (folder / f"{number}.csv").open("w", newline="") as file:
+                csv.writer(file).writerows(zip(*((field.header, row[field.name]) for field in fields)))
+        return FeedLocation(layout, str(folder))
+
+    lookups = write_tables(tmp_path / "tables", **{name: EXAMPLE[name] for name in EXAMPLE if "feed" not in name})
+    google, apple, cable = map(as_csv, ("google", "apple", "cable"))
+    run = partial(close.csv_royalty_run, spark, lookups, str(tmp_path / "out"))
+    assert ("accrual_summary", 2, 2 * 108) in run([apple, apple]).collect()
+    assert_same_rows(run([google, apple, cable]), CONTROL_TOTALS)
+    assert_same_rows(run([FeedLocation("apple", "gone")], reuse_staged=True), CONTROL_TOTALS)
+    with pytest.raises(MissingColumnError, match="CUSTOMER PRICE"):
+        run([FeedLocation.parse(f"cable={apple.folder}")])
+
+
 def test_unfinished_staged_copy_is_not_reused(spark, example_dir, tmp_path):
     (tmp_path / "conformed_sales").mkdir()
     assert close.conformed_sales(spark, example_dir, str(tmp_path), reuse_staged=True).count() == 10

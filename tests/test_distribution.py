@@ -9,8 +9,13 @@ from ledgerlens.operators import joins
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.joins import hot_keys, lookup_join
 from ledgerlens.operators.ordering import number_rows
-from ledgerlens.operators.sizing import fan_out
+from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.royalties import catalogue_audits, reconciliation
+from ledgerlens.operators.royalties.contracts import contract_periods
+from ledgerlens.plans import updates
 from ledgerlens.plans.books import Books
+from ledgerlens.sources.outputs import Outputs
+from ledgerlens.sources.storage import checkpoint
 from tests.comparison import assert_same_rows
 
 
@@ -71,9 +76,32 @@ def test_hot_key_is_found_without_reading_every_split(spark, monkeypatch):
     assert rows_read.value == 400
 
 
-@pytest.mark.parametrize(("size", "spread"), [(10, False), (200_000, True), (10**12, False)])
-def test_only_inputs_between_tiny_and_large_are_fanned_out(spark, size, spread):
-    assert ("Exchange" in plan_of(fan_out(spark.range(size, numPartitions=1), "id"))) == spread
+@pytest.mark.parametrize(
+    ("audit", "passes"),
+    [
+        (lambda books, read: reconciliation.multiplied_royalties(read(books.sales), books.lookups), 0),
+        (lambda books, read: catalogue_audits.costs_without_contract(read(books.costs), books.periods), 0),
+        # These store what they need of their input: its outcomes, itself, or the resent sales and their rows.
+        (lambda books, read: reconciliation.reconcile_sales(read(books.conformed), books.lookups), 1),
+        (lambda books, read: catalogue_audits.contract_overlaps(contract_periods(read(books.catalogue))), 1),
+        (lambda books, read: reconciliation.resent_royalties(read(books.sales), books.lookups), 2),
+    ],
+)
+def test_search_for_hot_keys_runs_no_shuffle(as_on_a_cluster, spark, sample_dir, monkeypatch, audit, passes):
+    monkeypatch.setattr(joins, "_PROBED_SPLITS", 1)
+    splits_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        splits_read.add(1)
+        yield from batches
+
+    audit(Books(spark, sample_dir), lambda rows: checkpoint(rows.repartition(8)).mapInArrow(counted, rows.schema))
+    assert splits_read.value <= 8 * passes + 1
+
+
+def test_quantiles_of_groups_that_span_many_slices(as_on_a_cluster, facts):
+    found = exact_quantiles(facts.where("id % 3 = 0 OR key IS NULL"), ["key"], "id", {"low": 10, "top": 100})
+    assert_same_rows(found, [(0, 2000, 597, 5997), (None, 800, 595, 5995)])
 
 
 def test_rows_are_numbered_in_order_across_partitions(as_on_a_cluster, facts):
@@ -108,7 +136,48 @@ def test_accrual_prunes_and_filters_at_the_scan_and_never_shuffles_sales(spark,
     assert "remark" not in plan and "customer_price" not in plan
 
 
-def test_large_catalogue_costs_the_sales_one_salted_shuffle(as_on_a_cluster, spark, sample_dir):
+@pytest.fixture
+def with_a_large_catalogue(settings):
+    """Nothing is broadcast by itself, and there are so many partitions that the hit film is a hot key."""
+    changes = {"autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "200", "maxMetadataStringLength": "2000"}
+    with settings({f"spark.sql.{name}": value for name, value in changes.items()}):
+        yield
+
+
+def test_large_catalogue_costs_the_sales_one_salted_shuffle(with_a_large_catalogue, spark, sample_dir):
     plan = plan_of(Books(spark, sample_dir).accrual)
     assert plan.count("BroadcastHashJoin") == 3
     assert plan.count("SortMergeJoin") == 1
+    assert "_salt" in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "output", "pushed"),
+    [
+        (updates.incremental_accrual_merge, "additions", "GreaterThanOrEqual(received_at,2012-"),
+        (updates.close_period, "balances_before_2016-01-01", "LessThan(download_date_pst,2016-01-01"),
+        (updates.ledger_roll_forward, "ledger_from_2016-01-01", "GreaterThanOrEqual(download_date_pst,2016-"),
+        (updates.late_sales_restatement, "adjustments", "LessThan(download_date_pst,2016-01-01"),
+    ],
+)
+def test_dates_reach_the_scans_below_a_salted_join(
+    with_a_large_catalogue, spark, sample_dir, monkeypatch, job, output, pushed
+):
+    write = Outputs.write
+
+    def stop_at_output(outputs, name, rows, **options):
+        if name == output:
+            raise InterruptedError(plan_of(rows))
+        return write(outputs, name, rows, **options)
+
+    monkeypatch.setattr(Outputs, "write", stop_at_output)
+    with pytest.raises(InterruptedError) as plan:
+        job(spark, sample_dir)
+    assert "_salt" in str(plan.value) and pushed in str(plan.value)
+
+
+def test_unlisted_hit_is_listed_once_per_sale_by_several_tasks(spark):
+    sold = spark.createDataFrame([("hit", 70_001), (None, 2), ("listed", 5)], "vendor_id STRING, n_sales BIGINT")
+    unlisted = catalogue_audits.sales_without_metadata(sold, sold.where("n_sales = 5"))
+    counts = unlisted.groupBy("vendor_id", F.spark_partition_id()).count().groupBy("vendor_id")
+    assert_same_rows(counts.agg(F.sum("count"), F.count("*") > 1), [("hit", 70_001, True), (None, 2, False)])

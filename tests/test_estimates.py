@@ -73,6 +73,13 @@ def test_quantiles_keep_every_digit_of_huge_amounts(spark):
     assert found.collect() == [("Brazil", None, 2016, 3, -huge, small, huge, huge)]
 
 
+def test_quantiles_order_amounts_that_differ_only_in_their_last_digits(spark):
+    amounts = [Decimal(10**12) + Decimal(step) / 10**6 for step in range(50)]
+    columns = "region STRING, provider STRING, sale_month DATE, net_revenue DECIMAL(38,6)"
+    sales = spark.createDataFrame([("Brazil", "GVT", date(2016, 1, 1), amount) for amount in amounts], columns)
+    assert estimates.revenue_quantiles(sales).first()[3:] == (50, *(amounts[at] for at in (4, 24, 44, 49)))
+
+
 def test_heavy_films_on_rough_sales(spark, rough_dir):
     sales = run_sql(definition("clean_sales"), rough_dir).to_pandas().dropna(subset="vendor_id")
     found = analysis.approx_heavy_films(spark, rough_dir).collect()

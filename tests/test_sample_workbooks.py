@@ -50,10 +50,10 @@ def tab_of(file: dict, name: str | None) -> dict[int, dict] | None:
     return file["book"].get(name or next(iter(file["book"])))
 
 
-def verdict(file: dict) -> tuple[str, str | None]:
+def verdict(file: dict, required: dict = REQUIRED) -> tuple[str, str | None]:
     if file["book"] is None:
         return "unreadable", None
-    tabs = [(tab_of(file, name), schema) for name, schema in REQUIRED[file["file_kind"]].items()]
+    tabs = [(tab_of(file, name), schema) for name, schema in required[file["file_kind"]].items()]
     if any(rows is None for rows, _ in tabs):
         return "missing_sheet", None
     absent = [f.header for rows, schema in tabs for f in schema.delivered if f.header not in rows[1].values()]
@@ -158,3 +158,39 @@ def test_rates(spark, largest_sample_dir, files):
             winners[currency, day(month)] = (rate, file["file_id"])
     changed = updates.fx_rate_upsert(spark, largest_sample_dir).where("change_kind != 'kept'")
     assert_same_rows(changed.drop("old_rate", "change_kind"), [key + value for key, value in winners.items()])
+
+
+def test_conversion_totals(spark, larger_sample_dir):
+    lookups = {"Titles": schemas.TITLE_CONTRACTS, "Regions": schemas.COUNTRY_REGIONS, "Regime": schemas.TAX_REGIMES}
+    studies = {"Cities": schemas.CITY_STATISTICS, "Stores": schemas.STORE_MEASURES}
+    required = REQUIRED | {"lookup": REQUIRED["lookup"] | lookups, "market": studies}
+    positions = {"survey_year": 3, "stat_value": 4, "measure_value": 3}
+
+    def figure(cell, field: schemas.Field):
+        if isinstance(cell, str) and field.name.endswith("_usd") and field.data_type == schemas.COST:
+            cell = Decimal(cell) if re.fullmatch(r" *[+-]?\d+(\.\d+)? *", cell) else None
+        value = typed(cell, "DECIMAL(38,10)" if field.data_type == "DOUBLE" else field.data_type)
+        if field.name == "rate_month" and re.fullmatch(r"\d{4}(-\d\d){1,2}", str(cell)):
+            value = date.fromisoformat(f"{cell}-01"[:10])
+        if isinstance(value, datetime):
+            return (value - datetime(1970, 1, 1)) // timedelta(seconds=1)
+        if isinstance(value, date):
+            return (value - date(1970, 1, 1)).days
+        return len(value) if isinstance(value, str) else value
+
+    expected = []
+    for file in pq.read_table(f"{larger_sample_dir}/book_files.parquet").to_pylist():
+        file["book"] = read_by_pattern(file["file_bytes"])
+        if file["file_kind"] not in required or verdict(file, required)[0] != "ok":
+            continue
+        for name, schema in required[file["file_kind"]].items():
+            rows = dict(tab_of(file, name))
+            leftmost = {header: column for column, header in sorted(rows.pop(1).items(), reverse=True)}
+            columns = {field: leftmost[field.header] for field in schema.delivered}
+            columns |= {field: positions[field.name] for field in schema.fields if field.name in positions}
+            filled = [row for row in rows.values() if row.keys() & set(columns.values())]
+            for field, column in columns.items() if filled else ():
+                known = [value for row in filled if (value := figure(row.get(column), field)) is not None]
+                expected.append((schema.name, file["file_id"], field.name, len(filled), len(known), sum(known)))
+    assert len({row[0] for row in expected}) == 10
+    assert_same_rows(imports.convert_workbooks(spark, larger_sample_dir), expected)

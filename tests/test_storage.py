@@ -2,7 +2,7 @@ import pytest
 
 from ledgerlens.session import concurrently
 from ledgerlens.sources.outputs import Outputs
-from ledgerlens.sources.storage import materialize, scratch_path
+from ledgerlens.sources.storage import Workspace, matching_paths, materialize, scratch_path
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
@@ -33,3 +33,15 @@ def test_concurrent_actions_can_be_cancelled_with_their_job(spark):
         assert concurrently(spark, lambda: set(context.getJobTags()), lambda: 2) == [{"close"}, 2]
     finally:
         context.removeJobTag("close")
+
+
+def test_workspace_removes_only_its_own_tables_even_after_an_error(spark):
+    with pytest.raises(OSError, match="stopped"), Workspace(spark) as work:
+        stored = work.store(spark.range(3))
+        kept, (file, *_) = materialize(stored), stored.inputFiles()
+        raise OSError("stopped")
+    assert kept.count() == 3 and not matching_paths(spark, file)
+
+
+def test_setting_of_a_stored_layout_keeps_its_first_value(spark, tmp_path):
+    assert [Outputs(spark, str(tmp_path)).fixed_setting("buckets", value) for value in (4, 9)] == [4, 4]

@@ -1,11 +1,9 @@
 """Streams must reach the batch result whatever the order of deliveries, and whenever they are stopped."""
 
-import os
-import random
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,26 +13,10 @@ from ledgerlens.sources.batch_tables import UpsertTable
 from ledgerlens.streaming.market import stream_city_statistics, stream_correlations
 from ledgerlens.streaming.royalties import stream_recoupment_ledger
 from ledgerlens.streaming.sales import stream_resent_sales
-from tests.builders import ALL_TABLES, LOOKUPS, city_sheet, cost, month, sale, store_sheet, write_tables
+from tests.builders import LOOKUPS, city_sheet, cost, deliver, month, sale, store_sheet, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
-ARRIVING = ("apple_feed", "cable_feed", "google_feed", "recoupable_costs", "city_statistics")
-
-
-def deliver(source: str, target: Path, part: int, parts: int = 1) -> str:
-    """Add one random share of each arriving table as a new file. All other tables are copied whole."""
-    for name in ALL_TABLES:
-        table = pq.read_table(f"{source}/{name}.parquet")
-        folder = target / f"{name}.parquet"
-        folder.mkdir(parents=True, exist_ok=True)
-        if name in ARRIVING and parts > 1:
-            table = table.take(random.Random(0).sample(range(len(table)), len(table))[part::parts])
-        file = folder / f"{part if name in ARRIVING else 'all'}.parquet"
-        pq.write_table(table, file)
-        # Later deliveries bear older file dates, as files restored from an archive do.
-        os.utime(file, (0, file.stat().st_mtime - part * 30 * 86_400))
-    return str(target)
 
 
 def forget_last_commit(out_dir: Path) -> None:
@@ -125,6 +107,34 @@ def test_late_cost_rewrites_only_its_own_and_later_months(spark, tmp_path):
     assert_same_rows(rewritten.select("ledger_month", "payment_owed"), payments[1:])
 
 
+@pytest.mark.parametrize(
+    ("stream", "stored", "table", "row"),
+    [
+        (stream_recoupment_ledger, "current_ledger", "recoupable_costs", lambda n: cost("2016-01-01", -1, 0, title=n)),
+        (stream_resent_sales, "kept_sales", "apple_feed", lambda n: sale(f"{1980 + n % 40}-01-01")),
+        (stream_correlations, "city_values", "city_statistics", lambda n: city_sheet([(n, "s", n)])[0]),
+    ],
+)
+def test_batch_of_one_row_reads_few_of_the_stored_files(spark, tmp_path, monkeypatch, stream, stored, table, row):
+    def arrive(part: int, size: int) -> None:
+        source = write_tables(tmp_path / str(part), **LOOKUPS, **{table: map(row, range(size))})
+        stream(spark, deliver(source, tmp_path / "tables", part), str(tmp_path / "out"))
+
+    scan, files_read, main_thread = UpsertTable._scan, set(), threading.current_thread()
+
+    def note_files(upserts, layers):
+        rows = scan(upserts, layers)
+        if upserts.path.endswith(stored) and threading.current_thread() is not main_thread:
+            files_read.update(rows.inputFiles())
+        return rows
+
+    arrive(0, 400)
+    monkeypatch.setattr(UpsertTable, "_scan", note_files)
+    arrive(1, 1)
+    assert sum("version=0" in file for file in files_read) == 1
+    assert len(list(tmp_path.glob(f"out/{stored}/version=0/**/*.parquet"))) > 30
+
+
 def test_absurd_entry_leaves_no_trace_once_revised(spark, tmp_path):
     stores = store_sheet((city, name, i) for i, city in enumerate("ABCD") for name in ("Lojas", None, None))
     entries = city_sheet((city, "s", value) for city, value in zip("ABCDAD", [1e150, 2, 4, 9, 0, "nan"]))

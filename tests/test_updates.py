@@ -3,9 +3,9 @@ from datetime import date
 import pytest
 
 from ledgerlens.definitions import definition
-from ledgerlens.plans import updates
+from ledgerlens.plans import close, updates
 from ledgerlens.sources.batch_tables import UpsertTable
-from tests.builders import LOOKUPS, cost, month, sale, write_tables
+from tests.builders import LOOKUPS, cost, deliver, month, sale, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -36,6 +36,36 @@ def test_merge_continues_a_year_that_was_not_over(spark, tmp_path):
     assert_same_rows(merged.select("royalty", "first_batch", "last_batch"), [(3 * 72, 2015, 2016)])
 
 
+def test_merge_takes_files_that_arrive_out_of_order(spark, tmp_path):
+    def arrive(part: int, **feeds: list[str]):
+        sales = {name: [sale("2016-03-01", units=100, received_at=day) for day in feeds[name]] for name in feeds}
+        tables = deliver(write_tables(tmp_path / str(part), **LOOKUPS, **sales), tmp_path / "tables", part)
+        return updates.incremental_accrual_merge(spark, tables, str(tmp_path)).select("accrual_rows", "royalty")
+
+    assert_same_rows(arrive(0, apple_feed=["2016-03-05"]), [(1, 72)])
+    assert_same_rows(arrive(1, cable_feed=["2016-03-05", "2016-03-04"]), [(3, 216)])
+    # The rest of the first delivery comes in a file of its own; then that file is replaced by a longer one.
+    assert_same_rows(arrive(2, apple_feed=["2016-03-05"]), [(4, 288)])
+    with pytest.raises(ValueError, match="2.parquet changes a delivery"):
+        arrive(2, apple_feed=["2016-03-05"] * 2)
+
+
+def test_three_periods_in_a_row_equal_the_whole_ledger(spark, tmp_path):
+    cuts = [month(1, 2015), month(7, 2015), month(1), month(7)]
+    sales = [[sale(day, units=100) for day in days] for days in (["2015-06-30"], ["2015-07-01"], ["2016-02-01"] * 2)]
+    costs = [[cost("2015-01-01", -100, 0), cost("2015-02-01", -5, 0, title="Idle")], [], [cost("2016-01-01", -90, 0)]]
+    updates.close_period(spark, write_tables(tmp_path / "none", **LOOKUPS), str(tmp_path), cut=cuts[0])
+    rows = []
+    for cut, until, sold, spent in zip(cuts, cuts[1:], sales, costs):
+        own = write_tables(tmp_path / str(cut), **LOOKUPS, apple_feed=sold, recoupable_costs=spent)
+        period = updates.continue_period(spark, own, str(tmp_path), cut=cut, until=until)
+        rows += period.drop("brought_forward").collect()
+    everything = write_tables(tmp_path / "all", **LOOKUPS, apple_feed=sum(sales, []), recoupable_costs=sum(costs, []))
+    assert_same_rows(rows, close.recoupment_ledger(spark, everything))
+    closing = spark.read.parquet(str(tmp_path / "balances_before_2016-07-01"))
+    assert_same_rows(closing.select("title", "closing_balance"), [("Film A", 98), ("Idle", -5)])
+
+
 def test_new_period_needs_only_the_stored_balances(spark, tmp_path):
     costs = [cost("2015-03-01", -100, 0), cost("2015-03-01", -5, 0, title="Idle")]
     old = write_tables(tmp_path / "old", **LOOKUPS, recoupable_costs=costs)

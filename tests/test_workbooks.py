@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.definitions import definition
+from ledgerlens.operators import sheets
 from ledgerlens.plans import close, imports, market, updates
 from ledgerlens.sources import schemas
-from ledgerlens.sources.schemas import MissingColumnError
 from tests.builders import ALL_TABLES, LOOKUPS, RawCell, as_sheet, fx_rate, month, sale, write_tables, xlsx
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.example import CONTROL_TOTALS, EXAMPLE
@@ -226,19 +226,45 @@ def test_books_kept_wholly_in_excel_can_be_closed_and_studied(spark, tmp_path):
         market_study=xlsx({"Stores": stores, "Cities": cities}),
     )
     tables = str(tmp_path / "tables")
-    assert ("apple_feed.parquet", 7) in imports.convert_workbooks(spark, folder, tables).collect()
+    totals = imports.convert_workbooks(spark, folder, tables, folder).drop("file_id").collect()
+    assert ("apple_feed", "units", 7, 7, 155) in totals
     assert_same_rows(close.royalty_run(spark, tables, report_format="csv"), CONTROL_TOTALS)
     assert_same_rows(market.correlation_matrix(spark, tables), [("pop", 1.0, 1.0, 1.0)])
 
 
-def test_conversion_leaves_other_tables_alone(spark, tmp_path):
-    tables = write_tables(tmp_path / "tables", **LOOKUPS)
-    written = imports.convert_workbooks(spark, drop(tmp_path, apple_new=xlsx({"A": [APPLE_HEADERS]})), tables)
-    assert_same_rows(written, [("apple_feed.parquet", 0)])
-    assert pq.read_table(f"{tables}/fx_rates.parquet").num_rows == len(LOOKUPS["fx_rates"])
+def test_conversion_replaces_all_tables_and_reports_what_it_could_not_read(spark, tmp_path):
+    def study(city: str, year) -> bytes:
+        cities = [["City", "City Statistic"], [city, "pop", year, 0.5], [], [12, None, None, "many"]]
+        return xlsx({"Cities": cities, "Stores": [["City", "Business Measure"]]})
+
+    files = [(9, "market", study("Z", 2016)), (3, "market", study("Aé", 2016.5)), (4, "apple", xlsx({"A": []}))]
+    alike = {"file_name": "same.xlsx", "received_at": "2016-01-01"}
+    rows = [alike | dict(zip(("file_id", "file_kind", "file_bytes"), file)) for file in files]
+    out = write_tables(tmp_path / "out", **LOOKUPS)
+    totals = imports.convert_workbooks(spark, write_tables(tmp_path / "in", book_files=rows), out)
+    assert_same_rows(
+        totals.where("file_id = 3").drop("table_name", "file_id"),
+        [("city", 2, 2, 4), ("statistic", 2, 1, 3), ("survey_year", 2, 0, 0), ("stat_value", 2, 1, Decimal("0.5"))],
+    )
+    written = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in ALL_TABLES}
+    assert all(written[name].columns == [field.name for field in ALL_TABLES[name].fields] for name in written)
+    assert written["fx_rates"].isEmpty()
+    assert_same_rows(
+        written["city_statistics"].select("row_ord", "source_file", "city"),
+        [(1, "same.xlsx #3", "Aé"), (2, "same.xlsx #3", "12"), (3, "same.xlsx #9", "Z"), (4, "same.xlsx #9", "12")],
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{out}/unread_cells").drop("table_name"),
+        [(3, 2, "survey_year", None, 2016.5), *((file, 4, "stat_value", "many", None) for file in (3, 9))],
+    )
+    quarantined = spark.read.parquet(f"{out}/quarantined_files")
+    assert_same_rows(quarantined.select("file_id", "status"), [(4, "missing_header")])
 
 
-def test_conversion_fails_on_a_missing_header(spark, tmp_path):
-    folder = drop(tmp_path, apple_current=xlsx({"Report": [APPLE_HEADERS[1:]]}))
-    with pytest.raises(MissingColumnError, match="current.xlsx.*Vendor Identifier"):
-        imports.convert_workbooks(spark, folder, write_tables(tmp_path / "tables", **LOOKUPS))
+@pytest.mark.parametrize(("job", "tabs"), [(imports.workbook_validation, []), (imports.workbook_sales_import, [0])])
+def test_only_the_cells_that_a_job_uses_are_stored(spark, tmp_path, monkeypatch, job, tabs):
+    stored, materialize = [], sheets.materialize
+    monkeypatch.setattr(sheets, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    book = xlsx({"Report": [APPLE_HEADERS, ["V1"]], "Notes": [["note"], ["long"]]})
+    job(spark, delivered(tmp_path, ("apple", book)))
+    assert [row.tab for row in stored[0].where("chunk IS NOT NULL").collect()] == tabs
