@@ -1,6 +1,7 @@
 """Running NumPy code over the Arrow batches of a DataFrame."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch[part]
 
 
+def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Batches]:
+    """Slices of rows in runs of about ``size`` bytes, whatever the size of the batches that bring them."""
+    passed = 0
+
+    def block_of(part: pa.RecordBatch) -> int:
+        nonlocal passed
+        passed += part.nbytes
+        return (passed - part.nbytes) // size
+
+    return (parts for _, parts in groupby(slices(batches), block_of))
+
+
 def whole(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """A group of bounded size as one batch."""
     return pa.concat_batches(list(batches))
@@ -79,5 +92,7 @@ def _converter(rows: DataFrame, schema: str | StructType) -> Callable[[Columns],
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             if len(arrays[0]):
                 yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # Workers outlive their tasks, and NumPy cannot use memory that Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
     return to_batches

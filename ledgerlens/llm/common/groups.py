@@ -16,12 +16,14 @@ SIEVE_WORDS = 1 << 19
 _WHILE_WORKING = {
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch lies in memory twice, outside the heap: in the executor and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A :class:`Workspace` in which each step frees its shuffle files as soon as it is stored."""
+    """A :class:`Workspace` in which steps use small Arrow batches, and free their shuffle files once stored."""
     with changed_settings(spark, _WHILE_WORKING), Workspace(spark) as work:
         yield work
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common.documents import identified_texts
+from ledgerlens.llm.common.groups import workspace
 from ledgerlens.llm.dedup.embeddings import embedding_groups
 from ledgerlens.llm.dedup.exact import exact_duplicates
 from ledgerlens.llm.dedup.jaccard import jaccard_groups
@@ -19,6 +20,7 @@ from ledgerlens.llm.scoring.model import train_and_score
 from ledgerlens.llm.tokens import sentence_pieces
 from ledgerlens.llm.tokens.byte_pairs import token_pieces
 from ledgerlens.llm.tokens.packing import pack_pieces
+from ledgerlens.sources.storage import materialize
 
 SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
@@ -61,7 +63,8 @@ def sentence_piece_round_trip(
         "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
     )
     decoded = sentence_pieces.decode(encoded, model)
-    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256")
+    with workspace(spark):
+        return materialize(decoded.selectExpr("* EXCEPT (text)", "sha2(text, 256) AS decoded_sha256"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.arrays import offsets_of, portions
-from ledgerlens.llm.common.batches import Batches, Columns, map_batches, slices, to_lists
+from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, to_lists
 from ledgerlens.llm.common.documents import DOC_ID, TEXT
 from ledgerlens.llm.common.parcels import pack, unpack
 from ledgerlens.llm.common.words import lower_words
@@ -69,8 +69,8 @@ def word_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """
 
     def to_blocks(batches: Batches) -> Columns:
-        for block in slices(batches, size=BLOCK_BYTES):
-            words, codes, lengths = ChunkedTexts.of(lower_words(part["text"]) for part in slices([block]))
+        for parts in blocks(batches, BLOCK_BYTES):
+            block, words, codes, lengths = ChunkedTexts.of(parts, lower_words)
             codes, lengths = np.insert(codes + 1, np.cumsum(lengths), 0), lengths + 1
             words = pa.concat_arrays([pa.array([END]), words])
             learned, counts = block["learn"].to_numpy(zero_copy_only=False), np.zeros(len(words), np.int64)
@@ -83,10 +83,10 @@ def word_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     return map_batches(texts, to_blocks, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def number_words(blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def number_words(stored_blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``word``, ``count`` and ``word_id`` of the words learned from, counted from 1 for the most frequent."""
     counted = store(
-        blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
+        stored_blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
         .where("count > 0")
         .groupBy("word")
         .agg(*exprs("sum(count) AS count"))
@@ -94,7 +94,7 @@ def number_words(blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     return number_rows(counted, "word_id", F.desc("count"), "word", store=store).rows
 
 
-def id_streams(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def id_streams(stored_blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """A row per ``stream`` of about a million tokens: ``doc_ids``, and ids, lengths and flags in ``tokens``.
 
     The result must be stored before use, which fixes the numbers of the streams.
@@ -111,11 +111,11 @@ def id_streams(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
                 yield [doc_ids.values[texts].to_pylist()], [pack(tokens, lengths[texts], learned[texts])]
 
     known = (
-        blocks.selectExpr("block", "posexplode(words) AS (code, word)")
+        stored_blocks.selectExpr("block", "posexplode(words) AS (code, word)")
         .join(vocabulary, "word")
         .groupBy("block")
         .agg(*exprs("collect_list(struct(code, word_id)) AS known"))
     )
-    joined = blocks.join(known, "block", "left").select("doc_ids", "positions", "known")
+    joined = stored_blocks.join(known, "block", "left").select("doc_ids", "positions", "known")
     streams = map_batches(joined, to_streams, "doc_ids array<long>, tokens binary")
     return streams.withColumn("stream", F.monotonically_increasing_id())

@@ -1,7 +1,7 @@
 """Byte-level BPE ids of documents, cut into pieces that fit a training sequence."""
 
 import json
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -14,9 +14,9 @@ from ledgerlens.llm.common.arrays import offsets_of, owners, ranges
 from ledgerlens.llm.common.batches import (
     Batches,
     Columns,
+    blocks,
     from_lists,
     map_batches,
-    slices,
     string_bytes,
     to_lists,
 )
@@ -40,11 +40,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_length: int, end_id
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def to_pieces(batches: Batches) -> Columns:
-        for block in slices(batches, size=BLOCK_BYTES):
-            parts = (cut_texts(part["text"], _space_before_word) for part in slices([block]))
-            chunks, codes, lengths = ChunkedTexts.of(parts)
+        for block in blocks(batches, BLOCK_BYTES):
+            rows, chunks, codes, lengths = ChunkedTexts.of(block, partial(cut_texts, may_cut=_space_before_word))
             for texts, ids in spell_out(_encode_chunks(shared.value, chunks), codes, lengths, [end_id]):
-                yield _cut(block["doc_id"][texts], *from_lists(ids), piece_length)
+                yield _cut(rows["doc_id"][texts], *from_lists(ids), piece_length)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_batches(docs.selectExpr(DOC_ID, VALID_TEXT), to_pieces, schema)

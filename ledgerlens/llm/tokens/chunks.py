@@ -1,13 +1,13 @@
 """Cutting texts into chunks that a tokenizer never joins, so that each distinct chunk is segmented once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from ledgerlens.llm.common.arrays import offsets_of, portions
-from ledgerlens.llm.common.batches import string_bytes
+from ledgerlens.llm.common.batches import Batches, string_bytes, whole
 
 # The text that shares one list of distinct chunks. More of it repeats more chunks, and takes more memory.
 BLOCK_BYTES = 40 << 20
@@ -16,18 +16,26 @@ _CHUNKS_AT_ONCE = 1 << 18
 
 
 class ChunkedTexts(NamedTuple):
-    """Texts as ``codes``, places in ``distinct``. Text by text, ``lengths`` says how many belong to it."""
+    """Texts as ``codes``, places in ``distinct``. Text by text, ``lengths`` says how many belong to it.
 
+    ``rows`` has the columns that came with the texts.
+    """
+
+    rows: pa.RecordBatch
     distinct: pa.Array
     codes: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, parts: Iterable[tuple[pa.Array, np.ndarray]]) -> "ChunkedTexts":
-        """From the chunks of one or more groups of texts, each with the number of chunks per text."""
-        chunks, lengths = zip(*parts)
-        encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(lengths))
+    def of(cls, parts: Batches, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> "ChunkedTexts":
+        """``cut`` turns a column ``text`` into chunks and their number per text."""
+        # The other columns are copied, since a view would keep the texts of its batch in memory.
+        rows, chunks, lengths = zip(*((whole([part.drop_columns("text")]), *cut(part["text"])) for part in parts))
+        encoded = pa.chunked_array(chunks).dictionary_encode()
+        del chunks
+        pa.default_memory_pool().release_unused()
+        encoded = encoded.combine_chunks()
+        return cls(whole(rows), encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(lengths))
 
 
 def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:

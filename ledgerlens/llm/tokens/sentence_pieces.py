@@ -23,6 +23,7 @@ from ledgerlens.llm.common.arrays import runs, sort_order
 from ledgerlens.llm.common.batches import (
     Batches,
     Columns,
+    blocks,
     from_lists,
     map_batches,
     map_groups,
@@ -46,7 +47,13 @@ _MESSAGES = "block long, shard long, parcel binary, doc_ids array<long>"
 _WORDS_AT_ONCE = 1 << 14
 
 
-def encode(docs: DataFrame, model_file: str, add_end: bool = True, shards: int | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    model_file: str,
+    add_end: bool = True,
+    shards: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` that the library gives its whole text, without sampling.
 
     A null text is an empty one, and has only the end id. Repeated rows and null ids are treated like any
@@ -59,8 +66,8 @@ def encode(docs: DataFrame, model_file: str, add_end: bool = True, shards: int |
     shared = spark.sparkContext.broadcast(model)
     # In a fixed order, a retried task forms the same blocks as the one whose messages others have read.
     texts = docs.selectExpr(DOC_ID, VALID_TEXT).sortWithinPartitions("doc_id", "text")
-    asked = map_batches(texts, partial(_ask, shared, shards or shuffle_partitions(spark)), _MESSAGES)
-    answered = map_groups(asked, ["shard"], partial(_answer, shared), _MESSAGES)
+    ask = partial(_ask, shared, shards or shuffle_partitions(spark), block_bytes)
+    answered = map_groups(map_batches(texts, ask, _MESSAGES), ["shard"], partial(_answer, shared), _MESSAGES)
     end_ids = [SentencePieceProcessor(model_proto=model).eos_id()] if add_end else []
     return map_groups(answered, ["block"], partial(_assemble, end_ids), "doc_id long, ids array<int>")
 
@@ -94,10 +101,10 @@ def _text_of(processor: SentencePieceProcessor, ids: pa.Array) -> str:
     return processor.decode(ids.to_numpy().tolist()) if len(ids) else ""
 
 
-def _ask(model: Broadcast, shards: int, batches: Batches) -> Columns:
+def _ask(model: Broadcast, shards: int, block_bytes: int, batches: Batches) -> Columns:
     processor = SentencePieceProcessor(model_proto=model.value)
-    for block, docs in enumerate(slices(batches, size=BLOCK_BYTES), TaskContext.get().partitionId() << 32):
-        words, codes, lengths = ChunkedTexts.of(_marked_words(processor, part) for part in slices([docs]))
+    for block, parts in enumerate(blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        docs, words, codes, lengths = ChunkedTexts.of(parts, partial(_marked_words, processor))
         homes = (hash_strings(words) % shards).astype(np.int32)
         # Frequent words get the small codes, which compress best.
         by_use = np.lexsort([homes, -np.bincount(codes, minlength=len(words))])
@@ -109,9 +116,9 @@ def _ask(model: Broadcast, shards: int, batches: Batches) -> Columns:
             yield [block], [homes[by_shard[run.start]]], [pack(data, np.diff(offsets))], [None]
 
 
-def _marked_words(processor: SentencePieceProcessor, docs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+def _marked_words(processor: SentencePieceProcessor, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words of the normalised texts with the markers before them, written as spaces to take less room."""
-    marked = [processor.normalize(text).replace(_MARKER, " ") for text in docs["text"].to_pylist()]
+    marked = [processor.normalize(text).replace(_MARKER, " ") for text in texts.to_pylist()]
     return cut_texts(pa.array(marked), lambda data: (data == 32) & (np.roll(data, 1) != 32))
 
 

@@ -34,7 +34,7 @@ def test_odd_rows_in_many_blocks(spark, settings, model_file, library):
     noise = ["".join(chance.choices(" ▁\n\ra.é😀 the", k=chance.randint(0, 25))) for _ in range(300)]
     rows = [*enumerate([*ODD_TEXTS, prose(0, 300_000), *noise]), (4, "a"), (None, "no id")]
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        found = encode(documents(spark, rows), model_file, shards=5).collect()
+        found = encode(documents(spark, rows), model_file, shards=5, block_bytes=1000).collect()
     expected = [(doc_id, library.encode(text or "", add_eos=True)) for doc_id, text in rows]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
