@@ -15,13 +15,15 @@ from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_gro
 
 # Per array: its NumPy type code, the bytes kept of each element, and its length.
 _HEADER = struct.Struct("<cBI")
+# The fastest level, but with matches as short as the common words of a text.
+_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, min_match=5, hash_log=15)
 _STRIPES = 64
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Flat arrays as one value. Bytes of equal significance are stored together, where they compress well."""
     headers, parts = [], []
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    stream = zstandard.ZstdCompressor(compression_params=_COMPRESSION).compressobj()
     for array in map(np.ascontiguousarray, arrays):
         width = (int(array.view(f"u{array.itemsize}").max(initial=0)).bit_length() + 7) // 8
         headers.append(_HEADER.pack(array.dtype.char.encode(), width, len(array)))

@@ -175,7 +175,7 @@ def _settle_copies(entries: np.ndarray, keys: np.ndarray, shape: SuffixShape) ->
 
 def _findings(entries: np.ndarray, shape: SuffixShape, originals: np.ndarray | int = -1) -> list[np.ndarray]:
     originals = np.broadcast_to(originals, len(entries)).astype(np.int32)
-    return [entries["doc_id"], entries["position"], *shape.covered_bytes(entries, entries["windows"]), originals]
+    return [entries["doc_id"], entries["position"], *shape.covered_bytes(entries), originals]
 
 
 def _scan_shards(shape: SuffixShape, batch_suffixes: int, keep_levels: bool, batches: Batches) -> Columns:

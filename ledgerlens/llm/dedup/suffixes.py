@@ -85,25 +85,30 @@ class SuffixShape:
             entries["doc_id"], entries["position"] = doc_ids[doc], first + picks - offsets[doc]
             entries["windows"] = (2 << (picks - earliest)) - (1 << (picks - latest))
             contexts = sliding_window_view(np.pad(part, self.reach), self.reach + self.length)
-            entries["context"] = contexts[picks] & self._covered[picks - earliest, picks - latest]
+            entries["context"] = contexts[picks] * self._covered[picks - earliest, picks - latest]
             ends = hashes[earliest] * 0x2C1B3C6D + hashes[latest + self.reach]
             yield entries, mix(hashes[picks]) << 32 | ends
 
-    def covered_bytes(self, entries: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the given windows of each entry start and end. They overlap, so they cover one stretch."""
-        furthest, nearest = np.frexp(windows)[1] - 1, np.frexp(windows & -windows)[1] - 1
+    def covered_bytes(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows of each entry start and end. They overlap, so they cover one stretch."""
+        furthest, nearest = _outer_windows(entries["windows"])
         return entries["position"] - furthest, entries["position"] - nearest + self.length
 
     def pack(self, entries: np.ndarray) -> bytes:
-        return pack(*(entries[name].ravel() for name in self.entry.names))
+        """The entries as a parcel, with only those bytes of each context that its windows cover."""
+        content = entries["context"][self._in_windows(entries["windows"])]
+        return pack(entries["doc_id"], entries["position"], entries["windows"], content)
 
     def unpack(self, parcel: bytes) -> np.ndarray:
-        fields = unpack(parcel)
-        entries = np.empty(len(fields[0]), self.entry)
-        for name, values in zip(self.entry.names, fields):
-            entries[name] = values.reshape(entries[name].shape)
+        doc_ids, positions, windows, content = unpack(parcel)
+        entries = np.zeros(len(doc_ids), self.entry)
+        entries["doc_id"], entries["position"], entries["windows"] = doc_ids, positions, windows
+        entries["context"][self._in_windows(windows)] = content
         return entries
 
+    def _in_windows(self, windows: np.ndarray) -> np.ndarray:
+        return self._covered[_outer_windows(windows)]
+
     def _picks(self, priorities: np.ndarray) -> np.ndarray:
         """For every window, the position of its first head of lowest priority."""
         best = priorities.astype(np.uint64) << 32 | np.arange(len(priorities), dtype=np.uint64)
@@ -113,9 +118,14 @@ class SuffixShape:
 
     @cached_property
     def _covered(self) -> np.ndarray:
-        """Byte masks of a context, by how far before the suffix its first and its last window start."""
+        """The bytes of a context in use, by how far before the suffix its first and last window start."""
         furthest, nearest, place = np.ogrid[: self.reach + 1, : self.reach + 1, -self.reach : self.length]
-        return ((place >= -furthest) & (place < self.length - nearest)) * np.uint8(255)
+        return (place >= -furthest) & (place < self.length - nearest)
+
+
+def _outer_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest and the lowest bit that is set."""
+    return np.frexp(windows)[1] - 1, np.frexp(windows & -windows)[1] - 1
 
 
 def _doubling(width: int) -> Iterator[int]:
