@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from ledgerlens.jobs import JOBS
@@ -16,12 +16,12 @@ from ledgerlens.sources.outputs import Outputs
 _COMMON = ("spark", "data_dir", "out_dir")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run a job. One that stores nothing by itself has its result written under its own name."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
-    job, spark = JOBS[options.job], build_session(options.master, dict(options.conf))
+    job, spark = jobs[options.job], build_session(options.master, dict(options.conf))
     settings = {setting.name: _value(setting, options) for setting in _settings(job)}
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, options.input, options.output, **settings)
@@ -31,10 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerlens", description="Royalty accounting and market analysis.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ledgerlens", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.partition("\n")[0], description=job.__doc__)
         command.add_argument("--input", required=True, help="folder of input tables")
         command.add_argument("--output", required=True, help="folder to write to")

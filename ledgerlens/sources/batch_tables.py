@@ -148,9 +148,9 @@ class UpsertTable(AppendTable):
 
     def _layers(self, parts: Collection[int] | None = None) -> list[_Layer]:
         """What must be read for the current rows of some parts, or of all."""
-        commits = set(self._commits())
-        listed = (_Layer(*numbers) for numbers in self._listed("version=*/batch=*/whole=*/part=*"))
-        layers = sorted(one for one in listed if one[:2] in commits and (parts is None or one.part in parts))
+        commits, wanted = set(self._commits()), "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+        listed = (_Layer(*numbers) for numbers in self._listed(f"version=*/batch=*/whole=*/part={wanted}"))
+        layers = sorted(layer for layer in listed if layer[:2] in commits)
         bases = {layer.part: layer.version for layer in layers if layer.whole}
         return [layer for layer in layers if layer.version >= bases.get(layer.part, 0)]
 

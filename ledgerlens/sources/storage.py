@@ -4,7 +4,9 @@ What is kept here outlives any executor, so a job that loses one resumes from it
 when the application ends.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -69,7 +71,9 @@ def scratch_path(spark: SparkSession) -> str:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
     file_system, path = _locate(spark.sparkContext, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    # Joined into one text, the paths cross from the JVM in one call.
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n") if paths else []
 
 
 def file_listing(scan: DataFrame) -> DataFrame:
@@ -101,6 +105,7 @@ def _shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="ledgerlens-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
