@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and is written as Parquet before the
 last return the columns of ``docs``. Rows without an id go in every stage, and repeated rows with the copies.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerlens.llm.dedup.spans import without_spans
 from ledgerlens.llm.filters.language import UNDETERMINED, fit_languages, identify_languages
 from ledgerlens.llm.queries import SEQUENCE_LENGTH, checksummed_pieces, read_table
 from ledgerlens.llm.tokens.packing import pack_pieces
+from ledgerlens.session import build_session
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.storage import Workspace
 
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     kept = decisions.where("kept").selectExpr("doc_id AS kept_id")
     return docs.join(kept, F.col("doc_id") == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="folder to write to")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
