@@ -1,7 +1,9 @@
 """DataFrame steps that stay balanced when one key holds much of a table. None of them runs Python."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,30 @@ _WHILE_WORKING = {
     # A batch lies in memory twice, outside the heap: in the executor and in its Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+_LOCK = threading.Lock()
+_AT_WORK: Counter[SparkSession] = Counter()
+_RESTORE: dict[SparkSession, ExitStack] = {}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A :class:`Workspace` in which steps use small Arrow batches, and free their shuffle files once stored."""
-    with changed_settings(spark, _WHILE_WORKING), Workspace(spark) as work:
-        yield work
+    """A :class:`Workspace` in which steps use small Arrow batches, and free their shuffle files once stored.
+
+    All threads of a session share its settings, so the last one to leave restores them.
+    """
+    with _LOCK:
+        if not _AT_WORK[spark]:
+            _RESTORE.setdefault(spark, ExitStack()).enter_context(changed_settings(spark, _WHILE_WORKING))
+        _AT_WORK[spark] += 1
+    try:
+        with Workspace(spark) as work:
+            yield work
+    finally:
+        with _LOCK:
+            _AT_WORK[spark] -= 1
+            if not _AT_WORK[spark]:
+                del _AT_WORK[spark]
+                _RESTORE.pop(spark).close()
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:

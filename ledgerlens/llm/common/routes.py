@@ -1,0 +1,102 @@
+"""Sending parcels of records to very many destinations.
+
+If every batch wrote to every destination, parcels would shrink as the corpus grows, until each held one record.
+So a batch writes a bounded number of parcels, to relays that gather them and deal them out further, as in a radix
+sort. Two shuffles reach a quarter of a million destinations, and three over a hundred million.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from ledgerlens.llm.common.arrays import mix, runs, sort_order
+from ledgerlens.llm.common.batches import Batches, Columns, map_batches, slices
+from ledgerlens.llm.common.parcels import pack, unpack
+
+FAN_OUT = 512
+PARCELS = "address long, parcel binary"
+
+_RELAYED_AT_ONCE = 1 << 18
+
+
+@dataclass(frozen=True)
+class Route:
+    """A way to about so many ``destinations``, which are natural numbers.
+
+    Records are columns of equal length, the first being the destination. Relays pass a parcel with a negative
+    address on unopened.
+    """
+
+    destinations: int
+    fan_out: int = FAN_OUT
+    encode: Callable[..., bytes] = pack
+    decode: Callable[[bytes], Sequence[np.ndarray]] = unpack
+
+    def send(self, *columns: np.ndarray, hop: int = 0) -> tuple[list[int], list[bytes]]:
+        """Records as ``PARCELS``."""
+        relays = self._relays()[hop:]
+        addresses = (mix(columns[0]) % relays[0]).view(np.int64) if relays else columns[0]
+        order = sort_order(addresses)
+        parts = [order[run] for run in runs(addresses[order])]
+        parcels = [self.encode(*(column.take(part) for column in columns)) for part in parts]
+        return [addresses[part[0]] for part in parts], parcels
+
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """Pass parcels on until their address is their destination."""
+        for hop in range(len(self._relays())):
+            parcels = map_batches(by_address(parcels), partial(self._forward, hop + 1), PARCELS)
+        return parcels
+
+    def receive(self, batches: Batches, size: int) -> Iterator[list[np.ndarray]]:
+        """The records of consecutive parcels with one address, about ``size`` at a time."""
+        for _, rows in addressed(batches):
+            yield from gathered((self.decode(parcel) for _, parcel in rows), size)
+
+    def _forward(self, hop: int, batches: Batches) -> Columns:
+        for address, rows in addressed(batches):
+            if address < 0:
+                yield from (([address], [parcel]) for _, parcel in rows)
+            else:
+                for columns in gathered((self.decode(parcel) for _, parcel in rows), _RELAYED_AT_ONCE):
+                    yield self.send(*columns, hop=hop)
+
+    def _relays(self) -> list[int]:
+        """The number of addresses in each shuffle but the last."""
+        hops = math.ceil(math.log(max(self.destinations, 2), self.fan_out))
+        return [math.ceil(self.destinations ** (1 / hops)) ** hop for hop in range(1, hops)]
+
+
+def by_address(parcels: DataFrame) -> DataFrame:
+    """Parcels of one address next to each other. Spark may share a busy address among several tasks."""
+    return parcels.hint("rebalance", "address").sortWithinPartitions("address")
+
+
+def addressed(batches: Batches) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Each address with its run of rows."""
+    rows = (row for batch in slices(batches, "parcel") for row in zip(*batch.to_pydict().values()))
+    return groupby(rows, itemgetter(0))
+
+
+def gathered(parts: Iterable[Sequence[np.ndarray]], size: float = math.inf) -> Iterator[list[np.ndarray]]:
+    """Join the columns of consecutive parts until they have ``size`` records."""
+    waiting, length = [], 0
+
+    def joined() -> list[np.ndarray]:
+        columns = [np.concatenate(column) for column in zip(*waiting)]
+        waiting.clear()
+        return columns
+
+    for part in parts:
+        waiting.append(part)
+        length += len(part[0])
+        if length >= size:
+            length = 0
+            yield joined()
+    if waiting:
+        yield joined()

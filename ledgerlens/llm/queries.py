@@ -102,6 +102,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+REPORTS = (
+    document_quality,
+    document_languages,
+    url_verdicts,
+    identical_texts,
+    near_duplicates,
+    repeated_passages,
+    embedding_duplicates,
+    language_model_scores,
+    sentence_piece_round_trip,
+    packed_pieces,
+)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

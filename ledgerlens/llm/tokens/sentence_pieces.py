@@ -45,6 +45,8 @@ _WITHOUT_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 # A block's words for one shard, or their ids. Under a negative shard travel the block's ids and positions.
 _MESSAGES = "block long, shard long, parcel binary, doc_ids array<long>"
 _WORDS_AT_ONCE = 1 << 14
+# A vocabulary grows far slower than its corpus, and more shards would cut a block's words into tiny parcels.
+_MOST_SHARDS = 4096
 
 
 def encode(
@@ -57,8 +59,8 @@ def encode(
     """Per row: ``doc_id`` and the ``ids`` that the library gives its whole text, without sampling.
 
     A null text is an empty one, and has only the end id. Repeated rows and null ids are treated like any
-    other. The table has as many ``shards`` as the session has shuffle partitions, and a task holds one.
-    A model with pieces that cross white space is refused.
+    other. A task holds one of the table's ``shards``, by default one per shuffle partition up to 4096, or
+    ``block_bytes`` of text. A model with pieces that cross white space is refused.
     """
     model = Path(model_file).read_bytes()
     require_separate_words(SentencePieceProcessor(model_proto=model))
@@ -66,7 +68,7 @@ def encode(
     shared = spark.sparkContext.broadcast(model)
     # In a fixed order, a retried task forms the same blocks as the one whose messages others have read.
     texts = docs.selectExpr(DOC_ID, VALID_TEXT).sortWithinPartitions("doc_id", "text")
-    ask = partial(_ask, shared, shards or shuffle_partitions(spark), block_bytes)
+    ask = partial(_ask, shared, shards or min(shuffle_partitions(spark), _MOST_SHARDS), block_bytes)
     answered = map_groups(map_batches(texts, ask, _MESSAGES), ["shard"], partial(_answer, shared), _MESSAGES)
     end_ids = [SentencePieceProcessor(model_proto=model).eos_id()] if add_end else []
     return map_groups(answered, ["block"], partial(_assemble, end_ids), "doc_id long, ids array<int>")

@@ -1,4 +1,5 @@
 import re
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +8,9 @@ from hypothesis import strategies as st
 from hypothesis.extra import numpy as arrays
 
 from ledgerlens.llm.common.arrays import distinct_ranks, list_sums, sort_order
-from ledgerlens.llm.common.groups import bounded_sample, sieve, with_totals
+from ledgerlens.llm.common.groups import bounded_sample, sieve, with_totals, workspace
 from ledgerlens.llm.common.parcels import pack, unpack
+from ledgerlens.llm.common.routes import PARCELS, Route
 from ledgerlens.llm.common.words import hash_strings, lower_words
 from ledgerlens.llm.dedup.links import summarise_links
 from tests.llm.corpora import components
@@ -55,6 +57,18 @@ def test_link_summary_counts_copies_and_reaches_the_smallest_id(links):
     assert list(zip(*summary)) == [(item, n, smallest[item]) for item, n in zip(ids, partners) if n]
 
 
+def test_route_reaches_every_destination_with_few_parcels_per_batch(spark):
+    route, numbers = Route(100, fan_out=5), np.arange(1000)
+    addresses, parcels = route.send(numbers % 100 << 33, numbers)
+    assert len(parcels) == 5
+    sent = spark.createDataFrame([*zip(map(int, addresses), parcels), (-1, b"sealed")], PARCELS)
+    arrived = dict(route.relay(sent).collect())
+    assert arrived.pop(-1) == b"sealed"
+    assert {address: unpack(parcel)[1].tolist() for address, parcel in arrived.items()} == {
+        first << 33: list(range(first, 1000, 100)) for first in range(100)
+    }
+
+
 def test_totals_of_a_hot_group_are_spread_over_tasks(spark, as_on_a_cluster):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     totalled = with_totals(rows, ["key"], "id", size=("sum", "1"), last=("max", "id"))
@@ -73,3 +87,13 @@ def test_sieve_loses_no_wanted_row_however_full(spark):
 def test_sample_is_bounded_and_ignores_partitioning(spark):
     one, other = (bounded_sample(spark.range(5000, numPartitions=n), "id", 40).collect() for n in (1, 7))
     assert one == other and len(one) == 40
+
+
+def test_overlapping_workspaces_restore_the_settings(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, first = spark.conf.get(key), ExitStack()
+    first.enter_context(workspace(spark))
+    with workspace(spark):
+        first.close()
+        assert spark.conf.get(key) != before
+    assert spark.conf.get(key) == before
