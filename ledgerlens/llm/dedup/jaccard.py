@@ -3,8 +3,8 @@
 1. Every document gets an adaptive prefix. Documents with equal sets go on as one representative.
 2. Prefix tokens that no second set has are dropped, and with them every set that keeps too few.
 3. The others follow the set that they most often meet first, so near copies land in the same blocks.
-4. Blocks that share enough tokens are compared, one pair of blocks of bounded size at a time. Within it,
-   only documents that share their required number of prefix tokens are verified.
+4. A block is compared with the smaller ones that share enough tokens with it, a bounded bundle of them at a
+   time. Only documents that share their required number of prefix tokens are verified there.
 
 A comparison reports one row per linked document, so no group of copies is ever spelled out as pairs.
 """
@@ -65,9 +65,9 @@ def jaccard_groups(
         blocks = work.store(_in_blocks(representatives.join(_candidates(prefixes, work), "set_id"), block_size))
 
         with_texts = sieve(texts, blocks, ["doc_id"]).join(blocks, "doc_id").dropDuplicates(["doc_id"])
-        compared = with_texts.join(_block_pairs(blocks), "block")
+        compared = with_texts.join(_bundled(work.store(_block_pairs(blocks)), block_size), "block")
         verify = partial(_verify, threshold=exact, width=shingle_words)
-        summaries = map_groups(compared, ["first_block", "second_block"], verify, LINK_SUMMARY)
+        summaries = map_groups(compared, ["host", "bundle"], verify, LINK_SUMMARY)
         grouped = with_components(members, "doc_id", summaries, work)
         return materialize(grouped.select("doc_id", "n_shingles", "component_id", "n_links", "kept"))
 
@@ -96,45 +96,58 @@ def _candidates(prefixes: DataFrame, work: Workspace) -> DataFrame:
 def _in_blocks(candidates: DataFrame, block_size: int) -> DataFrame:
     """Cut the followers of each leader into blocks."""
     places = ("sum", f"ceil(n_shingles / {_SHINGLES_PER_PLACE})")
-    block = f"xxhash64(leader, pmod(xxhash64(doc_id), ceil(places / {block_size}))) AS block"
-    sized = with_totals(candidates, ["leader"], "doc_id", places=places)
-    return sized.selectExpr(block, "doc_id", "copies", "n_shingles", "matches", "tokens")
+    count = f"ceil(places / {block_size})"
+    return with_totals(candidates, ["leader"], "doc_id", places=places).selectExpr(
+        f"xxhash64(leader, pmod(xxhash64(doc_id), {count})) AS block",
+        f"places div {count} AS places",
+        *("doc_id", "copies", "n_shingles", "matches", "tokens"),
+    )
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
-    """For each ``block``, the comparisons that it takes part in, among them one with itself."""
+    """Each ``block`` with every ``host``, itself or a larger block, that may hold a partner of its members."""
     postings = (
-        blocks.selectExpr("block", "matches", "explode(tokens) AS token")
-        .groupBy("token", "block")
+        blocks.selectExpr("block", "places", "matches", "explode(tokens) AS token")
+        .groupBy("token", "block", "places")
         .agg(*exprs("min(matches) AS matches", "count(*) AS holders"))
     )
-    first = postings.selectExpr("token", "block AS first_block", "matches AS first_matches")
+    hosts = postings.selectExpr("token", "block AS host", "places AS host_places", "matches AS host_matches")
     return (
-        first.join(postings.withColumnRenamed("block", "second_block"), "token")
-        .where("first_block < second_block OR first_block = second_block AND holders > 1")
-        .groupBy("first_block", "second_block")
-        .agg(*exprs("count(*) >= min(least(first_matches, matches)) AS enough"))
+        hosts.join(postings, "token")
+        .where("array(places, block) < array(host_places, host) OR block = host AND holders > 1")
+        .groupBy("host", "block", "places")
+        .agg(*exprs("count(*) >= min(least(host_matches, matches)) AS enough"))
         .where("enough")
+    )
+
+
+def _bundled(pairs: DataFrame, block_size: int) -> DataFrame:
+    """Bundle each host's guests, so that a large block is not sent again for every small one."""
+    return (
+        with_totals(pairs, ["host"], "block", guests=("sum", "places"))
         .selectExpr(
-            "first_block", "second_block", "explode(array_distinct(array(first_block, second_block))) AS block"
+            "host",
+            f"pmod(xxhash64(block), ceil(guests / {block_size})) AS bundle",
+            "stack(2, block, true, host, false) AS (block, is_guest)",
         )
+        .groupBy("host", "bundle", "block")
+        .agg(*exprs("bool_or(is_guest) AS is_guest"))
     )
 
 
-def _verify(first_block: int, second_block: int, batches: Batches, threshold: Fraction, width: int) -> Columns:
+def _verify(host: int, bundle: int, batches: Batches, threshold: Fraction, width: int) -> Columns:
     docs = whole(batches)
     ids, copies, blocks, sizes, matches = (
         docs[name].to_numpy() for name in ("doc_id", "copies", "block", "n_shingles", "matches")
     )
-    rows, columns = np.flatnonzero(blocks == first_block), np.flatnonzero(blocks == second_block)
+    rows, columns = np.flatnonzero(blocks == host), np.flatnonzero(docs["is_guest"])
     # The least overlap that reaches the threshold, rounded up.
     total = threshold.numerator + threshold.denominator
     needed = -(-threshold.numerator * np.add.outer(sizes[rows], sizes[columns]) // total)
     shared_tokens = _overlaps(*from_lists(docs["tokens"]), rows, columns)
     candidates = shared_tokens >= np.minimum.outer(matches[rows], matches[columns])
     candidates &= np.minimum.outer(sizes[rows], sizes[columns]) >= needed
-    if first_block == second_block:
-        candidates = np.triu(candidates, 1)
+    candidates &= (blocks[columns] != host) | np.less.outer(ids[rows], ids[columns])
     if candidates.any():
         overlaps = _overlaps(*shingle_sets(docs["text"], width), rows, columns)
         left, right = np.nonzero(candidates & (overlaps >= needed))
