@@ -5,36 +5,40 @@ several by the word after it, so the shards are even. To score, each stream of t
 to their shards, gets two bytes per word of context back, and interpolates the orders itself.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import lru_cache, partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common.arrays import list_sums, mix, run_heads, runs, sort_order
-from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_groups, slices, whole
+from ledgerlens.functions.expressions import constant
+from ledgerlens.llm.common.arrays import list_sums, mix, run_heads, sort_order
+from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_groups, whole
 from ledgerlens.llm.common.groups import workspace
 from ledgerlens.llm.common.parcels import pack, unpack
+from ledgerlens.llm.common.routes import FAN_OUT, PARCELS, Route, by_address, gathered
 from ledgerlens.llm.scoring.trie import Smoothing, Trie
 from ledgerlens.llm.scoring.vocabulary import WordCounts, id_streams, number_words, word_blocks
 from ledgerlens.sources.storage import Workspace, matching_paths, materialize
 
-_MESSAGES = "stream long, shard long, parcel binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-_PARCEL_BYTES_AT_ONCE = 4 << 20
+_GRAMS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """``discount`` is taken from every n-gram's count, and ``unigram_prior`` added to every word's."""
+    """``discount`` is taken from every n-gram's count, and ``unigram_prior`` added to every word's.
+
+    The tokens per shard, and the most parcels that a stream is cut into, decide cost and memory but no score.
+    """
 
     order: int = 3
     discount: float = 0.75
     unigram_prior: float = 0.1
-    shard_tokens: int = 1 << 20
+    shard_tokens: int = 1 << 19
+    fan_out: int = FAN_OUT
 
     def __post_init__(self):
         if self.order < 2 or not 0 < self.discount < 1 or self.unigram_prior <= 0:
@@ -65,6 +69,10 @@ class NgramModel:
     def smoothing(self) -> Smoothing:
         return Smoothing(self.settings.discount, self.words.tokens)
 
+    @property
+    def route(self) -> Route:
+        return Route(len(self.shard_words), self.settings.fan_out)
+
     def shard_file(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard // 1000}/{shard}.arrow"
 
@@ -121,17 +129,17 @@ def _train(
         streams = work.store(id_streams(blocks, spark.read.parquet(f"{folder}/vocabulary")))
     model = _laid_out(spark, folder, settings)
     shared = spark.sparkContext.broadcast(model)
-    counted = map_batches(streams.select("stream", "tokens"), partial(_send, shared, True), _MESSAGES)
+    counted = model.route.relay(map_batches(streams.select("tokens"), partial(_count, shared), PARCELS))
     # Every shard gets its file, even one that no n-gram falls in, so that a missing file is an error.
-    nothing = F.lit(pack(*np.zeros((settings.order + 1, 0), np.int64)))
-    counted = counted.union(spark.range(len(model.shard_words)).select("id", "id", nothing))
-    built = map_groups(counted, ["shard"], partial(_build, shared), "word_id long, successors long")
+    nothing = F.lit(pack(*np.zeros((settings.order + 2, 0), np.int64)))
+    counted = counted.union(spark.range(len(model.shard_words)).select("id", nothing))
+    built = map_groups(counted, ["address"], partial(_build, shared), "word_id long, successors long")
     successors = np.zeros_like(model.successors)
     for word_id, total in built.groupBy("word_id").sum("successors").collect():
         successors[word_id] = total
-    schema = "order int, discount double, unigram_prior double, shard_tokens long, successors array<long>"
-    row = settings.order, settings.discount, float(settings.unigram_prior), settings.shard_tokens
-    spark.createDataFrame([(*row, successors.tolist())], schema).coalesce(1).write.parquet(f"{folder}/settings")
+    stored = [F.lit(value).alias(name) for name, value in asdict(settings).items()]
+    stored.append(constant(successors.tolist(), "array<long>").alias("successors"))
+    spark.range(1, numPartitions=1).select(*stored).write.parquet(f"{folder}/settings")
     return replace(model, successors=successors), streams
 
 
@@ -146,98 +154,95 @@ def _laid_out(spark: SparkSession, folder: str, settings: NgramSettings) -> Ngra
 
 def _score(streams: DataFrame, model: NgramModel) -> DataFrame:
     shared = streams.sparkSession.sparkContext.broadcast(model)
-    messages = streams.selectExpr("stream", "-1L AS shard", "tokens AS parcel", "doc_ids")
+    messages = streams.selectExpr("stream AS address", "tokens AS parcel", "doc_ids")
     if model.words.tokens:
-        asked = map_batches(streams.select("stream", "tokens"), partial(_send, shared, False), _MESSAGES)
-        # Any task can open any shard, so Spark may split one that is asked much.
-        arranged = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answered = map_batches(arranged, partial(_answer, shared), _MESSAGES)
+        way_back = Route(streams.count(), model.settings.fan_out)
+        asked = model.route.relay(map_batches(streams.select("stream", "tokens"), partial(_ask, shared), PARCELS))
+        answered = way_back.relay(map_batches(by_address(asked), partial(_answer, shared, way_back), PARCELS))
         messages = messages.unionByName(answered, allowMissingColumns=True)
-    return materialize(map_groups(messages, ["stream"], partial(_interpolate, shared), _SCORES))
+    return materialize(map_groups(messages, ["address"], partial(_interpolate, shared), _SCORES))
 
 
-def _distinct_grams(model: NgramModel, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The distinct n-grams in the order of their shards, those shards, and which one starts before each token."""
+def _distinct_grams(model: NgramModel, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams of a stream, and which of them starts just before each token."""
     grams = [np.roll(tokens, 1), tokens]
     for step in range(1, model.settings.order - 1):
         goes_on = (grams[-1] != model.words.end_id) & (grams[-1] != 0)
         grams.append(np.roll(tokens, -step) * goes_on)
-    shards = model.shards_of(grams[0], grams[1])
-    order = _grouping_order(grams, shards)
-    grams = [words[order] for words in grams]
-    first, which = run_heads(*grams), np.empty(len(tokens), np.int64)
-    which[order] = np.cumsum(first) - 1
-    return [words[first] for words in grams], shards[order[first]], which
+    return _distinct(grams)
 
 
-def _grouping_order(grams: list[np.ndarray], shards: np.ndarray) -> np.ndarray:
-    """An order by shard and hash. Where hashes collide an n-gram may come twice, which does no harm."""
-    hashes = np.zeros(len(shards), np.uint64)
+def _distinct(grams: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Merge equal n-grams, keeping their order. Where hashes collide one may come twice, which does no harm."""
+    hashes = np.zeros(len(grams[0]), np.uint64)
     for words in grams:
         hashes = (hashes + words.view(np.uint64)) * 0x9E3779B97F4A7C15
-    return sort_order(shards << 28 | (hashes >> 36).view(np.int64))
+    order = sort_order(hashes >> 28)
+    heads, is_first = run_heads(*(words[order] for words in grams)), np.zeros(len(order), bool)
+    is_first[order[heads]], which = True, np.empty_like(order)
+    which[order] = (np.cumsum(is_first) - 1)[order[heads]][np.cumsum(heads) - 1]
+    return [words[is_first] for words in grams], which
 
 
-def _send(shared_model: Broadcast, to_learn: bool, batches: Batches) -> Columns:
-    for row in (row for batch in slices(batches, "tokens") for row in batch.to_pylist()):
-        tokens, lengths, learned = unpack(row["tokens"])
-        wanted = tokens[np.repeat(learned, lengths)] if to_learn else tokens
-        columns, shards, which = _distinct_grams(shared_model.value, wanted)
-        if to_learn:
-            columns.append(np.bincount(which))
-        parcels = [pack(*(column[run] for column in columns)) for run in runs(shards)]
-        yield [row["stream"]] * len(parcels), shards[run_heads(shards)], parcels
+def _count(shared_model: Broadcast, batches: Batches) -> Columns:
+    model = shared_model.value
+    for tokens, lengths, learned in (unpack(stream.as_py()) for batch in batches for stream in batch["tokens"]):
+        grams, which = _distinct_grams(model, tokens[np.repeat(learned, lengths)])
+        yield model.route.send(model.shards_of(*grams[:2]), *grams, np.bincount(which))
 
 
 def _build(shared_model: Broadcast, shard: int, batches: Batches) -> Columns:
-    model, columns = shared_model.value, []
-    for batch in slices(batches, "parcel", _PARCEL_BYTES_AT_ONCE):
-        columns = _joined([*filter(None, [columns]), *map(unpack, batch["parcel"].to_pylist())])
-        # Only a very frequent word pair overfills a shard. Its n-grams are added up as they arrive.
-        if len(columns[0]) > 2 * model.settings.shard_tokens:
-            order = _grouping_order(columns[:-1], np.zeros_like(columns[0]))
-            *grams, counts = (column[order] for column in columns)
-            first = np.flatnonzero(run_heads(*grams))
-            columns = [*(words[first] for words in grams), np.add.reduceat(counts, first)]
-    *grams, counts = columns
+    model, held = shared_model.value, []
+    for _, *columns in model.route.receive(batches, 2 * model.settings.shard_tokens):
+        if held:
+            # Only a very frequent word pair overfills a shard. Its n-grams are added up as they arrive.
+            *grams, counts = next(gathered([held, columns]))
+            grams, which = _distinct(grams)
+            columns = [*grams, np.bincount(which, counts)]
+        held = columns
+    *grams, counts = held
     trie = Trie.of(grams, counts, model.words.count(grams[0]), model.smoothing)
     trie.write(model.shard_file(shard))
     successors = trie.successor_counts(np.arange(len(model.successors)))
     yield np.flatnonzero(successors), successors[successors > 0]
 
 
-def _answer(shared_model: Broadcast, batches: Batches) -> Columns:
+def _ask(shared_model: Broadcast, batches: Batches) -> Columns:
+    """Send each distinct n-gram with its stream and its place there, counted shard by shard."""
+    model = shared_model.value
+    for stream, tokens in (row for batch in batches for row in zip(*batch.columns)):
+        grams, _ = _distinct_grams(model, unpack(tokens.as_py())[0])
+        shards = model.shards_of(*grams[:2])
+        order = sort_order(shards)
+        origin = np.full(len(order), stream.as_py()), np.arange(len(order), dtype=np.int32)
+        yield model.route.send(shards[order], *origin, *(words[order] for words in grams))
+
+
+def _answer(shared_model: Broadcast, way_back: Route, batches: Batches) -> Columns:
     model, open_trie = shared_model.value, lru_cache(maxsize=1)(Trie.open)
     spread_counts = model.words.count(np.arange(len(model.successors)))
     spread_weights = model.smoothing.weights(model.successors, np.maximum(spread_counts, 1))
-    for batch in slices(batches, "parcel", _PARCEL_BYTES_AT_ONCE):
-        for run in runs(batch["shard"].to_numpy()):
-            streams, shards, parcels = batch[run].columns
-            requests = [unpack(parcel) for parcel in parcels.to_pylist()]
-            ends = np.cumsum([len(request[0]) for request in requests])
-            grams, requests = _joined(requests), None
-            codes = open_trie(model.shard_file(shards[0].as_py())).look_up(grams)
-            spread = grams[0] < len(spread_weights)
-            codes[0][spread] = spread_weights[grams[0][spread]]
-            replies = zip(*(np.split(column, ends[:-1]) for column in codes))
-            yield streams, shards, [pack(*reply) for reply in replies]
+    for shards, streams, places, *grams in model.route.receive(batches, _GRAMS_AT_ONCE):
+        codes = open_trie(model.shard_file(shards[0])).look_up(grams)
+        spread = grams[0] < len(spread_weights)
+        codes[0][spread] = spread_weights[grams[0][spread]]
+        yield way_back.send(streams, places, *codes)
 
 
 def _interpolate(shared_model: Broadcast, stream: int, batches: Batches) -> Columns:
-    model, messages = shared_model.value, whole(batches).sort_by("shard")
-    (tokens, lengths, _), *replies = map(unpack, messages["parcel"].to_pylist())
+    model, messages = shared_model.value, whole(batches)
+    (own,), replies = messages.drop_null().to_pylist(), messages["parcel"].filter(messages["doc_ids"].is_null())
+    tokens, lengths, _ = unpack(own["parcel"])
     counts, prior = model.words.count(tokens), model.settings.unigram_prior
     base = chances = (counts + prior) / (model.words.tokens + prior * (model.words.words + 1))
-    if replies:
-        codes, which, values = _joined(replies), _distinct_grams(model, tokens)[2], model.smoothing.values()
+    for _, places, *codes in gathered(map(unpack, replies.to_pylist())):
+        (grams, which), values = _distinct_grams(model, tokens), model.smoothing.values()
+        reply = np.empty(len(places), np.int64)
+        reply[sort_order(model.shards_of(*grams[:2]))[places]] = np.arange(len(places))
         for back, (weights, probabilities) in enumerate(zip(codes[::2], codes[1::2])):
             # An n-gram that starts in the text before stops at that text's end, and so changes nothing.
-            started = np.roll(which, back)
+            started = np.roll(reply[which], back)
             chances = values[probabilities[started]] + values[weights[started]] * chances
     known = list_sums((counts > 0).astype(np.int64), lengths)
     scores = (list_sums(np.log10(column), lengths) for column in (base, chances))
-    yield messages["doc_ids"][0].values, lengths, known, pa.repeat(model.words.tokens, len(lengths)), *scores
-
-
-def _joined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*parts)]
+    yield own["doc_ids"], lengths, known, np.full(len(lengths), model.words.tokens), *scores

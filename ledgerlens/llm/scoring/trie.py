@@ -11,15 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from ledgerlens.llm.common.arrays import distinct_ranks, offsets_of, run_heads
 from ledgerlens.llm.common.batches import to_lists
 from ledgerlens.llm.scoring.elias_fano import EliasFano
+from ledgerlens.sources.storage import task_file_system
 
 # The codes of the probabilities 1 and 0.
 CERTAIN, ABSENT = 0, 255
 
+_SEARCHES_AT_ONCE = 1 << 15
+
 
 class Smoothing(NamedTuple):
     """Interpolated absolute discounting, with probabilities rounded to one byte on a logarithmic scale.
@@ -58,6 +60,13 @@ class Level(NamedTuple):
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node for each word below each parent, or -1. Equal parents should lie together."""
+        nodes = np.empty(len(words), np.int64)
+        for start in range(0, len(words), _SEARCHES_AT_ONCE):
+            part = slice(start, start + _SEARCHES_AT_ONCE)
+            nodes[part] = self._search(parents[part], words[part])
+        return nodes
+
+    def _search(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         new = run_heads(parents)
         contexts, context = parents[new], np.cumsum(new) - 1
         before = self.words.at(self.pointers.at(contexts))
@@ -117,7 +126,7 @@ class Trie(NamedTuple):
         """Write an Arrow file of one row. It appears whole or not at all, so a task may be retried."""
         arrays = [array for level in self.levels for array in (*level.pointers, *level.words, *level[2:])]
         row = pa.table({str(place): to_lists(array, [len(array)]) for place, array in enumerate(arrays)})
-        file_system, path = _locate(uri)
+        file_system, path = task_file_system(uri)
         file_system.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, row.schema) as writer:
@@ -127,7 +136,7 @@ class Trie(NamedTuple):
     @classmethod
     def open(cls, uri: str) -> "Trie":
         """Map the file if its folder is mounted. From HDFS or an object store it is read instead."""
-        file_system, path = _locate(uri)
+        file_system, path = task_file_system(uri)
         row = pa.ipc.open_file(file_system.open_input_file(path)).get_batch(0)
         arrays = [column.values.to_numpy() for column in row.columns]
         coded = len(EliasFano._fields)
@@ -140,10 +149,3 @@ def _distinct_steps(nodes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, n
     word_bits = int(words.max(initial=0)).bit_length()
     steps, ranks = distinct_ranks(nodes << word_bits | words)
     return steps >> word_bits, steps & ((1 << word_bits) - 1), ranks
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes mounted paths unescaped after 'file:', and calls S3 's3a'."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -9,22 +9,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.arrays import offsets_of, portions
-from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, to_lists
+from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, map_groups, whole
 from ledgerlens.llm.common.documents import DOC_ID, TEXT
 from ledgerlens.llm.common.parcels import pack, unpack
 from ledgerlens.llm.common.words import lower_words
-from ledgerlens.llm.tokens.chunks import BLOCK_BYTES, ChunkedTexts
+from ledgerlens.llm.tokens.chunks import ChunkedTexts
 from ledgerlens.operators.ordering import number_rows
 
 # The token after a text's last word, and the context of its first. No word is empty.
 END = ""
 
-_STREAM_TOKENS = 1 << 20
+_BLOCK_BYTES = 20 << 20
+_STREAM_TOKENS = 1 << 19
+_WORDS_AT_ONCE = 1 << 16
 
 
 class WordCounts(NamedTuple):
@@ -63,59 +66,54 @@ class WordCounts(NamedTuple):
 
 
 def word_blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    """A row per ``block`` of texts: its distinct ``words``, their ``counts`` where ``learn``, and positions.
+    """Blocks of texts, each as two kinds of rows. Storing them fixes the numbers of the blocks.
 
-    The result must be stored before use, which fixes the numbers of the blocks.
+    One kind has a distinct ``word``, its ``code`` and its ``count`` where ``learn`` is true. The other has some
+    ``doc_ids``, and in ``positions`` the codes of their tokens, their lengths and whether to learn from them.
     """
 
     def to_blocks(batches: Batches) -> Columns:
-        for parts in blocks(batches, BLOCK_BYTES):
-            block, words, codes, lengths = ChunkedTexts.of(parts, lower_words)
-            codes, lengths = np.insert(codes + 1, np.cumsum(lengths), 0), lengths + 1
-            words = pa.concat_arrays([pa.array([END]), words])
-            learned, counts = block["learn"].to_numpy(zero_copy_only=False), np.zeros(len(words), np.int64)
-            np.add.at(counts, codes[np.repeat(learned, lengths)], 1)
-            lists = (to_lists(values, [len(values)]) for values in (block["doc_id"], words, counts))
-            yield *lists, [pack(codes, lengths, learned)]
+        for block, parts in enumerate(blocks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+            rows, words, codes, lengths = ChunkedTexts.of(parts, lower_words)
+            words, offsets = pa.concat_arrays([pa.array([END]), words]), offsets_of(lengths)
+            learned, counts = rows["learn"].to_numpy(zero_copy_only=False), np.zeros(len(words), np.int64)
+            for texts in portions(lengths + 1, _STREAM_TOKENS):
+                own = np.insert(codes[offsets[texts.start] : offsets[texts.stop]] + 1, np.cumsum(lengths[texts]), 0)
+                np.add.at(counts, own[np.repeat(learned[texts], lengths[texts] + 1)], 1)
+                positions = pack(own, lengths[texts] + 1, learned[texts])
+                yield [block], [None], [None], [None], [rows["doc_id"][texts].to_pylist()], [positions]
+            for some in np.array_split(np.arange(len(words)), 1 + len(words) // _WORDS_AT_ONCE):
+                yield np.full(len(some), block), words.take(some), some, counts[some], *[pa.nulls(len(some))] * 2
 
     texts = docs.select(*exprs(DOC_ID, TEXT), F.coalesce(learn, F.lit(False)).alias("learn"))
-    schema = "doc_ids array<long>, words array<string>, counts array<long>, positions binary"
-    return map_batches(texts, to_blocks, schema).withColumn("block", F.monotonically_increasing_id())
+    schema = "block long, word string, code int, count long, doc_ids array<long>, positions binary"
+    return map_batches(texts, to_blocks, schema)
 
 
 def number_words(stored_blocks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``word``, ``count`` and ``word_id`` of the words learned from, counted from 1 for the most frequent."""
-    counted = store(
-        stored_blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
-        .where("count > 0")
-        .groupBy("word")
-        .agg(*exprs("sum(count) AS count"))
-    )
+    counted = store(stored_blocks.where("count > 0").groupBy("word").agg(*exprs("sum(count) AS count")))
     return number_rows(counted, "word_id", F.desc("count"), "word", store=store).rows
 
 
 def id_streams(stored_blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A row per ``stream`` of about a million tokens: ``doc_ids``, and ids, lengths and flags in ``tokens``.
+    """A row per ``stream`` of half a million tokens: ``doc_ids``, and ids, lengths and flags in ``tokens``.
 
-    The result must be stored before use, which fixes the numbers of the streams.
+    Storing the result fixes the numbers of the streams.
     """
 
-    def to_streams(batches: Batches) -> Columns:
-        for doc_ids, positions, known in (row for batch in batches for row in zip(*batch.columns)):
+    def to_streams(block: int, batches: Batches) -> Columns:
+        rows = whole(batches)
+        known = rows.select(["code", "word_id"]).drop_null()
+        ids = np.zeros(len(known), np.int64)
+        ids[known["code"].to_numpy()] = known["word_id"].to_numpy()
+        for doc_ids, positions in zip(*rows.select(["doc_ids", "positions"]).drop_null().columns):
             codes, lengths, learned = unpack(positions.as_py())
-            ids, offsets = np.zeros(codes.max() + 1, np.int64), offsets_of(lengths)
-            if known.is_valid:
-                ids[known.values.field("code").to_numpy()] = known.values.field("word_id").to_numpy()
-            for texts in portions(lengths, _STREAM_TOKENS):
-                tokens = ids[codes[offsets[texts.start] : offsets[texts.stop]]]
-                yield [doc_ids.values[texts].to_pylist()], [pack(tokens, lengths[texts], learned[texts])]
-
-    known = (
-        stored_blocks.selectExpr("block", "posexplode(words) AS (code, word)")
-        .join(vocabulary, "word")
-        .groupBy("block")
-        .agg(*exprs("collect_list(struct(code, word_id)) AS known"))
-    )
-    joined = stored_blocks.join(known, "block", "left").select("doc_ids", "positions", "known")
-    streams = map_batches(joined, to_streams, "doc_ids array<long>, tokens binary")
+            yield [doc_ids.as_py()], [pack(ids[codes], lengths, learned)]
+
+    words = stored_blocks.where("word IS NOT NULL").select("block", "word", "code")
+    numbered = words.join(vocabulary, "word", "left").selectExpr("block", "code", "coalesce(word_id, 0) AS word_id")
+    texts = stored_blocks.where("positions IS NOT NULL").select("block", "doc_ids", "positions")
+    both = numbered.unionByName(texts, allowMissingColumns=True)
+    streams = map_groups(both, ["block"], to_streams, "doc_ids array<long>, tokens binary")
     return streams.withColumn("stream", F.monotonically_increasing_id())
