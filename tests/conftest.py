@@ -19,6 +19,9 @@ def spark():
             # Tests run thousands of tiny plans once each, which repays no optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
+            # Solvers run hundreds of tiny Python tasks, each of which would wait on TCP.
+            "spark.python.unix.domain.socket.enabled": "true",
+            "spark.python.unix.domain.socket.dir": "/tmp",
             "spark.ui.showConsoleProgress": "false",
             # Clocks here change at midnight, which exposes any conversion of the zone-less times.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -226,7 +226,8 @@ def test_model_comparison_matches_brute_force_in_every_fold(cities):
     assert_same_rows(studies.compare_models(cities.table), expected, tolerance=1e-3)
 
 
-@pytest.mark.parametrize(("model", "tolerance"), [("ridge", 1e-7), ("lasso", 1e-7), ("linear_svr", 1e-5)])
+# An objective that is right to eight digits fixes the coefficients to four.
+@pytest.mark.parametrize(("model", "tolerance"), [("ridge", 1e-7), ("lasso", 1e-7), ("linear_svr", 1e-4)])
 def test_feature_count_is_chosen_on_held_out_halves(many, model, tolerance):
     estimator, solve = MODELS[model]
     selection = studies.feature_count_selection(many.table, {model: estimator})
