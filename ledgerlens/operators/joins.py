@@ -3,10 +3,9 @@
 import logging
 import math
 import random
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import constant, one_of
@@ -69,29 +68,27 @@ def lookup_join(
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overfill a shuffle partition, with the number it would fill.
 
-    Only a fixed number of input splits is read, so the cost does not grow with the table. DataFrames
-    cannot run on chosen splits, hence the RDD. A task reports fewer keys than there are partitions.
+    Only a fixed number of input splits is read, so the cost does not grow with the table.
     """
-    spark = facts.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(facts.sparkSession)
     probed_bytes = min(scanned_bytes(facts), _PROBED_SPLITS * 128 * MEGABYTE)
-    sample = facts.selectExpr(_key_hash(keys)).sample(min(1.0, _SAMPLE_BYTES / max(probed_bytes, 1)), 0).rdd
-    splits = range(sample.getNumPartitions())
-    probed = random.Random(0).sample(splits, min(len(splits), _PROBED_SPLITS))
-
-    def frequent(rows: Iterable[Row]) -> Iterator[tuple[int, dict[int, int]]]:
-        counts = Counter(key for (key,) in rows)
-        seen = counts.total()
-        yield seen, {key: count for key, count in counts.items() if count * partitions > seen}
-
-    total, candidates = 0, Counter()
-    for seen, counts in spark.sparkContext.runJob(sample, frequent, probed):
-        total += seen
-        candidates.update(counts)
-    shares = {key: math.ceil(partitions * count / total) for key, count in candidates.most_common(partitions)}
+    sample = facts.selectExpr(f"{_key_hash(keys)} AS key").sample(min(1.0, _SAMPLE_BYTES / max(probed_bytes, 1)), 0)
+    # A hash is never null, so that key stands for the total.
+    counts = dict(_some_splits(sample).rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    total = counts.pop(None, 0)
+    shares = {key: math.ceil(partitions * count / total) for key, count in counts.items()}
     return {key: share for key, share in shares.items() if share > 1}
 
 
+def _some_splits(rows: DataFrame) -> DataFrame:
+    """The rows of a random choice of splits. DataFrames cannot skip splits, hence the RDD; it stays in the JVM."""
+    spark, whole = rows.sparkSession, rows._jdf.rdd()
+    splits = range(whole.getNumPartitions())
+    chosen = spark._jvm.PythonUtils.toSeq(random.Random(0).sample(splits, min(len(splits), _PROBED_SPLITS)))
+    pruned = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(whole, chosen.toSet())
+    return DataFrame(spark._jsparkSession.createDataFrame(pruned, rows._jdf.schema()), spark)
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], shares: dict[int, int], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
