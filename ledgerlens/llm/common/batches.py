@@ -26,7 +26,13 @@ def map_batches(
 ) -> DataFrame:
     """Call ``function`` once per partition."""
     to_batches = _converter(rows, schema)
-    return rows.mapInArrow(lambda batches: to_batches(function(batches)), schema)
+
+    def apply(batches: Batches) -> Batches:
+        release_memory()
+        yield from to_batches(function(batches))
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -37,10 +43,17 @@ def map_groups(
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from to_batches(function(*(part.as_py() for part in key), batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Workers outlive their tasks, and neither Arrow nor NumPy can use what the other's allocator holds on to."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Batches:
     """The same rows in batches that hold about ``size`` bytes of ``column``, which bounds a task's memory."""
     for batch in batches:
@@ -92,7 +105,5 @@ def _converter(rows: DataFrame, schema: str | StructType) -> Callable[[Columns],
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             if len(arrays[0]):
                 yield pa.RecordBatch.from_arrays(arrays, schema=fields)
-        # Workers outlive their tasks, and NumPy cannot use memory that Arrow's allocator holds on to.
-        pa.default_memory_pool().release_unused()
 
     return to_batches

@@ -1,7 +1,7 @@
 """Byte-level BPE ids of documents, cut into pieces that fit a training sequence."""
 
 import json
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -40,9 +40,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_length: int, end_id
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def to_pieces(batches: Batches) -> Columns:
+        encode = partial(_encode_chunks, *_load(shared.value))
         for block in blocks(batches, BLOCK_BYTES):
             rows, chunks, codes, lengths = ChunkedTexts.of(block, partial(cut_texts, may_cut=_space_before_word))
-            for texts, ids in spell_out(_encode_chunks(shared.value, chunks), codes, lengths, [end_id]):
+            for texts, ids in spell_out(encode(chunks), codes, lengths, [end_id]):
                 yield _cut(rows["doc_id"][texts], *from_lists(ids), piece_length)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -62,7 +63,6 @@ def _space_before_word(data: np.ndarray) -> np.ndarray:
     return (data == 32) & ~_MAY_BE_BLANK[np.append(data[1:], np.uint8(32))[: len(data)]]
 
 
-@lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, and the number of bytes that each id stands for."""
     tokenizer = Tokenizer.from_str(definition)
@@ -73,9 +73,8 @@ def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
     return tokenizer, np.array([len(token) for token in tokens])
 
 
-def _encode_chunks(definition: str, chunks: pa.Array) -> pa.ListArray:
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
     """The ids of each chunk. Chunks that begin a word share a call, and are told apart by their bytes."""
-    tokenizer, token_bytes = _load(definition)
     data, offsets = string_bytes(chunks)
     joinable = _space_before_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
     joinable[::_CHUNKS_PER_CALL] = False

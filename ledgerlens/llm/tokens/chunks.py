@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from ledgerlens.llm.common.arrays import offsets_of, portions
-from ledgerlens.llm.common.batches import Batches, string_bytes, whole
+from ledgerlens.llm.common.batches import Batches, release_memory, string_bytes, whole
 
 # The text that shares one list of distinct chunks. More of it repeats more chunks, and takes more memory.
 BLOCK_BYTES = 40 << 20
@@ -29,12 +29,15 @@ class ChunkedTexts(NamedTuple):
     @classmethod
     def of(cls, parts: Batches, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> "ChunkedTexts":
         """``cut`` turns a column ``text`` into chunks and their number per text."""
-        # The other columns are copied, since a view would keep the texts of its batch in memory.
-        rows, chunks, lengths = zip(*((whole([part.drop_columns("text")]), *cut(part["text"])) for part in parts))
-        encoded = pa.chunked_array(chunks).dictionary_encode()
-        del chunks
-        pa.default_memory_pool().release_unused()
-        encoded = encoded.combine_chunks()
+        rows, encoded, lengths = [], [], []
+        for part in parts:
+            chunks, counts = cut(part["text"])
+            # Only copies are kept, since a view would hold the texts of its batch in memory.
+            rows.append(whole([part.drop_columns("text")]))
+            encoded.append(chunks.dictionary_encode())
+            lengths.append(counts)
+        encoded = pa.concat_arrays(encoded)
+        release_memory()
         return cls(whole(rows), encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(lengths))
 
 
