@@ -42,10 +42,12 @@ class Route:
         """Records as ``PARCELS``."""
         relays = self._relays()[hop:]
         addresses = (mix(columns[0]) % relays[0]).view(np.int64) if relays else columns[0]
-        order = sort_order(addresses)
-        parts = [order[run] for run in runs(addresses[order])]
-        parcels = [self.encode(*(column.take(part) for column in columns)) for part in parts]
-        return [addresses[part[0]] for part in parts], parcels
+        if (addresses[1:] < addresses[:-1]).any():
+            order = sort_order(addresses)
+            addresses, *columns = (column.take(order) for column in (addresses, *columns))
+        parts = list(runs(addresses))
+        parcels = [self.encode(*(column[part] for column in columns)) for part in parts]
+        return [addresses[part.start] for part in parts], parcels
 
     def relay(self, parcels: DataFrame) -> DataFrame:
         """Pass parcels on until their address is their destination."""

@@ -20,7 +20,7 @@ from ledgerlens.llm.common.groups import workspace
 from ledgerlens.llm.common.parcels import pack, unpack
 from ledgerlens.llm.common.routes import FAN_OUT, PARCELS, Route, by_address, gathered
 from ledgerlens.llm.scoring.trie import Smoothing, Trie
-from ledgerlens.llm.scoring.vocabulary import WordCounts, id_streams, number_words, word_blocks
+from ledgerlens.llm.scoring.vocabulary import WordCounts, id_streams, number_words, range_of, word_blocks
 from ledgerlens.sources.storage import Workspace, matching_paths, materialize
 
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -81,7 +81,7 @@ class NgramModel:
         starts, widths = np.unique(self.shard_words, return_counts=True)
         lasts = np.append(len(self.shard_words), np.cumsum(widths)) - 1
         starts, widths = np.append(0, starts), np.append(len(self.shard_words), widths)
-        place = np.searchsorted(starts, first, "right") - 1
+        place = range_of(starts, first)
         shards, spread = lasts[place], np.flatnonzero((first == starts[place]) & (widths[place] > 1))
         shards[spread] -= (mix(second[spread]) >> 1).view(np.int64) % widths[place[spread]]
         return shards
@@ -109,14 +109,14 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         with workspace(spark) as numbering:
             blocks = numbering.store(word_blocks(docs, F.lit(False)))
             streams = work.store(id_streams(blocks, spark.read.parquet(f"{model.folder}/vocabulary")))
-        return _score(streams, model)
+        return _score(streams, model, work)
 
 
 def train_and_score(docs: DataFrame, learn: Column, settings: NgramSettings = NgramSettings()) -> DataFrame:
     """Train on the rows where ``learn`` is true and score all, reading the texts once. No model is kept."""
     with workspace(docs.sparkSession) as work:
         model, streams = _train(docs, learn, work.path(), settings, work)
-        return _score(streams, model)
+        return _score(streams, model, work)
 
 
 def _train(
@@ -152,55 +152,56 @@ def _laid_out(spark: SparkSession, folder: str, settings: NgramSettings) -> Ngra
     return NgramModel(folder, settings, words, shard_words, np.zeros(last_spread + 1, np.int64))
 
 
-def _score(streams: DataFrame, model: NgramModel) -> DataFrame:
+def _score(streams: DataFrame, model: NgramModel, work: Workspace) -> DataFrame:
     shared = streams.sparkSession.sparkContext.broadcast(model)
     messages = streams.selectExpr("stream AS address", "tokens AS parcel", "doc_ids")
     if model.words.tokens:
         way_back = Route(streams.count(), model.settings.fan_out)
         asked = model.route.relay(map_batches(streams.select("stream", "tokens"), partial(_ask, shared), PARCELS))
         answered = way_back.relay(map_batches(by_address(asked), partial(_answer, shared, way_back), PARCELS))
-        messages = messages.unionByName(answered, allowMissingColumns=True)
+        messages = messages.unionByName(work.store(answered), allowMissingColumns=True)
     return materialize(map_groups(messages, ["address"], partial(_interpolate, shared), _SCORES))
 
 
 def _distinct_grams(model: NgramModel, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct n-grams of a stream, and which of them starts just before each token."""
+    """The shards and words of a stream's distinct n-grams, and which of them starts just before each token."""
     grams = [np.roll(tokens, 1), tokens]
     for step in range(1, model.settings.order - 1):
         goes_on = (grams[-1] != model.words.end_id) & (grams[-1] != 0)
         grams.append(np.roll(tokens, -step) * goes_on)
-    return _distinct(grams)
+    return _distinct(model.shards_of(*grams[:2]), *grams)
 
 
-def _distinct(grams: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Merge equal n-grams, keeping their order. Where hashes collide one may come twice, which does no harm."""
-    hashes = np.zeros(len(grams[0]), np.uint64)
+def _distinct(shards: np.ndarray, *grams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Merge equal n-grams, in the order of their shards. Where hashes collide one may come twice, to no harm."""
+    hashes = np.zeros(len(shards), np.uint64)
     for words in grams:
-        hashes = (hashes + words.view(np.uint64)) * 0x9E3779B97F4A7C15
-    order = sort_order(hashes >> 28)
-    heads, is_first = run_heads(*(words[order] for words in grams)), np.zeros(len(order), bool)
-    is_first[order[heads]], which = True, np.empty_like(order)
-    which[order] = (np.cumsum(is_first) - 1)[order[heads]][np.cumsum(heads) - 1]
-    return [words[is_first] for words in grams], which
+        hashes += words.view(np.uint64)
+        hashes *= 0x9E3779B97F4A7C15
+    order = sort_order(shards << 24 | (hashes >> 40).view(np.int64))
+    grams = [words.take(order) for words in grams]
+    heads, which = run_heads(*grams), np.empty_like(order)
+    which[order], first = np.cumsum(heads) - 1, np.flatnonzero(heads)
+    return [shards.take(order[first]), *(words.take(first) for words in grams)], which
 
 
 def _count(shared_model: Broadcast, batches: Batches) -> Columns:
     model = shared_model.value
     for tokens, lengths, learned in (unpack(stream.as_py()) for batch in batches for stream in batch["tokens"]):
-        grams, which = _distinct_grams(model, tokens[np.repeat(learned, lengths)])
-        yield model.route.send(model.shards_of(*grams[:2]), *grams, np.bincount(which))
+        distinct, which = _distinct_grams(model, tokens[np.repeat(learned, lengths)])
+        yield model.route.send(*distinct, np.bincount(which))
 
 
 def _build(shared_model: Broadcast, shard: int, batches: Batches) -> Columns:
     model, held = shared_model.value, []
-    for _, *columns in model.route.receive(batches, 2 * model.settings.shard_tokens):
+    for columns in model.route.receive(batches, 2 * model.settings.shard_tokens):
         if held:
             # Only a very frequent word pair overfills a shard. Its n-grams are added up as they arrive.
-            *grams, counts = next(gathered([held, columns]))
-            grams, which = _distinct(grams)
-            columns = [*grams, np.bincount(which, counts)]
+            *keys, counts = next(gathered([held, columns]))
+            distinct, which = _distinct(*keys)
+            columns = [*distinct, np.bincount(which, counts)]
         held = columns
-    *grams, counts = held
+    _, *grams, counts = held
     trie = Trie.of(grams, counts, model.words.count(grams[0]), model.smoothing)
     trie.write(model.shard_file(shard))
     successors = trie.successor_counts(np.arange(len(model.successors)))
@@ -208,14 +209,12 @@ def _build(shared_model: Broadcast, shard: int, batches: Batches) -> Columns:
 
 
 def _ask(shared_model: Broadcast, batches: Batches) -> Columns:
-    """Send each distinct n-gram with its stream and its place there, counted shard by shard."""
+    """Send each distinct n-gram with its stream and its place among that stream's."""
     model = shared_model.value
     for stream, tokens in (row for batch in batches for row in zip(*batch.columns)):
-        grams, _ = _distinct_grams(model, unpack(tokens.as_py())[0])
-        shards = model.shards_of(*grams[:2])
-        order = sort_order(shards)
-        origin = np.full(len(order), stream.as_py()), np.arange(len(order), dtype=np.int32)
-        yield model.route.send(shards[order], *origin, *(words[order] for words in grams))
+        (shards, *grams), _ = _distinct_grams(model, unpack(tokens.as_py())[0])
+        origin = np.full(len(shards), stream.as_py()), np.arange(len(shards), dtype=np.int32)
+        yield model.route.send(shards, *origin, *grams)
 
 
 def _answer(shared_model: Broadcast, way_back: Route, batches: Batches) -> Columns:
@@ -236,13 +235,13 @@ def _interpolate(shared_model: Broadcast, stream: int, batches: Batches) -> Colu
     counts, prior = model.words.count(tokens), model.settings.unigram_prior
     base = chances = (counts + prior) / (model.words.tokens + prior * (model.words.words + 1))
     for _, places, *codes in gathered(map(unpack, replies.to_pylist())):
-        (grams, which), values = _distinct_grams(model, tokens), model.smoothing.values()
-        reply = np.empty(len(places), np.int64)
-        reply[sort_order(model.shards_of(*grams[:2]))[places]] = np.arange(len(places))
+        reply, values = np.empty_like(places), model.smoothing.values()
+        reply[places] = np.arange(len(places))
+        by_token = reply.take(_distinct_grams(model, tokens)[1])
         for back, (weights, probabilities) in enumerate(zip(codes[::2], codes[1::2])):
             # An n-gram that starts in the text before stops at that text's end, and so changes nothing.
-            started = np.roll(reply[which], back)
-            chances = values[probabilities[started]] + values[weights[started]] * chances
+            started = np.roll(by_token, back)
+            chances = values.take(probabilities.take(started)) + values.take(weights.take(started)) * chances
     known = list_sums((counts > 0).astype(np.int64), lengths)
     scores = (list_sums(np.log10(column), lengths) for column in (base, chances))
     yield own["doc_ids"], lengths, known, np.full(len(lengths), model.words.tokens), *scores

@@ -18,6 +18,7 @@ from ledgerlens.llm.common.arrays import offsets_of, portions
 from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, map_groups, whole
 from ledgerlens.llm.common.documents import DOC_ID, TEXT
 from ledgerlens.llm.common.parcels import pack, unpack
+from ledgerlens.llm.common.routes import PARCELS, Route, gathered
 from ledgerlens.llm.common.words import lower_words
 from ledgerlens.llm.tokens.chunks import ChunkedTexts
 from ledgerlens.operators.ordering import number_rows
@@ -28,6 +29,7 @@ END = ""
 _BLOCK_BYTES = 20 << 20
 _STREAM_TOKENS = 1 << 19
 _WORDS_AT_ONCE = 1 << 16
+_COMMON_IDS = 1 << 15
 
 
 class WordCounts(NamedTuple):
@@ -56,7 +58,7 @@ class WordCounts(NamedTuple):
         return int(np.diff(self.first_ids) @ self.counts)
 
     def count(self, word_ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, word_ids, "right") - 1]
+        return self.counts[range_of(self.first_ids, word_ids)]
 
     def word_at(self, places: np.ndarray) -> np.ndarray:
         """The word at each place, if all tokens were sorted by id."""
@@ -65,6 +67,14 @@ class WordCounts(NamedTuple):
         return self.first_ids[classes] + (places - before[classes]) // self.counts[classes]
 
 
+def range_of(first_ids: np.ndarray, word_ids: np.ndarray) -> np.ndarray:
+    """In which of the ranges that start at ``first_ids`` each id lies. Most ids are low, and need no search."""
+    places = (np.searchsorted(first_ids, np.arange(_COMMON_IDS), "right") - 1).take(word_ids, mode="clip")
+    rare = np.flatnonzero(word_ids >= _COMMON_IDS)
+    places[rare] = np.searchsorted(first_ids, word_ids[rare], "right") - 1
+    return places
+
+
 def word_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """Blocks of texts, each as two kinds of rows. Storing them fixes the numbers of the blocks.
 
@@ -102,18 +112,25 @@ def id_streams(stored_blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Storing the result fixes the numbers of the streams.
     """
 
+    def to_parcels(batches: Batches) -> Columns:
+        for columns in gathered(([column.to_numpy() for column in batch.columns] for batch in batches), 1 << 20):
+            yield route.send(*columns)
+
     def to_streams(block: int, batches: Batches) -> Columns:
         rows = whole(batches)
-        known = rows.select(["code", "word_id"]).drop_null()
-        ids = np.zeros(len(known), np.int64)
-        ids[known["code"].to_numpy()] = known["word_id"].to_numpy()
-        for doc_ids, positions in zip(*rows.select(["doc_ids", "positions"]).drop_null().columns):
+        ((_, codes, word_ids),) = gathered(map(unpack, rows["parcel"].filter(rows["doc_ids"].is_null()).to_pylist()))
+        ids = np.empty_like(word_ids)
+        ids[codes] = word_ids
+        for _, positions, doc_ids in zip(*rows.drop_null().columns):
             codes, lengths, learned = unpack(positions.as_py())
             yield [doc_ids.as_py()], [pack(ids[codes], lengths, learned)]
 
+    texts = stored_blocks.where("positions IS NOT NULL")
+    route = Route(stored_blocks.where("code = 0").count())
     words = stored_blocks.where("word IS NOT NULL").select("block", "word", "code")
     numbered = words.join(vocabulary, "word", "left").selectExpr("block", "code", "coalesce(word_id, 0) AS word_id")
-    texts = stored_blocks.where("positions IS NOT NULL").select("block", "doc_ids", "positions")
-    both = numbered.unionByName(texts, allowMissingColumns=True)
-    streams = map_groups(both, ["block"], to_streams, "doc_ids array<long>, tokens binary")
+    both = route.relay(map_batches(numbered, to_parcels, PARCELS)).unionByName(
+        texts.selectExpr("block AS address", "positions AS parcel", "doc_ids"), allowMissingColumns=True
+    )
+    streams = map_groups(both, ["address"], to_streams, "doc_ids array<long>, tokens binary")
     return streams.withColumn("stream", F.monotonically_increasing_id())
