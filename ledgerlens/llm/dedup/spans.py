@@ -1,28 +1,22 @@
 """Cutting byte spans, given as ``doc_id``, ``start`` and ``end``, out of texts. Spans must not overlap."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
+from ledgerlens.llm.common.batches import Batches, Columns, map_batches, slices
 from ledgerlens.llm.common.documents import DOC_ID, identified_texts
 
-_KEPT = """concat_ws('', transform(
-    sequence(0, size(bounds) - 2, 2),
-    place -> string(substring(bytes, bounds[place] + 1, bounds[place + 1] - bounds[place]))))"""
-
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per row with an id: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     A null text is an empty one. A span may end within a character, so ``kept`` need not be valid UTF-8.
     """
-    texts = identified_texts(docs).selectExpr("doc_id", "binary(text) AS bytes")
-    cut = _with_bounds(texts, spans).selectExpr(
-        "doc_id",
-        "bigint(length(bytes)) AS n_bytes",
-        "size(bounds) div 2 - 1 AS n_spans",
-        f"binary({_KEPT}) AS kept",
-    )
+    texts = identified_texts(docs).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
+    cut = _cut(texts, spans, b"".join)
     return cut.selectExpr("doc_id", "n_bytes", "n_bytes - length(kept) AS n_removed", "n_spans", "kept")
 
 
@@ -32,31 +26,32 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Characters that a span touches go whole. A row of which nothing is left goes; one without spans stays.
     """
     rest = F.struct("*").dropFields("text").alias("rest")
-    rows = docs.where("doc_id IS NOT NULL").select(*exprs(DOC_ID, "binary(text) AS bytes"), rest)
-    # A bound moves into the text that stays for as long as it points at a continuation byte, 10xxxxxx.
-    inwards = "IF(place % 2 = 0, 1, -1)"
-    within = [f"substring(bytes, bound + 1 + {n} * {inwards}, 1) BETWEEN X'80' AND X'BF'" for n in range(3)]
-    steps = f"IF({within[0]}, IF({within[1]}, IF({within[2]}, 3, 2), 1), 0)"
-    anything_left = "exists(sequence(0, size(bounds) - 2, 2), place -> bounds[place] < bounds[place + 1])"
-    cut = (
-        _with_bounds(rows, spans)
-        # Exploding one element keeps the optimizer from computing the bounds again wherever they are used.
-        .selectExpr(
-            "rest",
-            "bytes",
-            f"explode(array(transform(bounds, (bound, place) -> bound + {inwards} * {steps}))) AS bounds",
-        )
-        .where(f"size(bounds) = 2 OR {anything_left}")
-        .selectExpr("rest", "size(bounds) > 2 AS changed", f"IF(bytes IS NULL, NULL, {_KEPT}) AS text")
-    )
-    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
+    rows = docs.where("doc_id IS NOT NULL").select(*exprs(DOC_ID, "text"), rest)
+    cut = _cut(rows, spans, _whole_characters).where("n_spans = 0 OR length(kept) > 0")
+    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.expr("string(kept)")}
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("changed"), F.length("text")).otherwise(columns["n_chars"])
+        counted = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_spans") > 0, counted).otherwise(columns["n_chars"])
     return cut.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _with_bounds(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``bounds``: in turn the start and the end of each stretch of ``bytes`` that stays."""
-    inner = F.expr("sort_array(flatten(collect_list(array(start, end)))) AS bounds")
-    outer = F.expr("concat(array(0), coalesce(bounds, array()), array(length(bytes)))")
-    return texts.join(spans.groupBy("doc_id").agg(inner), "doc_id", "left").withColumn("bounds", outer)
+def _whole_characters(parts: Iterable[bytes]) -> bytes:
+    return "".join(part.decode(errors="ignore") for part in parts).encode()
+
+
+def _cut(texts: DataFrame, spans: DataFrame, join: Callable[[Iterable[bytes]], bytes]) -> DataFrame:
+    """Replace ``text`` by ``n_spans`` and ``kept``. SQL's substring would copy a text once for every span."""
+
+    def remainder(text: bytes | None, bounds: list[int]) -> bytes | None:
+        stretches = zip([0, *bounds[1::2]], [*bounds[::2], None])
+        return join(text[start:stop] for start, stop in stretches) if bounds else text
+
+    def cut(batches: Batches) -> Columns:
+        for batch in slices(batches):
+            bounds = [own or [] for own in batch["bounds"].to_pylist()]
+            kept = list(map(remainder, batch["text"].cast("binary").to_pylist(), bounds))
+            yield *batch.drop_columns(["text", "bounds"]).columns, [len(own) // 2 for own in bounds], kept
+
+    bounds = F.expr("sort_array(flatten(collect_list(array(start, end)))) AS bounds")
+    joined = texts.join(spans.groupBy("doc_id").agg(bounds), "doc_id", "left")
+    return map_batches(joined, cut, f"{joined.drop('text', 'bounds').schema.toDDL()}, n_spans long, kept binary")
