@@ -2,50 +2,39 @@
 
 Suffixes go to the shard that their head names, so all matches lie within shards. There they enter the levels
 batch by batch. Copies within a task's own input are settled before the shuffle: a passage that a third of the
-corpus has reaches its shard once per slice of input, not once per document.
+corpus has reaches its shard once per 4 MB or so of input, not once per document.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs, in_order, so_far
-from ledgerlens.llm.common.arrays import run_heads, run_offsets, runs, sort_order
+from ledgerlens.llm.common.arrays import run_heads, run_offsets, sort_order
 from ledgerlens.llm.common.batches import Batches, Columns, map_batches, slices
 from ledgerlens.llm.common.documents import identified_texts
 from ledgerlens.llm.common.groups import workspace
 from ledgerlens.llm.common.parcels import pack, total_counts, unpack
+from ledgerlens.llm.common.routes import FAN_OUT, PARCELS, Route, addressed, gathered
+from ledgerlens.llm.dedup.suffix_index import LEVELS, Layout, StoredIndex
 from ledgerlens.llm.dedup.suffix_levels import SuffixLevels
 from ledgerlens.llm.dedup.suffixes import SuffixShape
-from ledgerlens.sources.outputs import DONE_MARKER, MARK_DONE
-from ledgerlens.sources.storage import matching_paths, materialize
+from ledgerlens.sources.storage import materialize
 
-_SLICE_BYTES = 4 << 20
+_SUFFIXES_AT_ONCE = 1 << 18
 _HEAD_CELLS = 1 << 20
 _CROWDED_SHARE = 1 / 8
-# A stored level has its number; new suffixes have none. Repeats found before the shuffle have no true shard.
-_PARCELS = "shard long, level int, parcel binary"
 # Either the bytes from start to end are repeated, or the suffix is an echo: it equals the one at ``original``
 # in the same document, and shares its fate.
 _FINDINGS = "doc_id long, position int, start int, end int, original int"
 
 
-class Layout(NamedTuple):
-    """What all runs on one index must agree on, for equal windows to meet."""
-
-    length: int
-    shards: int
-    crowded: bytes
-
-
 def repeated_spans(
     docs: DataFrame,
     min_length: int = 50,
@@ -53,6 +42,7 @@ def repeated_spans(
     expected_bytes: int = 0,
     shard_bytes: int = 4 << 20,
     batch_suffixes: int = 1 << 15,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of each maximal run of repeated bytes, counted in UTF-8.
 
@@ -64,6 +54,7 @@ def repeated_spans(
     without their texts. If it brings smaller ids, it also returns the spans that earlier documents now lose.
     A task holds the suffixes of ``shard_bytes`` of text, in about seven times as much memory, and takes in
     ``batch_suffixes`` at a time. For an index that will grow, give its final size as ``expected_bytes``.
+    Suffixes reach more shards than ``fan_out`` through relays.
     """
     if min_length < 2:
         raise ValueError(f"min_length must be at least 2, not {min_length}")
@@ -72,52 +63,24 @@ def repeated_spans(
     layout = index and index.layout() or _plan(texts, min_length, expected_bytes, shard_bytes)
     if layout.length != min_length:
         raise ValueError(f"the index is for repeats of {layout.length} bytes, not {min_length}")
-    parcels = map_batches(texts, partial(_deal, spark.sparkContext.broadcast(layout)), _PARCELS)
+    shape = SuffixShape(min_length)
+    route = Route(layout.shards, fan_out, shape.pack, shape.unpack)
+    deal = partial(_deal, spark.sparkContext.broadcast(layout), route)
+    # In a fixed order, a retried task settles the same copies as the one whose parcels others have read.
+    parcels = route.relay(map_batches(texts.sortWithinPartitions("doc_id"), deal, PARCELS))
+    parcels = parcels.selectExpr("*", "int(NULL) AS level")
     if index:
         parcels = parcels.unionByName(index.levels())
-    scan = partial(_scan_shards, SuffixShape(min_length), batch_suffixes, index is not None)
-    arranged = parcels.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("level"))
+    arranged = parcels.repartition("address").sortWithinPartitions("address", F.asc_nulls_last("level"))
+    scan = partial(_scan_shards, shape, batch_suffixes, index is not None)
     with workspace(spark) as work:
-        results = work.store(map_batches(arranged, scan, f"{_FINDINGS}, {_PARCELS}"))
+        results = work.store(map_batches(arranged, scan, f"{_FINDINGS}, {LEVELS}"))
         spans = materialize(_merged(_with_echoes(results.where("doc_id IS NOT NULL"))))
         if index:
-            index.add(layout, results.where("parcel IS NOT NULL").select("shard", "level", "parcel"))
+            index.add(layout, results.where("parcel IS NOT NULL").select("address", "parcel", "level"))
     return spans
 
 
-class StoredIndex:
-    """Levels on shared storage. Each run adds a folder with those that it made or merged, and deletes none."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, str(folder).rstrip("/")
-        markers = sorted(matching_paths(spark, f"{self.folder}/run-*/layout/{DONE_MARKER}"))
-        self.runs = [marker.rsplit("/", 2)[0] for marker in markers]
-
-    def layout(self) -> Layout | None:
-        return Layout(*self.spark.read.parquet(f"{self.runs[0]}/layout").first()) if self.runs else None
-
-    def levels(self) -> DataFrame:
-        """The current levels. A run that wrote a level of a shard replaced it and all smaller ones."""
-        if not self.runs:
-            return self.spark.createDataFrame([], _PARCELS)
-        stored = self.spark.read.schema(f"{_PARCELS}, run int").parquet(*(f"{run}/levels" for run in self.runs))
-        later = in_order(["shard"], "run", "RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
-        current = (
-            stored.selectExpr("shard", "level", "run", f"min(level) {later} AS replaced_from")
-            .where("replaced_from IS NULL OR level < replaced_from")
-            .drop("replaced_from")
-        )
-        return stored.join(current, ["shard", "level", "run"], "left_semi").drop("run")
-
-    def add(self, layout: Layout, levels: DataFrame) -> None:
-        """Store a run. The layout is written last, and marks it as complete."""
-        number = len(matching_paths(self.spark, f"{self.folder}/run-*"))
-        folder = f"{self.folder}/run-{number:06}"
-        levels.withColumn("run", F.lit(number)).write.parquet(f"{folder}/levels")
-        settings = self.spark.createDataFrame([layout], "length int, shards int, crowded binary")
-        settings.write.options(**MARK_DONE).parquet(f"{folder}/layout")
-
-
 def _plan(texts: DataFrame, length: int, expected_bytes: int, shard_bytes: int) -> Layout:
     shape = SuffixShape(length)
 
@@ -130,31 +93,15 @@ def _plan(texts: DataFrame, length: int, expected_bytes: int, shard_bytes: int)
     return Layout(length, shards, np.packbits(counts > np.quantile(counts, 1 - _CROWDED_SHARE)).tobytes())
 
 
-def _deal(shared_layout: Broadcast, batches: Batches) -> Columns:
+def _deal(shared_layout: Broadcast, route: Route, batches: Batches) -> Columns:
+    """Send suffixes to their shards. What is settled already travels along under negative addresses."""
     length, shards, crowded = shared_layout.value
     shape, crowded = SuffixShape(length), np.unpackbits(np.frombuffer(crowded, np.uint8))
-    for docs in slices(batches, size=_SLICE_BYTES):
-        for entries, keys in _gathered(shape.sample(docs, crowded), _SLICE_BYTES // 8):
-            distinct, findings = _settle_copies(entries, keys, shape)
-            yield [-1 - int(keys.sum() >> 2)], [None], [pack(*findings)]
-            homes = ((keys[distinct] >> 32) % shards).astype(np.int64)
-            by_shard = sort_order(homes)
-            parcels = [shape.pack(entries.take(distinct[by_shard[run]])) for run in runs(homes[by_shard])]
-            yield np.unique(homes), [None] * len(parcels), parcels
-
-
-def _gathered(parts: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[list[np.ndarray]]:
-    """Join consecutive parts until they have ``size`` elements."""
-    waiting, length = [], 0
-    for part in parts:
-        waiting.append(part)
-        length += len(part[0])
-        if length >= size:
-            joined, waiting, length = [np.concatenate(column) for column in zip(*waiting)], [], 0
-            yield joined
-    if length:
-        joined, waiting = [np.concatenate(column) for column in zip(*waiting)], []
-        yield joined
+    sampled = (part for docs in slices(batches) for part in shape.sample(docs, crowded))
+    for entries, keys in gathered(sampled, _SUFFIXES_AT_ONCE):
+        distinct, findings = _settle_copies(entries, keys, shape)
+        yield [-1 - int(keys.sum() >> 2)], [pack(*findings)]
+        yield route.send(((keys[distinct] >> 32) % shards).view(np.int64), entries.take(distinct))
 
 
 def _settle_copies(entries: np.ndarray, keys: np.ndarray, shape: SuffixShape) -> tuple[np.ndarray, list]:
@@ -182,23 +129,22 @@ def _scan_shards(shape: SuffixShape, batch_suffixes: int, keep_levels: bool, bat
     def as_rows(findings: list[np.ndarray]) -> list:
         return [*findings, *[pa.nulls(len(findings[0]))] * 3]
 
-    rows = (row for batch in slices(batches, "parcel") for row in zip(*batch.to_pydict().values()))
-    for shard, parcels in groupby(rows, key=lambda row: row[0]):
+    for shard, rows in addressed(batches):
         if shard < 0:
-            yield from (as_rows(unpack(parcel)) for _, _, parcel in parcels)
+            yield from (as_rows(unpack(parcel)) for _, parcel, _ in rows)
             continue
         family = SuffixLevels(shape)
-        for is_new, group in groupby(parcels, key=lambda row: row[1] is None):
-            unpacked = (shape.unpack(parcel) for _, _, parcel in group)
+        for is_new, group in groupby(rows, key=lambda row: row[2] is None):
+            unpacked = (shape.unpack(parcel) for _, parcel, _ in group)
             if is_new:
-                for (entries,) in _gathered(zip(unpacked), batch_suffixes):
+                for _, entries in gathered(unpacked, batch_suffixes):
                     yield as_rows(_findings(family.add(entries), shape))
             else:
-                for entries in unpacked:
+                for _, entries in unpacked:
                     family.restore(entries)
         if keep_levels:
-            for number, level in enumerate(family.levels[family.untouched :], family.untouched):
-                yield *[[None]] * 5, [shard], [number], [shape.pack(level.entries)]
+            for number, (entries, _) in enumerate(family.levels[family.untouched :], family.untouched):
+                yield *[[None]] * 5, [shard], [shape.pack(np.full(len(entries), shard), entries)], [number]
 
 
 def _with_echoes(findings: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def test_odd_rows_over_many_shards_and_levels(spark, as_on_a_cluster):
     texts += [f"{prose(seed, seed % 9)} {passage} {prose(-seed - 99, 5)}" for seed in range(40)] + ["\x00" * 50]
     rows = [*enumerate(texts), (40, texts[40]), (None, passage)]
     random.Random(0).shuffle(rows)
-    spans = repeated_spans(documents(spark, rows), shard_bytes=200_000, batch_suffixes=10)
+    spans = repeated_spans(documents(spark, rows), shard_bytes=200_000, batch_suffixes=10, fan_out=3)
     assert_same_rows(spans, brute_force(dict(enumerate(texts))))
 
 
