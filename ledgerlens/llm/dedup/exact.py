@@ -1,12 +1,11 @@
 """Exact deduplication by progressive refinement, in DataFrame operations only.
 
 Texts are grouped by length, those in groups of several by a hash of their prefix, and only those still in
-company by a hash of their whole content. Each level tells the next which groups survived through a Bloom
-filter of fixed size, so no text is ever shuffled. A text that slips through needlessly ends up alone.
+company by a hash of their whole content. The first two levels work on a narrow table from one scan. Each level
+tells the next which groups survived through a Bloom filter of fixed size, so no text is ever shuffled. A text
+that slips through needlessly ends up alone.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from ledgerlens.llm.common.documents import identified_texts
@@ -42,11 +41,11 @@ def exact_duplicates(
 
 def possible_copies(texts: DataFrame, work: Workspace, prefix_chars: int, sieve_words: int) -> DataFrame:
     """The texts whose length and prefix do not prove them unique."""
-
-    def in_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        shared = work.store(rows.groupBy(*keys).count().where("count > 1"))
-        return sieve(rows, shared, keys, sieve_words)
-
-    same_length = in_company(texts.selectExpr("*", "octet_length(text) AS length"), ["length"])
-    with_prefix = same_length.selectExpr("*", f"xxhash64(left(text, {prefix_chars})) AS prefix")
-    return in_company(with_prefix, ["length", "prefix"])
+    sketched = texts.selectExpr(
+        "*", "octet_length(text) AS length", f"xxhash64(left(text, {prefix_chars})) AS prefix"
+    )
+    sketches = work.store(sketched.select("length", "prefix"))
+    shared_lengths = work.store(sketches.groupBy("length").count().where("count > 1"))
+    same_length = sieve(sketches, shared_lengths, ["length"], sieve_words)
+    shared_prefixes = work.store(same_length.groupBy("length", "prefix").count().where("count > 1"))
+    return sieve(sketched, shared_prefixes, ["length", "prefix"], sieve_words)
