@@ -128,4 +128,6 @@ def url_features(urls: DataFrame, work: Workspace) -> DataFrame:
 def _fit(examples: DataFrame, trees: int, depth: int) -> GBTClassificationModel | None:
     if examples.isEmpty():
         return None
-    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0).fit(examples)
+    # The examples are stored and few, so a lost executor costs less than MLlib's own checkpoints would.
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, checkpointInterval=-1, seed=0)
+    return boosting.fit(examples)
