@@ -25,6 +25,7 @@ from ledgerlens.llm.tokens.chunks import BLOCK_BYTES, ChunkedTexts, cut_texts, s
 
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _CHUNKS_PER_CALL = 64
 
 
@@ -42,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_length: int, end_id
     def to_pieces(batches: Batches) -> Columns:
         encode = partial(_encode_chunks, *_load(shared.value))
         for block in blocks(batches, BLOCK_BYTES):
-            rows, chunks, codes, lengths = ChunkedTexts.of(block, partial(cut_texts, may_cut=_space_before_word))
+            rows, chunks, codes, lengths = ChunkedTexts.of(block, partial(cut_texts, may_cut=_word_starts))
             for texts, ids in spell_out(encode(chunks), codes, lengths, [end_id]):
                 yield _cut(rows["doc_id"][texts], *from_lists(ids), piece_length)
 
@@ -58,8 +59,14 @@ def _require_byte_level(definition: dict) -> None:
         raise ValueError("the tokenizer must be a byte-level BPE that splits words and changes no text")
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places where the byte-level splitter starts a word, whatever lies further off."""
+    ends_word = np.roll(_IS_LETTER.take(data), 1) & ((data == ord(".")) | (data == ord(",")))
+    return _space_before_word(data) | ends_word
+
+
 def _space_before_word(data: np.ndarray) -> np.ndarray:
-    """The byte-level splitter always starts a word at a space that no other white space follows."""
+    """A space that no other white space follows starts a word even without what stands before it."""
     return (data == 32) & ~_MAY_BE_BLANK[np.append(data[1:], np.uint8(32))[: len(data)]]
 
 
