@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.common.arrays import offsets_of, portions
+from ledgerlens.llm.common.arrays import offsets_of, portions, runs
 from ledgerlens.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
@@ -48,6 +48,18 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_runs(rows: DataFrame, key: str, function: Callable[..., Columns], schema: str) -> DataFrame:
+    """Like :func:`map_groups` without its shuffle, for rows that lie together by an integer ``key`` already."""
+
+    def apply(batches: Batches) -> Columns:
+        parts = (batch[run] for batch in batches for run in runs(batch[key].to_numpy()))
+        for value, group in groupby(parts, lambda part: part[key][0].as_py()):
+            yield from function(value, group)
+            pa.default_memory_pool().release_unused()
+
+    return map_batches(rows, apply, schema)
+
+
 def release_memory() -> None:
     """Workers outlive their tasks, and neither Arrow nor NumPy can use what the other's allocator holds on to."""
     pa.default_memory_pool().release_unused()

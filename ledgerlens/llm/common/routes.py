@@ -2,20 +2,22 @@
 
 If every batch wrote to every destination, parcels would shrink as the corpus grows, until each held one record.
 So a batch writes a bounded number of parcels, to relays that gather them and deal them out further, as in a radix
-sort. Two shuffles reach a quarter of a million destinations, and three over a hundred million.
+sort. The last relay has all records of its destinations, so it sorts them within its task and shuffles nothing.
+One shuffle thus reaches a quarter of a million destinations, and two over a hundred million.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby, takewhile
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.common.arrays import mix, runs, sort_order
+from ledgerlens.llm.common.arrays import runs, sort_order
 from ledgerlens.llm.common.batches import Batches, Columns, map_batches, slices
 from ledgerlens.llm.common.parcels import pack, unpack
 
@@ -38,10 +40,14 @@ class Route:
     encode: Callable[..., bytes] = pack
     decode: Callable[[bytes], Sequence[np.ndarray]] = unpack
 
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError(f"fan_out must be at least 2, not {self.fan_out}")
+
     def send(self, *columns: np.ndarray, hop: int = 0) -> tuple[list[int], list[bytes]]:
         """Records as ``PARCELS``."""
         relays = self._relays()[hop:]
-        addresses = (mix(columns[0]) % relays[0]).view(np.int64) if relays else columns[0]
+        addresses = columns[0] % relays[0] if relays else columns[0]
         if (addresses[1:] < addresses[:-1]).any():
             order = sort_order(addresses)
             addresses, *columns = (column.take(order) for column in (addresses, *columns))
@@ -49,32 +55,57 @@ class Route:
         parcels = [self.encode(*(column[part] for column in columns)) for part in parts]
         return [addresses[part.start] for part in parts], parcels
 
-    def relay(self, parcels: DataFrame) -> DataFrame:
-        """Pass parcels on until their address is their destination."""
-        for hop in range(len(self._relays())):
-            parcels = map_batches(by_address(parcels), partial(self._forward, hop + 1), PARCELS)
-        return parcels
+    def deliver(self, parcels: DataFrame, sealed: DataFrame | None = None) -> DataFrame:
+        """Parcels whose address is their destination, with all of one address in a row in one task.
+
+        ``sealed`` parcels are addressed so already, and stay unopened. They have a third column, never null,
+        in the order of which they arrive ahead of the others.
+        """
+        parcels, relays = self._to_last_relay(parcels), self._relays()
+        if sealed is not None:
+            parcels = parcels.unionByName(sealed, allowMissingColumns=True)
+        order = [F.asc_nulls_last(name) for name in parcels.columns if name != "parcel"]
+        if not relays:
+            return parcels.repartition("address").sortWithinPartitions(order)
+        arrived = parcels.repartition(F.pmod("address", F.lit(relays[-1]))).sortWithinPartitions(order)
+        return self._forwarded(arrived, len(relays)).sortWithinPartitions(order)
+
+    def spread(self, parcels: DataFrame) -> DataFrame:
+        """Like :meth:`deliver`, but several tasks may share the parcels of a busy destination."""
+        arrived, hops = _by_address(self._to_last_relay(parcels)), len(self._relays())
+        return self._forwarded(arrived, hops).sortWithinPartitions("address") if hops else arrived
 
     def receive(self, batches: Batches, size: int) -> Iterator[list[np.ndarray]]:
         """The records of consecutive parcels with one address, about ``size`` at a time."""
         for _, rows in addressed(batches):
-            yield from gathered((self.decode(parcel) for _, parcel in rows), size)
+            yield from gathered((self.decode(row[1]) for row in rows), size)
+
+    def _to_last_relay(self, parcels: DataFrame) -> DataFrame:
+        for hop in range(1, len(self._relays())):
+            parcels = self._forwarded(_by_address(parcels), hop)
+        return parcels
+
+    def _forwarded(self, arrived: DataFrame, hop: int) -> DataFrame:
+        blank = (None,) * (len(arrived.columns) - 2)
+
+        def forward(batches: Batches) -> Columns:
+            for address, rows in addressed(batches):
+                for is_open, run in groupby(rows, lambda row: row[2:] == blank):
+                    if address < 0 or not is_open:
+                        yield from ([[value] for value in row] for row in run)
+                        continue
+                    for columns in gathered((self.decode(row[1]) for row in run), _RELAYED_AT_ONCE):
+                        addresses, parcels = self.send(*columns, hop=hop)
+                        yield addresses, parcels, *([None] * len(parcels) for _ in blank)
 
-    def _forward(self, hop: int, batches: Batches) -> Columns:
-        for address, rows in addressed(batches):
-            if address < 0:
-                yield from (([address], [parcel]) for _, parcel in rows)
-            else:
-                for columns in gathered((self.decode(parcel) for _, parcel in rows), _RELAYED_AT_ONCE):
-                    yield self.send(*columns, hop=hop)
+        return map_batches(arrived, forward, arrived.schema.toNullable())
 
     def _relays(self) -> list[int]:
-        """The number of addresses in each shuffle but the last."""
-        hops = math.ceil(math.log(max(self.destinations, 2), self.fan_out))
-        return [math.ceil(self.destinations ** (1 / hops)) ** hop for hop in range(1, hops)]
+        """The number of relays at each hop. It is odd, so destinations that differ in high bits only part too."""
+        return list(takewhile(lambda relays: relays < self.destinations, ((self.fan_out | 1) ** n for n in count(1))))
 
 
-def by_address(parcels: DataFrame) -> DataFrame:
+def _by_address(parcels: DataFrame) -> DataFrame:
     """Parcels of one address next to each other. Spark may share a busy address among several tasks."""
     return parcels.hint("rebalance", "address").sortWithinPartitions("address")
 

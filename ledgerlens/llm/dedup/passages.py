@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs, in_order, so_far
 from ledgerlens.llm.common.arrays import run_heads, run_offsets, sort_order
@@ -67,11 +66,11 @@ def repeated_spans(
     route = Route(layout.shards, fan_out, shape.pack, shape.unpack)
     deal = partial(_deal, spark.sparkContext.broadcast(layout), route)
     # In a fixed order, a retried task settles the same copies as the one whose parcels others have read.
-    parcels = route.relay(map_batches(texts.sortWithinPartitions("doc_id"), deal, PARCELS))
-    parcels = parcels.selectExpr("*", "int(NULL) AS level")
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), deal, PARCELS)
     if index:
-        parcels = parcels.unionByName(index.levels())
-    arranged = parcels.repartition("address").sortWithinPartitions("address", F.asc_nulls_last("level"))
+        arranged = route.deliver(parcels, index.levels())
+    else:
+        arranged = route.deliver(parcels).selectExpr("*", "int(NULL) AS level")
     scan = partial(_scan_shards, shape, batch_suffixes, index is not None)
     with workspace(spark) as work:
         results = work.store(map_batches(arranged, scan, f"{_FINDINGS}, {LEVELS}"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import constant
 from ledgerlens.llm.common.arrays import list_sums, mix, run_heads, sort_order
-from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_groups, whole
+from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_runs, whole
 from ledgerlens.llm.common.groups import workspace
 from ledgerlens.llm.common.parcels import pack, unpack
-from ledgerlens.llm.common.routes import FAN_OUT, PARCELS, Route, by_address, gathered
+from ledgerlens.llm.common.routes import FAN_OUT, PARCELS, Route, gathered
 from ledgerlens.llm.scoring.trie import Smoothing, Trie
 from ledgerlens.llm.scoring.vocabulary import WordCounts, id_streams, number_words, range_of, word_blocks
 from ledgerlens.sources.storage import Workspace, matching_paths, materialize
@@ -129,11 +129,12 @@ def _train(
         streams = work.store(id_streams(blocks, spark.read.parquet(f"{folder}/vocabulary")))
     model = _laid_out(spark, folder, settings)
     shared = spark.sparkContext.broadcast(model)
-    counted = model.route.relay(map_batches(streams.select("tokens"), partial(_count, shared), PARCELS))
+    counted = map_batches(streams.select("tokens"), partial(_count, shared), PARCELS)
     # Every shard gets its file, even one that no n-gram falls in, so that a missing file is an error.
     nothing = F.lit(pack(*np.zeros((settings.order + 2, 0), np.int64)))
-    counted = counted.union(spark.range(len(model.shard_words)).select("id", nothing))
-    built = map_groups(counted, ["address"], partial(_build, shared), "word_id long, successors long")
+    to_each = spark.range(len(model.shard_words)).select("id", nothing, F.lit(True))
+    arrived = model.route.deliver(counted, to_each.toDF("address", "parcel", "is_empty"))
+    built = map_runs(arrived, "address", partial(_build, shared), "word_id long, successors long")
     successors = np.zeros_like(model.successors)
     for word_id, total in built.groupBy("word_id").sum("successors").collect():
         successors[word_id] = total
@@ -157,10 +158,10 @@ def _score(streams: DataFrame, model: NgramModel, work: Workspace) -> DataFrame:
     messages = streams.selectExpr("stream AS address", "tokens AS parcel", "doc_ids")
     if model.words.tokens:
         way_back = Route(streams.count(), model.settings.fan_out)
-        asked = model.route.relay(map_batches(streams.select("stream", "tokens"), partial(_ask, shared), PARCELS))
-        answered = way_back.relay(map_batches(by_address(asked), partial(_answer, shared, way_back), PARCELS))
-        messages = messages.unionByName(work.store(answered), allowMissingColumns=True)
-    return materialize(map_groups(messages, ["address"], partial(_interpolate, shared), _SCORES))
+        asked = map_batches(streams.select("stream", "tokens"), partial(_ask, shared), PARCELS)
+        answered = map_batches(model.route.spread(asked), partial(_answer, shared, way_back), PARCELS)
+        messages = way_back.deliver(work.store(answered), messages)
+    return materialize(map_runs(messages, "address", partial(_interpolate, shared), _SCORES))
 
 
 def _distinct_grams(model: NgramModel, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:

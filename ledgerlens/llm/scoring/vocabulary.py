@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.arrays import offsets_of, portions
-from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, map_groups, whole
+from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, map_runs, whole
 from ledgerlens.llm.common.documents import DOC_ID, TEXT
 from ledgerlens.llm.common.parcels import pack, unpack
 from ledgerlens.llm.common.routes import PARCELS, Route, gathered
@@ -129,8 +129,7 @@ def id_streams(stored_blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     route = Route(stored_blocks.where("code = 0").count())
     words = stored_blocks.where("word IS NOT NULL").select("block", "word", "code")
     numbered = words.join(vocabulary, "word", "left").selectExpr("block", "code", "coalesce(word_id, 0) AS word_id")
-    both = route.relay(map_batches(numbered, to_parcels, PARCELS)).unionByName(
-        texts.selectExpr("block AS address", "positions AS parcel", "doc_ids"), allowMissingColumns=True
-    )
-    streams = map_groups(both, ["address"], to_streams, "doc_ids array<long>, tokens binary")
+    own = texts.selectExpr("block AS address", "positions AS parcel", "doc_ids")
+    both = route.deliver(map_batches(numbered, to_parcels, PARCELS), own)
+    streams = map_runs(both, "address", to_streams, "doc_ids array<long>, tokens binary")
     return streams.withColumn("stream", F.monotonically_increasing_id())

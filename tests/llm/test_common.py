@@ -1,8 +1,10 @@
 import re
 from contextlib import ExitStack
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra import numpy as arrays
@@ -13,7 +15,7 @@ from ledgerlens.llm.common.parcels import pack, unpack
 from ledgerlens.llm.common.routes import PARCELS, Route
 from ledgerlens.llm.common.words import hash_strings, lower_words
 from ledgerlens.llm.dedup.links import summarise_links
-from tests.llm.corpora import components
+from tests.llm.corpora import components, plan_of
 
 texts = st.lists(st.text(st.sampled_from("aAbÉ\x00 \t\n\x0b\x1c\u00a0"), max_size=30), min_size=1)
 
@@ -62,13 +64,31 @@ def test_route_reaches_every_destination_with_few_parcels_per_batch(spark):
     addresses, parcels = route.send(numbers % 100 << 33, numbers)
     assert len(parcels) == 5
     sent = spark.createDataFrame([*zip(map(int, addresses), parcels), (-1, b"sealed")], PARCELS)
-    arrived = dict(route.relay(sent).collect())
+    arrived = dict(route.spread(sent).collect())
     assert arrived.pop(-1) == b"sealed"
     assert {address: unpack(parcel)[1].tolist() for address, parcel in arrived.items()} == {
         first << 33: list(range(first, 1000, 100)) for first in range(100)
     }
 
 
+@pytest.mark.parametrize(("destinations", "shuffles"), [(5, 1), (25, 1), (100, 2)])
+def test_last_relay_delivers_without_a_shuffle(spark, as_on_a_cluster, destinations, shuffles):
+    route, numbers = Route(destinations, fan_out=5), np.arange(1000)
+    batches = (route.send(part % destinations, part) for part in np.array_split(numbers, 3))
+    sent = spark.createDataFrame([(int(to), parcel) for batch in batches for to, parcel in zip(*batch)], PARCELS)
+    sealed = [(to, b"sealed", turn) for turn in (1, 0) for to in range(destinations)]
+    arrived = route.deliver(sent, spark.createDataFrame(sealed, f"{PARCELS}, turn int"))
+    assert plan_of(arrived).count("Exchange") == shuffles
+
+    rows = arrived.selectExpr("*", "spark_partition_id() AS task").collect()
+    groups = [list(group) for _, group in groupby(rows, lambda row: (row.task, row.address))]
+    assert sorted(group[0].address for group in groups) == list(range(destinations))
+    for first, second, *opened in groups:
+        assert (first.turn, second.turn, second.parcel) == (0, 1, b"sealed")
+        records = np.concatenate([unpack(row.parcel)[1] for row in opened])
+        assert sorted(records) == list(range(first.address, 1000, destinations))
+
+
 def test_totals_of_a_hot_group_are_spread_over_tasks(spark, as_on_a_cluster):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     totalled = with_totals(rows, ["key"], "id", size=("sum", "1"), last=("max", "id"))
