@@ -3,8 +3,9 @@
 1. Every document gets an adaptive prefix. Documents with equal sets go on as one representative.
 2. Prefix tokens that no second set has are dropped, and with them every set that keeps too few.
 3. The others follow the set that they most often meet first, so near copies land in the same blocks.
-4. A block is compared with the smaller ones that share enough tokens with it, a bounded bundle of them at a
-   time. Only documents that share their required number of prefix tokens are verified there.
+4. Where near copies fill several blocks, those close to their common core are linked as a clique, in linear time.
+5. A block is compared with the smaller ones that share enough tokens with it, a bounded bundle of them at a
+   time, but never within a clique. Only documents that share their required number of prefix tokens are verified.
 
 A comparison reports one row per linked document, so no group of copies is ever spelled out as pairs.
 """
@@ -21,6 +22,7 @@ from ledgerlens.llm.common.arrays import owners, run_offsets, runs
 from ledgerlens.llm.common.batches import Batches, Columns, from_lists, map_groups, whole
 from ledgerlens.llm.common.documents import identified_texts
 from ledgerlens.llm.common.groups import sieve, with_totals, workspace
+from ledgerlens.llm.dedup.cliques import NO_CLIQUE, clique_links, find_cliques
 from ledgerlens.llm.dedup.links import LINK_SUMMARY, summarise_links, with_components, with_representatives
 from ledgerlens.llm.dedup.prefixes import adaptive_prefixes, shingle_sets
 from ledgerlens.operators.joins import lookup_join
@@ -62,12 +64,16 @@ def jaccard_groups(
         )
         members = work.store(with_representatives(sets.distinct(), "doc_id", ["set_id", "set_check"]))
         representatives = members.where("doc_id = representative AND n_shingles > 0")
-        blocks = work.store(_in_blocks(representatives.join(_candidates(prefixes, work), "set_id"), block_size))
-
-        with_texts = sieve(texts, blocks, ["doc_id"]).join(blocks, "doc_id").dropDuplicates(["doc_id"])
-        compared = with_texts.join(_bundled(work.store(_block_pairs(blocks)), block_size), "block")
+        candidates = representatives.join(_candidates(prefixes, work), "set_id")
+        blocks = work.store(_in_blocks(candidates.selectExpr("*", f"{NO_CLIQUE}L AS clique"), block_size))
+        cliques = work.store(find_cliques(_with_texts(blocks.where("crowded"), texts), exact, shingle_words))
+        if not cliques.isEmpty():
+            blocks = work.store(_in_blocks(_following(blocks, cliques), block_size))
+
+        bundles = _bundled(work.store(_block_pairs(blocks, work)), block_size)
+        compared = _with_texts(blocks, texts).join(bundles, "block")
         verify = partial(_verify, threshold=exact, width=shingle_words)
-        summaries = map_groups(compared, ["host", "bundle"], verify, LINK_SUMMARY)
+        summaries = map_groups(compared, ["host", "bundle"], verify, LINK_SUMMARY).union(clique_links(blocks))
         grouped = with_components(members, "doc_id", summaries, work)
         return materialize(grouped.select("doc_id", "n_shingles", "component_id", "n_links", "kept"))
 
@@ -94,26 +100,47 @@ def _candidates(prefixes: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _in_blocks(candidates: DataFrame, block_size: int) -> DataFrame:
-    """Cut the followers of each leader into blocks."""
+    """Cut the followers of each leader into blocks, which are ``crowded`` if there are several."""
     places = ("sum", f"ceil(n_shingles / {_SHINGLES_PER_PLACE})")
     count = f"ceil(places / {block_size})"
     return with_totals(candidates, ["leader"], "doc_id", places=places).selectExpr(
-        f"xxhash64(leader, pmod(xxhash64(doc_id), {count})) AS block",
+        f"xxhash64(leader, clique, pmod(xxhash64(doc_id), {count})) AS block",
         f"places div {count} AS places",
-        *("doc_id", "copies", "n_shingles", "matches", "tokens"),
+        f"{count} > 1 AS crowded",
+        *("leader", "clique", "doc_id", "copies", "n_shingles", "matches", "tokens"),
     )
 
 
-def _block_pairs(blocks: DataFrame) -> DataFrame:
-    """Each ``block`` with every ``host``, itself or a larger block, that may hold a partner of its members."""
-    postings = (
-        blocks.selectExpr("block", "places", "matches", "explode(tokens) AS token")
-        .groupBy("token", "block", "places")
+def _following(blocks: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The documents of the blocks as candidates again, each led by its clique if it has one."""
+    joined = blocks.drop("places", "clique").join(cliques, "doc_id", "left")
+    return joined.withColumn("leader", F.coalesce("clique", "leader")).withColumn(
+        "clique", F.coalesce("clique", F.lit(NO_CLIQUE))
+    )
+
+
+def _with_texts(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = blocks.drop("crowded", "leader", "clique")
+    return sieve(texts, wanted, ["doc_id"]).join(wanted, "doc_id").dropDuplicates(["doc_id"])
+
+
+def _block_pairs(blocks: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``block`` with every ``host``, itself or a larger block, that may hold a partner of its members.
+
+    A block first picks the cliques that have its token and only then their blocks, so its own cost it nothing.
+    """
+    postings = work.store(
+        blocks.selectExpr("clique", "block", "places", "matches", "explode(tokens) AS token")
+        .groupBy("token", "clique", "block", "places")
         .agg(*exprs("min(matches) AS matches", "count(*) AS holders"))
     )
-    hosts = postings.selectExpr("token", "block AS host", "places AS host_places", "matches AS host_matches")
+    hosts = postings.selectExpr(
+        "token", "clique AS host_clique", "block AS host", "places AS host_places", "matches AS host_matches"
+    )
     return (
-        hosts.join(postings, "token")
+        postings.join(hosts.select("token", "host_clique").distinct(), "token")
+        .where(f"clique = {NO_CLIQUE} OR clique != host_clique")
+        .join(hosts, ["token", "host_clique"])
         .where("array(places, block) < array(host_places, host) OR block = host AND holders > 1")
         .groupBy("host", "block", "places")
         .agg(*exprs("count(*) >= min(least(host_matches, matches)) AS enough"))

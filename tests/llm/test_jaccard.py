@@ -5,8 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from ledgerlens.llm import queries
+from ledgerlens.llm.dedup import jaccard
+from ledgerlens.llm.dedup.cliques import core_and_clique
 from ledgerlens.llm.dedup.jaccard import jaccard_groups
 from ledgerlens.llm.dedup.prefixes import cheapest_matches
 from tests.comparison import assert_matches_sql
@@ -50,6 +54,35 @@ def test_no_link_is_lost_where_every_shingle_is_common(spark, threshold, width,
     assert by_id(found) == brute_force(texts, threshold, width)
 
 
+def test_close_copies_are_linked_without_comparing_any(spark, monkeypatch):
+    block_pairs, bundled = [], jaccard._bundled
+    monkeypatch.setattr(jaccard, "_bundled", lambda pairs, n: block_pairs.append(pairs.count()) or bundled(pairs, n))
+    # 3,000 texts that differ in their last word, each twice.
+    docs = spark.range(6000).selectExpr("id AS doc_id", f"concat('{prose(3, 60)} ', id % 3000) AS text")
+    assert by_id(jaccard_groups(docs, block_size=64)) == {n: (57, 0, 5999, n == 0) for n in range(6000)}
+    assert block_pairs == [0]
+
+
+@given(
+    st.lists(st.sets(st.integers(0, 44), max_size=8), min_size=1, max_size=12),
+    st.sampled_from(["0.5", "0.8", "0.9", "1"]).map(Fraction),
+)
+def test_every_pair_in_a_clique_reaches_the_threshold(changes, threshold):
+    sets = [set(range(36)) ^ changed for changed in changes]
+    shingles = np.array([shingle for own in sets for shingle in own], np.uint64)
+    _, inside = core_and_clique(shingles, np.array([len(own) for own in sets]), threshold)
+    members = [own for own, is_inside in zip(sets, inside) if is_inside]
+    assert all(len(a & b) >= threshold * len(a | b) for a, b in combinations(members, 2))
+
+
+def test_clique_ends_right_at_the_threshold():
+    # Two sets that each replace two of 36 shingles share 32 of 40.
+    sets = [np.arange(36, dtype=np.uint64) for _ in range(3)]
+    sets[0][:2], sets[1][2:4], sets[2][4:7] = [50, 51], [52, 53], [54, 55, 56]
+    core, inside = core_and_clique(np.concatenate(sets), np.full(3, 36), Fraction("0.8"))
+    assert (core.tolist(), inside.tolist()) == (list(range(36)), [True, True, False])
+
+
 def test_prefix_grows_for_long_sets_but_not_into_frequent_tokens():
     rare = np.full(500, 0.01)
     partners = np.concatenate([rare[:10], rare, rare[:103], np.full(397, 1000)])
