@@ -2,6 +2,7 @@
 
 Every vector knows all its leaves, so a pair is counted in the first leaf that it shares and nowhere else, and
 no list of pairs has to be made distinct. A crowded leaf is cut into blocks, which are compared pair by pair.
+A crowd of near copies is one leaf, where its members meet each other and, as guests, all that could link with them.
 """
 
 from functools import partial, reduce
@@ -21,6 +22,8 @@ from ledgerlens.operators.joins import lookup_join
 from ledgerlens.sources.storage import Workspace, materialize
 
 _HAS_DIRECTION = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+# The guests of a crowd meet each other elsewhere, so in its leaf they pass for one ball.
+_GUESTS = -1
 
 
 def embedding_groups(
@@ -35,8 +38,9 @@ def embedding_groups(
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors are linked if their cosine, in double precision, is ``threshold`` or more. ``component_id`` is the
-    smallest id that links lead to, and that vector is the one kept. No link is false. Trees are added until
-    the share ``recall`` of trial pairs right at the threshold is found; closer pairs are found more surely.
+    smallest id that links lead to, and that vector is the one kept. No link is false. Members of a crowd of
+    near copies that shows in the sample get all their links. For the other vectors, trees are added until the
+    share ``recall`` is found, both of their real links in the sample and of trial pairs right at the threshold.
 
     The splits are fitted on at most ``sample_size`` vectors, and all vectors are indexed. The share ``spill``
     of a node goes to both sides. Comparing ``trees_per_pass`` trees at a time bounds the disk in use.
@@ -81,18 +85,22 @@ def _sample(vectors: DataFrame, size: int) -> np.ndarray:
 def _search(
     vectors: DataFrame, forest: Forest, threshold: float, block_size: int, trees_per_pass: int, work: Workspace
 ) -> list[DataFrame]:
-    """Link summaries of the balls, and of each pass over some trees."""
+    """Link summaries of the balls, of the crowds, and of each pass over some trees."""
     place = partial(_place, vectors.sparkSession.sparkContext.broadcast(forest))
-    placed = work.store(map_batches(vectors, place, f"{vectors.schema.toDDL()}, ball long, leaves array<long>"))
+    placed = work.store(map_batches(vectors, place, f"{vectors.schema.toDDL()}, crowd long, leaves array<long>"))
+    placed = placed.selectExpr("*", f"IF(crowd <= {forest.crowds.balls}, crowd, 0) AS ball")
     in_balls = placed.where("ball > 0")
     balls = in_balls.groupBy("ball").agg(*exprs("sum(copies) AS members", "min(vec_id) AS smallest"))
     # There are fewer balls than sampled vectors.
     summaries = [in_balls.join(F.broadcast(balls), "ball").selectExpr("vec_id", "members - copies", "smallest")]
 
     in_leaves = placed.selectExpr("*", "explode(leaves) AS leaf")
+    in_leaves = in_leaves.withColumn("ball", F.expr(f"IF(leaf < 0 AND leaf != -crowd, {_GUESTS}, ball)")).drop("crowd")
     crowded = work.store(_crowded_leaves(in_leaves, block_size))
+    passes = ["leaf < 0"] if len(forest.crowds.centres) else []
     for first in range(0, len(forest.trees), trees_per_pass):
-        wanted = f"shiftright(leaf, {PATH_BITS}) BETWEEN {first} AND {first + trees_per_pass - 1}"
+        passes.append(f"shiftright(leaf, {PATH_BITS}) BETWEEN {first} AND {first + trees_per_pass - 1}")
+    for wanted in passes:
         compared = _in_block_pairs(in_leaves.where(wanted), crowded)
         keys = ["leaf", "dimension", "first_block", "second_block"]
         summaries.append(work.store(map_groups(compared, keys, partial(_compare, threshold), LINK_SUMMARY)))
@@ -101,14 +109,14 @@ def _search(
 
 def _place(shared_forest: Broadcast, batches: Batches) -> Columns:
     forest = shared_forest.value
-    dimension = forest.centres.shape[1]
+    dimension = forest.crowds.centres.shape[1]
     for batch in batches:
         values, lengths = from_lists(batch["embedding"])
         # Vectors of another length are cut or padded to find their leaves, and compared in full there.
         vectors, used = np.zeros((len(batch), dimension)), np.minimum(lengths, dimension)
         vectors[np.arange(dimension) < used[:, None]] = values[ranges(offsets_of(lengths)[:-1], used)]
-        vectors = unit_vectors(vectors)
-        yield *batch.columns, forest.balls(vectors) * (lengths == dimension), to_lists(*forest.leaves(vectors))
+        crowds, *leaves = forest.place(unit_vectors(vectors), lengths == dimension)
+        yield *batch.columns, crowds, to_lists(*leaves)
 
 
 def _crowded_leaves(in_leaves: DataFrame, block_size: int) -> DataFrame:
@@ -132,7 +140,7 @@ def _in_block_pairs(in_leaves: DataFrame, crowded: DataFrame) -> DataFrame:
         part -> sequence(shiftleft(part.key, 32), shiftleft(part.key, 32) + part.value - 1)))"""
     return (
         lookup_join(in_leaves, crowded, ["leaf", "dimension"], "left", spread_by=["vec_id"])
-        .withColumn("leaves", F.expr("filter(leaves, earlier -> earlier < leaf)"))
+        .withColumn("leaves", F.expr("filter(leaves, earlier -> earlier >= 0 AND earlier < leaf)"))
         .selectExpr("*", f"{own} AS block", f"explode(coalesce({others}, array(0L))) AS other")
         .selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
         .drop("blocks", "other")

@@ -2,7 +2,8 @@
 
 Each level of a tree has a random direction, and each node splits at the median of its vectors along it. Those
 near the median go to both sides (Liu et al., "An investigation of practical approximate nearest neighbor
-algorithms", 2004), so that a split seldom parts close neighbours.
+algorithms", 2004), so that a split seldom parts close neighbours. Medians would run through a crowd of near
+copies and part most of its links, so crowds are kept out of the trees and get a leaf each.
 """
 
 import math
@@ -10,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ledgerlens.llm.common.arrays import runs, sort_order
+from ledgerlens.llm.common.arrays import offsets_of, runs, sort_order
 
 # A leaf is named by its tree above these bits, and its path in them.
 PATH_BITS = 48
@@ -20,7 +21,8 @@ _FEWEST_TO_SPLIT = 64
 # A path that has spilled this often takes one side only, so a vector has at most eight leaves per tree.
 _MOST_SPILLS = 3
 _PROBES = 1024
-_FEWEST_IN_BALL = 32
+_FEWEST_IN_CROWD = 32
+_ROWS_AT_ONCE = 256
 
 
 class Tree(NamedTuple):
@@ -53,6 +55,16 @@ class Tree(NamedTuple):
             paths = self._descend(paths, level, along)
         return paths.rows, paths.nodes
 
+    def parted(self, vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Those pairs of rows of ``vectors`` that share no leaf."""
+        used, ends = np.unique(pairs.ravel(), return_inverse=True)
+        rows, leaves = self.leaves(vectors[used])
+        leaves, counts = leaves[sort_order(rows)], np.bincount(rows)
+        # A row per vector, filled up with its last leaf.
+        places = np.minimum(np.arange(1 << _MOST_SPILLS), counts[:, None] - 1)
+        table = leaves[offsets_of(counts)[:-1, None] + places]
+        return pairs[~(table[ends[::2], :, None] == table[ends[1::2], None]).any(axis=(1, 2))]
+
     def _descend(self, paths: "_Paths", level: int, along: np.ndarray) -> "_Paths":
         place = np.searchsorted(self.nodes[level], paths.nodes)
         low, high = self.bands[level][np.where(self.nodes[level][place] == paths.nodes, place, -1)].T
@@ -66,48 +78,84 @@ class Tree(NamedTuple):
         )
 
 
-class Forest(NamedTuple):
-    """The trees, and the ``centres`` of the crowds of near copies that the sample showed.
+class Crowds(NamedTuple):
+    """The crowds of near copies that the sample showed, counted from 1.
 
-    All vectors within half the linking angle of a centre are linked with one another, by the triangle
-    inequality. Such a *ball* needs no comparisons among its members, however many there are.
+    A vector is a member of the first crowd with whose centre it has that crowd's cosine or more. By the triangle
+    inequality, whatever links with a member lies at most the linking angle further out: within the crowd's *reach*.
+    The first ``balls`` crowds span half the linking angle, so their members are all linked without comparisons.
     """
 
-    trees: list[Tree]
     centres: np.ndarray
-    ball_cosine: float
+    cosines: np.ndarray
+    reaches: np.ndarray
+    balls: int
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, threshold: float) -> tuple["Crowds", np.ndarray]:
+        """The crowds, and the sampled vectors that are in none."""
+        ball_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
+        balls, loose = _find_centres(sample, ball_cosine, _PROBES)
+        wider, loose = _find_centres(loose, threshold, len(loose))
+        cosines = np.repeat([ball_cosine, threshold], [len(balls), len(wider)])
+        reaches = np.cos(np.arccos(cosines) + math.acos(threshold)) - 1e-9
+        return cls(np.vstack([balls, wider]), cosines, reaches, len(balls)), loose
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's own crowd, 0 for none; then rows of ``vectors`` and the crowds that they are compared in.
+
+        A vector visits no crowd after its own, so members of two crowds meet in the earlier one only.
+        """
+        cosines = vectors @ self.centres.T
+        own = np.column_stack([np.zeros(len(vectors), bool), cosines >= self.cosines]).argmax(axis=1)
+        rows, places = np.nonzero(cosines >= self.reaches)
+        visited = (own[rows] == 0) | (places < own[rows])
+        return own, rows[visited], places[visited] + 1
+
+
+class Forest(NamedTuple):
+    """The crowds, and trees for all other vectors."""
+
+    trees: list[Tree]
+    crowds: Crowds
 
     @classmethod
     def fit(
         cls, sample: np.ndarray, size: int, threshold: float, recall: float, leaf_size: int, spill: float
     ) -> "Forest":
-        """Trees deep enough for ``size`` vectors, and enough of them to reach ``recall`` at the threshold."""
-        ball_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
-        centres, loose = _find_balls(sample, ball_cosine)
-        # Medians of the other vectors do not run through the balls, which would make all members spill.
-        spread = sample[loose] if loose.any() else sample
+        """Trees deep enough for ``size`` vectors, and enough of them to reach ``recall``.
+
+        It must hold for the real links outside the sample's crowds and, as a thin sample has few of those, also
+        for trial pairs right at the threshold.
+        """
+        crowds, loose = Crowds.fit(sample, threshold)
         depth = max(1, math.ceil(math.log(size / leaf_size) / math.log(2 / (1 + spill))))
         random = np.random.default_rng(0)
-        probes = spread[:_PROBES]
-        partners = _at_cosine(probes, threshold, random)
-        trees, met = [], np.zeros(len(probes), bool)
-        while len(trees) < _FEWEST_TREES or met.mean() < recall:
-            trees.append(Tree.fit(spread, depth, spill, random))
-            placed = (rows << PATH_BITS | leaves for rows, leaves in map(trees[-1].leaves, (probes, partners)))
-            met[np.intersect1d(*placed) >> PATH_BITS] = True
-        return cls(trees, centres, ball_cosine)
-
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves of each vector in all trees, and how many each has."""
-        placed = [tree.leaves(vectors) for tree in self.trees]
-        rows = np.concatenate([rows for rows, _ in placed])
-        leaves = np.concatenate([number << PATH_BITS | leaves for number, (_, leaves) in enumerate(placed)])
-        return leaves[sort_order(rows)], np.bincount(rows)
-
-    def balls(self, vectors: np.ndarray) -> np.ndarray:
-        """The first ball that each vector lies in, counted from 1; 0 for none."""
-        inside = vectors @ self.centres.T >= self.ball_cosine
-        return np.column_stack([np.zeros(len(vectors), bool), inside]).argmax(axis=1)
+        links = _links(loose, threshold)
+        if len(loose) < _FEWEST_TO_SPLIT:
+            # The median of a handful of vectors can fall between the same two in every direction.
+            loose = np.vstack([loose, unit_vectors(random.standard_normal((_PROBES, sample.shape[1])))])
+        probes = np.arange(min(len(loose), _PROBES))
+        vectors = np.vstack([loose, _at_cosine(loose[probes], threshold, random)])
+        trials = np.column_stack([probes, len(loose) + probes])
+        trees, missed = [], [links, trials]
+        allowed = [(1 - recall) * len(pairs) for pairs in missed]
+        while len(trees) < _FEWEST_TREES or any(len(pairs) > most for pairs, most in zip(missed, allowed)):
+            trees.append(Tree.fit(loose, depth, spill, random))
+            missed = [trees[-1].parted(vectors, pairs) for pairs in missed]
+        return cls(trees, crowds)
+
+    def place(self, vectors: np.ndarray, uncut: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's own crowd, its leaves, and how many it has. The leaf of a crowd is its number negated.
+
+        Only the ``uncut`` vectors, which have the length of the sampled ones, can be members of a crowd.
+        """
+        own, visitors, visited = self.crowds.place(vectors * uncut[:, None])
+        loose = np.flatnonzero(own == 0)
+        placed = [tree.leaves(vectors[loose]) for tree in self.trees]
+        rows = np.concatenate([visitors, *(loose[rows] for rows, _ in placed)])
+        leaves = np.concatenate([-visited, *(number << PATH_BITS | paths for number, (_, paths) in enumerate(placed))])
+        return own, leaves[sort_order(rows)], np.bincount(rows)
 
 
 class _Paths(NamedTuple):
@@ -126,13 +174,25 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 0.5)
 
 
-def _find_balls(sample: np.ndarray, ball_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def _find_centres(sample: np.ndarray, cosine: float, probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of the crowds around the first ``probes`` vectors, and the vectors that are near no centre."""
     centres, loose = [], np.ones(len(sample), bool)
-    for probe in range(min(len(sample), _PROBES)):
-        if loose[probe] and (near := loose & (sample @ sample[probe] >= ball_cosine)).sum() >= _FEWEST_IN_BALL:
-            centres.append(unit_vectors(sample[near].mean(axis=0, keepdims=True))[0])
-            loose &= sample @ centres[-1] < ball_cosine
-    return np.reshape(centres, (-1, sample.shape[1])), loose
+    for start in range(0, probes, _ROWS_AT_ONCE):
+        rows = start + np.flatnonzero(loose[start : start + _ROWS_AT_ONCE])
+        for probe, around in zip(rows, sample[rows] @ sample.T >= cosine):
+            if loose[probe] and np.count_nonzero(near := loose & around) >= _FEWEST_IN_CROWD:
+                centres.append(unit_vectors(sample[near].mean(axis=0, keepdims=True))[0])
+                loose &= sample @ centres[-1] < cosine
+    return np.reshape(centres, (-1, sample.shape[1])), sample[loose]
+
+
+def _links(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """All linked pairs of rows. Outside the crowds a sampled vector has few links."""
+    links = [np.empty((0, 2), np.int64)]
+    for start in range(0, len(vectors), _ROWS_AT_ONCE):
+        pairs = start + np.argwhere(vectors[start : start + _ROWS_AT_ONCE] @ vectors[start:].T >= threshold)
+        links.append(pairs[pairs[:, 0] < pairs[:, 1]])
+    return np.vstack(links)
 
 
 def _at_cosine(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:

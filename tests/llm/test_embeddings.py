@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerlens.llm import queries
 from ledgerlens.llm.dedup.embeddings import embedding_groups
@@ -26,6 +27,13 @@ def turned(vectors: np.ndarray, cosine: float, random) -> np.ndarray:
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 
 
+def link_counts(spark, vectors: np.ndarray, **settings) -> tuple[np.ndarray, np.ndarray]:
+    """The links of each unit vector, as found and by brute force."""
+    found = by_id(embedding_groups(table(spark, list(enumerate(vectors.tolist()))), **settings))
+    exact = np.concatenate([(part @ vectors.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(vectors, 20)])
+    return np.array([found[n][0] for n in range(len(vectors))]), exact
+
+
 def test_report_matches_brute_force(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
     assert by_id(queries.embedding_duplicates(spark, sample_dir)) == brute_force(np.array(stored))
@@ -51,6 +59,39 @@ def test_crowds_are_counted_once_across_trees_balls_and_blocks(spark):
     assert by_id(found) == brute_force(vectors)
 
 
+@pytest.mark.parametrize("mutual_cosine", [0.95, 0.96])
+def test_large_crowd_of_loose_copies_keeps_every_link(spark, mutual_cosine):
+    random = np.random.default_rng(4)
+    others = unit_vectors(random.standard_normal((8000, 64)))
+    crowd = turned(np.repeat(others[:1], 4000, axis=0), math.sqrt(mutual_cosine), random)
+    links, exact = link_counts(spark, np.vstack([others, crowd]))
+    assert links.sum() == exact.sum() and (links == exact).all()
+
+
+def test_overlapping_crowds_and_their_fringe_count_each_link_once(spark):
+    random = np.random.default_rng(5)
+    # A band along an arc, too long for one crowd, with a ball at one end.
+    angles = np.append(random.uniform(0, 1.5, 1200), np.zeros(150))
+    arc = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((len(angles), 30))])
+    vectors = np.vstack([turned(arc[:1200], 0.98, random), turned(arc[1200:], 0.998, random)])
+    vectors = np.vstack([vectors, turned(vectors[::30], 0.951, random)])
+    found = embedding_groups(table(spark, list(enumerate(vectors.tolist()))), leaf_size=64, sample_size=1000)
+    assert by_id(found) == brute_force(vectors)
+
+
+def test_recall_holds_for_groups_too_small_to_show_as_crowds(spark):
+    random = np.random.default_rng(6)
+    centres = unit_vectors(random.standard_normal((12, 64)))
+    vectors = turned(np.repeat(centres, 400, axis=0), math.sqrt(0.955), random)
+    links, exact = link_counts(spark, vectors, sample_size=200)
+    assert (links <= exact).all() and links.sum() >= 0.99 * exact.sum()
+
+
+def test_only_two_vectors_are_not_parted_by_their_median(spark):
+    found = embedding_groups(table(spark, [(0, [1.0, 0.0]), (1, [1.0, 0.2])]))
+    assert by_id(found) == {0: (1, 0, True), 1: (1, 0, False)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(odd * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1e-300, 0.0])]
