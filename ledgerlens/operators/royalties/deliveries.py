@@ -1,34 +1,81 @@
 """Telling which delivered rows a stored table does not have yet.
 
 A delivery is the rows of one feed with one ``received_at``. It may come in several files, at any time and in any
-order, so each file's share of it is recorded. All tables here have ``DELIVERY_FILE`` and ``n_rows``.
+order, so each file's share of it is recorded, as ``n_rows`` and ``checksum``. All tables here have ``DELIVERY_FILE``.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.expressions import exprs
+from ledgerlens.sources.feeds import SALE_FIELDS
 
 DELIVERY_FILE = ("feed", "received_at", "file_name")
 
+_DELIVERY = "OVER (PARTITION BY feed, received_at)"
 
-def delivery_files(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*DELIVERY_FILE).agg(*exprs("count(*) AS n_rows"))
 
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """A ``fingerprint`` per sale. The hash skips nulls, so it is told where they are."""
+    fields = ", ".join(f"{name}, {name} IS NULL" for name in SALE_FIELDS)
+    return rows.selectExpr(*DELIVERY_FILE, f"xxhash64({fields}) AS fingerprint")
 
-def new_delivery_files(present: DataFrame, applied: DataFrame) -> DataFrame:
-    """The files' shares that are still to apply.
 
-    Applied deliveries may be archived, or rewritten into other files with as many rows. Where one has changed
-    in any other way, its new rows cannot be told from the old, and its shares are marked as ``unclear``.
+def delivery_files(prints: DataFrame) -> DataFrame:
+    """Checksums are sums, so a delivery's total depends neither on the order of its rows nor on their files."""
+    totals = exprs("count(*) AS n_rows", "sum(CAST(fingerprint AS DECIMAL(38, 0))) AS checksum")
+    return prints.groupBy(*DELIVERY_FILE).agg(*totals)
+
+
+def changed_delivery_files(present: DataFrame, applied: DataFrame) -> DataFrame:
+    """The shares that are new (no ``n_applied``), archived (no ``n_rows``) or altered.
+
+    A delivery that still has the same rows, in whichever files, has none. A share that was recorded without a
+    checksum is known by its name and number of rows.
+    """
+    recorded = applied.selectExpr(*DELIVERY_FILE, "n_rows AS n_applied", "checksum AS applied_checksum")
+    return (
+        present.join(recorded, list(DELIVERY_FILE), "full")
+        .where("NOT n_rows <=> n_applied OR checksum != applied_checksum")
+        .selectExpr("*", f"{_same_rows('true')} AS complete")
+        .where("NOT complete")
+        .drop("complete")
+    )
+
+
+def new_delivery_files(changed: DataFrame, present_prints: DataFrame, applied_prints: DataFrame) -> DataFrame:
+    """Those of the stored ``changed`` shares that are still to apply.
+
+    A new file is a further part of its delivery if it has no sale of an archived one. New files with exactly the
+    sales of archived ones are a rewrite. Where a delivery has changed in any other way, its new rows cannot be
+    told from the old, and its shares are marked as ``unclear``.
     """
-    delivery = "OVER (PARTITION BY feed, received_at)"
+    columns = [*DELIVERY_FILE, "n_rows", "checksum"]
+    kinds = f"count(n_rows) {_DELIVERY} > 0 AND count(n_applied) {_DELIVERY} > 0 AS in_doubt"
+    doubtful = changed.selectExpr("*", kinds).where("in_doubt")
+    if doubtful.isEmpty():
+        return changed.where("n_rows IS NOT NULL").selectExpr(*columns, "false AS unclear")
+    arrived = present_prints.join(doubtful.where("n_rows IS NOT NULL"), list(DELIVERY_FILE), "left_semi")
+    archived = applied_prints.join(doubtful.where("n_applied IS NOT NULL"), list(DELIVERY_FILE), "left_semi")
+    untraceable = f"bool_or(n_applied IS NOT NULL AND (n_rows IS NOT NULL OR applied_checksum IS NULL)) {_DELIVERY}"
     return (
-        present.join(applied.selectExpr(*DELIVERY_FILE, "n_rows AS n_applied"), list(DELIVERY_FILE), "full")
-        .selectExpr(
-            "*",
-            f"sum(n_rows) {delivery} <=> sum(n_applied) {delivery} AS complete",
-            f"bool_or(n_applied IS NOT NULL AND NOT n_rows <=> n_applied) {delivery} AS unclear",
-        )
-        .where("NOT complete AND n_rows IS NOT NULL AND NOT n_rows <=> n_applied")
-        .select(*DELIVERY_FILE, "n_rows", "unclear")
+        changed.join(_overlapping(arrived, archived), list(DELIVERY_FILE), "left")
+        .fillna({"overlapping": False})
+        .selectExpr("*", f"overlapping AND {_same_rows('overlapping')} AS rewritten", f"{untraceable} AS untraceable")
+        .where("n_rows IS NOT NULL AND NOT rewritten")
+        .selectExpr(*columns, "overlapping OR untraceable AS unclear")
+    )
+
+
+def _overlapping(arrived: DataFrame, archived: DataFrame) -> DataFrame:
+    """The shares on either side that have a sale in common with the other side."""
+    sale = ["feed", "received_at", "fingerprint"]
+    common = arrived.join(archived, sale, "left_semi").unionByName(archived.join(arrived, sale, "left_semi"))
+    return common.selectExpr(*DELIVERY_FILE, "true AS overlapping").distinct()
+
+
+def _same_rows(among: str) -> str:
+    """Whether those shares of a delivery hold as a whole what was applied of them."""
+    return " AND ".join(
+        f"sum(IF({among}, {present}, NULL)) {_DELIVERY} <=> sum(IF({among}, {applied}, NULL)) {_DELIVERY}"
+        for present, applied in (("n_rows", "n_applied"), ("checksum", "applied_checksum"))
     )

@@ -9,7 +9,13 @@ from ledgerlens.functions.expressions import literal, one_of, sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger, recovery, revisions
 from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL, sheet_join
-from ledgerlens.operators.royalties.deliveries import DELIVERY_FILE, delivery_files, new_delivery_files
+from ledgerlens.operators.royalties.deliveries import (
+    DELIVERY_FILE,
+    changed_delivery_files,
+    delivery_files,
+    fingerprints,
+    new_delivery_files,
+)
 from ledgerlens.operators.royalties.ledger import BY_ACCOUNT
 from ledgerlens.operators.royalties.reconciliation import reconcile_sales
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
@@ -27,7 +33,9 @@ PERIOD_START = date(2016, 1, 1)
 
 # A batch is numbered as its year times this, plus the number of the run.
 _RUNS = 10**6
-_DELIVERY_COLUMNS = "feed STRING, received_at TIMESTAMP_NTZ, file_name STRING, n_rows BIGINT, merged_as BIGINT"
+_FILE_COLUMNS = "feed STRING, received_at TIMESTAMP_NTZ, file_name STRING"
+_DELIVERY_COLUMNS = f"{_FILE_COLUMNS}, n_rows BIGINT, checksum DECIMAL(38, 0), merged_as BIGINT"
+_FINGERPRINT_COLUMNS = f"{_FILE_COLUMNS}, fingerprint BIGINT, merged_as BIGINT"
 _MERGED_COLUMNS = (
     "region STRING, rights_holder STRING, title STRING, sale_month DATE, accrual_rows BIGINT, units BIGINT, "
     f"net_revenue {MONEY}, royalty {MONEY}, first_batch INT, last_batch INT"
@@ -41,16 +49,19 @@ def incremental_accrual_merge(
 
     The new deliveries of each year form a batch. Their files are recorded in ``deliveries`` beforehand, and
     count as applied once that batch is merged; so they may turn up in any order, and a run may stop anywhere.
-    Of applied files only ``received_at`` is read again. All batches are accrued in one pass.
+    Files are known by their content, so applied ones are read again until they are archived, and a hash of each
+    sale is kept in ``sale_fingerprints``. All batches are accrued in one pass.
     """
     books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
     key, amounts = [*BY_ACCOUNT, "sale_month"], ["units", "net_revenue", "royalty"]
     table = UpsertTable(spark, outputs.path("accrual_by_account"), _MERGED_COLUMNS, key, part_by_month(key[-1]))
     record = AppendTable(spark, outputs.path("deliveries"), _DELIVERY_COLUMNS)
+    seen = AppendTable(spark, outputs.path("sale_fingerprints"), _FINGERPRINT_COLUMNS)
 
     rows = books.feed_rows("received_at", "_metadata.file_name")
-    applied = record.read().where(one_of("merged_as", table.batches()))
-    pending = materialize(new_delivery_files(delivery_files(rows), applied))
+    is_applied, prints = one_of("merged_as", table.batches()), fingerprints(rows)
+    changed = materialize(changed_delivery_files(delivery_files(prints), record.read().where(is_applied)))
+    pending = materialize(new_delivery_files(changed, prints, seen.read().where(is_applied).drop("merged_as")))
     years, earliest, unclear = pending.selectExpr(
         "collect_set(year(received_at))", "min(received_at)", "min(IF(unclear, file_name, NULL))"
     ).first()
@@ -60,8 +71,10 @@ def incremental_accrual_merge(
         return table.read()
 
     run = len(record.batches())
-    record.write(run, pending.selectExpr("*", f"year(received_at) * {_RUNS}L + {run} AS merged_as"))
+    merged_as = f"year(received_at) * {_RUNS}L + {run} AS merged_as"
+    record.write(run, pending.selectExpr("*", merged_as))
     sales = sheet_join(rows.where(f"received_at >= TIMESTAMP_NTZ '{earliest}'"), pending, DELIVERY_FILE, "left_semi")
+    seen.write(run, fingerprints(sales).selectExpr("*", merged_as))
     accrual = books.with_sales(sales).accrual.selectExpr("*", "year(received_at) AS year")
     additions = accrual_totals(accrual, ["year", *ACCOUNT_MONTH], amounts)
     staged = Outputs(spark).write("additions", additions, partition_by=["year"])

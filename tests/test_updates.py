@@ -50,6 +50,20 @@ def test_merge_takes_files_that_arrive_out_of_order(spark, tmp_path):
         arrive(2, apple_feed=["2016-03-05"] * 2)
 
 
+def test_merge_tells_a_further_part_from_a_rewrite_of_an_archived_one(spark, tmp_path):
+    def only_file(part: int, *units: int):
+        sales = [sale("2016-03-01", units=count) for count in units]
+        source = write_tables(tmp_path / str(part), **LOOKUPS, apple_feed=sales)
+        tables = deliver(source, tmp_path / f"tables{part}", part)
+        return updates.incremental_accrual_merge(spark, tables, str(tmp_path)).select("accrual_rows", "units")
+
+    assert_same_rows(only_file(0, 1, 2), [(2, 3)])
+    assert_same_rows(only_file(1, 10, 20), [(4, 33)])
+    assert_same_rows(only_file(2, 20, 10), [(4, 33)])
+    with pytest.raises(ValueError, match="3.parquet changes a delivery"):
+        only_file(3, 10, 30)
+
+
 def test_three_periods_in_a_row_equal_the_whole_ledger(spark, tmp_path):
     cuts = [month(1, 2015), month(7, 2015), month(1), month(7)]
     sales = [[sale(day, units=100) for day in days] for days in (["2015-06-30"], ["2015-07-01"], ["2016-02-01"] * 2)]
