@@ -12,14 +12,27 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space with A-Z lower-cased, and how many each text has."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space, and how many each text has."""
+    parts = pc.ascii_split_whitespace(texts)
     words = parts.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     return words.filter(filled), list_sums(filled.astype(np.int64), parts.value_lengths().to_numpy())
 
 
+def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like :func:`split_words`, with A-Z lower-cased."""
+    return split_words(pc.ascii_lower(texts))
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each word of :func:`split_words` begins, given the texts' bytes and the offsets between them."""
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    may_start = np.append(True, is_space)
+    may_start[offsets] = True
+    return np.flatnonzero(may_start[:-1] & ~is_space)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each whole string, which is read eight bytes at a time."""
     data, offsets = string_bytes(strings)

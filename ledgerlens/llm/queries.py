@@ -6,8 +6,10 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import constant
 from ledgerlens.llm.common.documents import identified_texts
 from ledgerlens.llm.common.groups import workspace
+from ledgerlens.llm.dedup.automata import without_repeated_phrases
 from ledgerlens.llm.dedup.embeddings import embedding_groups
 from ledgerlens.llm.dedup.exact import exact_duplicates
 from ledgerlens.llm.dedup.jaccard import jaccard_groups
@@ -16,6 +18,8 @@ from ledgerlens.llm.dedup.spans import cut_spans
 from ledgerlens.llm.filters.language import fit_languages, identify_languages
 from ledgerlens.llm.filters.quality import quality_scores
 from ledgerlens.llm.filters.urls import UrlRule, judge_urls
+from ledgerlens.llm.normalize.spelling import letter_runs, spelling_variants
+from ledgerlens.llm.normalize.whitening import fit_whitening, fixed_point, identity_error, whiten
 from ledgerlens.llm.scoring.model import train_and_score
 from ledgerlens.llm.tokens import sentence_pieces
 from ledgerlens.llm.tokens.byte_pairs import token_pieces
@@ -26,6 +30,9 @@ SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
 END_ID = 2
+# Shorter words are too often one edit away from another by chance.
+MIN_WORD_LENGTH = 7
+WHITENED_COMPONENTS = 8
 URL_RULES = (
     UrlRule("allow", "com"),
     UrlRule("block", "example.com", "/en/"),
@@ -102,6 +109,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recurring long word of the documents, with the usual spelling that it is probably a variant of."""
+    return spelling_variants(letter_runs(read_table(spark, data_dir, "documents"), MIN_WORD_LENGTH), MIN_WORD_LENGTH)
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier one for 13 words or more, and a digest of the rest."""
+    cleaned = without_repeated_phrases(read_table(spark, data_dir, "documents"))
+    single_spaced = r"trim(regexp_replace(text, r'\s\s+|[\t-\r]', ' '))"
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened value on each leading component, with figures to check the fit by."""
+    return whitening_report(fixed_point(read_table(spark, data_dir, "embeddings")))
+
+
 REPORTS = (
     document_quality,
     document_languages,
@@ -109,7 +133,10 @@ REPORTS = (
     identical_texts,
     near_duplicates,
     repeated_passages,
+    repeated_phrases,
+    word_spellings,
     embedding_duplicates,
+    whitened_embeddings,
     language_model_scores,
     sentence_piece_round_trip,
     packed_pieces,
@@ -136,6 +163,25 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def whitening_report(vectors: DataFrame, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Fit on fixed-point vectors, and return a row per vector and component.
+
+    From some millions of vectors on, ``deviation`` outgrows a long and is null; ``wide_deviation`` still has it.
+    """
+    fit = fit_whitening(vectors, components)
+    whitened = whiten(vectors, fit)
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.expr(f"{fit.centre.count}L AS n"),
+        F.expr("try_cast(deviation AS long) AS deviation"),
+        "whitened",
+        constant(fit.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
 def statement(name: str) -> str:
     """DuckDB SQL from the folder ``sql``, which states a report, or its columns that no model decides."""
     return resources.files("ledgerlens.llm").joinpath("sql", f"{name}.sql").read_text("utf-8")
