@@ -7,7 +7,7 @@ from ledgerlens.operators.royalties.accrual import accrue_at_contract_rates
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
-from ledgerlens.sources.outputs import Outputs
+from ledgerlens.sources.editions import Edition
 
 
 def holder_statements(
@@ -18,10 +18,11 @@ def holder_statements(
     Both are partitioned by month and sorted by holder. One statement is then quick to fetch, without
     the countless small files that a folder per holder would mean.
     """
-    outputs = Outputs(spark, out_dir)
     layout = {"partition_by": ["ledger_month"], "sort_by": ["rights_holder"]}
-    lines = outputs.write("statement_lines", Books(spark, data_dir, policy).ledger, **layout)
-    return outputs.write("holder_statements", statements.holder_statements(lines), **layout)
+    with Edition(spark, out_dir) as edition:
+        lines = edition.write("statement_lines", Books(spark, data_dir, policy).ledger, **layout)
+        edition.write("holder_statements", statements.holder_statements(lines), **layout)
+    return edition.published("holder_statements")
 
 
 def holder_remittances(

@@ -10,6 +10,7 @@ from ledgerlens.operators.market.features import Scale, TrainingTable
 from ledgerlens.operators.market.wide import WideTable, distinct_names
 from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
 from ledgerlens.session import concurrently
+from ledgerlens.sources.editions import Edition
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import CITY_STATISTICS, STORE_MEASURES
 from ledgerlens.sources.storage import materialize
@@ -17,11 +18,20 @@ from ledgerlens.sources.tables import Tables
 
 
 class Market:
-    """The tables of one study, each computed when first needed and then kept."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, layout: StoreLayout = STANDARD_LAYOUT):
+    """The tables of one study, each computed when first needed and then kept.
+
+    The city statistics are taken from ``statistics_dir``, if given.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        layout: StoreLayout = STANDARD_LAYOUT,
+        statistics_dir: str | None = None,
+    ):
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, {CITY_STATISTICS: statistics_dir})
         self.layout = layout
 
     @property
@@ -79,11 +89,10 @@ def correlation_report(
     """Correlate every city statistic with every store measure; write the matrix and the list by strength."""
     market = Market(spark, data_dir, layout)
     ranked = correlation.rank_correlations(market.correlations)
-    written = Outputs(spark, out_dir, report_format).write_all(
-        ranked_correlations=ranked,
-        correlation_matrix=correlation.correlation_matrix(ranked, market.measure_names),
-    )
-    return written["ranked_correlations"]
+    matrix = correlation.correlation_matrix(ranked, market.measure_names)
+    with Edition(spark, out_dir, report_format) as edition:
+        edition.write_all(ranked_correlations=ranked, correlation_matrix=matrix)
+    return edition.published("ranked_correlations")
 
 
 def correlation_matrix(

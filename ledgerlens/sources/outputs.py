@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import concurrently
 from ledgerlens.sources import csv_files
-from ledgerlens.sources.storage import matching_paths, scratch_path
+from ledgerlens.sources.storage import Folder, scratch_path
 
 _log = logging.getLogger(__name__)
 
@@ -21,7 +21,11 @@ _FORMATS = {"parquet": ({}, {}), "csv": (csv_files.WRITE_OPTIONS, csv_files.READ
 
 
 class Outputs:
-    """Named outputs in one folder. Without a folder they last only as long as the application."""
+    """Named outputs in one folder. Without a folder they last only as long as the application.
+
+    They are overwritten in place, which suits large tables that can be computed again. Reports that must outlive a
+    failed run go through an :class:`~ledgerlens.sources.editions.Edition`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, file_format: str = "parquet"):
         if file_format not in _FORMATS:
@@ -33,26 +37,42 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether a write of this output was finished."""
+        return Folder(self.spark, f"{self.path(name)}/{DONE_MARKER}").exists()
+
     def write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        file_format: str | None = None,
+        keep_other_partitions: bool = False,
     ) -> DataFrame:
-        """Replace an output and return what was written.
+        """Replace an output, or just the partitions that the rows fall in, and return all that it then holds.
 
         A partitioned output is rebalanced first: small partitions get one file each, and a crowded one
         is split over many tasks. ``sort_by`` orders each file, so that readers can skip most of it.
         """
-        write_options, read_options = _FORMATS[self.file_format]
+        file_format = file_format or self.file_format
+        write_options, read_options = _FORMATS[file_format]
         arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        if self.file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
+        if file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
             # A lone null would be an empty line, which CSV readers and writers skip.
             arranged = arranged.selectExpr("*", "string(NULL) AS _")
         if sort_by:
             arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-        writer = arranged.write.options(partitionOverwriteMode="static", **MARK_DONE, **write_options)
-        writer.save(self.path(name), self.file_format, "overwrite", list(partition_by) or None)
+        scope = "dynamic" if keep_other_partitions else "static"
+        writer = arranged.write.options(partitionOverwriteMode=scope, **MARK_DONE, **write_options)
+        writer.save(self.path(name), file_format, "overwrite", list(partition_by) or None)
         _log.info("Wrote %s", self.path(name))
-        written = self.spark.read.load(self.path(name), self.file_format, arranged.schema, **read_options)
-        return written if arranged is rows else written.select(*rows.columns)
+
+        def reader(path: str) -> DataFrame:
+            written = self.spark.read.load(path, file_format, arranged.schema, **read_options)
+            return written if arranged is rows else written.select(*rows.columns)
+
+        return self._read_back(name, reader)
 
     def write_all(self, **outputs: DataFrame) -> dict[str, DataFrame]:
         """Write independent outputs side by side."""
@@ -61,7 +81,7 @@ class Outputs:
 
     def stage(self, name: str, load: Callable[[], DataFrame], reuse: bool = False) -> DataFrame:
         """Keep a Parquet copy of ``load()``. With ``reuse``, an earlier copy is taken, however old."""
-        if reuse and matching_paths(self.spark, f"{self.path(name)}/{DONE_MARKER}"):
+        if reuse and self.has(name):
             _log.info("Reusing %s", self.path(name))
             return self.spark.read.parquet(self.path(name))
         return Outputs(self.spark, self.folder).write(name, load())
@@ -69,3 +89,6 @@ class Outputs:
     def fixed_setting(self, name: str, value: int) -> int:
         """A number that the layout of this folder depends on: ``value`` on the first run, and the same since."""
         return self.stage(name, lambda: self.spark.range(value, value + 1, numPartitions=1), reuse=True).first()[0]
+
+    def _read_back(self, name: str, reader: Callable[[str], DataFrame]) -> DataFrame:
+        return reader(self.path(name))

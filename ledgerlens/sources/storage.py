@@ -10,7 +10,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from functools import cache
+from dataclasses import dataclass
 from typing import Self
 from urllib.parse import quote
 
@@ -19,6 +19,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP = threading.Lock()
+_SCRATCH_FOLDERS: dict[tuple[SparkContext, str], str] = {}
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     saved = rows.checkpoint()
     # Spark would leave the folder that this call has just made behind when the application ends.
     made = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    file_system, path = _locate(rows.sparkSession.sparkContext, made)
+    file_system, path = _locate(rows.sparkSession, made)
     file_system.deleteOnExit(path)
     return saved
 
@@ -37,6 +38,58 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession))
 
 
+@dataclass(frozen=True)
+class Folder:
+    """A folder on any file system that Spark can reach. It need not exist."""
+
+    spark: SparkSession
+    location: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.location}/{name}")
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.location.rpartition("/")[0])
+
+    @property
+    def full_location(self) -> str:
+        """With its file system, and from the root."""
+        file_system, path = self._located()
+        return file_system.makeQualified(path).toString()
+
+    def matching(self, pattern: str) -> list["Folder"]:
+        """What matches a glob below this folder, in name order. The folder's own name is no pattern."""
+        paths = matching_paths(self.spark, f"{no_pattern(self.location)}/{pattern}")
+        return [Folder(self.spark, path) for path in sorted(paths)]
+
+    def names(self) -> list[str]:
+        return [entry.location.rpartition("/")[2] for entry in self.matching("*")]
+
+    def exists(self) -> bool:
+        file_system, path = self._located()
+        return file_system.exists(path)
+
+    def make(self) -> None:
+        file_system, path = self._located()
+        file_system.mkdirs(path)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename to a place that is free. Hadoop would otherwise move the folder into the one that is there."""
+        file_system, path = self._located()
+        target.parent.make()
+        if target.exists() or not file_system.rename(path, target._located()[1]):
+            raise OSError(f"cannot rename {self.location} to {target.location}")
+
+    def remove(self) -> None:
+        """Only for a folder that the caller has made itself."""
+        file_system, path = self._located()
+        file_system.delete(path, True)
+
+    def _located(self):
+        return _locate(self.spark, self.location)
+
+
 class Workspace:
     """A folder for the intermediate tables of one operation, made on entering and removed on leaving.
 
@@ -51,8 +104,7 @@ class Workspace:
         return self
 
     def __exit__(self, *error) -> None:
-        file_system, path = _locate(self.spark.sparkContext, self._folder)
-        file_system.delete(path, True)
+        Folder(self.spark, self._folder).remove()
 
     def path(self) -> str:
         """An unused path in the folder."""
@@ -65,13 +117,18 @@ class Workspace:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in a folder that this application makes, and removes again when it ends."""
-    return f"{_scratch_folder(spark.sparkContext, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def no_pattern(path: str) -> str:
+    """A glob that matches just this path, whatever characters it has."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
-    file_system, path = _locate(spark.sparkContext, pattern)
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    file_system, path = _locate(spark, pattern)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
     # Joined into one text, the paths cross from the JVM in one call.
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n") if paths else []
 
@@ -111,14 +168,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _scratch_folder(context: SparkContext, shared_folder: str) -> str:
-    file_system, path = _locate(context, f"{shared_folder}/ledgerlens-{uuid.uuid4().hex}")
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return path.toString()
-
-
-def _locate(context: SparkContext, location: str):
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+def _scratch_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    with _SETUP:
+        if (spark.sparkContext, shared) not in _SCRATCH_FOLDERS:
+            file_system, path = _locate(spark, f"{shared}/ledgerlens-{uuid.uuid4().hex}")
+            file_system.mkdirs(path)
+            file_system.deleteOnExit(path)
+            _SCRATCH_FOLDERS[spark.sparkContext, shared] = path.toString()
+        return _SCRATCH_FOLDERS[spark.sparkContext, shared]
+
+
+def _locate(spark: SparkSession, location: str):
+    """A Hadoop file system and path, with whatever mounts and credentials the session has been given."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,5 +1,6 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -7,20 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import concurrently
 from ledgerlens.sources.schemas import TableSchema, require_columns
+from ledgerlens.sources.storage import no_pattern
 
 
 class Tables:
-    """Reads tables by their declared schemas. Extra columns are ignored; missing ones are an error."""
+    """Reads tables by their declared schemas. Extra columns are ignored; missing ones are an error.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``elsewhere`` names other folders for single tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[TableSchema, str | None] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._elsewhere = elsewhere or {}
         self._opened: dict[TableSchema, DataFrame] = {}
 
-    def read(self, schema: TableSchema) -> DataFrame:
+    def path(self, schema: TableSchema) -> str:
+        return f"{self._folder_of(schema)}/{schema.name}.parquet"
+
+    def read(self, schema: TableSchema, checked_files: Sequence[str] | None = None) -> DataFrame:
+        """On first use, the columns are checked in the given files, or else in whichever one Spark picks."""
         if schema not in self._opened:
-            path = f"{self.folder}/{schema.name}.parquet"
-            require_columns(path, self.spark.read.parquet(path).columns, schema.required)
+            path = self.path(schema)
+            for checked in [path] if checked_files is None else map(no_pattern, checked_files):
+                require_columns(checked, self.spark.read.parquet(checked).columns, schema.required)
             self._opened[schema] = self.spark.read.schema(schema.ddl).parquet(path)
         return self._opened[schema]
 
@@ -42,4 +53,7 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Given as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{schema.name}.parquet}}")
+        return reader.parquet(f"{self._folder_of(schema)}/{{{schema.name}.parquet}}")
+
+    def _folder_of(self, schema: TableSchema) -> str:
+        return self._elsewhere.get(schema) or self.folder
