@@ -1,22 +1,16 @@
 """CSV that loses nothing: an empty field is null, ``""`` is empty text, and quotes hold anything."""
 
 import csv
-import io
-import re
 import uuid
-from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import literal
-from ledgerlens.session import ship_package
+from ledgerlens.sources.files import among_files, first_lines
 from ledgerlens.sources.schemas import Field, TableSchema, require_columns
-from ledgerlens.sources.storage import file_listing, materialize, task_file_system
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 WRITE_OPTIONS = _DIALECT | {
@@ -48,42 +42,24 @@ def read_csv_table(spark: SparkSession, folder: str, schema: TableSchema) -> Dat
 
     Spark maps CSV columns by position, but partners reorder them between deliveries. So the files are
     grouped by their header line, and each group is scanned in its own column order. A missing required
-    header, or a value that does not fit its type, is an error.
+    header, or a value that does not fit its type, is an error. The folder may lie on any store that Spark
+    can read, and its files may be compressed.
     """
-    ship_package(spark)
-    listing = file_listing(spark.read.text(str(folder)))
-    files = materialize(listing.mapInArrow(_first_lines, "path STRING, line STRING"))
-    layouts = files.groupBy("line").agg(F.min("path")).collect()
+    files = first_lines(spark, str(folder))
+    # The commonest layout takes whichever files the others leave, so those need not be named.
+    counted = files.groupBy("line").agg(F.min("path"), F.count("*").alias("n_files"))
+    layouts = [(line, example) for line, example, _ in sorted(counted.collect(), key=lambda layout: layout.n_files)]
     if not layouts:
         raise FileNotFoundError(f"{folder} holds no CSV files")
-    scans = []
     for line, example in layouts:
-        layout = _Layout.of(line)
-        require_columns(example, layout.headers, (field.header for field in schema.delivered))
-        paths = [str(folder)] if len(layouts) == 1 else _paths(files.where(F.col("line") == line))
-        scans.append(_scan(spark, paths, layout, schema))
+        require_columns(example, _Layout.of(line).headers, (field.header for field in schema.delivered))
+    rarer = [among_files(files.where(F.col("line") == line)) for line, _ in layouts[:-1]]
+    choices = [*rarer, f"NOT ({' OR '.join(rarer) or 'false'})"]
+    scans = (_scan(spark, str(folder), choice, _Layout.of(line), schema) for (line, _), choice in zip(layouts, choices))
     return reduce(DataFrame.unionByName, scans)
 
 
-def _first_lines(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's path and first line. Spark's own readers would go on to the end of a split."""
-
-    def first_line(location: str) -> str:
-        file_system, path = task_file_system(location)
-        with io.BufferedReader(file_system.open_input_stream(path)) as file:
-            return file.readline().decode("utf-8-sig", "replace").removesuffix("\n")
-
-    for batch in listing:
-        paths = [unquote(uri) for uri in batch["uri"].to_pylist()]
-        yield pa.record_batch({"path": paths, "line": [first_line(path) for path in paths]})
-
-
-def _paths(files: DataFrame) -> list[str]:
-    """Spark must be told by name which files of a folder to scan. A name must not be taken for a pattern."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for (path,) in files.select("path").collect()]
-
-
-def _scan(spark: SparkSession, files: list[str], layout: _Layout, schema: TableSchema) -> DataFrame:
+def _scan(spark: SparkSession, folder: str, choice: str, layout: _Layout, schema: TableSchema) -> DataFrame:
     declared = [f"_unused_{position} STRING" for position in range(len(layout.headers))]
     values = []
     for field in (field for field in schema.fields if field.header):
@@ -95,7 +71,7 @@ def _scan(spark: SparkSession, files: list[str], layout: _Layout, schema: TableS
             value = f"CAST(NULL AS {field.data_type})"
         values.append(f"{value} AS {field.name}")
     reader = spark.read.schema(", ".join(declared)).options(**READ_OPTIONS)
-    return reader.csv(files, lineSep=layout.line_end).selectExpr(*values)
+    return reader.csv(folder, lineSep=layout.line_end).where(choice).selectExpr(*values)
 
 
 def _reading(field: Field) -> tuple[str, str]:

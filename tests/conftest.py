@@ -1,4 +1,5 @@
 import os
+import uuid
 from functools import partial
 from pathlib import Path
 
@@ -43,6 +44,14 @@ def as_on_a_cluster(settings):
         yield
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The address of ``tmp_path`` on a file system that only this session can open."""
+    name = f"store{uuid.uuid4().hex}"
+    spark.conf.set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -13,7 +13,7 @@ import pytest
 
 from ledgerlens.operators.royalties.accrual import AMOUNTS, value_sales
 from ledgerlens.operators.royalties.ledger import LEDGER_AMOUNTS
-from ledgerlens.plans import close, holders
+from ledgerlens.plans import close, holders, imports
 from ledgerlens.policy import RoyaltyPolicy
 from ledgerlens.sources.feeds import FeedLocation
 from ledgerlens.sources.schemas import MissingColumnError
@@ -117,19 +117,20 @@ def test_feed_left_off_the_list_need_not_exist(spark, tmp_path):
     assert_same_rows(close.royalty_run(spark, tables, policy=RoyaltyPolicy(feeds=("google", "apple"))), expected)
 
 
-def test_csv_deliveries_close_like_the_tables(spark, tmp_path):
+def test_csv_deliveries_on_another_store_close_like_the_tables(spark, tmp_path, mounted):
     def as_csv(layout: str) -> FeedLocation:
         """A file per sale, every other one with its columns in reverse."""
-        (folder := tmp_path / f"from {layout}").mkdir()
+        (folder := tmp_path / "from partners" / layout).mkdir(parents=True)
         for number, row in enumerate(EXAMPLE[f"{layout}_feed"]):
             fields = ALL_TABLES[f"{layout}_feed"].delivered[:: (-1) ** number]
             with (folder / f"{number}.csv").open("w", newline="") as file:
                 csv.writer(file).writerows(zip(*((field.header, row[field.name]) for field in fields)))
-        return FeedLocation(layout, str(folder))
+        return FeedLocation(layout, f"{mounted}/from partners/{layout}")
 
-    lookups = write_tables(tmp_path / "tables", **{name: EXAMPLE[name] for name in EXAMPLE if "feed" not in name})
+    write_tables(tmp_path / "tables", **{name: EXAMPLE[name] for name in EXAMPLE if "feed" not in name})
     google, apple, cable = map(as_csv, ("google", "apple", "cable"))
-    run = partial(close.csv_royalty_run, spark, lookups, str(tmp_path / "out"))
+    assert imports.csv_feed_import(spark, f"{mounted}/from partners").count() == 10
+    run = partial(close.csv_royalty_run, spark, f"{mounted}/tables", f"{mounted}/out")
     assert ("accrual_summary", 2, 2 * 108) in run([apple, apple]).collect()
     assert_same_rows(run([google, apple, cable]), CONTROL_TOTALS)
     assert_same_rows(run([FeedLocation("apple", "gone")], reuse_staged=True), CONTROL_TOTALS)

@@ -1,5 +1,6 @@
 """CSV in and out. The awkward texts are made up for the tests."""
 
+import gzip
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,9 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ledgerlens.sources.csv_files import read_csv_table
+from ledgerlens.sources.files import first_lines
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import Field, MissingColumnError, TableSchema
 from tests.comparison import assert_same_rows
+from tests.measuring import measured
 
 NOTES = TableSchema(
     "notes",
@@ -39,7 +42,8 @@ def test_report_of_one_column_keeps_its_nulls(spark, tmp_path):
     assert_same_rows(report, rows)
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("store", ["tmp_path", "mounted"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, request, store):
     files = {
         "plain.csv": 'Vendor/Code,Price (USD),"Date, local",remark\n01,1.5,2016-01-01 10:00:00,""\n',
         "copy [2] é%20.csv": '\ufeff"Date, local",extra,Price (USD),Vendor/Code\r\n2016-01-02,x,2,02\r\n',
@@ -49,7 +53,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     assert_same_rows(
-        read_csv_table(spark, str(tmp_path), NOTES),
+        read_csv_table(spark, request.getfixturevalue(store), NOTES),
         [
             ("01", Decimal("1.5"), datetime(2016, 1, 1, 10), ""),
             ("02", 2, datetime(2016, 1, 2), None),
@@ -78,3 +82,35 @@ def test_value_of_the_wrong_type_is_an_error_not_a_guess(spark, tmp_path, line,
     (tmp_path / "typo.csv").write_text(f'Vendor/Code,Price (USD),"Date, local"\n{line}\n')
     with pytest.raises((Py4JJavaError, PySparkException), match=complaint):
         read_csv_table(spark, str(tmp_path), NOTES).collect()
+
+
+def test_compressed_deliveries_are_read_by_their_headers_too(spark, tmp_path, mounted):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'Price (USD),"Date, local",Vendor/Code\n1,,01\n'))
+    (tmp_path / "b.csv").write_text('Vendor/Code,Price (USD),"Date, local"\n02,2,\n')
+    assert_same_rows(read_csv_table(spark, mounted, NOTES).select("code", "price"), [("01", 1), ("02", 2)])
+
+
+def test_little_of_each_file_is_read_for_its_header(spark, settings, tmp_path, mounted):
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text(f"header {number}\n" + "a,line,of,values\n" * 500_000 * (number < 3))
+    packed = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.openCostInBytes": "0"}
+    with settings(packed), measured(spark) as work:
+        lines = first_lines(spark, mounted)
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "0"
+    assert_same_rows(lines.select("path", "line"), [(f"/data/{n}.csv", f"header {n}") for n in range(12)])
+    assert 0 < work.bytes_read < 1 << 20
+
+
+def test_with_several_layouts_each_row_is_still_read_once(spark, tmp_path):
+    headers = ["Vendor/Code", "Price (USD)", '"Date, local"']
+    for number in range(7):
+        (tmp_path / f"{number}.csv").write_text(",".join(headers[number % 3 :] + headers[: number % 3]) + "\n,,\n")
+    rows = read_csv_table(spark, str(tmp_path), NOTES)
+    with measured(spark) as work:
+        assert len(rows.collect()) == 7
+    assert work.rows_read == 7
+
+
+def test_folder_without_files_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV files"):
+        read_csv_table(spark, str(tmp_path), NOTES)
