@@ -1,19 +1,19 @@
 """Typed values from spreadsheet cells.
 
 A cell is a struct in which either ``text_value`` or ``number_value`` is set. Whatever does not fit the
-wanted type becomes null, so that one mistyped cell cannot stop an import.
+wanted type becomes null, so that one mistyped cell cannot stop an import. Dates are numbers of days since
+the day in the row's column ``epoch``.
 """
 
 from datetime import date
 
-from ledgerlens.functions.dates import midnight
 from ledgerlens.functions.expressions import literal
 
-# Spreadsheets store a moment as days since this one.
-SERIAL_EPOCH = date(1899, 12, 30)
+# Spreadsheets store a moment as days since the first of these, unless a workbook declares the second.
+SERIAL_EPOCH, EPOCH_1904 = date(1899, 12, 30), date(1904, 1, 1)
 
-_FIRST_DAY = (date.min - SERIAL_EPOCH).days
-_LAST_DAY = (date.max - SERIAL_EPOCH).days
+_FIRST_DAY = f"datediff({literal(date.min)}, epoch)"
+_LAST_DAY = f"datediff({literal(date.max)}, epoch)"
 _DAY_SECONDS = 86_400
 
 
@@ -41,15 +41,15 @@ def as_text(cell: str) -> str:
 
 def as_date(cell: str) -> str:
     days = f"floor({cell}.number_value)"
-    day = f"date_add({literal(SERIAL_EPOCH)}, CAST({days} AS INT))"
+    day = f"date_add(epoch, CAST({days} AS INT))"
     return f"IF({days} BETWEEN {_FIRST_DAY} AND {_LAST_DAY}, {day}, NULL)"
 
 
 def as_timestamp(cell: str) -> str:
     """A serial number to the nearest second, which undoes the error of storing it as a fraction of a day."""
     seconds = f"round({cell}.number_value * {_DAY_SECONDS})"
-    first, last = _FIRST_DAY * _DAY_SECONDS, (_LAST_DAY + 1) * _DAY_SECONDS - 1
-    moment = f"{midnight(SERIAL_EPOCH)} + INTERVAL '1' SECOND * CAST({seconds} AS BIGINT)"
+    first, last = f"{_FIRST_DAY} * {_DAY_SECONDS}L", f"({_LAST_DAY} + 1) * {_DAY_SECONDS}L - 1"
+    moment = f"CAST(epoch AS TIMESTAMP_NTZ) + INTERVAL '1' SECOND * CAST({seconds} AS BIGINT)"
     return f"IF({seconds} BETWEEN {first} AND {last}, {moment}, NULL)"
 
 

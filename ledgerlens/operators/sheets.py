@@ -3,11 +3,12 @@
 Unpacked pieces carry their file's headers, so validating and typing them needs no shuffle.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from ledgerlens.functions.cells import as_typed_amount, as_typed_month, cell_as
 from ledgerlens.functions.expressions import array_of, exprs, labels_met, literal, one_of
@@ -20,6 +21,8 @@ from ledgerlens.sources.schemas import TableSchema
 from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.workbooks import unpack_workbooks
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Sheet:
@@ -46,7 +49,7 @@ class Sheet:
         return f"array_except({required}, get(tabs, {self.tab}).headers)"
 
     def cells(self, pieces: DataFrame, *keep: str) -> DataFrame:
-        """The rows that fill any of the table's columns, with one cell per column.
+        """The rows that fill any of the table's columns, with one cell per column and their file's ``epoch``.
 
         Of equal headers the leftmost counts.
         """
@@ -60,7 +63,7 @@ class Sheet:
             .selectExpr("*", f"array({', '.join(numbers.values())}) AS wanted")
             .selectExpr("*", "inline(chunk)")
             .where("arrays_overlap(map_keys(cells), wanted)")
-            .selectExpr("file_id", "row_no", *keep, *picks)
+            .selectExpr("file_id", "row_no", "epoch", *keep, *picks)
         )
 
     @property
@@ -75,7 +78,7 @@ class Sheet:
     def typed(self, pieces: DataFrame, *keep: str) -> DataFrame:
         """The rows of :meth:`cells` in the table's column types."""
         converted = (f"{value} AS {name}" for name, value in self.values.items())
-        return self.cells(pieces, *keep).selectExpr(f"* EXCEPT ({', '.join(self.values)})", *converted)
+        return self.cells(pieces, *keep).selectExpr(f"* EXCEPT (epoch, {', '.join(self.values)})", *converted)
 
 
 _COST_AMOUNTS = ("encoding_usd", "media_usd")
@@ -107,16 +110,24 @@ class Delivery:
     """Delivered workbooks, read and validated once however many results are taken from them.
 
     A file must have all ``required`` sheets of its kind, or nothing is imported from it. A resent file counts
-    again. Only the cells of the ``wanted`` sheets are stored; None stands for all tabs.
+    again. Only the cells of the ``wanted`` sheets are stored; None stands for all tabs. Dates count from 1900 in all
+    files, unless ``declared_epochs`` lets those that say so count from 1904.
     """
 
     def __init__(
-        self, files: DataFrame, wanted: Iterable[Sheet] | None, required: Sequence[Sheet] = DELIVERED_SHEETS
+        self,
+        files: DataFrame,
+        wanted: Iterable[Sheet] | None,
+        required: Sequence[Sheet] = DELIVERED_SHEETS,
+        declared_epochs: bool = False,
     ):
         tabs = None if wanted is None else {(sheet.file_kind, sheet.name) for sheet in wanted}
-        self._pieces = materialize(_validated(unpack_workbooks(files, tabs), required))
+        pieces, seen = _validated(unpack_workbooks(files, tabs, declared_epochs), required), Observation()
+        self._pieces = materialize(pieces.observe(seen, *exprs("count_if(date1904 AND tab IS NULL) AS from_1904")))
+        if not declared_epochs and (count := seen.get["from_1904"]):
+            _log.warning("%d workbooks count dates from 1904, so theirs come out four years early", count)
         self.accepted = self._pieces.where("status = 'ok'")
-        self._files = self._pieces.where("tab IS NULL").drop("tabs", "tab", "chunk")
+        self._files = self._pieces.where("tab IS NULL").drop("epoch", "tabs", "tab", "chunk")
 
     def validation(self) -> DataFrame:
         """Each file's status, and ``copy_of``, the first file with the same bytes."""
@@ -130,6 +141,10 @@ class Delivery:
         """The files that failed validation, whole, with the reason."""
         return self._files.where("status != 'ok'").drop("digest")
 
+    def dated_from_1904(self) -> DataFrame:
+        """The readable files that declare the 1904 date system."""
+        return self._files.where("date1904").select("file_id", "file_name", "file_kind", "status")
+
     def cell_values(self, tab: str | int | None = None) -> DataFrame:
         """Every value below row 1 of any readable file: of all tabs, or the one with this name or index."""
         pieces = self._pieces.selectExpr("*", "tabs[tab].name AS sheet_name", "tabs[tab].headers AS headers")

@@ -1,6 +1,7 @@
 """Excel workbooks as tables. A workbook cannot be split, so reading scales by their number."""
 
 from collections.abc import Collection, Iterator
+from datetime import date
 from functools import partial
 from itertools import islice
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlens.functions.cells import EPOCH_1904, SERIAL_EPOCH
 from ledgerlens.session import ship_package
 from ledgerlens.sources import xlsx
 from ledgerlens.sources.schemas import WORKBOOK_FILES, TableSchema
@@ -18,7 +20,7 @@ from ledgerlens.sources.tables import Tables
 _TAB = pa.struct({"name": pa.string(), "headers": pa.list_(pa.string())})
 _CELL = pa.struct({"text_value": pa.string(), "number_value": pa.float64()})
 _ROW = pa.struct({"row_no": pa.int32(), "cells": pa.map_(pa.int32(), _CELL)})
-_ABOUT_FILE = pa.struct({"error": pa.string(), "tabs": pa.list_(_TAB)})
+_ABOUT_FILE = pa.struct({"error": pa.string(), "date1904": pa.bool_(), "epoch": pa.date32(), "tabs": pa.list_(_TAB)})
 _PIECE = pa.struct({"tab": pa.int32(), "chunk": pa.list_(_ROW), "file_bytes": pa.binary()})
 _CHUNK_ROWS = 256
 
@@ -61,37 +63,48 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_workbooks(files: DataFrame, wanted: Collection[Tab] | None = None) -> DataFrame:
+def unpack_workbooks(
+    files: DataFrame, wanted: Collection[Tab] | None = None, declared_epochs: bool = False
+) -> DataFrame:
     """Cut the ``wanted`` tabs of each file, or all, into pieces of a bounded number of rows.
 
     Every piece has its file's ``tabs``, each with its name and its headers by column, so it can be
     validated and read on its own. ``tab`` is the index of the piece's own tab, and ``chunk`` its rows with
     their cells by column number. Each file also gives one piece with neither, which alone keeps the
     ``file_bytes``. For a file that cannot be read whole, that is the only piece, and it holds the ``error``.
+
+    ``date1904`` tells whether a file declares that date system. Only with ``declared_epochs`` does its ``epoch``,
+    the day from which dates count, follow that.
     """
     ship_package(files.sparkSession)
     content = from_arrow_schema(pa.schema([*_ABOUT_FILE, *_PIECE]))
-    return files.mapInArrow(partial(_unpack, wanted), StructType([*files.drop("file_bytes").schema, *content]))
+    unpack = partial(_unpack, wanted, declared_epochs)
+    return files.mapInArrow(unpack, StructType([*files.drop("file_bytes").schema, *content]))
 
 
-def _unpack(wanted: Collection[Tab] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    wanted: Collection[Tab] | None, declared_epochs: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = batch.drop_columns("file_bytes")
         names = [field.name for field in (*files.schema, *_ABOUT_FILE, *_PIECE)]
         for index in range(len(batch)):
             content = batch["file_bytes"][index].as_py()
             try:
-                error, (tabs, pieces) = None, _read(content, batch["file_kind"][index].as_py(), wanted)
+                date1904 = xlsx.declares_1904(content)
+                epoch = EPOCH_1904 if date1904 and declared_epochs else SERIAL_EPOCH
+                tabs, pieces = _read(content, batch["file_kind"][index].as_py(), wanted, epoch)
+                about = None, date1904, epoch, tabs
             except xlsx.DAMAGE as damage:
-                error, tabs, pieces = repr(damage), [], []
-            file = [*files.slice(index, 1).columns, *pa.array([(error, tabs)], _ABOUT_FILE).flatten()]
+                about, pieces = (repr(damage), None, None, []), []
+            file = [*files.slice(index, 1).columns, *pa.array([about], _ABOUT_FILE).flatten()]
             for piece in [pa.array([(None, None, content)], _PIECE), *pieces]:
                 yield pa.record_batch([*file, *piece.flatten()], names=names)
 
 
-def _read(content: bytes, kind: str, wanted: Collection[Tab] | None) -> tuple[list, list[pa.StructArray]]:
+def _read(content: bytes, kind: str, wanted: Collection[Tab] | None, epoch: date) -> tuple[list, list[pa.StructArray]]:
     tabs, pieces = [], []
-    for tab, (name, headers, rows) in enumerate(xlsx.read_sheets(content)):
+    for tab, (name, headers, rows) in enumerate(xlsx.read_sheets(content, epoch)):
         tabs.append((name, headers))
         is_wanted = wanted is None or (kind, name) in wanted or (tab == 0 and (kind, None) in wanted)
         # Other tabs are read all the same, since damage anywhere fails the file.

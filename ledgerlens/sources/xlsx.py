@@ -7,7 +7,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import cache
 from itertools import chain
 from xml.etree import ElementTree
@@ -25,11 +25,19 @@ _MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-def read_sheets(content: bytes) -> Iterator[tuple[str, list[str | None], Iterator[Row]]]:
-    """Each tab in tab order: its name, the texts of row 1 by column, and the rows below that have a value."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if {part.compress_type for part in archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
-            raise zipfile.BadZipFile("not compressed as a workbook is")
+def declares_1904(content: bytes) -> bool:
+    """Whether the workbook says that its dates count from 1904, as those made on older Macs do."""
+    with _open(content) as archive:
+        properties = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}workbookPr")
+        return any(element.get("date1904", "").strip() in ("1", "true") for element in properties)
+
+
+def read_sheets(content: bytes, epoch: date = SERIAL_EPOCH) -> Iterator[tuple[str, list[str | None], Iterator[Row]]]:
+    """Each tab in tab order: its name, the texts of row 1 by column, and the rows below that have a value.
+
+    Cells that spell out a date give its days since ``epoch``, as all other date cells do.
+    """
+    with _open(content) as archive:
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): _part_name(link) for link in links}
         shared = [
@@ -40,7 +48,14 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, list[str | None], Iterato
         ]
         for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
             attributes = {_local(name): value for name, value in sheet.items()}
-            yield attributes["name"], *_split_headers(_rows(archive, parts[attributes["id"]], shared))
+            yield attributes["name"], *_split_headers(_rows(archive, parts[attributes["id"]], shared, epoch))
+
+
+def _open(content: bytes) -> zipfile.ZipFile:
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    if {part.compress_type for part in archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
+        raise zipfile.BadZipFile("not compressed as a workbook is")
+    return archive
 
 
 def _split_headers(rows: Iterator[Row]) -> tuple[list[str | None], Iterator[Row]]:
@@ -51,7 +66,7 @@ def _split_headers(rows: Iterator[Row]) -> tuple[list[str | None], Iterator[Row]
     return [value if isinstance(value, str) else None for value in by_column], rows
 
 
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[Row]:
+def _rows(archive: zipfile.ZipFile, part: str, shared: list[str], epoch: date) -> Iterator[Row]:
     row_no = 0
     for row in _elements(archive, part, "row"):
         previous, row_no = row_no, int(row.get("r", row_no + 1))
@@ -61,13 +76,13 @@ def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[Ro
         for cell in row:
             address = cell.get("r")
             col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
-            if (value := _value(cell, shared)) not in (None, ""):
+            if (value := _value(cell, shared, epoch)) not in (None, ""):
                 values[col_no] = value
         if values:
             yield row_no, values
 
 
-def _value(cell: Element, shared: list[str]) -> str | float | None:
+def _value(cell: Element, shared: list[str], epoch: date) -> str | float | None:
     kind, stored = cell.get("t", "n"), None
     for child in cell:
         if _local(child.tag) == "is":
@@ -82,7 +97,7 @@ def _value(cell: Element, shared: list[str]) -> str | float | None:
         return _unescape(stored)
     if kind == "d":
         moment = datetime.fromisoformat(stored).replace(tzinfo=None)
-        return (moment - datetime.combine(SERIAL_EPOCH, time())) / timedelta(days=1)
+        return (moment - datetime.combine(epoch, time())) / timedelta(days=1)
     number = float(stored in ("1", "true") if kind == "b" else stored)
     return number if math.isfinite(number) else None
 

@@ -157,7 +157,7 @@ class RawCell(str):
     """A cell as XML, from its attributes on: for example ``t="e"><v>#N/A</v>``."""
 
 
-def xlsx(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
+def xlsx(sheets: Mapping[str, Sequence[Sequence]], date1904: str | None = None) -> bytes:
     """A workbook with these tabs. Its parts are numbered against the tab order, as after moving tabs."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -183,7 +183,8 @@ def xlsx(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
         targets += f'<Relationship Id="tab{part}" Type="{links}/worksheet" Target="worksheets/{part}.xml"/>'
     texts = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in shared)
     parts["xl/sharedStrings.xml"] = f"<sst {main}>{texts}</sst>"
-    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{links}"><sheets>{tabs}</sheets></workbook>'
+    properties = f'<workbookPr date1904="{date1904}"/>' if date1904 else ""
+    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{links}">{properties}<sheets>{tabs}</sheets></workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{targets}</Relationships>"
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -192,19 +193,28 @@ def xlsx(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
     return content.getvalue()
 
 
-def as_sheet(schema: schemas.TableSchema, rows: Iterable[Mapping]) -> list[list]:
+def as_sheet(schema: schemas.TableSchema, rows: Iterable[Mapping], epoch: str = "1899-12-30") -> list[list]:
     """Table rows as a spreadsheet holds them: under the delivered headers, with dates as serial numbers."""
 
     def cell(field: schemas.Field, value):
         if value is None or field.data_type == "STRING":
             return value
         if field.data_type in ("DATE", "TIMESTAMP_NTZ"):
-            return (datetime.fromisoformat(value) - datetime(1899, 12, 30)).total_seconds() / 86_400
+            return (datetime.fromisoformat(value) - datetime.fromisoformat(epoch)).total_seconds() / 86_400
         return float(value)
 
     fields = schema.delivered
     return [[field.header for field in fields], *([cell(f, row.get(f.name)) for f in fields] for row in rows)]
 
 
+def drop(folder, **files: bytes) -> str:
+    """A drop folder; a file called ``apple_x`` becomes ``apple/x.xlsx``."""
+    for name, content in files.items():
+        path = folder / "drop" / f"{name.replace('_', '/', 1)}.xlsx"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(folder / "drop")
+
+
 def _letters(index: int) -> str:
     return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)

@@ -10,7 +10,7 @@ from ledgerlens.definitions import definition
 from ledgerlens.operators import sheets
 from ledgerlens.plans import close, imports, market, updates
 from ledgerlens.sources import schemas
-from tests.builders import ALL_TABLES, LOOKUPS, RawCell, as_sheet, fx_rate, month, sale, write_tables, xlsx
+from tests.builders import ALL_TABLES, LOOKUPS, RawCell, as_sheet, drop, fx_rate, month, sale, write_tables, xlsx
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.example import CONTROL_TOTALS, EXAMPLE
 
@@ -31,15 +31,6 @@ def delivered(folder, *files, **tables) -> str:
     return write_tables(folder / "tables", workbook_files=rows, **tables)
 
 
-def drop(folder, **files: bytes) -> str:
-    """A drop folder; a file called ``apple_x`` becomes ``apple/x.xlsx``."""
-    for name, content in files.items():
-        path = folder / "drop" / f"{name.replace('_', '/', 1)}.xlsx"
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-    return str(folder / "drop")
-
-
 def lookup_book(rates=(), costs=()) -> bytes:
     return xlsx({"Notes": [], "Currency": [RATE_HEADERS, *rates], "Recoupable": [COST_HEADERS, *costs]})
 
