@@ -22,3 +22,10 @@ def midnight(day: date) -> str:
 def epoch_seconds(moment: str) -> str:
     """Whole seconds since the start of 1970, on a clock that is never changed."""
     return f"(((unix_date(date({moment})) * 24L + hour({moment})) * 60 + minute({moment})) * 60 + second({moment}))"
+
+
+def require_month_start(day: date) -> date:
+    """Books are kept by the month, so nothing can be cut off within one."""
+    if day.day != 1:
+        raise ValueError(f"a period must start on the first day of a month, not on {day}")
+    return day

@@ -23,6 +23,8 @@ _log = logging.getLogger(__name__)
 # Hot keys are found in a sample of about this size. It only decides how rows are routed; all are joined.
 _SAMPLE_BYTES = 2 * MEGABYTE
 _PROBED_SPLITS = 256
+# A task may hold so much of a lookup, as estimated from its files, in a hash table.
+_HASHED_BYTES = 16 * MEGABYTE
 
 
 def lookup_join(
@@ -65,14 +67,32 @@ def lookup_join(
     return joined.drop("_salt", *renamed.values())
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would overfill a shuffle partition, with the number it would fill.
+def bucket_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], buckets: int, where: str = "true"
+) -> DataFrame:
+    """An inner :func:`lookup_join` of facts stored in so many ``buckets`` of the first key. They never move.
+
+    A large lookup is shuffled to the buckets. If a bucket's share of it is small, the facts are not even sorted.
+    """
+    size = estimated_bytes(lookup)
+    if size <= broadcast_threshold(facts.sparkSession):
+        return lookup_join(facts, lookup, keys, where=where)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    # Spark partitions on all keys that are tested for equality, so the further ones are tested as ranges.
+    further = (f"{key} BETWEEN {renamed[key]} AND {renamed[key]}" for key in keys[1:])
+    condition = " AND ".join([f"{keys[0]} = {renamed[keys[0]]}", *further, f"({where})"])
+    lookup = lookup.withColumnsRenamed(renamed).hint("shuffle_hash" if size <= buckets * _HASHED_BYTES else "merge")
+    return facts.join(lookup, F.expr(condition)).drop(*renamed.values())
+
+
+def hot_keys(facts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> dict[int, int]:
+    """The hash of each key that would overfill a partition, by default of a shuffle, with the number it would fill.
 
     Only a fixed number of input splits is read, so the cost does not grow with the table.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
+    partitions = partitions or shuffle_partitions(facts.sparkSession)
     probed_bytes = min(scanned_bytes(facts), _PROBED_SPLITS * 128 * MEGABYTE)
-    sample = facts.selectExpr(f"{_key_hash(keys)} AS key").sample(min(1.0, _SAMPLE_BYTES / max(probed_bytes, 1)), 0)
+    sample = facts.selectExpr(f"{key_hash(keys)} AS key").sample(min(1.0, _SAMPLE_BYTES / max(probed_bytes, 1)), 0)
     # A hash is never null, so that key stands for the total.
     counts = dict(_some_splits(sample).rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     total = counts.pop(None, 0)
@@ -92,7 +112,7 @@ def _some_splits(rows: DataFrame) -> DataFrame:
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], shares: dict[int, int], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    key = _key_hash(keys)
+    key = key_hash(keys)
     # Salts land on partitions at random, so twice as many as needed keep two of them from overfilling one.
     salts_of = F.map_from_arrays(
         constant(list(shares), "array<bigint>"), constant([2 * n for n in shares.values()], "array<bigint>")
@@ -105,5 +125,5 @@ def _salted(
     )
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.functions.expressions import one_of
 from ledgerlens.functions.money import by_tax_class, share, usd_amount
-from ledgerlens.operators.joins import lookup_join
+from ledgerlens.operators.joins import bucket_join, lookup_join
+from ledgerlens.operators.royalties.contracts import RIGHT
 from ledgerlens.operators.sizing import MEGABYTE
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 
@@ -39,6 +40,7 @@ ACCRUAL_DETAIL = (
 # Regions, tax rates and exchange rates do not grow with sales. They are broadcast up to this size even
 # in a session that broadcasts nothing by itself.
 _SHEET_BYTES = 8 * MEGABYTE
+_IN_FORCE = "sale_month BETWEEN first_month AND last_month"
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,14 @@ class Lookups:
     fx_rates: DataFrame
 
 
-def accrue(sales: DataFrame, lookups: Lookups, policy: RoyaltyPolicy = STANDARD_POLICY) -> DataFrame:
-    """Each clean sale under each contract in force, with the six amounts. All sale columns are kept."""
-    return value_sales(with_fx(with_terms(sales, lookups), lookups.fx_rates), regime_tax_rate(policy))
+def accrue(
+    sales: DataFrame, lookups: Lookups, policy: RoyaltyPolicy = STANDARD_POLICY, film_buckets: int | None = None
+) -> DataFrame:
+    """Each clean sale under each contract in force, with the six amounts. All sale columns are kept.
+
+    For sales that are stored in buckets of their vendor ID, give the number of ``film_buckets``.
+    """
+    return value_sales(with_fx(with_terms(sales, lookups, film_buckets), lookups.fx_rates), regime_tax_rate(policy))
 
 
 def accrue_at_contract_rates(
@@ -68,9 +75,11 @@ def accrue_at_contract_rates(
     return value_sales(matched, contract_tax_rate(policy))
 
 
-def with_terms(sales: DataFrame, lookups: Lookups) -> DataFrame:
+def with_terms(sales: DataFrame, lookups: Lookups, film_buckets: int | None = None) -> DataFrame:
     """Add region, contract and tax rates: all that valuing a sale needs but the exchange rate."""
     placed = with_region(sales, lookups.regions)
+    if film_buckets:
+        return with_tax_rates(bucket_join(placed, lookups.periods, RIGHT, film_buckets, _IN_FORCE), lookups.regimes)
     return with_tax_rates(with_contract(placed, lookups.periods), lookups.regimes)
 
 
@@ -84,14 +93,7 @@ def with_contract(sales: DataFrame, periods: DataFrame, how: str = "inner") -> D
     The catalogue grows with the business and a hit film can make a third of all sales, so this is the
     join that gets salted at scale. Testing the period on each match spares expanding contracts to months.
     """
-    return lookup_join(
-        sales,
-        periods,
-        ["vendor_id", "region"],
-        how,
-        where="sale_month BETWEEN first_month AND last_month",
-        spread_by=["sale_month"],
-    )
+    return lookup_join(sales, periods, RIGHT, how, where=_IN_FORCE, spread_by=["sale_month"])
 
 
 def with_tax_rates(sales: DataFrame, regimes: DataFrame, how: str = "inner") -> DataFrame:

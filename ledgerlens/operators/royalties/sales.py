@@ -1,6 +1,7 @@
 """From partner feeds to the one sales table that everything else reads."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,22 @@ def drop_zero(rows: DataFrame, amount: str) -> DataFrame:
     return rows.where(f"{amount} IS NULL OR {amount} != 0")
 
 
+def sold_within(sales: DataFrame, start: date | None, until: date | None = None) -> DataFrame:
+    """The sales from the day ``start`` on and before the day ``until``.
+
+    The times let a scan skip row groups. A table stored by ``sale_month`` is asked for months too, and opens no others.
+    """
+    for comparison, day in {">=": start, "<": until}.items():
+        if day:
+            sales = sales.where(f"sale_ts {comparison} {midnight(day)}")
+        if day and "sale_month" in sales.columns:
+            sales = sales.where(f"sale_month {comparison} {literal(day.replace(day=1) if day is start else day)}")
+    return sales
+
+
 def clean_sales(conformed: DataFrame, policy: RoyaltyPolicy = STANDARD_POLICY) -> DataFrame:
     """Sales that can earn a royalty, with their ``sale_month``: not free, dated, and not too old."""
-    recent = conformed.where(f"sale_ts >= {midnight(policy.first_sale_date)}")
+    recent = sold_within(conformed, policy.first_sale_date)
     return drop_zero(recent, "royalty_price").selectExpr("*", f"{month_start('sale_ts')} AS sale_month")
 
 

@@ -1,5 +1,7 @@
 """What Spark knows about a DataFrame's size before running it."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 MEGABYTE = 1 << 20
@@ -12,8 +14,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of everything that the DataFrame reads."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(_input_sizes(rows))
+
+
+def known_bytes(rows: DataFrame) -> int:
+    """Like :func:`scanned_bytes`, without the inputs whose size Spark does not know and so takes to be boundless."""
+    return sum(size for size in _input_sizes(rows) if size < sys.maxsize)
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -38,3 +44,8 @@ def needs_shuffle(rows: DataFrame) -> bool:
         return any(shuffles(inputs.apply(index)) for index in range(inputs.size()))
 
     return shuffles(rows._jdf.queryExecution().executedPlan())
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size())]

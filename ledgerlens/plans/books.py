@@ -1,45 +1,82 @@
 """The chain from feeds to ledger that all royalty jobs draw on."""
 
+from dataclasses import replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.dates import require_month_start
+from ledgerlens.functions.expressions import literal
+from ledgerlens.operators.buckets import BucketedTable
 from ledgerlens.operators.royalties.accrual import Lookups, accrue
 from ledgerlens.operators.royalties.contracts import contract_periods
 from ledgerlens.operators.royalties.ledger import ledger_entries, recoupment_ledger
-from ledgerlens.operators.royalties.sales import clean_sales, union_feeds
+from ledgerlens.operators.royalties.sales import clean_sales, sold_within, union_feeds
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources import schemas
 from ledgerlens.sources.feeds import feed_named
+from ledgerlens.sources.monthly_sales import MonthlySales
+from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.tables import Tables
 
 LOOKUP_TABLES = (schemas.COUNTRY_REGIONS, schemas.TITLE_CONTRACTS, schemas.TAX_REGIMES, schemas.FX_RATES)
 
 
 class Books:
-    """Lazy DataFrames over one folder of tables. A table is opened only if something needs it."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY):
+    """Lazy DataFrames over one folder of tables. A table is opened only if something needs it.
+
+    With ``sales_table``, the clean sales come from that monthly table, and the feeds need not exist.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        policy: RoyaltyPolicy = STANDARD_POLICY,
+        sales_table: str | None = None,
+    ):
         self.tables = Tables(spark, data_dir)
         self.policy = policy
         self.feeds = [feed_named(name) for name in policy.feeds]
-        self._feed_tables = {feed.schema for feed in self.feeds}
+        self.monthly_sales = MonthlySales(spark, sales_table) if sales_table else None
+        self._feed_tables = set() if sales_table else {feed.schema for feed in self.feeds}
+        self._by_film: BucketedTable | None = None
 
-    def with_sales(self, conformed: DataFrame) -> "Books":
+    def with_sales(self, conformed: DataFrame | BucketedTable) -> "Books":
         """Books in which these sales take the place of the folder's feeds, which then need not exist."""
-        books = Books(self.tables.spark, self.tables.folder, self.policy)
-        books.tables, books.conformed, books._feed_tables = self.tables, conformed, set()
+        books = self._without_sales()
+        if isinstance(conformed, BucketedTable):
+            books._by_film, conformed = conformed, conformed.rows
+        books.conformed = conformed
         return books
 
     def where(self, condition: str) -> "Books":
         """Books of only some sales. A filter given here reaches the scans; one on the accrual may not."""
         return self.with_sales(self.conformed.where(condition))
 
+    def within(self, start: date | None, until: date | None) -> "Books":
+        """Books whose clean sales and costs are those of whole months, from ``start`` on and before ``until``."""
+        books = self._without_sales()
+        for comparison, day in {">=": start, "<": until}.items():
+            if day:
+                books.costs = books.costs.where(f"cost_date {comparison} {literal(require_month_start(day))}")
+        books.sales = self._sales_within(start, until)
+        return books
+
+    def _without_sales(self) -> "Books":
+        """Books that share the opened tables, and whichever other inputs have been stored or replaced."""
+        books = Books(self.tables.spark, self.tables.folder, self.policy)
+        books.tables, books._feed_tables = self.tables, set()
+        for name in {"periods", "costs", "fx_rates"} & vars(self).keys():
+            setattr(books, name, getattr(self, name))
+        return books
+
     @property
     def catalogue(self) -> DataFrame:
         return self.tables.read(schemas.TITLE_CONTRACTS)
 
-    @property
+    @cached_property
     def costs(self) -> DataFrame:
         return self.tables.read(schemas.RECOUPABLE_COSTS)
 
@@ -47,7 +84,7 @@ class Books:
     def regions(self) -> DataFrame:
         return self.tables.read(schemas.COUNTRY_REGIONS)
 
-    @property
+    @cached_property
     def fx_rates(self) -> DataFrame:
         return self.tables.read(schemas.FX_RATES)
 
@@ -71,13 +108,27 @@ class Books:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return clean_sales(self.conformed, self.policy)
+        return self._sales_within(None, None) if self.monthly_sales else clean_sales(self.conformed, self.policy)
+
+    def _sales_within(self, start: date | None, until: date | None) -> DataFrame:
+        if not self.monthly_sales:
+            return sold_within(self.sales, start, until)
+        start = max(start or date.min, self.policy.first_sale_date)
+        return sold_within(self.monthly_sales.read(self.policy.feeds, start), start, until)
 
     @cached_property
     def accrual(self) -> DataFrame:
         self.tables.open(*self._feed_tables, *LOOKUP_TABLES)
+        if self._by_film:
+            return self._accrual_by_film(self._by_film)
         return accrue(self.sales, self.lookups, self.policy)
 
+    def _accrual_by_film(self, staged: BucketedTable) -> DataFrame:
+        """Ordinary films meet their contracts in their buckets. Those of the few hits are mostly few enough to send."""
+        of_hits = replace(self.lookups, periods=materialize(self.periods.where(staged.is_hot)))
+        ordinary = accrue(clean_sales(staged.bucketed, self.policy), self.lookups, self.policy, staged.buckets)
+        return ordinary.unionByName(accrue(clean_sales(staged.hot, self.policy), of_hits, self.policy))
+
     @cached_property
     def entries(self) -> DataFrame:
         self.tables.open(*self._feed_tables, *LOOKUP_TABLES, schemas.RECOUPABLE_COSTS)
