@@ -28,7 +28,7 @@ def royalty_entries(accrual: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def cost_entries(costs: DataFrame) -> DataFrame:
+def cost_entries(costs: DataFrame, *keep: str) -> DataFrame:
     """Costs that name a date and an account. They need no contract, and are negative unless credits."""
     return costs.where(all_present([*ACCOUNT, "cost_date"])).selectExpr(
         *ACCOUNT,
@@ -36,6 +36,7 @@ def cost_entries(costs: DataFrame) -> DataFrame:
         "'cost' AS entry_kind",
         "vendor_id",
         f"{recoupable_cost()} AS recoupable",
+        *keep,
     )
 
 

@@ -1,13 +1,13 @@
 """The totals that a monthly close reports."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_start
-from ledgerlens.functions.expressions import all_present, exprs, literal, so_far, sums
-from ledgerlens.functions.money import money, recoupable_cost
+from ledgerlens.functions.expressions import all_present, constant, exprs, so_far, sums
+from ledgerlens.functions.money import MONEY, money, recoupable_cost
 from ledgerlens.operators.royalties.accrual import AMOUNTS
 from ledgerlens.operators.royalties.ledger import ACCOUNT
 from ledgerlens.operators.royalties.sales import drop_zero
@@ -65,13 +65,23 @@ def title_running_totals(accrual: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(reports: Mapping[str, DataFrame], columns: Mapping[str, str | None]) -> DataFrame:
-    """Each report's number of rows and the sum of its control column, if it has one."""
+class ControlTotals:
+    """Each report's number of rows and the sum of its control column, counted by the tasks that write it."""
 
-    def describe(name: str) -> DataFrame:
-        total = money(f"coalesce(sum({columns[name]}), 0)" if columns[name] else "NULL")
-        return reports[name].selectExpr(
-            f"{literal(name)} AS report", "count(*) AS row_count", f"{total} AS control_total"
-        )
+    def __init__(self, columns: Mapping[str, str | None]):
+        self._columns = columns
+        self._observations: dict[str, Observation] = {}
 
-    return reduce(DataFrame.union, map(describe, columns))
+    def counting(self, name: str, report: DataFrame) -> DataFrame:
+        """The report, to be written as it is. In a job's last stage, a task that runs again counts only once."""
+        column = self._columns[name]
+        total = money(f"coalesce(sum({column}), 0)" if column else "NULL")
+        self._observations[name] = Observation()
+        figures = exprs("count(*) AS row_count", f"string({total}) AS control_total")
+        return report.observe(self._observations[name], *figures)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """A row per report. All must have been written."""
+        rows = [{"report": name} | self._observations[name].get for name in self._columns]
+        columns = f"report: string, row_count: bigint, control_total: {MONEY}"
+        return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))

@@ -8,11 +8,24 @@ from ledgerlens.functions.dates import midnight
 from ledgerlens.functions.expressions import all_present, exprs, sums, totals
 from ledgerlens.functions.money import payment
 from ledgerlens.operators.royalties.accrual import Lookups, regime_tax_rate, value_sales, with_fx, with_terms
-from ledgerlens.operators.royalties.ledger import ACCOUNT_SO_FAR, LEDGER_KEY, cost_entries, royalty_entries
+from ledgerlens.operators.royalties.ledger import (
+    ACCOUNT_SO_FAR,
+    LEDGER_KEY,
+    cost_entries,
+    royalty_entries,
+    with_balances,
+)
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
 
 _RATE_KEY = ["currency", "rate_month"]
+# Four versions of the ledger, each building on the one before, and a month's net change in each.
+_VERSIONS = {
+    "stated": "stated_cost + stated_royalty",
+    "with_sales": "stated_cost + full_royalty",
+    "with_costs": "full_cost + full_royalty",
+    "with_rates": "full_cost + revalued_royalty",
+}
 
 
 def restate_ledger(accrual: DataFrame, costs: DataFrame, close: date) -> DataFrame:
@@ -69,6 +82,17 @@ def upsert_rates(fx_rates: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def rates_side_by_side(old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
+    """Each distinct rate once, with how often the ``old`` and the ``new`` table hold it."""
+    rate = [*_RATE_KEY, "exchange_rate"]
+    return (
+        old_rates.selectExpr(*rate, "1 AS old", "0 AS new")
+        .union(new_rates.selectExpr(*rate, "0 AS old", "1 AS new"))
+        .groupBy(*rate)
+        .agg(*exprs(*sums("old", "new")))
+    )
+
+
 def revaluation(
     sales: DataFrame, lookups: Lookups, new_rates: DataFrame, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:
@@ -77,13 +101,7 @@ def revaluation(
     Sales are read and matched once. Each distinct rate carries how often the old and the new table hold
     it, so a sale whose rate stands is also valued only once.
     """
-    rate = [*_RATE_KEY, "exchange_rate"]
-    both = materialize(
-        lookups.fx_rates.selectExpr(*rate, "1 AS old", "0 AS new")
-        .union(new_rates.selectExpr(*rate, "0 AS old", "1 AS new"))
-        .groupBy(*rate)
-        .agg(*exprs(*sums("old", "new")))
-    )
+    both = materialize(rates_side_by_side(lookups.fx_rates, new_rates))
     accrual = value_sales(with_fx(with_terms(sales, lookups), both), regime_tax_rate(policy))
     monthly = accrual.groupBy("rights_holder", "sale_month").agg(
         *exprs(
@@ -95,3 +113,51 @@ def revaluation(
     )
     compared = monthly.selectExpr("*", "new_royalty - old_royalty AS difference")
     return compared.where("old_rows != new_rows OR difference != 0")
+
+
+def with_additions(stated: DataFrame, further: DataFrame) -> DataFrame:
+    """The rows of both in the columns of the first, with the further ones marked as ``added``."""
+    return stated.selectExpr("*", "false AS added").union(further.selectExpr(*stated.columns, "true"))
+
+
+def ledger_versions(accrual: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per account and month, costs and royalties as stated and in full, and the royalties at the new rates.
+
+    Both inputs come from :func:`with_additions`, and the accrual is valued at :func:`rates_side_by_side`.
+    """
+    entries = royalty_entries(accrual, "added", "old", "new").unionByName(
+        cost_entries(costs, "added", "1L AS new"), allowMissingColumns=True
+    )
+    amounts = {
+        "stated_cost": "IF(added, NULL, recoupable)",
+        "full_cost": "recoupable",
+        "stated_royalty": "IF(added, NULL, old * royalty)",
+        "full_royalty": "old * royalty",
+        "revalued_royalty": "new * royalty",
+    }
+    summed = (f"coalesce(sum({amount}), 0) AS {name}" for name, amount in amounts.items())
+    return entries.groupBy(*LEDGER_KEY).agg(*exprs(*summed, "max(new) > 0 AS is_final"))
+
+
+def final_ledger(versions: DataFrame) -> DataFrame:
+    """The recoupment ledger of the last of the :func:`ledger_versions`."""
+    flows = "full_cost AS recoupable", "revalued_royalty AS royalty", f"{_VERSIONS['with_rates']} AS net_change"
+    return with_balances(versions.where("is_final").selectExpr(*LEDGER_KEY, *flows))
+
+
+def payment_effects(versions: DataFrame) -> DataFrame:
+    """The step from each of the :func:`ledger_versions` to the next. One window serves all four."""
+    balances = (f"sum({change}) {ACCOUNT_SO_FAR} AS {name}" for name, change in _VERSIONS.items())
+    payments = (f"{payment(name, change)} AS {name}" for name, change in _VERSIONS.items())
+    return (
+        versions.selectExpr("*", *balances)
+        .selectExpr(*LEDGER_KEY, *payments)
+        .selectExpr(
+            *LEDGER_KEY,
+            "stated AS old_payment",
+            "with_sales - stated AS sales_effect",
+            "with_costs - with_sales AS cost_effect",
+            "with_rates - with_costs AS rate_effect",
+            "with_rates AS new_payment",
+        )
+    )

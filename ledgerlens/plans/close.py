@@ -1,30 +1,31 @@
-"""The royalty close, as a whole and step by step. A rerun into the same folder replaces what was written."""
+"""The royalty close, as a whole and step by step.
+
+A rerun into the same folder replaces what was written. Reports are replaced only once the new ones are complete.
+"""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.royalties import catalogue_audits, contracts, feed_audits, ledger, reports
+from ledgerlens.functions.dates import require_month_start
+from ledgerlens.functions.expressions import one_of
+from ledgerlens.operators.royalties import catalogue_audits, contracts, feed_audits, ledger, reports, revisions
 from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL
-from ledgerlens.operators.royalties.sales import read_csv_feeds
+from ledgerlens.operators.royalties.sales import read_csv_feeds, sold_within
+from ledgerlens.operators.sheets import DELIVERED_SHEETS, Delivery
 from ledgerlens.plans.books import LOOKUP_TABLES, Books
+from ledgerlens.plans.closing import Close, stage_sales
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
+from ledgerlens.sources.editions import Edition, publish
 from ledgerlens.sources.feeds import FeedLocation
+from ledgerlens.sources.monthly_sales import MonthlySales
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import RECOUPABLE_COSTS
-from ledgerlens.sources.storage import materialize
-
-# The reports of a close, and the column that each one's control total adds up.
-CONTROL_COLUMNS = {
-    "accrual_summary": "royalty",
-    "royalty_balance": "payment_owed",
-    "recoupable_report": "recoupable",
-    "title_running_totals": "net_revenue",
-    "sales_without_metadata": None,
-    "titles_without_sales": None,
-}
+from ledgerlens.sources.storage import Workspace, materialize
+from ledgerlens.sources.workbooks import workbook_files
 
 
 def royalty_run(
@@ -34,15 +35,20 @@ def royalty_run(
     policy: RoyaltyPolicy = STANDARD_POLICY,
     reuse_staged: bool = False,
     report_format: str = "parquet",
+    by_film: bool = False,
 ) -> DataFrame:
     """Run the whole close and return the row count and control total of each of its six reports.
 
     The feeds are read once and staged; with ``reuse_staged`` a run starts from that copy. The providers
     seen, contract months, accrual detail, ledger entries and USD ledger are kept as Parquet for
-    inspection. Later steps read what earlier ones wrote, so no sale is matched or valued twice.
+    inspection. Later steps read what earlier ones wrote, so no sale is matched or valued twice. The reports
+    are published together, so a run that fails leaves the earlier ones as they were.
+
+    Staging ``by_film`` pays where the catalogue is too large to broadcast and the close is repeated after
+    corrections to it: those reruns shuffle no sales to meet their contracts.
     """
     books = Books(spark, data_dir, policy)
-    return _close(books, lambda: books.conformed, Outputs(spark, out_dir, report_format), reuse_staged)
+    return _close(books, lambda: books.conformed, Edition(spark, out_dir, report_format), reuse_staged, by_film)
 
 
 def csv_royalty_run(
@@ -53,6 +59,7 @@ def csv_royalty_run(
     policy: RoyaltyPolicy = STANDARD_POLICY,
     reuse_staged: bool = False,
     report_format: str = "parquet",
+    by_film: bool = False,
 ) -> DataFrame:
     """Run the whole close on CSV deliveries, with the lookups in ``data_dir``.
 
@@ -61,7 +68,57 @@ def csv_royalty_run(
     """
     deliveries = deliveries or [FeedLocation(feed, f"{data_dir}/{feed}") for feed in policy.feeds]
     load = partial(read_csv_feeds, spark, deliveries)
-    return _close(Books(spark, data_dir, policy), load, Outputs(spark, out_dir, report_format), reuse_staged)
+    return _close(Books(spark, data_dir, policy), load, Edition(spark, out_dir, report_format), reuse_staged, by_film)
+
+
+def supplementary_close(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    workbook_dir: str | None = None,
+    policy: RoyaltyPolicy = STANDARD_POLICY,
+    report_format: str = "parquet",
+) -> DataFrame:
+    """Close again with the sales, costs and rates of delivered workbooks, and explain each payment's change.
+
+    Returns ``payment_effects``: what the further sales, then the further costs, then the revised rates do to each
+    account's monthly payment. It is published together with the six reports of the revised books, and with
+    ``quarantined_files``, ``quarantined_rates``, ``unread_amounts`` and ``workbooks_from_1904``. Those last count
+    their dates from 1904, as they declare. All sales are matched and valued in one pass.
+    """
+    books, files = Books(spark, data_dir, policy), workbook_files(spark, data_dir, workbook_dir)
+    books.tables.open(*(feed.schema for feed in books.feeds), *LOOKUP_TABLES, RECOUPABLE_COSTS)
+    with Edition(spark, out_dir, report_format) as edition, Workspace(spark) as work:
+        delivery = Delivery(files, DELIVERED_SHEETS, declared_epochs=True)
+        further_costs, updates = delivery.costs(), delivery.rate_updates()
+        further_sales, new_rates, books.periods = concurrently(
+            spark,
+            lambda: work.store(delivery.sales().where(one_of("feed", policy.feeds))),
+            lambda: work.store(revisions.upsert_rates(books.fx_rates, updates.rows)),
+            lambda: work.store(books.periods),
+        )
+        costs = work.store(revisions.with_additions(books.costs, further_costs.rows))
+        revised = books.with_sales(revisions.with_additions(books.feed_rows(), further_sales))
+        revised.fx_rates = work.store(revisions.rates_side_by_side(books.fx_rates, new_rates))
+        accrual = work.store(revised.accrual.select(*ACCRUAL_DETAIL, "added", "old", "new"))
+        versions, close = work.store(revisions.ledger_versions(accrual, costs)), Close(edition, policy)
+        concurrently(
+            spark,
+            partial(close.audit_sales, revised.sales, books.catalogue),
+            partial(close.report_accrual, accrual.where("new > 0")),
+            partial(close.report_costs, costs),
+            partial(close.report_balance, revisions.final_ledger(versions), new_rates),
+            partial(edition.write, "payment_effects", revisions.payment_effects(versions)),
+            partial(
+                close.attach,
+                quarantined_files=delivery.quarantine(),
+                quarantined_rates=updates.rejects,
+                unread_amounts=further_costs.rejects,
+                workbooks_from_1904=delivery.dated_from_1904(),
+            ),
+        )
+        close.finish()
+    return edition.published("payment_effects")
 
 
 def conformed_sales(
@@ -70,18 +127,48 @@ def conformed_sales(
     out_dir: str | None = None,
     reuse_staged: bool = False,
     policy: RoyaltyPolicy = STANDARD_POLICY,
+    by_film: bool = False,
 ) -> DataFrame:
     """Stage all feeds in one schema. With ``reuse_staged``, an earlier copy is taken and no feed is read."""
     books = Books(spark, data_dir, policy)
-    return Outputs(spark, out_dir).stage("conformed_sales", lambda: books.conformed, reuse_staged)
+    return stage_sales(books, lambda: books.conformed, Outputs(spark, out_dir), reuse_staged, by_film).conformed
+
+
+def contract_earnings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reuse_staged: bool = False,
+    policy: RoyaltyPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Write the units, net revenue, fee and royalty that each contract with sales has earned so far.
+
+    This is the check to repeat while correcting the catalogue. The sales are staged by film, so a rerun with
+    ``reuse_staged`` brings the corrected contracts to them, and a close in the same folder can do so too.
+    """
+    books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
+    accrual = stage_sales(books, lambda: books.conformed, outputs, reuse_staged, by_film=True).accrual
+    earnings = reports.accrual_totals(accrual, contracts.CONTRACT, ["units", "net_revenue", "fee", "royalty"])
+    return publish(spark, outputs.folder, "contract_earnings", earnings)
 
 
 def clean_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RoyaltyPolicy = STANDARD_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: RoyaltyPolicy = STANDARD_POLICY,
+    from_month: date | None = None,
 ) -> DataFrame:
-    """Write the sales that can earn a royalty, partitioned by month."""
-    sales = Books(spark, data_dir, policy).sales
-    return Outputs(spark, out_dir).write("clean_sales", sales, partition_by=["sale_month"])
+    """Write the sales that can earn a royalty, partitioned by month.
+
+    ``from_month`` brings an existing table up to date: from then on, each month for which the feeds have sales is
+    replaced, and all other months stay untouched.
+    """
+    sales, outputs = Books(spark, data_dir, policy).sales, Outputs(spark, out_dir)
+    if from_month:
+        MonthlySales(spark, outputs.path("clean_sales")).require_complete()
+        sales = sold_within(sales, require_month_start(from_month))
+    return outputs.write("clean_sales", sales, partition_by=["sale_month"], keep_other_partitions=bool(from_month))
 
 
 def contract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +212,7 @@ def royalty_balance(
     """Write what each holder is owed per title, region and month, in USD and the payout currencies."""
     books = Books(spark, data_dir, policy)
     balance = ledger.with_payouts(books.ledger, books.fx_rates, policy.payout_currencies)
-    return Outputs(spark, out_dir).write("royalty_balance", balance)
+    return publish(spark, out_dir, "royalty_balance", balance)
 
 
 def accrual_summary(
@@ -133,13 +220,13 @@ def accrual_summary(
 ) -> DataFrame:
     """Write units and amounts by month, film, provider, country, holder and product."""
     summary = reports.accrual_summary(Books(spark, data_dir, policy).accrual)
-    return Outputs(spark, out_dir).write("accrual_summary", summary)
+    return publish(spark, out_dir, "accrual_summary", summary)
 
 
 def recoupable_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write encoding, media and total cost by month, title and holder."""
     report = reports.recoupable_report(Books(spark, data_dir).costs)
-    return Outputs(spark, out_dir).write("recoupable_report", report)
+    return publish(spark, out_dir, "recoupable_report", report)
 
 
 def title_running_totals(
@@ -147,7 +234,7 @@ def title_running_totals(
 ) -> DataFrame:
     """Write each title's monthly and life-to-date units and net revenue."""
     totals = reports.title_running_totals(Books(spark, data_dir, policy).accrual)
-    return Outputs(spark, out_dir).write("title_running_totals", totals)
+    return publish(spark, out_dir, "title_running_totals", totals)
 
 
 def sales_without_metadata(
@@ -156,7 +243,7 @@ def sales_without_metadata(
     """Write the vendor ID of every sale that the catalogue does not list."""
     books = Books(spark, data_dir, policy)
     unlisted = catalogue_audits.sales_without_metadata(catalogue_audits.films_sold(books.sales), books.catalogue)
-    return Outputs(spark, out_dir).write("sales_without_metadata", unlisted)
+    return publish(spark, out_dir, "sales_without_metadata", unlisted)
 
 
 def titles_without_sales(
@@ -165,49 +252,38 @@ def titles_without_sales(
     """Write the vendor ID of every catalogue row that never sold."""
     books = Books(spark, data_dir, policy)
     unsold = catalogue_audits.titles_without_sales(books.catalogue, catalogue_audits.films_sold(books.sales))
-    return Outputs(spark, out_dir).write("titles_without_sales", unsold)
+    return publish(spark, out_dir, "titles_without_sales", unsold)
 
 
-def _close(books: Books, load: Callable[[], DataFrame], published: Outputs, reuse_staged: bool) -> DataFrame:
+def _close(books: Books, load: Callable[[], DataFrame], edition: Edition, reuse: bool, by_film: bool) -> DataFrame:
     """Stage the sales, then write the reports. Steps that do not wait for one another run side by side."""
-    spark, policy = published.spark, books.policy
-    workings, written = Outputs(spark, published.folder), {}
+    spark, close = edition.spark, Close(edition, books.policy)
+    workings = Outputs(spark, edition.folder)
     books.tables.open(*LOOKUP_TABLES, RECOUPABLE_COSTS)
-    staged, periods = concurrently(
-        spark, partial(workings.stage, "conformed_sales", load, reuse_staged), partial(materialize, books.periods)
+    books, periods = concurrently(
+        spark, partial(stage_sales, books, load, workings, reuse, by_film), partial(materialize, books.periods)
     )
-    books = books.with_sales(staged)
     books.periods = periods
 
-    def publish(**outputs: DataFrame) -> None:
-        written.update(published.write_all(**outputs))
-
-    def check_sales() -> None:
-        sold = materialize(catalogue_audits.films_sold(books.sales))
-        publish(
-            sales_without_metadata=catalogue_audits.sales_without_metadata(sold, books.catalogue),
-            titles_without_sales=catalogue_audits.titles_without_sales(books.catalogue, sold),
-            recoupable_report=reports.recoupable_report(books.costs),
-        )
-        workings.write_all(
-            contract_months=contracts.contract_months(periods),
-            provider_inventory=feed_audits.provider_inventory(staged, policy),
+    def check_inputs() -> None:
+        close.audit_sales(books.sales, books.catalogue)
+        concurrently(
+            spark,
+            partial(close.report_costs, books.costs),
+            partial(close.attach, provider_inventory=feed_audits.provider_inventory(books.conformed, books.policy)),
+            partial(workings.write, "contract_months", contracts.contract_months(periods)),
         )
 
     def recoup(accrual: DataFrame) -> None:
         entries = ledger.ledger_entries(accrual, books.costs)
         posted = workings.write_all(recoupment_ledger=ledger.recoupment_ledger(entries), ledger_entries=entries)
-        balance = ledger.with_payouts(posted["recoupment_ledger"], books.fx_rates, policy.payout_currencies)
-        publish(royalty_balance=balance)
+        close.report_balance(posted["recoupment_ledger"], books.fx_rates)
 
     def account_for_sales() -> None:
         accrual = workings.write("royalty_accrual", books.accrual.select(*ACCRUAL_DETAIL))
-        concurrently(
-            spark,
-            lambda: recoup(accrual),
-            lambda: publish(accrual_summary=reports.accrual_summary(accrual)),
-            lambda: publish(title_running_totals=reports.title_running_totals(accrual)),
-        )
+        concurrently(spark, partial(recoup, accrual), partial(close.report_accrual, accrual))
 
-    concurrently(spark, account_for_sales, check_sales)
-    return workings.write("control_totals", reports.control_totals(written, CONTROL_COLUMNS))
+    with edition:
+        concurrently(spark, account_for_sales, check_inputs)
+        close.finish()
+    return edition.published("control_totals")
