@@ -14,16 +14,16 @@ DELIVERY_FILE = ("feed", "received_at", "file_name")
 _DELIVERY = "OVER (PARTITION BY feed, received_at)"
 
 
-def fingerprints(rows: DataFrame) -> DataFrame:
+def fingerprints(rows: DataFrame, *keep: str) -> DataFrame:
     """A ``fingerprint`` per sale. The hash skips nulls, so it is told where they are."""
     fields = ", ".join(f"{name}, {name} IS NULL" for name in SALE_FIELDS)
-    return rows.selectExpr(*DELIVERY_FILE, f"xxhash64({fields}) AS fingerprint")
+    return rows.selectExpr(*DELIVERY_FILE, *keep, f"xxhash64({fields}) AS fingerprint")
 
 
-def delivery_files(prints: DataFrame) -> DataFrame:
+def delivery_files(prints: DataFrame, *keep: str) -> DataFrame:
     """Checksums are sums, so a delivery's total depends neither on the order of its rows nor on their files."""
     totals = exprs("count(*) AS n_rows", "sum(CAST(fingerprint AS DECIMAL(38, 0))) AS checksum")
-    return prints.groupBy(*DELIVERY_FILE).agg(*totals)
+    return prints.groupBy(*DELIVERY_FILE, *keep).agg(*totals)
 
 
 def changed_delivery_files(present: DataFrame, applied: DataFrame) -> DataFrame:

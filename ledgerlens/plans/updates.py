@@ -1,29 +1,25 @@
 """Keeping closed books current: new deliveries, a new period, late sales and revised exchange rates."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.functions.dates import midnight
-from ledgerlens.functions.expressions import literal, one_of, sums
+from ledgerlens.functions.expressions import sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger, recovery, revisions
-from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL, sheet_join
-from ledgerlens.operators.royalties.deliveries import (
-    DELIVERY_FILE,
-    changed_delivery_files,
-    delivery_files,
-    fingerprints,
-    new_delivery_files,
-)
+from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL
 from ledgerlens.operators.royalties.ledger import BY_ACCOUNT
 from ledgerlens.operators.royalties.reconciliation import reconcile_sales
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
 from ledgerlens.operators.sheets import CURRENCY_SHEET, Delivery, Imported
 from ledgerlens.plans.books import Books
+from ledgerlens.plans.close import clean_sales
+from ledgerlens.plans.delivery_log import DeliveryLog
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
-from ledgerlens.sources.batch_tables import AppendTable, UpsertTable, part_by_month
+from ledgerlens.sources.batch_tables import UpsertTable, part_by_month
+from ledgerlens.sources.editions import Edition, publish
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.workbooks import workbook_files
@@ -33,9 +29,6 @@ PERIOD_START = date(2016, 1, 1)
 
 # A batch is numbered as its year times this, plus the number of the run.
 _RUNS = 10**6
-_FILE_COLUMNS = "feed STRING, received_at TIMESTAMP_NTZ, file_name STRING"
-_DELIVERY_COLUMNS = f"{_FILE_COLUMNS}, n_rows BIGINT, checksum DECIMAL(38, 0), merged_as BIGINT"
-_FINGERPRINT_COLUMNS = f"{_FILE_COLUMNS}, fingerprint BIGINT, merged_as BIGINT"
 _MERGED_COLUMNS = (
     "region STRING, rights_holder STRING, title STRING, sale_month DATE, accrual_rows BIGINT, units BIGINT, "
     f"net_revenue {MONEY}, royalty {MONEY}, first_batch INT, last_batch INT"
@@ -49,37 +42,22 @@ def incremental_accrual_merge(
 
     The new deliveries of each year form a batch. Their files are recorded in ``deliveries`` beforehand, and
     count as applied once that batch is merged; so they may turn up in any order, and a run may stop anywhere.
-    Files are known by their content, so applied ones are read again until they are archived, and a hash of each
-    sale is kept in ``sale_fingerprints``. All batches are accrued in one pass.
+    A file that has not changed since the last run is not opened. All batches are accrued in one pass.
     """
     books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
     key, amounts = [*BY_ACCOUNT, "sale_month"], ["units", "net_revenue", "royalty"]
     table = UpsertTable(spark, outputs.path("accrual_by_account"), _MERGED_COLUMNS, key, part_by_month(key[-1]))
-    record = AppendTable(spark, outputs.path("deliveries"), _DELIVERY_COLUMNS)
-    seen = AppendTable(spark, outputs.path("sale_fingerprints"), _FINGERPRINT_COLUMNS)
-
-    rows = books.feed_rows("received_at", "_metadata.file_name")
-    is_applied, prints = one_of("merged_as", table.batches()), fingerprints(rows)
-    changed = materialize(changed_delivery_files(delivery_files(prints), record.read().where(is_applied)))
-    pending = materialize(new_delivery_files(changed, prints, seen.read().where(is_applied).drop("merged_as")))
-    years, earliest, unclear = pending.selectExpr(
-        "collect_set(year(received_at))", "min(received_at)", "min(IF(unclear, file_name, NULL))"
-    ).first()
-    if unclear:
-        raise ValueError(f"{unclear} changes a delivery that is merged already; start afresh in a new folder")
-    if not years:
+    log = DeliveryLog(books, outputs)
+    pending, run = log.pending(table.batches()), log.runs()
+    if not pending.years:
         return table.read()
 
-    run = len(record.batches())
-    merged_as = f"year(received_at) * {_RUNS}L + {run} AS merged_as"
-    record.write(run, pending.selectExpr("*", merged_as))
-    sales = sheet_join(rows.where(f"received_at >= TIMESTAMP_NTZ '{earliest}'"), pending, DELIVERY_FILE, "left_semi")
-    seen.write(run, fingerprints(sales).selectExpr("*", merged_as))
-    accrual = books.with_sales(sales).accrual.selectExpr("*", "year(received_at) AS year")
+    log.record(pending, batch=f"year(received_at) * {_RUNS}L + {run}")
+    accrual = books.with_sales(pending.sales).accrual.selectExpr("*", "year(received_at) AS year")
     additions = accrual_totals(accrual, ["year", *ACCOUNT_MONTH], amounts)
     staged = Outputs(spark).write("additions", additions, partition_by=["year"])
     span = ("min(first_batch) AS first_batch", "max(last_batch) AS last_batch")
-    for year in sorted(years):
+    for year in pending.years:
         batch = staged.where(f"year = {year}")
         batch = batch.selectExpr("* EXCEPT (year)", "year AS first_batch", "year AS last_batch")
         table.merge(year * _RUNS + run, batch, *sums("accrual_rows", *amounts), *span)
@@ -92,10 +70,14 @@ def close_period(
     out_dir: str | None = None,
     policy: RoyaltyPolicy = STANDARD_POLICY,
     cut: date = PERIOD_START,
+    sales_table: str | None = None,
 ) -> DataFrame:
-    """Write ``balances_before_<cut>``: each account's balance from all earlier sales and costs."""
-    entries = ledger.ledger_entries(*_dated(Books(spark, data_dir, policy), None, cut))
-    return Outputs(spark, out_dir).write(f"balances_before_{cut}", ledger.closing_balances(entries))
+    """Write ``balances_before_<cut>``: each account's balance from all earlier sales and costs.
+
+    With ``sales_table``, as written by ``clean_sales``, no feed is needed, and only its earlier months are read.
+    """
+    entries = Books(spark, data_dir, policy, sales_table).within(None, cut).entries
+    return publish(spark, out_dir, f"balances_before_{cut}", ledger.closing_balances(entries))
 
 
 def continue_period(
@@ -105,22 +87,21 @@ def continue_period(
     policy: RoyaltyPolicy = STANDARD_POLICY,
     cut: date = PERIOD_START,
     until: date | None = None,
+    sales_table: str | None = None,
 ) -> DataFrame:
     """Continue the ledger from the balances stored for ``cut``, without any earlier sale or cost.
 
-    Writes the new period as ``ledger_from_<cut>``, and closing balances for all accounts, idle ones too. With
-    ``until``, the period ends before that day and the next can start from them. Otherwise it takes all later
-    entries, and they are called ``closing_balances``.
+    Publishes the new period as ``ledger_from_<cut>`` together with closing balances for all accounts, idle ones
+    too. With ``until``, the period ends before that day and the next can start from them. Otherwise it takes all
+    later entries, and they are called ``closing_balances``. With ``sales_table``, as written by ``clean_sales``,
+    no feed is needed, and only the period's own months are read.
     """
     if until and until <= cut:
         raise ValueError(f"a period that starts on {cut} cannot end before {until}")
-    outputs = Outputs(spark, out_dir)
-    opening = spark.read.parquet(outputs.path(f"balances_before_{cut}"))
-    entries = ledger.ledger_entries(*_dated(Books(spark, data_dir, policy), cut, until))
-    continued = outputs.write(f"ledger_from_{cut}", ledger.continue_ledger(entries, opening))
-    closing = f"balances_before_{until}" if until else "closing_balances"
-    outputs.write(closing, ledger.closing_balances(continued, opening))
-    return continued
+    entries = Books(spark, data_dir, policy, sales_table).within(cut, until).entries
+    with Edition(spark, out_dir) as edition:
+        _write_period(edition, entries, spark.read.parquet(f"{edition.folder}/balances_before_{cut}"), cut, until)
+    return edition.published(f"ledger_from_{cut}")
 
 
 def ledger_roll_forward(
@@ -129,11 +110,40 @@ def ledger_roll_forward(
     out_dir: str | None = None,
     policy: RoyaltyPolicy = STANDARD_POLICY,
     cut: date = PERIOD_START,
+    sales_table: str | None = None,
 ) -> DataFrame:
     """Close the period before ``cut``, then continue the ledger from the stored balances."""
     folder = Outputs(spark, out_dir).folder
-    close_period(spark, data_dir, folder, policy, cut)
-    return continue_period(spark, data_dir, folder, policy, cut)
+    close_period(spark, data_dir, folder, policy, cut, sales_table)
+    return continue_period(spark, data_dir, folder, policy, cut, sales_table=sales_table)
+
+
+def yearly_closes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: RoyaltyPolicy = STANDARD_POLICY,
+    sales_table: str | None = None,
+) -> DataFrame:
+    """Close every year that has sales in turn, and return the ledgers of all with what each brought forward.
+
+    This sets up period accounting for a history: ``continue_period`` can then reopen any year from its stored
+    balances. A period runs until the next year with sales, and the last has no end. Each reads only its own months
+    of ``sales_table``, which is written first unless given, so all of them together read every sale once.
+    """
+    outputs = Outputs(spark, out_dir)
+    if not sales_table:
+        clean_sales(spark, data_dir, outputs.folder, policy)
+    books = Books(spark, data_dir, policy, sales_table or outputs.path("clean_sales"))
+    books.periods = materialize(books.periods)
+    years = {month.year for month in books.monthly_sales.months()} or {policy.first_sale_date.year}
+    cuts = [date(year, 1, 1) for year in sorted(years)]
+    with Edition(spark, outputs.folder) as edition:
+        earlier = ledger.closing_balances(books.within(None, cuts[0]).entries)
+        balances = edition.write(f"balances_before_{cuts[0]}", earlier)
+        for cut, until in zip(cuts, [*cuts[1:], None]):
+            balances = _write_period(edition, books.within(cut, until).entries, balances, cut, until)
+    return reduce(DataFrame.union, (edition.published(f"ledger_from_{cut}") for cut in cuts))
 
 
 def late_sales_restatement(
@@ -142,12 +152,13 @@ def late_sales_restatement(
     out_dir: str | None = None,
     policy: RoyaltyPolicy = STANDARD_POLICY,
     close: date = PERIOD_START,
+    sales_table: str | None = None,
 ) -> DataFrame:
     """Write the adjustments that sales delivered from ``close`` on make to payments stated before it."""
     # A month counts as stated from its first day on.
     first_open_month = (close.replace(day=1) + timedelta(days=31 if close.day > 1 else 0)).replace(day=1)
-    accrual, costs = _dated(Books(spark, data_dir, policy), None, first_open_month)
-    return Outputs(spark, out_dir).write("adjustments", revisions.restate_ledger(accrual, costs, close))
+    stated = Books(spark, data_dir, policy, sales_table).within(None, first_open_month)
+    return publish(spark, out_dir, "adjustments", revisions.restate_ledger(stated.accrual, stated.costs, close))
 
 
 def lost_sales_recovery(
@@ -203,13 +214,8 @@ def _rate_updates(spark: SparkSession, data_dir: str, workbook_dir: str | None)
     return Delivery(files.where("file_kind = 'lookup'"), [CURRENCY_SHEET]).rate_updates()
 
 
-def _dated(books: Books, start: date | None, until: date | None) -> tuple[DataFrame, DataFrame]:
-    """The accrual and the costs of a period. The filters are on stored columns, so they reach the scans."""
-    costs = books.costs
-    for comparison, day in {">=": start, "<": until}.items():
-        if day and day.day != 1:
-            raise ValueError(f"a period must start on the first day of a month, not on {day}")
-        if day:
-            books = books.where(f"sale_ts {comparison} {midnight(day)}")
-            costs = costs.where(f"cost_date {comparison} {literal(day)}")
-    return books.accrual, costs
+def _write_period(outputs: Outputs, entries: DataFrame, opening: DataFrame, cut: date, until: date | None) -> DataFrame:
+    """Write a period's ledger and its closing balances, and return those."""
+    continued = outputs.write(f"ledger_from_{cut}", ledger.continue_ledger(entries, opening))
+    closing = f"balances_before_{until}" if until else "closing_balances"
+    return outputs.write(closing, ledger.closing_balances(continued, opening))

@@ -1,12 +1,16 @@
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.definitions import definition
 from ledgerlens.plans import close, updates
 from ledgerlens.sources.batch_tables import UpsertTable
+from ledgerlens.sources.schemas import MissingColumnError
 from tests.builders import LOOKUPS, cost, deliver, month, sale, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.measuring import measured
 
 
 def test_merge_resumes_after_a_crash_and_applies_no_year_twice(spark, sample_dir, tmp_path, monkeypatch):
@@ -64,6 +68,40 @@ def test_merge_tells_a_further_part_from_a_rewrite_of_an_archived_one(spark, tmp
         only_file(3, 10, 30)
 
 
+def test_merge_opens_no_file_that_has_not_changed(spark, tmp_path):
+    def arrive(part: int, day: str, count: int):
+        source = write_tables(tmp_path / str(part), **LOOKUPS, apple_feed=[sale("2016-03-01", received_at=day)] * count)
+        tables = deliver(source, tmp_path / "tables", part)
+        with measured(spark) as work:
+            merged = updates.incremental_accrual_merge(spark, tables, str(tmp_path)).select("accrual_rows").collect()
+        return merged, work.rows_read
+
+    assert arrive(0, "2016-03-05", 20_000)[1] > 20_000
+    # Noise made up for the test takes the place of the merged file, under its size and date.
+    old = tmp_path / "tables/apple_feed.parquet/0.parquet"
+    before, content = old.stat(), old.read_bytes()
+    old.write_bytes(b"?" * len(content))
+    os.utime(old, ns=(0, before.st_mtime_ns))
+    for part, day in enumerate(["2016-03-04", "2016-03-05", "2016-03-06"], 1):
+        merged, rows_read = arrive(part, day, 1)
+        assert merged == [(20_000 + part,)] and rows_read < 1000
+
+    # Restored from a backup with a new date, the file is read again and found to bring nothing.
+    old.write_bytes(content)
+    merged, rows_read = arrive(4, "2016-03-07", 0)
+    assert merged == [(20_003,)] and 20_000 < rows_read < 21_000
+
+
+def test_merge_checks_the_columns_of_a_new_file_rather_than_an_old_one(spark, tmp_path):
+    source = write_tables(tmp_path / "source", **LOOKUPS, apple_feed=[sale("2016-03-01")])
+    tables = deliver(source, tmp_path / "tables", 0)
+    updates.incremental_accrual_merge(spark, tables, str(tmp_path))
+    poor = pq.read_table(f"{source}/apple_feed.parquet").drop_columns("units")
+    pq.write_table(poor, f"{tables}/apple_feed.parquet/late [1].parquet")
+    with pytest.raises(MissingColumnError, match="late.*units"):
+        updates.incremental_accrual_merge(spark, tables, str(tmp_path))
+
+
 def test_three_periods_in_a_row_equal_the_whole_ledger(spark, tmp_path):
     cuts = [month(1, 2015), month(7, 2015), month(1), month(7)]
     sales = [[sale(day, units=100) for day in days] for days in (["2015-06-30"], ["2015-07-01"], ["2016-02-01"] * 2)]
