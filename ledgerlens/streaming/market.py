@@ -11,22 +11,36 @@ from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
 from ledgerlens.sources.batch_tables import UpsertTable, part_by_hash
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import CITY_STATISTICS
-from ledgerlens.sources.storage import Workspace, materialize
+from ledgerlens.sources.storage import Folder, Workspace, materialize
 from ledgerlens.sources.tables import Tables
-from ledgerlens.streaming.runner import catch_up, each_batch, upserting
+from ledgerlens.streaming.runner import catch_up, each_batch
 
 _SHARD_COLUMNS = f"measure STRING, statistic STRING, shard INT, {MOMENT_COLUMNS}"
 _RESULT_COLUMNS = "measure STRING, statistic STRING, n_cities BIGINT, r DOUBLE"
 
 
 def stream_city_statistics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    city_buckets: int = 32,
 ) -> DataFrame:
-    """Keep the last entry of every city and statistic. One read later but entered earlier overrides none."""
+    """Keep the last entry of every city and statistic. One read later but entered earlier overrides none.
+
+    A batch writes to the buckets of its own cities only. The first run fixes the number of ``city_buckets``.
+    """
     outputs = Outputs(spark, out_dir)
     current = current_values(Tables(spark, data_dir).stream(CITY_STATISTICS, files_per_batch))
-    table = UpsertTable(spark, outputs.path("current_statistics"), current.schema, ENTRY_KEY)
-    catch_up(outputs, current_statistics=upserting(current, table))
+    path = outputs.path("current_statistics")
+    # A table that is older than the setting has just one bucket.
+    buckets = outputs.fixed_setting("city_buckets", 1 if Folder(spark, path).exists() else city_buckets)
+    table = UpsertTable(spark, path, current.schema, ENTRY_KEY, part_by_hash(["city"], buckets))
+
+    def store(changed: DataFrame, batch: int, work: Workspace) -> None:
+        table.write(batch, work.store(changed))
+
+    catch_up(outputs, current_statistics=each_batch(current, store))
     return table.read()
 
 

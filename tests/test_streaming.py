@@ -2,6 +2,7 @@
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerlens.definitions import definition
 from ledgerlens.jobs import JOBS
 from ledgerlens.sources.batch_tables import UpsertTable
+from ledgerlens.streaming import market
 from ledgerlens.streaming.market import stream_city_statistics, stream_correlations
 from ledgerlens.streaming.royalties import stream_recoupment_ledger
 from ledgerlens.streaming.sales import stream_resent_sales
@@ -142,3 +144,14 @@ def test_absurd_entry_leaves_no_trace_once_revised(spark, tmp_path):
         source = write_tables(tmp_path / str(part), store_measures=stores, city_statistics=rows)
         result = stream_correlations(spark, deliver(source, tmp_path / "tables", part), str(tmp_path / "out"))
     assert_same_rows(result, [("Lojas", "s", 3, 1.0)], tolerance=1e-14)
+
+
+def test_city_statistics_are_compacted_only_in_the_buckets_that_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(market, "UpsertTable", partial(UpsertTable, compact_every=1))
+    entries = city_sheet([*((city, "s", 0) for city in range(400)), (7, "s", 1)])
+    for part, rows in enumerate([entries[:-1], entries[-1:]]):
+        tables = deliver(write_tables(tmp_path / str(part), city_statistics=rows), tmp_path / "tables", part)
+        current = stream_city_statistics(spark, tables, str(tmp_path / "out"))
+    assert_same_rows(current.selectExpr("count(*)", "sum(stat_value)"), [(400, 1.0)])
+    rewritten = spark.read.parquet(str(tmp_path / "out/current_statistics")).where("batch = 1 AND whole = 1")
+    assert 1 < rewritten.count() < 400 / 10
