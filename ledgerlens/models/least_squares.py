@@ -18,9 +18,10 @@ from ledgerlens.models.training import FitTask, LinearFit, Moments, TrainingData
 
 class _PenalisedLeastSquares(ABC):
     def fit(self, data: TrainingData, tasks: Sequence[FitTask]) -> list[LinearFit]:
-        return [self._fit_one(data.fitted(task.held_out), task) for task in tasks]
+        return [self.fit_moments(data.fitted(task.held_out), task) for task in tasks]
 
-    def _fit_one(self, cities: Moments, task: FitTask) -> LinearFit:
+    def fit_moments(self, cities: Moments, task: FitTask) -> LinearFit:
+        """Explain the last column of the moments by the task's features."""
         features = np.array(task.features, dtype=int)
         varies = cities.low[features] < cities.high[features]
         used = features[varies]

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import add
-from typing import NamedTuple, Protocol, TypeVar
+from typing import Any, NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ class LinearFit:
     objective: float
     # Of the objective in the coefficients and the intercept, where a solver keeps it for a refit.
     curvature: np.ndarray | None = None
+    # Likewise, what a solver has learned of the cities that may let it refit without a pass over them.
+    screen: Any = None
 
 
 class FitTask(NamedTuple):
@@ -101,6 +103,14 @@ class Moments:
         bias = error @ self.mean - intercept
         return float(max(error @ self.scatter @ error, 0.0) + self.count * bias**2)
 
+    def r2(self, fit: LinearFit) -> float | None:
+        """The share of the last column's variance that a fit explains; None if there is none."""
+        return self.explained(self.squared_error(fit.features, fit.coefficients, fit.intercept))
+
+    def explained(self, squared_error: float) -> float | None:
+        """Like :meth:`r2`, for any predictions with these summed squared errors."""
+        return None if self.low[-1] == self.high[-1] else float(1 - squared_error / self.scatter[-1, -1])
+
 
 class TrainingData:
     """Cities as NumPy blocks on the executors.
@@ -135,10 +145,10 @@ class TrainingData:
         return TrainingData(blocks, width)
 
     def summarize(
-        self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]
+        self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary], fan_in: int = _FAN_IN
     ) -> Summary:
         """One pass over all cities."""
-        depth = max(1, math.ceil(math.log(self.blocks.getNumPartitions(), _FAN_IN)))
+        depth = max(1, math.ceil(math.log(self.blocks.getNumPartitions(), fan_in)))
         return self.blocks.map(of_block).treeReduce(merge, depth)
 
     def fitted(self, held_out: int) -> Moments:
@@ -151,11 +161,7 @@ class TrainingData:
 
     def r2(self, fit: LinearFit) -> float | None:
         """The share of revenue variance that a fit explains where it is scored; None if there is none."""
-        cities = self.scored(fit.held_out)
-        if cities.low[-1] == cities.high[-1]:
-            return None
-        error = cities.squared_error(fit.features, fit.coefficients, fit.intercept)
-        return float(1 - error / cities.scatter[-1, -1])
+        return self.scored(fit.held_out).r2(fit)
 
     @cached_property
     def _by_fold(self) -> dict[int, Moments]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.models import scoring, studies
+from ledgerlens.models.gaps import fill_gaps
 from ledgerlens.models.least_squares import Lasso, Ridge
 from ledgerlens.models.studies import KEPT_FEATURES
 from ledgerlens.models.svr import LinearSvr
@@ -10,6 +11,7 @@ from ledgerlens.operators.market.features import excluded_features
 from ledgerlens.plans.market import Market
 from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
 from ledgerlens.sources.outputs import Outputs
+from ledgerlens.sources.storage import Folder, materialize
 
 
 def compare_models(
@@ -18,12 +20,14 @@ def compare_models(
     out_dir: str | None = None,
     layout: StoreLayout = STANDARD_LAYOUT,
     n_features: int = KEPT_FEATURES,
+    statistics_dir: str | None = None,
 ) -> DataFrame:
     """Score four models in training, by five-fold validation and after elimination, and write the scores.
 
-    The statistics that no model could use are written to ``excluded_statistics``.
+    The statistics that no model could use are written to ``excluded_statistics``. To study the completed statistics
+    of ``statistic_gap_filling`` instead, give its output folder as ``statistics_dir``.
     """
-    market = Market(spark, data_dir, layout)
+    market = Market(spark, data_dir, layout, statistics_dir)
     scores = studies.compare_models(market.training, n_features)
     written = Outputs(spark, out_dir).write_all(
         model_scores=scores, excluded_statistics=excluded_features(market.profile)
@@ -31,6 +35,25 @@ def compare_models(
     return written["model_scores"]
 
 
+def statistic_gap_filling(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha: float = Ridge.alpha
+) -> DataFrame:
+    """Estimate each missing city statistic from the city's others, so that no model need drop it for a gap.
+
+    Returns the estimates. They are written with all known values as the table ``city_statistics``, where
+    ``is_estimate`` marks them. Statistics without any value are left out, and listed in ``empty_statistics``.
+    """
+    market, outputs = Market(spark, data_dir), Outputs(spark, out_dir)
+    if Folder(spark, outputs.folder).full_location == Folder(spark, market.tables.folder).full_location:
+        raise ValueError("the completed statistics would replace the entered ones; choose another output folder")
+    values, left_out = fill_gaps(market.cities, materialize(market.profile), Ridge(alpha))
+    unknown = "string(NULL) AS source_file", "int(NULL) AS survey_year"
+    table = values.selectExpr("monotonically_increasing_id() AS row_ord", *unknown, "*")
+    estimates = outputs.write("city_statistics.parquet", table).where("is_estimate")
+    outputs.write("empty_statistics", left_out)
+    return estimates.selectExpr("city", "statistic", "stat_value AS estimate", "n_known", "r2")
+
+
 def ridge_model(
     spark: SparkSession, data_dir: str, layout: StoreLayout = STANDARD_LAYOUT, alpha: float = Ridge.alpha
 ) -> DataFrame:
