@@ -3,7 +3,8 @@
 The exact kernel has an entry for every two cities. The Nyström method (Williams and Seeger, 2001) compares each
 city with some landmark cities instead, which gives explicit features for the linear solver. All cities still
 take part in the fit. One more pass then measures what those features miss of the exact kernel's predictions,
-and the landmarks are doubled until that is negligible.
+and the landmarks are doubled until that is negligible. Once they are too many for the linear solver's matrices, the
+same model is fitted by :mod:`conjugate gradients <ledgerlens.models.matrix_free>` and held to the same bound.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,6 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from ledgerlens.models.gaussian import gaussian_kernel, kernel_tiles
+from ledgerlens.models.matrix_free import Basis, fit_matrix_free
 from ledgerlens.models.selection import fit_folds
 from ledgerlens.models.svr import LinearSvr
 from ledgerlens.models.training import ALL_CITIES, Block, Moments, TrainingData
@@ -21,8 +24,10 @@ from ledgerlens.operators.market.features import TrainingTable
 # The kernel is close to linear in the features, so there must be well more landmarks than those.
 _LANDMARKS_PER_FEATURE = 3
 _MIN_LANDMARKS = 128
-# The solver holds matrices of landmarks squared.
-MAX_LANDMARKS = 4096
+# Up to here the solver holds matrices of landmarks squared, and needs about a tenth of the passes in return.
+DENSE_LANDMARKS = 2048
+# Every task gets the features of all landmarks.
+MAX_LANDMARKS = 1 << 17
 # The cities at which an approximation is held against the exact kernel.
 _PROBES = 256
 # What it may miss there: this much plus a share of the predictions' deviation, and at most so much of R2.
@@ -39,13 +44,13 @@ class GaussianFeatures:
 
     @classmethod
     def of(cls, landmarks: np.ndarray, gamma: float) -> "GaussianFeatures":
-        strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
+        strengths, directions = np.linalg.eigh(gaussian_kernel(landmarks, landmarks, gamma))
         # Repeated landmarks leave directions that hold only rounding error.
         real = strengths > 1e-12 * strengths[-1]
         return cls(landmarks, gamma, directions[:, real] / np.sqrt(strengths[real]))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return _kernel(features, self.landmarks, self.gamma) @ self.projection
+        return gaussian_kernel(features, self.landmarks, self.gamma) @ self.projection
 
 
 class KernelFit(NamedTuple):
@@ -59,7 +64,8 @@ class KernelFit(NamedTuple):
     r2: float | None
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        return _kernel(features, self.landmarks, self.gamma) @ self.weights + self.intercept
+        tiles = kernel_tiles(features, self.landmarks, self.gamma)
+        return np.concatenate([[], *(kernel @ self.weights for _, kernel in tiles)]) + self.intercept
 
 
 def fit_kernel_svr(
@@ -78,12 +84,12 @@ def fit_kernel_svr(
     count = landmarks or max(_MIN_LANDMARKS, _LANDMARKS_PER_FEATURE * len(data.features))
     probes = _drawn(table, _PROBES, "probes")
     while True:
-        gaussian = GaussianFeatures.of(_drawn(table, count, "landmarks"), gamma)
-        fits = _fit(gaussian, data, svr, pending)
-        # With every city a landmark, the kernel is exact.
-        gaps = _gaps(gaussian, fits, probes, data, svr) if count < table.size else np.zeros(len(fits))
+        drawn = _drawn(table, count, "landmarks")
+        solve = _fit_dense if len(drawn) <= DENSE_LANDMARKS else _fit_matrix_free
+        fits, gaps = solve(drawn, gamma, data, svr, pending, probes)
         for fit, gap in zip(fits, gaps):
-            if gap <= _allowed_gap(fit, probes, data.scored(fit.held_out)):
+            # With every city a landmark, the kernel is exact.
+            if count >= table.size or gap <= _allowed_gap(fit, probes, data.scored(fit.held_out)):
                 accepted[fit.held_out] = fit
                 pending.remove(fit.held_out)
         if not pending:
@@ -101,13 +107,31 @@ def _drawn(table: TrainingTable, count: int, purpose: str) -> np.ndarray:
     return np.array([row.features for row in hopeful.orderBy("lot").take(count)])
 
 
-def _fit(gaussian: GaussianFeatures, data: TrainingData, svr: LinearSvr, folds: list[int]) -> list[KernelFit]:
-    kernel, projection = (gaussian.landmarks, gaussian.gamma), gaussian.projection
+def _fit_dense(
+    landmarks: np.ndarray, gamma: float, data: TrainingData, svr: LinearSvr, folds: list[int], probes: np.ndarray
+) -> tuple[list[KernelFit], np.ndarray]:
+    """A fit for each fold, and its gap to the exact kernel."""
+    gaussian = GaussianFeatures.of(landmarks, gamma)
+    projection = gaussian.projection
     with data.mapped(gaussian, projection.shape[1]).cached() as mapped:
-        return [
-            KernelFit(fit.held_out, *kernel, projection @ fit.coefficients, fit.intercept, mapped.r2(fit))
+        fits = [
+            KernelFit(fit.held_out, landmarks, gamma, projection @ fit.coefficients, fit.intercept, mapped.r2(fit))
             for fit in fit_folds(svr, mapped, folds)
         ]
+    return fits, _gaps(gaussian, fits, probes, data, svr)
+
+
+def _fit_matrix_free(
+    landmarks: np.ndarray, gamma: float, data: TrainingData, svr: LinearSvr, folds: list[int], probes: np.ndarray
+) -> tuple[list[KernelFit], np.ndarray]:
+    """Like :func:`_fit_dense`. The solver may use up a third of the allowed gap, and the rest is the landmarks'."""
+    basis = Basis.of(landmarks, gamma)
+    solved = fit_matrix_free(basis, data, svr, folds, probes, lambda size: (_ALLOWED_GAP + _ALLOWED_SHARE * size) / 3)
+    fits = [
+        KernelFit(fold, basis.landmarks, gamma, weights[:-1], float(weights[-1]), data.scored(fold).explained(error))
+        for fold, weights, error in zip(folds, solved.weights.T, solved.squared_errors)
+    ]
+    return fits, solved.misses.std(axis=0)
 
 
 def _gaps(
@@ -126,7 +150,7 @@ def _gaps(
 def _pulls(fits: Sequence[KernelFit], points: np.ndarray, svr: LinearSvr, block: Block) -> np.ndarray:
     errors = np.array([(block.revenue - fit.predict(block.features)) * (block.folds != fit.held_out) for fit in fits])
     pulls = svr.c * np.sign(errors) * (np.abs(errors) > svr.epsilon)
-    return _kernel(points, block.features, fits[0].gamma) @ pulls.T
+    return gaussian_kernel(points, block.features, fits[0].gamma) @ pulls.T
 
 
 def _allowed_gap(fit: KernelFit, probes: np.ndarray, scored: Moments) -> float:
@@ -136,8 +160,3 @@ def _allowed_gap(fit: KernelFit, probes: np.ndarray, scored: Moments) -> float:
     # At worst a gap adds in full to the errors. Far below zero, R2 is held to a share of itself.
     unexplained, leeway = 1 - fit.r2, _ALLOWED_R2 * max(1, -fit.r2)
     return min(allowed, scored.deviation([-1], np.ones(1)) * ((unexplained + leeway) ** 0.5 - unexplained**0.5))
-
-
-def _kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
-    distances = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    return np.exp(-gamma * distances)
