@@ -6,22 +6,32 @@ and the width shrinks until it no longer matters. Curvature comes from an estima
 slope at the optimum (Chan, Golub and Mulet, 1999), which keeps full steps safe at small widths. A step
 that narrows the width also follows the optimum's drift, so a fit takes about fifteen passes, for few cities
 as for many, and a refit about half as many.
+
+A refit's passes also take a :mod:`screen <ledgerlens.models.screening>`. As soon as the optimum provably lies
+within it, the remaining steps need no pass, and neither may the next refits.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from ledgerlens.models.screening import Origin, Screen
 from ledgerlens.models.training import Block, FitTask, LinearFit, Moments, TrainingData
 
 # How much of its width the smoothing keeps each time it is narrowed.
 _NARROWING = 0.05
 # Fits share a pass while their curvature matrices together have no more entries than this.
 _MATRIX_ENTRIES = 1 << 23
+# A screen's radius is a worst case. An optimum within so many of them is mostly right, and worth checking.
+_HOPEFUL_RADII = 30
+# A fit may be moved to such an optimum so many times, and take so many steps to find one.
+_LEAPS, _SCREENED_STEPS = 2, 40
+# Smoothing any wider than so many radii would reach past the cities that a screen has kept.
+_WIDTH_RADII = 3
 # Relative differences below this are rounding error.
 _NOISE = 1e-13
 # Row 0 is the hinge for revenue above the prediction, row 1 that for revenue below.
@@ -42,6 +52,8 @@ class _Probe(NamedTuple):
     center: np.ndarray
     epsilon: float
     trail: Sequence[_Point]
+    # Where to take a screen as well, if anywhere.
+    origin: Origin | None = None
 
 
 class _Sums(NamedTuple):
@@ -62,22 +74,28 @@ class _Sums(NamedTuple):
         return _Sums(*added, min(self.room_above, other.room_above), min(self.room_below, other.room_below))
 
 
+_Findings = tuple[_Sums, Screen | None]
+
+
 @dataclass(frozen=True)
 class LinearSvr:
     """Minimises half the summed squared coefficients plus ``c`` times the errors beyond ``epsilon``.
 
     The objective is reached to within the share ``tolerance``. Of equally good intercepts the middle
-    one is taken.
+    one is taken. A refit's screen brings at most ``near_cities`` to the driver; with 0 there is none.
     """
 
     c: float = 1.0
     epsilon: float = 0.2
     tolerance: float = 1e-8
     max_passes: int = 500
+    near_cities: int = 512
 
     def fit(self, data: TrainingData, tasks: Sequence[FitTask]) -> list[LinearFit]:
         """Advance all fits in step, so that each pass over the cities serves every unfinished one."""
         descents = [_Descent(self, data.fitted(task.held_out), task) for task in tasks]
+        for descent in descents:
+            descent.try_screen(descent.task.start and descent.task.start.screen)
         together = max(1, _MATRIX_ENTRIES // (len(data.features) + 1) ** 2)
         groups = (descents[first : first + together] for first in range(0, len(descents), together))
         return [fit for group in groups for fit in self._descend(data, group)]
@@ -88,8 +106,9 @@ class LinearSvr:
             if not unfinished:
                 return [descent.result for descent in descents]
             measure = partial(_measure_all, [descent.probe() for descent in unfinished])
-            for descent, sums in zip(unfinished, data.summarize(measure, _merge_all)):
+            for descent, (sums, screen) in zip(unfinished, data.summarize(measure, _merge_all)):
                 descent.advance(sums)
+                descent.try_screen(screen)
         raise ArithmeticError(f"the support vector fit did not converge in {self.max_passes} passes")
 
 
@@ -106,11 +125,45 @@ class _Descent:
         # As measured at the first point, where the smoothing is about as wide as at the start of a refit.
         self.curvature = np.eye(len(task.features) + 1)
         self.result: LinearFit | None = None
+        self.leaps_left = _LEAPS
         if cities.high[-1] - cities.low[-1] <= 2 * model.epsilon:
             self._finish(np.zeros(len(task.features)), (cities.high[-1] + cities.low[-1]) / 2, objective=0.0)
 
-    def probe(self) -> _Probe:
-        return _Probe(self.task.held_out, self.task.features, self.center, self.model.epsilon, self.trail)
+    def probe(self, screening: bool = True) -> _Probe:
+        model, task, origin = self.model, self.task, None
+        if screening and task.start and model.near_cities:
+            origin = Origin.at(self.trail[-1].weights, task, self.cities, model.epsilon, model.near_cities)
+        return _Probe(task.held_out, task.features, self.center, model.epsilon, self.trail, origin)
+
+    def try_screen(self, screen: Screen | None) -> None:
+        """Go on from here with only the cities that the screen has kept, and finish if that provably suffices."""
+        if screen is not None and self.result is None:
+            trial = _Descent(self.model, self.cities, self.task)
+            trial.trail = [self.trail[-1]._replace(width=min(self.trail[-1].width, _WIDTH_RADII * screen.radius))]
+            distance = trial._descend_within(screen) if screen.radius else math.inf
+            if distance < screen.radius:
+                self.result = trial.result
+            elif distance < _HOPEFUL_RADII * screen.radius and self.leaps_left:
+                self.trail, self.to_beat = [_Point(trial.trail[-1].weights, distance)], math.inf
+                self.leaps_left -= 1
+        if self.result is not None:
+            self.result = replace(self.result, screen=screen)
+
+    def _descend_within(self, screen: Screen) -> float:
+        """Fit as if no city outside the screen changed side, and tell how far from its origin that must hold."""
+        features, pull = self.task.features, screen.pull_on(self.task.features)
+        for _ in range(_SCREENED_STEPS):
+            weights = self.trail[-1].weights
+            if (distance := screen.distance(features, weights)) > _HOPEFUL_RADII * screen.radius:
+                break
+            sums = _measure(self.probe(screening=False), screen.near)
+            turns_above = sums.turns_above + screen.turns_above
+            loss = sums.loss + screen.offset - pull @ weights
+            self.advance(sums._replace(loss=loss, gradient=sums.gradient - pull, turns_above=turns_above))
+            if self.result is not None:
+                # The middle of equally good intercepts is known only if both ends are.
+                return distance + (max(sums.room_above, sums.room_below) if turns_above == self.cities.count else 0)
+        return math.inf
 
     def advance(self, sums: _Sums) -> None:
         """Halve the last step if it overshot; otherwise finish, or take a Newton step."""
@@ -170,12 +223,12 @@ class _Descent:
         self.result = LinearFit(held_out, features, coefficients, *figures)
 
 
-def _measure_all(probes: Sequence[_Probe], block: Block) -> list[_Sums]:
-    return [_measure(probe, block) for probe in probes]
+def _measure_all(probes: Sequence[_Probe], block: Block) -> list[_Findings]:
+    return [(_measure(probe, block), probe.origin and Screen.of(probe.origin, block)) for probe in probes]
 
 
-def _merge_all(left: list[_Sums], right: list[_Sums]) -> list[_Sums]:
-    return list(map(_Sums.merge, left, right))
+def _merge_all(left: list[_Findings], right: list[_Findings]) -> list[_Findings]:
+    return [(sums.merge(more), screen and screen.merge(other)) for (sums, screen), (more, other) in zip(left, right)]
 
 
 def _measure(probe: _Probe, block: Block) -> _Sums:

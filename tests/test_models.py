@@ -13,7 +13,10 @@ from ledgerlens.jobs import JOBS
 from ledgerlens.models import kernel as kernel_models
 from ledgerlens.models import scoring, studies
 from ledgerlens.models.least_squares import Lasso, Ridge
+from ledgerlens.models.screening import Origin, Screen
+from ledgerlens.models.selection import elimination_paths
 from ledgerlens.models.svr import LinearSvr
+from ledgerlens.models.training import Block, FitTask, Moments
 from ledgerlens.operators.market.features import Scale, TrainingTable
 from ledgerlens.plans import modelling
 from ledgerlens.plans.market import Market
@@ -70,12 +73,12 @@ def cities(request):
 
 @pytest.fixture
 def table_of(spark):
-    def build(features, revenue) -> TrainingTable:
+    def build(features, revenue, partitions: int = 3) -> TrainingTable:
         features = np.asarray(features, dtype=float)
         rows = [(f"{i:05}", x.tolist(), float(y), i + 1) for i, (x, y) in enumerate(zip(features, revenue))]
         columns = "city STRING, features ARRAY<DOUBLE>, revenue DOUBLE, line BIGINT"
         scales = [Scale(f"s{j:02}", 0.0, 1.0) for j in range(features.shape[1])]
-        return TrainingTable(scales, spark.createDataFrame(rows, columns).coalesce(3), len(rows))
+        return TrainingTable(scales, spark.createDataFrame(rows, columns).coalesce(partitions), len(rows))
 
     return build
 
@@ -194,6 +197,90 @@ def test_landmarks_are_added_until_an_interaction_is_fitted_like_the_exact_model
         studies.compare_models(table)
 
 
+def test_narrow_kernel_outgrows_the_dense_solver_and_still_meets_its_bound_in_every_fold(table_of, monkeypatch):
+    monkeypatch.setattr(kernel_models, "DENSE_LANDMARKS", 300)
+    chance = np.random.default_rng(5)
+    features = chance.uniform(-0.5, 0.5, (900, 4))
+    features[::3] = features[0]
+    cities = Cities.of(table_of(features, 3 * np.sin(15 * features).sum(axis=1) + chance.normal(0, 0.3, 900)))
+    with studies.training_data(cities.table).cached() as data:
+        fits = kernel_models.fit_kernel_svr(cities.table, data, LinearSvr(), [0, 2], gamma=40, landmarks=300)
+    kernel = brute_force.gaussian_kernel(features * (4 * 40) ** 0.5)
+    for fold, fit in fits.items():
+        others, scored = cities.folds != fold, (cities.folds == fold) | (fold == 0)
+        weights, intercept = brute_force.kernel_svr(kernel[others][:, others], cities.revenue[others])
+        exact, predicted = kernel[:, others] @ weights + intercept, fit.predict(features)
+        assert len(fit.landmarks) > 300 and np.sqrt(np.mean((predicted - exact) ** 2)) <= 0.01 * exact.std() + 0.005
+        assert fit.r2 == pytest.approx(brute_force.r2(cities.revenue[scored], predicted[scored]))
+
+
+def test_fit_that_needs_over_four_thousand_landmarks_meets_its_bound(table_of):
+    chance = np.random.default_rng(7)
+    features, revenue = chance.uniform(-0.5, 0.5, (4500, 8)), chance.normal(size=4500)
+    table = table_of(features, revenue, partitions=8)
+    with studies.training_data(table).cached() as data:
+        (fit,) = kernel_models.fit_kernel_svr(table, data, LinearSvr(), gamma=30, landmarks=4096).values()
+    kernel = brute_force.gaussian_kernel(features * (8 * 30) ** 0.5)
+    weights, intercept = brute_force.kernel_svr(kernel, revenue)
+    exact = kernel @ weights + intercept
+    assert len(fit.landmarks) > 4096
+    assert np.sqrt(np.mean((fit.predict(features) - exact) ** 2)) <= 0.005 + 0.025 * exact.std()
+
+
+@pytest.mark.parametrize("case", ["a third are one city", "revenue in millions", "nearly equal revenues", "two cities"])
+def test_both_kernel_solvers_agree_on_awkward_cities(table_of, monkeypatch, case):
+    table = table_of(*_awkward_cities()[case], partitions=1)
+    dense = np.array([row.predicted for row in scoring.kernel_predictions(table, LinearSvr()).collect()])
+    monkeypatch.setattr(kernel_models, "DENSE_LANDMARKS", 0)
+    free = np.array([row.predicted for row in scoring.kernel_predictions(table, LinearSvr()).collect()])
+    assert np.sqrt(np.mean((free - dense) ** 2)) <= 0.005 + 0.025 * dense.std()
+
+
+def elimination_and_passes(table: TrainingTable, near_cities: int, down_to: int):
+    passes = []
+    with studies.training_data(table).cached() as data:
+        summarize = data.summarize
+        data.summarize = lambda *how: passes.append(how) or summarize(*how)
+        (path,) = elimination_paths(LinearSvr(near_cities=near_cities), data, down_to)
+    return path, len(passes)
+
+
+def test_screening_saves_most_passes_and_changes_no_fit(many):
+    (plain, all_passes), (screened, passes) = (elimination_and_passes(many.table, near, 80) for near in (0, 64))
+    assert [fit.features for fit in screened] == [fit.features for fit in plain]
+    assert [fit.objective for fit in screened] == pytest.approx([fit.objective for fit in plain], rel=1e-8)
+    assert passes < all_passes / 3 and max(len(fit.screen.margins) for fit in screened[1:]) == 64
+
+
+@pytest.mark.parametrize("case", _awkward_cities())
+def test_refits_stay_optimal_under_a_screen_that_keeps_hardly_any_city(table_of, case):
+    features, revenue = _awkward_cities()[case]
+    for fit in elimination_and_passes(table_of(features, revenue, partitions=1), 12, 1)[0]:
+        own = features[:, list(fit.features)]
+        objective, errors = partial(brute_force.svr_objective, own, revenue), revenue - own @ fit.coefficients
+        assert fit.objective == pytest.approx(objective(fit.coefficients, fit.intercept), rel=1e-9, abs=1e-12)
+        assert fit.objective <= objective(*brute_force.linear_svr(own, revenue)) * (1 + 1e-7)
+        assert fit.intercept == pytest.approx(np.median([errors - 0.2, errors + 0.2]), rel=1e-6, abs=1e-6)
+
+
+def test_no_city_that_is_set_aside_changes_side_within_the_radius():
+    chance = np.random.default_rng(6)
+    features, revenue = chance.standard_t(2, (500, 3)), chance.normal(size=500)
+    moments = Moments.of(np.column_stack([features, revenue]))
+    origin = Origin.at(np.zeros(4), FitTask(0, (0, 1, 2)), moments, epsilon=0.2, most_kept=100)
+    halves = (Block(np.ones(250), features[part::2], revenue[part::2]) for part in range(2))
+    screen = Screen.merge(*(Screen.of(origin, half) for half in halves))
+
+    def loss(cities: Block, weights: np.ndarray) -> float:
+        errors = cities.revenue - moments.mean[-1] - (cities.features - moments.mean[:-1]) @ weights[:-1] - weights[-1]
+        return np.maximum(np.abs(errors) - 0.2, 0).sum()
+
+    for direction in chance.normal(size=(200, 4)):
+        weights = direction * screen.radius / screen.distance((0, 1, 2), direction)
+        reduced = loss(screen.near, weights) + screen.offset - screen.pull @ weights
+        assert reduced == pytest.approx(loss(Block(None, features, revenue), weights), rel=1e-12)
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_elimination_drops_the_weakest_feature_each_time(cities, model):
     estimator, solve = MODELS[model]
