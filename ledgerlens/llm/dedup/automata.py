@@ -8,7 +8,7 @@ finds all occurrences by comparing the words themselves.
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,11 +28,11 @@ from ledgerlens.operators.sizing import shuffle_partitions
 from ledgerlens.sources.storage import materialize
 
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, text string"
-# A state looks through its transitions one by one, so words are spelled as a few digits of so many bits.
-_DIGIT_BITS = 4
+# A state looks through its transitions one by one, so a word is spelled as two symbols from a small alphabet.
+_SYMBOLS = 2
 
 
-def without_repeated_phrases(docs: DataFrame, width: int = 13, shard_windows: int = 1 << 16) -> DataFrame:
+def without_repeated_phrases(docs: DataFrame, width: int = 13, shard_windows: int = 1 << 17) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` of words, and the ``text`` left.
 
     Words lie between ASCII white space and compare exactly. One is removed, with the white space after it, if a
@@ -43,7 +43,7 @@ def without_repeated_phrases(docs: DataFrame, width: int = 13, shard_windows: in
     without an id are left out. An id must name one text; a repeated row takes nothing from itself, and is returned as
     often as it came. An automaton serves documents with about ``shard_windows`` suspect windows in all.
 
-    No word is ever removed wrongly. A repeat can be missed only if two different windows share a 64-bit fingerprint.
+    No word is ever removed wrongly. A repeat can be missed only through a hash collision.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")
@@ -54,14 +54,14 @@ def without_repeated_phrases(docs: DataFrame, width: int = 13, shard_windows: in
         shards = tasks * max(math.ceil(windows.count() / shard_windows / tasks), 1)
         shard = f"pmod(xxhash64(doc_id), {shards}) AS shard"
         wanted = work.store(sieve(windows, passages, ["fingerprint"]).selectExpr("fingerprint", shard).distinct())
-        dealt = lookup_join(wanted, passages, ["fingerprint"], spread_by=["shard"])
-        arranged = (
-            dealt.selectExpr("shard", "false AS is_document", "first_id AS doc_id", "passage AS text")
-            .union(texts.selectExpr(shard, "true", "doc_id", "text"))
-            .repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
-            .sortWithinPartitions("shard", "is_document")
-        )
-        return materialize(map_runs(arranged, "shard", _clean_shard, _RESULT))
+        dealt = materialize(lookup_join(wanted, passages, ["fingerprint"], spread_by=["shard"]).drop("fingerprint"))
+    arranged = (
+        dealt.selectExpr("shard", "false AS is_document", "first_id AS doc_id", "passage AS text")
+        .union(texts.selectExpr(shard, "true", "doc_id", "text"))
+        .repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
+        .sortWithinPartitions("shard", "is_document")
+    )
+    return map_runs(arranged, "shard", _clean_shard, _RESULT)
 
 
 class PhraseAutomaton:
@@ -70,27 +70,24 @@ class PhraseAutomaton:
     def __init__(self, passages: pa.Array):
         words, self._lengths = split_words(passages)
         self._vocabulary = words.unique()
-        self._digits = max(math.ceil(len(self._vocabulary).bit_length() / _DIGIT_BITS), 1)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        spelled, bounds = self._spell(words), (offsets_of(self._lengths) * self._digits).tolist()
-        for number, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+        spelled, bounds = self._spell(words), (offsets_of(self._lengths) * _SYMBOLS).tolist()
+        for number, (start, stop) in enumerate(pairwise(bounds)):
             self._automaton.add_word(spelled[start:stop], number)
         self._automaton.make_automaton()
 
     def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each occurrence, overlapping ones too: the passage's number, its first word and the one after its last."""
+        """For each occurrence, overlapping ones too: the passage's number, and where its words start and end."""
         matches = self._automaton.iter(self._spell(words)) if len(self._automaton) else ()
-        last_digits, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        ends = (last_digits + 1) // self._digits
+        last_symbols, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        ends = (last_symbols + 1) // _SYMBOLS
         return numbers, ends - self._lengths[numbers], ends
 
     def _spell(self, words: pa.Array) -> str:
-        """Each word's number in the vocabulary. Leading digits have symbols of their own, so matches align."""
-        numbers = pc.index_in(words, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
-        symbols = np.empty((len(numbers), self._digits), np.uint8)
-        for digit in range(self._digits):
-            symbols[:, digit] = (numbers >> digit * _DIGIT_BITS) % (1 << _DIGIT_BITS) + ord("a" if digit else "A")
-        return symbols.tobytes().decode("ascii")
+        """Each word's number in the vocabulary as two digits. Their symbols differ, so matches align with words."""
+        base = math.isqrt(len(self._vocabulary)) + 1
+        high, low = np.divmod(pc.index_in(words, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy(), base)
+        return np.column_stack([high + 1, low + 1 + base]).astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _clean_shard(shard: int, batches: Batches) -> Columns:

@@ -28,7 +28,7 @@ from ledgerlens.sources.storage import Workspace
 
 # A longer passage is entered in parts of so many windows, so that no row grows with a document.
 _PASSAGE_WINDOWS = 1024
-_WINDOWS = "fingerprint long, doc_id long, start int, n int, before long"
+_WINDOWS = "fingerprint long, doc_id long, start int, n int, before int"
 
 
 class _Windows(NamedTuple):
@@ -104,8 +104,8 @@ def _windows(batches: Batches, width: int) -> Iterator[tuple[pa.RecordBatch, _Wi
         anchors = stretches[: len(fingerprints)].copy()
         for shift in range(1, width - anchor_width + 1):
             np.minimum(anchors, stretches[shift : shift + len(anchors)], out=anchors)
-        columns = anchors[place], fingerprints[place], np.where(start > 0, hashes[place - 1], 0)
-        yield batch, _Windows(owners(sizes), start, *(column.view(np.int64) for column in columns))
+        wide = (column[place].view(np.int64) for column in (anchors, fingerprints))
+        yield batch, _Windows(owners(sizes), start, *wide, np.where(start > 0, hashes[place - 1].astype(np.int32), 0))
 
 
 def _anchors(width: int, batches: Batches) -> Columns:

@@ -46,7 +46,7 @@ def test_texts_full_of_chance_repeats_equal_brute_force(as_on_a_cluster, spark,
 
 def test_copies_edits_and_a_passage_in_a_third_of_the_documents(spark):
     source, notice = prose(1, 300), prose(2, 60)
-    texts = [f"{prose(seed, 30)} {notice if seed % 3 == 0 else ''}\n{prose(-seed - 999, 20)}" for seed in range(10, 160)]
+    texts = [f"{prose(n, 30)} {notice if n % 3 == 0 else ''}\n{prose(n + 999, 20)}" for n in range(10, 160)]
     texts += [edited(source, seed, seed % 7) for seed in range(40)] + [source.replace(" ", " \r\n"), source.upper()]
     random.Random(0).shuffle(texts)
     assert_equals_brute_force(spark, list(enumerate(texts)), shard_windows=500)
