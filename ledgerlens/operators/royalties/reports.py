@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_start
@@ -11,6 +11,7 @@ from ledgerlens.functions.money import MONEY, money, recoupable_cost
 from ledgerlens.operators.royalties.accrual import AMOUNTS
 from ledgerlens.operators.royalties.ledger import ACCOUNT
 from ledgerlens.operators.royalties.sales import drop_zero
+from ledgerlens.session import observed
 
 ACCOUNT_MONTH = (*ACCOUNT, "sale_month")
 SUMMARY_KEY = (
@@ -74,14 +75,18 @@ class ControlTotals:
 
     def counting(self, name: str, report: DataFrame) -> DataFrame:
         """The report, to be written as it is. In a job's last stage, a task that runs again counts only once."""
-        column = self._columns[name]
-        total = money(f"coalesce(sum({column}), 0)" if column else "NULL")
         self._observations[name] = Observation()
-        figures = exprs("count(*) AS row_count", f"string({total}) AS control_total")
-        return report.observe(self._observations[name], *figures)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """A row per report. All must have been written."""
-        rows = [{"report": name} | self._observations[name].get for name in self._columns]
+        return report.observe(self._observations[name], *self._figures(name))
+
+    def table(self, spark: SparkSession, written: Mapping[str, DataFrame]) -> DataFrame:
+        """A row per report. One that has been ``written`` is read again only if Spark has lost its counts."""
+        rows = []
+        for name in self._columns:
+            figures = observed(self._observations[name]) or written[name].agg(*self._figures(name)).first().asDict()
+            rows.append({"report": name} | figures)
         columns = f"report: string, row_count: bigint, control_total: {MONEY}"
         return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))
+
+    def _figures(self, name: str) -> list[Column]:
+        total = money(f"coalesce(sum({self._columns[name]}), 0)" if self._columns[name] else "NULL")
+        return exprs("count(*) AS row_count", f"string({total}) AS control_total")

@@ -15,6 +15,7 @@ from ledgerlens.functions.expressions import array_of, exprs, labels_met, litera
 from ledgerlens.functions.money import recoupable_cost
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.royalties.sales import union_feeds
+from ledgerlens.session import observed
 from ledgerlens.sources import schemas
 from ledgerlens.sources.feeds import FEEDS
 from ledgerlens.sources.schemas import TableSchema
@@ -124,7 +125,7 @@ class Delivery:
         tabs = None if wanted is None else {(sheet.file_kind, sheet.name) for sheet in wanted}
         pieces, seen = _validated(unpack_workbooks(files, tabs, declared_epochs), required), Observation()
         self._pieces = materialize(pieces.observe(seen, *exprs("count_if(date1904 AND tab IS NULL) AS from_1904")))
-        if not declared_epochs and (count := seen.get["from_1904"]):
+        if not declared_epochs and (count := (observed(seen) or {}).get("from_1904")):
             _log.warning("%d workbooks count dates from 1904, so theirs come out four years early", count)
         self.accepted = self._pieces.where("status = 'ok'")
         self._files = self._pieces.where("tab IS NULL").drop("epoch", "tabs", "tab", "chunk")

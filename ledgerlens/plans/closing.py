@@ -43,6 +43,7 @@ class Close:
     def __init__(self, outputs: Outputs, policy: RoyaltyPolicy):
         self._outputs, self._policy = outputs, policy
         self._totals = reports.ControlTotals(CONTROL_COLUMNS)
+        self._written: dict[str, DataFrame] = {}
 
     def audit_sales(self, sales: DataFrame, catalogue: DataFrame) -> None:
         sold = materialize(catalogue_audits.films_sold(sales))
@@ -69,7 +70,8 @@ class Close:
 
     def finish(self) -> None:
         """Write ``control_totals``, for which no report is read again."""
-        self.attach(control_totals=self._totals.table(self._outputs.spark))
+        self.attach(control_totals=self._totals.table(self._outputs.spark, self._written))
 
     def _write(self, **named: DataFrame) -> None:
-        self._outputs.write_all(**{name: self._totals.counting(name, report) for name, report in named.items()})
+        counted = {name: self._totals.counting(name, report) for name, report in named.items()}
+        self._written.update(self._outputs.write_all(**counted))

@@ -1,6 +1,7 @@
 """Setting up a session, and running independent Spark actions side by side."""
 
 import threading
+import time
 import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +12,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 # No result depends on these; jobs run in any session.
 RECOMMENDED_SETTINGS = {
@@ -59,6 +60,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def observed(observation: Observation, patience: float = 60) -> dict[str, Any] | None:
+    """The metrics of an action that has ended, or None if they have not come within so many seconds.
+
+    Spark hands them over as an event, and an overloaded driver drops events. Waiting without a limit could hang.
+    """
+    deadline = time.monotonic() + patience
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.01)
+    return observation.get
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not it is installed on the executors."""
     with _SHIPPING:

@@ -1,6 +1,7 @@
 """Reports are replaced together or not at all, wherever a run stops. The failures are made up for the tests."""
 
 from contextlib import suppress
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -79,15 +80,20 @@ def test_report_can_be_computed_from_its_predecessor_on_any_store(spark, mounted
     assert_same_rows(publish(spark, mounted, "totals", first.selectExpr("sum(id)")), [(3,)])
 
 
-def test_control_totals_cost_no_second_look_at_a_report(spark):
-    totals, outputs = reports.ControlTotals({"large": "amount", "none": "amount", "ids": None}), Outputs(spark)
+@pytest.mark.parametrize("lost", [False, True])
+def test_control_totals_cost_a_second_look_only_if_the_counts_were_lost(spark, monkeypatch, lost):
+    totals = reports.ControlTotals({"large": "amount", "none": "amount", "ids": None})
     amounts = spark.range(1000).selectExpr("IF(id > 0, CAST('1e28' AS DECIMAL(38,6)) + 0.000001, NULL) AS amount")
-    for name, rows in {"large": amounts, "none": amounts.where("false"), "ids": amounts}.items():
-        outputs.write(name, totals.counting(name, rows))
+    tables = {"large": amounts, "none": amounts.where("false"), "ids": amounts}
+    written = Outputs(spark).write_all(**{name: totals.counting(name, rows) for name, rows in tables.items()})
+    if lost:
+        # These counts never come, since nothing runs what they observe.
+        totals.counting("large", amounts)
+        monkeypatch.setattr(reports, "observed", partial(reports.observed, patience=0.5))
     with measured(spark) as work:
-        found = totals.table(spark).selectExpr("report", "row_count", "string(control_total)").collect()
+        found = totals.table(spark, written).selectExpr("report", "row_count", "string(control_total)").collect()
     assert found == [("large", 1000, f"{999 * 10**28}.000999"), ("none", 0, "0.000000"), ("ids", 1000, None)]
-    assert work.bytes_read == 0
+    assert (work.bytes_read > 0) == lost
 
 
 def test_close_never_opens_the_reports_that_it_has_written(spark, tmp_path, monkeypatch):
