@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
@@ -71,11 +71,13 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int =
     The keys are broadcast as a Bloom filter of at most ``words`` 64-bit words, however many there are.
     The fuller it gets, the more of the other rows pass.
     """
-    code = f"xxhash64({', '.join(keys)})"
-    word = f"pmod(shiftright({code}, 12), {words})"
-    bits = f"(shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(shiftright({code}, 6) & 63)))"
-    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "left_semi")
+    return rows.join(*_bloom_filter(wanted, keys, words), "left_semi")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """What a :func:`sieve` of the stored ``wanted`` lets pass, and all other rows. No row moves."""
+    bloom = _bloom_filter(wanted, keys, SIEVE_WORDS)
+    return rows.join(*bloom, "left_semi"), rows.join(*bloom, "left_anti")
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -86,3 +88,12 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     share = (2 * size + 100) / max(rows.count(), 1)
     lot = F.expr(f"shiftrightunsigned(xxhash64('sample', {key}), 11) / {float(1 << 53)}D")
     return rows.where(lot < share).orderBy(lot).limit(size)
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """The filter as a table of at most ``words`` rows, and the condition on which a row passes it."""
+    code = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({code}, 12), {words})")
+    bits = F.expr(f"shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(shiftright({code}, 6) & 63))")
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(bloom), (word == bloom["_word"]) & (bits.bitwiseAND(F.bitwise_not(bloom["_bits"])) == 0)

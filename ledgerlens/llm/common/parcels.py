@@ -1,23 +1,33 @@
-"""Arrays packed into one compressed value.
+"""Many small records in one row.
 
 A shuffle spends some twenty bytes and a few microseconds on every row. Operators that move one small record
-per word or suffix therefore send one parcel per batch and destination instead.
+per word or suffix therefore send one parcel per batch and destination instead, through an ordinary repartition.
+The more destinations there are, the smaller parcels get; at worst each is one record, and costs what its row would.
 """
 
+import math
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_groups
+from ledgerlens.llm.common.arrays import offsets_of, ranges, run_offsets, sort_order
+from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_groups, map_runs, string_bytes
+
+PARCELS = "address long, parcel binary"
 
 # Per array: its NumPy type code, the bytes kept of each element, and its length.
 _HEADER = struct.Struct("<cBI")
 # The fastest level, but with matches as short as the common words of a text.
 _COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, min_match=5, hash_log=15)
 _STRIPES = 64
+# Compressing fewer records than this takes longer than shuffling them, and saves next to nothing.
+_FEWEST_TO_COMPRESS = 64
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -44,6 +54,74 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     return arrays
 
 
+@dataclass(frozen=True)
+class Records:
+    """A kind of record: the ``types`` of its columns, and how to compress a run of them."""
+
+    types: Sequence[DTypeLike]
+    encode: Callable[..., bytes] = pack
+    decode: Callable[[bytes], Sequence[np.ndarray]] = unpack
+
+    def to_parcels(self, addresses: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The columns of ``PARCELS``, with one row per address."""
+        if (addresses[1:] < addresses[:-1]).any():
+            order = sort_order(addresses)
+            addresses, *columns = (column.take(order) for column in (addresses, *columns))
+        bounds = run_offsets(addresses)
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        small = sizes < _FEWEST_TO_COMPRESS
+        parts = map(slice, starts[~small], bounds[1:][~small])
+        compressed = pa.array([self.encode(*(own[part] for own in columns)) for part in parts], pa.binary())
+        rows = ranges(starts[small], sizes[small])
+        plain = np.zeros(len(rows), self._plain)
+        for name, column in zip(self._plain.names[1:], columns, strict=True):
+            plain[name] = column[rows]
+        offsets = (offsets_of(sizes[small]) * plain.itemsize).astype(np.int32)
+        uncompressed = pa.Array.from_buffers(pa.binary(), small.sum(), [None, *map(pa.py_buffer, (offsets, plain))])
+        return addresses[np.append(starts[~small], starts[small])], pa.concat_arrays([compressed, uncompressed])
+
+    def of_parcels(self, parcels: Iterable[pa.Array], size: float = math.inf) -> Iterator[list[np.ndarray]]:
+        """The records in some columns of parcels, about ``size`` at a time."""
+        return gathered((part for column in parcels for part in self._opened(column)), size)
+
+    def _opened(self, parcels: pa.Array) -> Iterator[Sequence[np.ndarray]]:
+        data, offsets = string_bytes(parcels)
+        is_plain = data[offsets[:-1]] == 0
+        yield from (self.decode(parcels[place].as_py()) for place in np.flatnonzero(~is_plain))
+        if is_plain.any():
+            plain = string_bytes(parcels.filter(is_plain))[0].view(self._plain)
+            yield [plain[name] for name in self._plain.names[1:]]
+
+    @property
+    def _plain(self) -> np.dtype:
+        """An uncompressed record starts with a zero byte, as nothing packed does."""
+        return np.dtype([(f"f{place}", kind) for place, kind in enumerate([np.uint8, *self.types])])
+
+
+def map_addressed(parcels: DataFrame, function: Callable[[int, Batches], Columns], schema: str) -> DataFrame:
+    """Call ``function(address, batches)`` once per address, with all its rows."""
+    return map_runs(parcels.repartition("address").sortWithinPartitions("address"), "address", function, schema)
+
+
+def gathered(parts: Iterable[Sequence[np.ndarray]], size: float = math.inf) -> Iterator[list[np.ndarray]]:
+    """Join the columns of consecutive parts until they have ``size`` records."""
+    waiting, length = [], 0
+
+    def joined() -> list[np.ndarray]:
+        columns = [np.concatenate(column) for column in zip(*waiting)]
+        waiting.clear()
+        return columns
+
+    for part in parts:
+        waiting.append(part)
+        length += len(part[0])
+        if length >= size:
+            length = 0
+            yield joined()
+    if waiting:
+        yield joined()
+
+
 def total_counts(rows: DataFrame, count: Callable[[Batches, np.ndarray], None], cells: int) -> np.ndarray:
     """Let every task ``count`` into an array of ``cells`` zeros, and return the sum of those arrays.
 

@@ -1,6 +1,7 @@
 """From links between similar items to their groups, without a row per link ever leaving a task."""
 
 from collections.abc import Sequence
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,20 +21,30 @@ def with_representatives(items: DataFrame, id_column: str, content: Sequence[str
     return with_totals(items, content, id_column, representative=("min", id_column), copies=("sum", "1"))
 
 
-def summarise_links(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
-    """``LINK_SUMMARY`` columns for the links between the items at ``left`` and ``right``, each given once."""
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    roots = np.arange(len(ids))
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    smallest = ids.copy()
-    np.minimum.at(smallest, roots, ids)
-    linked = links > 0
-    return ids[linked], links[linked].astype(np.int64), smallest[roots[linked]]
+class LinkTally:
+    """The links among some items, taken in part by part and kept as two numbers per item."""
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray):
+        self._ids, self._copies = ids, copies
+        self._links, self._roots = np.zeros(len(ids)), np.arange(len(ids))
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> Self:
+        """Take in the links between the items at ``left`` and ``right``. Each must be given once."""
+        roots = self._roots
+        self._links += np.bincount(left, self._copies[right], len(roots))
+        self._links += np.bincount(right, self._copies[left], len(roots))
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(roots, roots[roots]):
+                roots[:] = roots[roots]
+        return self
+
+    def summary(self) -> tuple:
+        """The columns of ``LINK_SUMMARY``."""
+        smallest, linked = self._ids.copy(), self._links > 0
+        np.minimum.at(smallest, self._roots, self._ids)
+        return self._ids[linked], self._links[linked].astype(np.int64), smallest[self._roots[linked]]
 
 
 def with_components(members: DataFrame, id_column: str, summaries: DataFrame, work: Workspace) -> DataFrame:

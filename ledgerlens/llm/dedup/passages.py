@@ -6,21 +6,23 @@ corpus has reaches its shard once per 4 MB or so of input, not once per document
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs, in_order, so_far
-from ledgerlens.llm.common.arrays import run_heads, run_offsets, sort_order
-from ledgerlens.llm.common.batches import Batches, Columns, map_batches, slices
+from ledgerlens.llm.common.arrays import run_heads, run_offsets, runs, sort_order
+from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_runs, slices
 from ledgerlens.llm.common.documents import identified_texts
 from ledgerlens.llm.common.groups import workspace
-from ledgerlens.llm.common.parcels import pack, total_counts, unpack
-from ledgerlens.llm.common.routes import FAN_OUT, PARCELS, Route, addressed, gathered
+from ledgerlens.llm.common.parcels import PARCELS, gathered, pack, total_counts, unpack
 from ledgerlens.llm.dedup.suffix_index import LEVELS, Layout, StoredIndex
 from ledgerlens.llm.dedup.suffix_levels import SuffixLevels
 from ledgerlens.llm.dedup.suffixes import SuffixShape
@@ -41,7 +43,6 @@ def repeated_spans(
     expected_bytes: int = 0,
     shard_bytes: int = 4 << 20,
     batch_suffixes: int = 1 << 15,
-    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of each maximal run of repeated bytes, counted in UTF-8.
 
@@ -53,7 +54,6 @@ def repeated_spans(
     without their texts. If it brings smaller ids, it also returns the spans that earlier documents now lose.
     A task holds the suffixes of ``shard_bytes`` of text, in about seven times as much memory, and takes in
     ``batch_suffixes`` at a time. For an index that will grow, give its final size as ``expected_bytes``.
-    Suffixes reach more shards than ``fan_out`` through relays.
     """
     if min_length < 2:
         raise ValueError(f"min_length must be at least 2, not {min_length}")
@@ -62,18 +62,15 @@ def repeated_spans(
     layout = index and index.layout() or _plan(texts, min_length, expected_bytes, shard_bytes)
     if layout.length != min_length:
         raise ValueError(f"the index is for repeats of {layout.length} bytes, not {min_length}")
-    shape = SuffixShape(min_length)
-    route = Route(layout.shards, fan_out, shape.pack, shape.unpack)
-    deal = partial(_deal, spark.sparkContext.broadcast(layout), route)
+    deal = partial(_deal, spark.sparkContext.broadcast(layout))
     # In a fixed order, a retried task settles the same copies as the one whose parcels others have read.
-    parcels = map_batches(texts.sortWithinPartitions("doc_id"), deal, PARCELS)
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), deal, PARCELS).selectExpr("*", "int(NULL) AS level")
     if index:
-        arranged = route.deliver(parcels, index.levels())
-    else:
-        arranged = route.deliver(parcels).selectExpr("*", "int(NULL) AS level")
-    scan = partial(_scan_shards, shape, batch_suffixes, index is not None)
+        parcels = parcels.unionByName(index.levels())
+    arranged = parcels.repartition("address").sortWithinPartitions("address", F.asc_nulls_last("level"))
+    scan = partial(_scan_shard, SuffixShape(min_length), batch_suffixes, index is not None)
     with workspace(spark) as work:
-        results = work.store(map_batches(arranged, scan, f"{_FINDINGS}, {LEVELS}"))
+        results = work.store(map_runs(arranged, "address", scan, f"{_FINDINGS}, {LEVELS}"))
         spans = materialize(_merged(_with_echoes(results.where("doc_id IS NOT NULL"))))
         if index:
             index.add(layout, results.where("parcel IS NOT NULL").select("address", "parcel", "level"))
@@ -92,7 +89,7 @@ def _plan(texts: DataFrame, length: int, expected_bytes: int, shard_bytes: int)
     return Layout(length, shards, np.packbits(counts > np.quantile(counts, 1 - _CROWDED_SHARE)).tobytes())
 
 
-def _deal(shared_layout: Broadcast, route: Route, batches: Batches) -> Columns:
+def _deal(shared_layout: Broadcast, batches: Batches) -> Columns:
     """Send suffixes to their shards. What is settled already travels along under negative addresses."""
     length, shards, crowded = shared_layout.value
     shape, crowded = SuffixShape(length), np.unpackbits(np.frombuffer(crowded, np.uint8))
@@ -100,7 +97,7 @@ def _deal(shared_layout: Broadcast, route: Route, batches: Batches) -> Columns:
     for entries, keys in gathered(sampled, _SUFFIXES_AT_ONCE):
         distinct, findings = _settle_copies(entries, keys, shape)
         yield [-1 - int(keys.sum() >> 2)], [pack(*findings)]
-        yield route.send(((keys[distinct] >> 32) % shards).view(np.int64), entries.take(distinct))
+        yield shape.records.to_parcels(((keys[distinct] >> 32) % shards).view(np.int64), entries.take(distinct))
 
 
 def _settle_copies(entries: np.ndarray, keys: np.ndarray, shape: SuffixShape) -> tuple[np.ndarray, list]:
@@ -124,26 +121,29 @@ def _findings(entries: np.ndarray, shape: SuffixShape, originals: np.ndarray | i
     return [entries["doc_id"], entries["position"], *shape.covered_bytes(entries), originals]
 
 
-def _scan_shards(shape: SuffixShape, batch_suffixes: int, keep_levels: bool, batches: Batches) -> Columns:
+def _scan_shard(shape: SuffixShape, batch_suffixes: int, keep_levels: bool, shard: int, batches: Batches) -> Columns:
     def as_rows(findings: list[np.ndarray]) -> list:
         return [*findings, *[pa.nulls(len(findings[0]))] * 3]
 
-    for shard, rows in addressed(batches):
-        if shard < 0:
-            yield from (as_rows(unpack(parcel)) for _, parcel, _ in rows)
-            continue
-        family = SuffixLevels(shape)
-        for is_new, group in groupby(rows, key=lambda row: row[2] is None):
-            unpacked = (shape.unpack(parcel) for _, parcel, _ in group)
-            if is_new:
-                for _, entries in gathered(unpacked, batch_suffixes):
-                    yield as_rows(_findings(family.add(entries), shape))
-            else:
-                for _, entries in unpacked:
-                    family.restore(entries)
-        if keep_levels:
-            for number, (entries, _) in enumerate(family.levels[family.untouched :], family.untouched):
-                yield *[[None]] * 5, [shard], [shape.pack(np.full(len(entries), shard), entries)], [number]
+    def by_origin(batch: pa.RecordBatch) -> Iterator[tuple[bool, pa.Array]]:
+        is_new = batch["level"].is_null().to_numpy(zero_copy_only=False)
+        return ((is_new[run.start], batch["parcel"][run]) for run in runs(is_new))
+
+    if shard < 0:
+        yield from (as_rows(unpack(parcel.as_py())) for batch in batches for parcel in batch["parcel"])
+        return
+    family = SuffixLevels(shape)
+    for is_new, group in groupby((part for batch in batches for part in by_origin(batch)), itemgetter(0)):
+        parcels = map(itemgetter(1), group)
+        if is_new:
+            for (entries,) in shape.records.of_parcels(parcels, batch_suffixes):
+                yield as_rows(_findings(family.add(entries), shape))
+        else:
+            for level in chain.from_iterable(parcels):
+                family.restore(*shape.unpack(level.as_py()))
+    if keep_levels:
+        for number, (entries, _) in enumerate(family.levels[family.untouched :], family.untouched):
+            yield *[[None]] * 5, [shard], [shape.pack(entries)], [number]
 
 
 def _with_echoes(findings: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.batches import Batches, Columns, map_batches, slices
 from ledgerlens.llm.common.documents import DOC_ID, identified_texts
+from ledgerlens.llm.common.groups import sift
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per row with an id: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     A null text is an empty one. A span may end within a character, so ``kept`` need not be valid UTF-8.
+    A repeated row is returned as often as it came.
     """
     texts = identified_texts(docs).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
     cut = _cut(texts, spans, b"".join)
@@ -24,6 +26,7 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The rows with an id, with the spans cut from ``text``, and ``n_chars``, if there is one, following it.
 
     Characters that a span touches go whole. A row of which nothing is left goes; one without spans stays.
+    Repeated rows are cut alike.
     """
     rest = F.struct("*").dropFields("text").alias("rest")
     rows = docs.where("doc_id IS NOT NULL").select(*exprs(DOC_ID, "text"), rest)
@@ -40,7 +43,10 @@ def _whole_characters(parts: Iterable[bytes]) -> bytes:
 
 
 def _cut(texts: DataFrame, spans: DataFrame, join: Callable[[Iterable[bytes]], bytes]) -> DataFrame:
-    """Replace ``text`` by ``n_spans`` and ``kept``. SQL's substring would copy a text once for every span."""
+    """Replace ``text`` by ``n_spans`` and ``kept``. SQL's substring would copy a text once for every span.
+
+    Texts without spans are neither shuffled nor sent to Python.
+    """
 
     def remainder(text: bytes | None, bounds: list[int]) -> bytes | None:
         stretches = zip([0, *bounds[1::2]], [*bounds[::2], None])
@@ -52,6 +58,8 @@ def _cut(texts: DataFrame, spans: DataFrame, join: Callable[[Iterable[bytes]], b
             kept = list(map(remainder, batch["text"].cast("binary").to_pylist(), bounds))
             yield *batch.drop_columns(["text", "bounds"]).columns, [len(own) // 2 for own in bounds], kept
 
+    touched, untouched = sift(texts, spans.selectExpr(DOC_ID), ["doc_id"])
     bounds = F.expr("sort_array(flatten(collect_list(array(start, end)))) AS bounds")
-    joined = texts.join(spans.groupBy("doc_id").agg(bounds), "doc_id", "left")
-    return map_batches(joined, cut, f"{joined.drop('text', 'bounds').schema.toDDL()}, n_spans long, kept binary")
+    joined = touched.join(spans.groupBy("doc_id").agg(bounds), "doc_id", "left")
+    schema = f"{joined.drop('text', 'bounds').schema.toDDL()}, n_spans long, kept binary"
+    return map_batches(joined, cut, schema).union(untouched.selectExpr("* EXCEPT (text)", "0L", "binary(text)"))

@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from ledgerlens.llm.common.arrays import mix, run_offsets
 from ledgerlens.llm.common.batches import string_bytes
-from ledgerlens.llm.common.parcels import pack, unpack
+from ledgerlens.llm.common.parcels import Records, pack, unpack
 
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -94,17 +94,21 @@ class SuffixShape:
         furthest, nearest = _outer_windows(entries["windows"])
         return entries["position"] - furthest, entries["position"] - nearest + self.length
 
-    def pack(self, shards: np.ndarray, entries: np.ndarray) -> bytes:
-        """Entries and their shards as a parcel, with only those bytes of each context that its windows cover."""
+    def pack(self, entries: np.ndarray) -> bytes:
+        """Entries as a parcel, with only those bytes of each context that its windows cover."""
         content = entries["context"][self._in_windows(entries["windows"])]
-        return pack(shards, entries["doc_id"], entries["position"], entries["windows"], content)
+        return pack(entries["doc_id"], entries["position"], entries["windows"], content)
 
-    def unpack(self, parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
-        shards, doc_ids, positions, windows, content = unpack(parcel)
+    def unpack(self, parcel: bytes) -> tuple[np.ndarray]:
+        doc_ids, positions, windows, content = unpack(parcel)
         entries = np.zeros(len(doc_ids), self.entry)
         entries["doc_id"], entries["position"], entries["windows"] = doc_ids, positions, windows
         entries["context"][self._in_windows(windows)] = content
-        return shards, entries
+        return (entries,)
+
+    @property
+    def records(self) -> Records:
+        return Records([self.entry], self.pack, self.unpack)
 
     def _in_windows(self, windows: np.ndarray) -> np.ndarray:
         return self._covered[_outer_windows(windows)]

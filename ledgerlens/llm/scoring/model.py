@@ -6,9 +6,10 @@ to their shards, gets two bytes per word of context back, and interpolates the o
 """
 
 from dataclasses import asdict, dataclass, replace
-from functools import lru_cache, partial
+from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,10 @@ from ledgerlens.functions.expressions import constant
 from ledgerlens.llm.common.arrays import list_sums, mix, run_heads, sort_order
 from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_runs, whole
 from ledgerlens.llm.common.groups import workspace
-from ledgerlens.llm.common.parcels import pack, unpack
-from ledgerlens.llm.common.routes import FAN_OUT, PARCELS, Route, gathered
+from ledgerlens.llm.common.parcels import PARCELS, Records, gathered, map_addressed, pack, unpack
 from ledgerlens.llm.scoring.trie import Smoothing, Trie
 from ledgerlens.llm.scoring.vocabulary import WordCounts, id_streams, number_words, range_of, word_blocks
-from ledgerlens.sources.storage import Workspace, matching_paths, materialize
+from ledgerlens.sources.storage import Folder, Workspace, materialize, task_file_system
 
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 _GRAMS_AT_ONCE = 1 << 19
@@ -31,60 +31,83 @@ _GRAMS_AT_ONCE = 1 << 19
 class NgramSettings:
     """``discount`` is taken from every n-gram's count, and ``unigram_prior`` added to every word's.
 
-    The tokens per shard, and the most parcels that a stream is cut into, decide cost and memory but no score.
+    The tokens per shard decide cost and memory but no score.
     """
 
     order: int = 3
     discount: float = 0.75
     unigram_prior: float = 0.1
     shard_tokens: int = 1 << 19
-    fan_out: int = FAN_OUT
 
     def __post_init__(self):
         if self.order < 2 or not 0 < self.discount < 1 or self.unigram_prior <= 0:
             raise ValueError("order must be at least 2, discount between 0 and 1, and unigram_prior above 0")
 
+    @property
+    def counted(self) -> Records:
+        """An n-gram's words and its count."""
+        return Records([np.int64] * (self.order + 1))
+
+    @property
+    def questions(self) -> Records:
+        """A stream, a place among its distinct n-grams, and the words of that one."""
+        return Records([np.int64, np.int32, *[np.int64] * self.order])
+
+    @property
+    def answers(self) -> Records:
+        """That place, and two codes for each word but the first."""
+        return Records([np.int32, *[np.uint8] * 2 * (self.order - 1)])
+
 
 @dataclass(frozen=True)
 class NgramModel:
     """Where a model lies, and the little that every task needs to know of it.
 
-    ``shard_words`` has the first word of each shard. ``successors`` counts the distinct words after each of
-    the first ids, those that may be spread over several shards; there are at most as many as shards.
+    ``successors`` counts the distinct words after each of the first ids: those with more tokens than a shard holds.
     """
 
     folder: str
     settings: NgramSettings
     words: WordCounts
-    shard_words: np.ndarray
     successors: np.ndarray
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
         """A model that :func:`train_model` wrote."""
         *settings, successors = spark.read.parquet(f"{folder}/settings").first()
-        return replace(_laid_out(spark, folder, NgramSettings(*settings)), successors=np.array(successors))
+        laid_out = _laid_out(spark, _reachable(spark, folder), NgramSettings(*settings))
+        return replace(laid_out, successors=np.array(successors))
 
-    @property
+    @cached_property
     def smoothing(self) -> Smoothing:
         return Smoothing(self.settings.discount, self.words.tokens)
 
     @property
-    def route(self) -> Route:
-        return Route(len(self.shard_words), self.settings.fan_out)
+    def shards(self) -> int:
+        return -(-self.words.tokens // self.settings.shard_tokens)
 
     def shard_file(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard // 1000}/{shard}.arrow"
 
     def shards_of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The shard of each n-gram that starts with these words. Unknown words go anywhere."""
-        starts, widths = np.unique(self.shard_words, return_counts=True)
-        lasts = np.append(len(self.shard_words), np.cumsum(widths)) - 1
-        starts, widths = np.append(0, starts), np.append(len(self.shard_words), widths)
-        place = range_of(starts, first)
-        shards, spread = lasts[place], np.flatnonzero((first == starts[place]) & (widths[place] > 1))
-        shards[spread] -= (mix(second[spread]) >> 1).view(np.int64) % widths[place[spread]]
-        return shards
+        """The shard of each n-gram that starts with these words. Unknown words go anywhere.
+
+        Shards are even stretches of all tokens sorted by id, so this is arithmetic, without a table of the shards.
+        """
+        (origins, spans), classes = self._stretches, range_of(self.words.first_ids, first)
+        places, spread = origins[classes] + first * spans[classes], np.flatnonzero(first < len(self.successors))
+        places[spread] += (mix(second[spread]) >> 1).view(np.int64) % spans[classes[spread]]
+        return places // self.settings.shard_tokens
+
+    @cached_property
+    def spread_weights(self) -> np.ndarray:
+        """The smoothing weights of the spread words, of which no one shard knows all successors."""
+        counts = self.words.count(np.arange(len(self.successors)))
+        return self.smoothing.weights(self.successors, np.maximum(counts, 1))
+
+    @cached_property
+    def _stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.words.origins(), np.append(self.words.tokens, self.words.counts[1:])
 
 
 def train_model(docs: DataFrame, folder: str, settings: NgramSettings = NgramSettings()) -> NgramModel:
@@ -123,6 +146,7 @@ def _train(
     docs: DataFrame, learn: Column, folder: str, settings: NgramSettings, work: Workspace
 ) -> tuple[NgramModel, DataFrame]:
     spark = docs.sparkSession
+    folder = _reachable(spark, folder)
     with workspace(spark) as numbering:
         blocks = numbering.store(word_blocks(docs, learn))
         number_words(blocks, numbering.store).write.parquet(f"{folder}/vocabulary")
@@ -131,10 +155,9 @@ def _train(
     shared = spark.sparkContext.broadcast(model)
     counted = map_batches(streams.select("tokens"), partial(_count, shared), PARCELS)
     # Every shard gets its file, even one that no n-gram falls in, so that a missing file is an error.
-    nothing = F.lit(pack(*np.zeros((settings.order + 2, 0), np.int64)))
-    to_each = spark.range(len(model.shard_words)).select("id", nothing, F.lit(True))
-    arrived = model.route.deliver(counted, to_each.toDF("address", "parcel", "is_empty"))
-    built = map_runs(arrived, "address", partial(_build, shared), "word_id long, successors long")
+    nothing = F.lit(pack(*np.zeros((settings.order + 1, 0), np.int64)))
+    parcels = counted.union(spark.range(model.shards).select("id", nothing))
+    built = map_addressed(parcels, partial(_build, shared), "word_id long, successors long")
     successors = np.zeros_like(model.successors)
     for word_id, total in built.groupBy("word_id").sum("successors").collect():
         successors[word_id] = total
@@ -144,24 +167,33 @@ def _train(
     return replace(model, successors=successors), streams
 
 
+def _reachable(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system named, as tasks need it. They open the tries themselves, not through Spark."""
+    location = Folder(spark, folder).full_location
+    try:
+        task_file_system(location)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"tries need a folder that is mounted or that PyArrow can reach, not {location}") from error
+    return location
+
+
 def _laid_out(spark: SparkSession, folder: str, settings: NgramSettings) -> NgramModel:
-    """The model as far as its vocabulary decides it. Tasks need the folder with its file system named."""
+    """The model as far as its vocabulary decides it."""
     words = WordCounts.of(spark.read.parquet(f"{folder}/vocabulary"))
-    shard_words = words.word_at(np.arange(0, words.tokens, settings.shard_tokens))
-    last_spread = shard_words[1:][np.diff(shard_words) == 0].max(initial=0)
-    (folder,) = matching_paths(spark, folder)
-    return NgramModel(folder, settings, words, shard_words, np.zeros(last_spread + 1, np.int64))
+    spread_ids = words.first_ids[1 + np.count_nonzero(words.counts > settings.shard_tokens)]
+    return NgramModel(folder, settings, words, np.zeros(spread_ids, np.int64))
 
 
 def _score(streams: DataFrame, model: NgramModel, work: Workspace) -> DataFrame:
     shared = streams.sparkSession.sparkContext.broadcast(model)
     messages = streams.selectExpr("stream AS address", "tokens AS parcel", "doc_ids")
     if model.words.tokens:
-        way_back = Route(streams.count(), model.settings.fan_out)
         asked = map_batches(streams.select("stream", "tokens"), partial(_ask, shared), PARCELS)
-        answered = map_batches(model.route.spread(asked), partial(_answer, shared, way_back), PARCELS)
-        messages = way_back.deliver(work.store(answered), messages)
-    return materialize(map_runs(messages, "address", partial(_interpolate, shared), _SCORES))
+        # Several tasks may share the questions to a busy shard.
+        arranged = asked.hint("rebalance", "address").sortWithinPartitions("address")
+        answered = work.store(map_runs(arranged, "address", partial(_answer, shared), PARCELS))
+        messages = messages.unionByName(answered, allowMissingColumns=True)
+    return materialize(map_addressed(messages, partial(_interpolate, shared), _SCORES))
 
 
 def _distinct_grams(model: NgramModel, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -190,19 +222,20 @@ def _count(shared_model: Broadcast, batches: Batches) -> Columns:
     model = shared_model.value
     for tokens, lengths, learned in (unpack(stream.as_py()) for batch in batches for stream in batch["tokens"]):
         distinct, which = _distinct_grams(model, tokens[np.repeat(learned, lengths)])
-        yield model.route.send(*distinct, np.bincount(which))
+        yield model.settings.counted.to_parcels(*distinct, np.bincount(which))
 
 
 def _build(shared_model: Broadcast, shard: int, batches: Batches) -> Columns:
     model, held = shared_model.value, []
-    for columns in model.route.receive(batches, 2 * model.settings.shard_tokens):
+    parcels = (batch["parcel"] for batch in batches)
+    for columns in model.settings.counted.of_parcels(parcels, 2 * model.settings.shard_tokens):
         if held:
             # Only a very frequent word pair overfills a shard. Its n-grams are added up as they arrive.
             *keys, counts = next(gathered([held, columns]))
-            distinct, which = _distinct(*keys)
+            (_, *distinct), which = _distinct(np.zeros_like(keys[0]), *keys)
             columns = [*distinct, np.bincount(which, counts)]
         held = columns
-    _, *grams, counts = held
+    *grams, counts = held
     trie = Trie.of(grams, counts, model.words.count(grams[0]), model.smoothing)
     trie.write(model.shard_file(shard))
     successors = trie.successor_counts(np.arange(len(model.successors)))
@@ -215,18 +248,16 @@ def _ask(shared_model: Broadcast, batches: Batches) -> Columns:
     for stream, tokens in (row for batch in batches for row in zip(*batch.columns)):
         (shards, *grams), _ = _distinct_grams(model, unpack(tokens.as_py())[0])
         origin = np.full(len(shards), stream.as_py()), np.arange(len(shards), dtype=np.int32)
-        yield model.route.send(shards, *origin, *grams)
+        yield model.settings.questions.to_parcels(shards, *origin, *grams)
 
 
-def _answer(shared_model: Broadcast, way_back: Route, batches: Batches) -> Columns:
-    model, open_trie = shared_model.value, lru_cache(maxsize=1)(Trie.open)
-    spread_counts = model.words.count(np.arange(len(model.successors)))
-    spread_weights = model.smoothing.weights(model.successors, np.maximum(spread_counts, 1))
-    for shards, streams, places, *grams in model.route.receive(batches, _GRAMS_AT_ONCE):
-        codes = open_trie(model.shard_file(shards[0])).look_up(grams)
-        spread = grams[0] < len(spread_weights)
-        codes[0][spread] = spread_weights[grams[0][spread]]
-        yield way_back.send(streams, places, *codes)
+def _answer(shared_model: Broadcast, shard: int, batches: Batches) -> Columns:
+    model = shared_model.value
+    trie, parcels = Trie.open(model.shard_file(shard)), (batch["parcel"] for batch in batches)
+    for streams, places, *grams in model.settings.questions.of_parcels(parcels, _GRAMS_AT_ONCE):
+        codes, spread = trie.look_up(grams), grams[0] < len(model.successors)
+        codes[0][spread] = model.spread_weights[grams[0][spread]]
+        yield model.settings.answers.to_parcels(streams, places, *codes)
 
 
 def _interpolate(shared_model: Broadcast, stream: int, batches: Batches) -> Columns:
@@ -235,7 +266,7 @@ def _interpolate(shared_model: Broadcast, stream: int, batches: Batches) -> Colu
     tokens, lengths, _ = unpack(own["parcel"])
     counts, prior = model.words.count(tokens), model.settings.unigram_prior
     base = chances = (counts + prior) / (model.words.tokens + prior * (model.words.words + 1))
-    for _, places, *codes in gathered(map(unpack, replies.to_pylist())):
+    for places, *codes in model.settings.answers.of_parcels([replies]):
         reply, values = np.empty_like(places), model.smoothing.values()
         reply[places] = np.arange(len(places))
         by_token = reply.take(_distinct_grams(model, tokens)[1])

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.arrays import offsets_of, portions
-from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, map_runs, whole
+from ledgerlens.llm.common.batches import Batches, Columns, blocks, map_batches, whole
 from ledgerlens.llm.common.documents import DOC_ID, TEXT
-from ledgerlens.llm.common.parcels import pack, unpack
-from ledgerlens.llm.common.routes import PARCELS, Route, gathered
+from ledgerlens.llm.common.parcels import PARCELS, Records, gathered, map_addressed, pack, unpack
 from ledgerlens.llm.common.words import lower_words
 from ledgerlens.llm.tokens.chunks import ChunkedTexts
 from ledgerlens.operators.ordering import number_rows
@@ -30,6 +29,8 @@ _BLOCK_BYTES = 20 << 20
 _STREAM_TOKENS = 1 << 19
 _WORDS_AT_ONCE = 1 << 16
 _COMMON_IDS = 1 << 15
+# A word's code in a block, and its id.
+_NUMBERED = Records([np.int32, np.int64])
 
 
 class WordCounts(NamedTuple):
@@ -60,11 +61,9 @@ class WordCounts(NamedTuple):
     def count(self, word_ids: np.ndarray) -> np.ndarray:
         return self.counts[range_of(self.first_ids, word_ids)]
 
-    def word_at(self, places: np.ndarray) -> np.ndarray:
-        """The word at each place, if all tokens were sorted by id."""
-        before = offsets_of(np.diff(self.first_ids) * self.counts)
-        classes = np.searchsorted(before, places, "right") - 1
-        return self.first_ids[classes] + (places - before[classes]) // self.counts[classes]
+    def origins(self) -> np.ndarray:
+        """If all tokens were sorted by id, a word of class k would start at ``origins[k] + id * counts[k]``."""
+        return offsets_of(np.diff(self.first_ids) * self.counts)[:-1] - self.first_ids[:-1] * self.counts
 
 
 def range_of(first_ids: np.ndarray, word_ids: np.ndarray) -> np.ndarray:
@@ -114,11 +113,11 @@ def id_streams(stored_blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     def to_parcels(batches: Batches) -> Columns:
         for columns in gathered(([column.to_numpy() for column in batch.columns] for batch in batches), 1 << 20):
-            yield route.send(*columns)
+            yield _NUMBERED.to_parcels(*columns)
 
     def to_streams(block: int, batches: Batches) -> Columns:
         rows = whole(batches)
-        ((_, codes, word_ids),) = gathered(map(unpack, rows["parcel"].filter(rows["doc_ids"].is_null()).to_pylist()))
+        ((codes, word_ids),) = _NUMBERED.of_parcels([rows["parcel"].filter(rows["doc_ids"].is_null())])
         ids = np.empty_like(word_ids)
         ids[codes] = word_ids
         for _, positions, doc_ids in zip(*rows.drop_null().columns):
@@ -126,10 +125,9 @@ def id_streams(stored_blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
             yield [doc_ids.as_py()], [pack(ids[codes], lengths, learned)]
 
     texts = stored_blocks.where("positions IS NOT NULL")
-    route = Route(stored_blocks.where("code = 0").count())
     words = stored_blocks.where("word IS NOT NULL").select("block", "word", "code")
     numbered = words.join(vocabulary, "word", "left").selectExpr("block", "code", "coalesce(word_id, 0) AS word_id")
     own = texts.selectExpr("block AS address", "positions AS parcel", "doc_ids")
-    both = route.deliver(map_batches(numbered, to_parcels, PARCELS), own)
-    streams = map_runs(both, "address", to_streams, "doc_ids array<long>, tokens binary")
+    both = map_batches(numbered, to_parcels, PARCELS).unionByName(own, allowMissingColumns=True)
+    streams = map_addressed(both, to_streams, "doc_ids array<long>, tokens binary")
     return streams.withColumn("stream", F.monotonically_increasing_id())

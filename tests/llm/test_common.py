@@ -1,21 +1,18 @@
 import re
 from contextlib import ExitStack
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra import numpy as arrays
 
 from ledgerlens.llm.common.arrays import distinct_ranks, list_sums, sort_order
 from ledgerlens.llm.common.groups import bounded_sample, sieve, with_totals, workspace
-from ledgerlens.llm.common.parcels import pack, unpack
-from ledgerlens.llm.common.routes import PARCELS, Route
+from ledgerlens.llm.common.parcels import Records, pack, unpack
 from ledgerlens.llm.common.words import hash_strings, lower_words
-from ledgerlens.llm.dedup.links import summarise_links
-from tests.llm.corpora import components, plan_of
+from ledgerlens.llm.dedup.links import LinkTally
+from tests.llm.corpora import components
 
 texts = st.lists(st.text(st.sampled_from("aAbÉ\x00 \t\n\x0b\x1c\u00a0"), max_size=30), min_size=1)
 
@@ -53,40 +50,23 @@ def test_hashes_are_equal_only_for_equal_strings(strings):
 @given(st.sets(st.tuples(st.integers(0, 14), st.integers(0, 14)).filter(lambda link: link[0] < link[1])))
 def test_link_summary_counts_copies_and_reaches_the_smallest_id(links):
     ids, copies = np.arange(15) * 7 % 15, np.arange(15) % 3 + 1
-    summary = summarise_links(ids, copies, *np.array(sorted(links), np.int64).reshape(-1, 2).T)
+    ends = np.array(sorted(links), np.int64).reshape(-1, 2).T
+    summary = LinkTally(ids, copies).add(*ends[:, ::2]).add(*ends[:, 1::2]).summary()
     smallest = components(ids, [(ids[one], ids[other]) for one, other in links])
     partners = [sum(copies[sum(link) - item] for link in links if item in link) for item in range(15)]
     assert list(zip(*summary)) == [(item, n, smallest[item]) for item, n in zip(ids, partners) if n]
 
 
-def test_route_reaches_every_destination_with_few_parcels_per_batch(spark):
-    route, numbers = Route(100, fan_out=5), np.arange(1000)
-    addresses, parcels = route.send(numbers % 100 << 33, numbers)
-    assert len(parcels) == 5
-    sent = spark.createDataFrame([*zip(map(int, addresses), parcels), (-1, b"sealed")], PARCELS)
-    arrived = dict(route.spread(sent).collect())
-    assert arrived.pop(-1) == b"sealed"
-    assert {address: unpack(parcel)[1].tolist() for address, parcel in arrived.items()} == {
-        first << 33: list(range(first, 1000, 100)) for first in range(100)
-    }
-
-
-@pytest.mark.parametrize(("destinations", "shuffles"), [(5, 1), (25, 1), (100, 2)])
-def test_last_relay_delivers_without_a_shuffle(spark, as_on_a_cluster, destinations, shuffles):
-    route, numbers = Route(destinations, fan_out=5), np.arange(1000)
-    batches = (route.send(part % destinations, part) for part in np.array_split(numbers, 3))
-    sent = spark.createDataFrame([(int(to), parcel) for batch in batches for to, parcel in zip(*batch)], PARCELS)
-    sealed = [(to, b"sealed", turn) for turn in (1, 0) for to in range(destinations)]
-    arrived = route.deliver(sent, spark.createDataFrame(sealed, f"{PARCELS}, turn int"))
-    assert plan_of(arrived).count("Exchange") == shuffles
-
-    rows = arrived.selectExpr("*", "spark_partition_id() AS task").collect()
-    groups = [list(group) for _, group in groupby(rows, lambda row: (row.task, row.address))]
-    assert sorted(group[0].address for group in groups) == list(range(destinations))
-    for first, second, *opened in groups:
-        assert (first.turn, second.turn, second.parcel) == (0, 1, b"sealed")
-        records = np.concatenate([unpack(row.parcel)[1] for row in opened])
-        assert sorted(records) == list(range(first.address, 1000, destinations))
+@given(st.lists(st.sampled_from([1, 2, 63, 64, 200]), max_size=8))
+def test_records_reach_their_address_in_one_parcel_whether_few_or_many(sizes):
+    addresses = np.random.default_rng(0).permutation(np.repeat(np.arange(len(sizes)) << 33, sizes).astype(np.int64))
+    numbers, records = np.arange(len(addresses)), Records([np.int64, np.uint8])
+    rows, parcels = records.to_parcels(addresses, -numbers, numbers.astype(np.uint8))
+    assert sorted(rows) == sorted(set(addresses))
+    for place, address in enumerate(rows):
+        ((negated, low),) = records.of_parcels([parcels[place : place + 1]])
+        assert (-negated).tolist() == numbers[addresses == address].tolist() and (low == -negated % 256).all()
+    assert sum(len(low) for _, low in records.of_parcels([parcels, parcels[:0], parcels], 100)) == 2 * sum(sizes)
 
 
 def test_totals_of_a_hot_group_are_spread_over_tasks(spark, as_on_a_cluster):

@@ -42,7 +42,8 @@ def test_report_matches_brute_force(spark, sample_dir):
     assert spans and by_id(queries.repeated_passages(spark, sample_dir)) == expected
 
 
-def test_odd_rows_over_many_shards_and_levels(spark, as_on_a_cluster):
+@pytest.mark.parametrize("shard_bytes", [200_000, 3_000])
+def test_odd_rows_over_many_shards_and_levels(spark, as_on_a_cluster, shard_bytes):
     passage, long = prose(1, 40), prose(2, 120_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 3, 5000), "ab" * 400, "-" + "ab" * 90, "\x00" * 70]
     # One byte too short, just long enough, split over two documents, and twice within one.
@@ -50,10 +51,17 @@ def test_odd_rows_over_many_shards_and_levels(spark, as_on_a_cluster):
     texts += [f"{prose(seed, seed % 9)} {passage} {prose(-seed - 99, 5)}" for seed in range(40)] + ["\x00" * 50]
     rows = [*enumerate(texts), (40, texts[40]), (None, passage)]
     random.Random(0).shuffle(rows)
-    spans = repeated_spans(documents(spark, rows), shard_bytes=200_000, batch_suffixes=10, fan_out=3)
+    spans = repeated_spans(documents(spark, rows), shard_bytes=shard_bytes, batch_suffixes=10)
     assert_same_rows(spans, brute_force(dict(enumerate(texts))))
 
 
+def test_report_repeats_a_repeated_row_and_takes_nothing_from_it(spark, tmp_path):
+    text = prose(1, 30)
+    documents(spark, [(1, text), (2, text)] * 2 + [(3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed")
+    assert_same_rows(report, [(1, 0), (2, len(text))] * 2 + [(3, 0)])
+
+
 @pytest.mark.parametrize("length", [2, 13, 120])
 def test_other_lengths_on_highly_repetitive_texts(spark, length):
     chance = random.Random(length)

@@ -84,13 +84,13 @@ def test_base_score_matches_its_sql(spark, sample_dir):
     assert_matches_sql(scores.drop("score"), queries.statement("unigram_scores"), sample_dir)
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(2, 512), (4, 2)])
-def test_odd_rows_and_hot_words_over_many_shards(spark, settings, order, fan_out):
+@pytest.mark.parametrize("order", [2, 4])
+def test_odd_rows_and_hot_words_over_many_shards(spark, settings, order):
     texts = [*ODD_TEXTS, *(prose(seed, 60, "ka lo").replace(" ", " of the ") for seed in range(40))]
     rows = [*enumerate(texts), (4, "a"), (None, "of the unseen"), (-1, prose(99, 60_000, "ka lo mi"))]
     learn = F.expr("doc_id >= 0 AND doc_id % 7 != 6")
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        found = train_and_score(documents(spark, rows), learn, NgramSettings(order, shard_tokens=40, fan_out=fan_out))
+        found = train_and_score(documents(spark, rows), learn, NgramSettings(order, shard_tokens=40))
     training = [text for doc_id, text in rows[:-2] if doc_id % 7 != 6]
     assert_same_rows(found, brute_force(training, rows, order))
 
@@ -105,6 +105,12 @@ def test_saved_model_is_mapped_and_scores_other_texts(spark, tmp_path):
     assert len(trie.levels) == 3 and pa.total_allocated_bytes() <= before
 
 
+def test_folder_that_tasks_cannot_open_is_refused_before_any_training(spark, tmp_path, mounted):
+    with pytest.raises(ValueError, match="mounted or that PyArrow can reach"):
+        train_model(documents(spark, ["a b"]), f"{mounted}/model")
+    assert not list(tmp_path.iterdir())
+
+
 def test_nothing_to_learn_from(spark):
     assert_same_rows(train_and_score(documents(spark, ["a b"]), F.lit(False)), [(0, 3, 0, 0, 0.0, 0.0)])
     assert train_and_score(documents(spark, []), F.lit(True)).collect() == []
