@@ -4,12 +4,14 @@
 2. Prefix tokens that no second set has are dropped, and with them every set that keeps too few.
 3. The others follow the set that they most often meet first, so near copies land in the same blocks.
 4. Where near copies fill several blocks, those close to their common core are linked as a clique, in linear time.
+   If links need not be counted, any that are connected serve as a clique, and a few random meetings show which are.
 5. A block is compared with the smaller ones that share enough tokens with it, a bounded bundle of them at a
    time, but never within a clique. Only documents that share their required number of prefix tokens are verified.
 
 A comparison reports one row per linked document, so no group of copies is ever spelled out as pairs.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -23,13 +25,14 @@ from ledgerlens.llm.common.batches import Batches, Columns, from_lists, map_grou
 from ledgerlens.llm.common.documents import identified_texts
 from ledgerlens.llm.common.groups import sieve, with_totals, workspace
 from ledgerlens.llm.dedup.cliques import NO_CLIQUE, clique_links, find_cliques
-from ledgerlens.llm.dedup.links import LINK_SUMMARY, summarise_links, with_components, with_representatives
+from ledgerlens.llm.dedup.links import LINK_SUMMARY, LinkTally, with_components, with_representatives
 from ledgerlens.llm.dedup.prefixes import adaptive_prefixes, shingle_sets
+from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.sources.storage import Workspace, materialize
 
-# A long document takes one place in a block for every so many shingles.
-_SHINGLES_PER_PLACE = 1024
+# A long document takes one place in a block for every 1024 shingles.
+_PLACES = ("sum", "ceil(n_shingles / 1024)")
 _MATRIX_COLUMNS = 4096
 
 
@@ -40,6 +43,7 @@ def jaccard_groups(
     max_matches: int = 16,
     block_size: int = 512,
     frequency_bits: int = 22,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``kept``.
 
@@ -50,6 +54,9 @@ def jaccard_groups(
     A text of fewer than ``shingle_words`` words is one shingle, and long texts count in full. A null or
     blank text has no shingles and no links. Rows without an id are left out; a repeated row counts once.
 
+    Counting links means comparing every two members of a crowd of loose copies. Without ``count_links`` there is
+    no ``n_links``, and documents that are connected already are not compared. The components are the same.
+
     The other settings decide the cost and never the result: the most prefix matches that a document may
     require, the documents in a block, and the size of the broadcast frequency table, a byte per cell.
     """
@@ -66,20 +73,26 @@ def jaccard_groups(
         representatives = members.where("doc_id = representative AND n_shingles > 0")
         candidates = representatives.join(_candidates(prefixes, work), "set_id")
         blocks = work.store(_in_blocks(candidates.selectExpr("*", f"{NO_CLIQUE}L AS clique"), block_size))
-        cliques = work.store(find_cliques(_with_texts(blocks.where("crowded"), texts), exact, shingle_words))
+        verify = partial(_verify, threshold=exact, width=shingle_words)
+        if count_links:
+            cliques = work.store(find_cliques(_with_texts(blocks.where("crowded"), texts), exact, shingle_words))
+        else:
+            cliques = work.store(_connected_crowds(blocks, texts, verify, block_size, work))
         if not cliques.isEmpty():
             blocks = work.store(_in_blocks(_following(blocks, cliques), block_size))
 
         bundles = _bundled(work.store(_block_pairs(blocks, work)), block_size)
         compared = _with_texts(blocks, texts).join(bundles, "block")
-        verify = partial(_verify, threshold=exact, width=shingle_words)
         summaries = map_groups(compared, ["host", "bundle"], verify, LINK_SUMMARY).union(clique_links(blocks))
         grouped = with_components(members, "doc_id", summaries, work)
-        return materialize(grouped.select("doc_id", "n_shingles", "component_id", "n_links", "kept"))
+        return materialize(grouped.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links, "kept"))
 
 
 def _candidates(prefixes: DataFrame, work: Workspace) -> DataFrame:
-    """The sets that share enough prefix ``tokens`` with others to have a partner, and their ``leader``."""
+    """The sets that share enough prefix ``tokens`` with others to have a partner, and their ``leader``.
+
+    The ``elder`` is the first set that shares any of them. Near copies with different leaders mostly agree on it.
+    """
     postings = prefixes.selectExpr("set_id", "matches", "explode(prefix) AS token")
     shared = work.store(
         postings.groupBy("token")
@@ -94,6 +107,7 @@ def _candidates(prefixes: DataFrame, work: Workspace) -> DataFrame:
         .agg(
             *exprs("collect_list(token) AS tokens", "min(matches) AS matches", "min(fewest) AS fewest"),
             F.mode("first_set", deterministic=True).alias("leader"),
+            F.min("first_set").alias("elder"),
         )
         .where("size(tokens) >= fewest")
     )
@@ -101,14 +115,39 @@ def _candidates(prefixes: DataFrame, work: Workspace) -> DataFrame:
 
 def _in_blocks(candidates: DataFrame, block_size: int) -> DataFrame:
     """Cut the followers of each leader into blocks, which are ``crowded`` if there are several."""
-    places = ("sum", f"ceil(n_shingles / {_SHINGLES_PER_PLACE})")
     count = f"ceil(places / {block_size})"
-    return with_totals(candidates, ["leader"], "doc_id", places=places).selectExpr(
+    return with_totals(candidates, ["leader"], "doc_id", places=_PLACES).selectExpr(
         f"xxhash64(leader, clique, pmod(xxhash64(doc_id), {count})) AS block",
         f"places div {count} AS places",
         f"{count} > 1 AS crowded",
-        *("leader", "clique", "doc_id", "copies", "n_shingles", "matches", "tokens"),
+        *("leader", "elder", "clique", "doc_id", "copies", "n_shingles", "matches", "tokens"),
+    )
+
+
+def _connected_crowds(
+    blocks: DataFrame, texts: DataFrame, verify: Callable[..., Columns], block_size: int, work: Workspace
+) -> DataFrame:
+    """``doc_id`` and ``clique`` for the members of large components that two random meetings each bring to light.
+
+    The documents of a crowd are dealt into blocks twice, independently, and compared within those only. Each block
+    of one deal then overlaps very many of the other, so what is linked within blocks is connected across them.
+    """
+    parts = f"ceil(places / {block_size})"
+    meetings = ", ".join(f"xxhash64({deal}, elder, pmod(xxhash64({deal}, doc_id), {parts}))" for deal in range(2))
+    members = work.store(
+        with_totals(blocks.drop("places", "block"), ["elder"], "doc_id", places=_PLACES)
+        .where(f"{parts} > 1")
+        .selectExpr("*", f"array({meetings}) AS meetings")
     )
+    if members.isEmpty():
+        return members.select("doc_id", "clique")
+    met = _with_texts(members, texts).selectExpr("*", "explode(meetings) AS block", "0 AS bundle", "true AS is_guest")
+    links = map_groups(met, ["block", "bundle"], verify, LINK_SUMMARY)
+    roots = connected_components(links, "representative", "reached")
+    nodes = work.store(roots.selectExpr("explode(array(node, root)) AS doc_id", "root").distinct())
+    # Small components would make small blocks, and many pairs of those. An odd name is never NO_CLIQUE.
+    large = with_totals(nodes, ["root"], "doc_id", size=("sum", "1")).where(f"2 * size > {block_size}")
+    return large.selectExpr("doc_id", "xxhash64(root) | 1 AS clique")
 
 
 def _following(blocks: DataFrame, cliques: DataFrame) -> DataFrame:
@@ -120,7 +159,7 @@ def _following(blocks: DataFrame, cliques: DataFrame) -> DataFrame:
 
 
 def _with_texts(blocks: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = blocks.drop("crowded", "leader", "clique")
+    wanted = blocks.drop("crowded", "leader", "elder", "clique")
     return sieve(texts, wanted, ["doc_id"]).join(wanted, "doc_id").dropDuplicates(["doc_id"])
 
 
@@ -178,7 +217,7 @@ def _verify(host: int, bundle: int, batches: Batches, threshold: Fraction, width
     if candidates.any():
         overlaps = _overlaps(*shingle_sets(docs["text"], width), rows, columns)
         left, right = np.nonzero(candidates & (overlaps >= needed))
-        yield summarise_links(ids, copies, rows[left], columns[right])
+        yield LinkTally(ids, copies).add(rows[left], columns[right]).summary()
 
 
 def _overlaps(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

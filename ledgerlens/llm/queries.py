@@ -81,18 +81,24 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats an earlier one for 50 bytes or more, and a digest of the rest."""
+    """How much of every document repeats an earlier one for 50 bytes or more, and a digest of the rest.
+
+    A repeated row takes nothing from itself, and is reported as often as it came.
+    """
     docs = read_table(spark, data_dir, "documents")
     return cut_spans(docs, repeated_spans(docs)).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's links at a Jaccard similarity of 0.8 or more over five-word shingles, and its group."""
-    return jaccard_groups(read_table(spark, data_dir, "documents"))
+    """Every document's group under links at a Jaccard similarity of 0.8 or more over five-word shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def identical_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the one with the same text that stays, and a digest of that text."""
+    """For every document, the one with the same text that stays, and a digest of that text.
+
+    A repeated row counts once in its group, and is reported as often as it came.
+    """
     docs = read_table(spark, data_dir, "documents")
     digests = identified_texts(docs).selectExpr("doc_id", "sha2(text, 256) AS text_sha256")
     return exact_duplicates(docs).join(digests, "doc_id")

@@ -25,7 +25,5 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = target
 )
-SELECT doc_id, n_shingles, component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links,
-       doc_id = component_id AS kept
+SELECT doc_id, n_shingles, component_id, doc_id = component_id AS kept
 FROM sizes JOIN (SELECT doc_id, min(target) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)

@@ -71,3 +71,10 @@ def components(ids, links) -> dict[int, int]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_grouped(monkeypatch, module) -> list[int]:
+    """A list that gains the number of rows whenever the module shuffles some to its group function."""
+    counts, map_groups = [], module.map_groups
+    monkeypatch.setattr(module, "map_groups", lambda rows, *how: counts.append(rows.count()) or map_groups(rows, *how))
+    return counts

@@ -14,7 +14,7 @@ from ledgerlens.llm.dedup.cliques import core_and_clique
 from ledgerlens.llm.dedup.jaccard import jaccard_groups
 from ledgerlens.llm.dedup.prefixes import cheapest_matches
 from tests.comparison import assert_matches_sql
-from tests.llm.corpora import ODD_TEXTS, by_id, components, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, components, documents, edited, prose, rows_grouped
 
 
 def brute_force(texts: list, threshold: str = "0.8", width: int = 5) -> dict:
@@ -63,6 +63,25 @@ def test_close_copies_are_linked_without_comparing_any(spark, monkeypatch):
     assert block_pairs == [0]
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    # Two loose crowds that only one document joins, their outliers, and a chain that hangs on by its end.
+    words = prose(4, 400).split()
+    one, bridge, other = (" ".join(words[start : start + 150]) for start in (0, 15, 30))
+    texts = [edited(source, seed, 1 + seed % 4) for source in (one, other) for seed in range(90)] + [one, bridge, other]
+    texts += [*ODD_TEXTS, *(" ".join(words[start : start + 150]) for start in range(45, 200, 15))]
+    found = by_id(jaccard_groups(documents(spark, texts), block_size=16, count_links=False))
+    assert found == {n: (size, smallest, kept) for n, (size, smallest, _, kept) in brute_force(texts).items()}
+
+
+def test_twice_the_loose_copies_take_twice_the_verifications(spark, monkeypatch):
+    verified = rows_grouped(monkeypatch, jaccard)
+    for size in (1000, 2000):
+        verified.clear()
+        copies = documents(spark, [edited(prose(5, 170), seed, 2) for seed in range(size)])
+        assert jaccard_groups(copies, block_size=128, count_links=False).where("kept").count() == 1
+        assert sum(verified) <= 3 * size
+
+
 @given(
     st.lists(st.sets(st.integers(0, 44), max_size=8), min_size=1, max_size=12),
     st.sampled_from(["0.5", "0.8", "0.9", "1"]).map(Fraction),
