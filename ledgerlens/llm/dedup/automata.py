@@ -40,10 +40,11 @@ def without_repeated_phrases(docs: DataFrame, width: int = 13, shard_windows: in
     Repeats within one document do not count, and no match crosses documents. A text that loses nothing stays as it is.
 
     A null text is an empty one; texts with fewer words than a window lose nothing, and long ones count in full. Rows
-    without an id are left out. An id must name one text; a repeated row takes nothing from itself, and is returned as
-    often as it came. An automaton serves documents with about ``shard_windows`` suspect windows in all.
+    without an id are left out. Rows with the same id take nothing from one another, and each is returned. An
+    automaton serves documents with about ``shard_windows`` suspect windows in all.
 
-    No word is ever removed wrongly. A repeat can be missed only through a hash collision.
+    No word is ever removed wrongly. A repeat can be missed only through a hash collision, or where the earlier
+    document shares its id with a different text.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")

@@ -128,7 +128,9 @@ def _anchored_windows(width: int, batches: Batches) -> Columns:
 def _cut_passages(batches: Batches) -> Columns:
     for batch in slices(batches):
         words, counts = split_words(batch["text"])
-        row = pc.list_parent_indices(batch["places"]).to_numpy()
-        fingerprint, n, start, length = (field.to_numpy() for field in batch["places"].flatten().flatten())
+        places = [pc.list_parent_indices(batch["places"]), *batch["places"].flatten().flatten()]
+        row, _, _, start, length = places = np.array(places, np.int64)
+        # Only a place in another text with the same id can lie outside this one.
+        row, fingerprint, n, start, length = places[:, start + length <= counts[row]]
         passages = to_lists(words.take(ranges(offsets_of(counts)[row] + start, length)), length)
         yield fingerprint, batch["doc_id"].take(row), n, pc.binary_join(passages, pa.scalar(" ", words.type))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.batches import Batches, Columns, map_batches, to_lists
 
 _EXACT = "decimal(38, 0)"
@@ -142,7 +143,7 @@ def identity_error(whitened: DataFrame) -> float:
 
 def _centre(vectors: DataFrame) -> Centre:
     entries = vectors.selectExpr("size(vector) AS length", "posexplode(vector) AS (dimension, x)")
-    sums = entries.groupBy("length", "dimension").agg(F.count("*").alias("n"), F.sum(F.col("x").cast(_EXACT)).alias("s"))
+    sums = entries.groupBy("length", "dimension").agg(*exprs("count(*) AS n", f"sum(CAST(x AS {_EXACT})) AS s"))
     by_length = sums.groupBy("n", "length").agg(F.expr("sort_array(collect_list(struct(dimension, s))).s"))
     count, _, totals = by_length.orderBy(F.desc("n"), F.desc("length")).first() or (0, 0, [])
     whole, remainder = np.array([divmod(int(total), count) for total in totals], np.int64).reshape(-1, 2).T

@@ -60,6 +60,12 @@ def test_odd_long_and_repeated_rows(spark, width):
     assert_equals_brute_force(spark, [*rows, (-(2**63), prose(6, 13)), (2**63 - 1, prose(6, 13))], width)
 
 
+def test_different_texts_under_one_id_are_each_cleaned(spark):
+    rows = [(1, prose(1, 20)), (2, f"own {prose(1, 20)}"), (2, f"{prose(2, 300)} {prose(1, 20)}"), (3, prose(2, 300))]
+    found = without_repeated_phrases(documents(spark, rows)).where("doc_id < 3").select("n_words", "n_removed")
+    assert_same_rows(found, [(20, 0), (21, 20), (320, 20)])
+
+
 def test_twelve_words_and_matches_across_documents_do_not_count(settings, spark):
     words = prose(7, 26).split()
     texts = [words, words[:12], words[12:13], words[:6], words[6:13], words[5:18]]
