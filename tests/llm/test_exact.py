@@ -1,11 +1,13 @@
+import hashlib
+
 import pytest
 
 from ledgerlens.llm import queries
 from ledgerlens.llm.common.groups import SIEVE_WORDS
 from ledgerlens.llm.dedup.exact import exact_duplicates, possible_copies
 from ledgerlens.sources import storage
-from tests.comparison import assert_matches_sql
-from tests.llm.corpora import by_id, documents, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of
 
 
 def test_report_matches_its_sql_and_runs_no_python(spark, larger_sample_dir, monkeypatch):
@@ -16,6 +18,17 @@ def test_report_matches_its_sql_and_runs_no_python(spark, larger_sample_dir, mon
     assert plans and not any(word in plan for plan in [*plans, plan_of(report)] for word in ("Python", "Arrow"))
 
 
+def test_report_equals_a_plain_dictionary_and_repeats_a_repeated_row(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS + ODD_TEXTS[::2]), (5, ODD_TEXTS[5])]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, text in rows:
+        equal = {other for other, its_text in rows if (its_text or "") == (text or "")}
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        expected.append((doc_id, max(equal), len(equal), doc_id == max(equal), digest))
+    assert_same_rows(queries.identical_texts(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("sieve_words", [1, SIEVE_WORDS])
 def test_odd_rows(spark, sieve_words):
     long = "x" * 2_000_000

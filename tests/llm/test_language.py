@@ -41,6 +41,26 @@ def test_posterior_is_that_of_naive_bayes_without_hashing(spark):
     assert found[0] == pytest.approx(1 / (1 + math.exp(scores["y"] - scores["x"])), rel=1e-5)
 
 
+@pytest.mark.parametrize("held_out_label", ["x", "leaked"])
+def test_report_equals_plain_naive_bayes_whatever_the_held_out_labels_say(spark, tmp_path, held_out_label):
+    texts = {n: prose(n, 2, "ab ba" if n % 2 else "ba ca") for n in range(40)}
+    held = {n for n in texts if zlib.crc32(str(n).encode()) % 5 == 0}
+    rows = [(n, text, held_out_label if n in held else "xy"[n % 2]) for n, text in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    training = {lang: [text for n, text, label in rows if label == lang and n not in held] for lang in "xy"}
+    counts = {lang: sum(map(grams, own), Counter()) for lang, own in training.items()}
+    seen = set(counts["x"]) | set(counts["y"])
+
+    def chance(text: str, lang: str) -> float:
+        known = (gram for gram in grams(text).elements() if gram in seen)
+        likelihood = math.prod((counts[lang][gram] + 0.1) / (counts[lang].total() + len(seen) / 10) for gram in known)
+        return len(training[lang]) * likelihood**0.25
+
+    for doc_id, found in by_id(queries.document_languages(spark, str(tmp_path))).items():
+        (other, _), (best, lang) = sorted((chance(texts[doc_id], lang), lang) for lang in "xy")
+        assert found == (doc_id in held, lang, pytest.approx(best / (best + other), rel=1e-4))
+
+
 def test_every_gram_of_long_and_short_texts_is_counted_once():
     texts, totals = ["", prose(1, 40_000), "é", "😀" * 70_000], np.zeros(4, int)
     for text, _, counts in gram_counts(pa.array(texts), 4, 18):
