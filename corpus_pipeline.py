@@ -9,6 +9,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common.documents import DOC_ID
+from ledgerlens.llm.common.groups import sift
 from ledgerlens.llm.dedup.exact import exact_duplicates
 from ledgerlens.llm.dedup.jaccard import jaccard_groups
 from ledgerlens.llm.dedup.passages import repeated_spans
@@ -18,7 +20,7 @@ from ledgerlens.llm.queries import SEQUENCE_LENGTH, checksummed_pieces, read_tab
 from ledgerlens.llm.tokens.packing import pack_pieces
 from ledgerlens.session import build_session
 from ledgerlens.sources.outputs import Outputs
-from ledgerlens.sources.storage import Workspace
+from ledgerlens.sources.storage import Workspace, materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -40,7 +42,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar texts keep the one with the smallest id. Texts without words all stay."""
-    return _kept(docs, jaccard_groups(docs))
+    return _kept(docs, jaccard_groups(docs, count_links=False))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +78,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    kept = decisions.where("kept").selectExpr("doc_id AS kept_id")
-    return docs.join(kept, F.col("doc_id") == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    """The kept documents, each once. Only those that go or come twice are shuffled, and a few by chance."""
+    rows = docs.where("doc_id IS NOT NULL").select(F.expr(DOC_ID), F.struct("*").alias("document"))
+    repeated = rows.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "true AS kept")
+    affected = materialize(decisions.where("NOT kept").select("doc_id", "kept").union(repeated))
+    doubtful, untouched = sift(rows, affected, ["doc_id"])
+    spared = doubtful.join(affected.where("NOT kept"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return untouched.union(spared).select("document.*")
 
 
 if __name__ == "__main__":
