@@ -1,10 +1,12 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlens.llm import queries
 from ledgerlens.sources.storage import materialize
 from tests.llm.corpora import edited, prose, with_clashes
+from tests.measuring import measured
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -45,6 +47,24 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
         assert (tokenizer.decode(ids[:-1]), ids[-1]) == (text, queries.END_ID)
 
 
+@pytest.mark.parametrize(("stage", "ids"), list(enumerate([[2, 3, 4], [1, 2, 3, 4], *[[1, 2, 3, 4, 4]] * 2], 1)))
+def test_later_stages_take_null_and_empty_texts_and_repeated_rows(spark, stage, ids):
+    texts = [(1, None), (2, ""), (3, " "), (4, prose(4, 30)), (4, prose(4, 30)), (None, "no id")]
+    docs = with_clashes(spark.createDataFrame([(*row, None, None, None) for row in texts], COLUMNS))
+    docs = docs.selectExpr("*", "1 AS document")
+    assert sorted(row.doc_id for row in corpus_pipeline.STAGES[stage][1](spark, docs, "").collect()) == ids
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.cut_repeated_passages])
+def test_untouched_documents_pass_without_a_shuffle(spark, settings, stage):
+    docs = materialize(spark.range(3000).selectExpr("id AS doc_id", "sha2(string(greatest(id, 10)), 256) AS text"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = stage(spark, docs, "")
+        with measured(spark) as work:
+            assert len(cleaned.collect()) == 2990
+    assert work.rows_shuffled < 100
+
+
 def test_run_writes_packed_pieces(spark, sample_dir, tmp_path):
     packed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
     assert all(str(tmp_path) in file for file in packed.inputFiles())
