@@ -1,33 +1,44 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
-One logistic regression sees what a page says, the other only where it comes from and how it is laid out. In
-each exchange both judge all unlabelled documents, and each is fitted again with the labels that the other is
-confident of. Both are calibrated on cross-validated verdicts, which also tell how to weigh their evidence.
+One classifier sees what a page says, the other only where it comes from and how it is laid out. In each exchange
+both judge all unlabelled documents, and each is fitted again with the labels that the other is confident of. Both
+are calibrated on cross-validated verdicts, which also tell how to weigh their evidence.
+
+A classifier has two layers. Its sparse terms, which are hashed words and word pairs or hashed metadata values, get
+naive Bayes weights from counts taken on the executors. A logistic regression then weighs their sum against a few
+dense figures. It is fitted on sums from the counts of the other folds, so it trusts them no more than they deserve.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common.batches import Batches, Columns, from_lists, map_batches, slices, string_bytes
+from ledgerlens.llm.common.arrays import list_sums, owners, run_heads
+from ledgerlens.llm.common.batches import Batches, Columns, from_lists, map_batches, slices, string_bytes, to_lists
 from ledgerlens.llm.common.documents import DOC_ID, TEXT
 from ledgerlens.llm.common.groups import bounded_sample, workspace
-from ledgerlens.llm.filters.logistic import calibrate, fit_logistic, log_odds, sigmoid
-from ledgerlens.llm.filters.text_features import content_and_layout
+from ledgerlens.llm.common.parcels import total_counts
+from ledgerlens.llm.filters.logistic import calibrate, fit_logistic, log_odds
+from ledgerlens.llm.filters.text_features import Terms, describe_texts
 from ledgerlens.sources.storage import materialize
 
 VIEWS = ("content", "metadata")
 
-_CATEGORY_BUCKETS = 64
+# The view that each kind of term belongs to: words, word pairs and metadata values.
+_TERM_VIEWS = ("content", "content", "metadata")
 # Each layout figure, a logarithm, also enters as steps at these values, which lets a linear model bend.
 _LAYOUT_STEPS = np.array([1, 1.5, 1.8, 2, 2.2, 2.5, 3, 4, 5, 6, 7, 8, 9])
 _FOLDS = 3
+# Every term is taken to have been seen in so many more documents, of average quality.
+_PRIOR_DOCUMENTS = 4
+# The examples are bounded in number, and so are the tasks that count them.
+_EXAMPLE_TASKS = 8
 
 
 class ViewModel(NamedTuple):
@@ -37,9 +48,12 @@ class ViewModel(NamedTuple):
     held_out: np.ndarray
 
 
-class Examples(NamedTuple):
-    features: np.ndarray
-    labels: np.ndarray
+class QualityModel(NamedTuple):
+    """A weight per kind of term and hash cell, a regression per view, and how to combine those."""
+
+    term_weights: np.ndarray
+    views: dict[str, np.ndarray]
+    combination: np.ndarray
 
 
 def quality_scores(
@@ -51,102 +65,150 @@ def quality_scores(
     max_labelled: int = 20_000,
     pseudo_labels_per_exchange: int = 2_000,
     threshold: float = 0.5,
+    hash_bits: int = 18,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``content_score``, ``metadata_score``, their combined ``score``, and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1, for some documents. ``metadata`` names the columns of
     ``docs`` that tell where a page comes from. A fit takes at most ``max_labelled`` labelled rows, and
-    ``pseudo_labels_per_exchange`` more pseudo-labelled ones each time. Every whole text is scored.
+    ``pseudo_labels_per_exchange`` more pseudo-labelled ones each time. Words, word pairs and metadata values each
+    have 2 ** ``hash_bits`` cells. Every whole text is scored, once per exchange and once at the end, where it lies.
 
     Null or contradictory labels count as none, and null metadata as a category. A null or empty text scores
     0; without any labels every other text scores 0.5. A score equal to ``threshold`` is kept. Repeated rows
     and null ids are scored like any other.
     """
-    agreed = (
-        labels.where("quality IN (0, 1)")
-        .groupBy(F.expr(DOC_ID))
-        .agg(F.expr("IF(min(quality) = max(quality), int(min(quality)), NULL) AS label"))
-    )
     categories = F.array(*(F.xxhash64(F.lit(name), docs[name]) for name in metadata)).cast("array<long>")
     pages = docs.select(F.expr(DOC_ID), F.expr(TEXT), categories.alias("categories"))
-    described = map_batches(pages, _describe, "doc_id long, has_text boolean, content binary, metadata binary")
     with workspace(docs.sparkSession) as work:
-        features = work.store(described.join(agreed, "doc_id", "left"))
-        usable = features.where("has_text")
-        labelled = bounded_sample(usable.where("label IS NOT NULL"), "doc_id", max_labelled).toArrow()
-        known = {view: _examples(labelled, view) for view in VIEWS}
-        models = {view: _fit(known[view]) for view in VIEWS}
+        agreed = work.store(
+            labels.where("quality IN (0, 1)")
+            .groupBy(F.expr(DOC_ID))
+            .agg(F.expr("IF(min(quality) = max(quality), int(min(quality)), NULL) AS label"))
+            .where("label IS NOT NULL")
+            .join(pages, "doc_id", "left_semi")
+        )
+        known = work.store(_examples(pages, agreed.selectExpr("*", "'both' AS pupil"), max_labelled))
+        model = _fit(known, 1 << hash_bits)
         for done in range(exchanges):
-            guess = partial(_pseudo_labels, models, np.log(confidence / (1 - confidence)))
-            schema = "doc_id long, view string, features binary, label int"
-            guesses = map_batches(usable.where("label IS NULL"), guess, schema)
-            size = (done + 1) * pseudo_labels_per_exchange
-            taught = bounded_sample(guesses, "doc_id, view", size).toArrow()
-            models = {view: _fit(known[view], _taught_to(view, taught)) for view in VIEWS}
-        score = partial(_score, models, _combination(models, known["content"].labels))
-        schema = "doc_id long, content_score double, metadata_score double, score double"
-        return materialize(map_batches(features, score, schema).withColumn("kept", F.col("score") >= threshold))
-
-
-def _describe(batches: Batches) -> Columns:
-    for batch in slices(batches):
-        views = _views(batch["text"], from_lists(batch["categories"])[0].reshape(len(batch), -1))
-        has_text = np.diff(string_bytes(batch["text"])[1]) > 0
-        yield batch["doc_id"], has_text, *([row.tobytes() for row in view.astype("<f2")] for view in views)
-
-
-def _views(texts: pa.Array, categories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    content, layout = content_and_layout(texts)
-    steps = np.tanh(2 * (layout[:, :, None] - _LAYOUT_STEPS)).reshape(len(texts), -1) / 2
-    origin = np.zeros((len(texts), _CATEGORY_BUCKETS))
-    np.put_along_axis(origin, categories % _CATEGORY_BUCKETS, 1, axis=1)
-    return content, np.column_stack([steps, origin])
-
-
-def _matrix(rows: pa.Array, view: str) -> np.ndarray:
-    width = _views(pa.array([""]), np.zeros((1, 0), int))[VIEWS.index(view)].shape[1]
-    return string_bytes(rows)[0].view("<f2").reshape(-1, width).astype(np.float64)
+            unlabelled = _verdicts(pages, model).where("has_text").join(agreed, "doc_id", "left_anti")
+            guesses = work.store(_pseudo_labels(unlabelled, np.log(confidence / (1 - confidence))))
+            taught = work.store(_examples(pages, guesses, (done + 1) * pseudo_labels_per_exchange))
+            model = _fit(known.unionByName(taught).coalesce(_EXAMPLE_TASKS), 1 << hash_bits)
+        chances = {"content_score": "content", "metadata_score": "metadata", "score": "combined"}
+        scores = (f"IF(has_text, (1 + tanh({odds} / 2)) / 2, 0) AS {name}" for name, odds in chances.items())
+        scored = _verdicts(pages, model).selectExpr("doc_id", *scores)
+        return materialize(scored.withColumn("kept", F.col("score") >= threshold))
+
+
+def describe_pages(pages: pa.RecordBatch, cells: int) -> tuple[dict[str, np.ndarray], list[Terms]]:
+    """For rows of ``text`` and ``categories``: each view's dense figures, and the cells of each kind of term."""
+    style, layout, words, pairs = describe_texts(pages["text"])
+    steps = np.tanh(2 * (layout[:, :, None] - _LAYOUT_STEPS)).reshape(len(pages), -1) / 2
+    hashed = words, pairs, from_lists(pages["categories"])
+    return dict(zip(VIEWS, (style, steps))), [Terms(hashes.view(np.int64) & (cells - 1), n) for hashes, n in hashed]
+
+
+def _examples(pages: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` of the stored labels, each with its page and its fold. Only those pages move."""
+    chosen = F.broadcast(bounded_sample(labels, "doc_id, pupil", size))
+    found = pages.where("text != ''").join(chosen, "doc_id").dropDuplicates(["doc_id", "pupil"])
+    return found.selectExpr("*", f"crc32(string(doc_id)) % {_FOLDS} AS fold").repartition(_EXAMPLE_TASKS, "doc_id")
+
+
+def _pseudo_labels(verdicts: DataFrame, least_log_odds: float) -> DataFrame:
+    """Each view's confident verdicts as labels for the other, unless that is sure of the opposite."""
+    lessons = "stack(2, 'metadata', content, metadata, 'content', metadata, content) AS (pupil, taught, own)"
+    return (
+        verdicts.selectExpr("doc_id", lessons)
+        .where(f"abs(taught) >= {least_log_odds}D AND -sign(taught) * own < {least_log_odds}D AND doc_id IS NOT NULL")
+        .selectExpr("doc_id", "int(taught > 0) AS label", "pupil")
+    )
 
 
-def _examples(rows: pa.Table, view: str) -> Examples:
-    return Examples(_matrix(rows[view].combine_chunks(), view), rows["label"].to_numpy().astype(np.float64))
+def _verdicts(pages: DataFrame, model: QualityModel) -> DataFrame:
+    """Each page's log-odds of being good: by each view, and combined."""
+    shared = pages.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Batches) -> Columns:
+        term_weights, views, combination = shared.value
+        for batch in slices(batches):
+            features = _features(batch, term_weights[None], np.zeros(len(batch), int))
+            verdicts = [log_odds(views[view], features[view]) for view in VIEWS]
+            has_text = np.diff(string_bytes(batch["text"])[1]) > 0
+            yield batch["doc_id"], has_text, *verdicts, log_odds(combination, np.column_stack(verdicts))
+
+    return map_batches(pages, judge, "doc_id long, has_text boolean, content double, metadata double, combined double")
+
+
+def _features(pages: pa.RecordBatch, weights_by_fold: np.ndarray, folds: np.ndarray) -> dict[str, np.ndarray]:
+    """Each view's dense figures, followed by the summed and the mean weight of each of its kinds of term."""
+    features, terms = describe_pages(pages, weights_by_fold.shape[-1])
+    for kind, (view, (cells, counts)) in enumerate(zip(_TERM_VIEWS, terms)):
+        total = list_sums(weights_by_fold[np.repeat(folds, counts), kind, cells], counts)
+        features[view] = np.column_stack([features[view], np.arcsinh(total), total / np.maximum(counts, 1)])
+    return features
+
+
+def _fit(examples: DataFrame, cells: int) -> QualityModel:
+    shape = (_FOLDS, 2, len(_TERM_VIEWS), cells)
+    counts = total_counts(examples, partial(_count_terms, shape), int(np.prod(shape))).reshape(shape)
+    weights_by_fold = np.array([_term_weights(counts.sum(axis=0) - own) for own in counts])
+    shared = examples.sparkSession.sparkContext.broadcast(weights_by_fold)
+    columns = "doc_id long, pupil string, fold long, label int, content array<double>, metadata array<double>"
+    rows = map_batches(examples, partial(_describe_examples, shared), columns).toArrow()
+    shared.destroy()
+    rows = rows.sort_by([("doc_id", "ascending"), ("pupil", "ascending")])
+    pupils, folds, labels = (rows[name].to_numpy() for name in ("pupil", "fold", "label"))
+    blank = pa.record_batch({"text": [""], "categories": pa.array([[]], pa.list_(pa.int64()))})
+    is_true, views = pupils == "both", {}
+    for view, example in _features(blank, weights_by_fold, np.zeros(1, int)).items():
+        features = from_lists(rows[view].combine_chunks())[0].reshape(-1, example.shape[1])
+        own = is_true | (pupils == view)
+        views[view] = _fit_view(features[own], labels[own], folds[own], is_true[own])
+    weights = {view: fitted.weights for view, fitted in views.items()}
+    return QualityModel(weights_by_fold.mean(axis=0), weights, _combination(views, labels[is_true]))
+
+
+def _count_terms(shape: tuple[int, ...], batches: Batches, counts: np.ndarray) -> None:
+    """By fold, label, kind and cell, the examples that have a term. However often, it counts once."""
+    for batch in slices(batches):
+        pupils, folds, labels = (batch[name].to_numpy(zero_copy_only=False) for name in ("pupil", "fold", "label"))
+        for kind, (rows, cells) in enumerate(_distinct_terms(batch, shape[-1])):
+            taught = np.isin(pupils, ["both", _TERM_VIEWS[kind]])[rows]
+            np.add.at(counts, np.ravel_multi_index((folds[rows], labels[rows], kind, cells), shape)[taught], 1)
 
 
-def _taught_to(view: str, guesses: pa.Table) -> Examples:
-    own = guesses.filter(pc.equal(guesses["view"], view))
-    return _examples(own.rename_columns({"features": view}), view)
+def _distinct_terms(pages: pa.RecordBatch, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for terms in describe_pages(pages, cells)[1]:
+        keys = np.sort(owners(terms.counts) * cells + terms.hashes)
+        yield np.divmod(keys[run_heads(keys)], cells)
 
 
-def _pseudo_labels(models: dict[str, ViewModel], least_log_odds: float, batches: Batches) -> Columns:
-    """Each view's confident verdicts with the other view's features, unless that is sure of the opposite."""
-    for batch in batches:
-        verdicts = {view: log_odds(models[view].weights, _matrix(batch[view], view)) for view in VIEWS}
-        for teacher, pupil in (VIEWS, VIEWS[::-1]):
-            verdict, objection = verdicts[teacher], -np.sign(verdicts[teacher]) * verdicts[pupil]
-            sure = (np.abs(verdict) >= least_log_odds) & (objection < least_log_odds)
-            chosen = batch.filter(sure)
-            yield chosen["doc_id"], [pupil] * len(chosen), chosen[pupil], (verdict[sure] > 0).astype(np.int32)
+def _term_weights(counts: np.ndarray) -> np.ndarray:
+    """The log-ratio of each term's rates in good and in bad examples. It is 0 for a term that neither has."""
+    totals = counts.sum(axis=2, keepdims=True) + 1
+    bad, good = counts / (totals / totals.sum(axis=0)) + _PRIOR_DOCUMENTS
+    return np.log(good / bad)
 
 
-def _score(models: dict[str, ViewModel], combination: np.ndarray, batches: Batches) -> Columns:
-    for batch in batches:
-        views = [log_odds(models[view].weights, _matrix(batch[view], view)) for view in VIEWS]
-        has_text = batch["has_text"].to_numpy(zero_copy_only=False)
-        combined = log_odds(combination, np.column_stack(views))
-        yield batch["doc_id"], *(sigmoid(verdicts) * has_text for verdicts in (*views, combined))
+def _describe_examples(weights_by_fold: Broadcast, batches: Batches) -> Columns:
+    for batch in slices(batches):
+        features = _features(batch, weights_by_fold.value, batch["fold"].to_numpy())
+        lists = (to_lists(matrix.ravel(), np.full(*matrix.shape)) for matrix in features.values())
+        yield *batch.select(["doc_id", "pupil", "fold", "label"]).columns, *lists
 
 
-def _fit(known: Examples, *taught: Examples) -> ViewModel:
-    """The mean of fits that each leave out one fold of the labels, calibrated on the folds left out."""
-    folds, raw, fits = np.arange(len(known.labels)) % _FOLDS, np.zeros(len(known.labels)), []
+def _fit_view(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, is_true: np.ndarray) -> ViewModel:
+    """The mean of fits that each leave out one fold, calibrated on the true labels of the folds left out."""
+    raw, fits = np.zeros(len(labels)), []
     for held in (folds == fold for fold in range(_FOLDS)):
-        features, labels = map(np.concatenate, zip((known.features[~held], known.labels[~held]), *taught))
-        fits.append(fit_logistic(features, labels, np.zeros(features.shape[1] + 1), penalty=0.1))
-        raw[held] = log_odds(fits[-1], known.features[held])
-    slope, shift = calibrate(raw[:, None], known.labels, np.array([1.0, 0.0]))
+        fits.append(fit_logistic(features[~held], labels[~held], np.zeros(features.shape[1] + 1), penalty=0.1))
+        raw[held] = log_odds(fits[-1], features[held])
+    slope, shift = calibrate(raw[is_true, None], labels[is_true], np.array([1.0, 0.0]))
     weights = slope * np.mean(fits, axis=0)
     weights[-1] += shift
-    return ViewModel(weights, slope * raw + shift)
+    return ViewModel(weights, slope * raw[is_true] + shift)
 
 
 def _combination(models: dict[str, ViewModel], labels: np.ndarray) -> np.ndarray:

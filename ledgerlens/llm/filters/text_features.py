@@ -1,5 +1,7 @@
 """Numbers that describe a text's content, and its layout, for the quality classifiers."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,8 +9,6 @@ from ledgerlens.llm.common.arrays import list_sums, offsets_of, owners, run_head
 from ledgerlens.llm.common.batches import string_bytes
 from ledgerlens.llm.common.words import hash_shingles, hash_strings, lower_words
 
-WORD_BUCKETS = 128
-
 # Kinds of bytes: lower case, upper case, digits, punctuation of prose, other symbols, and beyond ASCII.
 _BYTE_KINDS = (
     range(ord("a"), ord("z") + 1),
@@ -20,6 +20,13 @@ _BYTE_KINDS = (
 )
 
 
+class Terms(NamedTuple):
+    """The hashed terms of some texts, one text after another, and how many each has."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+
 def byte_counts(texts: pa.Array) -> np.ndarray:
     """How often each text has each of the 256 bytes."""
     data, offsets = string_bytes(texts)
@@ -33,8 +40,11 @@ def entropy(counts: np.ndarray) -> np.ndarray:
     return np.bincount(rows, -shares * np.log2(shares), len(counts))
 
 
-def content_and_layout(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices with a row per text. Layout tells its size and shape, and nothing of what it says."""
+def describe_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Terms, Terms]:
+    """Figures of style and of layout with a row per text, and its words and word pairs.
+
+    Layout tells a text's size and shape, and nothing of what it says.
+    """
     counts, (words, n_words) = byte_counts(texts), lower_words(texts)
     hashes, text = hash_strings(words), owners(n_words)
     n_bytes, n_lines, per_word = counts.sum(axis=1), counts[:, ord("\n")] + 1, 1 / np.maximum(n_words, 1)
@@ -43,11 +53,9 @@ def content_and_layout(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     short = list_sums((np.diff(string_bytes(words)[1]) <= 3).astype(np.int64), n_words) * per_word
     stuttered = list_sums((~run_heads(hashes, text)).astype(np.int64), n_words) * per_word
     variety = [*_variety(hashes, n_words), *_variety(*hash_shingles(hashes, n_words, 3))]
-    cells = text * WORD_BUCKETS + (hashes % WORD_BUCKETS).view(np.int64)
-    bag = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS) * per_word[:, None]
-    content = np.column_stack([*kinds, entropy(counts) / 8, short, stuttered, *variety, bag])
+    style = np.column_stack([*kinds, entropy(counts) / 8, short, stuttered, *variety])
     layout = np.column_stack([n_bytes, n_lines, n_bytes / n_lines, n_words / n_lines, n_bytes * per_word])
-    return np.sqrt(content), np.log1p(layout)
+    return np.sqrt(style), np.log1p(layout), Terms(hashes, n_words), Terms(*hash_shingles(hashes, n_words, 2))
 
 
 def _variety(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
