@@ -1,9 +1,14 @@
-"""Allowing or blocking URLs: by rules where one fits, else by gradient-boosted trees on how the URL looks."""
+"""Allowing or blocking URLs: by rules where one fits, else by gradient-boosted trees on how the URL looks.
+
+The trees block only where the labels bear them out. A quarter of the labelled hosts is held out of the fit, and
+decides how high a score must be. If no score is reliable enough on them, the trees block nothing.
+"""
 
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -31,13 +36,19 @@ _LEXICAL = {
     "tracking_parameters": f"regexp_count({_QUERY}, '(^|&)utm_')",
     "top_domain_length": "length(substring_index(host, '.', -1))",
 }
-# Suffixes of host and path. How common each is among all URLs is a feature.
+# Suffixes of host and path, and the section of the site. How common each is among all URLs is a feature.
 _SUFFIXES = {
     "top_domain": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "section": "regexp_extract(path, '^/([^/]*+)/')",
     "extension": r"regexp_extract(path, '\\.([^./]*+)\\z')",
 }
 FEATURES = (*_LEXICAL, "entropy", *(f"{suffix}_share" for suffix in _SUFFIXES))
+# Features that all URLs of a domain share. Learned from fewer labelled domains than this, they only stand for the
+# names of those, and every other domain would be condemned or cleared whole by a chance likeness to one of them.
+_OF_DOMAINS = {"top_domain": ("top_domain_length", "top_domain_share"), "domain": ("domain_share",)}
+_FEWEST_DOMAINS = 20
+_HELD_OUT = "crc32(host) % 4 = 0"
 
 
 class UrlRule(NamedTuple):
@@ -55,13 +66,15 @@ def judge_urls(
     max_labelled: int = 50_000,
     trees: int = 20,
     depth: int = 4,
+    min_precision: float = 0.95,
 ) -> DataFrame:
     """Per row of ``page_id`` and ``url``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score``.
 
-    The longest rule that fits decides, and of equally long ones a blocking one. Other URLs are blocked if
-    the trees give them a ``block_score`` above 0.5. The trees learn from the URLs that a rule decides and from
-    ``labelled``, with the columns ``url`` and ``verdict``: from at most ``max_labelled`` of them. Suffix
-    statistics cover all URLs.
+    The longest rule that fits decides, and of equally long ones a blocking one. Other URLs are blocked if their
+    score exceeds the further column ``block_threshold``: the lowest, from 0.5 up, at which the share
+    ``min_precision`` of the blocks on held-out hosts is right. The trees learn from the URLs that a rule decides
+    and from ``labelled``, with the columns ``url`` and ``verdict``: from at most ``max_labelled`` of them. The
+    column ``held_out`` marks the hosts that they never learn from. Suffix statistics cover all URLs.
 
     A URL that is null or lacks '://' has an empty host and path, and long ones count in full. With nothing
     to learn from, the score is 0. Repeated rows and null ids are judged like any other.
@@ -75,15 +88,37 @@ def judge_urls(
         urls = urls.unionByName(examples, allowMissingColumns=True)
     with workspace(pages.sparkSession) as work:
         described = work.store(url_features(urls, work))
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
-        known = bounded_sample(vectors.where("verdict IN ('allow', 'block')"), "page_id, url", max_labelled)
-        model = _fit(work.store(known.selectExpr("features", "double(verdict = 'block') AS label")), trees, depth)
-        scored = vectors.withColumn("block_score", F.lit(0.0))
-        if model:
-            scored = model.transform(vectors).withColumn("block_score", vector_to_array("probability")[1])
-        verdict = "coalesce(verdict, IF(block_score > 0.5, 'block', 'allow')) AS verdict"
-        judged = scored.where("is_page").selectExpr("page_id", "host", "path", "rule", verdict, "block_score")
-        return materialize(judged)
+        sample = bounded_sample(described.where("verdict IN ('allow', 'block')"), "page_id, url", max_labelled)
+        known = work.store(sample.withColumn("label", F.expr("double(verdict = 'block')")))
+        assembler = VectorAssembler(inputCols=_learnable_features(known), outputCol="features")
+        scored, threshold = described.withColumn("block_score", F.lit(0.0)), 1.0
+        if model := _fit(assembler.transform(known.where(f"NOT ({_HELD_OUT})")), trees, depth):
+            scored, held_out = (
+                model.transform(assembler.transform(rows)).withColumn("block_score", vector_to_array("probability")[1])
+                for rows in (described, known.where(_HELD_OUT))
+            )
+            scores, labels = (column.to_numpy() for column in held_out.select("block_score", "label").toArrow())
+            threshold = block_threshold(scores, labels, min_precision)
+        return materialize(
+            scored.where("is_page").selectExpr(
+                *("page_id", "host", "path", "rule"),
+                f"coalesce(verdict, IF(block_score > {threshold}D, 'block', 'allow')) AS verdict",
+                "block_score",
+                f"{threshold}D AS block_threshold",
+                f"{_HELD_OUT} AS held_out",
+            )
+        )
+
+
+def block_threshold(scores: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
+    """The lowest cut from 0.5 up that is precise enough, midway between two scores; 1 if there is none.
+
+    One wrong block is added to those seen, so that a handful of right ones proves nothing.
+    """
+    negated, group = np.unique(-scores, return_inverse=True)
+    precision = np.cumsum(np.bincount(group, labels)) / (np.cumsum(np.bincount(group)) + 1)
+    reliable = np.flatnonzero((precision >= min_precision) & (negated < -0.5))
+    return max(-float(np.append(negated, 0)[reliable[-1] :][:2].mean()), 0.5) if len(reliable) else 1.0
 
 
 def split_urls(urls: DataFrame) -> DataFrame:
@@ -125,6 +160,12 @@ def url_features(urls: DataFrame, work: Workspace) -> DataFrame:
     return described.drop(*_SUFFIXES)
 
 
+def _learnable_features(known: DataFrame) -> list[str]:
+    domains = known.selectExpr(*(f"count(DISTINCT {_SUFFIXES[name]}) AS {name}" for name in _OF_DOMAINS)).first()
+    naming = {feature for name, own in _OF_DOMAINS.items() if domains[name] < _FEWEST_DOMAINS for feature in own}
+    return [feature for feature in FEATURES if feature not in naming]
+
+
 def _fit(examples: DataFrame, trees: int, depth: int) -> GBTClassificationModel | None:
     if examples.isEmpty():
         return None

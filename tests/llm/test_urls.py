@@ -1,12 +1,20 @@
 import math
 import random
-
+import re
+from collections import Counter
+from itertools import product
+from pathlib import PurePosixPath
+from urllib.parse import parse_qsl, urlsplit
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.filters.urls import FEATURES, UrlRule, judge_urls, split_urls, url_features
+from ledgerlens.llm.filters import urls
+from ledgerlens.llm.filters.urls import FEATURES, UrlRule, block_threshold, judge_urls, split_urls, url_features
 from ledgerlens.sources.storage import Workspace
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import by_id, with_clashes
 
 
@@ -15,11 +23,69 @@ def pages(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "page_id long, url string"))
 
 
-def test_rules_of_the_report_match_their_sql(spark, larger_sample_dir):
-    report = queries.url_verdicts(spark, larger_sample_dir)
-    assert_matches_sql(report.drop("verdict", "block_score"), queries.statement("url_rules"), larger_sample_dir)
-    said = {rule.host + rule.path: {rule.verdict} for rule in queries.URL_RULES} | {None: {"allow", "block"}}
-    assert all(row.verdict in said[row.rule] for row in report.collect())
+def walk(tree: list[str], features: list[float]) -> float:
+    """The prediction of a tree as MLlib prints it: each branch is the lines indented below its condition."""
+    if leaf := re.search(r"Predict: (\S+)", tree[0]):
+        return float(leaf[1])
+    feature, bound = re.search(r"feature (\d+) <= (\S+)\)", tree[0]).groups()
+    other = next(at for at, line in enumerate(tree) if line.startswith(tree[0].partition("If")[0] + "Else"))
+    return walk(tree[1:other] if features[int(feature)] <= float(bound) else tree[other + 1 :], features)
+
+
+def plain_features(addresses: list[str]) -> list[list[float]]:
+    """The features that do not name a domain, by the standard library."""
+    split = [urlsplit(address) for address in addresses]
+    ends = [(parts.path.split("/")[1], parts.path.rpartition("/")[2].partition(".")[2]) for parts in split]
+    sections, extensions = map(Counter, zip(*ends))
+    return [
+        [
+            *(len(address), len(parts.netloc), len(parts.path), parts.netloc.count(".")),
+            *(len(PurePosixPath(parts.path).parts) - 1, sum(map(str.isdigit, address)) / len(address)),
+            *(parts.netloc.count("-"), len(parse_qsl(parts.query)), parts.query.count("utm_")),
+            -sum(math.log2(address.count(character) / len(address)) for character in address) / len(address),
+            *(sections[section] / len(split), extensions[extension] / len(split)),
+        ]
+        for address, parts, (section, extension) in zip(addresses, split, ends)
+    ]
+
+
+def test_report_equals_its_rules_in_sql_and_its_trees_in_plain_python(spark, largest_sample_dir, monkeypatch):
+    models, fit = [], urls._fit
+    monkeypatch.setattr(urls, "_fit", lambda *arguments: models.append(fit(*arguments)) or models[0])
+    report = queries.url_verdicts(spark, largest_sample_dir)
+    assert_matches_sql(report.select(*report.columns[:4]), queries.statement("url_rules"), largest_sample_dir)
+
+    table, found = pq.read_table(f"{largest_sample_dir}/pages.parquet").to_pydict(), by_id(report)
+    trees = list(zip((tree.toDebugString.splitlines()[1:] for tree in models[0].trees), models[0].treeWeights))
+    said = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
+    for page_id, features in zip(table["page_id"], plain_features(table["url"])):
+        _, _, rule, verdict, score, threshold, _ = found[page_id]
+        margin = sum(weight * walk(tree, features) for tree, weight in trees)
+        assert score == pytest.approx(1 / (1 + math.exp(-2 * margin)))
+        assert verdict == said.get(rule, "block" if score > threshold else "allow")
+
+    # A constant verdict would fail one of these. The other blocked URLs differ from allowed ones only in their domain.
+    right = "avg(int(verdict = 'block')) FILTER (WHERE block_score > block_threshold)"
+    caught = "avg(int(block_score > block_threshold)) FILTER (WHERE rule = 'example.com/en/')"
+    precision, recall = report.where("held_out AND rule IS NOT NULL").selectExpr(right, caught).first()
+    assert precision >= 0.95 and recall >= 0.95
+    unruled = report.where("rule IS NULL").selectExpr("substring_index(host, '.', -1)", "verdict").distinct()
+    assert_same_rows(unruled, list(product(["net", "org"], ["allow", "block"])))
+
+
+def test_labels_that_the_features_cannot_explain_block_nothing(spark):
+    chance = random.Random(1)
+    examples = [(f"a://site{n}.test/{'x' * (n % 9)}", chance.choice(["allow", *["block"] * 3])) for n in range(800)]
+    labelled = spark.createDataFrame(examples, "url string, verdict string")
+    unseen = pages(spark, [(n, f"a://page{n}.test/{'x' * (n % 9)}") for n in range(100)])
+    judged = judge_urls(unseen, labelled=labelled, trees=2).collect()
+    assert {row.verdict for row in judged} == {"allow"} and max(row.block_score for row in judged) > 0.5
+
+
+def test_threshold_lies_below_the_lowest_score_that_is_still_precise():
+    scores, labels = np.repeat([0.9, 0.8, 0.6, 0.2], 10), np.array([1] * 25 + [0] * 15)
+    assert [block_threshold(scores, labels, p) for p in (0.99, 0.9, 0.5)] == pytest.approx([1, 0.7, 0.5])
+    assert block_threshold(scores[:0], labels[:0], 0.5) == 1
 
 
 def test_odd_urls(spark):
@@ -61,13 +127,13 @@ def test_trees_generalise_from_labelled_urls(spark):
 
 def test_features_by_hand(spark):
     url = "a://b-1.c.de/f/g.pdf?utm_x=2&y#z"
-    urls = split_urls(spark.createDataFrame([(url,), ("a://d.de/",)], "url string"))
+    split = split_urls(spark.createDataFrame([(url,), ("a://d.de/",)], "url string"))
     with Workspace(spark) as work:
-        row = url_features(urls, work).where("parameters > 0").select(*FEATURES).first()
+        row = url_features(split, work).where("parameters > 0").select(*FEATURES).first()
     entropy = -sum(math.log2(url.count(character) / 32) for character in url) / 32
-    assert list(row) == pytest.approx([32, 8, 8, 2, 2, 2 / 32, 1, 2, 1, 2, entropy, 1, 0.5, 0.5])
+    assert list(row) == pytest.approx([32, 8, 8, 2, 2, 2 / 32, 1, 2, 1, 2, entropy, 1, 0.5, 0.5, 0.5])
 
 
 def test_nothing_to_learn_from(spark):
-    assert by_id(judge_urls(pages(spark, [(1, "a://b/c")]))) == {1: ("b", "/c", None, "allow", 0)}
+    assert by_id(judge_urls(pages(spark, [(1, "a://b/c")]))) == {1: ("b", "/c", None, "allow", 0, 1, False)}
     assert judge_urls(pages(spark, []), queries.URL_RULES).collect() == []
