@@ -42,11 +42,13 @@ def sold_within(sales: DataFrame, start: date | None, until: date | None = None)
 
     The times let a scan skip row groups. A table stored by ``sale_month`` is asked for months too, and opens no others.
     """
-    for comparison, day in {">=": start, "<": until}.items():
-        if day:
-            sales = sales.where(f"sale_ts {comparison} {midnight(day)}")
-        if day and "sale_month" in sales.columns:
-            sales = sales.where(f"sale_month {comparison} {literal(day.replace(day=1) if day is start else day)}")
+    conditions = []
+    if start:
+        conditions.append((f"sale_ts >= {midnight(start)}", f"sale_month >= {literal(start.replace(day=1))}"))
+    if until:
+        conditions.append((f"sale_ts < {midnight(until)}", f"sale_month < {literal(until)}"))
+    for by_time, by_month in conditions:
+        sales = sales.where(f"{by_time} AND {by_month}" if "sale_month" in sales.columns else by_time)
     return sales
 
 

@@ -67,9 +67,10 @@ class Edition(Outputs):
 
     def _publish(self) -> None:
         """If a rename fails, those before it are taken back. If that fails too, the edition stays ready."""
-        done = [(self._own / "draft", self._own / "ready")]
+        draft, ready = self._own / "draft", self._own / "ready"
         with _SWITCHING:
-            Folder.move_to(*done[0])
+            draft.move_to(ready)
+            done = [(draft, ready)]
             try:
                 for source, target in _moves(self._root, self._own):
                     source.move_to(target)
