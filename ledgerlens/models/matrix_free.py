@@ -125,7 +125,7 @@ class _Newton:
             moved = self._move_along(step, fitted)
             if self.point.width > allowed and moved <= self.point.width:
                 self.point = self.point._replace(width=max(self.point.width * _NARROWING, 0.9 * allowed))
-            elif max(moved, gradient[:-1].std(axis=0).max()) <= allowed:
+            elif not moved or max(moved, gradient[:-1].std(axis=0).max()) <= allowed:
                 self._centre_intercepts()
                 landmarks, gamma = self._shared.value.landmarks, self._shared.value.gamma
                 errors, exact = self._sum(partial(_outcome, probes, gamma))
@@ -161,12 +161,16 @@ class _Newton:
         return apply
 
     def _move_along(self, step: np.ndarray, fitted: np.ndarray) -> float:
-        """Go the best share of the step, and tell how far the whole would have moved the predictions."""
+        """Go the best share of the step, and tell how far the whole would have moved the predictions.
+
+        A fold that no share improves is at its optimum but for rounding error, and does not count.
+        """
         losses, at_landmarks = self._sum(partial(_losses, step))
         change, shares = self._per_landmark(at_landmarks), _STEPS[:, None]
         objectives = losses + shares * _dots(step, fitted) + shares**2 * _dots(step, change) / 2
-        self.point = self.point._replace(weights=self.point.weights + _STEPS[objectives.argmin(axis=0)] * step)
-        return float(np.sqrt(((change[:-1] + step[-1]) ** 2).mean(axis=0)).max())
+        best = _STEPS[objectives.argmin(axis=0)]
+        self.point = self.point._replace(weights=self.point.weights + best * step)
+        return float(np.sqrt(((change[:-1] + step[-1]) ** 2).mean(axis=0)).max(where=best > 0, initial=0))
 
     def _centre_intercepts(self) -> None:
         """With as many hinges turning above as below, every intercept between the nearest two is as good."""
