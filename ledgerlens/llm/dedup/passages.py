@@ -22,13 +22,14 @@ from ledgerlens.llm.common.arrays import run_heads, run_offsets, runs, sort_orde
 from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_runs, slices
 from ledgerlens.llm.common.documents import identified_texts
 from ledgerlens.llm.common.groups import workspace
-from ledgerlens.llm.common.parcels import PARCELS, gathered, pack, total_counts, unpack
+from ledgerlens.llm.common.parcels import PARCELS, pack, total_counts, unpack
 from ledgerlens.llm.dedup.suffix_index import LEVELS, Layout, StoredIndex
 from ledgerlens.llm.dedup.suffix_levels import SuffixLevels
 from ledgerlens.llm.dedup.suffixes import SuffixShape
 from ledgerlens.sources.storage import materialize
 
 _SUFFIXES_AT_ONCE = 1 << 18
+_SHARES = 8
 _HEAD_CELLS = 1 << 20
 _CROWDED_SHARE = 1 / 8
 # Either the bytes from start to end are repeated, or the suffix is an echo: it equals the one at ``original``
@@ -94,15 +95,37 @@ def _deal(shared_layout: Broadcast, batches: Batches) -> Columns:
     length, shards, crowded = shared_layout.value
     shape, crowded = SuffixShape(length), np.unpackbits(np.frombuffer(crowded, np.uint8))
     sampled = (part for docs in slices(batches) for part in shape.sample(docs, crowded))
-    for entries, keys in gathered(sampled, _SUFFIXES_AT_ONCE):
+    for entries, keys in _buffered(sampled, shape):
         distinct, findings = _settle_copies(entries, keys, shape)
         yield [-1 - int(keys.sum() >> 2)], [pack(*findings)]
-        yield shape.records.to_parcels(((keys[distinct] >> 32) % shards).view(np.int64), entries.take(distinct))
+        homes = ((keys[distinct] >> 32) % shards).view(np.int64)
+        # Packing the parcels of some shards at a time spares a copy of all entries.
+        for share in range(_SHARES):
+            chosen = np.flatnonzero(homes % _SHARES == share)
+            yield shape.records.to_parcels(homes[chosen], entries.take(distinct[chosen]))
+
+
+def _buffered(sampled: Iterator[tuple[np.ndarray, np.ndarray]], shape: SuffixShape) -> Iterator[list[np.ndarray]]:
+    """Entries and their keys in equally long runs. Each run overwrites the one before."""
+    buffers, filled = [np.empty(_SUFFIXES_AT_ONCE, kind) for kind in (shape.entry, np.uint64)], 0
+    for columns in sampled:
+        while size := min(len(columns[0]), _SUFFIXES_AT_ONCE - filled):
+            for buffer, column in zip(buffers, columns):
+                buffer[filled : filled + size] = column[:size]
+            columns, filled = [column[size:] for column in columns], (filled + size) % _SUFFIXES_AT_ONCE
+            if not filled:
+                yield buffers
+    if filled:
+        yield [buffer[:filled] for buffer in buffers]
 
 
 def _settle_copies(entries: np.ndarray, keys: np.ndarray, shape: SuffixShape) -> tuple[np.ndarray, list]:
     """Of equal entries keep the first in the smallest document. Returns their places, and the rest's findings."""
     order = sort_order((keys ^ keys >> 32) & ((1 << 42) - 1))
+    # Most entries have a key of their own, and need not be copied to be compared.
+    heads = run_heads(keys[order])
+    alone = heads & np.roll(heads, -1)
+    unique, order = order[alone], order[~alone]
     entries = entries.take(order)
     contexts = np.ascontiguousarray(entries["context"]).view(f"S{shape.reach + shape.length}").ravel()
     bounds = run_offsets(contexts, entries["windows"])
@@ -113,7 +136,7 @@ def _settle_copies(entries: np.ndarray, keys: np.ndarray, shape: SuffixShape) ->
     kept, echoes = unbeaten[first], unbeaten[~first]
     repeats = _findings(entries.compress(beaten), shape)
     echoed = _findings(entries.take(echoes), shape, entries["position"][kept[group[echoes]]])
-    return np.sort(order[kept]), [np.concatenate(column) for column in zip(repeats, echoed)]
+    return np.sort(np.append(unique, order[kept])), [np.concatenate(column) for column in zip(repeats, echoed)]
 
 
 def _findings(entries: np.ndarray, shape: SuffixShape, originals: np.ndarray | int = -1) -> list[np.ndarray]:

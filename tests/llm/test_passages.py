@@ -62,6 +62,12 @@ def test_report_repeats_a_repeated_row_and_takes_nothing_from_it(spark, tmp_path
     assert_same_rows(report, [(1, 0), (2, len(text))] * 2 + [(3, 0)])
 
 
+def test_task_with_more_suffixes_than_it_deals_at_once(spark):
+    texts = [random.Random(seed).randbytes(1_500_000).hex() for seed in (1, 2)]
+    spans = repeated_spans(documents(spark, [*texts, f"{texts[1][1000:]}-{texts[0][:99]}"], 1))
+    assert_same_rows(spans, [(2, 0, 2_999_000), (2, 2_999_001, 2_999_100)])
+
+
 @pytest.mark.parametrize("length", [2, 13, 120])
 def test_other_lengths_on_highly_repetitive_texts(spark, length):
     chance = random.Random(length)
