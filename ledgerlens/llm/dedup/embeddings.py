@@ -3,6 +3,7 @@
 Every vector knows all its leaves, so a pair is counted in the first leaf that it shares and nowhere else, and
 no list of pairs has to be made distinct. A crowded leaf is cut into blocks, which are compared pair by pair.
 A crowd of near copies is one leaf, where its members meet each other and, as guests, all that could link with them.
+Its blocks are as large as memory allows, since each vector is shuffled once per block.
 """
 
 from functools import partial, reduce
@@ -16,14 +17,15 @@ from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.arrays import offsets_of, owners, ranges
 from ledgerlens.llm.common.batches import Batches, Columns, from_lists, map_batches, map_groups, to_lists, whole
 from ledgerlens.llm.common.groups import bounded_sample, workspace
-from ledgerlens.llm.dedup.forest import PATH_BITS, Forest, unit_vectors
-from ledgerlens.llm.dedup.links import LINK_SUMMARY, summarise_links, with_components, with_representatives
+from ledgerlens.llm.dedup.forest import PATH_BITS, Forest, Growth, unit_vectors
+from ledgerlens.llm.dedup.links import LINK_SUMMARY, LinkTally, with_components, with_representatives
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.sources.storage import Workspace, materialize
 
 _HAS_DIRECTION = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 # The guests of a crowd meet each other elsewhere, so in its leaf they pass for one ball.
 _GUESTS = -1
+_PAIRS_AT_ONCE = 1 << 20
 
 
 def embedding_groups(
@@ -34,6 +36,9 @@ def embedding_groups(
     spill: float = 0.05,
     sample_size: int = 16384,
     trees_per_pass: int = 2,
+    max_spills: int = 3,
+    min_crowd: int = 32,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -43,7 +48,10 @@ def embedding_groups(
     share ``recall`` is found, both of their real links in the sample and of trial pairs right at the threshold.
 
     The splits are fitted on at most ``sample_size`` vectors, and all vectors are indexed. The share ``spill``
-    of a node goes to both sides. Comparing ``trees_per_pass`` trees at a time bounds the disk in use.
+    of a node goes to both sides, for each vector at most ``max_spills`` times per tree. A crowd is ``min_crowd``
+    sampled vectors linked with one. A ``leaf_size`` of at least the number of vectors splits nothing, and makes the
+    search exact. Comparing ``trees_per_pass`` trees at a time bounds the disk in use, and a task holds two blocks
+    with ``block_bytes`` of vectors each; neither changes the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links, and vectors
     of different lengths have none between them. Rows without an id are left out; a repeated row counts once.
@@ -69,8 +77,12 @@ def embedding_groups(
         )
         summaries = [vectors.sparkSession.createDataFrame([], LINK_SUMMARY)]
         if size := distinct.count():
-            forest = Forest.fit(_sample(distinct, sample_size), size, threshold, recall, leaf_size, spill)
-            summaries = _search(distinct, forest, threshold, 2 * leaf_size, trees_per_pass, work)
+            growth = Growth(leaf_size, spill, max_spills, min_crowd)
+            forest = Forest.fit(_sample(distinct, sample_size), size, threshold, recall, growth)
+            # Later trees must look up where each pair has met before, which takes room with the square of a block.
+            roomy = f"greatest({block_bytes // 8} div dimension, 1)"
+            block_size = f"IF(leaf < {1 << PATH_BITS}, {roomy}, least({roomy}, {2 * leaf_size}))"
+            summaries = _search(distinct, forest, threshold, block_size, trees_per_pass, work)
         grouped = with_components(members, "vec_id", reduce(DataFrame.union, summaries), work)
         return materialize(grouped.select("vec_id", "n_links", "component_id", "kept"))
 
@@ -83,7 +95,7 @@ def _sample(vectors: DataFrame, size: int) -> np.ndarray:
 
 
 def _search(
-    vectors: DataFrame, forest: Forest, threshold: float, block_size: int, trees_per_pass: int, work: Workspace
+    vectors: DataFrame, forest: Forest, threshold: float, block_size: str, trees_per_pass: int, work: Workspace
 ) -> list[DataFrame]:
     """Link summaries of the balls, of the crowds, and of each pass over some trees."""
     place = partial(_place, vectors.sparkSession.sparkContext.broadcast(forest))
@@ -119,7 +131,7 @@ def _place(shared_forest: Broadcast, batches: Batches) -> Columns:
         yield *batch.columns, crowds, to_lists(*leaves)
 
 
-def _crowded_leaves(in_leaves: DataFrame, block_size: int) -> DataFrame:
+def _crowded_leaves(in_leaves: DataFrame, block_size: str) -> DataFrame:
     """For leaves too full for one comparison, the number of blocks of each ball and of the other vectors."""
     parts = f"map_from_entries(collect_list(struct(ball, ceil(count / {block_size})))) AS blocks"
     return (
@@ -127,7 +139,7 @@ def _crowded_leaves(in_leaves: DataFrame, block_size: int) -> DataFrame:
         .count()
         .groupBy("leaf", "dimension")
         .agg(*exprs(parts, "sum(count) AS members"))
-        .where(f"members > {2 * block_size}")
+        .where(f"members > 2 * {block_size}")
         .drop("members")
     )
 
@@ -154,14 +166,18 @@ def _compare(
     ids, copies, balls, blocks = (members[name].to_numpy() for name in ("vec_id", "copies", "ball", "block"))
     rows, columns = np.flatnonzero(blocks == first_block), np.flatnonzero(blocks == second_block)
     vectors = unit_vectors(from_lists(members["embedding"])[0].reshape(-1, dimension))
-    linked = vectors[rows] @ vectors[columns].T >= threshold
-    linked &= (balls[rows, None] != balls[columns]) | (balls[columns] == 0)
-    if first_block == second_block:
-        linked = np.triu(linked, 1)
-    if linked.any():
-        earlier, counts = from_lists(members["leaves"])
-        names, places = np.unique(earlier, return_inverse=True)
-        was_in = np.zeros((len(members), len(names)), np.float32)
-        was_in[owners(counts), places] = 1
-        left, right = np.nonzero(linked & (was_in[rows] @ was_in[columns].T == 0))
-        yield summarise_links(ids, copies, rows[left], columns[right])
+    earlier, counts = from_lists(members["leaves"])
+    names, places = np.unique(earlier, return_inverse=True)
+    was_in = np.zeros((len(members), len(names)), np.float32)
+    was_in[owners(counts), places] = 1
+    tally, others = LinkTally(ids, copies), vectors[columns]
+    for tile in np.array_split(rows, len(rows) * len(columns) // _PAIRS_AT_ONCE + 1):
+        linked = vectors[tile] @ others.T >= threshold
+        linked &= (balls[tile, None] != balls[columns]) | (balls[columns] == 0)
+        if first_block == second_block:
+            linked &= tile[:, None] < columns
+        if len(names) and linked.any():
+            linked &= was_in[tile] @ was_in[columns].T == 0
+        left, right = np.nonzero(linked)
+        tally.add(tile[left], columns[right])
+    yield tally.summary()

@@ -18,13 +18,22 @@ PATH_BITS = 48
 
 _FEWEST_TREES = 8
 _FEWEST_TO_SPLIT = 64
-# A path that has spilled this often takes one side only, so a vector has at most eight leaves per tree.
-_MOST_SPILLS = 3
 _PROBES = 1024
-_FEWEST_IN_CROWD = 32
 _ROWS_AT_ONCE = 256
 
 
+class Growth(NamedTuple):
+    """How a forest is grown."""
+
+    leaf_size: int
+    # The share of a node that goes to both sides.
+    spill: float
+    # A path that has spilled this often takes one side only, which bounds a vector's leaves per tree.
+    max_spills: int = 3
+    # So many sampled vectors that are linked with one of them are a crowd.
+    min_crowd: int = 32
+
+
 class Tree(NamedTuple):
     """Per level: a direction, and for each node the band of projections that go to both sides.
 
@@ -34,11 +43,12 @@ class Tree(NamedTuple):
     directions: np.ndarray
     nodes: list[np.ndarray]
     bands: list[np.ndarray]
+    max_spills: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int, spill: float, random: np.random.Generator) -> "Tree":
-        tree = cls(random.standard_normal((depth, sample.shape[1])), [], [])
-        paths, shares = _Paths.start(len(sample)), [(1 - spill) / 2, (1 + spill) / 2]
+    def fit(cls, sample: np.ndarray, depth: int, growth: Growth, random: np.random.Generator) -> "Tree":
+        tree = cls(random.standard_normal((depth, sample.shape[1])), [], [], growth.max_spills)
+        paths, shares = _Paths.start(len(sample)), [(1 - growth.spill) / 2, (1 + growth.spill) / 2]
         for level, along in enumerate(tree.directions @ sample.T):
             order = sort_order(paths.nodes)
             groups = [order[run] for run in runs(paths.nodes[order]) if run.stop - run.start >= _FEWEST_TO_SPLIT]
@@ -61,7 +71,7 @@ class Tree(NamedTuple):
         rows, leaves = self.leaves(vectors[used])
         leaves, counts = leaves[sort_order(rows)], np.bincount(rows)
         # A row per vector, filled up with its last leaf.
-        places = np.minimum(np.arange(1 << _MOST_SPILLS), counts[:, None] - 1)
+        places = np.minimum(np.arange(1 << self.max_spills), counts[:, None] - 1)
         table = leaves[offsets_of(counts)[:-1, None] + places]
         return pairs[~(table[ends[::2], :, None] == table[ends[1::2], None]).any(axis=(1, 2))]
 
@@ -69,7 +79,7 @@ class Tree(NamedTuple):
         place = np.searchsorted(self.nodes[level], paths.nodes)
         low, high = self.bands[level][np.where(self.nodes[level][place] == paths.nodes, place, -1)].T
         values = along[paths.rows]
-        spilling = (low <= values) & (values <= high) & (paths.spills < _MOST_SPILLS)
+        spilling = (low <= values) & (values <= high) & (paths.spills < self.max_spills)
         nodes, spills = 2 * paths.nodes + (values > (low + high) / 2), paths.spills + spilling
         return _Paths(
             np.append(paths.rows, paths.rows[spilling]),
@@ -92,11 +102,11 @@ class Crowds(NamedTuple):
     balls: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, threshold: float) -> tuple["Crowds", np.ndarray]:
+    def fit(cls, sample: np.ndarray, threshold: float, min_crowd: int) -> tuple["Crowds", np.ndarray]:
         """The crowds, and the sampled vectors that are in none."""
         ball_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
-        balls, loose = _find_centres(sample, ball_cosine, _PROBES)
-        wider, loose = _find_centres(loose, threshold, len(loose))
+        balls, loose = _find_centres(sample, ball_cosine, _PROBES, min_crowd)
+        wider, loose = _find_centres(loose, threshold, len(loose), min_crowd)
         cosines = np.repeat([ball_cosine, threshold], [len(balls), len(wider)])
         reaches = np.cos(np.arccos(cosines) + math.acos(threshold)) - 1e-9
         return cls(np.vstack([balls, wider]), cosines, reaches, len(balls)), loose
@@ -120,16 +130,16 @@ class Forest(NamedTuple):
     crowds: Crowds
 
     @classmethod
-    def fit(
-        cls, sample: np.ndarray, size: int, threshold: float, recall: float, leaf_size: int, spill: float
-    ) -> "Forest":
+    def fit(cls, sample: np.ndarray, size: int, threshold: float, recall: float, growth: Growth) -> "Forest":
         """Trees deep enough for ``size`` vectors, and enough of them to reach ``recall``.
 
         It must hold for the real links outside the sample's crowds and, as a thin sample has few of those, also
         for trial pairs right at the threshold.
         """
-        crowds, loose = Crowds.fit(sample, threshold)
-        depth = max(1, math.ceil(math.log(size / leaf_size) / math.log(2 / (1 + spill))))
+        crowds, loose = Crowds.fit(sample, threshold, growth.min_crowd)
+        depth = max(0, math.ceil(math.log(size / growth.leaf_size) / math.log(2 / (1 + growth.spill))))
+        # A tree that is a single leaf parts nothing, so one is enough.
+        fewest = _FEWEST_TREES if depth else 1
         random = np.random.default_rng(0)
         links = _links(loose, threshold)
         if len(loose) < _FEWEST_TO_SPLIT:
@@ -140,8 +150,8 @@ class Forest(NamedTuple):
         trials = np.column_stack([probes, len(loose) + probes])
         trees, missed = [], [links, trials]
         allowed = [(1 - recall) * len(pairs) for pairs in missed]
-        while len(trees) < _FEWEST_TREES or any(len(pairs) > most for pairs, most in zip(missed, allowed)):
-            trees.append(Tree.fit(loose, depth, spill, random))
+        while len(trees) < fewest or any(len(pairs) > most for pairs, most in zip(missed, allowed)):
+            trees.append(Tree.fit(loose, depth, growth, random))
             missed = [trees[-1].parted(vectors, pairs) for pairs in missed]
         return cls(trees, crowds)
 
@@ -174,13 +184,13 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 0.5)
 
 
-def _find_centres(sample: np.ndarray, cosine: float, probes: int) -> tuple[np.ndarray, np.ndarray]:
+def _find_centres(sample: np.ndarray, cosine: float, probes: int, min_crowd: int) -> tuple[np.ndarray, np.ndarray]:
     """Centres of the crowds around the first ``probes`` vectors, and the vectors that are near no centre."""
     centres, loose = [], np.ones(len(sample), bool)
     for start in range(0, probes, _ROWS_AT_ONCE):
         rows = start + np.flatnonzero(loose[start : start + _ROWS_AT_ONCE])
         for probe, around in zip(rows, sample[rows] @ sample.T >= cosine):
-            if loose[probe] and np.count_nonzero(near := loose & around) >= _FEWEST_IN_CROWD:
+            if loose[probe] and np.count_nonzero(near := loose & around) >= min_crowd:
                 centres.append(unit_vectors(sample[near].mean(axis=0, keepdims=True))[0])
                 loose &= sample @ centres[-1] < cosine
     return np.reshape(centres, (-1, sample.shape[1])), sample[loose]

@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.llm import queries
+from ledgerlens.llm.dedup import embeddings
 from ledgerlens.llm.dedup.embeddings import embedding_groups
-from ledgerlens.llm.dedup.forest import Forest, unit_vectors
-from tests.llm.corpora import by_id, components, with_clashes
+from ledgerlens.llm.dedup.forest import Forest, Growth, unit_vectors
+from tests.llm.corpora import by_id, components, rows_grouped, with_clashes
 
 
 def table(spark, rows):
@@ -55,7 +56,8 @@ def test_crowds_are_counted_once_across_trees_balls_and_blocks(spark):
     tight = turned(np.repeat(centres[:1], 150, axis=0), 0.998, random)
     around = turned(np.repeat(centres[:1], 60, axis=0), 0.975, random)
     vectors = np.vstack([centres, tight, around, tight[:10], centres[5:8], 3 * centres[5:8]])
-    found = embedding_groups(table(spark, list(enumerate(vectors.tolist()))), recall=1, leaf_size=24, spill=0.3)
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    found = embedding_groups(rows, recall=1, leaf_size=24, spill=0.3, block_bytes=48 * 16 * 8)
     assert by_id(found) == brute_force(vectors)
 
 
@@ -75,7 +77,8 @@ def test_overlapping_crowds_and_their_fringe_count_each_link_once(spark):
     arc = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((len(angles), 30))])
     vectors = np.vstack([turned(arc[:1200], 0.98, random), turned(arc[1200:], 0.998, random)])
     vectors = np.vstack([vectors, turned(vectors[::30], 0.951, random)])
-    found = embedding_groups(table(spark, list(enumerate(vectors.tolist()))), leaf_size=64, sample_size=1000)
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    found = embedding_groups(rows, leaf_size=64, sample_size=1000, block_bytes=128 * 32 * 8)
     assert by_id(found) == brute_force(vectors)
 
 
@@ -87,6 +90,15 @@ def test_recall_holds_for_groups_too_small_to_show_as_crowds(spark):
     assert (links <= exact).all() and links.sum() >= 0.99 * exact.sum()
 
 
+def test_exact_setting_loses_no_link_and_shuffles_a_loose_crowd_once(spark, monkeypatch):
+    compared = rows_grouped(monkeypatch, embeddings)
+    random = np.random.default_rng(7)
+    base = unit_vectors(random.standard_normal((500, 64)))
+    crowd = turned(np.repeat(base[:1], 8000, axis=0), math.sqrt(0.96), random)
+    links, exact = link_counts(spark, np.vstack([base, turned(base, 0.9501, random), crowd]), leaf_size=10**9)
+    assert (links == exact).all() and sum(compared) < 9100
+
+
 def test_only_two_vectors_are_not_parted_by_their_median(spark):
     found = embedding_groups(table(spark, [(0, [1.0, 0.0]), (1, [1.0, 0.2])]))
     assert by_id(found) == {0: (1, 0, True), 1: (1, 0, False)}
@@ -103,7 +115,7 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_spill_puts_some_vectors_in_several_leaves_but_never_many():
     vectors = unit_vectors(np.random.default_rng(3).standard_normal((2000, 32)))
-    tree = Forest.fit(vectors, 10**9, 0.95, 0.5, 256, 0.2).trees[0]
+    tree = Forest.fit(vectors, 10**9, 0.95, 0.5, Growth(256, 0.2)).trees[0]
     copies = np.bincount(tree.leaves(vectors)[0])
     assert copies.min() >= 1 and 1 < copies.max() <= 8
 
