@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
@@ -27,6 +28,7 @@ from ledgerlens.llm.common.batches import (
     from_lists,
     map_batches,
     map_groups,
+    map_runs,
     slices,
     string_bytes,
     to_lists,
@@ -36,7 +38,7 @@ from ledgerlens.llm.common.documents import DOC_ID, VALID_TEXT
 from ledgerlens.llm.common.parcels import pack, unpack
 from ledgerlens.llm.common.words import hash_strings
 from ledgerlens.llm.tokens.chunks import BLOCK_BYTES, ChunkedTexts, cut_texts, spell_out
-from ledgerlens.operators.sizing import shuffle_partitions
+from ledgerlens.operators.sizing import known_bytes, shuffle_partitions
 
 _MARKER = "▁"
 # Appended to a model, this protocol buffer turns its normaliser off: no character map, no dummy prefix and no
@@ -45,8 +47,8 @@ _WITHOUT_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 # A block's words for one shard, or their ids. Under a negative shard travel the block's ids and positions.
 _MESSAGES = "block long, shard long, parcel binary, doc_ids array<long>"
 _WORDS_AT_ONCE = 1 << 14
-# A vocabulary grows far slower than its corpus, and more shards would cut a block's words into tiny parcels.
-_MOST_SHARDS = 4096
+# A vocabulary grows far slower than its corpus, so one shard can hold the distinct words for this much input.
+_SHARD_INPUT_BYTES = 1 << 30
 
 
 def encode(
@@ -59,8 +61,8 @@ def encode(
     """Per row: ``doc_id`` and the ``ids`` that the library gives its whole text, without sampling.
 
     A null text is an empty one, and has only the end id. Repeated rows and null ids are treated like any
-    other. A task holds one of the table's ``shards``, by default one per shuffle partition up to 4096, or
-    ``block_bytes`` of text. A model with pieces that cross white space is refused.
+    other. A task holds one of the table's ``shards``, by default one per gigabyte of input and at least one per
+    shuffle partition, or ``block_bytes`` of text. A model with pieces that cross white space is refused.
     """
     model = Path(model_file).read_bytes()
     require_separate_words(SentencePieceProcessor(model_proto=model))
@@ -68,8 +70,12 @@ def encode(
     shared = spark.sparkContext.broadcast(model)
     # In a fixed order, a retried task forms the same blocks as the one whose messages others have read.
     texts = docs.selectExpr(DOC_ID, VALID_TEXT).sortWithinPartitions("doc_id", "text")
-    ask = partial(_ask, shared, shards or min(shuffle_partitions(spark), _MOST_SHARDS), block_bytes)
-    answered = map_groups(map_batches(texts, ask, _MESSAGES), ["shard"], partial(_answer, shared), _MESSAGES)
+    tasks = shuffle_partitions(spark)
+    ask = partial(_ask, shared, shards or max(tasks, known_bytes(docs) // _SHARD_INPUT_BYTES), block_bytes)
+    # Shards are equally large, so they are dealt out in turn. Hashed, several would often share a task.
+    task = F.expr(f"int(pmod(IF(shard < 0, hash(shard), shard), {tasks}))")
+    asked = map_batches(texts, ask, _MESSAGES).repartitionById(tasks, task).sortWithinPartitions("shard")
+    answered = map_runs(asked, "shard", partial(_answer, shared), _MESSAGES)
     end_ids = [SentencePieceProcessor(model_proto=model).eos_id()] if add_end else []
     return map_groups(answered, ["block"], partial(_assemble, end_ids), "doc_id long, ids array<int>")
 
