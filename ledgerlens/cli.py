@@ -10,7 +10,7 @@ from datetime import date
 
 from ledgerlens.jobs import JOBS
 from ledgerlens.session import build_session
-from ledgerlens.sources.outputs import Outputs
+from ledgerlens.sources.editions import publish
 
 # Job parameters that are not options of their own.
 _COMMON = ("spark", "data_dir", "out_dir")
@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, options.input, options.output, **settings)
     else:
-        result = Outputs(spark, options.output).write(options.job, job(spark, options.input, **settings))
+        result = publish(spark, options.output, options.job, job(spark, options.input, **settings))
     if options.show:
         result.show(options.show)
 

@@ -162,13 +162,13 @@ def clean_sales(
     """Write the sales that can earn a royalty, partitioned by month.
 
     ``from_month`` brings an existing table up to date: from then on, each month for which the feeds have sales is
-    replaced, and all other months stay untouched.
+    replaced, and all other months stay untouched. If that fails, the table stays as it was.
     """
     sales, outputs = Books(spark, data_dir, policy).sales, Outputs(spark, out_dir)
     if from_month:
-        MonthlySales(spark, outputs.path("clean_sales")).require_complete()
-        sales = sold_within(sales, require_month_start(from_month))
-    return outputs.write("clean_sales", sales, partition_by=["sale_month"], keep_other_partitions=bool(from_month))
+        recent = sold_within(sales, require_month_start(from_month))
+        return MonthlySales(spark, outputs.path("clean_sales")).replace_months(recent)
+    return outputs.write("clean_sales", sales, partition_by=["sale_month"])
 
 
 def contract_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from ledgerlens.operators.conversion import BOOK_SHEETS, Conversion
 from ledgerlens.operators.royalties.accrual import AMOUNTS
 from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
 from ledgerlens.operators.royalties.sales import read_csv_feeds
-from ledgerlens.operators.sheets import RECOUPABLE_SHEET, SALES_SHEETS, Delivery, Sheet
+from ledgerlens.operators.sheets import RECOUPABLE_SHEET, SALES_SHEETS, Delivery
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
 from ledgerlens.sources.batch_tables import AppendTable
+from ledgerlens.sources.editions import publish_all
 from ledgerlens.sources.feeds import SALE_COLUMNS, FeedLocation
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.schemas import BOOK_FILES
@@ -113,23 +114,20 @@ def convert_workbooks(
 
     The files, in ``book_files`` or ``workbook_dir``, are of the kinds 'apple', 'cable', 'google', 'lookup'
     (tabs Titles, Regions, Currency, Recoupable and Regime) and 'market' (tabs Cities and Stores). All ten
-    tables are replaced, even by empty ones. Files that fail validation go to ``quarantined_files``, and values
-    that fit no column type to ``unread_cells``. Returns control totals per table, file and column.
+    tables are replaced together, even by empty ones, so that no close can meet new sales with old rates. Files that
+    fail validation go to ``quarantined_files``, and values that fit no column type to ``unread_cells``. Returns
+    control totals per table, file and column.
     """
     conversion = Conversion(workbook_files(spark, data_dir, workbook_dir, BOOK_FILES))
-    outputs = Outputs(spark, out_dir)
-
-    def write_table(sheet: Sheet) -> None:
-        outputs.write(f"{sheet.schema.name}.parquet", conversion.table(sheet))
-
-    def write_reports() -> DataFrame:
-        return outputs.write_all(
-            conversion_totals=conversion.control_totals(),
-            unread_cells=conversion.unread_cells(),
-            quarantined_files=conversion.delivery.quarantine(),
-        )["conversion_totals"]
-
-    return concurrently(spark, write_reports, *(partial(write_table, sheet) for sheet in BOOK_SHEETS))[0]
+    written = publish_all(
+        spark,
+        out_dir,
+        conversion_totals=conversion.control_totals(),
+        unread_cells=conversion.unread_cells(),
+        quarantined_files=conversion.delivery.quarantine(),
+        **{f"{sheet.schema.name}.parquet": conversion.table(sheet) for sheet in BOOK_SHEETS},
+    )
+    return written["conversion_totals"]
 
 
 def csv_feed_import(spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerlens.models.svr import LinearSvr
 from ledgerlens.operators.market.features import excluded_features
 from ledgerlens.plans.market import Market
 from ledgerlens.policy import STANDARD_LAYOUT, StoreLayout
+from ledgerlens.sources.editions import publish_all
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.storage import Folder, materialize
 
@@ -49,8 +50,8 @@ def statistic_gap_filling(
     values, left_out = fill_gaps(market.cities, materialize(market.profile), Ridge(alpha))
     unknown = "string(NULL) AS source_file", "int(NULL) AS survey_year"
     table = values.selectExpr("monotonically_increasing_id() AS row_ord", *unknown, "*")
-    estimates = outputs.write("city_statistics.parquet", table).where("is_estimate")
-    outputs.write("empty_statistics", left_out)
+    written = publish_all(spark, outputs.folder, **{"city_statistics.parquet": table}, empty_statistics=left_out)
+    estimates = written["city_statistics.parquet"].where("is_estimate")
     return estimates.selectExpr("city", "statistic", "stat_value AS estimate", "n_known", "r2")
 
 

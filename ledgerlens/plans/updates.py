@@ -19,7 +19,7 @@ from ledgerlens.plans.delivery_log import DeliveryLog
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.session import concurrently
 from ledgerlens.sources.batch_tables import UpsertTable, part_by_month
-from ledgerlens.sources.editions import Edition, publish
+from ledgerlens.sources.editions import Edition, publish, publish_all
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.workbooks import workbook_files
@@ -170,15 +170,17 @@ def lost_sales_recovery(
     or leading zeros. ``recovered_sales`` has the new accrual rows with both spellings, and
     ``quarantined_sales`` the sales that stay lost. A sale that accrues as delivered is never touched.
     """
-    books, outputs = Books(spark, data_dir, policy), Outputs(spark, out_dir)
+    books = Books(spark, data_dir, policy)
     lost = materialize(reconcile_sales(books.conformed, books.lookups, policy).lost.drop("outcome", "sale_month"))
     known = {"country_code": books.regions, "currency": books.fx_rates, "vendor_id": books.catalogue}
     retried = books.with_sales(materialize(recovery.repair_codes(lost, **known)))
-    recovered = outputs.write_all(
-        recovered_sales=retried.accrual.select(*ACCRUAL_DETAIL, *(f"original_{name}" for name in known)),
-        quarantined_sales=reconcile_sales(retried.conformed, books.lookups, policy).lost,
-    )["recovered_sales"]
-    return outputs.write("adjustments", recovery.recovery_adjustments(books.accrual, recovered, books.costs))
+    with Edition(spark, out_dir) as edition:
+        recovered = edition.write_all(
+            recovered_sales=retried.accrual.select(*ACCRUAL_DETAIL, *(f"original_{name}" for name in known)),
+            quarantined_sales=reconcile_sales(retried.conformed, books.lookups, policy).lost,
+        )["recovered_sales"]
+        edition.write("adjustments", recovery.recovery_adjustments(books.accrual, recovered, books.costs))
+    return edition.published("adjustments")
 
 
 def fx_rate_upsert(
@@ -190,8 +192,7 @@ def fx_rate_upsert(
     """
     updates = _rate_updates(spark, data_dir, workbook_dir)
     merged = revisions.upsert_rates(Books(spark, data_dir).fx_rates, updates.rows)
-    written = Outputs(spark, out_dir).write_all(merged_rates=merged, quarantined_rates=updates.rejects)
-    return written["merged_rates"]
+    return publish_all(spark, out_dir, merged_rates=merged, quarantined_rates=updates.rejects)["merged_rates"]
 
 
 def fx_revision_impact(

@@ -2,7 +2,8 @@
 
 They are written as a draft below ``_editions``, where no reader of the folder looks. One rename then marks the
 whole draft as ready, and two more per report put it in place. So a failed run changes nothing, and a run that is
-killed among those last renames is completed by the next one, or by :func:`finish_publishing`.
+killed among those last renames is completed by the next one, or by :func:`finish_publishing`. Until then some
+reports are absent, but none that is new stands beside one that is old.
 
 Nothing published is ever deleted: the replaced reports stay in ``_editions/<time>/replaced``, as the record of what
 was stated before. A rename is instant on HDFS and mounted folders; an object store copies the files instead.
@@ -17,7 +18,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.outputs import Outputs
+from ledgerlens.sources.outputs import DONE_MARKER, Outputs
 from ledgerlens.sources.storage import Folder
 
 _log = logging.getLogger(__name__)
@@ -89,6 +90,24 @@ def publish(spark: SparkSession, folder: str | None, name: str, rows: DataFrame)
     return edition.published(name)
 
 
+def publish_all(spark: SparkSession, folder: str | None, /, **reports: DataFrame) -> dict[str, DataFrame]:
+    """Write independent reports side by side, replace their predecessors together, and return them."""
+    with Edition(spark, folder) as edition:
+        edition.write_all(**reports)
+    return {name: edition.published(name) for name in reports}
+
+
+def publish_partitions(table: str, rows: DataFrame, partition_by: str) -> DataFrame:
+    """Replace together the partitions that the rows fall in, and return all that the table then holds.
+
+    Spark's dynamic overwrite deletes them one by one, and a table that it leaves half done still looks finished.
+    """
+    with Edition(rows.sparkSession, table) as edition:
+        # Written straight into the draft, each partition is one of its reports.
+        edition.write("", rows, [partition_by])
+    return edition.published("")
+
+
 def finish_publishing(spark: SparkSession, folder: str) -> None:
     """Put in place what a killed run had marked as ready."""
     root = Folder(spark, str(folder))
@@ -100,10 +119,10 @@ def finish_publishing(spark: SparkSession, folder: str) -> None:
 
 
 def _moves(root: Folder, edition: Folder) -> list[tuple[Folder, Folder]]:
-    """The renames that are still needed to publish an edition."""
-    moves = []
-    for name in (edition / "ready").names():
-        if (root / name).exists():
-            moves.append((root / name, edition / "replaced" / name))
-        moves.append((edition / "ready" / name, root / name))
-    return moves
+    """The renames that are still needed to publish an edition.
+
+    All that is old leaves before anything new arrives. A table's mark of being finished leaves first and arrives last.
+    """
+    names = sorted((edition / "ready").names(), key=lambda name: name != DONE_MARKER)
+    leaving = [(root / name, edition / "replaced" / name) for name in names if (root / name).exists()]
+    return leaving + [(edition / "ready" / name, root / name) for name in reversed(names)]

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.expressions import one_of
+from ledgerlens.sources.editions import finish_publishing, publish_partitions
 from ledgerlens.sources.feeds import SALE_COLUMNS
 from ledgerlens.sources.outputs import DONE_MARKER
 from ledgerlens.sources.schemas import MissingColumnError, require_columns
@@ -27,6 +28,12 @@ class MonthlySales:
         if not any((self._folder / marker).exists() for marker in (DONE_MARKER, _STREAM_LOG)):
             raise FileNotFoundError(f"{self._folder.location} is not a finished table of monthly sales")
 
+    def replace_months(self, sales: DataFrame) -> DataFrame:
+        """Replace the months that these clean sales fall in, all of them or none, and return the whole table."""
+        finish_publishing(self._folder.spark, self._folder.location)
+        self.require_complete()
+        return publish_partitions(self._folder.location, sales, "sale_month")
+
     def months(self) -> list[date]:
         """The months that have sales, from the names of the folders."""
         folders = self._folder.matching("sale_month=*")

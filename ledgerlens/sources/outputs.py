@@ -48,9 +48,8 @@ class Outputs:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         file_format: str | None = None,
-        keep_other_partitions: bool = False,
     ) -> DataFrame:
-        """Replace an output, or just the partitions that the rows fall in, and return all that it then holds.
+        """Replace an output and return it.
 
         A partitioned output is rebalanced first: small partitions get one file each, and a crowded one
         is split over many tasks. ``sort_by`` orders each file, so that readers can skip most of it.
@@ -63,8 +62,7 @@ class Outputs:
             arranged = arranged.selectExpr("*", "string(NULL) AS _")
         if sort_by:
             arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-        scope = "dynamic" if keep_other_partitions else "static"
-        writer = arranged.write.options(partitionOverwriteMode=scope, **MARK_DONE, **write_options)
+        writer = arranged.write.options(partitionOverwriteMode="static", **MARK_DONE, **write_options)
         writer.save(self.path(name), file_format, "overwrite", list(partition_by) or None)
         _log.info("Wrote %s", self.path(name))
 

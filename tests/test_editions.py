@@ -2,7 +2,6 @@
 
 from contextlib import suppress
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,10 +12,10 @@ from ledgerlens.operators.royalties import reports
 from ledgerlens.plans import close, closing
 from ledgerlens.sources.editions import Edition, finish_publishing, publish
 from ledgerlens.sources.outputs import Outputs
-from ledgerlens.sources.storage import Folder
 from tests.builders import write_tables
 from tests.comparison import assert_same_rows
 from tests.example import CONTROL_TOTALS, EXAMPLE
+from tests.failures import failing_renames
 from tests.measuring import contents, measured
 
 
@@ -29,17 +28,6 @@ def pair_in(folder: Path) -> list[int]:
     return [pq.read_table(folder / name)["id"][0].as_py() for name in "ab"]
 
 
-def failing_renames(monkeypatch, numbers) -> None:
-    move_to, calls = Folder.move_to, count()
-
-    def move_or_fail(source: Folder, target: Folder) -> None:
-        if next(calls) in numbers:
-            raise OSError("the store is gone")
-        move_to(source, target)
-
-    monkeypatch.setattr(Folder, "move_to", move_or_fail)
-
-
 def test_close_that_fails_midway_leaves_the_earlier_reports_as_they_were(spark, tmp_path, monkeypatch):
     out, names = tmp_path / "out", [*closing.CONTROL_COLUMNS, "control_totals", "provider_inventory"]
     close.royalty_run(spark, write_tables(tmp_path / "first", **EXAMPLE), str(out))
@@ -71,6 +59,7 @@ def test_run_cut_off_among_its_renames_is_finished_later_or_never_seen(spark, tm
     with monkeypatch.context() as patch, suppress(OSError):
         failing_renames(patch, range(rename, 99))
         publish_pair(spark, folder, 2)
+    assert len({pq.read_table(report)["id"][0].as_py() for report in folder.glob("[ab]")}) <= 1
     publish(spark, str(folder), "other", spark.range(1))
     assert pair_in(folder) == ([2, 2] if rename else [1, 1])
 

@@ -13,6 +13,7 @@ from ledgerlens.sources.schemas import MissingColumnError
 from ledgerlens.streaming.sales import stream_sales_ingest
 from tests.builders import LOOKUPS, cost, month, sale, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.failures import failing_renames
 from tests.measuring import contents
 
 SALES = [sale(day, units=100) for day in ("2015-03-01", "2015-12-31 23:59:59", "2016-01-01", "2016-02-20")]
@@ -64,6 +65,27 @@ def test_open_months_are_brought_up_to_date_and_closed_ones_left_alone(spark, tm
     assert Books(spark, later, sales_table=str(tmp_path / "clean_sales")).sales.count() == 6
 
 
+@pytest.mark.parametrize("rename", [2, 4, 6])
+def test_broken_refresh_is_taken_back_or_refused_until_the_next_one(spark, tmp_path, monkeypatch, rename):
+    close.clean_sales(spark, write_tables(tmp_path / "first", apple_feed=SALES), str(tmp_path))
+    before, later = contents(tmp_path, "clean_sales"), write_tables(tmp_path / "second", apple_feed=SALES * 2)
+
+    def refresh_failing_at(renames) -> None:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="store is gone"):
+            failing_renames(patch, renames)
+            close.clean_sales(spark, later, str(tmp_path), from_month=month(1))
+
+    refresh_failing_at([rename])
+    assert contents(tmp_path, "clean_sales") == before
+
+    refresh_failing_at(range(rename, 99))
+    with pytest.raises(FileNotFoundError, match="not a finished table"):
+        updates.close_period(spark, later, sales_table=str(tmp_path / "clean_sales"))
+    # No sale is this late, so the months can only come from finishing the broken run.
+    assert close.clean_sales(spark, later, str(tmp_path), from_month=month(6)).count() == 6
+    assert Books(spark, later, sales_table=str(tmp_path / "clean_sales")).sales.count() == 6
+
+
 def test_policy_applies_to_a_table_that_a_stream_keeps(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", apple_feed=[*SALES, sale("2016-02-19 23:59:59")], cable_feed=SALES)
     stream_sales_ingest(spark, tables, str(tmp_path))
