@@ -8,10 +8,12 @@ each covariance with a single rounding. Only these sums, one per pair of dimensi
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
@@ -24,6 +26,11 @@ _LARGEST = float(1 << 60)
 _DIGIT_BITS = 62
 # Vectors are worked on in tiles of about so many entries, which stay in the processor's cache.
 _TILE_ENTRIES = 1 << 16
+# A stored fit has a row per dimension. The i-th row also holds the i-th eigenvalue, if that component was kept.
+_STORED = (
+    "dimension int, n long, whole long, remainder long, covariances array<double>, loadings array<double>, "
+    "eigenvalue double"
+)
 
 
 @dataclass(frozen=True)
@@ -69,6 +76,29 @@ class Whitening:
         """Each component's share of all variance."""
         return self.eigenvalues / np.trace(self.covariance)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit as a Parquet table, to the last bit, so that later vectors can be put in the same space.
+
+        An existing path is an error: what was whitened by one fit cannot be compared with what another gives.
+        """
+        centre, width = self.centre, len(self.covariance)
+        columns = (centre.whole, centre.remainder, self.covariance, self.components, self.eigenvalues)
+        rows = zip_longest(range(width), [centre.count] * width, *(column.tolist() for column in columns))
+        spark.createDataFrame(list(rows), _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """What :meth:`save` has stored. It applies to vectors of the same fixed-point scale as the fitted ones."""
+        rows = spark.read.parquet(path).toArrow().sort_by("dimension")
+        width, eigenvalues = len(rows), rows["eigenvalue"].drop_null().to_numpy()
+        covariance, components = (pc.list_flatten(rows[name]).to_numpy() for name in ("covariances", "loadings"))
+        if covariance.size != width * width:
+            raise ValueError(f"{path} lacks some dimensions of its whitening")
+        centre = Centre(rows["n"][0].as_py() if width else 0, rows["whole"].to_numpy(), rows["remainder"].to_numpy())
+        # A matrix product rounds according to the layout in memory, and a fit has its components column by column.
+        components = np.asfortranarray(components.reshape(width, len(eigenvalues)))
+        return cls(centre, covariance.reshape(width, width), eigenvalues, components)
+
 
 def fixed_point(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``: each entry of ``embedding`` times ``scale``, rounded down to a long.
@@ -81,15 +111,19 @@ def fixed_point(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     )
 
 
-def fit_whitening(vectors: DataFrame, components: int | None = None) -> Whitening:
+def fit_whitening(vectors: DataFrame, components: int | None = None, max_dimensions: int = 4096) -> Whitening:
     """Fit on every row of :func:`fixed_point`, in two passes, and keep so many leading components, or all.
 
     Only vectors of the most common length count, on a tie the longer; empty ones never do. A repeated row counts
     again. Directions without variance cannot be whitened and are left out, so there are no components if all
     vectors are equal or there are none. Each component's largest entry is positive. Equal eigenvalues get some
     orthogonal basis of their space.
+
+    Every task and the driver hold a sum per pair of dimensions, so more than ``max_dimensions`` are an error.
     """
     centre = _centre(vectors)
+    if len(centre.whole) > max_dimensions:
+        raise ValueError(f"the vectors have {len(centre.whole)} dimensions; raise max_dimensions if memory allows")
     if not centre.count:
         return Whitening(centre, np.zeros((0, 0)), np.zeros(0), np.zeros((0, 0)))
     covariance = _covariance(vectors.where(centre.fits).select("vector"), centre)

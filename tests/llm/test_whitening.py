@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.normalize.whitening import fit_whitening, fixed_point, identity_error, whiten
+from ledgerlens.llm.normalize.whitening import Whitening, fit_whitening, fixed_point, identity_error, whiten
 from tests.llm.corpora import by_id, with_clashes
 
 
@@ -90,3 +91,27 @@ def test_fit_applies_to_other_vectors_and_the_error_is_measured_on_them(spark):
 def test_deviation_beyond_a_long_is_kept_as_a_decimal(spark):
     (row, _) = queries.whitening_report(as_table(spark, [[0], [2**40]])).collect()
     assert (row.deviation, row.wide_deviation) == (None, 2**80)
+
+
+@pytest.mark.parametrize("vectors", [correlated(50, 12, 1e16), [[1, 2]] * 3, []], ids=["large", "equal", "none"])
+def test_stored_fit_whitens_later_vectors_to_the_same_bits(spark, mounted, vectors):
+    fit = fit_whitening(as_table(spark, vectors), components=5)
+    fit.save(spark, f"{mounted}/fit")
+    loaded, later = Whitening.load(spark, f"{mounted}/fit"), as_table(spark, [*correlated(9, 12), [7, 7]])
+    assert np.array_equal(loaded.covariance, fit.covariance) and np.array_equal(loaded.explained, fit.explained)
+    assert by_id(whiten(later, loaded)) == by_id(whiten(later, fit))
+
+
+def test_stored_fit_is_neither_overwritten_nor_loaded_in_part(spark, tmp_path):
+    fit, whole, part = fit_whitening(as_table(spark, correlated(9, 3))), str(tmp_path / "a"), str(tmp_path / "b")
+    fit.save(spark, whole)
+    with pytest.raises(AnalysisException, match="already exists"):
+        fit.save(spark, whole)
+    spark.read.parquet(whole).where("dimension != 1").write.parquet(part)
+    with pytest.raises(ValueError, match="lacks some dimensions"):
+        Whitening.load(spark, part)
+
+
+def test_vectors_too_wide_for_a_covariance_are_refused_before_it_is_summed(spark):
+    with pytest.raises(ValueError, match="50000 dimensions"):
+        fit_whitening(as_table(spark, [[1] * 50_000]))
