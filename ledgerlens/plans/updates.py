@@ -1,11 +1,11 @@
 """Keeping closed books current: new deliveries, a new period, late sales and revised exchange rates."""
 
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.functions.expressions import sums
+from ledgerlens.functions.expressions import literal, sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger, recovery, revisions
 from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL
@@ -100,7 +100,10 @@ def continue_period(
         raise ValueError(f"a period that starts on {cut} cannot end before {until}")
     entries = Books(spark, data_dir, policy, sales_table).within(cut, until).entries
     with Edition(spark, out_dir) as edition:
-        _write_period(edition, entries, spark.read.parquet(f"{edition.folder}/balances_before_{cut}"), cut, until)
+        opening = spark.read.parquet(f"{edition.folder}/balances_before_{cut}")
+        continued = edition.write(f"ledger_from_{cut}", ledger.continue_ledger(entries, opening))
+        closing = f"balances_before_{until}" if until else "closing_balances"
+        edition.write(closing, ledger.closing_balances(continued, opening))
     return edition.published(f"ledger_from_{cut}")
 
 
@@ -125,24 +128,31 @@ def yearly_closes(
     policy: RoyaltyPolicy = STANDARD_POLICY,
     sales_table: str | None = None,
 ) -> DataFrame:
-    """Close every year that has sales in turn, and return the ledgers of all with what each brought forward.
+    """Close every year that has sales, and return the ledgers of all with what each brought forward.
 
     This sets up period accounting for a history: ``continue_period`` can then reopen any year from its stored
-    balances. A period runs until the next year with sales, and the last has no end. Each reads only its own months
-    of ``sales_table``, which is written first unless given, so all of them together read every sale once.
+    balances. A period runs until the next year with sales, and the last has no end. The sales of ``sales_table``,
+    which is written first unless given, are accrued once. All years are then closed side by side from the monthly
+    totals, since an opening balance is only the sum of the months before it.
     """
     outputs = Outputs(spark, out_dir)
     if not sales_table:
         clean_sales(spark, data_dir, outputs.folder, policy)
     books = Books(spark, data_dir, policy, sales_table or outputs.path("clean_sales"))
     books.periods = materialize(books.periods)
+    monthly = materialize(ledger.monthly_ledger(books.entries))
     years = {month.year for month in books.monthly_sales.months()} or {policy.first_sale_date.year}
     cuts = [date(year, 1, 1) for year in sorted(years)]
+
+    def close_year(cut: date, until: date | None) -> None:
+        earlier = monthly.where(f"ledger_month < {literal(cut)}")
+        own = monthly.where(f"ledger_month >= {literal(cut)} AND ledger_month < {literal(until or date.max)}")
+        opening = edition.write(f"balances_before_{cut}", ledger.closing_balances(earlier))
+        edition.write(f"ledger_from_{cut}", ledger.continue_ledger(own, opening))
+
     with Edition(spark, outputs.folder) as edition:
-        earlier = ledger.closing_balances(books.within(None, cuts[0]).entries)
-        balances = edition.write(f"balances_before_{cuts[0]}", earlier)
-        for cut, until in zip(cuts, [*cuts[1:], None]):
-            balances = _write_period(edition, books.within(cut, until).entries, balances, cut, until)
+        closes = (partial(close_year, cut, until) for cut, until in zip(cuts, [*cuts[1:], None]))
+        concurrently(spark, partial(edition.write, "closing_balances", ledger.closing_balances(monthly)), *closes)
     return reduce(DataFrame.union, (edition.published(f"ledger_from_{cut}") for cut in cuts))
 
 
@@ -213,10 +223,3 @@ def fx_revision_impact(
 def _rate_updates(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> Imported:
     files = workbook_files(spark, data_dir, workbook_dir)
     return Delivery(files.where("file_kind = 'lookup'"), [CURRENCY_SHEET]).rate_updates()
-
-
-def _write_period(outputs: Outputs, entries: DataFrame, opening: DataFrame, cut: date, until: date | None) -> DataFrame:
-    """Write a period's ledger and its closing balances, and return those."""
-    continued = outputs.write(f"ledger_from_{cut}", ledger.continue_ledger(entries, opening))
-    closing = f"balances_before_{until}" if until else "closing_balances"
-    return outputs.write(closing, ledger.closing_balances(continued, opening))

@@ -54,6 +54,21 @@ def test_any_year_can_be_reopened_without_the_feeds_or_the_files_of_other_months
     assert_same_rows(january.select("ledger_month", "brought_forward", "payment_owed"), expected[2:3])
 
 
+def test_years_closed_side_by_side_store_the_balances_of_closing_them_in_turn(spark, tmp_path):
+    sales = [sale(day, units=100) for day in ("2013-05-01", "2015-03-01", "2016-02-20")]
+    costs = [cost(day, -20, 0) for day in ("2011-01-01", "2014-12-31", "2015-01-01", "2030-01-01")]
+    tables = write_tables(tmp_path / "tables", **LOOKUPS | {"recoupable_costs": costs}, apple_feed=sales)
+    together, in_turn, cuts = tmp_path / "together", tmp_path / "in_turn", [month(1, y) for y in (2013, 2015, 2016)]
+    updates.yearly_closes(spark, tables, str(together))
+    updates.close_period(spark, tables, str(in_turn), cut=cuts[0])
+    for cut, until in zip(cuts, [*cuts[1:], None]):
+        updates.continue_period(spark, tables, str(in_turn), cut=cut, until=until)
+    for name in ["closing_balances", *(f"{kind}_{cut}" for kind in ("balances_before", "ledger_from") for cut in cuts)]:
+        found, expected = (spark.read.parquet(str(folder / name)) for folder in (together, in_turn))
+        assert found.schema == expected.schema and not found.isEmpty()
+        assert_same_rows(found, expected.collect())
+
+
 def test_open_months_are_brought_up_to_date_and_closed_ones_left_alone(spark, tmp_path):
     close.clean_sales(spark, write_tables(tmp_path / "first", apple_feed=SALES[:3]), str(tmp_path))
     closed = ["clean_sales/sale_month=2015-03-01", "clean_sales/sale_month=2015-12-01"]
