@@ -44,6 +44,7 @@ class Screen(NamedTuple):
     """The cities ``near`` a hinge, and the linear loss of all others. No other can change side within ``radius``."""
 
     origin: Origin
+    # With the origin's features only.
     near: Block
     # How far the model must move at least for each near city to change side.
     margins: np.ndarray
@@ -57,6 +58,7 @@ class Screen(NamedTuple):
     @classmethod
     def of(cls, origin: Origin, block: Block) -> "Screen":
         fitted = Block(*(column[block.folds != origin.held_out] for column in block))
+        fitted = fitted._replace(features=fitted.features[:, list(origin.features)])
         design, revenue = _centred(origin, fitted)
         norms = np.linalg.norm(design @ np.linalg.inv(origin.metric), axis=1)
         margins = np.abs(np.abs(revenue - design @ origin.weights) - origin.epsilon) / norms
@@ -77,6 +79,10 @@ class Screen(NamedTuple):
     def pull_on(self, features: Sequence[int]) -> np.ndarray:
         return self.pull[self._among(features)]
 
+    def columns_of(self, features: Sequence[int]) -> tuple[int, ...]:
+        """Where the near cities have these features."""
+        return tuple(np.flatnonzero(self._among(features)[:-1]))
+
     def _among(self, features: Sequence[int]) -> np.ndarray:
         return np.append(np.isin(self.origin.features, features), True)
 
@@ -100,5 +106,5 @@ class Screen(NamedTuple):
 
 def _centred(origin: Origin, cities: Block) -> tuple[np.ndarray, np.ndarray]:
     design = np.ones((len(cities.revenue), len(origin.center)))
-    design[:, :-1] = cities.features[:, list(origin.features)] - origin.center[:-1]
+    design[:, :-1] = cities.features - origin.center[:-1]
     return design, cities.revenue - origin.center[-1]

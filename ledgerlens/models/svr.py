@@ -105,10 +105,11 @@ class LinearSvr:
             unfinished = [descent for descent in descents if descent.result is None]
             if not unfinished:
                 return [descent.result for descent in descents]
-            measure = partial(_measure_all, [descent.probe() for descent in unfinished])
-            for descent, (sums, screen) in zip(unfinished, data.summarize(measure, _merge_all)):
+            probes = [descent.probe() for descent in unfinished]
+            findings = data.summarize(partial(_measure_all, probes), _merge_all)
+            for descent, probe, (sums, screen) in zip(unfinished, probes, findings):
                 descent.advance(sums)
-                descent.try_screen(screen)
+                descent.try_screen(screen and screen._replace(origin=probe.origin))
         raise ArithmeticError(f"the support vector fit did not converge in {self.max_passes} passes")
 
 
@@ -156,7 +157,7 @@ class _Descent:
             weights = self.trail[-1].weights
             if (distance := screen.distance(features, weights)) > _HOPEFUL_RADII * screen.radius:
                 break
-            sums = _measure(self.probe(screening=False), screen.near)
+            sums = _measure(self.probe(screening=False)._replace(features=screen.columns_of(features)), screen.near)
             turns_above = sums.turns_above + screen.turns_above
             loss = sums.loss + screen.offset - pull @ weights
             self.advance(sums._replace(loss=loss, gradient=sums.gradient - pull, turns_above=turns_above))
@@ -224,7 +225,12 @@ class _Descent:
 
 
 def _measure_all(probes: Sequence[_Probe], block: Block) -> list[_Findings]:
-    return [(_measure(probe, block), probe.origin and Screen.of(probe.origin, block)) for probe in probes]
+    return [(_measure(probe, block), probe.origin and _screen(probe.origin, block)) for probe in probes]
+
+
+def _screen(origin: Origin, block: Block) -> Screen:
+    """Without the origin's metric, which merging does not need and the driver has already."""
+    return Screen.of(origin, block)._replace(origin=origin._replace(metric=None))
 
 
 def _merge_all(left: list[_Findings], right: list[_Findings]) -> list[_Findings]:

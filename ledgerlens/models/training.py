@@ -5,7 +5,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import add
 from typing import Any, NamedTuple, Protocol, TypeVar
 
@@ -21,6 +21,8 @@ ALL_CITIES = 0
 
 # No task merges more partial results than about this.
 _FAN_IN = 64
+# So few partial results are not worth a stage to merge them.
+_SENT_UNMERGED = 3
 
 Summary = TypeVar("Summary")
 
@@ -116,7 +118,7 @@ class TrainingData:
     """Cities as NumPy blocks on the executors.
 
     This is an RDD because an iterative solver sums matrices over the same blocks many times, which is
-    what a cached ``treeReduce`` is for. A lost block is rebuilt from the checkpointed training table.
+    what a cached tree reduction is for. A lost block is rebuilt from the checkpointed training table.
     """
 
     def __init__(self, blocks: RDD, width: int):
@@ -147,9 +149,17 @@ class TrainingData:
     def summarize(
         self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary], fan_in: int = _FAN_IN
     ) -> Summary:
-        """One pass over all cities."""
-        depth = max(1, math.ceil(math.log(self.blocks.getNumPartitions(), fan_in)))
-        return self.blocks.map(of_block).treeReduce(merge, depth)
+        """One pass over all cities. What the driver receives does not grow with their number.
+
+        ``treeReduce`` would leave the last and widest level of merging to the driver.
+        """
+        merged = partial(_merged, merge)
+        partials = self.blocks.map(of_block).mapPartitionsWithIndex(merged)
+        while (count := partials.getNumPartitions()) > _SENT_UNMERGED:
+            # With a shuffle partition each, results reach the merging task one at a time and in a fixed order.
+            gathered = partials.partitionBy(count, int).coalesce(math.ceil(count / fan_in))
+            partials = gathered.values().mapPartitionsWithIndex(merged)
+        return reduce(merge, partials.values().collect())
 
     def fitted(self, held_out: int) -> Moments:
         """The moments of the cities outside a fold."""
@@ -180,6 +190,14 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def _merged(
+    merge: Callable[[Summary, Summary], Summary], partition: int, summaries: Iterator[Summary]
+) -> Iterator[tuple[int, Summary]]:
+    """A partition's number with all its summaries as one, or nothing if it has none."""
+    for first in summaries:
+        yield partition, reduce(merge, summaries, first)
+
+
 def _fold_moments(block: Block) -> dict[int, Moments]:
     table = np.column_stack([block.features, block.revenue])
     return {int(fold): Moments.of(table[block.folds == fold]) for fold in np.unique(block.folds)}

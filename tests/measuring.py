@@ -14,6 +14,7 @@ class Work:
     bytes_read: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_to_driver: int = 0
 
 
 @contextmanager
@@ -34,6 +35,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.bytes_read += metrics.inputBytes()
         work.rows_read += metrics.inputRecords()
         work.rows_shuffled += metrics.shuffleWriteRecords()
+        work.bytes_to_driver += metrics.resultSize()
 
 
 def contents(folder: Path, *names: str) -> dict[Path, bytes]:
