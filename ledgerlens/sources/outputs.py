@@ -15,9 +15,11 @@ _log = logging.getLogger(__name__)
 # Spark leaves this file once all tasks of a write have committed, if the option below is on.
 DONE_MARKER = "_SUCCESS"
 MARK_DONE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Snappy, the default, leaves much of the padding of wide decimals in a file.
+COMPACT = {"compression": "zstd"}
 
 # Format -> options for writing and for reading.
-_FORMATS = {"parquet": ({}, {}), "csv": (csv_files.WRITE_OPTIONS, csv_files.READ_OPTIONS)}
+_FORMATS = {"parquet": (COMPACT, {}), "csv": (csv_files.WRITE_OPTIONS, csv_files.READ_OPTIONS)}
 
 
 class Outputs:
@@ -25,14 +27,23 @@ class Outputs:
 
     They are overwritten in place, which suits large tables that can be computed again. Reports that must outlive a
     failed run go through an :class:`~ledgerlens.sources.editions.Edition`.
+
+    Unless another ``compression`` is named, Parquet is packed with Zstandard and CSV is plain text.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        file_format: str = "parquet",
+        compression: str | None = None,
+    ):
         if file_format not in _FORMATS:
             raise ValueError(f"file_format must be one of {', '.join(_FORMATS)}, not {file_format!r}")
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark)
         self.file_format = file_format
+        self._packing = {"compression": compression} if compression else {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -62,7 +73,7 @@ class Outputs:
             arranged = arranged.selectExpr("*", "string(NULL) AS _")
         if sort_by:
             arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-        writer = arranged.write.options(partitionOverwriteMode="static", **MARK_DONE, **write_options)
+        writer = arranged.write.options(partitionOverwriteMode="static", **MARK_DONE, **write_options | self._packing)
         writer.save(self.path(name), file_format, "overwrite", list(partition_by) or None)
         _log.info("Wrote %s", self.path(name))
 

@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -114,3 +115,14 @@ def test_with_several_layouts_each_row_is_still_read_once(spark, tmp_path):
 def test_folder_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV files"):
         read_csv_table(spark, str(tmp_path), NOTES)
+
+
+def test_packed_csv_and_its_staged_copy_keep_every_value(spark, tmp_path):
+    rows = [(text, Decimal("1.5"), None, text) for text in TEXTS]
+    under_headers = spark.createDataFrame(rows, NOTES.ddl).toDF(*(field.header for field in NOTES.fields))
+    outputs = Outputs(spark, str(tmp_path), "csv", compression="gzip")
+    outputs.write("notes", under_headers)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("notes/*.csv.gz")) < 10_000
+    assert_same_rows(outputs.stage("staged", lambda: read_csv_table(spark, outputs.path("notes"), NOTES)), rows)
+    footers = (pq.read_metadata(file) for file in tmp_path.glob("staged/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
