@@ -1,14 +1,17 @@
 """Telling sales that a partner sent again from first reports.
 
 Equal rows within a sale's earliest delivery are all first reports, since they can be separate sales.
-Every table here has the sale's key, ``received_at`` and a number of ``copies``. Nothing is gathered per
-sale, so any number of rows may be copies of one.
+Every table here has the sale's key, ``received_at`` and a number of ``copies``. A sale with very many
+reports is not gathered in one task, so any number of rows may be copies of one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from ledgerlens.functions.expressions import exprs, sums
-from ledgerlens.operators.joins import lookup_join
+from ledgerlens.functions.expressions import exprs, one_of, sums
+from ledgerlens.operators.joins import hot_keys, key_hash, lookup_join
+from ledgerlens.operators.sizing import task_count
 from ledgerlens.sources.feeds import SALE_FIELDS
 from ledgerlens.sources.storage import Workspace, materialize
 
@@ -23,12 +26,29 @@ def resends(reports: DataFrame) -> DataFrame:
 
 
 def split_resends(reports: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The first reports, and the resends."""
-    sales = work.store(_sales(reports))
-    deliveries = work.store(_deliveries_of(reports, work.store(sales.where("resent"))))
-    sent_once = sales.where("NOT resent").selectExpr(*SALE_KEY, "first_at AS received_at", "copies")
-    first_of_many = deliveries.where("NOT is_resend").drop("is_resend")
-    return sent_once.unionByName(first_of_many), deliveries.where("is_resend").drop("is_resend")
+    """The first reports, and the resends. Each of the files behind them holds one stretch of time."""
+    deliveries = work.store(_deliveries(reports, DataFrame.repartitionByRange, work.store))
+    return deliveries.where("NOT is_resend").drop("is_resend"), deliveries.where("is_resend").drop("is_resend")
+
+
+def _deliveries(
+    reports: DataFrame, shuffle: Callable[..., DataFrame], store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Copies per sale and delivery, and whether that one ``is_resend``. One ``shuffle`` serves both."""
+    tasks = task_count(reports)
+    hashes = sorted(hot_keys(reports, SALE_KEY, tasks)) if tasks > 1 else []
+    is_hot = one_of(key_hash(SALE_KEY), hashes)
+    ordinary = _copies(shuffle(reports.where(f"NOT ({is_hot})"), tasks, *SALE_KEY))
+    dated = ordinary.selectExpr("*", f"min(received_at) OVER (PARTITION BY {', '.join(SALE_KEY)}) AS first_at")
+    if hashes:
+        hot = store(_copies(reports.where(is_hot)))
+        firsts = store(hot.groupBy(*SALE_KEY).agg(*exprs("min(received_at) AS first_at")))
+        dated = dated.unionByName(lookup_join(hot, firsts, SALE_KEY, nulls_match=True, spread_by=["received_at"]))
+    return dated.selectExpr(*SALE_KEY, "received_at", "copies", "(received_at > first_at) IS TRUE AS is_resend")
+
+
+def _copies(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(*SALE_KEY, "received_at").agg(*exprs(*sums("copies")))
 
 
 def _sales(reports: DataFrame) -> DataFrame:

@@ -1,11 +1,19 @@
 """What Spark knows about a DataFrame's size before running it."""
 
+import math
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 MEGABYTE = 1 << 20
 
+# Sales take about twenty times their size in Parquet once a task sorts or groups them.
+_TASK_BYTES = 4 * MEGABYTE
+# Less than this is not worth a task, even if a core is idle.
+_LEAST_TASK_BYTES = MEGABYTE // 4
+# With more tasks, a shuffle's blocks get too small. Beyond here the tasks grow instead, and may spill.
+_MOST_TASKS = 20_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the result. It starts from file sizes and assumes that filters keep all."""
@@ -32,6 +40,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def task_count(rows: DataFrame) -> int:
+    """Among how many tasks to shuffle the rows for each to hold its share in memory.
+
+    Spark itself goes by compressed shuffle bytes, and never exceeds the session's number of partitions.
+    """
+    size = known_bytes(rows)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return min(max(math.ceil(size / _TASK_BYTES), busy, 1), _MOST_TASKS)
+
+
 def needs_shuffle(rows: DataFrame) -> bool:
     """Whether any one partition of the rows takes all of the input. Broadcast lookups do not count."""
 

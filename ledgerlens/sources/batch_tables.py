@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.expressions import exprs, in_order, one_of
-from ledgerlens.sources.outputs import DONE_MARKER, MARK_DONE
+from ledgerlens.sources.outputs import COMPACT, DONE_MARKER, MARK_DONE
 from ledgerlens.sources.storage import matching_paths
 
 _log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ class AppendTable:
             _log.info("Batch %d is already in %s", batch, self.path)
             return
         commit = _Commit(earlier[-1].version + 1 if earlier else 0, batch)
-        self._writer(rows).options(**MARK_DONE).mode("overwrite").parquet(self._folder(commit))
+        self._writer(rows).options(**MARK_DONE, **COMPACT).mode("overwrite").parquet(self._folder(commit))
         _log.info("Applied batch %d to %s", batch, self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -97,6 +97,8 @@ class UpsertTable(AppendTable):
     of its own. A batch reads only the parts that it touches and stores only the rows that it changes; readers
     take each key's newest row. A part that ``compact_every`` batches have changed is written anew with the
     next one. The cost of a batch thus follows the parts that it touches, not the size of the table.
+
+    Rows are shuffled by part on writing, to keep files few, unless they come ``clustered``: few parts to a task.
     """
 
     def __init__(
@@ -107,11 +109,13 @@ class UpsertTable(AppendTable):
         keys: Sequence[str],
         part: str = "0",
         compact_every: int = 16,
+        clustered: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.part = part
         self.compact_every = compact_every
+        self.clustered = clustered
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows.
@@ -142,7 +146,7 @@ class UpsertTable(AppendTable):
             rows = self._newest(self._scan(self._layers(due)).unionByName(rows, allowMissingColumns=True))
         whole = f"int({one_of(self.part, sorted(due))}) AS whole"
         laid_out = rows.selectExpr(*self.schema.names, whole, f"{self.part} AS part")
-        if not self.part.isdigit():
+        if not self.part.isdigit() and (due or not self.clustered):
             laid_out = laid_out.hint("rebalance", "part")
         return laid_out.write.partitionBy("whole", "part").option("partitionOverwriteMode", "static")
 

@@ -8,12 +8,16 @@ from ledgerlens.operators.royalties.resends import SALE_KEY, split_resends
 from ledgerlens.operators.royalties.sales import clean_sales
 from ledgerlens.plans.books import Books
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
+from ledgerlens.session import changed_settings
 from ledgerlens.sources.batch_tables import AppendTable, UpsertTable, part_by_month
 from ledgerlens.sources.feeds import FEEDS, SALE_COLUMNS
 from ledgerlens.sources.outputs import Outputs
 from ledgerlens.sources.storage import Workspace
 from ledgerlens.streaming.runner import by_month, catch_up, conformed_stream, each_batch, upserting
 
+# A task that has no more months than this writes them side by side, instead of sorting its rows first.
+_OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def stream_sales_ingest(
     spark: SparkSession,
@@ -107,7 +111,8 @@ def stream_resent_sales(
     """
     outputs = Outputs(spark, out_dir)
     columns = f"{SALE_COLUMNS}, sale_month DATE, received_at TIMESTAMP_NTZ, copies BIGINT"
-    kept = UpsertTable(spark, outputs.path("kept_sales"), columns, SALE_KEY, part_by_month("sale_month"))
+    by_sale_month = part_by_month("sale_month")
+    kept = UpsertTable(spark, outputs.path("kept_sales"), columns, SALE_KEY, by_sale_month, clustered=True)
     resent = AppendTable(spark, outputs.path("resent_sales"), columns)
     month, figures = ["feed", "sale_month"], sums("n_kept", "n_resent")
     count_columns = "feed STRING, sale_month DATE, n_kept BIGINT, n_resent BIGINT"
@@ -123,7 +128,9 @@ def stream_resent_sales(
         # The kept rows are stored last: until they change, a replay finds the same resends.
         resent.write(batch, resends)
         counts.merge(batch, changes.groupBy(*month).agg(*exprs(*figures)), *figures)
-        kept.write(batch, first_reports)
+        # A stream has a session of its own, so no other job sees the change.
+        with changed_settings(first_reports.sparkSession, _OPEN_MONTHS):
+            kept.write(batch, first_reports)
 
     stream = conformed_stream(Books(spark, data_dir, policy), files_per_batch)
     catch_up(outputs, resent_sales=each_batch(stream, separate))
