@@ -12,18 +12,18 @@ Read as plain Parquet, the folder gives all rows.
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import constant, literal, one_of
 from ledgerlens.operators.joins import hot_keys, key_hash
-from ledgerlens.operators.sizing import MEGABYTE, known_bytes, shuffle_partitions
-from ledgerlens.sources.outputs import DONE_MARKER, MARK_DONE
-from ledgerlens.sources.storage import Folder
+from ledgerlens.operators.sizing import MEGABYTE, known_bytes, shuffle_partitions, task_count
+from ledgerlens.sources.outputs import COMPACT, DONE_MARKER, MARK_DONE, Outputs
+from ledgerlens.sources.storage import Folder, materialize
 
 _BUCKET_BYTES = 256 * MEGABYTE
 
@@ -58,16 +58,21 @@ class BucketedTable:
         described.write.options(**MARK_DONE).parquet(f"{path}/_layout/settings")
         return cls.open(spark, path)
 
+    @classmethod
+    def shuffled(cls, rows: DataFrame, key: str) -> "BucketedTable":
+        """The same arrangement for a single use. Nothing is stored, and a bucket fits in a task's memory."""
+        buckets = max(task_count(rows), shuffle_partitions(rows.sparkSession))
+        hashes = sorted(hot_keys(rows, [key], buckets))
+        is_hot = one_of(key_hash([key]), hashes)
+        return cls(key, buckets, hashes, rows.where(f"NOT ({is_hot})").repartition(buckets, key), rows.where(is_hot))
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "BucketedTable | None":
         """The table at ``path``, if a write of one was finished there, by whichever application."""
         if not Folder(spark, f"{path}/_layout/settings/{DONE_MARKER}").exists():
             return None
         key, buckets, hashes, columns = spark.read.parquet(f"{path}/_layout/settings").first()
-        with _table_name(spark) as name:
-            storage = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {literal(_buckets_folder(spark, path))}"
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {storage}")
-            bucketed = spark.table(name)
+        bucketed = _read_buckets(spark, _buckets_folder(spark, path), columns, key, buckets)
         hot_folders = (folder.location for folder in Folder(spark, path).matching("hot=true"))
         return cls(key, buckets, hashes, bucketed, spark.read.schema(columns).parquet(*hot_folders))
 
@@ -81,6 +86,49 @@ class BucketedTable:
         return one_of(key_hash([self.key]), self.hot_hashes)
 
 
+@dataclass(frozen=True)
+class KeyGroups:
+    """Rows in two parts that share no value of ``key``. Grouping the ``bucketed`` ones by it needs no shuffle.
+
+    The ``loose`` ones lie anywhere. They are those of hot keys, or all if there are no ``buckets``.
+    """
+
+    key: str
+    loose: DataFrame
+    bucketed: DataFrame | None = None
+    buckets: int | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.bucketed.unionByName(self.loose) if self.buckets else self.loose
+
+    def per_key(self, step: Callable[[DataFrame], DataFrame]) -> "KeyGroups":
+        """Apply a step that keeps the key and never combines rows that differ in it."""
+        return replace(self, loose=step(self.loose), bucketed=step(self.bucketed) if self.buckets else None)
+
+    def stored(self, outputs: Outputs, name: str, sort_by: Sequence[str] = ()) -> "KeyGroups":
+        """Replace an output with one plain Parquet folder of all rows, and return them still in their buckets."""
+        if not self.buckets:
+            return replace(self, loose=outputs.write(name, self.loose))
+        spark, loose = outputs.spark, materialize(self.loose)
+        folder = Folder(spark, outputs.path(name)).full_location
+        with _table_name(spark) as table:
+            writer = self.bucketed.write.options(**COMPACT, **dict.fromkeys(MARK_DONE, "false"))
+            writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key, *sort_by)
+            writer.saveAsTable(table, "parquet", "overwrite", path=folder)
+        # A scan keeps to the files that it has found on opening, so the loose rows are added only after that.
+        bucketed = _read_buckets(spark, folder, self.bucketed.schema.toNullable().toDDL(), self.key, self.buckets)
+        loose.write.options(**COMPACT, **MARK_DONE).parquet(folder, "append")
+        return replace(self, loose=loose, bucketed=bucketed)
+
+
+def _read_buckets(spark: SparkSession, folder: str, columns: str, key: str, buckets: int) -> DataFrame:
+    with _table_name(spark) as name:
+        storage = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {literal(folder)}"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {storage}")
+        return spark.table(name)
+
+
 def _buckets_folder(spark: SparkSession, path: str) -> str:
     """The catalog would look for a relative path in its warehouse."""
     return Folder(spark, f"{path}/hot=false").full_location

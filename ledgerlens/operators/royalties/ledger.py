@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.dates import month_start
-from ledgerlens.functions.expressions import all_present, exprs, literal, so_far, totals
+from ledgerlens.functions.expressions import all_present, exprs, literal, so_far, sums, totals
 from ledgerlens.functions.money import payment, ratio, recoupable_cost
 from ledgerlens.operators.royalties.accrual import sheet_join
 
@@ -40,9 +40,21 @@ def cost_entries(costs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def ledger_entries(accrual: DataFrame, costs: DataFrame) -> DataFrame:
+def ledger_entries(accrual: DataFrame, costs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Royalties and costs in one table, so that a month with only one of them still gets a ledger row."""
-    return royalty_entries(accrual).unionByName(cost_entries(costs), allowMissingColumns=True)
+    return combined_entries(royalty_entries(accrual), cost_entries(costs), tasks)
+
+
+def combined_entries(royalties: DataFrame, costs: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Both kinds of entries, shuffled by account if a number of ``tasks`` is given.
+
+    That one shuffle serves the monthly sums and the balances. It is for royalties that are summed per film and month
+    already, since a hit's single sales would overfill their task.
+    """
+    if not tasks:
+        return royalties.unionByName(costs, allowMissingColumns=True)
+    monthly_costs = costs.groupBy(*costs.drop("vendor_id", "recoupable").columns).agg(*exprs(*sums("recoupable")))
+    return royalties.unionByName(monthly_costs, allowMissingColumns=True).repartition(tasks, *BY_ACCOUNT)
 
 
 def monthly_ledger(entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import month_start
 from ledgerlens.functions.expressions import all_present, constant, exprs, so_far, sums
 from ledgerlens.functions.money import MONEY, money, recoupable_cost
+from ledgerlens.operators.buckets import KeyGroups
 from ledgerlens.operators.royalties.accrual import AMOUNTS
 from ledgerlens.operators.royalties.ledger import ACCOUNT
 from ledgerlens.operators.royalties.sales import drop_zero
@@ -27,6 +28,8 @@ SUMMARY_KEY = (
 )
 # The summary leaves out sales that lack one of its keys, although the ledger pays for them.
 IN_SUMMARY = all_present(SUMMARY_KEY)
+# A film's rows in this order have equal amounts next to each other, which makes files much smaller.
+LIKE_WITH_LIKE = ("region", "rights_holder", "sale_month", "country_code", "provider", "product_type", "flavor")
 
 
 def accrual_summary(accrual: DataFrame) -> DataFrame:
@@ -39,6 +42,19 @@ def accrual_totals(accrual: DataFrame, keys: Sequence[str], amounts: Sequence[st
     return accrual.groupBy(*keys).agg(*exprs("count(*) AS accrual_rows", *sums(*amounts)))
 
 
+def film_subtotals(accrual: KeyGroups, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Rows that add up to the :func:`accrual_totals`: sums per film if it lies in buckets, or else the rows as such."""
+    if not accrual.buckets:
+        return accrual.rows.selectExpr(accrual.key, *keys, "1L AS accrual_rows", *amounts)
+    return accrual.per_key(lambda rows: accrual_totals(rows, [accrual.key, *keys], amounts)).rows
+
+
+def title_subtotals(accrual: KeyGroups, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Like :func:`film_subtotals`. Sums are gathered by title, so that no step within a title shuffles them again."""
+    subtotals = film_subtotals(accrual, keys, amounts)
+    return subtotals.repartition(accrual.buckets, "title") if accrual.buckets else subtotals
+
+
 def recoupable_report(costs: DataFrame) -> DataFrame:
     """Costs by month, title and holder, without the rows that total zero."""
     named = costs.where(all_present(["cost_date", "title", "rights_holder"])).selectExpr(

@@ -11,6 +11,7 @@ from ledgerlens.operators.royalties.accrual import Lookups, regime_tax_rate, val
 from ledgerlens.operators.royalties.ledger import (
     ACCOUNT_SO_FAR,
     LEDGER_KEY,
+    combined_entries,
     cost_entries,
     royalty_entries,
     with_balances,
@@ -120,14 +121,14 @@ def with_additions(stated: DataFrame, further: DataFrame) -> DataFrame:
     return stated.selectExpr("*", "false AS added").union(further.selectExpr(*stated.columns, "true"))
 
 
-def ledger_versions(accrual: DataFrame, costs: DataFrame) -> DataFrame:
+def ledger_versions(accrual: DataFrame, costs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per account and month, costs and royalties as stated and in full, and the royalties at the new rates.
 
     Both inputs come from :func:`with_additions`, and the accrual is valued at :func:`rates_side_by_side`.
+    For ``tasks``, see ``ledger.combined_entries``.
     """
-    entries = royalty_entries(accrual, "added", "old", "new").unionByName(
-        cost_entries(costs, "added", "1L AS new"), allowMissingColumns=True
-    )
+    royalties = royalty_entries(accrual, "added", "old", "new")
+    entries = combined_entries(royalties, cost_entries(costs, "added", "1L AS new"), tasks)
     amounts = {
         "stated_cost": "IF(added, NULL, recoupable)",
         "full_cost": "recoupable",

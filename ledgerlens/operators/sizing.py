@@ -35,6 +35,10 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import require_month_start
 from ledgerlens.functions.expressions import literal
-from ledgerlens.operators.buckets import BucketedTable
+from ledgerlens.operators.buckets import BucketedTable, KeyGroups
 from ledgerlens.operators.royalties.accrual import Lookups, accrue
 from ledgerlens.operators.royalties.contracts import contract_periods
 from ledgerlens.operators.royalties.ledger import ledger_entries, recoupment_ledger
 from ledgerlens.operators.royalties.sales import clean_sales, sold_within, union_feeds
+from ledgerlens.operators.sizing import fits_broadcast
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources import schemas
 from ledgerlens.sources.feeds import feed_named
@@ -119,15 +120,24 @@ class Books:
     @cached_property
     def accrual(self) -> DataFrame:
         self.tables.open(*self._feed_tables, *LOOKUP_TABLES)
-        if self._by_film:
-            return self._accrual_by_film(self._by_film)
+        if staged := self._by_film:
+            bucketed, hot = (clean_sales(rows, self.policy) for rows in (staged.bucketed, staged.hot))
+            return self._accrual_by_film(replace(staged, bucketed=bucketed, hot=hot)).rows
         return accrue(self.sales, self.lookups, self.policy)
 
-    def _accrual_by_film(self, staged: BucketedTable) -> DataFrame:
+    @cached_property
+    def film_accrual(self) -> KeyGroups:
+        """The accrual, to be summed. If sales must be shuffled to meet their contracts, that serves the sums too."""
+        self.tables.open(*self._feed_tables, *LOOKUP_TABLES)
+        if self._by_film or fits_broadcast(self.periods):
+            return KeyGroups("vendor_id", self.accrual)
+        return self._accrual_by_film(BucketedTable.shuffled(self.sales, "vendor_id"))
+
+    def _accrual_by_film(self, sales: BucketedTable) -> KeyGroups:
         """Ordinary films meet their contracts in their buckets. Those of the few hits are mostly few enough to send."""
-        of_hits = replace(self.lookups, periods=materialize(self.periods.where(staged.is_hot)))
-        ordinary = accrue(clean_sales(staged.bucketed, self.policy), self.lookups, self.policy, staged.buckets)
-        return ordinary.unionByName(accrue(clean_sales(staged.hot, self.policy), of_hits, self.policy))
+        of_hits = replace(self.lookups, periods=materialize(self.periods.where(sales.is_hot)))
+        ordinary = accrue(sales.bucketed, self.lookups, self.policy, sales.buckets)
+        return KeyGroups(sales.key, accrue(sales.hot, of_hits, self.policy), ordinary, sales.buckets)
 
     @cached_property
     def entries(self) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import require_month_start
 from ledgerlens.functions.expressions import one_of
+from ledgerlens.operators.buckets import KeyGroups
 from ledgerlens.operators.royalties import catalogue_audits, contracts, feed_audits, ledger, reports, revisions
-from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL
+from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL, AMOUNTS
 from ledgerlens.operators.royalties.sales import read_csv_feeds, sold_within
 from ledgerlens.operators.sheets import DELIVERED_SHEETS, Delivery
 from ledgerlens.plans.books import LOOKUP_TABLES, Books
@@ -100,12 +101,20 @@ def supplementary_close(
         costs = work.store(revisions.with_additions(books.costs, further_costs.rows))
         revised = books.with_sales(revisions.with_additions(books.feed_rows(), further_sales))
         revised.fx_rates = work.store(revisions.rates_side_by_side(books.fx_rates, new_rates))
-        accrual = work.store(revised.accrual.select(*ACCRUAL_DETAIL, "added", "old", "new"))
-        versions, close = work.store(revisions.ledger_versions(accrual, costs)), Close(edition, policy)
+        marks = ["added", "old", "new"]
+        reported = [*reports.SUMMARY_KEY, *marks, "units", *AMOUNTS]
+        accrual = revised.film_accrual.per_key(lambda rows: rows.select(*reported))
+        accrual = accrual.stored(Outputs(spark, work.path()), "accrual", reports.LIKE_WITH_LIKE)
+        royalties = reports.film_subtotals(accrual, [*reports.ACCOUNT_MONTH, *marks], ["royalty"])
+        versions = work.store(revisions.ledger_versions(royalties, costs, accrual.buckets))
+        if accrual.buckets:
+            # Left to size these tasks by their compressed bytes, Spark would make them spill.
+            versions = versions.repartition(accrual.buckets, *ledger.BY_ACCOUNT)
+        close = Close(edition, policy)
         concurrently(
             spark,
             partial(close.audit_sales, revised.sales, books.catalogue),
-            partial(close.report_accrual, accrual.where("new > 0")),
+            partial(close.report_accrual, accrual.per_key(lambda rows: rows.where("new > 0"))),
             partial(close.report_costs, costs),
             partial(close.report_balance, revisions.final_ledger(versions), new_rates),
             partial(edition.write, "payment_effects", revisions.payment_effects(versions)),
@@ -281,7 +290,7 @@ def _close(books: Books, load: Callable[[], DataFrame], edition: Edition, reuse:
 
     def account_for_sales() -> None:
         accrual = workings.write("royalty_accrual", books.accrual.select(*ACCRUAL_DETAIL))
-        concurrently(spark, partial(recoup, accrual), partial(close.report_accrual, accrual))
+        concurrently(spark, partial(recoup, accrual), partial(close.report_accrual, KeyGroups("vendor_id", accrual)))
 
     with edition:
         concurrently(spark, account_for_sales, check_inputs)

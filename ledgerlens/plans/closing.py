@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerlens.operators.buckets import BucketedTable
+from ledgerlens.operators.buckets import BucketedTable, KeyGroups
 from ledgerlens.operators.royalties import catalogue_audits, reports
 from ledgerlens.operators.royalties.ledger import with_payouts
 from ledgerlens.plans.books import Books
@@ -52,9 +52,11 @@ class Close:
             titles_without_sales=catalogue_audits.titles_without_sales(catalogue, sold),
         )
 
-    def report_accrual(self, accrual: DataFrame) -> None:
+    def report_accrual(self, accrual: KeyGroups) -> None:
+        monthly = reports.title_subtotals(accrual, ["title", "sale_month"], ["units", "net_revenue"])
         self._write(
-            accrual_summary=reports.accrual_summary(accrual), title_running_totals=reports.title_running_totals(accrual)
+            accrual_summary=accrual.per_key(reports.accrual_summary).rows,
+            title_running_totals=reports.title_running_totals(monthly),
         )
 
     def report_costs(self, costs: DataFrame) -> None:

@@ -8,9 +8,9 @@ from ledgerlens.operators import joins, sizing
 from ledgerlens.operators.royalties import resends
 from ledgerlens.plans.books import Books
 from ledgerlens.sources.batch_tables import UpsertTable, part_by_month
-from ledgerlens.sources.storage import Workspace
+from ledgerlens.sources.storage import Workspace, materialize
 from tests.builders import LOOKUPS, contract, cost, sale, write_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.measuring import measured
 
 FILMS, MONTHS, HIT_SALES = 100, 24, 1200
@@ -56,3 +56,20 @@ def test_resends_are_split_and_stored_with_one_shuffle(spark, films_dir, tmp_pat
 
 def test_stream_of_resends_over_several_tasks_matches_its_statement(spark, films_dir):
     assert_matches_sql(JOBS["stream_resent_sales"](spark, films_dir), definition("stream_resent_sales"), films_dir)
+
+
+def shuffles_per_sale(spark, job: str, data_dir: str, *options) -> float:
+    """Run a job, hold it to its statement, and tell how many rows it has shuffled for each ordinary sale."""
+    with measured(spark) as work:
+        result = materialize(JOBS[job](spark, data_dir, *options))
+    assert_matches_sql(result, definition(job), data_dir)
+    return work.rows_shuffled / SALES
+
+
+def test_supplement_sums_sales_where_they_meet_their_contracts(spark, films_dir, tmp_path):
+    with measured(spark) as work:
+        effects = JOBS["supplementary_close"](spark, films_dir, str(tmp_path))
+    payments = Books(spark, films_dir).ledger.select("title", "ledger_month", "payment_owed")
+    assert_same_rows(effects.selectExpr("title", "ledger_month", "new_payment AS payment_owed"), payments)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "control_totals")), definition("royalty_run"), films_dir)
+    assert work.rows_shuffled < 6 * SALES
