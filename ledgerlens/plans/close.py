@@ -283,14 +283,18 @@ def _close(books: Books, load: Callable[[], DataFrame], edition: Edition, reuse:
             partial(workings.write, "contract_months", contracts.contract_months(periods)),
         )
 
-    def recoup(accrual: DataFrame) -> None:
-        entries = ledger.ledger_entries(accrual, books.costs)
-        posted = workings.write_all(recoupment_ledger=ledger.recoupment_ledger(entries), ledger_entries=entries)
+    def recoup(accrual: KeyGroups) -> None:
+        royalties = reports.film_subtotals(accrual, reports.ACCOUNT_MONTH, ["royalty"])
+        posted = workings.write_all(
+            recoupment_ledger=ledger.recoupment_ledger(ledger.ledger_entries(royalties, books.costs, accrual.buckets)),
+            ledger_entries=ledger.ledger_entries(accrual.rows, books.costs),
+        )
         close.report_balance(posted["recoupment_ledger"], books.fx_rates)
 
     def account_for_sales() -> None:
-        accrual = workings.write("royalty_accrual", books.accrual.select(*ACCRUAL_DETAIL))
-        concurrently(spark, partial(recoup, accrual), partial(close.report_accrual, KeyGroups("vendor_id", accrual)))
+        detail = books.film_accrual.per_key(lambda rows: rows.select(*ACCRUAL_DETAIL))
+        accrual = detail.stored(workings, "royalty_accrual", reports.LIKE_WITH_LIKE)
+        concurrently(spark, partial(recoup, accrual), partial(close.report_accrual, accrual))
 
     with edition:
         concurrently(spark, account_for_sales, check_inputs)

@@ -73,3 +73,11 @@ def test_supplement_sums_sales_where_they_meet_their_contracts(spark, films_dir,
     assert_same_rows(effects.selectExpr("title", "ledger_month", "new_payment AS payment_owed"), payments)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "control_totals")), definition("royalty_run"), films_dir)
     assert work.rows_shuffled < 6 * SALES
+
+
+def test_close_shuffles_sales_once_and_monthly_sums_once_per_report(spark, films_dir, tmp_path, mounted):
+    spark.range(3).write.parquet(f"{mounted}/royalty_accrual")
+    assert shuffles_per_sale(spark, "royalty_run", films_dir, mounted) < 3.6
+    for name in ("royalty_accrual", "ledger_entries", "recoupment_ledger", "accrual_summary", "title_running_totals"):
+        assert (tmp_path / name / "_SUCCESS").exists()
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), definition(name), films_dir)
