@@ -63,6 +63,7 @@ class _Sums(NamedTuple):
     gradient: np.ndarray
     # How the gradient changes with the width.
     drift: np.ndarray
+    # The matrix is symmetric, so only its lower triangle is sent.
     curvature: np.ndarray
     # Of the intercept changes at which a hinge turns: how many are positive, and the nearest either way.
     turns_above: int
@@ -179,7 +180,7 @@ class _Descent:
         gradient = np.append(coefficients, 0.0) + c * sums.gradient
         # The intercept gets a trace of curvature, as it has none where a range of it is equally good.
         stiffness = np.append(np.ones(len(coefficients)), 1e-9 * c / self.revenue_deviation)
-        curvature = np.diag(stiffness) + c * sums.curvature
+        curvature = np.diag(stiffness) + c * _symmetric(sums.curvature, len(stiffness))
         if len(self.trail) == 1:
             self.curvature = curvature
         step, drift = -np.linalg.solve(curvature, np.column_stack([gradient, c * sums.drift])).T
@@ -254,13 +255,19 @@ def _measure(probe: _Probe, block: Block) -> _Sums:
         excess=(width**2 / (length + np.abs(hinge))).sum() / 2,
         gradient=-(_SIDES * hinge / length).sum(axis=0) @ design / 2,
         drift=(_SIDES * slopes * width / length**2).sum(axis=0) @ design / 2,
-        curvature=bent.T @ bent,
+        curvature=(bent.T @ bent)[np.tri(len(probe.center), dtype=bool)],
         turns_above=int((turns > 0).sum()),
         room_above=turns.min(where=turns > 0, initial=np.inf),
         room_below=-turns.max(where=turns <= 0, initial=-np.inf),
     )
 
 
+def _symmetric(triangle: np.ndarray, size: int) -> np.ndarray:
+    matrix, lower = np.empty((size, size)), np.tri(size, dtype=bool)
+    matrix[lower] = matrix.T[lower] = triangle
+    return matrix
+
+
 def _slope_estimates(hinges: np.ndarray, widths: Sequence[float]) -> np.ndarray:
     """Each hinge's expected slope at the optimum, from -1 for flat to 1 for steep.
 

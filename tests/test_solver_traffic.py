@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.models.screening import Origin, Screen
+from ledgerlens.models.svr import LinearSvr
 from ledgerlens.models.training import Block, FitTask, Moments, TrainingData
 from ledgerlens.session import ship_package
 from tests.measuring import measured
@@ -39,3 +40,11 @@ def test_screen_carries_no_eliminated_feature():
     origin = Origin.at(np.zeros(3), FitTask(0, (4, 17)), moments, epsilon=0.2, most_kept=10)
     screen = Screen.of(origin, cities)
     assert screen.near.features.shape == (10, 2) and screen.columns_of((17,)) == (1,)
+
+
+def test_step_of_a_wide_fit_sends_the_driver_half_a_matrix(spark):
+    data = spread(spark, [random_cities(50, 300)] * 6, 6, width=300)
+    data.fitted(0)
+    with measured(spark) as work, pytest.raises(ArithmeticError):
+        LinearSvr(max_passes=1).fit(data, [FitTask(0, data.features)])
+    assert 0 < work.bytes_to_driver < 0.6 * 8 * 301**2
