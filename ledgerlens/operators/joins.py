@@ -16,6 +16,7 @@ from ledgerlens.operators.sizing import (
     needs_shuffle,
     scanned_bytes,
     shuffle_partitions,
+    task_count,
 )
 
 _log = logging.getLogger(__name__)
@@ -37,6 +38,7 @@ def lookup_join(
     nulls_match: bool = False,
     spread_by: Sequence[str] = (),
     broadcast_limit: int | None = None,
+    sized: bool = False,
 ) -> DataFrame:
     """Join ``facts`` with ``lookup`` on equal ``keys`` and the further condition ``where``.
 
@@ -44,6 +46,7 @@ def lookup_join(
     do not move. A larger one is joined by shuffle, with each hot key salted over as many partitions as
     its share of the facts would fill; only the lookup rows of those keys are repeated. The salt comes
     from a row's input partition and its ``spread_by`` columns, so a retried task routes every row as before.
+    A ``sized`` inner or left join shares large facts among enough tasks for each to sort its own in memory.
 
     Spark moves no filter past the salt, so filter the facts first. Facts that come out of a shuffle are not
     searched for hot keys, which would run that shuffle twice; where grouping leaves such keys, store it first.
@@ -54,35 +57,54 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if broadcast_limit is None:
         broadcast_limit = broadcast_threshold(facts.sparkSession)
+    tasks = None
     if estimated_bytes(lookup) <= broadcast_limit:
         lookup = F.broadcast(lookup)
-    elif not needs_shuffle(facts) and (shares := hot_keys(facts, keys)):
-        _log.info("Salting %d hot values of %s", len(shares), ", ".join(keys))
-        facts, lookup = _salted(facts, lookup, keys, shares, spread_by)
-        keys = [*keys, "_salt"]
+    elif not needs_shuffle(facts):
+        # Spark would run a semi or anti join first, and repartition its result.
+        if sized and how in ("inner", "left"):
+            tasks = _join_tasks(facts, lookup, keys)
+        if shares := hot_keys(facts, keys, tasks):
+            _log.info("Salting %d hot values of %s", len(shares), ", ".join(keys))
+            facts, lookup = _salted(facts, lookup, keys, shares, spread_by)
+            keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_{key}" for key in keys}
-    equals = "<=>" if nulls_match else "="
-    condition = " AND ".join([*(f"{key} {equals} {other}" for key, other in renamed.items()), f"({where})"])
+    matches = [f"{key} {'<=>' if nulls_match else '='} {other}" for key, other in renamed.items()]
+    if tasks and nulls_match:
+        # Spark would shuffle again on its own form of null-safe keys. So rows meet by hash, and are then compared.
+        facts = facts.repartition(tasks, F.expr(key_hash(keys)))
+        matches = [f"{key_hash(keys)} = {key_hash(list(renamed.values()))}", f"least(true, {', '.join(matches)})"]
+    elif tasks:
+        facts = facts.repartition(tasks, *keys)
+    condition = " AND ".join([*matches, f"({where})"])
     joined = facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop("_salt", *renamed.values())
 
 
+def _join_tasks(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> int | None:
+    """None leaves the shuffle to Spark: for small facts, and for keys that it must cast before it can route them."""
+    needed = task_count(facts)
+    if needed == 1 or facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        return None
+    return max(needed, shuffle_partitions(facts.sparkSession))
+
+
 def bucket_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], buckets: int, where: str = "true"
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], buckets: int, where: str = "true", how: str = "inner"
 ) -> DataFrame:
-    """An inner :func:`lookup_join` of facts stored in so many ``buckets`` of the first key. They never move.
+    """A :func:`lookup_join` of facts that lie in so many ``buckets`` of the first key. They never move.
 
     A large lookup is shuffled to the buckets. If a bucket's share of it is small, the facts are not even sorted.
     """
     size = estimated_bytes(lookup)
     if size <= broadcast_threshold(facts.sparkSession):
-        return lookup_join(facts, lookup, keys, where=where)
+        return lookup_join(facts, lookup, keys, how, where=where)
     renamed = {key: f"_lookup_{key}" for key in keys}
     # Spark partitions on all keys that are tested for equality, so the further ones are tested as ranges.
     further = (f"{key} BETWEEN {renamed[key]} AND {renamed[key]}" for key in keys[1:])
     condition = " AND ".join([f"{keys[0]} = {renamed[keys[0]]}", *further, f"({where})"])
     lookup = lookup.withColumnsRenamed(renamed).hint("shuffle_hash" if size <= buckets * _HASHED_BYTES else "merge")
-    return facts.join(lookup, F.expr(condition)).drop(*renamed.values())
+    return facts.join(lookup, F.expr(condition), how).drop(*renamed.values())
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> dict[int, int]:

@@ -78,22 +78,24 @@ def accrue_at_contract_rates(
 def with_terms(sales: DataFrame, lookups: Lookups, film_buckets: int | None = None) -> DataFrame:
     """Add region, contract and tax rates: all that valuing a sale needs but the exchange rate."""
     placed = with_region(sales, lookups.regions)
-    if film_buckets:
-        return with_tax_rates(bucket_join(placed, lookups.periods, RIGHT, film_buckets, _IN_FORCE), lookups.regimes)
-    return with_tax_rates(with_contract(placed, lookups.periods), lookups.regimes)
+    return with_tax_rates(with_contract(placed, lookups.periods, film_buckets=film_buckets), lookups.regimes)
 
 
 def with_region(sales: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
     return sheet_join(sales, regions.where("region IS NOT NULL"), ["country_code"], how)
 
 
-def with_contract(sales: DataFrame, periods: DataFrame, how: str = "inner") -> DataFrame:
+def with_contract(
+    sales: DataFrame, periods: DataFrame, how: str = "inner", film_buckets: int | None = None
+) -> DataFrame:
     """Add the contracts in force for the film and region in the month of sale.
 
     The catalogue grows with the business and a hit film can make a third of all sales, so this is the
     join that gets salted at scale. Testing the period on each match spares expanding contracts to months.
     """
-    return lookup_join(sales, periods, RIGHT, how, where=_IN_FORCE, spread_by=["sale_month"])
+    if film_buckets:
+        return bucket_join(sales, periods, RIGHT, film_buckets, _IN_FORCE, how)
+    return lookup_join(sales, periods, RIGHT, how, where=_IN_FORCE, spread_by=["sale_month"], sized=True)
 
 
 def with_tax_rates(sales: DataFrame, regimes: DataFrame, how: str = "inner") -> DataFrame:

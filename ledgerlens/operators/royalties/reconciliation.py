@@ -22,6 +22,7 @@ from ledgerlens.operators.royalties.ledger import cost_entries, royalty_entries,
 from ledgerlens.operators.royalties.reports import IN_SUMMARY
 from ledgerlens.operators.royalties.resends import resends
 from ledgerlens.operators.royalties.sales import clean_sales
+from ledgerlens.operators.sizing import fits_broadcast, shuffle_partitions, task_count
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
 
@@ -57,13 +58,18 @@ def reconcile_sales(
     key = ["feed", *_MATCH_KEY]
     lost_groups = outcomes.where(one_of("outcome", _LOST_AT_LOOKUP)).select(*key, "outcome")
     sales = clean_sales(conformed, policy)
-    lost = lookup_join(sales, lost_groups, key, nulls_match=True, spread_by=["sale_ts"])
+    lost = lookup_join(sales, lost_groups, key, nulls_match=True, spread_by=["sale_ts"], sized=True)
     return SalesReconciliation(summary, lost)
 
 
 def _trace(groups: DataFrame, lookups: Lookups) -> DataFrame:
     """Run the accrual's joins as outer joins, and name the first that leaves a group without any match."""
-    matches = with_contract(with_region(groups, lookups.regions, "left"), lookups.periods, "left")
+    buckets = None
+    if not fits_broadcast(lookups.periods):
+        # Even a hit has few groups. Shuffled by film, they need no further shuffle to count their matches.
+        buckets = max(task_count(groups), shuffle_partitions(groups.sparkSession))
+        groups = groups.repartition(buckets, "vendor_id")
+    matches = with_contract(with_region(groups, lookups.regions, "left"), lookups.periods, "left", buckets)
     matches = with_tax_rates(matches, lookups.regimes.selectExpr("*", "true AS taxed"), "left")
     matches = with_fx(matches, lookups.fx_rates.selectExpr("*", "true AS converted"), "left")
     accruals = "count_if(filtered IS NULL AND taxed AND converted)"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.functions.names import loose_code
 from ledgerlens.operators.joins import lookup_join
-from ledgerlens.operators.royalties.ledger import LEDGER_KEY, cost_entries, royalty_entries
+from ledgerlens.operators.royalties.ledger import LEDGER_KEY, combined_entries, cost_entries, royalty_entries
+from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
 from ledgerlens.operators.royalties.revisions import compare_ledgers
 from ledgerlens.sources.storage import materialize
 
@@ -26,14 +27,19 @@ def repair_codes(sales: DataFrame, **known: DataFrame) -> DataFrame:
     return sales
 
 
-def recovery_adjustments(accrual: DataFrame, recovered: DataFrame, costs: DataFrame) -> DataFrame:
-    """The account months that gain ``recovered`` accrual rows, or whose payment changes through them."""
-    entries = (
-        royalty_entries(recovered, "true AS added", "net_revenue")
-        .unionByName(royalty_entries(accrual, "false AS added"), allowMissingColumns=True)
-        .unionByName(cost_entries(costs).selectExpr("*", "false AS added"), allowMissingColumns=True)
+def recovery_adjustments(
+    accrual: DataFrame, recovered: DataFrame, costs: DataFrame, tasks: int | None = None
+) -> DataFrame:
+    """The account months that gain ``recovered`` accrual rows, or whose payment changes through them.
+
+    For ``tasks``, see ``ledger.combined_entries``.
+    """
+    gains = accrual_totals(recovered, ["vendor_id", *ACCOUNT_MONTH], ["net_revenue", "royalty"])
+    royalties = royalty_entries(gains, "true AS added", "net_revenue", "accrual_rows").unionByName(
+        royalty_entries(accrual, "false AS added"), allowMissingColumns=True
     )
-    figures = "count_if(added) AS recovered_rows", "coalesce(sum(net_revenue), 0) AS net_revenue"
+    entries = combined_entries(royalties, cost_entries(costs, "false AS added"), tasks)
+    figures = "coalesce(sum(accrual_rows), 0) AS recovered_rows", "coalesce(sum(net_revenue), 0) AS net_revenue"
     changed = compare_ledgers(entries, *figures).where("recovered_rows > 0 OR adjustment != 0")
     return changed.selectExpr(
         *LEDGER_KEY,

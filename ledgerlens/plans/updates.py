@@ -11,7 +11,7 @@ from ledgerlens.operators.royalties import ledger, recovery, revisions
 from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL
 from ledgerlens.operators.royalties.ledger import BY_ACCOUNT
 from ledgerlens.operators.royalties.reconciliation import reconcile_sales
-from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals
+from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals, film_subtotals
 from ledgerlens.operators.sheets import CURRENCY_SHEET, Delivery, Imported
 from ledgerlens.plans.books import Books
 from ledgerlens.plans.close import clean_sales
@@ -181,6 +181,7 @@ def lost_sales_recovery(
     ``quarantined_sales`` the sales that stay lost. A sale that accrues as delivered is never touched.
     """
     books = Books(spark, data_dir, policy)
+    books.periods = materialize(books.periods)
     lost = materialize(reconcile_sales(books.conformed, books.lookups, policy).lost.drop("outcome", "sale_month"))
     known = {"country_code": books.regions, "currency": books.fx_rates, "vendor_id": books.catalogue}
     retried = books.with_sales(materialize(recovery.repair_codes(lost, **known)))
@@ -189,7 +190,9 @@ def lost_sales_recovery(
             recovered_sales=retried.accrual.select(*ACCRUAL_DETAIL, *(f"original_{name}" for name in known)),
             quarantined_sales=reconcile_sales(retried.conformed, books.lookups, policy).lost,
         )["recovered_sales"]
-        edition.write("adjustments", recovery.recovery_adjustments(books.accrual, recovered, books.costs))
+        accrual = books.film_accrual
+        stated = film_subtotals(accrual, ACCOUNT_MONTH, ["royalty"])
+        edition.write("adjustments", recovery.recovery_adjustments(stated, recovered, books.costs, accrual.buckets))
     return edition.published("adjustments")
 
 

@@ -1,6 +1,7 @@
 """How often jobs move the sales when the catalogue is too large to broadcast. All sales are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.definitions import definition
 from ledgerlens.jobs import JOBS
@@ -81,3 +82,22 @@ def test_close_shuffles_sales_once_and_monthly_sums_once_per_report(spark, films
     for name in ("royalty_accrual", "ledger_entries", "recoupment_ledger", "accrual_summary", "title_running_totals"):
         assert (tmp_path / name / "_SUCCESS").exists()
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), definition(name), films_dir)
+
+
+def test_recovery_traces_and_sums_sales_by_film(spark, films_dir):
+    assert shuffles_per_sale(spark, "lost_sales_recovery", films_dir) < 6.3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_large_join_gets_tasks_by_its_size_in_one_shuffle(spark, as_on_a_cluster, how, nulls_match):
+    # A hash skips nulls, so the keys (1, null) and (null, 1) share one.
+    facts = spark.range(3000, numPartitions=2).selectExpr("id", "nullif(id % 3, 0) AS a", "nullif(id % 4, 0) AS b")
+    lookup = spark.range(10).selectExpr("id AS tag", "nullif(id % 3, 0) AS a", "nullif(id % 4, 0) AS b")
+    joined = joins.lookup_join(facts, lookup, ["a", "b"], how, where="tag < id", nulls_match=nulls_match, sized=True)
+    with measured(spark) as work:
+        found = joined.collect()
+    equals = "<=>" if nulls_match else "="
+    plain = facts.join(lookup.toDF("tag", "c", "d"), F.expr(f"a {equals} c AND b {equals} d AND tag < id"), how)
+    assert_same_rows(found, plain.drop("c", "d"))
+    assert joined.rdd.getNumPartitions() == (16 if how in ("inner", "left") else 8) and work.rows_shuffled < 3200
