@@ -17,6 +17,8 @@ WRITE_OPTIONS = _DIALECT | {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # Values may hold line breaks, so a file cannot be split among the tasks that read it.
+    "maxRecordsPerFile": "500000",
 }
 READ_OPTIONS = _DIALECT | {
     "multiLine": "true",

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerlens.sources.csv_files import read_csv_table
 from ledgerlens.sources.files import first_lines
@@ -126,3 +127,9 @@ def test_packed_csv_and_its_staged_copy_keep_every_value(spark, tmp_path):
     assert_same_rows(outputs.stage("staged", lambda: read_csv_table(spark, outputs.path("notes"), NOTES)), rows)
     footers = (pq.read_metadata(file) for file in tmp_path.glob("staged/*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_what_one_task_has_written_is_read_by_several(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "'x' AS text")
+    written = Outputs(spark, str(tmp_path), "csv").write("long", rows)
+    assert_same_rows(written.groupBy(F.spark_partition_id()).count().select("count"), [(500_000,), (100_000,)])
