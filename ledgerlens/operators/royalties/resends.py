@@ -21,8 +21,7 @@ SALE_KEY = ("sale_ts", "sale_month", "feed", *(field for field in SALE_FIELDS if
 
 def resends(reports: DataFrame) -> DataFrame:
     """The reports that came after their sale's earliest delivery."""
-    resent = materialize(_sales(reports).where("resent"))
-    return _deliveries_of(reports, resent).where("is_resend").drop("is_resend")
+    return _deliveries(reports, DataFrame.repartition, materialize).where("is_resend").drop("is_resend")
 
 
 def split_resends(reports: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -49,18 +48,3 @@ def _deliveries(
 
 def _copies(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*SALE_KEY, "received_at").agg(*exprs(*sums("copies")))
-
-
-def _sales(reports: DataFrame) -> DataFrame:
-    times = ("min(received_at) AS first_at", "max(received_at) > min(received_at) AS resent")
-    return reports.groupBy(*SALE_KEY).agg(*exprs(*times, *sums("copies")))
-
-
-def _deliveries_of(reports: DataFrame, resent: DataFrame) -> DataFrame:
-    """Copies per delivery, which only the few sales with several deliveries need."""
-    resent = resent.select(*SALE_KEY, "first_at")
-    return (
-        lookup_join(reports, resent, SALE_KEY, nulls_match=True, spread_by=["received_at"])
-        .groupBy(*SALE_KEY, "received_at", *exprs("received_at > first_at AS is_resend"))
-        .agg(*exprs(*sums("copies")))
-    )

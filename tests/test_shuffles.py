@@ -101,3 +101,8 @@ def test_large_join_gets_tasks_by_its_size_in_one_shuffle(spark, as_on_a_cluster
     plain = facts.join(lookup.toDF("tag", "c", "d"), F.expr(f"a {equals} c AND b {equals} d AND tag < id"), how)
     assert_same_rows(found, plain.drop("c", "d"))
     assert joined.rdd.getNumPartitions() == (16 if how in ("inner", "left") else 8) and work.rows_shuffled < 3200
+
+
+def test_resent_royalties_need_one_shuffle_of_the_sales(spark, films_dir, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles_per_sale(spark, "resent_royalties", films_dir) < 1.3
