@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import months_apart
 from ledgerlens.functions.expressions import exprs, in_order, so_far, sums, totals
 from ledgerlens.functions.money import ratio, tax_class
+from ledgerlens.operators.buckets import KeyGroups
 from ledgerlens.operators.joins import lookup_join
 from ledgerlens.operators.royalties.contracts import RIGHT, coverage
-from ledgerlens.operators.royalties.reports import accrual_totals, title_month_totals
+from ledgerlens.operators.royalties.reports import title_month_totals, title_subtotals
 from ledgerlens.policy import STANDARD_POLICY, RoyaltyPolicy
 from ledgerlens.sources.storage import materialize
 
@@ -24,17 +25,24 @@ def annual_tax_report(accrual: DataFrame, policy: RoyaltyPolicy = STANDARD_POLIC
     return yearly.selectExpr("*", f"{ratio('tax', 'net_revenue')} AS effective_rate")
 
 
-def revenue_rollup(accrual: DataFrame) -> DataFrame:
+def revenue_rollup(accrual: DataFrame | KeyGroups) -> DataFrame:
     """Totals by year, region, country and provider, with subtotals. ``depth`` 0 is the grand total."""
     levels = ["sale_year", "region", "country_code", "provider"]
     amounts = ["units", "customer_gross", "net_revenue", "fee", "royalty"]
+    films = accrual if isinstance(accrual, KeyGroups) else KeyGroups("vendor_id", accrual)
+    dated = films.per_key(lambda rows: rows.selectExpr("*", "year(sale_month) AS sale_year"))
     # A rollup copies each input row once per level, so sales are first summed per title.
-    per_title = accrual_totals(
-        accrual.selectExpr("*", "year(sale_month) AS sale_year"), [*levels, "title"], amounts
-    )
+    subtotals = title_subtotals(dated, [*levels, "title"], amounts)
+    per_title = subtotals.groupBy(*levels, "title").agg(*exprs(*sums("accrual_rows", *amounts)))
+    # A title counts on its first row in each group. A distinct count would hold all titles once per level.
+    groups = [f"struct({', '.join(['title', *levels[:depth]])})" for depth in range(len(levels) + 1)]
+    along = in_order(["title"], ", ".join(levels))
+    firsts = (f"title IS NOT NULL AND NOT {group} <=> lag({group}) {along}" for group in groups)
+    marked = per_title.selectExpr("*", *(f"{first} AS first_{depth}" for depth, first in enumerate(firsts)))
+    titles = ", ".join(f"count_if(first_{depth})" for depth in range(len(groups)))
     depth = " - ".join([str(len(levels)), *(f"grouping({level})" for level in levels)])
-    counts = (*sums("accrual_rows"), "count(DISTINCT title) AS n_titles")
-    rolled = per_title.rollup(*levels).agg(*exprs(f"{depth} AS depth", *counts, *sums(*amounts)))
+    counts = (*sums("accrual_rows"), f"array({titles})[{depth}] AS n_titles")
+    rolled = marked.rollup(*levels).agg(*exprs(f"{depth} AS depth", *counts, *sums(*amounts)))
     return rolled.selectExpr("depth", "* EXCEPT (depth)")
 
 

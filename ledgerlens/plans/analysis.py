@@ -17,7 +17,7 @@ def annual_tax_report(
 
 def revenue_rollup(spark: SparkSession, data_dir: str, policy: RoyaltyPolicy = STANDARD_POLICY) -> DataFrame:
     """Revenue, fee and royalty with subtotals by year, region, country and provider."""
-    return revenue.revenue_rollup(Books(spark, data_dir, policy).accrual)
+    return revenue.revenue_rollup(Books(spark, data_dir, policy).film_accrual)
 
 
 def top_titles(

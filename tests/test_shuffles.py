@@ -106,3 +106,9 @@ def test_large_join_gets_tasks_by_its_size_in_one_shuffle(spark, as_on_a_cluster
 def test_resent_royalties_need_one_shuffle_of_the_sales(spark, films_dir, settings):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles_per_sale(spark, "resent_royalties", films_dir) < 1.3
+
+
+def test_rollup_neither_sorts_sales_nor_holds_titles_per_level(spark, films_dir):
+    plan = JOBS["revenue_rollup"](spark, films_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "distinct" not in plan
+    assert shuffles_per_sale(spark, "revenue_rollup", films_dir) < 1.4
