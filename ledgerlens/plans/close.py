@@ -228,8 +228,8 @@ def accrual_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RoyaltyPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Write units and amounts by month, film, provider, country, holder and product."""
-    summary = reports.accrual_summary(Books(spark, data_dir, policy).accrual)
-    return publish(spark, out_dir, "accrual_summary", summary)
+    summary = Books(spark, data_dir, policy).film_accrual.per_key(reports.accrual_summary)
+    return publish(spark, out_dir, "accrual_summary", summary.rows)
 
 
 def recoupable_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

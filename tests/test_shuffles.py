@@ -112,3 +112,7 @@ def test_rollup_neither_sorts_sales_nor_holds_titles_per_level(spark, films_dir)
     plan = JOBS["revenue_rollup"](spark, films_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "distinct" not in plan
     assert shuffles_per_sale(spark, "revenue_rollup", films_dir) < 1.4
+
+
+def test_summary_needs_no_shuffle_of_its_own(spark, films_dir):
+    assert shuffles_per_sale(spark, "accrual_summary", films_dir) < 1.2
