@@ -140,7 +140,9 @@ def yearly_closes(
         clean_sales(spark, data_dir, outputs.folder, policy)
     books = Books(spark, data_dir, policy, sales_table or outputs.path("clean_sales"))
     books.periods = materialize(books.periods)
-    monthly = materialize(ledger.monthly_ledger(books.entries))
+    accrual = books.film_accrual
+    royalties = film_subtotals(accrual, ACCOUNT_MONTH, ["royalty"])
+    monthly = materialize(ledger.monthly_ledger(ledger.ledger_entries(royalties, books.costs, accrual.buckets)))
     years = {month.year for month in books.monthly_sales.months()} or {policy.first_sale_date.year}
     cuts = [date(year, 1, 1) for year in sorted(years)]
 
@@ -148,7 +150,8 @@ def yearly_closes(
         earlier = monthly.where(f"ledger_month < {literal(cut)}")
         own = monthly.where(f"ledger_month >= {literal(cut)} AND ledger_month < {literal(until or date.max)}")
         opening = edition.write(f"balances_before_{cut}", ledger.closing_balances(earlier))
-        edition.write(f"ledger_from_{cut}", ledger.continue_ledger(own, opening))
+        # The rows are monthly already, so one shuffle can serve their sums, their openings and their balances.
+        edition.write(f"ledger_from_{cut}", ledger.continue_ledger(own.repartition(*ledger.ACCOUNT), opening))
 
     with Edition(spark, outputs.folder) as edition:
         closes = (partial(close_year, cut, until) for cut, until in zip(cuts, [*cuts[1:], None]))

@@ -116,3 +116,7 @@ def test_rollup_neither_sorts_sales_nor_holds_titles_per_level(spark, films_dir)
 
 def test_summary_needs_no_shuffle_of_its_own(spark, films_dir):
     assert shuffles_per_sale(spark, "accrual_summary", films_dir) < 1.2
+
+
+def test_each_year_is_closed_with_one_shuffle_of_its_months(spark, films_dir):
+    assert shuffles_per_sale(spark, "yearly_closes", films_dir) < 5
