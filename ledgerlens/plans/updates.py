@@ -5,13 +5,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.functions.expressions import literal, sums
+from ledgerlens.functions.expressions import exprs, literal, sums
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.royalties import ledger, recovery, revisions
 from ledgerlens.operators.royalties.accrual import ACCRUAL_DETAIL
 from ledgerlens.operators.royalties.ledger import BY_ACCOUNT
 from ledgerlens.operators.royalties.reconciliation import reconcile_sales
-from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, accrual_totals, film_subtotals
+from ledgerlens.operators.royalties.reports import ACCOUNT_MONTH, film_subtotals, title_subtotals
 from ledgerlens.operators.sheets import CURRENCY_SHEET, Delivery, Imported
 from ledgerlens.plans.books import Books
 from ledgerlens.plans.close import clean_sales
@@ -53,8 +53,10 @@ def incremental_accrual_merge(
         return table.read()
 
     log.record(pending, batch=f"year(received_at) * {_RUNS}L + {run}")
-    accrual = books.with_sales(pending.sales).accrual.selectExpr("*", "year(received_at) AS year")
-    additions = accrual_totals(accrual, ["year", *ACCOUNT_MONTH], amounts)
+    accrual = books.with_sales(pending.sales).film_accrual
+    dated = accrual.per_key(lambda rows: rows.selectExpr("*", "year(received_at) AS year"))
+    subtotals = title_subtotals(dated, ["year", *ACCOUNT_MONTH], amounts)
+    additions = subtotals.groupBy("year", *ACCOUNT_MONTH).agg(*exprs(*sums("accrual_rows", *amounts)))
     staged = Outputs(spark).write("additions", additions, partition_by=["year"])
     span = ("min(first_batch) AS first_batch", "max(last_batch) AS last_batch")
     for year in pending.years:

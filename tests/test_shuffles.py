@@ -120,3 +120,10 @@ def test_summary_needs_no_shuffle_of_its_own(spark, films_dir):
 
 def test_each_year_is_closed_with_one_shuffle_of_its_months(spark, films_dir):
     assert shuffles_per_sale(spark, "yearly_closes", films_dir) < 5
+
+
+def test_merge_leaves_the_sales_of_a_hit_where_they_are(spark, tmp_path):
+    catalogue = [contract("2016-01-01", None, vendor_id=f"V{n}", title=str(7 ** (300 + n))) for n in range(FILMS)]
+    sales = [sale("2016-01-05")] * SALES + [sale("2016-01-05", vendor_identifier="V2", received_at="2017-01-01")]
+    tables = write_tables(tmp_path, **LOOKUPS | {"title_contracts": catalogue}, apple_feed=sales)
+    assert shuffles_per_sale(spark, "incremental_accrual_merge", tables) < 0.5
