@@ -6,11 +6,11 @@ last return the columns of ``docs``. Rows without an id go in every stage, and r
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common.documents import DOC_ID
-from ledgerlens.llm.common.groups import sift
+from ledgerlens.llm.common.groups import sift, working_settings
 from ledgerlens.llm.dedup.exact import exact_duplicates
 from ledgerlens.llm.dedup.jaccard import jaccard_groups
 from ledgerlens.llm.dedup.passages import repeated_spans
@@ -30,9 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents that have a ``lang``; without any, no document stays.
     """
-    identified = identify_languages(docs, fit_languages(docs), carry=F.struct("*"))
+    # Only verdicts come back from Python. The digest tells apart different texts under one id.
+    identified = identify_languages(docs, fit_languages(docs), carry=_digest("text"))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(known & F.col("doc_id").isNotNull()).select("carried.*")
+    with working_settings(spark):
+        unknown = materialize(identified.where(~known).selectExpr("doc_id", "carried AS digest"))
+    doubtful, untouched = sift(_by_id(docs), unknown, ["doc_id"])
+    spared = doubtful.withColumn("digest", _digest("document.text")).join(unknown, ["doc_id", "digest"], "left_anti")
+    return untouched.union(spared.drop("digest")).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,9 +82,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         return Outputs(spark, out_dir).write(name, pack(spark, docs, sf_dir))
 
 
+def _digest(text: str) -> Column:
+    return F.expr(f"sha2(coalesce({text}, ''), 256)")
+
+
+def _by_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the whole ``document`` of the rows that have an id."""
+    return docs.where("doc_id IS NOT NULL").select(F.expr(DOC_ID), F.struct("*").alias("document"))
+
+
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The kept documents, each once. Only those that go or come twice are shuffled, and a few by chance."""
-    rows = docs.where("doc_id IS NOT NULL").select(F.expr(DOC_ID), F.struct("*").alias("document"))
+    rows = _by_id(docs)
     repeated = rows.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "true AS kept")
     affected = materialize(decisions.where("NOT kept").select("doc_id", "kept").union(repeated))
     doubtful, untouched = sift(rows, affected, ["doc_id"])

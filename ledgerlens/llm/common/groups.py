@@ -27,8 +27,8 @@ _RESTORE: dict[SparkSession, ExitStack] = {}
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A :class:`Workspace` in which steps use small Arrow batches, and free their shuffle files once stored.
+def working_settings(spark: SparkSession) -> Iterator[None]:
+    """Steps that run meanwhile use small Arrow batches, and free their shuffle files once they have ended.
 
     All threads of a session share its settings, so the last one to leave restores them.
     """
@@ -37,8 +37,7 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
             _RESTORE.setdefault(spark, ExitStack()).enter_context(changed_settings(spark, _WHILE_WORKING))
         _AT_WORK[spark] += 1
     try:
-        with Workspace(spark) as work:
-            yield work
+        yield
     finally:
         with _LOCK:
             _AT_WORK[spark] -= 1
@@ -47,6 +46,13 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
                 _RESTORE.pop(spark).close()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A :class:`Workspace` whose steps run under :func:`working_settings`."""
+    with working_settings(spark), Workspace(spark) as work:
+        yield work
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:
     """Give every row totals of its group, each stated as ``name=('sum' or 'min' or 'max', expression)``.
 

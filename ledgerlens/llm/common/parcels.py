@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.llm.common.arrays import offsets_of, ranges, run_offsets, sort_order
 from ledgerlens.llm.common.batches import Batches, Columns, map_batches, map_groups, map_runs, string_bytes
+from ledgerlens.llm.common.groups import working_settings
 
 PARCELS = "address long, parcel binary"
 
@@ -140,8 +141,9 @@ def total_counts(rows: DataFrame, count: Callable[[Batches, np.ndarray], None],
     schema = "stripe int, counts binary"
     totals = np.zeros(cells, np.int64)
     stripes = np.array_split(totals, _STRIPES)
-    for row in map_groups(map_batches(rows, count_partition, schema), ["stripe"], add, schema).collect():
-        stripes[row.stripe][:] = unpack(row.counts)[0]
+    with working_settings(rows.sparkSession):
+        for row in map_groups(map_batches(rows, count_partition, schema), ["stripe"], add, schema).collect():
+            stripes[row.stripe][:] = unpack(row.counts)[0]
     return totals
 
 

@@ -1,7 +1,7 @@
 """Byte-level BPE ids of documents, cut into pieces that fit a training sequence."""
 
 import json
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from ledgerlens.llm.common.batches import (
     blocks,
     from_lists,
     map_batches,
+    release_memory,
     string_bytes,
     to_lists,
 )
@@ -27,6 +28,7 @@ from ledgerlens.llm.tokens.chunks import BLOCK_BYTES, ChunkedTexts, cut_texts, s
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _CHUNKS_PER_CALL = 64
+_CHUNKS_AT_ONCE = 1 << 15
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, piece_length: int, end_id: int) -> DataFrame:
@@ -40,12 +42,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_length: int, end_id
     _require_byte_level(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def to_pieces(batches: Batches) -> Columns:
+    def block_pieces(block: Batches) -> Columns:
         encode = partial(_encode_chunks, *_load(shared.value))
+        rows, chunks, codes, lengths = ChunkedTexts.of(block, partial(cut_texts, may_cut=_word_starts))
+        starts = range(0, max(len(chunks), 1), _CHUNKS_AT_ONCE)
+        ids_by_code = pa.concat_arrays([encode(chunks.slice(start, _CHUNKS_AT_ONCE)) for start in starts])
+        for texts, ids in spell_out(ids_by_code, codes, lengths, [end_id]):
+            yield _cut(rows["doc_id"][texts], *from_lists(ids), piece_length)
+
+    def to_pieces(batches: Batches) -> Columns:
         for block in blocks(batches, BLOCK_BYTES):
-            rows, chunks, codes, lengths = ChunkedTexts.of(block, partial(cut_texts, may_cut=_word_starts))
-            for texts, ids in spell_out(encode(chunks), codes, lengths, [end_id]):
-                yield _cut(rows["doc_id"][texts], *from_lists(ids), piece_length)
+            yield from block_pieces(block)
+            release_memory()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_batches(docs.selectExpr(DOC_ID, VALID_TEXT), to_pieces, schema)
@@ -70,8 +78,12 @@ def _space_before_word(data: np.ndarray) -> np.ndarray:
     return (data == 32) & ~_MAY_BE_BLANK[np.append(data[1:], np.uint8(32))[: len(data)]]
 
 
+@lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
-    """The tokenizer, and the number of bytes that each id stands for."""
+    """The tokenizer, and the number of bytes that each id stands for.
+
+    A worker's tasks share one, since a tokenizer that has been used does not give all its memory back.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

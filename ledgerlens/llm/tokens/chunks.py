@@ -5,14 +5,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ledgerlens.llm.common.arrays import offsets_of, portions
+from ledgerlens.llm.common.arrays import offsets_of, portions, run_heads
 from ledgerlens.llm.common.batches import Batches, release_memory, string_bytes, whole
 
 # The text that shares one list of distinct chunks. More of it repeats more chunks, and takes more memory.
 BLOCK_BYTES = 40 << 20
 
 _CHUNKS_AT_ONCE = 1 << 18
+_SHARES = 8
 
 
 class ChunkedTexts(NamedTuple):
@@ -29,16 +31,24 @@ class ChunkedTexts(NamedTuple):
     @classmethod
     def of(cls, parts: Batches, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> "ChunkedTexts":
         """``cut`` turns a column ``text`` into chunks and their number per text."""
-        rows, encoded, lengths = [], [], []
+        rows, listed, places, lengths = [], [], [], []
         for part in parts:
             chunks, counts = cut(part["text"])
             # Only copies are kept, since a view would hold the texts of its batch in memory.
             rows.append(whole([part.drop_columns("text")]))
-            encoded.append(chunks.dictionary_encode())
+            encoded = chunks.dictionary_encode()
+            listed.append(encoded.dictionary)
+            places.append(encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary))))
             lengths.append(counts)
-        encoded = pa.concat_arrays(encoded)
+        firsts, starts = (offsets_of(np.array([len(own) for own in lists])) for lists in (listed, places))
+        listed = pa.concat_arrays(listed)
         release_memory()
-        return cls(whole(rows), encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(lengths))
+        listed, numbers = _numbered(listed)
+        release_memory()
+        codes = np.empty(starts[-1], np.int32)
+        for first, start, own in zip(firsts, starts, places):
+            codes[start : start + len(own)] = numbers[first:][own]
+        return cls(whole(rows), listed, codes, np.concatenate(lengths))
 
 
 def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
@@ -65,3 +75,19 @@ def spell_out(
         part = codes[offsets[texts.start] : offsets[texts.stop]]
         ids = table.take(np.insert(part, np.cumsum(lengths[texts]), len(ids_by_code)))
         yield texts, pa.ListArray.from_arrays(ids.offsets.take(offsets_of(lengths[texts] + 1)), ids.values)
+
+
+def _numbered(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct chunks in the order of their coming, and the place of each chunk among them.
+
+    A hash table of them all would be several times their size. Equal chunks are equally long, so they are
+    compared for some lengths at a time.
+    """
+    shares = (pc.binary_length(chunks).to_numpy() % _SHARES).astype(np.uint8)
+    first_equal, is_first = np.empty(len(chunks), np.int32), np.zeros(len(chunks), bool)
+    for share in range(_SHARES):
+        members = np.flatnonzero(shares == share)
+        codes = chunks.take(members).dictionary_encode().indices.to_numpy()
+        firsts = members[run_heads(np.maximum.accumulate(codes))]
+        first_equal[members], is_first[firsts] = firsts[codes], True
+    return chunks.filter(is_first), (np.cumsum(is_first, dtype=np.int32) - 1)[first_equal]

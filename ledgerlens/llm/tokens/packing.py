@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import exprs
 from ledgerlens.llm.common.batches import Batches, Columns, map_groups, whole
-from ledgerlens.llm.common.groups import workspace
+from ledgerlens.llm.common.groups import working_settings, workspace
 from ledgerlens.llm.tokens.bins import best_fit_decreasing, fewest_bins_bound
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.sources.storage import Workspace, materialize
@@ -45,7 +45,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 1 << 16,
     """
     identity = "bigint(doc_id)", "int(piece)", "bigint(length)", "monotonically_increasing_id()"
     numbered = pieces.drop("sequence_id", "offset").selectExpr(*identity, "struct(*)")
-    stored = materialize(numbered.toDF(*_IDENTITY, "given"))
+    with working_settings(pieces.sparkSession):
+        stored = materialize(numbered.toDF(*_IDENTITY, "given"))
     size, fitting = stored.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity})").first()
     if fitting < size:
         raise ValueError(f"{size - fitting} pieces have no length between 1 and {capacity}")

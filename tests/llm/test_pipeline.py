@@ -65,6 +65,13 @@ def test_untouched_documents_pass_without_a_shuffle(spark, settings, stage):
     assert work.rows_shuffled < 100
 
 
+def test_texts_under_one_id_are_each_judged_by_their_own_language(spark):
+    texts = [(1, prose(1, 30)), (1, "12 34"), (1, None), (2, ""), (3, prose(3, 30)), (3, prose(3, 30)), (3, "!")]
+    docs = with_clashes(spark.createDataFrame([(*row, "xx", None, None) for row in texts], COLUMNS))
+    kept = corpus_pipeline.keep_known_languages(spark, docs.selectExpr("*", "1 AS document"), "")
+    assert sorted(row[:2] for row in kept.collect()) == [texts[0], texts[4], texts[5]]
+
+
 def test_run_writes_packed_pieces(spark, sample_dir, tmp_path):
     packed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
     assert all(str(tmp_path) in file for file in packed.inputFiles())
